@@ -1,0 +1,45 @@
+"""Turning Python values and SQL fragments into columns."""
+
+from collections.abc import Iterable
+from datetime import date, datetime
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def named(**expressions: str) -> list[Column]:
+    """One column per keyword, computed by its SQL expression and named after the keyword."""
+    return [F.expr(f"{sql} AS `{name}`") for name, sql in expressions.items()]
+
+
+def literal(value: object) -> str:
+    """The SQL literal of a text, number, boolean, date, zone-aware instant or ``None``."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    if isinstance(value, datetime):
+        if value.tzinfo is None:
+            raise ValueError(f"{value} has no time zone, so it names no instant")
+        return f"TIMESTAMP_LTZ '{value.isoformat()}'"
+    if isinstance(value, date):
+        return f"DATE '{value.isoformat()}'"
+    return str(value)
+
+
+def one_of(expression: str, values: Iterable[object]) -> str:
+    """Whether the expression equals one of the values; false if there are none."""
+    listed = ", ".join(literal(value) for value in values)
+    return f"({expression} IN ({listed}))" if listed else "false"
+
+
+def first_label(conditions: dict[str, str], otherwise: str | None = None) -> str:
+    """The first label, in the order given, whose condition is true."""
+    branches = " ".join(f"WHEN {test} THEN {literal(label)}" for label, test in conditions.items())
+    return f"CASE {branches} ELSE {literal(otherwise)} END"
+
+
+def switch(expression: str, results: dict[str, str], otherwise: str = "NULL") -> str:
+    """The SQL expression that ``results`` lists for the text value of ``expression``."""
+    branches = " ".join(f"WHEN {literal(key)} THEN {result}" for key, result in results.items())
+    return f"CASE {expression} {branches} ELSE {otherwise} END" if branches else otherwise
