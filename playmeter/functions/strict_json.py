@@ -12,7 +12,7 @@ and each declared field is kept only if its JSON type is the declared one. So:
 from functools import cache
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 
 # What ``schema_of_variant`` says of a JSON value that fits each Spark type.
 _JSON_TYPES = {"bigint": "BIGINT", "int": "BIGINT", "string": "STRING", "boolean": "BOOLEAN"}
@@ -26,21 +26,28 @@ def is_given(variant: str) -> str:
 def typed(variant: str, spark_type: str) -> str:
     """A ``variant`` field as ``spark_type``; null if it has another type or does not fit."""
     fits = f"schema_of_variant({variant}) = '{_JSON_TYPES[spark_type]}'"
-    return f"IF({fits}, try_variant_get({variant}, '$', '{spark_type}'), NULL)"
+    # Going through its digits is several times faster than casting a variant to a number.
+    value = variant if spark_type == "string" else f"to_json({variant})"
+    return f"IF({fits}, try_cast({value} AS {spark_type}), NULL)"
 
 
-def with_json(rows: DataFrame, text: str, schema: str, name: str) -> DataFrame:
-    """Add the column ``name``: the JSON object in ``text``, read as the DDL type ``schema``."""
+def with_json(rows: DataFrame, text: str, schema: str, name: str, block: str | None = None) -> DataFrame:
+    """Add the column ``name``: the JSON object in ``text``, read as the DDL struct ``schema``.
+
+    For objects keyed by an id, ``block`` is the expression of that key. ``schema`` then describes
+    the value under it, which becomes the document's only field, ``block``.
+    """
     declared = _parse_ddl(schema)
+    shape, fields = _shape(declared), _conformed("_values[0]", declared)
+    if block:
+        shape = f"map<string, {shape}>"
+        fields = f"named_struct('block', {_conformed(f'_values[0][{block}]', declared)})"
     # The parser stops after the first value. Inside brackets it must account for what follows.
-    parsed = f"try_parse_json(concat('[', {text}, ']'))"
-    values = f"try_variant_get({parsed}, '$', 'array<{_shape(declared)}>')"
-    document = f"IF(size(_values) = 1, {_conformed('_values[0]', declared)}, NULL)"
+    values = f"try_cast(try_parse_json(concat('[', {text}, ']')) AS array<{shape}>)"
+    document = f"IF(size(_values) = 1 AND get(_values, 0) IS NOT NULL, {fields}, NULL)"
     # Filters are not pushed below a generator, so none of them gets its own copy of the parser.
-    return (
-        rows.selectExpr("*", f"{values} AS _values")
-        .selectExpr("*", f"explode(array({document})) AS {name}")
-        .drop("_values")
+    return rows.selectExpr("*", f"{values} AS _values").selectExpr(
+        "* EXCEPT (_values)", f"explode(array({document})) AS {name}"
     )
 
 
@@ -56,23 +63,16 @@ def _shape(declared: DataType) -> str:
         return f"struct<{fields}>"
     if isinstance(declared, ArrayType):
         return f"array<{_shape(declared.elementType)}>"
-    if isinstance(declared, MapType):
-        return f"map<string, {_shape(declared.valueType)}>"
     return "variant"
 
 
 def _conformed(value: str, declared: DataType) -> str:
     """The expression that turns ``value``, of type ``_shape(declared)``, into ``declared``."""
+    if isinstance(declared, VariantType) or "variant" not in _shape(declared):
+        return value
     if isinstance(declared, StructType):
-        fields = ", ".join(
-            f"'{field.name}', {_conformed(f'{value}.`{field.name}`', field.dataType)}"
-            for field in declared
-        )
-        return f"IF({value} IS NULL, NULL, named_struct({fields}))"
+        fields = (f"'{field.name}', {_conformed(f'{value}.`{field.name}`', field.dataType)}" for field in declared)
+        return f"named_struct({', '.join(fields)})"
     if isinstance(declared, ArrayType):
         return f"transform({value}, item -> {_conformed('item', declared.elementType)})"
-    if isinstance(declared, MapType):
-        return f"transform_values({value}, (key, item) -> {_conformed('item', declared.valueType)})"
-    if isinstance(declared, VariantType):
-        return value
     return typed(value, declared.simpleString())

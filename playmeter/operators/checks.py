@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 
 from playmeter.functions.sql import literal, named, one_of
 from playmeter.operators.keys import stacked
+from playmeter.outcome import Outcome
+from playmeter.sources.inline import settled
 
 STATUS = "IF(violations = 0, 'PASS', 'FAIL') AS status"
 
@@ -78,7 +80,7 @@ def run_checks(
 ) -> DataFrame:
     """One row per check with its ``violations``, its ``status`` and the size of its table.
 
-    ``weights`` may name, per table, a column that says how many rows each row stands for.
+    ``weights`` may give, per table, an expression that says how many rows each row stands for.
     """
     if len({check.name for check in checks}) < len(checks):
         raise ValueError("two checks have the same name")
@@ -88,7 +90,9 @@ def run_checks(
         weight = (weights or {}).get(table, "1")
         findings.append(_row_findings(tables[table], own, weight))
         findings += [
-            offending_values(tables, check, weight).select(*named(check_name=literal(check.name), violations="1L" if check.repeats else "row_count"))
+            offending_values(tables, check, weight).select(
+                *named(check_name=literal(check.name), violations="1L" if check.repeats else "row_count")
+            )
             for check in own
             if check.repeats or check.parent
         ]
@@ -115,6 +119,12 @@ def failed_checks(report: DataFrame, failed: str = "status = 'FAIL'") -> list[st
     return sorted(row.check_name for row in report.where(failed).collect())
 
 
+def as_gate(report: DataFrame, failed: str = "status = 'FAIL'") -> Outcome:
+    """A report as the outcome of a job whose failures are the failed checks."""
+    rows = settled(report)
+    return Outcome(rows, failures=failed_checks(rows, failed))
+
+
 def _row_findings(rows: DataFrame, checks: Sequence[Check], weight: str) -> DataFrame:
     """One labelled row for each check of a table, holding the count of the row-level ones."""
 

@@ -8,6 +8,7 @@ minimum and an equi-join, so a node with a great many neighbours is never gather
 from pyspark.sql import DataFrame
 
 from playmeter.functions.sql import named
+from playmeter.operators.lookup import splittable
 from playmeter.sources.files import materialised
 
 
@@ -25,7 +26,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("high").agg(*named(lowest="min(low)"))
+    return splittable(links.groupBy("high").agg(*named(lowest="min(low)")))
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from playmeter.functions.exact import floor_div
 from playmeter.functions.instants import HOUR, micros, slot
 from playmeter.functions.sql import named
+from playmeter.operators.lookup import broadcast_if_small
 
 # An as-of join compares each event with about this many versions of its key.
-VERSIONS_PER_CELL = 4
+VERSIONS_PER_CELL = 8
 
 
 def with_neighbour(
@@ -53,30 +54,30 @@ def join_as_of(
     """Give each event the columns of its key's latest version at or before it, if fresh enough.
 
     Events without such a version keep nulls. Each version becomes the interval during which it
-    is in force, and each key's time is cut into cells that hold a few intervals: long cells for
-    a key that seldom changes, short ones for a key that changes all the time. Events then meet
+    is in force, and each key's time is cut into cells that hold a few intervals: cells of
+    ``max_age`` as a rule, shorter ones for a key that changes all the time. Events then meet
     intervals by an equi-join on key and cell, so they are never sorted by time and never paired
     with a key's whole history.
     """
     start = f"unix_micros({instant})"
     lifetime = micros(max_age) + 1
     span = f"max({start}) - min({start}) + {lifetime}"
-    widths = versions.groupBy(key).agg(
-        *named(_width=f"({span}) * {VERSIONS_PER_CELL} div count(*) + 1")
-    )
+    widths = versions.groupBy(key).agg(*named(_width=f"({span}) * {VERSIONS_PER_CELL} div count(*) + 1"))
+    busy_keys = broadcast_if_small(widths.where(f"_width < {lifetime}"))
+    width = f"coalesce(_width, {lifetime})"
     carried = [name for name in versions.columns if name not in (key, instant)]
-    cells = f"sequence({floor_div('_from', '_width')}, {floor_div('_until - 1', '_width')})"
+    cells = f"sequence({floor_div('_from', width)}, {floor_div('_until - 1', width)})"
     intervals = (
         with_neighbour(versions, key, instant, tie_break, start, "_next", following=True)
         .selectExpr(key, *carried, f"{start} AS _from", f"least(_next, {start} + {lifetime}) AS _until")
         .where("_until > _from")
-        .join(widths, key)
+        .join(busy_keys, key, "left")
         .selectExpr(f"{key} AS _key", *carried, "_from", "_until", f"explode({cells}) AS _cell")
     )
-    in_force = f"""{key} = _key AND {floor_div(start, "_width")} = _cell
+    in_force = f"""{key} = _key AND {floor_div(start, width)} = _cell
         AND {start} >= _from AND {start} < _until"""
     return (
-        events.join(widths, key, "left")
+        events.join(busy_keys, key, "left")
         .join(intervals, F.expr(in_force), "left")
         .select(*events.columns, *carried)
     )

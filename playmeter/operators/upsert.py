@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmeter.functions.sql import named
+from playmeter.operators.lookup import splittable
 
 
 def from_source(columns: Iterable[str]) -> dict[str, str]:
@@ -28,7 +29,7 @@ def update(
     columns.update({name: f"IF({matched}, {sql}, old.{name})" for name, sql in assignments.items()})
     return (
         target.alias("old")
-        .join(source.alias("new"), same_key, "left")
+        .join(splittable(source).alias("new"), same_key, "left")
         .select(*named(**columns, action=f"IF({matched}, 'updated', 'untouched')"))
     )
 

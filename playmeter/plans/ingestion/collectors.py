@@ -21,7 +21,7 @@ from playmeter.sources.inline import inline_rows
 from playmeter.sources.journal import PLAYER_PRODUCER, PRICE_COLLECTOR, VIEWER_PRODUCER, journaled
 from playmeter.sources.lake import Lake, Written
 from playmeter.sources.messages import PLAYER_TOPIC, VIEWER_TOPIC, Topic, encode
-from playmeter.sources.sinks import not_yet_stored, rows_per_day
+from playmeter.sources.sinks import not_yet_stored, rows_per_hour
 from playmeter.sources.tables import API_CALLS, GAME_MAPPING, PRICE_SNAPSHOTS, TableSpec
 
 REJECTED_OFFERS = TableSpec(
@@ -73,6 +73,20 @@ def publish_feed(
     return Outcome(inline_rows(lake.spark, [row], "topic string, calls bigint, published bigint"), counts)
 
 
+def collect_players(
+    lake: Lake, as_of: datetime, since: datetime | None = None, broker: Broker | None = None
+) -> Outcome:
+    """Archive the player-count answers and publish the usable ones on the player topic."""
+    return publish_feed(lake, PLAYER_FEED, as_of, since, broker)
+
+
+def collect_viewers(
+    lake: Lake, as_of: datetime, since: datetime | None = None, broker: Broker | None = None
+) -> Outcome:
+    """Archive the lists of live streams and publish each one's audience on the viewer topic."""
+    return publish_feed(lake, VIEWER_FEED, as_of, since, broker)
+
+
 def collect_prices(lake: Lake, as_of: datetime, since: datetime | None = None) -> Outcome:
     """Archive the store's answers, add the snapshots not yet stored and quarantine impossible ones.
 
@@ -80,15 +94,15 @@ def collect_prices(lake: Lake, as_of: datetime, since: datetime | None = None) -
     """
     with journaled(lake, PRICE_COLLECTOR) as run:
         calls = incoming_calls(lake, [PRICES], since)
-        _, calls_per_day = in_parallel(
-            lake.spark, lambda: archive_calls(lake, calls, as_of), lambda: rows_per_day(calls, API_CALLS)
+        _, calls_per_hour = in_parallel(
+            lake.spark, lambda: archive_calls(lake, calls, as_of), lambda: rows_per_hour(calls, API_CALLS)
         )
         offers = title_offers(calls, lake.read(GAME_MAPPING))
         snapshots, quarantine = lake.table(PRICE_SNAPSHOTS), lake.table(REJECTED_OFFERS)
         before = snapshots.read()
 
         def store_valid() -> Written:
-            fresh = not_yet_stored(snapshots, offers.where("reason IS NULL"), ["call_id"], calls_per_day)
+            fresh = not_yet_stored(snapshots, offers.where("reason IS NULL"), ["call_id"], calls_per_hour)
             return snapshots.append(as_silver_rows(fresh, PRICE_SNAPSHOTS, as_of))
 
         def store_rejected() -> Written:
@@ -96,6 +110,6 @@ def collect_prices(lake: Lake, as_of: datetime, since: datetime | None = None) -
             return quarantine.append(not_yet_stored(quarantine, rejects, ["reason"]))
 
         added, rejected = in_parallel(lake.spark, store_valid, store_rejected)
-        run.records_in, run.records_written = sum(calls_per_day.values()), added.metrics["rows"]
+        run.records_in, run.records_written = sum(calls_per_hour.values()), added.metrics["rows"]
     rows = before.selectExpr("*", "false AS inserted").union(added.read().selectExpr("*", "true"))
     return Outcome(rows, {"inserted": added.metrics["rows"], "quarantined": rejected.metrics["rows"]})

@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame
 
 from playmeter.functions.instants import MINUTE, rounded_minutes
 from playmeter.functions.sql import literal, named
+from playmeter.operators.checks import as_gate
 from playmeter.operators.keys import stacked
 from playmeter.outcome import Outcome
 from playmeter.plans.ingestion.collectors import FEEDS, Feed, folder_broker, publish_feed
 from playmeter.session import in_parallel
 from playmeter.sources.brokers import Broker
 from playmeter.sources.inline import settled
-from playmeter.sources.journal import CONSUMER, PLAYER_PRODUCER, journaled, own_runs
+from playmeter.sources.journal import CONSUMER, PLAYER_PRODUCER, all_runs, journaled, own_runs
 from playmeter.sources.lake import Lake
 from playmeter.streaming.consumer import Consumer
 
@@ -50,6 +51,12 @@ def exit_gate(players: DataFrame, viewers: DataFrame, runs: DataFrame, as_of: da
     return checks.selectExpr("check_name", "CAST(value AS decimal(18,1)) AS value", "titles", "top_status", "passed")
 
 
+def check_ingestion(lake: Lake, as_of: datetime) -> Outcome:
+    """Fail if the last ingestion wrote no fresh player rows or left no trace in the journal."""
+    players, viewers = (lake.table(feed.topic.events).read() for feed in FEEDS)
+    return as_gate(exit_gate(players, viewers, all_runs(lake), as_of), failed="NOT passed")
+
+
 def run_ingestion(lake: Lake, as_of: datetime, since: datetime | None = None, broker: Broker | None = None) -> Outcome:
     """Archive and publish both feeds, drain both topics into the event tables, and check the result.
 
@@ -67,7 +74,7 @@ def run_ingestion(lake: Lake, as_of: datetime, since: datetime | None = None, br
             return {"calls": 0, "published": 0}
 
     def drain(feed: Feed) -> None:
-        consumer.run(broker.subscribe(feed.topic.name), position=feed.topic.name)
+        consumer.drain(broker.subscribe(feed.topic.name), position=feed.topic.name)
 
     produced = in_parallel(lake.spark, *(partial(produce, feed) for feed in FEEDS))
     with journaled(lake, CONSUMER) as run:

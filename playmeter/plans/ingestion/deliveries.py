@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from playmeter.functions.instants import HOUR, shifted, utc_day
 from playmeter.functions.sql import literal, named
 from playmeter.operators.keys import stacked
+from playmeter.operators.lookup import broadcast_if_small
 from playmeter.outcome import Outcome
 from playmeter.session import in_parallel
 from playmeter.sources.files import materialised
@@ -24,13 +25,17 @@ GOOD_MESSAGES = TableSpec(
 )
 
 
+def distinct_messages(deliveries: DataFrame) -> DataFrame:
+    """Each message once, with its number of ``deliveries``. A redelivery is an exact copy."""
+    return deliveries.groupBy(*deliveries.columns).agg(*named(deliveries="count(*)"))
+
+
 def sort_out_messages(lake: Lake) -> Outcome:
     """Put each distinct message into ``good_messages`` or, with its reason, into ``bad_messages``.
 
     One bad message would otherwise fail its whole batch. The rows are the bad ones.
     """
-    deliveries = lake.read(TOPIC_MESSAGES)
-    messages = deliveries.groupBy(*deliveries.columns).agg(*named(deliveries="count(*)"))
+    messages = distinct_messages(lake.read(TOPIC_MESSAGES))
     vetted = materialised(decode(messages, lake.read(GAME_MAPPING)).select(*messages.columns, "reason"))
     bad, good = in_parallel(
         lake.spark,
@@ -47,7 +52,7 @@ def backlog(messages: DataFrame, players: DataFrame, viewers: DataFrame) -> Data
     distinct = messages.where(ON_KNOWN_TOPIC).select(*partition, "kafka_offset", "published_at").distinct()
     pending = "stored_offset IS NULL OR kafka_offset > stored_offset"
     return (
-        distinct.join(stored, partition, "left")
+        distinct.join(broadcast_if_small(stored), partition, "left")
         .groupBy(*partition, "stored_offset")
         .agg(
             *named(
@@ -67,15 +72,12 @@ def delivery_accounts(messages: DataFrame, mapping: DataFrame, players: DataFram
     all that has to be known. So messages are counted per reading and day and never ordered.
     """
     reading = ["topic", *READING_KEY]
-    decoded = decode(messages.where(ON_KNOWN_TOPIC), mapping).selectExpr(
-        "*", "reason IS NULL AS good", f"{utc_day('published_at')} AS day"
-    )
-    counted = materialised(
-        decoded.groupBy(*reading, "good", "day").agg(
-            *named(deliveries="count(*)", messages="count(DISTINCT kafka_partition, kafka_offset)")
-        )
+    decoded = decode(distinct_messages(messages.where(ON_KNOWN_TOPIC)), mapping)
+    vetted = materialised(
+        decoded.select(*reading, "deliveries", *named(good="reason IS NULL", day=utc_day("published_at")))
     )
-    earliest = counted.where("good").selectExpr("min(collected_at)").scalar()
+    counted = vetted.groupBy(*reading, "good", "day").agg(*named(deliveries="sum(deliveries)", messages="count(*)"))
+    earliest = vetted.where("good").selectExpr("min(collected_at)").scalar()
     stored = _with_topic(players, viewers).where(F.col("collected_at") >= earliest).select(*reading).distinct()
     first_day = f"min(day) OVER (PARTITION BY {', '.join(reading)}, good)"
     return (

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from playmeter.functions.exact import percent
 from playmeter.functions.instants import utc_day
 from playmeter.functions.sql import literal, named, one_of
-from playmeter.operators.keys import first_per_key
+from playmeter.operators.lookup import join_salted
 from playmeter.plans.ingestion.archive import PAYLOAD_BYTES
 from playmeter.settings import RECENT
 from playmeter.sources.answers import POLLED_SOURCES, player_answers, with_verdict
@@ -51,11 +51,11 @@ def persistent_refusals(calls: DataFrame, min_refusals: int = MIN_REFUSALS) -> D
     The final streak is whatever follows the last good answer, so two aggregations find it
     without ordering any identifier's answers.
     """
-    answers = first_per_key(player_answers(calls).select("identifier", "collected_at", "refused", "call_id"), ["identifier", "collected_at"], ["call_id"])
+    polls = player_answers(calls).groupBy("identifier", "collected_at")
+    answers = polls.agg(*named(refused="min_by(refused, call_id)"))
     last_good = answers.groupBy("identifier").agg(*named(last_good_at="max(IF(refused, NULL, collected_at))"))
     return (
-        answers.where("refused")
-        .join(last_good, "identifier")
+        join_salted(answers.where("refused"), last_good, ["identifier"], spread_by="collected_at")
         .where("last_good_at IS NULL OR collected_at > last_good_at")
         .groupBy("identifier")
         .agg(

@@ -17,9 +17,7 @@ def discount_periods(snapshots: DataFrame) -> DataFrame:
     Snapshots are grouped by the last regular one before them. A group then holds exactly one
     run and the regular snapshot that ended it.
     """
-    marked = snapshots.selectExpr(
-        "steam_appid", "collected_at", "snapshot_id", "price_final", "discount_percent", "discount_percent > 0 AS on_sale"
-    )
+    marked = snapshots.selectExpr("*", "discount_percent > 0 AS on_sale")
     regular = "IF(on_sale, NULL, struct(snapshot_id, price_final))"
     return (
         with_neighbour(marked, "steam_appid", "collected_at", "snapshot_id", regular, "last_regular")

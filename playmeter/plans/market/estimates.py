@@ -54,7 +54,9 @@ def titles_seen(sketches: DataFrame) -> DataFrame:
         window = f"ORDER BY day RANGE BETWEEN {since} PRECEDING AND CURRENT ROW"
         return f"hll_sketch_estimate(hll_union_agg(titles) OVER ({window}))"
 
-    estimates = named(titles_day="hll_sketch_estimate(titles)", titles_week=merged("6"), titles_to_date=merged("UNBOUNDED"))
+    estimates = named(
+        titles_day="hll_sketch_estimate(titles)", titles_week=merged("6"), titles_to_date=merged("UNBOUNDED")
+    )
     return sketches.select("day", "events", *estimates)
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from playmeter.functions.instants import HOUR, slot
 from playmeter.functions.sql import named
@@ -29,7 +29,9 @@ def rhythm_profiles(players: DataFrame) -> DataFrame:
         *named(**{share: f"avg(IF(block = {block}, player_count, NULL))" for block, share in enumerate(SHARES)})
     )
     total = " + ".join(SHARES)
-    return means.where(f"{total} > 0").selectExpr("steam_appid", *(f"{share} / ({total}) AS {share}" for share in SHARES))
+    return means.where(f"{total} > 0").selectExpr(
+        "steam_appid", *(f"{share} / ({total}) AS {share}" for share in SHARES)
+    )
 
 
 def fit_centres(profiles: DataFrame, profile_count: int, clusters: int = CLUSTERS) -> list[list[float]]:
@@ -40,17 +42,20 @@ def fit_centres(profiles: DataFrame, profile_count: int, clusters: int = CLUSTER
     """
     if not profile_count:
         return []
-    laid_out = profiles.repartition(profile_count // PROFILES_PER_TASK + 2, "steam_appid").sortWithinPartitions("steam_appid")
+    laid_out = profiles.repartition(
+        profile_count // PROFILES_PER_TASK + 2, "steam_appid"
+    ).sortWithinPartitions("steam_appid")
     points = VectorAssembler(inputCols=list(SHARES), outputCol="features").transform(laid_out)
     return sorted(centre.tolist() for centre in KMeans(k=clusters, seed=SEED).fit(points).clusterCenters())
 
 
 def assign_clusters(profiles: DataFrame, centres: DataFrame) -> DataFrame:
     """Add the ``cluster`` whose stored centre is nearest. New titles are placed without fitting again."""
-    distances = [
-        f"struct({' + '.join(f'pow({share} - {centre[share]!r}D, 2)' for share in SHARES)}, {centre.cluster} AS cluster)"
-        for centre in centres.collect()
-    ]
+
+    def distance_to(centre: Row) -> str:
+        return " + ".join(f"pow({share} - ({centre[share]!r}D), 2)" for share in SHARES)
+
+    distances = [f"struct({distance_to(centre)}, {centre.cluster} AS cluster)" for centre in centres.collect()]
     nearest = f"array_min(array({', '.join(distances)})).cluster" if distances else "CAST(NULL AS int)"
     return profiles.selectExpr("*", f"{nearest} AS cluster")
 
@@ -61,4 +66,6 @@ def cluster_rhythms(lake: Lake) -> Outcome:
     profiles = written.read()
     numbered = [(number, *centre) for number, centre in enumerate(fit_centres(profiles, written.metrics["rows"]))]
     centres = lake.table(RHYTHM_CENTRES).replace(inline_rows(lake.spark, numbered, RHYTHM_CENTRES.schema))
-    return Outcome(assign_clusters(profiles, centres.read()), {"titles": written.metrics["rows"], "clusters": len(numbered)})
+    return Outcome(
+        assign_clusters(profiles, centres.read()), {"titles": written.metrics["rows"], "clusters": len(numbered)}
+    )

@@ -13,7 +13,9 @@ from playmeter.operators.ordering import with_rank
 WEEK = 7 * DAY
 
 
-def scorecard(mapping: DataFrame, players: DataFrame, viewers: DataFrame, snapshots: DataFrame, last_day: date) -> DataFrame:
+def scorecard(
+    mapping: DataFrame, players: DataFrame, viewers: DataFrame, snapshots: DataFrame, last_day: date
+) -> DataFrame:
     """Each active title's week ending on ``last_day`` against the week before, with its latest price."""
     end = midnight(last_day + DAY)
     this_week = f"collected_at >= {literal(end - WEEK)}"
@@ -32,7 +34,9 @@ def scorecard(mapping: DataFrame, players: DataFrame, viewers: DataFrame, snapsh
         .groupBy("steam_appid")
         .agg(*named(viewers_this_week=mean("viewer_count")))
     )
-    offers = snapshots.select("steam_appid", "collected_at", "snapshot_id", "price_final", "currency", "discount_percent")
+    offers = snapshots.select(
+        "steam_appid", "collected_at", "snapshot_id", "price_final", "currency", "discount_percent"
+    )
     titles = mapping.where("is_active").select("steam_appid", "unified_name", "genre")
     growth = percent("players_this_week - players_last_week", "players_last_week", "decimal(18,1)")
     return (

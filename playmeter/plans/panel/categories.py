@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from playmeter.functions.sql import literal, named
 from playmeter.functions.text import normal_form
 from playmeter.operators.keys import first_per_key
+from playmeter.operators.lookup import splittable
 from playmeter.operators.upsert import update
 from playmeter.outcome import Outcome
 from playmeter.sources.answers import category_catalogue
@@ -39,10 +40,10 @@ def match_categories(titles: DataFrame, catalogue: DataFrame) -> DataFrame:
     The catalogue is first reduced to the smallest id per spelling, so that a very common name
     still gives each attempt at most one partner.
     """
-    spellings = catalogue.selectExpr("id", _SPELLINGS).groupBy("match_kind", "label")
-    attempts = titles.selectExpr("steam_appid", _ATTEMPTS).join(
-        spellings.agg(*named(twitch_game_id="min(id)")), ["match_kind", "label"], "left"
-    )
+    spelling = ["match_kind", "label"]
+    ids = catalogue.selectExpr("id", _SPELLINGS).groupBy(*spelling).agg(*named(twitch_game_id="min(id)"))
+    labels = titles.selectExpr("steam_appid", _ATTEMPTS).where("label IS NOT NULL")
+    attempts = labels.join(splittable(ids), spelling, "left")
     best = first_per_key(attempts.drop("label"), ["steam_appid"], ["twitch_game_id IS NULL", "attempt"])
     return best.selectExpr(
         "steam_appid",

@@ -6,6 +6,7 @@ from playmeter.functions.sql import named
 from playmeter.functions.text import normal_form
 from playmeter.operators.components import connected_components
 from playmeter.operators.keys import stacked
+from playmeter.operators.lookup import join_salted, splittable
 
 _TRAITS = f"""stack(3,
     'category', twitch_game_id,
@@ -31,12 +32,14 @@ def identity_clusters(mapping: DataFrame) -> DataFrame:
     """
     traits = mapping.selectExpr("steam_appid", _TRAITS).where("trait IS NOT NULL")
     hubs = traits.groupBy("kind", "trait").agg(*named(b="min(steam_appid)", holders="count(*)"))
-    links = traits.join(hubs.where("holders > 1"), ["kind", "trait"]).selectExpr("steam_appid AS a", "b")
-    components = connected_components(links).withColumnRenamed("node", "steam_appid")
+    links = join_salted(traits, hubs.where("holders > 1"), ["kind", "trait"], spread_by="steam_appid")
+    components = connected_components(links.selectExpr("steam_appid AS a", "b")).withColumnRenamed(
+        "node", "steam_appid"
+    )
     members = mapping.join(components, "steam_appid", "left").selectExpr(
         "steam_appid", "twitch_game_id", "coalesce(component, steam_appid) AS cluster_id"
     )
     clusters = members.groupBy("cluster_id").agg(
         *named(cluster_size="count(*)", cluster_categories="count(DISTINCT twitch_game_id)")
     )
-    return members.join(clusters, "cluster_id").select("steam_appid", *clusters.columns)
+    return members.join(splittable(clusters), "cluster_id").select("steam_appid", *clusters.columns)

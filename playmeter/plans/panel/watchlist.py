@@ -4,8 +4,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from playmeter.functions.sql import first_label, literal, named
-from playmeter.operators.checks import Check, run_checks, unique
+from playmeter.functions.sql import first_label, literal
+from playmeter.operators.checks import Check, as_gate, run_checks, unique
 from playmeter.operators.keys import last_per_key, stacked
 from playmeter.operators.upsert import from_source, upsert
 from playmeter.outcome import Outcome
@@ -68,6 +68,11 @@ def merge_watchlist(mapping: DataFrame, titles: DataFrame, as_of: datetime) -> D
     return upsert(mapping, titles, GAME_MAPPING.key, assignments, defaults)
 
 
+def check_watchlist(lake: Lake, watchlist_dir: str | None = None) -> Outcome:
+    """Validate the watchlist files before they are loaded, failing on any violation."""
+    return as_gate(watchlist_report(watchlist_files(lake, watchlist_dir)))
+
+
 def load_watchlist(lake: Lake, as_of: datetime, watchlist_dir: str | None = None) -> Outcome:
     """Upsert the watchlist into the stored mapping and set aside what cannot be loaded."""
     with journaled(lake, MAPPING_LOADER) as run:

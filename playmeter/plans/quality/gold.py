@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from playmeter.functions.sql import literal, named
 from playmeter.operators.checks import STATUS, accepted, grain, has_parent, in_range, not_null, run_checks, unique
 from playmeter.operators.keys import stacked
-from playmeter.plans.warehouse.dashboard import popularity_view
+from playmeter.plans.warehouse.dashboard import DAILY_MEANS, GAME_ATTRIBUTES, popularity_view
 
 _GAME_NAME_NULL = not_null("dim_games", "unified_name").called("game_name_null")
 _PRICE_NOT_POSITIVE = in_range("fact_prices", "price", "> 0").called("price_not_positive")
@@ -80,18 +80,21 @@ def promotion_report(games: DataFrame, popularity: DataFrame, prices: DataFrame,
 def contract_report(games: DataFrame, stores: DataFrame, popularity: DataFrame, prices: DataFrame) -> DataFrame:
     """The result of the ``DATA_CONTRACTS``.
 
-    The view is checked on a dimension whose repeats are folded into a weight. That counts the
-    same violations without multiplying a repeated game by all of its facts.
+    The view is checked with the repeats on both of its sides folded into weights. That counts the
+    same violations without pairing every copy of a game with every copy of its facts.
     """
-    folded = games.groupBy("game_id", *named(has_name="unified_name IS NOT NULL")).agg(
-        *named(unified_name="min(unified_name)", genre="min(genre)", critical_tier="min(critical_tier)", copies="count(*)")
+    folded_games = games.groupBy("game_id", *named(has_name="unified_name IS NOT NULL")).agg(
+        *named(**{name: f"min({name})" for name in GAME_ATTRIBUTES}, game_copies="count(*)")
+    )
+    folded_facts = popularity.groupBy("game_id", "day").agg(
+        *named(**{name: f"min({name})" for name in DAILY_MEANS}, fact_copies="count(*)")
     )
     tables = {
         **star_tables(games, popularity, prices),
         "dim_stores": stores,
-        "dashboard": popularity_view(folded, popularity, "copies"),
+        "dashboard": popularity_view(folded_games, folded_facts, "game_copies", "fact_copies"),
     }
-    return run_checks(tables, DATA_CONTRACTS, weights={"dashboard": "copies"})
+    return run_checks(tables, DATA_CONTRACTS, weights={"dashboard": "game_copies * fact_copies"})
 
 
 def star_tables(games: DataFrame, popularity: DataFrame, prices: DataFrame) -> dict[str, DataFrame]:

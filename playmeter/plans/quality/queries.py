@@ -5,8 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from playmeter.functions.instants import DAY, day_of
-from playmeter.operators.checks import run_checks
-from playmeter.plans.quality import gold, reconciliation, silver
+from playmeter.plans.quality import gates, gold, reconciliation
 from playmeter.plans.warehouse.dimensions import read_stores
 from playmeter.settings import AS_OF
 from playmeter.sources.lake import Lake
@@ -17,8 +16,7 @@ _RULE_COLUMNS = ("table_name", "rule", "column_name", "violations", "status")
 
 def gold_integrity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse's row counts and its eight integrity checks."""
-    lake = Lake(spark, data_dir)
-    return gold.integrity_report(lake.read(DIM_GAMES), lake.read(FACT_POPULARITY), lake.read(FACT_PRICES))
+    return gates.check_integrity(Lake(spark, data_dir)).rows
 
 
 def promotion_quality_checks(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -31,17 +29,12 @@ def promotion_quality_checks(spark: SparkSession, data_dir: str, as_of: datetime
 
 def gold_data_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of each declared contract on the star schema and its dashboard view."""
-    lake = Lake(spark, data_dir)
-    return gold.contract_report(
-        lake.read(DIM_GAMES), read_stores(lake), lake.read(FACT_POPULARITY), lake.read(FACT_PRICES)
-    ).select(*_RULE_COLUMNS)
+    return gates.check_contracts(Lake(spark, data_dir)).rows.select(*_RULE_COLUMNS)
 
 
 def silver_constraint_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of each key, parent, range and value constraint of the cleaned layer and its logs."""
-    lake = Lake(spark, data_dir)
-    tables = {spec.name: lake.table(spec).read() for spec in silver.SILVER_TABLES}
-    return run_checks(tables, silver.SILVER_CHECKS).select(*_RULE_COLUMNS)
+    return gates.check_silver(Lake(spark, data_dir)).rows.select(*_RULE_COLUMNS)
 
 
 def gold_violating_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,16 +40,17 @@ def violating_keys(games: DataFrame, stores: DataFrame, popularity: DataFrame, p
 
 def drift(players: DataFrame, viewers: DataFrame, games: DataFrame, facts: DataFrame) -> DataFrame:
     """Per day, how many title-days the warehouse has right, has wrong, lacks, or has alone."""
+    game_days = facts.groupBy("game_id", "day").agg(
+        *named(
+            lowest="min(avg_player_count)",
+            highest="max(avg_player_count)",
+            all_measured="bool_and(avg_player_count IS NOT NULL)",
+        )
+    )
     promoted = (
-        facts.join(game_titles(games), "game_id")
+        game_days.join(game_titles(games), "game_id")
         .groupBy(*TITLE_DAY)
-        .agg(
-            *named(
-                lowest="min(avg_player_count)",
-                highest="max(avg_player_count)",
-                all_measured="bool_and(avg_player_count IS NOT NULL)",
-            )
-        )
+        .agg(*named(lowest="min(lowest)", highest="max(highest)", all_measured="bool_and(all_measured)"))
     )
     difference = "greatest(abs(lowest - avg_player_count), abs(highest - avg_player_count))"
     return (

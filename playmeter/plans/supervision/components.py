@@ -41,7 +41,8 @@ def signs_of_life(runs: DataFrame, as_of: datetime) -> DataFrame:
     """Per expected component, its runs of any status within its own window, and whether it is ``silent``."""
     entries = ", ".join(
         f"""struct({literal(component)} AS component, {hours} AS window_hours,
-            count_if(component = {literal(component)} AND started_at > {literal(as_of - hours * HOUR)}) AS runs_in_window,
+            count_if(component = {literal(component)} AND started_at > {literal(as_of - hours * HOUR)})
+                AS runs_in_window,
             max(IF(component = {literal(component)}, started_at, NULL)) AS last_started_at)"""
         for component, hours in EXPECTED_WITHIN_HOURS.items()
     )

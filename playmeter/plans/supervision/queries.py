@@ -17,7 +17,9 @@ from playmeter.sources.tables import ALERTS, DIM_GAMES, FACT_POPULARITY, GAME_MA
 def feed_freshness(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """How old the newest player reading and the newest price are."""
     lake, since = Lake(spark, data_dir), as_of - RECENT
-    return indicators.freshness_by_feed(lake.read_recent(PLAYER_EVENTS, since), lake.read_recent(PRICE_SNAPSHOTS, since), as_of)
+    return indicators.freshness_by_feed(
+        lake.read_recent(PLAYER_EVENTS, since), lake.read_recent(PRICE_SNAPSHOTS, since), as_of
+    )
 
 
 def collection_completeness(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -107,7 +109,9 @@ def completeness_history(
 ) -> DataFrame:
     """The 24-hour completeness at every past full hour."""
     lake = Lake(spark, data_dir)
-    return replay.completeness_over_time(lake.read(PLAYER_EVENTS), lake.read(GAME_MAPPING), Schedule(since, as_of, HOUR))
+    return replay.completeness_over_time(
+        lake.read(PLAYER_EVENTS), lake.read(GAME_MAPPING), Schedule(since, as_of, HOUR)
+    )
 
 
 def alert_log_replay(

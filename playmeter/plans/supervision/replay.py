@@ -150,7 +150,9 @@ def _silent_components(runs: DataFrame, schedule: Schedule) -> DataFrame:
     forgotten = {name: shifted("started_at", hours * HOUR) for name, hours in EXPECTED_WITHIN_HOURS.items()}
     alive = runs.where(one_of("component", EXPECTED_WITHIN_HOURS)).select(
         "component",
-        *named(from_tick=schedule.tick_from("started_at"), until_tick=schedule.tick_from(switch("component", forgotten))),
+        *named(
+            from_tick=schedule.tick_from("started_at"), until_tick=schedule.tick_from(switch("component", forgotten))
+        ),
     )
     silent = f"{len(EXPECTED_WITHIN_HOURS)} - value"
     return count_covered_keys(alive, "component", schedule).select("tick", *named(value=silent))

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -120,23 +120,28 @@ def late_title_days(players: DataFrame) -> DataFrame:
     )
 
 
-def correct_late_days(lake: Lake) -> Outcome:
-    """Upsert the title-days that late readings have changed into the daily player facts.
+def promote_on_time(lake: Lake, days: Sequence[date] | None = None) -> Outcome:
+    """Write the daily player facts of some days, or of all, as their nightly promotion saw them."""
+    on_time = player_days(lake.read(PLAYER_EVENTS, days).where(f"NOT {_IS_LATE}"))
+    written = lake.table(TITLE_PLAYERS).replace(on_time.select(*TITLE_PLAYERS.schema.names), days)
+    return Outcome(written.read(), written.metrics)
 
-    Days that the facts do not hold yet are first written as their nightly promotion saw them,
-    from the readings that were on time. Only days with a correction are then rewritten.
-    """
-    players, facts = lake.read(PLAYER_EVENTS), lake.table(TITLE_PLAYERS)
 
-    def promote_on_time() -> None:
-        on_time = player_days(players.where(f"NOT {_IS_LATE}"))
-        facts.replace(on_time.select(*TITLE_PLAYERS.schema.names))
+def correct_late_days(lake: Lake, since: datetime | None = None) -> Outcome:
+    """Upsert the title-days that have late readings into the daily player facts.
 
-    _, found = in_parallel(
-        lake.spark, promote_on_time, lambda: lake.table(LATE_CORRECTIONS).replace(late_title_days(players))
-    )
+    With ``since``, only the days that have received a late reading from then on are recomputed.
+    Days without a correction are not rewritten.
+    """
+    players, facts = lake.read(PLAYER_EVENTS), lake.table(TITLE_PLAYERS)
+    if since:
+        newly_late = players.where(f"ingested_at >= {literal(since)} AND {_IS_LATE}")
+        players = lake.read(PLAYER_EVENTS, days_in(newly_late, PLAYER_EVENTS))
+    found = lake.table(LATE_CORRECTIONS).replace(late_title_days(players))
     corrections = found.read()
     if days := days_in(corrections, TITLE_PLAYERS):
-        source = corrections.select(*TITLE_DAY, *named(avg_player_count="corrected_avg", max_player_count="corrected_max"))
+        source = corrections.withColumnsRenamed(
+            {"corrected_avg": "avg_player_count", "corrected_max": "max_player_count"}
+        )
         store_merged(facts, upsert(facts.read(days), source, TITLE_DAY, from_source(PLAYER_MEASURES)), days)
     return Outcome(corrections, {"corrected": found.metrics["rows"], "days_rewritten": len(days)})

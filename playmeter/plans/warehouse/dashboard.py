@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from playmeter.functions.sql import named
 from playmeter.operators.keys import first_per_key, stacked
+from playmeter.operators.lookup import splittable
 from playmeter.plans.warehouse.dimensions import current_games
 
 VIEW_NAME = "popularity_dashboard"
+GAME_ATTRIBUTES = ("unified_name", "genre", "critical_tier")
+DAILY_MEANS = ("avg_player_count", "avg_viewer_count")
 
 # The dashboard's short lists: their length, and the columns that order them from high to low.
 SHORT_LISTS = {"best": (3, ["avg_player_count", "day"]), "latest": (5, ["day", "avg_player_count"])}
@@ -18,9 +21,7 @@ def popularity_view(games: DataFrame, facts: DataFrame, *carried: str) -> DataFr
 
     Repeats on either side multiply on purpose: the data contracts watch this view for them.
     """
-    return facts.join(games, "game_id").select(
-        "game_id", "unified_name", "genre", "critical_tier", "day", "avg_player_count", "avg_viewer_count", *carried
-    )
+    return facts.join(games, "game_id").select("game_id", *GAME_ATTRIBUTES, "day", *DAILY_MEANS, *carried)
 
 
 def publish_popularity_view(games: DataFrame, facts: DataFrame, name: str = VIEW_NAME) -> DataFrame:
@@ -35,7 +36,7 @@ def short_lists(games: DataFrame, facts: DataFrame) -> DataFrame:
 
     Only the leading facts can give leading rows, so the dimension is joined to those few.
     """
-    known = facts.join(games.select("game_id").distinct(), "game_id", "left_semi")
+    known = facts.join(splittable(games.select("game_id").distinct()), "game_id", "left_semi")
     names = games.select("game_id", "unified_name")
     lists = []
     for list_name, (length, descending) in SHORT_LISTS.items():
@@ -63,5 +64,7 @@ def running_promotions(prices: DataFrame, games: DataFrame) -> DataFrame:
         first_per_key(per_currency, ["game_id", "store_id"], ["latest", "currency"])
         .where("NOT latest.is_regular")
         .join(current_games(games), "game_id")
-        .select("game_id", "store_id", "unified_name", "latest.price", "currency", "latest.collected_at", "regular_price")
+        .select(
+            "game_id", "store_id", "unified_name", "latest.price", "currency", "latest.collected_at", "regular_price"
+        )
     )

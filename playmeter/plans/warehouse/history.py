@@ -109,7 +109,9 @@ def merge_history(lake: Lake, control_day: date, as_of: datetime) -> Outcome:
         lambda: lake.read(FACT_POPULARITY, [control_day]).isEmpty(),
         lambda: lake.table(GENRE_RANKING).replace(latest_ranking(facts, games)),
     )
-    tallies = [(spec.name, *(w.metrics[name] for name in ("inserted", "updated", "rows"))) for spec, w in merges.items()]
+    tallies = [
+        (spec.name, *(w.metrics[name] for name in ("inserted", "updated", "rows"))) for spec, w in merges.items()
+    ]
     return Outcome(
         inline_rows(lake.spark, tallies, "table_name string, inserted bigint, updated bigint, rows_after bigint"),
         {"staged": staged_rows, "merged": sum(inserted + updated for _, inserted, updated, _ in tallies)},

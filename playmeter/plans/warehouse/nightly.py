@@ -57,17 +57,17 @@ def promote_day(lake: Lake, day: date, as_of: datetime) -> Outcome:
     known = dimension.read()
     merged = merge_games(known, mapping, as_of).unionByName(games_for_shadowed_titles(known, mapping, as_of))
     games = store_merged(dimension, merged).read()
-    mapped = mapping.select("steam_appid")
-    snapshots = lake.table(PRICE_SNAPSHOTS).read([day]).join(mapped, "steam_appid")
+    mapped_games = game_titles(games).join(mapping, "steam_appid", "left_semi")
+    snapshots = lake.table(PRICE_SNAPSHOTS).read([day])
     popularity, prices = lake.table(FACT_POPULARITY), lake.table(FACT_PRICES)
 
     def promote_popularity() -> Written:
         days = played_days(lake.read(PLAYER_EVENTS, [day]), lake.table(VIEWER_EVENTS).read([day]))
-        facts = merge_popularity(popularity.read([day]), days.join(mapped, "steam_appid"), games)
-        return store_merged(popularity, facts, [day])
+        return store_merged(popularity, merge_popularity(popularity.read([day]), days, mapped_games), [day])
 
     def promote_prices() -> Written:
-        return store_merged(prices, merge_prices(prices.read([day]), snapshots.where("price_final > 0"), games), [day])
+        paid = snapshots.where("price_final > 0")
+        return store_merged(prices, merge_prices(prices.read([day]), paid, mapped_games), [day])
 
     promoted, priced, refused, _ = in_parallel(
         lake.spark,
@@ -87,7 +87,7 @@ def promote_day(lake: Lake, day: date, as_of: datetime) -> Outcome:
 
 def promoted_titles(facts: DataFrame, games: DataFrame, games_before: DataFrame, snapshots: DataFrame) -> DataFrame:
     """One row per title among a day's freshly merged facts, with what became of its prices."""
-    figures = facts.where("action != 'untouched'").join(game_titles(games), "game_id")
+    figures = facts.where("action != 'untouched'").distinct().join(game_titles(games), "game_id")
     known = games_before.selectExpr("steam_appid", "true AS known").distinct()
     offers = snapshots.groupBy("steam_appid").agg(
         *named(

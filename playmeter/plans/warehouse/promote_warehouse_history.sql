@@ -5,7 +5,9 @@ active AS (SELECT steam_appid FROM game_mapping WHERE is_active),
 new_games AS (SELECT 'new ' || steam_appid AS game_id, steam_appid FROM active ANTI JOIN dim_games USING (steam_appid)),
 games AS (FROM game_titles UNION ALL FROM new_games),
 popularity AS (FROM player_days JOIN games USING (steam_appid) SEMI JOIN game_mapping USING (steam_appid)),
-prices AS (SELECT DISTINCT game_id, 'store-1' AS store_id, collected_at FROM price_snapshots JOIN games USING (steam_appid))
+prices AS (
+    SELECT DISTINCT game_id, 'store-1' AS store_id, collected_at FROM price_snapshots JOIN games USING (steam_appid)
+)
 SELECT table_name, inserted, updated, inserted + rows_before AS rows_after
 FROM (VALUES
     ('dim_games', (SELECT count(*) FROM new_games),

@@ -85,7 +85,9 @@ def backfill_gold_days(spark: SparkSession, data_dir: str, as_of: datetime = AS_
 
 def late_event_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The title-days that were corrected because readings arrived after their promotion."""
-    return backfill.correct_late_days(Lake(spark, data_dir).branch()).rows
+    lake = Lake(spark, data_dir).branch()
+    backfill.promote_on_time(lake)
+    return backfill.correct_late_days(lake).rows
 
 
 def archive_to_ranking(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

@@ -25,11 +25,11 @@ _PLAYER_BODY = "struct<response: struct<result: bigint, player_count: bigint>>"
 _VIEWER_BODY = "struct<data: array<struct<viewer_count: bigint>>, pagination: struct<cursor: string>>"
 _BROADCASTER_BODY = "struct<data: array<struct<user_id: string>>>"
 _CATEGORY_BODY = "struct<data: array<struct<id: string, name: string>>>"
-_ANY_LIST_BODY = "struct<data: array<variant>>"
-_PRICE_BODY = """map<string, struct<success: boolean, data: struct<price_overview: struct<
-    currency: string, initial: bigint, final: bigint, discount_percent: bigint>>>>"""
-_LISTING_BODY = """map<string, struct<success: boolean, data: struct<type: string, name: string,
-    developers: array<string>, genres: array<struct<description: string>>>>>"""
+_ANY_LIST_BODY = "struct<data: array<struct<>>>"
+_PRICE_BLOCK = """struct<success: boolean, data: struct<price_overview: struct<
+    currency: string, initial: bigint, final: bigint, discount_percent: bigint>>>"""
+_LISTING_BLOCK = """struct<success: boolean, data: struct<type: string, name: string,
+    developers: array<string>, genres: array<struct<description: string>>>>"""
 
 # The archive's wording, per source, for an answer that declines and one that lacks the figure.
 _REFUSED = {
@@ -43,9 +43,9 @@ _NO_DATA = {
 }
 
 
-def _readable(calls: DataFrame, source: str, schema: str) -> DataFrame:
+def _readable(calls: DataFrame, source: str, schema: str, block: str | None = None) -> DataFrame:
     answered = calls.where(f"source = '{source}' AND call_error IS NULL")
-    return with_json(answered, "payload", schema, "body").where("body IS NOT NULL")
+    return with_json(answered, "payload", schema, "body", block).where("body IS NOT NULL")
 
 
 def _select(answers: DataFrame, **values: str) -> DataFrame:
@@ -86,8 +86,8 @@ def broadcaster_sightings(calls: DataFrame) -> DataFrame:
 
 def price_readings(calls: DataFrame) -> DataFrame:
     """Usable price answers, in cents, with defaults for the fields that the store leaves out."""
-    blocks = _readable(calls, PRICES, _PRICE_BODY).selectExpr(
-        "*", "body[identifier].success AS success", "body[identifier].data.price_overview AS offer"
+    blocks = _readable(calls, PRICES, _PRICE_BLOCK, block="identifier").selectExpr(
+        "*", "body.block.success AS success", "body.block.data.price_overview AS offer"
     )
     return _select(
         blocks.where("success AND offer.final IS NOT NULL"),
@@ -102,12 +102,12 @@ def store_listings(calls: DataFrame) -> DataFrame:
     """Every store lookup, failed ones too: whether the title was ``found``, and its listing."""
     lookups = calls.where(f"source = '{LISTINGS}'")
     return _select(
-        with_json(lookups, "IF(call_error IS NULL, payload, NULL)", _LISTING_BODY, "body"),
-        found="body[identifier].success IS TRUE",
-        listed_type="body[identifier].data.type",
-        listed_name="body[identifier].data.name",
-        developers="array_compact(body[identifier].data.developers)",
-        genres="array_compact(body[identifier].data.genres.description)",
+        with_json(lookups, "IF(call_error IS NULL, payload, NULL)", _LISTING_BLOCK, "body", "identifier"),
+        found="body.block.success IS TRUE",
+        listed_type="body.block.data.type",
+        listed_name="body.block.data.name",
+        developers="array_compact(body.block.data.developers)",
+        genres="array_compact(body.block.data.genres.description)",
     )
 
 
@@ -124,21 +124,21 @@ def with_verdict(calls: DataFrame) -> DataFrame:
     not polled for a figure only have to be readable.
     """
     bodies = {
-        "_players": (f"source = '{PLAYERS}'", _PLAYER_BODY),
-        "_prices": (f"source = '{PRICES}'", _PRICE_BODY),
-        "_list": (f"source NOT IN ('{PLAYERS}', '{PRICES}')", _ANY_LIST_BODY),
+        "_players": (f"source = '{PLAYERS}'", _PLAYER_BODY, None),
+        "_prices": (f"source = '{PRICES}'", _PRICE_BLOCK, "identifier"),
+        "_list": (f"source NOT IN ('{PLAYERS}', '{PRICES}')", _ANY_LIST_BODY, None),
     }
     parsed = calls
-    for name, (applies, schema) in bodies.items():
-        parsed = with_json(parsed, f"IF({applies}, payload, NULL)", schema, name)
+    for name, (applies, schema, block) in bodies.items():
+        parsed = with_json(parsed, f"IF({applies}, payload, NULL)", schema, name, block)
     refused = {
         PLAYERS: "NOT _players.response.result <=> 1",
-        PRICES: "_prices[identifier].success IS NOT TRUE",
+        PRICES: "_prices.block.success IS NOT TRUE",
     }
     no_data = {
         PLAYERS: "_players.response.player_count IS NULL",
         VIEWERS: "_list.data IS NULL",
-        PRICES: "_prices[identifier].data.price_overview.final IS NULL",
+        PRICES: "_prices.block.data.price_overview.final IS NULL",
     }
     fault = first_label(
         {

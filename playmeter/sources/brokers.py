@@ -84,6 +84,8 @@ class KafkaBroker:
             "subscribe": topic,
             "startingOffsets": self.starting_offsets,
             "maxOffsetsPerTrigger": self.max_offsets_per_trigger,
+            # Messages are keyed by title, so one partition can be far larger than the others.
+            "minPartitions": self.spark.sparkContext.defaultParallelism,
         }
         return from_kafka_records(self.spark.readStream.format("kafka").options(**options).load())
 

@@ -30,6 +30,11 @@ class Folder:
         names = (status.getPath().getName() for status in self._system.listStatus(self._location))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The name that sorts last among the entries matching a glob, without fetching the others."""
+        matches = self._system.globStatus(self._child(pattern))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
     def make(self, temporary: bool = False) -> None:
         """Create the folder. A temporary one must be new, and is removed when the application ends."""
         if temporary and self.exists():

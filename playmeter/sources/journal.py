@@ -10,14 +10,17 @@ import secrets
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playmeter.operators.keys import first_per_key
+from playmeter.operators.upsert import from_source, upsert
 from playmeter.sources.files import Folder
 from playmeter.sources.inline import inline_rows
-from playmeter.sources.lake import Lake
+from playmeter.sources.lake import Batch, Lake
+from playmeter.sources.sinks import days_in
 from playmeter.sources.tables import JOB_RUNS
 
 log = logging.getLogger(__name__)
@@ -36,6 +39,7 @@ CATEGORY_RESOLVER = "seed_twitch_ids"
 
 MAX_ERROR_LENGTH = 2000
 
+_FOLDED = "journal"
 _ENTRY = """run_id bigint, component string, status string, started_at timestamp, ended_at timestamp,
     records_in bigint, records_written bigint, error_message string, subject string"""
 
@@ -59,11 +63,10 @@ class Run:
 def journaled(lake: Lake, component: str, subject: str | None = None) -> Iterator[Run]:
     """Journal the enclosed work as one run. An error is recorded and then raised again."""
     run = Run(component, subject)
-    folder = Folder(lake.spark, f"{lake.root}/journal/{run.started_at.date()}")
 
     def record() -> None:
-        entry = json.dumps(asdict(run), default=datetime.isoformat)
-        folder.publish_text(f"{run.run_id}-{run.status}.json", entry)
+        today = Folder(lake.spark, f"{lake.root}/journal/{datetime.now(UTC).date()}")
+        today.publish_text(f"{run.run_id}-{run.status}.json", json.dumps(asdict(run), default=datetime.isoformat))
 
     record()
     try:
@@ -81,21 +84,48 @@ def journaled(lake: Lake, component: str, subject: str | None = None) -> Iterato
 
 def own_runs(lake: Lake) -> DataFrame:
     """The latest entry of every run journaled in this lake."""
-    if not _has_journal(lake):
-        return inline_rows(lake.spark, [], _ENTRY)
-    entries = lake.spark.read.json(f"{lake.root}/journal", _ENTRY, recursiveFileLookup=True)
-    return first_per_key(entries, ["run_id"], ["ended_at IS NULL"])
+    return _latest_entries(lake, _entry_days(lake))
 
 
 def all_runs(lake: Lake) -> DataFrame:
-    """Every known run: the imported ``job_runs`` and those journaled here or in a parent lake."""
+    """Every known run: the ``job_runs`` table, and the newer entries of this lake and its parents."""
     runs = lake.table(JOB_RUNS).read()
     while lake:
-        if _has_journal(lake):
-            runs = runs.unionByName(own_runs(lake).drop("subject"))
+        if days := _unfolded_days(lake):
+            newer = _latest_entries(lake, days).drop("subject")
+            runs = runs.join(newer.select("run_id"), "run_id", "left_anti").unionByName(newer)
         lake = lake.parent
     return runs
 
 
-def _has_journal(lake: Lake) -> bool:
-    return Folder(lake.spark, f"{lake.root}/journal").exists()
+def fold_journal(lake: Lake, before: date) -> int:
+    """Merge the entries written before a day into ``job_runs``, so that readers need not open them again.
+
+    Returns the number of days folded. Counters beyond that table's 32 bits become null.
+    """
+    days = [day for day in _unfolded_days(lake) if day < before]
+    if days:
+        table = lake.table(JOB_RUNS)
+        counters = {name: F.expr(f"try_cast({name} AS int)") for name in ("records_in", "records_written")}
+        runs = _latest_entries(lake, days).withColumns(counters)
+        started_on = days_in(runs, JOB_RUNS)
+        merged = upsert(table.read(started_on), runs, JOB_RUNS.key, from_source(JOB_RUNS.schema.names))
+        table.replace(merged, started_on, Batch(_FOLDED, days[-1].toordinal()))
+    return len(days)
+
+
+def _entry_days(lake: Lake) -> list[date]:
+    return [date.fromisoformat(name) for name in Folder(lake.spark, f"{lake.root}/journal").names()]
+
+
+def _unfolded_days(lake: Lake) -> list[date]:
+    days = _entry_days(lake)
+    folded = lake.table(JOB_RUNS).last_batch(_FOLDED) if days else 0
+    return [day for day in days if day.toordinal() > folded]
+
+
+def _latest_entries(lake: Lake, days: list[date]) -> DataFrame:
+    if not days:
+        return inline_rows(lake.spark, [], _ENTRY)
+    entries = lake.spark.read.json([f"{lake.root}/journal/{day}" for day in days], _ENTRY)
+    return first_per_key(entries, ["run_id"], ["ended_at IS NULL"])

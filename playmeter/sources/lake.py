@@ -117,9 +117,24 @@ class Table:
         known = {segment.path for segment in earlier.version.segments}
         return self._read([s for s in self.version.segments if s.path not in known])
 
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced or unfinished writes, which this version does not need."""
+        data = f"{self.lake.root}/{self.spec.name}/data"
+        needed = {*self.version.paths(), *(path for _, last in self.version.batches.values() for path in last.paths())}
+        unused = []
+        for write in (f"{data}/{name}" for name in Folder(self.lake.spark, data).names()):
+            if write not in needed:
+                parts = {f"{write}/{name}" for name in Folder(self.lake.spark, write).names()}
+                unused += sorted(parts - needed) if parts & needed else [write]
+        return unused
+
+    def last_batch(self, stream: str) -> int:
+        """The number of the last batch that a stream has written here; -1 if there is none."""
+        return self.version.batches.get(stream, (-1, None))[0]
+
     def has_taken(self, batch: Batch) -> bool:
         """Whether this batch was written before its stream stopped. Writing it again then changes nothing."""
-        last, _ = self.version.batches.get(batch.stream, (-1, None))
+        last = self.last_batch(batch.stream)
         if batch.number < last:
             raise JobError(f"{self.spec.name} is ahead of the saved position of {batch.stream}")
         return batch.number == last
@@ -139,8 +154,8 @@ class Table:
         return self._write(rows, None if days is None else _names(days), batch, metrics)
 
     def _newest_version(self) -> Version:
-        if published := self._versions.names():
-            return Version.from_json(self._versions.read_text(published[-1]), self.lake.root)
+        if newest := self._versions.last_name("[0-9]*.json"):
+            return Version.from_json(self._versions.read_text(newest), self.lake.root)
         imported = f"{self.lake.root}/{self.spec.name}.parquet"
         if Folder(self.lake.spark, imported).exists():
             return Version(segments=[Segment(imported)])

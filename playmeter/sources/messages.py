@@ -103,7 +103,7 @@ def decode(messages: DataFrame, mapping: DataFrame | None = None) -> DataFrame:
     }
     complete = {t.name: " AND ".join(is_given(f"_value.{name}") for name in t.required) for t in TOPICS}
     fields.update(
-        collected_at=parse_iso_instant("try_variant_get(_value.collected_at, '$', 'string')"),
+        collected_at=parse_iso_instant("CAST(_value.collected_at AS string)"),
         _readable="_value IS NOT NULL",
         _complete=switch("topic", complete),
     )

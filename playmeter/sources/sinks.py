@@ -1,41 +1,50 @@
 """The two ways of loading a table: the first writer wins, or the last one does."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 
-from playmeter.functions.sql import named
+from playmeter.functions.instants import EPOCH, HOUR, day_of, slot
+from playmeter.functions.sql import named, one_of
 from playmeter.operators.keys import first_per_key
 from playmeter.sources.lake import Table, Written
 from playmeter.sources.tables import TableSpec
 
 
-def rows_per_day(rows: DataFrame, spec: TableSpec) -> dict[date, int]:
-    """How many of the rows belong to each day of ``spec``'s table: one entry per calendar day."""
-    return dict(rows.groupBy(*named(day=spec.day)).count().collect())
+def days_in(rows: DataFrame, spec: TableSpec) -> list[date]:
+    """The days of ``spec``'s table that the rows belong to: at most one value per calendar day."""
+    return sorted(row[0] for row in rows.selectExpr(spec.day).distinct().collect())
 
 
-def days_in(rows: DataFrame, spec: TableSpec) -> list[date]:
-    """The days of ``spec``'s table that the rows belong to."""
-    return sorted(rows_per_day(rows, spec))
+def rows_per_hour(rows: DataFrame, spec: TableSpec) -> dict[int, int]:
+    """How many of the rows are dated in each hour, the hours being numbered from the epoch."""
+    return dict(rows.groupBy(*named(hour=slot(spec.dated_by, HOUR))).count().collect())
+
+
+def read_hours(table: Table, hours: Collection[int]) -> DataFrame:
+    """The rows dated in the given hours. Only the days that hold those hours are opened."""
+    days = {day_of(EPOCH + hour * HOUR) for hour in hours}
+    return table.read(days).where(one_of(slot(table.spec.dated_by, HOUR), sorted(hours)))
 
 
 def not_yet_stored(
-    table: Table, rows: DataFrame, order: Sequence[str], days: Iterable[date] | None = None
+    table: Table, rows: DataFrame, order: Sequence[str], hours: Collection[int] | None = None
 ) -> DataFrame:
     """For each key that the table lacks, the first of ``rows`` in ``order``.
 
-    Appending the result is idempotent, however late or often a row comes. Only the days that
-    the rows belong to are read from the table; pass ``days`` if they are already known.
+    Appending the result is idempotent, however late or often a row comes. The rows are compared
+    only with the stored keys of their own hours; pass those ``hours`` if they are already known.
     """
     spec = table.spec
     firsts = first_per_key(rows, spec.key, order)
     if not table.exists():
         return firsts
-    if spec.dated_by and days is None:
-        days = days_in(rows, spec)
-    return firsts.join(table.read(days).select(*spec.key), list(spec.key), "left_anti")
+    if spec.dated_by:
+        stored = read_hours(table, rows_per_hour(rows, spec) if hours is None else hours)
+    else:
+        stored = table.read()
+    return firsts.join(stored.select(*spec.key), list(spec.key), "left_anti")
 
 
 def store_merged(table: Table, merged: DataFrame, days: Iterable[date] | None = None) -> Written:

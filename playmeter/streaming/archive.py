@@ -30,8 +30,13 @@ def keep_archive(lake: Lake, calls: DataFrame, every: timedelta | None = None) -
 
     def store(rows: DataFrame, batch: Batch) -> None:
         added = archive_calls(lake, rows, datetime.now(UTC), batch).read()
-        archived = named(hour_start=hour, archived="1", failed="IF(call_error IS NULL, 0, 1)", payload_bytes=PAYLOAD_BYTES)
-        count(stacked([rows.select("source", *named(hour_start=hour, received="1")), added.select("source", *archived)]), batch)
+        archived = named(
+            hour_start=hour, archived="1", failed="IF(call_error IS NULL, 0, 1)", payload_bytes=PAYLOAD_BYTES
+        )
+        count(
+            stacked([rows.select("source", *named(hour_start=hour, received="1")), added.select("source", *archived)]),
+            batch,
+        )
 
     RunningStream(lake, HOURLY_CALLS.name, calls, store, every).wait()
 

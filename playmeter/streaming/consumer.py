@@ -2,19 +2,20 @@
 
 The broker delivers at least once and the position is saved only after the write. What makes the
 result exact is the write itself: a reading is added only if its title and instant are not yet
-stored. That check reads the stored days concerned, so it holds however late a message is.
+stored. That check reads the stored hours concerned, so it holds however late a message is.
 """
 
 import logging
 import threading
 from collections import Counter
 from dataclasses import dataclass, field
-from datetime import UTC, date, datetime, timedelta
+from datetime import UTC, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from playmeter.functions.instants import utc_day
+from playmeter.functions.instants import HOUR, slot
 from playmeter.functions.sql import literal, named
 from playmeter.outcome import JobError
 from playmeter.plans.ingestion.readings import as_silver_rows
@@ -72,9 +73,13 @@ class Consumer:
     reports: list[BatchReport] = field(default_factory=list)
     _reporting: threading.Lock = field(default_factory=threading.Lock, repr=False)
 
-    def run(self, messages: DataFrame, position: str, every: timedelta | None = None) -> None:
-        """Consume a stream from the saved ``position``: until it is drained, or for ever with ``every``."""
-        RunningStream(self.lake, position, messages, self.store, every).wait()
+    def start(self, messages: DataFrame, position: str, every: timedelta | None = None) -> RunningStream:
+        """Start consuming from the saved ``position``: until the stream is drained, or for ever with ``every``."""
+        return RunningStream(self.lake, position, messages, self.store, every)
+
+    def drain(self, messages: DataFrame, position: str) -> None:
+        """Consume what the stream holds beyond the saved ``position``."""
+        self.start(messages, position).wait()
 
     def total(self, counter: str, topic: str) -> int:
         """One of the ``BatchReport`` counters, summed over a topic's batches so far."""
@@ -83,31 +88,35 @@ class Consumer:
     def store(self, messages: DataFrame, batch: Batch) -> None:
         """Route one batch to the event tables and the quarantine. Doing so twice adds nothing."""
         mapping = self.lake.read(GAME_MAPPING) if self.mapped_only else None
-        with cached(decode(messages, mapping)) as decoded:
+        # Only the quarantine needs a message's text, so that of good ones is not kept in memory.
+        lean = decode(messages, mapping).withColumn("message_value", F.expr("IF(reason IS NULL, NULL, message_value)"))
+        with cached(lean) as decoded:
             stock = _take_stock(decoded)
             if self.strict and stock.reasons:
                 raise BadMessages(", ".join(f"{count} {reason}" for reason, count in sorted(stock.reasons.items())))
             writes = {
-                topic.name: partial(self._insert, decoded, topic, stock.collected_on[topic.name])
+                topic.name: partial(self._insert, decoded, topic, stock.collected_hours[topic.name])
                 for topic in TOPICS
-                if topic.name in stock.collected_on
+                if topic.name in stock.collected_hours
             }
             if stock.reasons:
-                writes[QUARANTINE.name] = partial(self._quarantine, decoded, stock.rejected_on)
+                writes[QUARANTINE.name] = partial(self._quarantine, decoded, stock.rejected_hours)
             inserted = dict(zip(writes, in_parallel(self.lake.spark, *writes.values()), strict=True))
         for topic, received in sorted(stock.received.items()):
             self._report(BatchReport(batch, topic, received, stock.rejected[topic], inserted.get(topic, 0)))
 
-    def _insert(self, decoded: DataFrame, topic: Topic, days: set[date]) -> int:
+    def _insert(self, decoded: DataFrame, topic: Topic, hours: set[int]) -> int:
         table = self.lake.table(topic.events)
-        good = decoded.where(f"topic = {literal(topic.name)} AND reason IS NULL").select(*topic.required, *ARRIVAL_ORDER)
-        fresh = not_yet_stored(table, good, ARRIVAL_ORDER, days)
+        good = decoded.where(f"topic = {literal(topic.name)} AND reason IS NULL").select(
+            *topic.required, *ARRIVAL_ORDER
+        )
+        fresh = not_yet_stored(table, good, ARRIVAL_ORDER, hours)
         return table.append(as_silver_rows(fresh, topic.events, self.as_of or datetime.now(UTC))).metrics["rows"]
 
-    def _quarantine(self, decoded: DataFrame, days: set[date]) -> int:
+    def _quarantine(self, decoded: DataFrame, hours: set[int]) -> int:
         table = self.lake.table(QUARANTINE)
         bad = decoded.where("reason IS NOT NULL").select(*QUARANTINE.schema.names)
-        return table.append(not_yet_stored(table, bad, ["reason"], days)).metrics["rows"]
+        return table.append(not_yet_stored(table, bad, ["reason"], hours)).metrics["rows"]
 
     def _report(self, report: BatchReport) -> None:
         log.info("%s, absorbed=%d", report, report.absorbed)
@@ -119,29 +128,29 @@ class Consumer:
 
 @dataclass
 class _Stock:
-    """What a batch holds: counts per topic and reason, and the days that it touches."""
+    """What a batch holds: counts per topic and reason, and the hours that it touches."""
 
     received: Counter = field(default_factory=Counter)
     rejected: Counter = field(default_factory=Counter)
     reasons: Counter = field(default_factory=Counter)
-    collected_on: dict[str, set[date]] = field(default_factory=dict)
-    rejected_on: set[date] = field(default_factory=set)
+    collected_hours: dict[str, set[int]] = field(default_factory=dict)
+    rejected_hours: set[int] = field(default_factory=set)
 
 
 def _take_stock(decoded: DataFrame) -> _Stock:
-    """Count a batch by topic, reason and day. Stray topics count as one, which bounds the result."""
+    """Count a batch by topic, reason and hour. Stray topics count as one, which bounds the result."""
     groups = named(
         topic=f"IF({ON_KNOWN_TOPIC}, topic, '{OTHER_TOPICS}')",
         reason="reason",
-        day=utc_day("IF(reason IS NULL, collected_at, published_at)"),
+        hour=slot("IF(reason IS NULL, collected_at, published_at)", HOUR),
     )
     stock = _Stock()
-    for topic, reason, day, count in decoded.groupBy(*groups).count().collect():
+    for topic, reason, hour, count in decoded.groupBy(*groups).count().collect():
         stock.received[topic] += count
         if reason:
             stock.rejected[topic] += count
             stock.reasons[reason] += count
-            stock.rejected_on.add(day)
+            stock.rejected_hours.add(hour)
         else:
-            stock.collected_on.setdefault(topic, set()).add(day)
+            stock.collected_hours.setdefault(topic, set()).add(hour)
     return stock

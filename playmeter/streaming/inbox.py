@@ -28,7 +28,9 @@ def follow(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
     return spark.readStream.schema(spec.schema).parquet(folder)
 
 
-def replay(lake: Lake, specs: Sequence[TableSpec], drain: Callable[..., object], instalments: int = INSTALMENTS) -> None:
+def replay(
+    lake: Lake, specs: Sequence[TableSpec], drain: Callable[..., object], instalments: int = INSTALMENTS
+) -> None:
     """Play whole tables through a streaming job in their order of arrival.
 
     The rows land in scratch folders in ``instalments`` of equal stretches of arrival. After each,
@@ -38,7 +40,9 @@ def replay(lake: Lake, specs: Sequence[TableSpec], drain: Callable[..., object],
     streams = [follow(lake.spark, folder, spec) for folder, spec in zip(folders, specs, strict=True)]
     parts = in_parallel(lake.spark, *(partial(_cut, lake.read(spec), ARRIVAL[spec], instalments) for spec in specs))
     for instalment in zip(*parts, strict=True):
-        landings = (partial(rows.write.parquet, folder, "append") for rows, folder in zip(instalment, folders, strict=True))
+        landings = (
+            partial(rows.write.parquet, folder, "append") for rows, folder in zip(instalment, folders, strict=True)
+        )
         in_parallel(lake.spark, *landings)
         drain(*streams)
 

@@ -57,7 +57,9 @@ def chain_incidents(stretches: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
-def keep_failure_incidents(lake: Lake, runs: DataFrame, every: timedelta | None = None, as_of: datetime | None = None) -> None:
+def keep_failure_incidents(
+    lake: Lake, runs: DataFrame, every: timedelta | None = None, as_of: datetime | None = None
+) -> None:
     """Keep ``failure_incidents``, open ones included, as of each batch's time or of a fixed ``as_of``.
 
     The state is the stretches, one row per component and day. Incidents are derived from it anew

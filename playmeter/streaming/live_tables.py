@@ -118,25 +118,36 @@ def feed_pairs(lake: Lake) -> DataFrame:
 
 
 def _combine_readings(summaries: DataFrame) -> DataFrame:
-    """Merge summaries per title by two aggregations, so that no title's readings are ever sorted."""
-    tops = summaries.groupBy("steam_appid").agg(*named(newest="max(last_collected_at)", record="max(peak_count)"))
-    runner_up_at = "IF(last_collected_at < newest, last_collected_at, previous_at)"
-    runner_up = "IF(last_collected_at < newest, player_count, previous_count)"
-    return (
-        summaries.join(tops, "steam_appid")
+    """Merge summaries per title.
+
+    Spark applies the limit on the row number in every task before the shuffle, so a title moves at
+    most two readings per task, however many it has.
+    """
+    readings = summaries.selectExpr(
+        "steam_appid", "stack(2, last_collected_at, player_count, previous_at, previous_count) AS (seen_at, players)"
+    )
+    newest = (
+        readings.where("seen_at IS NOT NULL")
+        .selectExpr("*", "row_number() OVER (PARTITION BY steam_appid ORDER BY seen_at DESC, players DESC) AS place")
+        .where("place <= 2")
         .groupBy("steam_appid")
         .agg(
             *named(
-                last_collected_at="max(last_collected_at)",
-                player_count="max(IF(last_collected_at = newest, player_count, NULL))",
-                previous_at=f"max({runner_up_at})",
-                previous_count=f"max_by({runner_up}, {runner_up_at})",
-                peak_count="max(peak_count)",
-                peak_at="min(IF(peak_count = record, peak_at, NULL))",
-                readings="sum(readings)",
+                last_collected_at="max(seen_at)",
+                player_count="max(IF(place = 1, players, NULL))",
+                previous_at="max(IF(place = 2, seen_at, NULL))",
+                previous_count="max(IF(place = 2, players, NULL))",
             )
         )
     )
+    totals = summaries.groupBy("steam_appid").agg(
+        *named(
+            peak_count="max(peak_count)",
+            peak_at="max_by(peak_at, struct(peak_count, -unix_micros(peak_at)))",
+            readings="sum(readings)",
+        )
+    )
+    return newest.join(totals, "steam_appid")
 
 
 def _combine_halves(halves: DataFrame) -> DataFrame:

@@ -15,7 +15,15 @@ from playmeter.sources.inline import inline_rows
 from playmeter.sources.journal import CONSUMER, journaled
 from playmeter.sources.lake import Lake
 from playmeter.sources.messages import TOPICS, VIEWER_TOPIC, Topic
-from playmeter.sources.tables import API_CALLS, GAME_MAPPING, JOB_RUNS, PLAYER_EVENTS, READING_KEY, TOPIC_MESSAGES, VIEWER_EVENTS
+from playmeter.sources.tables import (
+    API_CALLS,
+    GAME_MAPPING,
+    JOB_RUNS,
+    PLAYER_EVENTS,
+    READING_KEY,
+    TOPIC_MESSAGES,
+    VIEWER_EVENTS,
+)
 from playmeter.streaming import archive, dedup, incidents, live_tables, supervision
 from playmeter.streaming.consumer import Consumer
 from playmeter.streaming.inbox import replay
@@ -27,7 +35,7 @@ def consume_topics_to_silver(spark: SparkSession, data_dir: str, as_of: datetime
     lake = Lake(spark, data_dir).branch()
     before = {topic: lake.table(topic.events) for topic in TOPICS}
     with journaled(lake, CONSUMER) as run:
-        replay(lake, [TOPIC_MESSAGES], partial(Consumer(lake, run, as_of).run, position="topics"))
+        replay(lake, [TOPIC_MESSAGES], partial(Consumer(lake, run, as_of).drain, position="topics"))
     events = stacked(
         rows.selectExpr("*", f"{literal(topic.name)} AS topic", f"{inserted} AS inserted")
         for topic, old in before.items()
@@ -46,7 +54,7 @@ def stream_replay_one_topic(spark: SparkSession, data_dir: str, as_of: datetime
     passes = []
 
     def drain(consumer: Consumer, messages: DataFrame, topic: Topic) -> tuple:
-        consumer.run(messages.where(f"topic = {literal(topic.name)}"), position=topic.name)
+        consumer.drain(messages.where(f"topic = {literal(topic.name)}"), position=topic.name)
         counters = (consumer.total(counter, topic.name) for counter in ("received", "inserted"))
         return topic.name, *counters, lake.table(topic.events).read().count()
 
@@ -60,7 +68,9 @@ def stream_replay_one_topic(spark: SparkSession, data_dir: str, as_of: datetime
             passes.extend((number, *result) for result in results)
 
     replay(Lake(spark, data_dir), [TOPIC_MESSAGES], drill, instalments=1)
-    return inline_rows(spark, passes, "pass_number int, topic string, received bigint, inserted bigint, rows_after bigint")
+    return inline_rows(
+        spark, passes, "pass_number int, topic string, received bigint, inserted bigint, rows_after bigint"
+    )
 
 
 def stream_dedup_bounded_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +122,9 @@ def stream_failure_incidents(spark: SparkSession, data_dir: str, as_of: datetime
     return lake.table(incidents.FAILURE_INCIDENTS).read()
 
 
-def stream_supervision(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, span: timedelta = 2 * HOUR) -> DataFrame:
+def stream_supervision(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, span: timedelta = 2 * HOUR
+) -> DataFrame:
     """Two cycles of live supervision: one after all events and runs, one after ``span`` of silence."""
     lake = Lake(spark, data_dir).branch()
     replay(lake, [PLAYER_EVENTS, JOB_RUNS], partial(supervision.catch_up, lake, since=as_of))

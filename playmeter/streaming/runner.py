@@ -1,6 +1,6 @@
 """Running a stream from a saved position, and merging its batches into a table exactly once."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import timedelta
 
@@ -68,6 +68,17 @@ class RunningStream:
                     yield report
 
 
+def wait_for_all(streams: Sequence[RunningStream]) -> None:
+    """Block until all streams have ended. The first to fail stops the others and its error is raised."""
+    try:
+        running = list(streams)
+        while running:
+            running = [stream for stream in running if not stream.wait(seconds=1)]
+    finally:
+        for stream in streams:
+            stream.query.stop()
+
+
 def forget_position(lake: Lake, position: str) -> None:
     """Make the stream start from the beginning next time. The old position is left behind, not deleted."""
     Folder(lake.spark, f"{lake.root}/positions/{position}/{_generation(lake, position) + 1}").make()

@@ -25,7 +25,7 @@ from playmeter.session import in_parallel
 from playmeter.settings import RECENT
 from playmeter.sources.lake import Batch, Lake
 from playmeter.sources.tables import TableSpec
-from playmeter.streaming.runner import RunningStream, merging_into
+from playmeter.streaming.runner import RunningStream, merging_into, wait_for_all
 
 LATENCY_STEP_MICROS = 10_000
 
@@ -33,7 +33,9 @@ LAST_SEEN = TableSpec("watched_titles", "steam_appid bigint, collected_at timest
 LATENCY_COUNTS = TableSpec(
     "watched_latencies", "collected_at timestamp, latency bigint, readings bigint", ("collected_at",), "collected_at"
 )
-RUN_COUNTS = TableSpec("watched_runs", "component string, started_at timestamp, failures bigint", ("started_at",), "started_at")
+RUN_COUNTS = TableSpec(
+    "watched_runs", "component string, started_at timestamp, failures bigint", ("started_at",), "started_at"
+)
 
 
 class LiveSignals(Signals):
@@ -89,8 +91,7 @@ def start_summaries(
 
 def catch_up(lake: Lake, players: DataFrame, runs: DataFrame, since: datetime) -> None:
     """Bring the summaries up to date with everything that has arrived."""
-    for stream in start_summaries(lake, players, runs, since):
-        stream.wait()
+    wait_for_all(start_summaries(lake, players, runs, since))
 
 
 def live_cycle(lake: Lake, now: datetime, channel: Channel | None = None) -> DataFrame:

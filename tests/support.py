@@ -28,7 +28,13 @@ def at(text: str) -> datetime:
 
 
 def title(appid: int, **columns) -> dict:
-    return {"steam_appid": appid, "unified_name": f"Title {appid}", "is_active": True, "updated_at": at("01 00:00"), **columns}
+    return {
+        "steam_appid": appid,
+        "unified_name": f"Title {appid}",
+        "is_active": True,
+        "updated_at": at("01 00:00"),
+        **columns,
+    }
 
 
 def player(appid: int, when: str | datetime, count: int, delay: timedelta = timedelta(seconds=30), **columns) -> dict:
@@ -89,7 +95,13 @@ def panel_file(kind: str, entries: object) -> dict:
 
 
 def game(game_id: str, appid: int | None, **columns) -> dict:
-    return {"game_id": game_id, "steam_appid": appid, "unified_name": game_id.title(), "gold_loaded_at": at("01 00:00"), **columns}
+    return {
+        "game_id": game_id,
+        "steam_appid": appid,
+        "unified_name": game_id.title(),
+        "gold_loaded_at": at("01 00:00"),
+        **columns,
+    }
 
 
 def fact(game_id: str, day: int, players: object, **columns) -> dict:
@@ -105,11 +117,25 @@ def price_fact(game_id: str, when: str, price: str, **columns) -> dict:
 def run(component: str, when: str | datetime, status: str = "success", **columns) -> dict:
     started = at(when) if isinstance(when, str) else when
     ended = None if status == "started" else started + timedelta(seconds=10)
-    return {"run_id": next(_ids), "component": component, "status": status, "started_at": started, "ended_at": ended, **columns}
+    return {
+        "run_id": next(_ids),
+        "component": component,
+        "status": status,
+        "started_at": started,
+        "ended_at": ended,
+        **columns,
+    }
 
 
 def alert(rule: str, opened: str, severity: str = "critique", **columns) -> dict:
-    return {"alert_id": next(_ids), "rule": rule, "severity": severity, "message": "m", "opened_at": at(opened), **columns}
+    return {
+        "alert_id": next(_ids),
+        "rule": rule,
+        "severity": severity,
+        "message": "m",
+        "opened_at": at(opened),
+        **columns,
+    }
 
 
 def frame(spark: SparkSession, spec: TableSpec, rows: list[dict]) -> DataFrame:
