@@ -51,13 +51,18 @@ def apply_outcomes(alerts: DataFrame, outcomes: DataFrame, as_of: datetime) -> D
     return kept.unionByName(as_inserted(alerts, opened, {"opened_at": literal(as_of)})).drop("action")
 
 
-def supervise(lake: Lake, as_of: datetime, signals: Signals | None = None) -> Outcome:
-    """Evaluate all rules and bring the stored log up to date. Open critical alerts are the failures.
+def supervise(lake: Lake, as_of: datetime) -> Outcome:
+    """Evaluate all rules and bring the stored log up to date. Open critical alerts are the failures."""
+    return apply_rules(Signals(lake, as_of))
 
-    Those failures are not journaled: the engine did its work, and a failed run of it would keep
-    the rule about failed runs firing for ever.
+
+def apply_rules(signals: Signals) -> Outcome:
+    """One journaled cycle of the alert engine on the given signals.
+
+    Open critical alerts are not journaled as a failure: the engine did its work, and a failed run
+    of it would keep the rule about failed runs firing for ever.
     """
-    signals = signals or Signals(lake, as_of)
+    lake, as_of = signals.lake, signals.as_of
     with journaled(lake, ALERT_ENGINE) as run:
         log = lake.table(ALERTS)
         alerts = log.read()

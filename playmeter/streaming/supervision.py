@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from playmeter.functions.exact import floor_div
 from playmeter.functions.instants import MINUTE, next_slot, slot_start
 from playmeter.functions.sql import literal, named
-from playmeter.plans.supervision.alerts import supervise
+from playmeter.plans.supervision.alerts import apply_rules
 from playmeter.plans.supervision.gauges import Signals
 from playmeter.plans.supervision.indicators import LATENCY
 from playmeter.plans.supervision.notices import Channel, notify
@@ -100,7 +100,7 @@ def live_cycle(lake: Lake, now: datetime, channel: Channel | None = None) -> Dat
     The rows say, per rule, what the cycle found and which notice it sent, if any.
     """
     as_of = _full_minute(now)
-    evaluation = supervise(lake, as_of, LiveSignals(lake, as_of)).rows
+    evaluation = apply_rules(LiveSignals(lake, as_of)).rows
     notices = notify(lake, as_of, channel=channel).rows.groupBy("rule").agg(
         *named(openings="count_if(kind = 'opening')", closings="count_if(kind = 'closing')")
     )

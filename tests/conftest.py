@@ -1,5 +1,6 @@
 """The shared Spark session and the folders of sample tables."""
 
+import itertools
 import os
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -7,8 +8,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from playmeter.sources.lake import Lake
-from tests.support import write_tables
+from playmeter.sources.lake import Lake, Table
+from tests.support import Stopped, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -48,3 +49,20 @@ def lake_of(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Ca
 def sample_lake(spark: SparkSession, data_root: Path, tmp_path: Path) -> Lake:
     """A writable branch of the smallest sample."""
     return Lake(spark, str(data_root / "sf0.001")).branch(str(tmp_path / "branch"))
+
+
+@pytest.fixture
+def stop_before_publishing(monkeypatch: pytest.MonkeyPatch) -> Callable[..., None]:
+    """Arranges for one write to a named table to stop after its files exist but before they are published."""
+
+    def arrange(table_name: str, skip: int = 0) -> None:
+        publish, attempts = Table._publish, itertools.count()
+
+        def stopping(table: Table, *arguments) -> None:
+            if table.spec.name == table_name and next(attempts) == skip:
+                raise Stopped(table_name)
+            publish(table, *arguments)
+
+        monkeypatch.setattr(Table, "_publish", stopping)
+
+    return arrange

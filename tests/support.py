@@ -22,6 +22,10 @@ SPECS = {spec.name: spec for spec in vars(tables).values() if isinstance(spec, T
 _ids = itertools.count(1)
 
 
+class Stopped(Exception):
+    """Stands for a crash in the middle of a job."""
+
+
 def at(text: str) -> datetime:
     """The UTC instant of March 2025 written as 'day hour:minute[:second]'."""
     return datetime.fromisoformat(f"2025-03-{text}").replace(tzinfo=UTC)
@@ -166,8 +170,8 @@ def duck(folder: Path) -> duckdb.DuckDBPyConnection:
 
 
 def records(rows: DataFrame) -> list[dict]:
-    """The rows as dictionaries, with zone-aware instants."""
-    return rows.toArrow().to_pylist()
+    """The rows as dictionaries, with instants in UTC."""
+    return _in_utc(rows.toArrow()).to_pylist()
 
 
 def values(rows: DataFrame, *columns: str) -> list:
@@ -185,6 +189,20 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         assert got == wanted or all(map(_close, got, wanted)), f"{got} != {wanted}"
 
 
+def interpolated(numbers: list[int], percent: int) -> Decimal:
+    """The linearly interpolated percentile, by sorting."""
+    ordered = sorted(numbers)
+    place, fraction = divmod(percent * (len(ordered) - 1), 100)
+    lower, upper = ordered[place], ordered[min(place + 1, len(ordered) - 1)]
+    return lower + Decimal(fraction) / 100 * (upper - lower)
+
+
+def _in_utc(table: pa.Table) -> pa.Table:
+    utc = pa.timestamp("us", "UTC")
+    columns = [column.cast(utc) if pa.types.is_timestamp(column.type) else column for column in table.columns]
+    return pa.table(columns, names=table.column_names)
+
+
 def _close(one: object, other: object) -> bool:
     if isinstance(one, float) and isinstance(other, float):
         return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-12)
@@ -192,7 +210,7 @@ def _close(one: object, other: object) -> bool:
 
 
 def _sorted_tuples(table: pa.Table) -> list[tuple]:
-    rows = zip(*(column.to_pylist() for column in table.columns), strict=True)
+    rows = zip(*(column.to_pylist() for column in _in_utc(table).columns), strict=True)
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
