@@ -77,6 +77,7 @@ OPTIONS = {
     "broker": {"metavar": "HOST:PORT,...", "help": "Kafka servers (default: topic folders in the lake)"},
     "rewind": {"metavar": "TOPIC", "help": "read this topic again from its start"},
     "strict": {"action": "store_true", "help": "stop at a bad message instead of quarantining it"},
+    "force": {"action": "store_true", "help": "promote even if the control day has no player events"},
     "redo": {"action": "store_true", "help": "also look up the titles that already have a category"},
     "keep_audience": {"action": "store_true", "help": "leave the stored audience figures as they are"},
     "jdbc_url": {"metavar": "URL", "help": "the database to read"},

@@ -4,6 +4,7 @@ All row-level checks of a table share one scan. Uniqueness and parent checks cou
 before they shuffle, so a value repeated a billion times costs no more than any other.
 """
 
+import logging
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -14,6 +15,8 @@ from playmeter.operators.keys import stacked
 from playmeter.outcome import Outcome
 from playmeter.sources.inline import settled
 
+log = logging.getLogger(__name__)
+
 STATUS = "IF(violations = 0, 'PASS', 'FAIL') AS status"
 
 
@@ -116,7 +119,10 @@ def offending_values(tables: Mapping[str, DataFrame], check: Check, weight: str
 
 def failed_checks(report: DataFrame, failed: str = "status = 'FAIL'") -> list[str]:
     """The sorted ``check_name``s of a report's failed rows."""
-    return sorted(row.check_name for row in report.where(failed).collect())
+    names = sorted(row.check_name for row in report.where(failed).collect())
+    if names:
+        log.warning("failed checks: %s", ", ".join(names))
+    return names
 
 
 def as_gate(report: DataFrame, failed: str = "status = 'FAIL'") -> Outcome:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmeter.functions.exact import floor_div
-from playmeter.functions.instants import HOUR, micros, slot
+from playmeter.functions.instants import MINUTE, micros, slot
 from playmeter.functions.sql import named
 from playmeter.operators.lookup import broadcast_if_small
 
@@ -22,7 +22,7 @@ def with_neighbour(
     value: str,
     name: str,
     following: bool = False,
-    slice_width: timedelta = HOUR,
+    slice_width: timedelta = MINUTE,
 ) -> DataFrame:
     """Add ``name``: the nearest non-null ``value`` among the key's earlier (or later) rows.
 

@@ -55,8 +55,8 @@ def rejected_answers(lake: Lake) -> DataFrame:
 def archive_polls(lake: Lake, as_of: datetime, since: datetime | None = None) -> Outcome:
     """Archive the calls of the three polled sources. The rows are those that this run added."""
     written = archive_calls(lake, incoming_calls(lake, POLLED_SOURCES, since), as_of)
-    rows = written.read().select(*RAW_ARCHIVE.key, "call_id", "http_status", "usable", "reject_reason")
-    return Outcome(rows, written.metrics)
+    verdicts = ("source", "identifier", "collected_at", "call_id", "http_status", "usable", "reject_reason")
+    return Outcome(written.read().select(*verdicts), written.metrics)
 
 
 def apply_retention(

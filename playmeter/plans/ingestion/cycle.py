@@ -81,7 +81,7 @@ def run_ingestion(lake: Lake, as_of: datetime, since: datetime | None = None, br
         consumer = Consumer(lake, run, as_of)
         in_parallel(lake.spark, *(partial(drain, feed) for feed in FEEDS))
     landed = stacked(
-        _landed(lake, feed, {**counts, "inserted": consumer.total("inserted", feed.topic.name)}, as_of)
+        _landed(lake, feed, {**counts, "inserted": consumer.inserted[feed.topic.name]}, as_of)
         for feed, counts in zip(FEEDS, produced, strict=True)
     )
     report, traces = in_parallel(lake.spark, lambda: settled(landed), _traces(own_runs(lake), as_of).collect)

@@ -1,5 +1,7 @@
 """Grouping titles by the time of day at which they are played, whatever their size or genre."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Row
@@ -7,6 +9,7 @@ from pyspark.sql import DataFrame, Row
 from playmeter.functions.instants import HOUR, slot
 from playmeter.functions.sql import named
 from playmeter.outcome import Outcome
+from playmeter.session import cached, in_parallel
 from playmeter.sources.inline import inline_rows
 from playmeter.sources.lake import Lake
 from playmeter.sources.tables import PLAYER_EVENTS, TableSpec
@@ -14,7 +17,7 @@ from playmeter.sources.tables import PLAYER_EVENTS, TableSpec
 SHARES = ("share_00", "share_06", "share_12", "share_18")
 BLOCK = 6 * HOUR
 CLUSTERS = 4
-SEED = 1
+SEEDS = range(4)
 PROFILES_PER_TASK = 500_000
 
 _SHARE_COLUMNS = ", ".join(f"{share} double" for share in SHARES)
@@ -35,7 +38,7 @@ def rhythm_profiles(players: DataFrame) -> DataFrame:
 
 
 def fit_centres(profiles: DataFrame, profile_count: int, clusters: int = CLUSTERS) -> list[list[float]]:
-    """The k-means centres of the profiles, in ascending order.
+    """The k-means centres of the profiles, in ascending order, from the best of several starts.
 
     K-means draws its start per partition. The profiles are therefore laid out by their own ids
     and number, so that the same input gives the same centres on any cluster.
@@ -45,8 +48,11 @@ def fit_centres(profiles: DataFrame, profile_count: int, clusters: int = CLUSTER
     laid_out = profiles.repartition(
         profile_count // PROFILES_PER_TASK + 2, "steam_appid"
     ).sortWithinPartitions("steam_appid")
-    points = VectorAssembler(inputCols=list(SHARES), outputCol="features").transform(laid_out)
-    return sorted(centre.tolist() for centre in KMeans(k=clusters, seed=SEED).fit(points).clusterCenters())
+    with cached(VectorAssembler(inputCols=list(SHARES), outputCol="features").transform(laid_out)) as points:
+        fits = (partial(KMeans(k=clusters, seed=seed).fit, points) for seed in SEEDS)
+        models = in_parallel(profiles.sparkSession, *fits)
+    best = min(models, key=lambda model: round(model.summary.trainingCost / profile_count, 12))
+    return sorted(centre.tolist() for centre in best.clusterCenters())
 
 
 def assign_clusters(profiles: DataFrame, centres: DataFrame) -> DataFrame:

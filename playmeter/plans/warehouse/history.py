@@ -86,11 +86,10 @@ def staged_days(lake: Lake) -> DataFrame:
     return players.selectExpr("*", *(f"CAST(NULL AS {kind}) AS {name}" for name, kind in types.items()))
 
 
-def merge_history(lake: Lake, control_day: date, as_of: datetime) -> Outcome:
-    """Stage everything, merge dimensions before facts, verify the result and write the ranking."""
-    staged_rows = stage(lake, STAGED_MAPPING, STAGED_PLAYERS, STAGED_VIEWERS, STAGED_PRICES)
+def merge_staged(lake: Lake, as_of: datetime) -> dict[TableSpec, Written]:
+    """Merge the staged tables into the star schema, the dimensions before the facts that point to them."""
     dimension, popularity, prices = map(lake.table, (DIM_GAMES, FACT_POPULARITY, FACT_PRICES))
-    merges: dict[TableSpec, Written] = {}
+    merges = {}
     merges[DIM_GAMES], merges[DIM_STORES] = in_parallel(
         lake.spark,
         lambda: store_merged(dimension, merge_games(dimension.read(), lake.read(STAGED_MAPPING), as_of)),
@@ -102,30 +101,38 @@ def merge_history(lake: Lake, control_day: date, as_of: datetime) -> Outcome:
         lambda: store_merged(popularity, merge_popularity(popularity.read(), staged_days(lake), games)),
         lambda: store_merged(prices, merge_prices(prices.read(), lake.read(STAGED_PRICES), games)),
     )
-    facts = lake.read(FACT_POPULARITY)
+    return merges
+
+
+def verify_and_rank(lake: Lake, control_day: date) -> list[str]:
+    """Read the warehouse back, store the latest day's ranking, and return the names of the failed checks."""
+    games, facts = lake.read(DIM_GAMES), lake.read(FACT_POPULARITY)
     failures, control_day_missing, _ = in_parallel(
         lake.spark,
         lambda: failed_checks(integrity_report(games, facts, lake.read(FACT_PRICES))),
         lambda: lake.read(FACT_POPULARITY, [control_day]).isEmpty(),
         lambda: lake.table(GENRE_RANKING).replace(latest_ranking(facts, games)),
     )
-    tallies = [
-        (spec.name, *(w.metrics[name] for name in ("inserted", "updated", "rows"))) for spec, w in merges.items()
-    ]
-    return Outcome(
-        inline_rows(lake.spark, tallies, "table_name string, inserted bigint, updated bigint, rows_after bigint"),
-        {"staged": staged_rows, "merged": sum(inserted + updated for _, inserted, updated, _ in tallies)},
-        ["control_day_missing", *failures] if control_day_missing else failures,
-    )
+    return ["control_day_missing", *failures] if control_day_missing else failures
 
 
-def promote_history(lake: Lake, control_day: date, as_of: datetime) -> Outcome:
-    """Promote all history as one journaled run, refusing a control day without player events."""
+def promote_history(lake: Lake, control_day: date, as_of: datetime, force: bool = False) -> Outcome:
+    """Promote all history as one journaled run, refusing a control day without player events.
+
+    With ``force`` the rest of the history is promoted all the same, and the read-back reports the day.
+    """
     with journaled(lake, WAREHOUSE_PROMOTION) as run:
-        require_player_events(lake, control_day)
-        outcome = merge_history(lake, control_day, as_of)
-        run.records_in, run.records_written = outcome.counts["staged"], outcome.counts["merged"]
-    return outcome
+        if not force:
+            require_player_events(lake, control_day)
+        run.records_in = stage(lake, STAGED_MAPPING, STAGED_PLAYERS, STAGED_VIEWERS, STAGED_PRICES)
+        tallies = [
+            (table.name, merge.metrics["inserted"], merge.metrics["updated"], merge.metrics["rows"])
+            for table, merge in merge_staged(lake, as_of).items()
+        ]
+        run.records_written = sum(inserted + updated for _, inserted, updated, _ in tallies)
+        failures = verify_and_rank(lake, control_day)
+    rows = inline_rows(lake.spark, tallies, "table_name string, inserted bigint, updated bigint, rows_after bigint")
+    return Outcome(rows, {"staged": run.records_in, "merged": run.records_written}, failures)
 
 
 def promote_players(lake: Lake, keep_audience: bool = False) -> Outcome:

@@ -69,8 +69,8 @@ def promote_gold_daily(spark: SparkSession, data_dir: str, as_of: datetime = AS_
 
 
 def promote_warehouse_history(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """What promoting all history inserts and updates in each table, with yesterday as control day."""
-    return history.promote_history(Lake(spark, data_dir).branch(), day_of(as_of) - DAY, as_of).rows
+    """What promoting all history inserts and updates in each table, whether or not yesterday has data."""
+    return history.promote_history(Lake(spark, data_dir).branch(), day_of(as_of) - DAY, as_of, force=True).rows
 
 
 def promote_without_audience(spark: SparkSession, data_dir: str) -> DataFrame:

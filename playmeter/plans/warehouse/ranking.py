@@ -39,10 +39,15 @@ def latest_ranking(facts: DataFrame, games: DataFrame) -> DataFrame:
     game's whole history before the latest day is picked, since its rows may lie far apart.
     """
     values = facts.groupBy("game_id", "day").agg(*named(avg_player_count="max(avg_player_count)"))
-    by_day = "PARTITION BY game_id ORDER BY day"
     last_facts = materialised(
-        values.selectExpr("*", _trailing_mean(by_day), f"lead(day) OVER ({by_day}) AS next_day")
-        .where("next_day IS NULL")
+        values.selectExpr("*", "row_number() OVER (PARTITION BY game_id ORDER BY day DESC) AS rows_back")
+        .where(f"rows_back <= {TRAILING_ROWS}")
+        .groupBy("game_id")
+        .agg(
+            *named(
+                day="max(day)", avg_player_count="max_by(avg_player_count, day)", trailing_mean=mean("avg_player_count")
+            )
+        )
         .join(current_games(games), "game_id")
     )
     latest = last_facts.where(F.col("day") == last_facts.selectExpr("max(day)").scalar())
@@ -54,16 +59,11 @@ def ranking_history(players: DataFrame, mapping: DataFrame) -> DataFrame:
     genres = mapping.where("is_active").select("steam_appid", "genre")
     days = player_days(players).join(genres, "steam_appid").select("steam_appid", "day", "genre", "avg_player_count")
     by_day = "PARTITION BY steam_appid ORDER BY day"
+    trailing = f"OVER ({by_day} ROWS BETWEEN {TRAILING_ROWS - 1} PRECEDING AND CURRENT ROW)"
     return with_standing(days).selectExpr(
         *days.columns,
-        _trailing_mean(by_day),
+        f"{mean('avg_player_count', trailing)} AS trailing_mean",
         "genre_rank",
         "genre_share_pct",
         f"lag(genre_rank) OVER ({by_day}) - genre_rank AS rank_gain",
     )
-
-
-def _trailing_mean(by_day: str) -> str:
-    """The trailing mean over one game's daily rows; the window holds one row per day."""
-    window = f"OVER ({by_day} ROWS BETWEEN {TRAILING_ROWS - 1} PRECEDING AND CURRENT ROW)"
-    return f"{mean('avg_player_count', window)} AS trailing_mean"

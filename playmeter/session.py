@@ -1,14 +1,18 @@
-"""The Spark session of the command line, and running independent Spark actions side by side."""
+"""The Spark session of the command line, and small helpers for working with one."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 MAX_CONCURRENT_ACTIONS = 8
 
+_CHANGING_SETTINGS = threading.Lock()
+
 
 def build_session(app_name: str = "playmeter") -> SparkSession:
     """Get a session. The master, memory and partition counts are left to ``spark-submit``."""
@@ -32,3 +36,26 @@ def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows in memory while a block uses them several times; lost parts are recomputed from the source."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+@contextmanager
+def shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
+    """Use this many shuffle partitions within the block, or leave the setting alone for ``None``."""
+    setting = "spark.sql.shuffle.partitions"
+    with _CHANGING_SETTINGS:
+        usual = spark.conf.get(setting)
+        spark.conf.set(setting, count or usual)
+        try:
+            yield
+        finally:
+            spark.conf.set(setting, usual)

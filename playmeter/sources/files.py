@@ -43,6 +43,11 @@ class Folder:
         if temporary:
             self._system.deleteOnExit(self._location)
 
+    def move(self, name: str, destination: "Folder") -> None:
+        """Move an entry into another folder of the same file system."""
+        if not self._system.rename(self._child(name), destination._child(name)):
+            raise OSError(f"could not move {self.path}/{name} into {destination.path}")
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._child(name))

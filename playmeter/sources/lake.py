@@ -5,6 +5,7 @@
 job can be tried on real data of any size without copying it.
 """
 
+import logging
 import threading
 import uuid
 from collections.abc import Collection, Iterable, Mapping
@@ -24,6 +25,8 @@ from playmeter.sources.inline import inline_rows
 from playmeter.sources.tables import TableSpec
 from playmeter.sources.versions import DAY_FOLDER, Segment, Version
 
+log = logging.getLogger(__name__)
+
 _PUBLISHING = threading.Lock()
 
 
@@ -202,7 +205,10 @@ class Table:
             measured = stored.agg(*named(rows="count(*)", **metrics)).first().asDict()
             return Written(self.lake.spark, segment, rows.schema, measured)
         written = self._store(rows, metrics)
+        if replaced and (stray := set(written.segment.days) - set(replaced)):
+            raise ValueError(f"rows of {sorted(stray)} were given to replace other days of {self.spec.name}")
         self._publish(written.segment, replaced, batch)
+        log.info("%s is at version %d after writing %s", self.spec.name, self.version.number, written.metrics)
         return written
 
     def _store(self, rows: DataFrame, metrics: dict[str, str]) -> Written:
@@ -217,7 +223,7 @@ class Table:
             laid_out = laid_out.hint("rebalance", *by_day)
         observation = Observation()
         laid_out = laid_out.observe(observation, *named(rows="count(*)", **metrics))
-        if by_day:
+        if by_day and not self.spec.bulky:
             laid_out = laid_out.sortWithinPartitions(*by_day, *self.spec.key)
         laid_out.write.partitionBy(*by_day).parquet(path)
         measured = dict(observation.get)

@@ -15,9 +15,10 @@ from playmeter.functions.instants import utc_day
 class TableSpec:
     """Name, columns and layout of a table.
 
-    ``key`` is the intended grain. Parquet does not enforce it; the writers and checks do.
+    ``key`` is the intended grain, which the writers and checks keep since Parquet does not. Its most
+    varied column comes first, because that makes sorting on it cheap.
     ``dated_by`` names the date or instant column whose UTC day splits the table into folders.
-    ``bulky`` rows are written where they are, instead of being shuffled into larger files.
+    ``bulky`` rows are written where they are, instead of being shuffled and sorted into larger files.
     """
 
     name: str
@@ -68,7 +69,7 @@ TOPIC_MESSAGES = TableSpec(
 RAW_ARCHIVE = TableSpec(
     "raw_archive",
     f"{API_CALLS.columns}, usable boolean, reject_reason string, archived_at timestamp",
-    key=("source", "identifier", "collected_at"),
+    key=("identifier", "collected_at", "source"),
     dated_by="collected_at",
     bulky=True,
 )

@@ -7,7 +7,7 @@ stored. That check reads the stored hours concerned, so it holds however late a
 
 import logging
 import threading
-from collections import Counter
+from collections import Counter, deque
 from dataclasses import dataclass, field
 from datetime import UTC, datetime, timedelta
 from functools import partial
@@ -19,17 +19,18 @@ from playmeter.functions.instants import HOUR, slot
 from playmeter.functions.sql import literal, named
 from playmeter.outcome import JobError
 from playmeter.plans.ingestion.readings import as_silver_rows
-from playmeter.session import in_parallel
+from playmeter.session import cached, in_parallel
 from playmeter.sources.journal import Run
 from playmeter.sources.lake import Batch, Lake
 from playmeter.sources.messages import ARRIVAL_ORDER, ON_KNOWN_TOPIC, TOPICS, Topic, decode
 from playmeter.sources.sinks import not_yet_stored
 from playmeter.sources.tables import GAME_MAPPING, TOPIC_MESSAGES, TableSpec
-from playmeter.streaming.runner import RunningStream, cached
+from playmeter.streaming.runner import RunningStream
 
 log = logging.getLogger(__name__)
 
 OTHER_TOPICS = "other"
+REPORTS_KEPT = 10_000
 
 QUARANTINE = TableSpec(
     "quarantined_messages", f"{TOPIC_MESSAGES.columns}, reason string", TOPIC_MESSAGES.key, dated_by="published_at"
@@ -62,7 +63,7 @@ class Consumer:
 
     Bad messages go to quarantine, or with ``strict`` stop the stream. Messages about titles outside
     the mapping are bad unless ``mapped_only`` is off. Rows are stamped with ``as_of`` if it is
-    given, else with the time of their batch.
+    given, else with the time of their batch. ``received`` and ``inserted`` are totals per topic.
     """
 
     lake: Lake
@@ -70,7 +71,9 @@ class Consumer:
     as_of: datetime | None = None
     strict: bool = False
     mapped_only: bool = True
-    reports: list[BatchReport] = field(default_factory=list)
+    reports: deque[BatchReport] = field(default_factory=lambda: deque(maxlen=REPORTS_KEPT))
+    received: Counter[str] = field(default_factory=Counter)
+    inserted: Counter[str] = field(default_factory=Counter)
     _reporting: threading.Lock = field(default_factory=threading.Lock, repr=False)
 
     def start(self, messages: DataFrame, position: str, every: timedelta | None = None) -> RunningStream:
@@ -81,10 +84,6 @@ class Consumer:
         """Consume what the stream holds beyond the saved ``position``."""
         self.start(messages, position).wait()
 
-    def total(self, counter: str, topic: str) -> int:
-        """One of the ``BatchReport`` counters, summed over a topic's batches so far."""
-        return sum(getattr(report, counter) for report in self.reports if report.topic == topic)
-
     def store(self, messages: DataFrame, batch: Batch) -> None:
         """Route one batch to the event tables and the quarantine. Doing so twice adds nothing."""
         mapping = self.lake.read(GAME_MAPPING) if self.mapped_only else None
@@ -122,6 +121,8 @@ class Consumer:
         log.info("%s, absorbed=%d", report, report.absorbed)
         with self._reporting:
             self.reports.append(report)
+            self.received[report.topic] += report.received
+            self.inserted[report.topic] += report.inserted
             self.run_entry.records_in += report.received
             self.run_entry.records_written += report.inserted
 

@@ -7,7 +7,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 
 from playmeter.session import in_parallel
-from playmeter.sources.files import scratch_folder
+from playmeter.sources.files import Folder, scratch_folder
 from playmeter.sources.lake import Lake
 from playmeter.sources.tables import API_CALLS, JOB_RUNS, PLAYER_EVENTS, TOPIC_MESSAGES, VIEWER_EVENTS, TableSpec
 
@@ -24,30 +24,37 @@ INSTALMENTS = 2
 
 
 def follow(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
-    """The files that appear in a folder, as a stream with the declared columns of ``spec``."""
-    return spark.readStream.schema(spec.schema).parquet(folder)
+    """The files that appear in or below a folder, as a stream with the declared columns of ``spec``."""
+    return spark.readStream.schema(spec.schema).parquet(folder, recursiveFileLookup=True)
 
 
 def replay(
     lake: Lake, specs: Sequence[TableSpec], drain: Callable[..., object], instalments: int = INSTALMENTS
-) -> None:
+) -> list:
     """Play whole tables through a streaming job in their order of arrival.
 
     The rows land in scratch folders in ``instalments`` of equal stretches of arrival. After each,
     ``drain`` is called with one stream per table, so the job also stops and resumes in between.
+    Returns what those calls returned.
     """
-    folders = [scratch_folder(lake.spark) for _ in specs]
-    streams = [follow(lake.spark, folder, spec) for folder, spec in zip(folders, specs, strict=True)]
-    parts = in_parallel(lake.spark, *(partial(_cut, lake.read(spec), ARRIVAL[spec], instalments) for spec in specs))
-    for instalment in zip(*parts, strict=True):
-        landings = (
-            partial(rows.write.parquet, folder, "append") for rows, folder in zip(instalment, folders, strict=True)
-        )
-        in_parallel(lake.spark, *landings)
-        drain(*streams)
-
-
-def _cut(rows: DataFrame, arrival: str, instalments: int) -> list[DataFrame]:
+    spark = lake.spark
+    waiting = in_parallel(spark, *(partial(_cut, lake.read(spec), ARRIVAL[spec], instalments) for spec in specs))
+    inboxes = [Folder(spark, scratch_folder(spark)) for _ in specs]
+    streams = [follow(spark, inbox.path, spec) for inbox, spec in zip(inboxes, specs, strict=True)]
+    results = []
+    for number in range(instalments):
+        for parts, inbox in zip(waiting, inboxes, strict=True):
+            parts.move(str(number), inbox)
+        results.append(drain(*streams))
+    return results
+
+
+def _cut(rows: DataFrame, arrival: str, instalments: int) -> Folder:
+    """Write the rows to the numbered subfolders of a new scratch folder, one per stretch of arrival."""
+    spark = rows.sparkSession
+    folder = scratch_folder(spark)
     first, last = rows.selectExpr(f"coalesce(min({arrival}), 0)", f"coalesce(max({arrival}), 0)").first()
     edges = [first + (last + 1 - first) * part // instalments for part in range(instalments + 1)]
-    return [rows.where(f"{arrival} BETWEEN {start} AND {end - 1}") for start, end in pairwise(edges)]
+    parts = (rows.where(f"{arrival} BETWEEN {start} AND {end - 1}") for start, end in pairwise(edges))
+    in_parallel(spark, *(partial(part.write.parquet, f"{folder}/{number}") for number, part in enumerate(parts)))
+    return Folder(spark, folder)

@@ -69,4 +69,4 @@ def keep_failure_incidents(
     def store(stretches: DataFrame, _: Batch) -> None:
         lake.table(FAILURE_INCIDENTS).replace(chain_incidents(stretches, as_of or datetime.now(UTC)))
 
-    RunningStream(lake, FAILURE_INCIDENTS.name, failure_stretches(runs), store, every, output_mode="complete").wait()
+    RunningStream(lake, FAILURE_INCIDENTS.name, failure_stretches(runs), store, every, small_aggregate=True).wait()

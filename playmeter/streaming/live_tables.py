@@ -59,7 +59,7 @@ def keep_hourly_events(lake: Lake, players: DataFrame, every: timedelta | None =
     def store(rows: DataFrame, _: Batch) -> None:
         lake.table(HOURLY_EVENTS).replace(rows)
 
-    RunningStream(lake, HOURLY_EVENTS.name, hours, store, every, output_mode="complete").wait()
+    RunningStream(lake, HOURLY_EVENTS.name, hours, store, every, small_aggregate=True).wait()
 
 
 def keep_daily_popularity(lake: Lake, players: DataFrame, viewers: DataFrame, every: timedelta | None = None) -> None:

@@ -8,13 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from playmeter.functions.instants import HOUR
 from playmeter.functions.sql import literal
 from playmeter.operators.keys import stacked
-from playmeter.session import in_parallel
 from playmeter.settings import AS_OF
 from playmeter.sources.files import scratch_folder
-from playmeter.sources.inline import inline_rows
 from playmeter.sources.journal import CONSUMER, journaled
 from playmeter.sources.lake import Lake
-from playmeter.sources.messages import TOPICS, VIEWER_TOPIC, Topic
+from playmeter.sources.messages import TOPICS, VIEWER_TOPIC
 from playmeter.sources.tables import (
     API_CALLS,
     GAME_MAPPING,
@@ -26,8 +24,8 @@ from playmeter.sources.tables import (
 )
 from playmeter.streaming import archive, dedup, incidents, live_tables, supervision
 from playmeter.streaming.consumer import Consumer
+from playmeter.streaming.drill import recovery_drill
 from playmeter.streaming.inbox import replay
-from playmeter.streaming.runner import forget_position
 
 
 def consume_topics_to_silver(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -46,31 +44,10 @@ def consume_topics_to_silver(spark: SparkSession, data_dir: str, as_of: datetime
 
 
 def stream_replay_one_topic(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """A recovery drill on empty event tables: drain both topics, restart, then replay only the audience.
-
-    Gives what each pass received and inserted per topic. After the first, nothing must be inserted.
-    """
-    lake = Lake(spark, scratch_folder(spark))
-    passes = []
-
-    def drain(consumer: Consumer, messages: DataFrame, topic: Topic) -> tuple:
-        consumer.drain(messages.where(f"topic = {literal(topic.name)}"), position=topic.name)
-        counters = (consumer.total(counter, topic.name) for counter in ("received", "inserted"))
-        return topic.name, *counters, lake.table(topic.events).read().count()
-
-    def drill(messages: DataFrame) -> None:
-        for number, replayed in enumerate([None, None, VIEWER_TOPIC], start=1):
-            if replayed:
-                forget_position(lake, replayed.name)
-            with journaled(lake, CONSUMER) as run:
-                consumer = Consumer(lake, run, as_of, mapped_only=False)
-                results = in_parallel(spark, *(partial(drain, consumer, messages, topic) for topic in TOPICS))
-            passes.extend((number, *result) for result in results)
-
-    replay(Lake(spark, data_dir), [TOPIC_MESSAGES], drill, instalments=1)
-    return inline_rows(
-        spark, passes, "pass_number int, topic string, received bigint, inserted bigint, rows_after bigint"
-    )
+    """What the consumer receives and inserts on a first pass, a restart, and a replay of the audience alone."""
+    drill = partial(recovery_drill, Lake(spark, scratch_folder(spark)), rewound=VIEWER_TOPIC, as_of=as_of)
+    [report] = replay(Lake(spark, data_dir), [TOPIC_MESSAGES], drill, instalments=1)
+    return report
 
 
 def stream_dedup_bounded_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """Running a stream from a saved position, and merging its batches into a table exactly once."""
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
 from datetime import timedelta
 
 from pyspark.errors import StreamingQueryException
@@ -10,12 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from playmeter.operators.keys import stacked
+from playmeter.session import shuffle_partitions
 from playmeter.sources.files import Folder
 from playmeter.sources.lake import Batch, Lake
 from playmeter.sources.sinks import days_in
 from playmeter.sources.tables import TableSpec
 
 PROGRESS_POLL_SECONDS = 10
+SMALL_STATE_PARTITIONS = 2
 
 BatchHandler = Callable[[DataFrame, Batch], object]
 
@@ -25,6 +26,9 @@ class RunningStream:
 
     With ``every`` it keeps running at that interval; without, it drains what is there and stops.
     After a crash the last batch comes again under the same ``Batch``, which tables recognise.
+
+    A ``small_aggregate`` is a stream whose result has few rows whatever its input. The handler gets
+    that whole result each time, and its state is kept in few partitions instead of one per task.
     """
 
     def __init__(
@@ -34,7 +38,7 @@ class RunningStream:
         stream: DataFrame,
         handler: BatchHandler,
         every: timedelta | None = None,
-        output_mode: str = "append",
+        small_aggregate: bool = False,
     ):
         self._error: Exception | None = None
         name = f"{position}/{_generation(lake, position)}"
@@ -47,8 +51,10 @@ class RunningStream:
                 raise
 
         trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
-        writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle).trigger(**trigger)
-        self.query: StreamingQuery = writer.option("checkpointLocation", f"{lake.root}/positions/{name}").start()
+        writer = stream.writeStream.outputMode("complete" if small_aggregate else "append").trigger(**trigger)
+        writer = writer.foreachBatch(handle).option("checkpointLocation", f"{lake.root}/positions/{name}")
+        with shuffle_partitions(stream.sparkSession, SMALL_STATE_PARTITIONS if small_aggregate else None):
+            self.query: StreamingQuery = writer.start()
 
     def wait(self, seconds: int | None = None) -> bool:
         """Block until the stream ends or the time is up; say whether it ended, or raise why it failed."""
@@ -84,16 +90,6 @@ def forget_position(lake: Lake, position: str) -> None:
     Folder(lake.spark, f"{lake.root}/positions/{position}/{_generation(lake, position) + 1}").make()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that one batch uses several times; lost blocks are recomputed from the source."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def merging_into(lake: Lake, spec: TableSpec, combine: Callable[[DataFrame], DataFrame]) -> BatchHandler:
     """A handler that replaces the stored rows by ``combine`` of them and the batch's rows.
 
