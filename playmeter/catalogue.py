@@ -13,7 +13,7 @@ from playmeter.plans.market import estimates, forecast, rhythms
 from playmeter.plans.market import queries as market_queries
 from playmeter.plans.panel import admission, categories, watchlist
 from playmeter.plans.panel import queries as panel_queries
-from playmeter.plans.quality import gates
+from playmeter.plans.quality import cleanup, gates
 from playmeter.plans.quality import queries as quality_queries
 from playmeter.plans.supervision import alerts, heartbeat, notices
 from playmeter.plans.supervision import queries as supervision_queries
@@ -55,12 +55,14 @@ JOBS: dict[str, Callable[..., Outcome]] = {
     "rebuild-layers": rebuild.rebuild_layers,
     "check-integrity": gates.check_integrity,
     "check-contracts": gates.check_contracts,
+    "clean-warehouse": cleanup.clean_warehouse,
     "supervise": alerts.supervise,
     "escalate": alerts.escalate,
     "notify": notices.notify,
     "heartbeat": heartbeat.send_bulletin,
     "sketch-titles": estimates.sketch_titles,
     "forecast-players": forecast.forecast_players,
+    "forecast-day": forecast.forecast_day,
     "cluster-rhythms": rhythms.cluster_rhythms,
     "follow-calls": streams.follow_calls,
     "follow-distinct-readings": streams.follow_distinct_readings,

@@ -56,13 +56,14 @@ def _folder(description: str) -> dict:
 OPTIONS = {
     "as_of": {"type": instant, "metavar": "INSTANT", "help": "the instant that counts as now (default: now)"},
     "since": {"type": instant, "metavar": "INSTANT", "help": "look only at data from this instant on"},
-    "day": _day("the UTC day to promote"),
+    "day": _day("the UTC day to work on"),
     "days": {**_day("only these UTC days (default: all)"), "nargs": "+"},
     "first_day": _day("the first UTC day"),
     "last_day": _day("the last UTC day"),
     "control_day": _day("the UTC day that must have player events before, and facts after"),
     "every": {"type": seconds, "metavar": "SECONDS", "help": "keep running at this interval (default: drain and stop)"},
     "span": {"type": seconds, "metavar": "SECONDS", "help": "the length of the time range"},
+    "length": {"type": int, "metavar": "N", "help": "how many entries to list"},
     "zone": {"help": "the time zone of times shown to people"},
     "table": {"type": table, "metavar": "NAME", "help": "the table to work on"},
     "retention": {"type": retention, "metavar": "SOURCE=HOURS,...", "help": "how long to keep each source's answers"},

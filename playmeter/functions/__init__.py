@@ -1,5 +1 @@
-"""Scalar building blocks.
-
-Each helper takes Spark SQL expressions as text and returns one, so helpers nest freely, read
-like the SQL they stand for and cost a single call into the JVM per finished column.
-"""
+"""Column expressions shared by the jobs. All are built from Spark's own functions; there is no UDF."""

@@ -4,36 +4,50 @@ Sums stay integers or decimals and are divided once, in decimal. A mean of doubl
 either side of a rounding tie depending on the order of addition.
 """
 
+from pyspark.sql import Column, WindowSpec
+from pyspark.sql import functions as F
+
+from playmeter.functions.columns import ColumnOrName
+
 MEASURE = "decimal(12,2)"
 _OPERAND = "decimal(24,2)"
 
 
-def floor_div(dividend: str, divisor: int | str) -> str:
+def truncated_div(dividend: Column, divisor: Column | int) -> Column:
+    """Integer division that drops the fraction."""
+    return F.call_function("div", dividend, F.lit(divisor))
+
+
+def floor_div(dividend: Column, divisor: Column | int) -> Column:
     """Integer division that rounds down, for negative numbers too."""
-    return f"((({dividend}) - pmod({dividend}, {divisor})) div {divisor})"
+    return truncated_div(dividend - F.pmod(dividend, F.lit(divisor)), divisor)
 
 
-def ceil_div(dividend: str, divisor: int) -> str:
+def ceil_div(dividend: Column, divisor: int) -> Column:
     """Integer division that rounds up."""
-    return floor_div(f"({dividend}) + {divisor - 1}", divisor)
+    return floor_div(dividend + (divisor - 1), divisor)
 
 
-def quotient(dividend: str, divisor: str | int, result: str = MEASURE) -> str:
+def quotient(dividend: Column, divisor: Column | int, result: str = MEASURE) -> Column:
     """The quotient as the decimal type ``result``, halves away from zero; null for a zero divisor."""
-    exact = f"try_divide(CAST({dividend} AS {_OPERAND}), CAST({divisor} AS {_OPERAND}))"
-    return f"CAST({exact} AS {result})"
+    return F.try_divide(dividend.cast(_OPERAND), F.lit(divisor).cast(_OPERAND)).cast(result)
 
 
-def percent(part: str, whole: str, result: str = "decimal(14,1)") -> str:
+def percent(part: Column, whole: Column, result: str = "decimal(14,1)") -> Column:
     """``part`` per hundred of ``whole``; null if that is zero."""
-    return quotient(f"100 * ({part})", whole, result)
+    return quotient(part * 100, whole, result)
+
+
+def mean(value: ColumnOrName) -> Column:
+    """Aggregate: the mean of the non-null values to two decimals."""
+    return quotient(F.sum(value), F.count(value))
 
 
-def mean(value: str, over: str = "") -> str:
-    """Aggregate: the mean of the non-null values to two decimals, optionally over a window."""
-    return quotient(f"sum({value}) {over}", f"count({value}) {over}")
+def mean_over(value: ColumnOrName, window: WindowSpec) -> Column:
+    """The ``mean`` of the rows in a window."""
+    return quotient(F.sum(value).over(window), F.count(value).over(window))
 
 
-def wide_sum(value: str) -> str:
+def wide_sum(value: Column) -> Column:
     """Aggregate: a sum of integers that may outgrow 64 bits, such as microseconds over many rows."""
-    return f"sum(CAST({value} AS decimal(19,0)))"
+    return F.sum(value.cast("decimal(19,0)"))

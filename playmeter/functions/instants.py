@@ -4,12 +4,17 @@ Everything is computed from microseconds since the epoch, so no result depends o
 time zone.
 """
 
+from collections.abc import Iterable
 from datetime import UTC, date, datetime, time, timedelta
 
-from playmeter.functions.exact import ceil_div, floor_div, quotient, wide_sum
-from playmeter.functions.sql import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from playmeter.functions.columns import ColumnOrName
+from playmeter.functions.exact import ceil_div, floor_div, quotient, truncated_div, wide_sum
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+MICROSECOND = timedelta(microseconds=1)
 SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
 QUARTER_HOUR = timedelta(minutes=15)
@@ -21,7 +26,7 @@ _ISO_INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)
 
 def micros(span: timedelta) -> int:
     """The length of a span in microseconds."""
-    return span // timedelta(microseconds=1)
+    return span // MICROSECOND
 
 
 def day_of(instant: datetime) -> date:
@@ -39,65 +44,81 @@ def days_from(first: date, last: date) -> list[date]:
     return [first + offset * DAY for offset in range((last - first).days + 1)]
 
 
-def slot(instant: str, width: timedelta) -> str:
+def moment(instant: datetime) -> Column:
+    """An instant as a constant column. Unlike ``lit``, this refuses to guess a missing time zone."""
+    if instant.tzinfo is None:
+        raise ValueError(f"{instant} has no time zone, so it names no instant")
+    return F.timestamp_micros(F.lit(micros(instant - EPOCH)))
+
+
+def slot(instant: ColumnOrName, width: timedelta) -> Column:
     """The number of the slot that holds the instant, counting slots of ``width`` from the epoch."""
-    return floor_div(f"unix_micros({instant})", micros(width))
+    return floor_div(F.unix_micros(instant), micros(width))
 
 
-def next_slot(instant: str, width: timedelta) -> str:
+def next_slot(instant: ColumnOrName, width: timedelta) -> Column:
     """The number of the first slot that starts at or after the instant."""
-    return ceil_div(f"unix_micros({instant})", micros(width))
+    return ceil_div(F.unix_micros(instant), micros(width))
 
 
-def slot_start(number: str, width: timedelta) -> str:
+def slot_start(number: Column, width: timedelta) -> Column:
     """The instant at which the numbered slot starts."""
-    return f"timestamp_micros(({number}) * {micros(width)}L)"
+    return F.timestamp_micros(number.cast("bigint") * micros(width))
 
 
-def floor_to(instant: str, width: timedelta) -> str:
+def floor_to(instant: ColumnOrName, width: timedelta) -> Column:
     """The start of the slot that holds the instant."""
     return slot_start(slot(instant, width), width)
 
 
-def utc_day(instant: str) -> str:
+def utc_day(instant: ColumnOrName) -> Column:
     """The UTC calendar day of an instant."""
-    return f"date_from_unix_date(CAST({slot(instant, DAY)} AS int))"
+    return F.date_from_unix_date(slot(instant, DAY).cast("int"))
+
+
+def within_days(instant: Column, first: date, last: date) -> Column:
+    """Whether an instant falls on the UTC days from ``first`` to ``last``, in a form that Parquet can prune by."""
+    return instant.between(moment(midnight(first)), moment(midnight(last) + (DAY - MICROSECOND)))
+
+
+def among_days(day: ColumnOrName, days: Iterable[date]) -> Column:
+    """Whether a date is one of the given days."""
+    return F.unix_date(day).isin([(listed - EPOCH.date()).days for listed in days])
 
 
-def shifted(instant: str, span: timedelta) -> str:
+def shifted(instant: ColumnOrName, span: timedelta) -> Column:
     """The instant that lies ``span`` of elapsed time later."""
-    return f"timestamp_micros(unix_micros({instant}) + {micros(span)})"
+    return F.timestamp_micros(F.unix_micros(instant) + micros(span))
 
 
-def micros_between(start: str, end: str) -> str:
+def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Elapsed microseconds, negative if ``end`` comes first."""
-    return f"(unix_micros({end}) - unix_micros({start}))"
+    return F.unix_micros(end) - F.unix_micros(start)
 
 
-def whole_minutes(start: str, end: str) -> str:
+def whole_minutes(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Elapsed minutes with the fraction dropped."""
-    return f"({micros_between(start, end)} div {micros(MINUTE)})"
+    return truncated_div(micros_between(start, end), micros(MINUTE))
 
 
-def rounded_minutes(start: str, end: str) -> str:
+def rounded_minutes(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Elapsed minutes to one decimal."""
     return quotient(micros_between(start, end), micros(MINUTE), "decimal(14,1)")
 
 
-def mean_span(span_micros: str, unit: timedelta, result: str) -> str:
+def mean_span(span_micros: Column, unit: timedelta, result: str) -> Column:
     """Aggregate: the exact mean of spans given in microseconds, in ``unit``, as type ``result``."""
-    spans = f"CAST(count({span_micros}) AS decimal(19,0))"
-    return quotient(wide_sum(span_micros), f"{spans} * {micros(unit)}", result)
+    spans = F.count(span_micros).cast("decimal(19,0)")
+    return quotient(wide_sum(span_micros), spans * micros(unit), result)
 
 
-def wall_clock(instant: str, zone: str, pattern: str = "dd/MM HH:mm") -> str:
+def wall_clock(instant: ColumnOrName, zone: str, pattern: str = "dd/MM HH:mm") -> Column:
     """The instant as a clock in ``zone`` shows it."""
-    in_utc = f"timestampadd(MICROSECOND, unix_micros({instant}), TIMESTAMP_NTZ '1970-01-01')"
-    return f"date_format(convert_timezone('UTC', {literal(zone)}, {in_utc}), {literal(pattern)})"
+    in_utc = F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr("TIMESTAMP_NTZ '1970-01-01'"))
+    return F.date_format(F.convert_timezone(F.lit("UTC"), F.lit(zone), in_utc), pattern)
 
 
-def parse_iso_instant(text: str) -> str:
+def parse_iso_instant(text: Column) -> Column:
     """The instant of an ISO 8601 date and time with an offset or Z; null for any other text."""
-    with_seconds = rf"regexp_replace({text}, r'(T\d\d:\d\d)(?!:)', '$1:00')"
-    parsed = f"coalesce(try_cast({text} AS timestamp), try_cast({with_seconds} AS timestamp))"
-    return f"IF({text} RLIKE {literal(_ISO_INSTANT)}, {parsed}, NULL)"
+    with_seconds = F.regexp_replace(text, r"(T\d\d:\d\d)(?!:)", "$1:00")
+    return F.when(text.rlike(_ISO_INSTANT), F.coalesce(text.try_cast("timestamp"), with_seconds.try_cast("timestamp")))

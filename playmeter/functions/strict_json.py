@@ -9,70 +9,63 @@ and each declared field is kept only if its JSON type is the declared one. So:
 * a field declared as ``variant`` is passed on as it is, for ``is_given`` and ``typed``.
 """
 
-from functools import cache
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType, VariantType
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
+from playmeter.functions.columns import ColumnOrName, computed_once
 
 # What ``schema_of_variant`` says of a JSON value that fits each Spark type.
 _JSON_TYPES = {"bigint": "BIGINT", "int": "BIGINT", "string": "STRING", "boolean": "BOOLEAN"}
 
 
-def is_given(variant: str) -> str:
+def is_given(variant: Column) -> Column:
     """Whether a ``variant`` field is present and not JSON null."""
-    return f"({variant} IS NOT NULL AND NOT is_variant_null({variant}))"
+    return variant.isNotNull() & ~F.is_variant_null(variant)
 
 
-def typed(variant: str, spark_type: str) -> str:
+def typed(variant: Column, spark_type: str) -> Column:
     """A ``variant`` field as ``spark_type``; null if it has another type or does not fit."""
-    fits = f"schema_of_variant({variant}) = '{_JSON_TYPES[spark_type]}'"
     # Going through its digits is several times faster than casting a variant to a number.
-    value = variant if spark_type == "string" else f"to_json({variant})"
-    return f"IF({fits}, try_cast({value} AS {spark_type}), NULL)"
+    value = variant if spark_type == "string" else F.to_json(variant)
+    return F.when(F.schema_of_variant(variant) == _JSON_TYPES[spark_type], value.try_cast(spark_type))
 
 
-def with_json(rows: DataFrame, text: str, schema: str, name: str, block: str | None = None) -> DataFrame:
+def with_json(rows: DataFrame, text: ColumnOrName, schema: str, name: str, keyed_by: str | None = None) -> DataFrame:
     """Add the column ``name``: the JSON object in ``text``, read as the DDL struct ``schema``.
 
-    For objects keyed by an id, ``block`` is the expression of that key. ``schema`` then describes
-    the value under it, which becomes the document's only field, ``block``.
+    For objects whose keys are ids, ``keyed_by`` names the column that holds the id wanted. ``schema``
+    then describes the value under it, which becomes the document's only field, ``block``.
     """
-    declared = _parse_ddl(schema)
-    shape, fields = _shape(declared), _conformed("_values[0]", declared)
-    if block:
-        shape = f"map<string, {shape}>"
-        fields = f"named_struct('block', {_conformed(f'_values[0][{block}]', declared)})"
+    declared, document = DataType.fromDDL(schema), F.get("_values", 0)
+    if keyed_by:
+        shape = MapType(StringType(), _untyped(declared))
+        fields = F.struct(_conformed(document[F.col(keyed_by)], declared).alias("block"))
+    else:
+        shape, fields = _untyped(declared), _conformed(document, declared)
     # The parser stops after the first value. Inside brackets it must account for what follows.
-    values = f"try_cast(try_parse_json(concat('[', {text}, ']')) AS array<{shape}>)"
-    document = f"IF(size(_values) = 1 AND get(_values, 0) IS NOT NULL, {fields}, NULL)"
-    # Filters are not pushed below a generator, so none of them gets its own copy of the parser.
-    return rows.selectExpr("*", f"{values} AS _values").selectExpr(
-        "* EXCEPT (_values)", f"explode(array({document})) AS {name}"
+    values = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).try_cast(ArrayType(shape))
+    is_object = (F.size("_values") == 1) & document.isNotNull()
+    return rows.withColumn("_values", values).select(
+        *rows.columns, computed_once(F.when(is_object, fields)).alias(name)
     )
 
 
-@cache
-def _parse_ddl(schema: str) -> DataType:
-    return DataType.fromDDL(schema)
-
-
-def _shape(declared: DataType) -> str:
+def _untyped(declared: DataType) -> DataType:
     """The declared type with every leaf left as a variant."""
     if isinstance(declared, StructType):
-        fields = ", ".join(f"`{field.name}`: {_shape(field.dataType)}" for field in declared)
-        return f"struct<{fields}>"
+        return StructType([StructField(field.name, _untyped(field.dataType)) for field in declared])
     if isinstance(declared, ArrayType):
-        return f"array<{_shape(declared.elementType)}>"
-    return "variant"
+        return ArrayType(_untyped(declared.elementType))
+    return VariantType()
 
 
-def _conformed(value: str, declared: DataType) -> str:
-    """The expression that turns ``value``, of type ``_shape(declared)``, into ``declared``."""
-    if isinstance(declared, VariantType) or "variant" not in _shape(declared):
+def _conformed(value: Column, declared: DataType) -> Column:
+    """A ``value`` of the type ``_untyped(declared)`` as the type ``declared``."""
+    if _untyped(declared) == declared:
         return value
     if isinstance(declared, StructType):
-        fields = (f"'{field.name}', {_conformed(f'{value}.`{field.name}`', field.dataType)}" for field in declared)
-        return f"named_struct({', '.join(fields)})"
+        return F.struct(*(_conformed(value[field.name], field.dataType).alias(field.name) for field in declared))
     if isinstance(declared, ArrayType):
-        return f"transform({value}, item -> {_conformed('item', declared.elementType)})"
+        return F.transform(value, lambda item: _conformed(item, declared.elementType))
     return typed(value, declared.simpleString())

@@ -1,28 +1,43 @@
 """Names, identifiers and text meant for people."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def normal_form(name: str) -> str:
+from playmeter.functions.columns import ColumnOrName
+from playmeter.functions.exact import truncated_div
+
+# The ampersand comes first, or it would be escaped again in the other two.
+_HTML_ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;"}
+
+
+def normal_form(name: ColumnOrName) -> Column:
     """A name lower-cased and reduced to a-z and 0-9, so that case and punctuation don't matter."""
-    return f"regexp_replace(lower({name}), '[^a-z0-9]+', '')"
+    return F.regexp_replace(F.lower(name), "[^a-z0-9]+", "")
+
+
+def matchable_form(name: ColumnOrName) -> Column:
+    """The ``normal_form`` as a join key: null, and so equal to nothing, if no letter or digit is left."""
+    return F.nullif(normal_form(name), F.lit(""))
 
 
-def surrogate_id(*natural_key: str) -> str:
+def surrogate_id(kind: str, *natural_key: ColumnOrName) -> Column:
     """A 32-character id derived from a natural key, hence the same on every retry and rerun."""
-    return f"md5(concat_ws('|', {', '.join(natural_key)}))"
+    return F.md5(F.concat_ws("|", F.lit(kind), *natural_key))
 
 
-def html_escaped(text: str) -> str:
+def html_escaped(text: ColumnOrName) -> Column:
     """The text with ``&``, ``<`` and ``>`` written as entities."""
-    return f"replace(replace(replace({text}, '&', '&amp;'), '<', '&lt;'), '>', '&gt;')"
+    for character, entity in _HTML_ENTITIES.items():
+        text = F.replace(text, F.lit(character), F.lit(entity))
+    return text
 
 
-def plain_number(value: str) -> str:
+def plain_number(value: Column) -> Column:
     """A decimal without trailing zeros, like '95' or '104.8'; 'inconnue' for null."""
-    trimmed = rf"regexp_replace(CAST({value} AS string), r'(\.\d*[1-9])0+$|\.0+$', '$1')"
-    return f"coalesce({trimmed}, 'inconnue')"
+    return F.coalesce(F.regexp_replace(value.cast("string"), r"(\.\d*[1-9])0+$|\.0+$", "$1"), F.lit("inconnue"))
 
 
-def duration_text(minutes: str) -> str:
+def duration_text(minutes: Column) -> Column:
     """Whole minutes as '42 min' below two hours and as '6 h 05' from there on."""
-    in_hours = f"format_string('%d h %02d', {minutes} div 60, {minutes} % 60)"
-    return f"IF({minutes} >= 120, {in_hours}, concat({minutes}, ' min'))"
+    in_hours = F.format_string("%d h %02d", truncated_div(minutes, 60), minutes % 60)
+    return F.when(minutes >= 120, in_hours).otherwise(F.concat(minutes, F.lit(" min")))

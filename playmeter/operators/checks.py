@@ -5,33 +5,36 @@ before they shuffle, so a value repeated a billion times costs no more than any
 """
 
 import logging
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from operator import gt, le, lt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from playmeter.functions.sql import literal, named, one_of
+from playmeter.functions.columns import all_of, any_of
 from playmeter.operators.keys import stacked
 from playmeter.outcome import Outcome
-from playmeter.sources.inline import settled
+from playmeter.sources.inline import inline_rows, settled
 
 log = logging.getLogger(__name__)
 
-STATUS = "IF(violations = 0, 'PASS', 'FAIL') AS status"
+# A table may carry this column to say how many equal rows each of its rows stands for.
+WEIGHT = "stands_for"
 
 
 @dataclass(frozen=True)
 class Check:
-    """One rule on some columns of a table. Build checks with the functions of this module.
+    """One rule on some columns of a table. The functions of this module build the usual ones.
 
-    ``where`` selects the rows concerned. They are the violations themselves, unless the check
-    looks among them for ``repeats`` or for values that the ``parent`` table lacks.
+    ``selects`` is given those columns and picks the rows concerned. They are the violations themselves,
+    unless the check looks among them for ``repeats`` or for values that the ``parent`` table lacks.
     """
 
     table: str
     rule: str
     columns: tuple[str, ...]
-    where: str
+    selects: Callable[..., Column]
     repeats: bool = False
     parent: str | None = None
     label: str | None = None
@@ -41,6 +44,15 @@ class Check:
         """The name under which the check is reported."""
         return self.label or f"{self.table}.{self.rule}({','.join(self.columns)})"
 
+    @property
+    def is_row_level(self) -> bool:
+        """Whether a row can be judged by itself."""
+        return not (self.repeats or self.parent)
+
+    def concerned(self) -> Column:
+        """Whether a row is one of those concerned."""
+        return self.selects(*map(F.col, self.columns))
+
     def called(self, label: str) -> "Check":
         """The same check under a name of its own."""
         return replace(self, label=label)
@@ -48,70 +60,69 @@ class Check:
 
 def not_null(table: str, column: str) -> Check:
     """Counts the rows where the column is null."""
-    return Check(table, "not_null", (column,), f"{column} IS NULL")
+    return Check(table, "not_null", (column,), F.isnull)
 
 
-def in_range(table: str, column: str, bounds: str) -> Check:
-    """Counts the rows whose non-null value breaks ``bounds``, such as '> 0'."""
-    return Check(table, "range", (column,), f"NOT ({column} {bounds})")
+def in_range(
+    table: str, column: str, above: int | None = None, at_least: int | None = None, at_most: int | None = None
+) -> Check:
+    """Counts the rows whose non-null value breaks one of the given bounds."""
 
+    def outside(value: Column) -> Column:
+        breaches = ((le, above), (lt, at_least), (gt, at_most))
+        return any_of(breaks(value, bound) for breaks, bound in breaches if bound is not None)
 
-def accepted(table: str, column: str, values: Iterable[str]) -> Check:
+    return Check(table, "range", (column,), outside)
+
+
+def accepted(table: str, column: str, values: Sequence[str]) -> Check:
     """Counts the rows whose non-null value is not listed."""
-    return Check(table, "accepted", (column,), f"NOT {one_of(column, values)}")
+    return Check(table, "accepted", (column,), lambda value: ~value.isin(*values))
 
 
 def unique(table: str, column: str, null_is_a_value: bool = False) -> Check:
     """Counts the values that are on more than one row."""
-    where = "true" if null_is_a_value else f"{column} IS NOT NULL"
-    return Check(table, "unique", (column,), where, repeats=True)
+    return Check(table, "unique", (column,), lambda value: value.isNotNull() | null_is_a_value, repeats=True)
 
 
 def grain(table: str, *columns: str) -> Check:
     """Counts the combinations without nulls that are on more than one row."""
-    filled = " AND ".join(f"{column} IS NOT NULL" for column in columns)
-    return Check(table, "grain", columns, filled, repeats=True)
+    return Check(table, "grain", columns, lambda *values: all_of(map(F.isnotnull, values)), repeats=True)
 
 
 def has_parent(table: str, column: str, parent: str) -> Check:
     """Counts the rows whose non-null value is not in the same column of ``parent``."""
-    return Check(table, "parent", (column,), f"{column} IS NOT NULL", parent=parent)
-
+    return Check(table, "parent", (column,), F.isnotnull, parent=parent)
 
-def run_checks(
-    tables: Mapping[str, DataFrame], checks: Sequence[Check], weights: Mapping[str, str] | None = None
-) -> DataFrame:
-    """One row per check with its ``violations``, its ``status`` and the size of its table.
 
-    ``weights`` may give, per table, an expression that says how many rows each row stands for.
-    """
+def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
+    """One row per check with its ``violations``, its ``status`` and the size of its table."""
     if len({check.name for check in checks}) < len(checks):
         raise ValueError("two checks have the same name")
-    findings = []
-    for table in dict.fromkeys(check.table for check in checks):
-        own = [check for check in checks if check.table == table]
-        weight = (weights or {}).get(table, "1")
-        findings.append(_row_findings(tables[table], own, weight))
-        findings += [
-            offending_values(tables, check, weight).select(
-                *named(check_name=literal(check.name), violations="1L" if check.repeats else "row_count")
-            )
-            for check in own
-            if check.repeats or check.parent
-        ]
-    labels = {name: f"max({name})" for name in ("table_name", "rule", "column_name", "table_rows")}
-    return (
-        stacked(findings)
-        .groupBy("check_name")
-        .agg(*named(**labels, violations="sum(violations)"))
-        .selectExpr("*", STATUS)
+    declared = inline_rows(
+        tables[checks[0].table].sparkSession,
+        [(check.name, check.table, check.rule, ",".join(check.columns)) for check in checks],
+        "check_name string, table_name string, rule string, column_name string",
     )
+    in_rows = [
+        _row_findings(tables[table], [check for check in checks if check.table == table])
+        for table in dict.fromkeys(check.table for check in checks)
+    ]
+    in_values = [_value_findings(tables, check) for check in checks if not check.is_row_level]
+    described = (F.max(name).alias(name) for name in ("table_name", "rule", "column_name", "table_rows"))
+    findings = stacked([declared, *in_rows, *in_values])
+    return with_status(findings.groupBy("check_name").agg(*described, F.sum("violations").alias("violations")))
+
+
+def with_status(report: DataFrame) -> DataFrame:
+    """Set ``status`` to 'PASS' on the rows without ``violations`` and to 'FAIL' on the others."""
+    return report.withColumn("status", F.when(F.col("violations") == 0, "PASS").otherwise("FAIL"))
 
 
-def offending_values(tables: Mapping[str, DataFrame], check: Check, weight: str = "1") -> DataFrame:
+def offending_values(tables: Mapping[str, DataFrame], check: Check) -> DataFrame:
     """The values that break a uniqueness or parent check, each with its ``row_count``."""
-    columns = list(check.columns)
-    values = tables[check.table].where(check.where).groupBy(*columns).agg(*named(row_count=f"sum({weight})"))
+    rows, columns = tables[check.table], list(check.columns)
+    values = rows.where(check.concerned()).groupBy(*columns).agg(F.sum(_weight(rows)).alias("row_count"))
     if check.repeats:
         return values.where("row_count > 1")
     return values.join(tables[check.parent].select(*columns).distinct(), columns, "left_anti")
@@ -131,17 +142,22 @@ def as_gate(report: DataFrame, failed: str = "status = 'FAIL'") -> Outcome:
     return Outcome(rows, failures=failed_checks(rows, failed))
 
 
-def _row_findings(rows: DataFrame, checks: Sequence[Check], weight: str) -> DataFrame:
-    """One labelled row for each check of a table, holding the count of the row-level ones."""
+def _weight(rows: DataFrame) -> Column:
+    return F.col(WEIGHT) if WEIGHT in rows.columns else F.lit(1)
 
-    def rows_where(condition: str) -> str:
-        return f"coalesce(sum(IF({condition}, {weight}, 0)), 0)"
 
-    entries = ", ".join(
-        f"""named_struct('check_name', {literal(check.name)}, 'table_name', {literal(check.table)},
-            'rule', {literal(check.rule)}, 'column_name', {literal(",".join(check.columns))},
-            'table_rows', {rows_where("true")},
-            'violations', {"0L" if check.repeats or check.parent else rows_where(check.where)})"""
-        for check in checks
-    )
-    return rows.agg(*named(entries=f"array({entries})")).selectExpr("inline(entries)")
+def _row_findings(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """For each check of a table, the size of that table and the violations that single rows show."""
+    weight = _weight(rows)
+    entries = []
+    for check in checks:
+        found = F.zeroifnull(F.sum(F.when(check.concerned(), weight))) if check.is_row_level else F.lit(0)
+        entries += [F.lit(check.name), found]
+    totals = rows.agg(F.zeroifnull(F.sum(weight)).alias("table_rows"), F.create_map(*entries).alias("found"))
+    return totals.select("table_rows", F.explode("found").alias("check_name", "violations"))
+
+
+def _value_findings(tables: Mapping[str, DataFrame], check: Check) -> DataFrame:
+    """One row per offending value. A repeated value counts once, an orphaned one with all its rows."""
+    violations = F.lit(1) if check.repeats else F.col("row_count")
+    return offending_values(tables, check).select(F.lit(check.name), violations).toDF("check_name", "violations")

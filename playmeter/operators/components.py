@@ -6,8 +6,8 @@ minimum and an equi-join, so a node with a great many neighbours is never gather
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from playmeter.functions.sql import named
 from playmeter.operators.lookup import splittable
 from playmeter.sources.files import materialised
 
@@ -17,35 +17,31 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has the columns ``a`` and ``b``. The smallest nodes themselves are left out.
     """
-    links = materialised(
-        edges.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct()
-    )
+    ordered = edges.where("a != b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
+    links = materialised(ordered.distinct())
     while not _only_stars(links):
         links = materialised(_small_star(_large_star(links)))
-    return links.selectExpr("high AS node", "low AS component")
+    return links.toDF("node", "component")
 
 
 def _lowest_neighbours(links: DataFrame) -> DataFrame:
-    return splittable(links.groupBy("high").agg(*named(lowest="min(low)")))
+    return splittable(links.groupBy("high").agg(F.min("low").alias("lowest")))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's higher neighbours to the lowest node around it."""
     lowest = _lowest_neighbours(links).withColumnRenamed("high", "low")
-    return links.join(lowest, "low", "left").selectExpr("high", "coalesce(lowest, low) AS low")
+    return links.join(lowest, "low", "left").select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its lower neighbours to the lowest of them."""
-    return (
-        links.join(_lowest_neighbours(links), "high")
-        .selectExpr("IF(low = lowest, high, low) AS high", "lowest AS low")
-        .distinct()
-    )
+    other_end = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
+    return links.join(_lowest_neighbours(links), "high").select(other_end, "lowest").toDF("high", "low").distinct()
 
 
 def _only_stars(links: DataFrame) -> bool:
     """Whether every node that links downwards has no other link at all."""
-    ends = links.selectExpr("stack(2, high, true, low, false) AS (node, links_down)")
-    unsettled = ends.groupBy("node").agg(*named(unsettled="bool_or(links_down) AND count(*) > 1"))
-    return unsettled.where("unsettled").isEmpty()
+    ends = links.unpivot([], ["high", "low"], "end", "node")
+    nodes = ends.groupBy("node").agg(F.bool_or(F.col("end") == "high").alias("links_down"), F.count("*").alias("links"))
+    return nodes.where("links_down AND links > 1").isEmpty()

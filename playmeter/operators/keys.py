@@ -1,25 +1,26 @@
 """Choosing one row per key, and stacking frames."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from playmeter.functions.sql import named
+from playmeter.functions.columns import ColumnOrName
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The row with the smallest ``order`` expressions for each key; nulls sort first.
+def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+    """The row that comes first in ``order`` for each key; nulls sort first.
 
     This is an aggregation, not a window: every task reduces its own rows before the shuffle, so
     a key with a billion copies moves one row per task.
     """
-    return _extreme_per_key("min_by", rows, key, order)
+    return _extreme_per_key(F.min_by, rows, key, order)
 
 
-def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The row with the largest ``order`` expressions for each key. See ``first_per_key``."""
-    return _extreme_per_key("max_by", rows, key, order)
+def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+    """The row that comes last in ``order`` for each key. See ``first_per_key``."""
+    return _extreme_per_key(F.max_by, rows, key, order)
 
 
 def stacked(frames: Iterable[DataFrame]) -> DataFrame:
@@ -30,10 +31,11 @@ def stacked(frames: Iterable[DataFrame]) -> DataFrame:
 def side_by_side(*rows: DataFrame) -> DataFrame:
     """Frames of one row each, with different columns, as a single row."""
     both = stacked(rows)
-    return both.agg(*named(**{name: f"max(`{name}`)" for name in both.columns}))
+    return both.agg(*map(F.max, both.columns)).toDF(*both.columns)
 
 
-def _extreme_per_key(pick: str, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    others = ", ".join(f"`{name}`" for name in rows.columns if name not in key)
-    chosen = f"{pick}(struct({others}), struct({', '.join(order)}))"
-    return rows.groupBy(*key).agg(*named(_chosen=chosen)).selectExpr(*key, "_chosen.*")
+def _extreme_per_key(
+    pick: Callable[[Column, Column], Column], rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName]
+) -> DataFrame:
+    others = [name for name in rows.columns if name not in key]
+    return rows.groupBy(*key).agg(pick(F.struct(*others), F.struct(*order)).alias("_chosen")).select(*key, "_chosen.*")

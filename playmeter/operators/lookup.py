@@ -18,7 +18,7 @@ def splittable(lookup: DataFrame) -> DataFrame:
     that was just aggregated on the join key does not, so its partitioning is hidden here behind a
     generator. That costs nothing if the side turns out small enough to be broadcast.
     """
-    return lookup.selectExpr("inline(array(struct(*)))")
+    return lookup.select(F.inline(F.array(F.struct("*"))))
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
@@ -38,6 +38,6 @@ def join_salted(rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread_b
 
     A lookup row is copied only to the salts that occur for its key, so rare keys cost nothing extra.
     """
-    salted = rows.selectExpr("*", f"pmod(xxhash64({spread_by}), {SALTS}) AS _salt")
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), SALTS))
     copies = salted.select(*key, "_salt").distinct().join(lookup, list(key))
     return salted.join(copies, [*key, "_salt"]).drop("_salt")

@@ -1,4 +1,4 @@
-"""Exact ranks and percentiles without sorting a whole group in one task.
+"""Exact ranks and percentiles without sorting a large group in one task.
 
 Both operators count the rows per value and cut the range of values into *bands* of fixed width.
 A row's position is the number of rows in earlier bands plus its position within its own band. So
@@ -8,11 +8,11 @@ band (at most the range over the width), however many rows the group has.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmeter.functions.exact import floor_div
-from playmeter.functions.sql import named
+from playmeter.functions.exact import floor_div, truncated_div
+from playmeter.sources.files import materialised
 
 BAND_WIDTH = 1 << 18
 
@@ -20,41 +20,22 @@ BAND_WIDTH = 1 << 18
 _NO_VALUE = -(10**12)
 
 
-def with_rank(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+def with_rank(rows: DataFrame, group: Sequence[str], value: str, largest_group: int | None = None) -> DataFrame:
     """Add each row's ``rank`` in its group by descending ``value``, and the ``group_total``.
 
     ``value`` is a ``decimal(12,2)`` column. Ties share a rank and leave gaps, nulls come last,
-    and a null group is a group like any other.
+    and a null group is a group like any other. ``largest_group`` is a known upper bound on the
+    rows of a group. If that is no more than one band may hold, plain windows do the same work.
     """
-    # A struct compares its null fields as equal, which makes the joins below null-safe.
-    scored = rows.selectExpr(
-        "*",
-        f"struct({', '.join(group)}) AS _group",
-        f"coalesce(CAST({value} * 100 AS bigint), {_NO_VALUE}) AS _score",
-    )
-    scores = scored.groupBy("_group", "_score").agg(*named(_rows="count(*)", _sum=f"sum({value})"))
-    scores = scores.selectExpr("*", f"coalesce({floor_div('_score', BAND_WIDTH)}, 0) AS _band")
-    bands = (
-        scores.groupBy("_group", "_band")
-        .agg(*named(_rows="sum(_rows)", _sum="sum(_sum)"))
-        .selectExpr(
-            "_group",
-            "_band",
-            "sum(_rows) OVER (PARTITION BY _group ORDER BY _band DESC) - _rows AS _in_higher_bands",
-            "sum(_sum) OVER (PARTITION BY _group) AS group_total",
-        )
-    )
-    higher_in_band = "sum(_rows) OVER (PARTITION BY _group, _band ORDER BY _score DESC) - _rows"
-    ranks = (
-        scores.selectExpr("_group", "_band", "_score", f"{higher_in_band} AS _higher_in_band")
-        .join(bands, ["_group", "_band"])
-        .selectExpr("_group", "_score", "1 + _in_higher_bands + _higher_in_band AS rank", "group_total")
-    )
-    return scored.join(ranks, ["_group", "_score"]).drop("_group", "_score")
+    if largest_group is None or largest_group > BAND_WIDTH:
+        return _ranked_in_bands(materialised(rows), group, value)
+    per_group = Window.partitionBy(*group)
+    rank = F.rank().over(per_group.orderBy(F.desc_nulls_last(value)))
+    return rows.withColumns({"rank": rank.cast("bigint"), "group_total": F.sum(value).over(per_group)})
 
 
 def exact_percentile(
-    rows: DataFrame, value: str, percent: int, group: Sequence[str] = (), weight: str = "1"
+    rows: DataFrame, value: str, percent: int, group: Sequence[str] = (), weight: str | None = None
 ) -> DataFrame:
     """The linearly interpolated percentile of an integer ``value``, as the decimal ``percentile``.
 
@@ -63,32 +44,65 @@ def exact_percentile(
     reads only their values. Those bands, two per group at most, are broadcast, so the number of
     groups must be small and independent of the amount of data.
     """
-    per_group = f"PARTITION BY {', '.join(group)}" if group else ""
-    values = rows.selectExpr(
-        *group, f"{value} AS _value", f"{floor_div(value, BAND_WIDTH)} AS _band", f"{weight} AS _rows"
+    values = rows.select(
+        *group,
+        F.col(value).alias("_value"),
+        floor_div(F.col(value), BAND_WIDTH).alias("_band"),
+        (F.col(weight) if weight else F.lit(1)).alias("_rows"),
     )
-    counted = named(_rows="sum(_rows)")
-    hundredths = f"{percent} * (sum(_rows) OVER ({per_group}) - 1)"
+    per_group, counted = Window.partitionBy(*group), F.sum("_rows")
+    hundredths = (counted.over(per_group) - 1) * percent
     bands = (
         values.groupBy(*group, "_band")
-        .agg(*counted)
-        .selectExpr(
-            "*",
-            f"sum(_rows) OVER ({per_group} ORDER BY _band) - _rows AS _before",
-            f"{hundredths} div 100 AS _position",
-            f"{hundredths} % 100 * 0.01 AS _fraction",
+        .agg(counted.alias("_rows"))
+        .withColumns(
+            {
+                "_before": counted.over(per_group.orderBy("_band")) - F.col("_rows"),
+                "_position": truncated_div(hundredths, 100),
+                "_fraction": (hundredths % 100 / 100).cast("decimal(2,2)"),
+            }
         )
         .where("_before <= _position + 1 AND _before + _rows > _position")
         .drop("_rows")
     )
-    per_band = f"PARTITION BY {', '.join([*group, '_band'])} ORDER BY _value"
+    within_band = Window.partitionBy(*group, "_band").orderBy("_value")
     nearby = (
         values.join(F.broadcast(bands), [*group, "_band"])
         .groupBy(*bands.columns, "_value")
-        .agg(*counted)
-        .selectExpr("*", f"_before + sum(_rows) OVER ({per_band}) AS _through")
+        .agg(counted.alias("_rows"))
+        .withColumn("_beyond", F.col("_before") + counted.over(within_band) - F.col("_position"))
     )
-    lower = "min(IF(_through > _position, _value, NULL))"
-    upper = f"coalesce(min(IF(_through > _position + 1, _value, NULL)), {lower})"
-    step = f"CAST(max(_fraction) AS decimal(2,2)) * ({upper} - {lower})"
-    return nearby.groupBy(*group).agg(*named(percentile=f"{lower} + {step}"))
+    lower = F.min(F.when(F.col("_beyond") > 0, F.col("_value")))
+    upper = F.coalesce(F.min(F.when(F.col("_beyond") > 1, F.col("_value"))), lower)
+    return nearby.groupBy(*group).agg((lower + F.max("_fraction") * (upper - lower)).alias("percentile"))
+
+
+def _ranked_in_bands(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    # A struct compares its null fields as equal, which makes the joins below null-safe.
+    scored = rows.withColumns(
+        {"_group": F.struct(*group), "_score": F.coalesce((F.col(value) * 100).cast("bigint"), F.lit(_NO_VALUE))}
+    )
+    scores = (
+        scored.groupBy("_group", "_score")
+        .agg(F.count("*").alias("_rows"), F.sum(value).alias("_sum"))
+        .withColumn("_band", floor_div(F.col("_score"), BAND_WIDTH))
+    )
+    per_group, counted = Window.partitionBy("_group"), F.sum("_rows")
+    bands = (
+        scores.groupBy("_group", "_band")
+        .agg(counted.alias("_rows"), F.sum("_sum").alias("_sum"))
+        .select(
+            "_group",
+            "_band",
+            (counted.over(per_group.orderBy(F.desc("_band"))) - F.col("_rows")).alias("_in_higher_bands"),
+            F.sum("_sum").over(per_group).alias("group_total"),
+        )
+    )
+    within_band = Window.partitionBy("_group", "_band").orderBy(F.desc("_score"))
+    ranks = (
+        scores.withColumn("_higher_in_band", counted.over(within_band) - F.col("_rows"))
+        .join(bands, ["_group", "_band"])
+        .withColumn("rank", F.col("_in_higher_bands") + F.col("_higher_in_band") + 1)
+        .select("_group", "_score", "rank", "group_total")
+    )
+    return scored.join(ranks, ["_group", "_score"]).drop("_group", "_score")

@@ -4,14 +4,15 @@ Rows are first reduced to changes per tick. The windows without a partition belo
 one row per tick: their size follows the calendar, never the amount of data.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from playmeter.functions.columns import ColumnOrName
 from playmeter.functions.instants import EPOCH, next_slot, slot_start
-from playmeter.functions.sql import named
 from playmeter.operators.keys import stacked
 
 
@@ -37,28 +38,28 @@ class Schedule:
         """One row per ``tick``."""
         return spark.range(self.first, self.last + 1, numPartitions=1).toDF("tick")
 
-    def tick_from(self, instant: str) -> str:
+    def tick_from(self, instant: ColumnOrName) -> Column:
         """The first tick at or after an instant."""
         return next_slot(instant, self.step)
 
-    def instant(self, tick: str = "tick") -> str:
-        """The instant of a tick."""
-        return slot_start(tick, self.step)
+    def instant(self, tick: str = "tick") -> Column:
+        """The instant of the tick in the named column."""
+        return slot_start(F.col(tick), self.step)
 
 
-def running(changes: DataFrame, schedule: Schedule, aggregate: str) -> DataFrame:
-    """For every tick, the ``value``s of all changes up to it, combined by 'sum' or 'max'.
+def running(changes: DataFrame, schedule: Schedule, combine: Callable[[str], Column]) -> DataFrame:
+    """For every tick, the ``value``s of all changes up to it, combined by ``F.sum`` or ``F.max``.
 
     ``changes`` has the columns ``tick`` and ``value``. The result is null before the first one.
     """
-    in_range = changes.where(f"tick <= {schedule.last}").selectExpr(
-        f"greatest(tick, {schedule.first}) AS tick", "value"
+    in_range = changes.where(F.col("tick") <= schedule.last).withColumn(
+        "tick", F.greatest("tick", F.lit(schedule.first))
     )
     return (
         stacked([in_range, schedule.ticks(changes.sparkSession)])
         .groupBy("tick")
-        .agg(*named(value=f"{aggregate}(value)"))
-        .selectExpr("tick", f"{aggregate}(value) OVER (ORDER BY tick) AS value")
+        .agg(combine("value").alias("value"))
+        .withColumn("value", combine("value").over(Window.orderBy("tick")))
     )
 
 
@@ -67,7 +68,7 @@ def count_spans(spans: DataFrame, schedule: Schedule) -> DataFrame:
     changes = spans.where("from_tick < until_tick").selectExpr(
         "stack(2, from_tick, 1, until_tick, -1) AS (tick, value)"
     )
-    return running(changes, schedule, "sum").selectExpr("tick", "coalesce(value, 0) AS value")
+    return running(changes, schedule, F.sum).fillna(0, "value")
 
 
 def count_covered_keys(spans: DataFrame, key: str, schedule: Schedule) -> DataFrame:
@@ -76,12 +77,12 @@ def count_covered_keys(spans: DataFrame, key: str, schedule: Schedule) -> DataFr
     Each key's spans are trimmed until they no longer overlap, after which counting spans counts
     keys. The window of a key holds at most one span per tick.
     """
-    earlier = f"PARTITION BY {key} ORDER BY from_tick ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    earlier = Window.partitionBy(key).orderBy("from_tick").rowsBetween(Window.unboundedPreceding, -1)
     disjoint = (
         spans.where("from_tick < until_tick")
         .groupBy(key, "from_tick")
-        .agg(*named(until_tick="max(until_tick)"))
-        .selectExpr(f"greatest(from_tick, max(until_tick) OVER ({earlier})) AS from_tick", "until_tick")
+        .agg(F.max("until_tick").alias("until_tick"))
+        .withColumn("from_tick", F.greatest("from_tick", F.max("until_tick").over(earlier)))
     )
     return count_spans(disjoint, schedule)
 
@@ -93,18 +94,16 @@ def firing_spells(evaluations: DataFrame, schedule: Schedule, group: Sequence[st
     its ``opened_tick``, its ``opening_value``, its number of ``evaluations``, and the
     ``resolved_tick`` that ended it, null if the schedule ended first.
     """
-    per_group = f"PARTITION BY {', '.join(group)}" if group else ""
+    last_firing = F.max("tick")
     return (
         evaluations.where("fired")
-        .selectExpr("*", f"tick - row_number() OVER ({per_group} ORDER BY tick) AS _spell")
+        .withColumn("_spell", F.col("tick") - F.row_number().over(Window.partitionBy(*group).orderBy("tick")))
         .groupBy(*group, "_spell")
         .agg(
-            *named(
-                opened_tick="min(tick)",
-                resolved_tick=f"IF(max(tick) < {schedule.last}, max(tick) + 1, NULL)",
-                opening_value="min_by(value, tick)",
-                evaluations="count(*)",
-            )
+            F.min("tick").alias("opened_tick"),
+            F.when(last_firing < schedule.last, last_firing + 1).alias("resolved_tick"),
+            F.min_by("value", "tick").alias("opening_value"),
+            F.count("*").alias("evaluations"),
         )
         .drop("_spell")
     )

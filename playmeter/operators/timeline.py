@@ -2,12 +2,11 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from playmeter.functions.exact import floor_div
+from playmeter.functions.exact import floor_div, truncated_div
 from playmeter.functions.instants import MINUTE, micros, slot
-from playmeter.functions.sql import named
 from playmeter.operators.lookup import broadcast_if_small
 
 # An as-of join compares each event with about this many versions of its key.
@@ -19,7 +18,7 @@ def with_neighbour(
     key: str,
     instant: str,
     tie_break: str,
-    value: str,
+    value: Column,
     name: str,
     following: bool = False,
     slice_width: timedelta = MINUTE,
@@ -30,21 +29,23 @@ def with_neighbour(
     takes what the slices before (or after) hand over, so one window holds a single slice of a
     key and the other a single row per slice.
     """
-    direction, edge = ("DESC", "min_by") if following else ("ASC", "max_by")
-    behind = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    sliced = rows.selectExpr("*", f"{slot(instant, slice_width)} AS _slice", f"{value} AS _value")
-    position = f"IF(_value IS NULL, NULL, struct({instant}, {tie_break}))"
-    across = f"PARTITION BY {key} ORDER BY _slice {direction} {behind}"
+    direction, at_edge = (F.desc, F.min_by) if following else (F.asc, F.max_by)
+
+    def nearest(column: str, window: WindowSpec) -> Column:
+        return F.last(column, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+    across_slices = Window.partitionBy(key).orderBy(direction("_slice"))
+    within_slice = Window.partitionBy(key, "_slice").orderBy(direction(instant), direction(tie_break))
+    sliced = rows.withColumns({"_slice": slot(instant, slice_width), "_value": value})
     handed_over = (
         sliced.groupBy(key, "_slice")
-        .agg(*named(_edge=f"{edge}(_value, {position})"))
-        .selectExpr(key, "_slice", f"last(_edge, true) OVER ({across}) AS _handed_over")
+        .agg(at_edge("_value", F.when(F.isnotnull("_value"), F.struct(instant, tie_break))).alias("_edge"))
+        .select(key, "_slice", nearest("_edge", across_slices).alias("_handed_over"))
     )
-    within = f"PARTITION BY {key}, _slice ORDER BY {instant} {direction}, {tie_break} {direction} {behind}"
     return (
-        sliced.selectExpr("*", f"last(_value, true) OVER ({within}) AS _near")
+        sliced.withColumn("_near", nearest("_value", within_slice))
         .join(handed_over, [key, "_slice"])
-        .selectExpr(*rows.columns, f"coalesce(_near, _handed_over) AS {name}")
+        .select(*rows.columns, F.coalesce("_near", "_handed_over").alias(name))
     )
 
 
@@ -59,25 +60,23 @@ def join_as_of(
     intervals by an equi-join on key and cell, so they are never sorted by time and never paired
     with a key's whole history.
     """
-    start = f"unix_micros({instant})"
-    lifetime = micros(max_age) + 1
-    span = f"max({start}) - min({start}) + {lifetime}"
-    widths = versions.groupBy(key).agg(*named(_width=f"({span}) * {VERSIONS_PER_CELL} div count(*) + 1"))
-    busy_keys = broadcast_if_small(widths.where(f"_width < {lifetime}"))
-    width = f"coalesce(_width, {lifetime})"
+    time, lifetime = F.unix_micros(instant), micros(max_age) + 1
+    fitting_width = truncated_div((F.max(time) - F.min(time) + lifetime) * VERSIONS_PER_CELL, F.count("*")) + 1
+    widths = versions.groupBy(key).agg(fitting_width.alias("_width"))
+    busy_keys = broadcast_if_small(widths.where(F.col("_width") < lifetime))
+
+    def cell_of(since_epoch: Column) -> Column:
+        return floor_div(since_epoch, F.coalesce("_width", F.lit(lifetime)))
+
+    start, end = F.col("_from"), F.col("_until")
     carried = [name for name in versions.columns if name not in (key, instant)]
-    cells = f"sequence({floor_div('_from', width)}, {floor_div('_until - 1', width)})"
     intervals = (
-        with_neighbour(versions, key, instant, tie_break, start, "_next", following=True)
-        .selectExpr(key, *carried, f"{start} AS _from", f"least(_next, {start} + {lifetime}) AS _until")
-        .where("_until > _from")
+        with_neighbour(versions, key, instant, tie_break, time, "_next", following=True)
+        .withColumns({"_from": time, "_until": F.least("_next", time + lifetime)})
+        .where(end > start)
         .join(busy_keys, key, "left")
-        .selectExpr(f"{key} AS _key", *carried, "_from", "_until", f"explode({cells}) AS _cell")
-    )
-    in_force = f"""{key} = _key AND {floor_div(start, width)} = _cell
-        AND {start} >= _from AND {start} < _until"""
-    return (
-        events.join(busy_keys, key, "left")
-        .join(intervals, F.expr(in_force), "left")
-        .select(*events.columns, *carried)
+        .withColumn("_cell", F.explode(F.sequence(cell_of(start), cell_of(end - 1))))
+        .select(F.col(key).alias("_key"), "_cell", start, end, *carried)
     )
+    in_force = (F.col(key) == F.col("_key")) & (cell_of(time) == F.col("_cell")) & (time >= start) & (time < end)
+    return events.join(busy_keys, key, "left").join(intervals, in_force, "left").select(*events.columns, *carried)

@@ -2,51 +2,59 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmeter.functions.sql import named
+from playmeter.functions.columns import all_of
+from playmeter.operators.keys import stacked
 from playmeter.operators.lookup import splittable
 
 
-def from_source(columns: Iterable[str]) -> dict[str, str]:
+def old(name: str) -> Column:
+    """In an assignment, a column of the target row."""
+    return F.col(f"old.{name}")
+
+
+def new(name: str) -> Column:
+    """In an assignment, a column of the source row."""
+    return F.col(f"new.{name}")
+
+
+def from_source(columns: Iterable[str]) -> dict[str, Column]:
     """The assignments that copy the given columns from the source row, nulls included."""
-    return {name: f"new.{name}" for name in columns}
+    return {name: new(name) for name in columns}
 
 
-def update(
-    target: DataFrame, source: DataFrame, key: Sequence[str], assignments: Mapping[str, str]
-) -> DataFrame:
+def update(target: DataFrame, source: DataFrame, key: Sequence[str], assignments: Mapping[str, Column]) -> DataFrame:
     """The target with ``assignments`` applied to the rows whose key is in the source.
 
-    Assignments are SQL over ``old.<column>`` and ``new.<column>``. The added column ``action`` is
-    'updated' or 'untouched'. The source must hold each key once; the target may repeat keys, and
-    a null key matches nothing.
+    The added column ``action`` is 'updated' or 'untouched'. The source must hold each key once;
+    the target may repeat keys, and a null key matches nothing.
     """
-    same_key = F.expr(" AND ".join(f"old.{name} = new.{name}" for name in key))
-    matched = f"new.{key[0]} IS NOT NULL"
-    columns = {name: f"old.{name}" for name in target.columns}
-    columns.update({name: f"IF({matched}, {sql}, old.{name})" for name, sql in assignments.items()})
+    matched = new(key[0]).isNotNull()
+    columns = [
+        F.when(matched, assignments[name]).otherwise(old(name)).alias(name) if name in assignments else old(name)
+        for name in target.columns
+    ]
     return (
         target.alias("old")
-        .join(splittable(source).alias("new"), same_key, "left")
-        .select(*named(**columns, action=f"IF({matched}, 'updated', 'untouched')"))
+        .join(splittable(source).alias("new"), all_of(old(name) == new(name) for name in key), "left")
+        .select(*columns, F.when(matched, "updated").otherwise("untouched").alias("action"))
     )
 
 
-def as_inserted(target: DataFrame, source: DataFrame, defaults: Mapping[str, str]) -> DataFrame:
-    """Source rows in the target's shape. Columns come from ``defaults``, the source, or are null."""
-    offered = source.columns
-    columns = {name: name if name in offered else "NULL" for name in target.columns}
-    return source.select(*named(**{**columns, **defaults}, action="'inserted'"))
+def as_inserted(target: DataFrame, source: DataFrame, defaults: Mapping[str, Column] | None = None) -> DataFrame:
+    """Source rows ready to be stacked under the target: with ``defaults``, and without columns that it lacks."""
+    surplus = set(source.columns) - set(target.columns)
+    return source.withColumns(dict(defaults or {})).drop(*surplus).withColumn("action", F.lit("inserted"))
 
 
 def upsert(
     target: DataFrame,
     source: DataFrame,
     key: Sequence[str],
-    assignments: Mapping[str, str],
-    defaults: Mapping[str, str] | None = None,
+    assignments: Mapping[str, Column],
+    defaults: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """``update``, plus one row with action 'inserted' for each source key that the target lacks.
 
@@ -54,7 +62,6 @@ def upsert(
     broadcast them and split their skewed partitions, and can do neither for a full outer join.
     """
     # Both joins see the same filtered source, which lets them share the shuffles behind it.
-    source = source.where(" AND ".join(f"{name} IS NOT NULL" for name in key))
+    source = source.where(all_of(map(F.isnotnull, key)))
     absent = source.join(target.select(*key).distinct(), list(key), "left_anti")
-    inserted = as_inserted(target, absent, defaults or {})
-    return update(target, source, key, assignments).unionByName(inserted)
+    return stacked([update(target, source, key, assignments), as_inserted(target, absent, defaults)])

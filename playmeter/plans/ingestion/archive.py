@@ -4,11 +4,12 @@ from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from playmeter.functions.instants import HOUR, utc_day
-from playmeter.functions.sql import literal, named, one_of, switch
+from playmeter.functions.columns import any_of
+from playmeter.functions.instants import HOUR, moment, utc_day
 from playmeter.outcome import Outcome
-from playmeter.sources.answers import POLLED_SOURCES, PRICES, VIEWERS, with_verdict
+from playmeter.sources.answers import POLLED_SOURCES, PRICES, VIEWERS, payload_bytes, with_verdict
 from playmeter.sources.lake import Batch, Lake, Written
 from playmeter.sources.sinks import days_in, not_yet_stored
 from playmeter.sources.tables import API_CALLS, RAW_ARCHIVE, TableSpec
@@ -16,15 +17,13 @@ from playmeter.sources.tables import API_CALLS, RAW_ARCHIVE, TableSpec
 # How long answers are kept. Stream lists are by far the bulkiest; other sources stay for ever.
 RETENTION = {VIEWERS: 24 * HOUR, PRICES: 120 * HOUR}
 
-PAYLOAD_BYTES = "CAST(coalesce(octet_length(payload), 0) AS bigint)"
-
 
 def incoming_calls(lake: Lake, sources: Sequence[str], since: datetime | None = None) -> DataFrame:
     """The calls of some sources: all of them, or those collected from ``since`` on."""
+    of_sources = F.col("source").isin(*sources)
     if since is None:
-        return lake.read(API_CALLS).where(one_of("source", sources))
-    recent = lake.read_recent(API_CALLS, since).where(f"collected_at >= {literal(since)}")
-    return recent.where(one_of("source", sources))
+        return lake.read(API_CALLS).where(of_sources)
+    return lake.read_recent(API_CALLS, since).where(of_sources & (F.col("collected_at") >= moment(since)))
 
 
 def archive_calls(lake: Lake, calls: DataFrame, as_of: datetime, batch: Batch | None = None) -> Written:
@@ -35,10 +34,10 @@ def archive_calls(lake: Lake, calls: DataFrame, as_of: datetime, batch: Batch |
     archive = lake.table(RAW_ARCHIVE)
     fresh = with_verdict(not_yet_stored(archive, calls, order=["call_id"])).drop("cause")
     return archive.append(
-        fresh.select("*", *named(usable="reject_reason IS NULL", archived_at=literal(as_of))),
+        fresh.withColumns({"usable": F.isnull("reject_reason"), "archived_at": moment(as_of)}),
         batch,
-        usable="count_if(usable)",
-        rejected="count(reject_reason)",
+        usable=F.count_if("usable"),
+        rejected=F.count("reject_reason"),
     )
 
 
@@ -60,26 +59,23 @@ def archive_polls(lake: Lake, as_of: datetime, since: datetime | None = None) ->
 
 
 def apply_retention(
-    lake: Lake,
-    as_of: datetime,
-    retention: Mapping[str, timedelta] = RETENTION,
-    table: TableSpec = RAW_ARCHIVE,
+    lake: Lake, as_of: datetime, retention: Mapping[str, timedelta] = RETENTION, table: TableSpec = RAW_ARCHIVE
 ) -> Outcome:
     """Drop the calls older than their source's retention, and report what each day kept and freed.
 
     Only the days that hold expired calls are rewritten.
     """
-    limits = switch("source", {source: literal(as_of - kept) for source, kept in retention.items()})
-    expired = f"((collected_at < {limits}) IS TRUE)"
+    expired = any_of(
+        (F.col("source") == source) & (F.col("collected_at") < moment(as_of - kept))
+        for source, kept in retention.items()
+    )
     archive, calls = lake.table(table), lake.read(table)
     if days := days_in(calls.where(expired), table):
-        archive.replace(archive.read(days).where(f"NOT {expired}"), days)
-    report = calls.groupBy("source", *named(day=utc_day("collected_at"))).agg(
-        *named(
-            kept_rows=f"count_if(NOT {expired})",
-            expired_rows=f"count_if({expired})",
-            kept_bytes=f"sum(IF({expired}, 0, {PAYLOAD_BYTES}))",
-            freed_bytes=f"sum(IF({expired}, {PAYLOAD_BYTES}, 0))",
-        )
+        archive.replace(archive.read(days).where(~expired), days)
+    report = calls.groupBy("source", utc_day("collected_at").alias("day")).agg(
+        F.count_if(~expired).alias("kept_rows"),
+        F.count_if(expired).alias("expired_rows"),
+        F.sum(F.when(~expired, payload_bytes()).otherwise(0)).alias("kept_bytes"),
+        F.sum(F.when(expired, payload_bytes()).otherwise(0)).alias("freed_bytes"),
     )
     return Outcome(report, {"days_rewritten": len(days)})

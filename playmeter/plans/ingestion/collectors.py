@@ -9,8 +9,8 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
-from playmeter.functions.sql import named
 from playmeter.outcome import Outcome
 from playmeter.plans.ingestion.archive import archive_calls, incoming_calls
 from playmeter.plans.ingestion.readings import as_silver_rows, title_offers, title_players, title_viewers
@@ -21,8 +21,8 @@ from playmeter.sources.inline import inline_rows
 from playmeter.sources.journal import PLAYER_PRODUCER, PRICE_COLLECTOR, VIEWER_PRODUCER, journaled
 from playmeter.sources.lake import Lake, Written
 from playmeter.sources.messages import PLAYER_TOPIC, VIEWER_TOPIC, Topic, encode
-from playmeter.sources.sinks import not_yet_stored, rows_per_hour
-from playmeter.sources.tables import API_CALLS, GAME_MAPPING, PRICE_SNAPSHOTS, TableSpec
+from playmeter.sources.sinks import not_yet_stored, stretches_in
+from playmeter.sources.tables import GAME_MAPPING, PRICE_SNAPSHOTS, TableSpec
 
 REJECTED_OFFERS = TableSpec(
     "rejected_offers",
@@ -65,7 +65,7 @@ def publish_feed(
         _, run.records_in = in_parallel(lake.spark, lambda: archive_calls(lake, calls, as_of), calls.count)
         readings = feed.readings(calls, lake.read(GAME_MAPPING).where("is_active"))
         sent = Observation()
-        messages = encode(readings, feed.topic).observe(sent, *named(messages="count(*)"))
+        messages = encode(readings, feed.topic).observe(sent, F.count("*").alias("messages"))
         (broker or folder_broker(lake)).publish(feed.topic.name, messages)
         run.records_written = sent.get["messages"]
     counts = {"calls": run.records_in, "published": run.records_written}
@@ -94,15 +94,15 @@ def collect_prices(lake: Lake, as_of: datetime, since: datetime | None = None) -
     """
     with journaled(lake, PRICE_COLLECTOR) as run:
         calls = incoming_calls(lake, [PRICES], since)
-        _, calls_per_hour = in_parallel(
-            lake.spark, lambda: archive_calls(lake, calls, as_of), lambda: rows_per_hour(calls, API_CALLS)
+        _, polled = in_parallel(
+            lake.spark, lambda: archive_calls(lake, calls, as_of), lambda: stretches_in(calls, "collected_at")
         )
         offers = title_offers(calls, lake.read(GAME_MAPPING))
         snapshots, quarantine = lake.table(PRICE_SNAPSHOTS), lake.table(REJECTED_OFFERS)
         before = snapshots.read()
 
         def store_valid() -> Written:
-            fresh = not_yet_stored(snapshots, offers.where("reason IS NULL"), ["call_id"], calls_per_hour)
+            fresh = not_yet_stored(snapshots, offers.where("reason IS NULL"), ["call_id"], polled)
             return snapshots.append(as_silver_rows(fresh, PRICE_SNAPSHOTS, as_of))
 
         def store_rejected() -> Written:
@@ -110,6 +110,6 @@ def collect_prices(lake: Lake, as_of: datetime, since: datetime | None = None) -
             return quarantine.append(not_yet_stored(quarantine, rejects, ["reason"]))
 
         added, rejected = in_parallel(lake.spark, store_valid, store_rejected)
-        run.records_in, run.records_written = sum(calls_per_hour.values()), added.metrics["rows"]
-    rows = before.selectExpr("*", "false AS inserted").union(added.read().selectExpr("*", "true"))
+        run.records_in, run.records_written = sum(stretch.rows for stretch in polled), added.metrics["rows"]
+    rows = before.withColumn("inserted", F.lit(False)).unionByName(added.read().withColumn("inserted", F.lit(True)))
     return Outcome(rows, {"inserted": added.metrics["rows"], "quarantined": rejected.metrics["rows"]})

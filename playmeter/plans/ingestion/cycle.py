@@ -8,17 +8,17 @@ import logging
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from playmeter.functions.instants import MINUTE, rounded_minutes
-from playmeter.functions.sql import literal, named
+from playmeter.functions.instants import MINUTE, moment, rounded_minutes
 from playmeter.operators.checks import as_gate
 from playmeter.operators.keys import stacked
 from playmeter.outcome import Outcome
 from playmeter.plans.ingestion.collectors import FEEDS, Feed, folder_broker, publish_feed
 from playmeter.session import in_parallel
 from playmeter.sources.brokers import Broker
-from playmeter.sources.inline import settled
+from playmeter.sources.inline import inline_rows, settled
 from playmeter.sources.journal import CONSUMER, PLAYER_PRODUCER, all_runs, journaled, own_runs
 from playmeter.sources.lake import Lake
 from playmeter.streaming.consumer import Consumer
@@ -32,23 +32,21 @@ MUST_LEAVE_A_TRACE = (PLAYER_PRODUCER, CONSUMER)
 
 def exit_gate(players: DataFrame, viewers: DataFrame, runs: DataFrame, as_of: datetime) -> DataFrame:
     """Five checks: rows were written lately, they are fresh, and producer and consumer both ran."""
-    age = rounded_minutes("max(collected_at)", literal(as_of))
-    fresh = f"({age} <= {MAX_AGE_MINUTES}) IS TRUE"
 
-    def written_lately(events: DataFrame, name: str, passed: str) -> DataFrame:
-        return events.where(f"ingested_at >= {literal(as_of - LATELY)}").agg(
-            *named(check_name=literal(name), value="count(*)", titles="count(DISTINCT steam_appid)", passed=passed)
-        )
+    def check(name: str, rows: DataFrame, value: Column, passed: Column, *details: Column) -> DataFrame:
+        return rows.agg(F.lit(name).alias("check_name"), value.alias("value"), passed.alias("passed"), *details)
 
+    written, count, age = _lately("ingested_at", as_of), F.count("*"), _age_minutes(as_of)
+    titles = F.count_distinct("steam_appid").alias("titles")
     checks = stacked(
         [
-            written_lately(players, "player_rows", passed="count(*) > 0"),
-            written_lately(viewers, "viewer_rows", passed="true"),
-            players.agg(*named(check_name="'freshness'", value=age, passed=fresh)),
+            check("player_rows", players.where(written), count, count > 0, titles),
+            check("viewer_rows", viewers.where(written), count, F.lit(True), titles),
+            check("freshness", players, age, _is_fresh(age)),
             _traces(runs, as_of),
         ]
     )
-    return checks.selectExpr("check_name", "CAST(value AS decimal(18,1)) AS value", "titles", "top_status", "passed")
+    return checks.select("check_name", F.col("value").cast("decimal(18,1)"), "titles", "top_status", "passed")
 
 
 def check_ingestion(lake: Lake, as_of: datetime) -> Outcome:
@@ -89,24 +87,39 @@ def run_ingestion(lake: Lake, as_of: datetime, since: datetime | None = None, br
     return Outcome(report, failures=failures + [row.check_name for row in traces if not row.passed])
 
 
+def _lately(instant: str, as_of: datetime) -> Column:
+    return F.col(instant) >= moment(as_of - LATELY)
+
+
+def _age_minutes(as_of: datetime) -> Column:
+    return rounded_minutes(F.max("collected_at"), moment(as_of))
+
+
+def _is_fresh(age: Column) -> Column:
+    return age.isNotNull() & (age <= MAX_AGE_MINUTES)
+
+
 def _traces(runs: DataFrame, as_of: datetime) -> DataFrame:
     """A check per component that must have run. ``top_status`` is the alphabetically last one."""
-    return stacked(
-        runs.where(f"component = {literal(component)} AND started_at >= {literal(as_of - LATELY)}").agg(
-            *named(check_name=literal(component), value="count(*)", top_status="max(status)", passed="count(*) > 0")
-        )
-        for component in MUST_LEAVE_A_TRACE
+    expected = inline_rows(runs.sparkSession, [(name,) for name in MUST_LEAVE_A_TRACE], "component string")
+    started = runs.where(F.col("component").isin(*MUST_LEAVE_A_TRACE) & _lately("started_at", as_of))
+    return (
+        stacked([expected, started])
+        .groupBy(F.col("component").alias("check_name"))
+        .agg(F.count("started_at").alias("value"), F.max("status").alias("top_status"))
+        .withColumn("passed", F.col("value") > 0)
     )
 
 
 def _landed(lake: Lake, feed: Feed, counts: dict[str, int], as_of: datetime) -> DataFrame:
     """A feed's counters beside what its event table now holds."""
-    passed = "true" if feed.optional else f"(recent_rows > 0 AND age_minutes <= {MAX_AGE_MINUTES}) IS TRUE"
-    figures = named(
-        topic=literal(feed.topic.name),
-        **{name: f"{count}L" for name, count in counts.items()},
-        rows_after="count(*)",
-        recent_rows=f"count_if(ingested_at >= {literal(as_of - LATELY)})",
-        age_minutes=rounded_minutes("max(collected_at)", literal(as_of)),
+    events = lake.table(feed.topic.events).read()
+    recent_rows, age = F.count_if(_lately("ingested_at", as_of)), _age_minutes(as_of)
+    return events.agg(
+        F.lit(feed.topic.name).alias("topic"),
+        *(F.lit(count).cast("bigint").alias(name) for name, count in counts.items()),
+        F.count("*").alias("rows_after"),
+        recent_rows.alias("recent_rows"),
+        age.alias("age_minutes"),
+        (((recent_rows > 0) & _is_fresh(age)) | feed.optional).alias("passed"),
     )
-    return lake.table(feed.topic.events).read().agg(*figures).selectExpr("*", f"{passed} AS passed")

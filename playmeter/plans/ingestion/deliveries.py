@@ -1,17 +1,16 @@
 """Audits of the messages that the broker delivered: bad ones, repeats, and what is still pending."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmeter.functions.instants import HOUR, shifted, utc_day
-from playmeter.functions.sql import literal, named
 from playmeter.operators.keys import stacked
 from playmeter.operators.lookup import broadcast_if_small
 from playmeter.outcome import Outcome
 from playmeter.session import in_parallel
 from playmeter.sources.files import materialised
 from playmeter.sources.lake import Lake
-from playmeter.sources.messages import ON_KNOWN_TOPIC, PLAYER_TOPIC, VIEWER_TOPIC, decode
+from playmeter.sources.messages import PLAYER_TOPIC, TOPICS, VIEWER_TOPIC, decode, on_topic
 from playmeter.sources.tables import GAME_MAPPING, READING_KEY, TOPIC_MESSAGES, TableSpec
 
 BROKER_RETENTION = 168 * HOUR
@@ -27,7 +26,7 @@ GOOD_MESSAGES = TableSpec(
 
 def distinct_messages(deliveries: DataFrame) -> DataFrame:
     """Each message once, with its number of ``deliveries``. A redelivery is an exact copy."""
-    return deliveries.groupBy(*deliveries.columns).agg(*named(deliveries="count(*)"))
+    return deliveries.groupBy(*deliveries.columns).agg(F.count("*").alias("deliveries"))
 
 
 def sort_out_messages(lake: Lake) -> Outcome:
@@ -48,20 +47,18 @@ def sort_out_messages(lake: Lake) -> Outcome:
 def backlog(messages: DataFrame, players: DataFrame, viewers: DataFrame) -> DataFrame:
     """Per partition, the messages beyond the last stored offset and when the broker will drop them."""
     partition = ["topic", "kafka_partition"]
-    stored = _with_topic(players, viewers).groupBy(*partition).agg(*named(stored_offset="max(kafka_offset)"))
-    distinct = messages.where(ON_KNOWN_TOPIC).select(*partition, "kafka_offset", "published_at").distinct()
-    pending = "stored_offset IS NULL OR kafka_offset > stored_offset"
+    stored = _with_topic(players, viewers).groupBy(*partition).agg(F.max("kafka_offset").alias("stored_offset"))
+    distinct = messages.where(on_topic(*TOPICS)).select(*partition, "kafka_offset", "published_at").distinct()
+    pending = F.isnull("stored_offset") | (F.col("kafka_offset") > F.col("stored_offset"))
     return (
         distinct.join(broadcast_if_small(stored), partition, "left")
         .groupBy(*partition, "stored_offset")
         .agg(
-            *named(
-                end_offset="max(kafka_offset)",
-                pending=f"count_if({pending})",
-                oldest_pending_at=f"min(IF({pending}, published_at, NULL))",
-            )
+            F.max("kafka_offset").alias("end_offset"),
+            F.count_if(pending).alias("pending"),
+            F.min(F.when(pending, F.col("published_at"))).alias("oldest_pending_at"),
         )
-        .selectExpr("*", f"{shifted('oldest_pending_at', BROKER_RETENTION)} AS expires_at")
+        .withColumn("expires_at", shifted("oldest_pending_at", BROKER_RETENTION))
     )
 
 
@@ -71,32 +68,37 @@ def delivery_accounts(messages: DataFrame, mapping: DataFrame, players: DataFram
     Of the good messages about one reading only the earliest is new, and the day of that one is
     all that has to be known. So messages are counted per reading and day and never ordered.
     """
+
+    def messages_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("messages")).otherwise(0))
+
     reading = ["topic", *READING_KEY]
-    decoded = decode(distinct_messages(messages.where(ON_KNOWN_TOPIC)), mapping)
+    decoded = decode(distinct_messages(messages.where(on_topic(*TOPICS))), mapping)
     vetted = materialised(
-        decoded.select(*reading, "deliveries", *named(good="reason IS NULL", day=utc_day("published_at")))
+        decoded.select(*reading, "deliveries", F.isnull("reason").alias("good"), utc_day("published_at").alias("day"))
     )
-    counted = vetted.groupBy(*reading, "good", "day").agg(*named(deliveries="sum(deliveries)", messages="count(*)"))
-    earliest = vetted.where("good").selectExpr("min(collected_at)").scalar()
+    earliest = vetted.where("good").agg(F.min("collected_at")).scalar()
     stored = _with_topic(players, viewers).where(F.col("collected_at") >= earliest).select(*reading).distinct()
-    first_day = f"min(day) OVER (PARTITION BY {', '.join(reading)}, good)"
+    good = F.col("good")
+    unseen = good & F.isnull("stored")
+    inserted = F.count_if(unseen & (F.col("day") == F.col("first_day")))
     return (
-        counted.join(stored.selectExpr("*", "true AS stored"), reading, "left")
-        .selectExpr("*", "good AND stored IS NULL AS unseen", f"IF(day = {first_day}, 1, 0) AS firsts")
+        vetted.groupBy(*reading, "good", "day")
+        .agg(F.sum("deliveries").alias("deliveries"), F.count("*").alias("messages"))
+        .join(stored.withColumn("stored", F.lit(True)), reading, "left")
+        .withColumn("first_day", F.min("day").over(Window.partitionBy(*reading, "good")))
         .groupBy("topic", "day")
         .agg(
-            *named(
-                received="sum(deliveries)",
-                redelivered="sum(deliveries - messages)",
-                rejected="sum(IF(good, 0, messages))",
-                already_stored="sum(IF(good AND stored, messages, 0))",
-                resent="sum(IF(unseen, messages - firsts, 0))",
-                inserted="sum(IF(unseen, firsts, 0))",
-            )
+            F.sum("deliveries").alias("received"),
+            (F.sum("deliveries") - F.sum("messages")).alias("redelivered"),
+            messages_where(~good).alias("rejected"),
+            messages_where(good & F.col("stored")).alias("already_stored"),
+            (messages_where(unseen) - inserted).alias("resent"),
+            inserted.alias("inserted"),
         )
     )
 
 
 def _with_topic(players: DataFrame, viewers: DataFrame) -> DataFrame:
     events = {PLAYER_TOPIC.name: players, VIEWER_TOPIC.name: viewers}
-    return stacked(rows.selectExpr("*", f"{literal(topic)} AS topic") for topic, rows in events.items())
+    return stacked(rows.withColumn("topic", F.lit(topic)) for topic, rows in events.items())

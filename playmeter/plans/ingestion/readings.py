@@ -2,27 +2,38 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from playmeter.functions.sql import first_label, literal, named
+from playmeter.functions.columns import first_label
+from playmeter.functions.exact import quotient
+from playmeter.functions.instants import moment
 from playmeter.sources.answers import player_readings, price_readings, viewer_readings
 from playmeter.sources.tables import TableSpec
 
 MAX_COUNT = 2**31 - 1
 MAX_CENTS = 10**10 - 1
 
-_BY_APPID = "CAST(steam_appid AS string) AS identifier"
+
+def is_storable(count: str) -> Column:
+    """Whether a count of players or viewers is possible and fits its column."""
+    return F.col(count).between(0, MAX_COUNT)
+
+
+def with_identifier(titles: DataFrame) -> DataFrame:
+    """Add the ``identifier`` under which the store is asked about each title."""
+    return titles.withColumn("identifier", F.col("steam_appid").cast("string"))
 
 
 def title_players(calls: DataFrame, titles: DataFrame) -> DataFrame:
     """Each usable player answer with the title whose id it asked for."""
-    return player_readings(calls).join(titles.selectExpr("steam_appid", "unified_name", _BY_APPID), "identifier")
+    return player_readings(calls).join(with_identifier(titles.select("steam_appid", "unified_name")), "identifier")
 
 
 def title_viewers(calls: DataFrame, titles: DataFrame) -> DataFrame:
     """Each usable stream list, once for every title in its category."""
-    in_category = titles.selectExpr("steam_appid", "unified_name", "twitch_game_id", "twitch_game_id AS identifier")
-    return viewer_readings(calls).join(in_category, "identifier")
+    lists = viewer_readings(calls).withColumnRenamed("identifier", "twitch_game_id")
+    return lists.join(titles.select("steam_appid", "unified_name", "twitch_game_id"), "twitch_game_id")
 
 
 def title_offers(calls: DataFrame, titles: DataFrame) -> DataFrame:
@@ -31,20 +42,19 @@ def title_offers(calls: DataFrame, titles: DataFrame) -> DataFrame:
     A price that is negative or too large for its column is null.
     """
 
-    def in_units(cents: str) -> str:
-        return f"IF({cents} BETWEEN 0 AND {MAX_CENTS}, CAST({cents} * 0.01 AS decimal(10,2)), NULL)"
+    def in_units(cents: Column) -> Column:
+        return F.when(cents.between(0, MAX_CENTS), quotient(cents, 100, "decimal(10,2)"))
 
+    final, initial = F.col("final_cents"), F.col("initial_cents")
     reason = first_label(
         {
-            "negative_price": "least(final_cents, initial_cents) < 0",
-            "price_too_large": f"greatest(final_cents, initial_cents) > {MAX_CENTS}",
-            "discount_out_of_range": "discount_percent NOT BETWEEN 0 AND 100",
+            "negative_price": F.least(final, initial) < 0,
+            "price_too_large": F.greatest(final, initial) > MAX_CENTS,
+            "discount_out_of_range": ~F.col("discount_percent").between(0, 100),
         }
     )
-    offers = price_readings(calls).join(titles.selectExpr("steam_appid", _BY_APPID), "identifier")
-    return offers.select(
-        "*", *named(price_final=in_units("final_cents"), price_initial=in_units("initial_cents"), reason=reason)
-    )
+    offers = price_readings(calls).join(with_identifier(titles.select("steam_appid")), "identifier")
+    return offers.withColumns({"price_final": in_units(final), "price_initial": in_units(initial), "reason": reason})
 
 
 def as_silver_rows(readings: DataFrame, table: TableSpec, ingested_at: datetime) -> DataFrame:
@@ -53,8 +63,7 @@ def as_silver_rows(readings: DataFrame, table: TableSpec, ingested_at: datetime)
     The row's id, the table's first column, is a hash of its key. It is thus the same on every
     retry, and only a label: rows are always matched on the key itself.
     """
-    offered = readings.columns
-    columns = {name: name if name in offered else "NULL" for name in table.schema.names}
-    columns[table.schema.names[0]] = f"xxhash64({', '.join(table.key)})"
-    columns["ingested_at"] = literal(ingested_at)
-    return readings.select(*named(**columns))
+    names = table.schema.names
+    lacking = dict.fromkeys(set(names) - set(readings.columns), F.lit(None))
+    stamps = {names[0]: F.xxhash64(*table.key), "ingested_at": moment(ingested_at)}
+    return readings.withColumns({**lacking, **stamps}).select(*names)

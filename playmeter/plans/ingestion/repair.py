@@ -5,14 +5,14 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from playmeter.functions.sql import first_label, literal, named
 from playmeter.operators.keys import first_per_key, stacked
 from playmeter.operators.upsert import from_source, upsert
 from playmeter.outcome import Outcome
 from playmeter.plans.ingestion.archive import incoming_calls
-from playmeter.plans.ingestion.readings import MAX_COUNT, as_silver_rows, title_offers, title_players, title_viewers
+from playmeter.plans.ingestion.readings import as_silver_rows, is_storable, title_offers, title_players, title_viewers
 from playmeter.session import in_parallel
 from playmeter.sources.answers import PLAYERS, PRICES, VIEWERS
 from playmeter.sources.lake import Lake, Written
@@ -38,24 +38,24 @@ class Derivation:
     source: str
     table: TableSpec
     readings: Callable[[DataFrame, DataFrame], DataFrame]
-    storable: str
+    storable: Callable[[], Column]
     columns: tuple[str, ...]
 
 
 DERIVATIONS = (
-    Derivation(PLAYERS, PLAYER_EVENTS, title_players, f"player_count BETWEEN 0 AND {MAX_COUNT}", ("player_count",)),
+    Derivation(PLAYERS, PLAYER_EVENTS, title_players, lambda: is_storable("player_count"), ("player_count",)),
     Derivation(
         VIEWERS,
         VIEWER_EVENTS,
         title_viewers,
-        f"viewer_count BETWEEN 0 AND {MAX_COUNT}",
+        lambda: is_storable("viewer_count"),
         ("viewer_count", "stream_count", "twitch_game_id"),
     ),
     Derivation(
         PRICES,
         PRICE_SNAPSHOTS,
         title_offers,
-        "price_final IS NOT NULL AND discount_percent BETWEEN 0 AND 100",
+        lambda: F.isnotnull("price_final") & F.col("discount_percent").between(0, 100),
         ("price_final", "price_initial", "discount_percent", "currency"),
     ),
 )
@@ -67,12 +67,12 @@ _COMPARISON = """source string, steam_appid bigint, collected_at timestamp, reco
 def compare(derivation: Derivation, calls: DataFrame, mapping: DataFrame, stored: DataFrame) -> DataFrame:
     """Each recomputed reading beside the stored figure, with the ``outcome`` of comparing them."""
     figure = derivation.columns[0]
-    readings = derivation.readings(calls, mapping).where(derivation.storable)
+    readings = derivation.readings(calls, mapping).where(derivation.storable())
     recomputed = first_per_key(readings.select(*READING_KEY, "call_id", *derivation.columns), READING_KEY, ["call_id"])
-    held = stored.groupBy(*READING_KEY).agg(*named(stored=f"min({figure})"))
-    outcome = first_label({"missing": "stored IS NULL", "match": f"stored = {figure}"}, otherwise="differs")
-    return recomputed.join(held, list(READING_KEY), "left").select(
-        "*", *named(source=literal(derivation.source), recomputed=figure, outcome=outcome)
+    held = stored.groupBy(*READING_KEY).agg(F.min(figure).alias("stored"))
+    outcome = F.when(F.isnull("stored"), "missing").when(F.col("stored") == F.col(figure), "match").otherwise("differs")
+    return recomputed.join(held, list(READING_KEY), "left").withColumns(
+        {"source": F.lit(derivation.source), "recomputed": F.col(figure), "outcome": outcome}
     )
 
 
@@ -93,8 +93,8 @@ def _repair(lake: Lake, derivation: Derivation, as_of: datetime, since: datetime
     calls = incoming_calls(lake, [derivation.source], since)
     compared = lake.table(TableSpec(f"{derivation.table.name}_comparison", _COMPARISON)).replace(
         compare(derivation, calls, lake.read(GAME_MAPPING), table.read(days_in(calls, API_CALLS))),
-        missing="count_if(outcome = 'missing')",
-        differs="count_if(outcome = 'differs')",
+        missing=F.count_if(F.col("outcome") == "missing"),
+        differs=F.count_if(F.col("outcome") == "differs"),
     )
     wrong = compared.read().where("outcome != 'match'")
     if days := days_in(wrong, derivation.table):

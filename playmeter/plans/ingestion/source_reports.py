@@ -3,45 +3,42 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playmeter.functions.exact import percent
-from playmeter.functions.instants import utc_day
-from playmeter.functions.sql import literal, named, one_of
+from playmeter.functions.instants import moment, utc_day
 from playmeter.operators.lookup import join_salted
-from playmeter.plans.ingestion.archive import PAYLOAD_BYTES
 from playmeter.settings import RECENT
-from playmeter.sources.answers import POLLED_SOURCES, player_answers, with_verdict
+from playmeter.sources.answers import POLLED_SOURCES, payload_bytes, player_answers, with_verdict
 from playmeter.sources.tables import RAW_ARCHIVE
 
 MIN_REFUSALS = 3
+DAYS_PER_YEAR = 365
 BYTES_PER_MIB = 1 << 20
 
 
 def usable_share(calls: DataFrame, as_of: datetime) -> DataFrame:
     """Per polled source, how many of its recent polls were usable. A retried poll counts once."""
-    recent = calls.where(f"{one_of('source', POLLED_SOURCES)} AND collected_at >= {literal(as_of - RECENT)}")
-    polls = with_verdict(recent).groupBy(*RAW_ARCHIVE.key).agg(*named(good="min_by(cause IS NULL, call_id)"))
+    recent = _polls(calls).where(F.col("collected_at") >= moment(as_of - RECENT))
+    polls = with_verdict(recent).groupBy(*RAW_ARCHIVE.key).agg(F.min_by(F.isnull("cause"), "call_id").alias("good"))
+    total, usable = F.count("*"), F.count_if("good")
     return polls.groupBy("source").agg(
-        *named(
-            calls="count(*)",
-            usable="count_if(good)",
-            rejects="count_if(NOT good)",
-            usable_pct=percent("count_if(good)", "count(*)", "decimal(4,1)"),
-            last_call_at="max(collected_at)",
-        )
+        total.alias("calls"),
+        usable.alias("usable"),
+        (total - usable).alias("rejects"),
+        percent(usable, total, "decimal(4,1)").alias("usable_pct"),
+        F.max("collected_at").alias("last_call_at"),
     )
 
 
 def rejects_by_cause(calls: DataFrame) -> DataFrame:
     """The unusable calls of the polled sources, retries included, by source, day and cause."""
-    rejects = with_verdict(calls.where(one_of("source", POLLED_SOURCES))).where("cause IS NOT NULL")
-    return rejects.groupBy("source", *named(day=utc_day("collected_at")), "cause").agg(
-        *named(
-            calls="count(*)",
-            identifiers="count(DISTINCT identifier)",
-            first_at="min(collected_at)",
-            last_at="max(collected_at)",
-        )
+    rejects = with_verdict(_polls(calls)).where("cause IS NOT NULL")
+    return rejects.groupBy("source", utc_day("collected_at").alias("day"), "cause").agg(
+        F.count("*").alias("calls"),
+        F.count_distinct("identifier").alias("identifiers"),
+        F.min("collected_at").alias("first_at"),
+        F.max("collected_at").alias("last_at"),
     )
 
 
@@ -52,36 +49,39 @@ def persistent_refusals(calls: DataFrame, min_refusals: int = MIN_REFUSALS) -> D
     without ordering any identifier's answers.
     """
     polls = player_answers(calls).groupBy("identifier", "collected_at")
-    answers = polls.agg(*named(refused="min_by(refused, call_id)"))
-    last_good = answers.groupBy("identifier").agg(*named(last_good_at="max(IF(refused, NULL, collected_at))"))
+    answers = polls.agg(F.min_by("refused", "call_id").alias("refused"))
+    answered_at = F.when(~F.col("refused"), F.col("collected_at"))
+    last_good = answers.groupBy("identifier").agg(F.max(answered_at).alias("last_good_at"))
     return (
         join_salted(answers.where("refused"), last_good, ["identifier"], spread_by="collected_at")
         .where("last_good_at IS NULL OR collected_at > last_good_at")
         .groupBy("identifier")
         .agg(
-            *named(
-                refusals="count(*)",
-                refused_since="min(collected_at)",
-                last_refused_at="max(collected_at)",
-                last_good_at="max(last_good_at)",
-            )
+            F.count("*").alias("refusals"),
+            F.min("collected_at").alias("refused_since"),
+            F.max("collected_at").alias("last_refused_at"),
+            F.max("last_good_at").alias("last_good_at"),
         )
-        .where(f"refusals >= {min_refusals}")
+        .where(F.col("refusals") >= min_refusals)
     )
 
 
 def yearly_volume(calls: DataFrame) -> DataFrame:
     """Each source's payload sizes, and the volume that its daily average would reach in a year."""
-    daily = calls.groupBy("source", *named(day=utc_day("collected_at"))).agg(
-        *named(rows="count(*)", bytes=f"sum({PAYLOAD_BYTES})", largest=f"max({PAYLOAD_BYTES})")
+    size = payload_bytes()
+    daily = calls.groupBy("source", utc_day("collected_at")).agg(
+        F.count("*").alias("rows"), F.sum(size).alias("bytes"), F.max(size).alias("largest")
     )
+    rows, days, volume = F.sum("rows"), F.count("*"), F.sum("bytes")
     return daily.groupBy("source").agg(
-        *named(
-            calls="sum(rows)",
-            days="count(*)",
-            payload_bytes="sum(bytes)",
-            max_payload_bytes="max(largest)",
-            mean_payload_bytes="sum(bytes) / sum(rows)",
-            mib_per_year=f"sum(bytes) / count(*) * 365 / {BYTES_PER_MIB}",
-        )
+        rows.alias("calls"),
+        days.alias("days"),
+        volume.alias("payload_bytes"),
+        F.max("largest").alias("max_payload_bytes"),
+        (volume / rows).alias("mean_payload_bytes"),
+        (volume / days * DAYS_PER_YEAR / BYTES_PER_MIB).alias("mib_per_year"),
     )
+
+
+def _polls(calls: DataFrame) -> DataFrame:
+    return calls.where(F.col("source").isin(*POLLED_SOURCES))

@@ -3,14 +3,14 @@
 All windows here run over one title's daily rows, so they hold at most one row per calendar day.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
-from playmeter.functions.exact import mean, percent, quotient
+from playmeter.functions.exact import mean_over, percent, quotient
 from playmeter.functions.instants import utc_day
-from playmeter.functions.sql import named
 from playmeter.operators.keys import first_per_key
 from playmeter.plans.warehouse.daily import TITLE_DAY, played_days, title_days
-from playmeter.sources.answers import viewer_readings
+from playmeter.sources.answers import stream_languages, viewer_readings
 
 BASELINE_DAYS = 7
 MIN_BASELINE_DAYS = 3
@@ -21,74 +21,96 @@ LAGS = range(4)
 MIN_PAIRS = 7
 
 
-def calendar_window(first: int, last: int) -> str:
+def calendar_window(first: int, last: int) -> WindowSpec:
     """The window of a title's rows from ``first`` to ``last`` calendar days after the current one."""
-    return f"OVER (PARTITION BY steam_appid ORDER BY day RANGE BETWEEN {first} FOLLOWING AND {last} FOLLOWING)"
+    return Window.partitionBy("steam_appid").orderBy(F.unix_date("day")).rangeBetween(first, last)
 
 
-def days_later(column: str, days: int) -> str:
+def days_later(column: str, days: int) -> Column:
     """A title's value exactly that many calendar days later; null if it has no row for that day."""
-    return f"max({column}) {calendar_window(days, days)}"
+    return F.max(column).over(calendar_window(days, days))
 
 
 def watching_ratio(players: DataFrame, viewers: DataFrame) -> DataFrame:
     """Mean viewers per mean player for each played title-day; null without audience or players."""
-    return played_days(players, viewers).select(
-        *TITLE_DAY,
-        "avg_player_count",
-        "avg_viewer_count",
-        *named(viewers_per_player=quotient("avg_viewer_count", "avg_player_count", "decimal(16,2)")),
-    )
+    playing, watching = F.col("avg_player_count"), F.col("avg_viewer_count")
+    ratio = quotient(watching, playing, "decimal(16,2)")
+    return played_days(players, viewers).select(*TITLE_DAY, playing, watching, ratio.alias("viewers_per_player"))
 
 
 def spikes(players: DataFrame, viewers: DataFrame) -> DataFrame:
     """The title-days whose audience is far above the week before, with the players then and next day."""
-    week_before = calendar_window(-BASELINE_DAYS, -1)
-    days = title_days(players, viewers).select(
-        *TITLE_DAY,
-        "avg_viewer_count",
-        *named(
-            baseline=mean("avg_viewer_count", week_before),
-            baseline_days=f"CAST(count(avg_viewer_count) {week_before} AS int)",
-            players_that_day="avg_player_count",
-            players_next_day=days_later("avg_player_count", 1),
-        ),
-    )
-    return days.where(
-        f"""baseline_days >= {MIN_BASELINE_DAYS} AND avg_viewer_count >= {MIN_SPIKE_VIEWERS}
-        AND avg_viewer_count > {SPIKE_FACTOR} * baseline"""
+    watching, week_before = F.col("avg_viewer_count"), calendar_window(-BASELINE_DAYS, -1)
+    return (
+        title_days(players, viewers)
+        .select(
+            *TITLE_DAY,
+            watching,
+            mean_over(watching, week_before).alias("baseline"),
+            F.count(watching).over(week_before).cast("int").alias("baseline_days"),
+            F.col("avg_player_count").alias("players_that_day"),
+            days_later("avg_player_count", 1).alias("players_next_day"),
+        )
+        .where(F.col("baseline_days") >= MIN_BASELINE_DAYS)
+        .where((watching >= MIN_SPIKE_VIEWERS) & (watching > SPIKE_FACTOR * F.col("baseline")))
     )
 
 
 def lead_correlation(players: DataFrame, viewers: DataFrame) -> DataFrame:
     """Per title and delay, the Pearson correlation of its audience with its players that many days later."""
-    later = ", ".join(days_later("avg_player_count", lag) for lag in LAGS)
-    pairs = (
-        title_days(players, viewers)
-        .selectExpr("steam_appid", "avg_viewer_count AS watching", f"array({later}) AS later")
-        .selectExpr("steam_appid", "watching", "posexplode(later) AS (lag_days, playing)")
-        .where("watching IS NOT NULL AND playing IS NOT NULL")
-    )
+    watching, playing = F.col("avg_viewer_count"), F.col("playing")
     # Comparing the exact extremes tells a constant series from one whose variance is merely tiny.
-    both_vary = "min(watching) < max(watching) AND min(playing) < max(playing)"
-    pearson = "try_divide(covar_pop(watching, playing), stddev_pop(watching) * stddev_pop(playing))"
+    both_vary = (F.min(watching) < F.max(watching)) & (F.min(playing) < F.max(playing))
+    pearson = F.try_divide(F.covar_pop(watching, playing), F.stddev_pop(watching) * F.stddev_pop(playing))
     return (
-        pairs.groupBy("steam_appid", "lag_days")
-        .agg(*named(pairs="count(*)", correlation=f"IF({both_vary}, {pearson}, NULL)"))
-        .where(f"pairs >= {MIN_PAIRS}")
+        title_days(players, viewers)
+        .withColumn("later", F.array(*(days_later("avg_player_count", lag) for lag in LAGS)))
+        .select("steam_appid", watching, F.posexplode("later").alias("lag_days", "playing"))
+        .dropna()
+        .groupBy("steam_appid", "lag_days")
+        .agg(F.count("*").alias("pairs"), F.when(both_vary, pearson).alias("correlation"))
+        .where(F.col("pairs") >= MIN_PAIRS)
     )
 
 
 def concentration(calls: DataFrame) -> DataFrame:
     """Per category and day, the share of its audience on its largest stream, and the truncated lists."""
-    answers = first_per_key(viewer_readings(calls).drop("received_at"), ["identifier", "collected_at"], ["call_id"])
-    return answers.groupBy(*named(twitch_game_id="identifier", day=utc_day("collected_at"))).agg(
-        *named(
-            answers="count(*)",
-            truncated_answers="count_if(truncated)",
-            streams="sum(stream_count)",
-            viewers="sum(viewer_count)",
-            top_stream_viewers="sum(top_stream_viewers)",
-            top_stream_pct=percent("sum(top_stream_viewers)", "sum(viewer_count)"),
+    viewers, on_top_stream = F.sum("viewer_count"), F.sum("top_stream_viewers")
+    return (
+        _first_answers(viewer_readings(calls))
+        .groupBy("twitch_game_id", utc_day("collected_at").alias("day"))
+        .agg(
+            F.count("*").alias("answers"),
+            F.count_if("truncated").alias("truncated_answers"),
+            F.sum("stream_count").alias("streams"),
+            viewers.alias("viewers"),
+            on_top_stream.alias("top_stream_viewers"),
+            percent(on_top_stream, viewers).alias("top_stream_pct"),
         )
     )
+
+
+def language_mix(calls: DataFrame) -> DataFrame:
+    """Per category, the language in which it is most watched, and that language's share of its audience.
+
+    A tie goes to the language that sorts first. Streams that name no language count only in the total.
+    """
+    by_language = (
+        _first_answers(stream_languages(calls))
+        .select("twitch_game_id", F.inline("streams"))
+        .groupBy("twitch_game_id", "language")
+        .agg(F.zeroifnull(F.sum("viewer_count")).alias("watching"))
+    )
+    leader = F.min(F.when(F.isnotnull("language"), F.struct(-F.col("watching"), "language", "watching")))
+    return by_language.groupBy("twitch_game_id").agg(
+        F.count("language").alias("languages"),
+        F.sum("watching").alias("viewers"),
+        leader["language"].alias("top_language"),
+        percent(leader["watching"], F.sum("watching")).alias("top_language_pct"),
+    )
+
+
+def _first_answers(answers: DataFrame) -> DataFrame:
+    """One answer per category and poll, so that a retry does not count twice."""
+    firsts = first_per_key(answers.drop("received_at"), ["identifier", "collected_at"], ["call_id"])
+    return firsts.withColumnRenamed("identifier", "twitch_game_id")

@@ -1,9 +1,9 @@
 """Discounts: when they ran, and what they did to the number of players."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playmeter.functions.instants import HOUR
-from playmeter.functions.sql import named
 from playmeter.operators.timeline import join_as_of, with_neighbour
 from playmeter.plans.warehouse.daily import TITLE_DAY, with_day
 
@@ -17,21 +17,19 @@ def discount_periods(snapshots: DataFrame) -> DataFrame:
     Snapshots are grouped by the last regular one before them. A group then holds exactly one
     run and the regular snapshot that ended it.
     """
-    marked = snapshots.selectExpr("*", "discount_percent > 0 AS on_sale")
-    regular = "IF(on_sale, NULL, struct(snapshot_id, price_final))"
+    on_sale, seen_at = F.col("discount_percent") > 0, F.col("collected_at")
+    regular = F.when(~on_sale, F.struct("snapshot_id", "price_final"))
     return (
-        with_neighbour(marked, "steam_appid", "collected_at", "snapshot_id", regular, "last_regular")
+        with_neighbour(snapshots, "steam_appid", "collected_at", "snapshot_id", regular, "last_regular")
         .groupBy("steam_appid", "last_regular")
         .agg(
-            *named(
-                started_at="min(IF(on_sale, collected_at, NULL))",
-                last_seen_at="max(IF(on_sale, collected_at, NULL))",
-                ended_at="min(IF(on_sale, NULL, collected_at))",
-                snapshots="count_if(on_sale)",
-                max_discount_percent="max(discount_percent)",
-                lowest_price="min(IF(on_sale, price_final, NULL))",
-                price_before="last_regular.price_final",
-            )
+            F.min(F.when(on_sale, seen_at)).alias("started_at"),
+            F.max(F.when(on_sale, seen_at)).alias("last_seen_at"),
+            F.min(F.when(~on_sale, seen_at)).alias("ended_at"),
+            F.count_if(on_sale).alias("snapshots"),
+            F.max("discount_percent").alias("max_discount_percent"),
+            F.min(F.when(on_sale, F.col("price_final"))).alias("lowest_price"),
+            F.col("last_regular.price_final").alias("price_before"),
         )
         .where("snapshots > 0")
         .drop("last_regular")
@@ -42,24 +40,23 @@ def discount_effect(players: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Per title, its mean players under discount and at full price, by the price in force at each reading."""
     priced = join_as_of(
         players.select("steam_appid", "collected_at", "player_count"),
-        snapshots.selectExpr("steam_appid", "collected_at", "snapshot_id", "discount_percent > 0 AS on_sale"),
+        snapshots.select("steam_appid", "collected_at", "snapshot_id", "discount_percent"),
         key="steam_appid",
         instant="collected_at",
         tie_break="snapshot_id",
         max_age=PRICE_VALID_FOR,
     )
+    on_sale, playing = F.col("discount_percent") > 0, F.col("player_count")
     return (
         priced.groupBy("steam_appid")
         .agg(
-            *named(
-                discounted_events="count_if(on_sale)",
-                regular_events="count_if(NOT on_sale)",
-                unpriced_events="count_if(on_sale IS NULL)",
-                discounted_avg="avg(IF(on_sale, player_count, NULL))",
-                regular_avg="avg(IF(NOT on_sale, player_count, NULL))",
-            )
+            F.count_if(on_sale).alias("discounted_events"),
+            F.count_if(~on_sale).alias("regular_events"),
+            F.count_if(on_sale.isNull()).alias("unpriced_events"),
+            F.avg(F.when(on_sale, playing)).alias("discounted_avg"),
+            F.avg(F.when(~on_sale, playing)).alias("regular_avg"),
         )
-        .selectExpr("*", "try_divide(discounted_avg, regular_avg) AS uplift")
+        .withColumn("uplift", F.try_divide("discounted_avg", "regular_avg"))
     )
 
 
@@ -69,22 +66,24 @@ def discount_response(players: DataFrame, snapshots: DataFrame, mapping: DataFra
     Giving each title its own intercept is the same as centring its observations, so the slope is
     the titles' summed co-moments over their summed moments and no matrix has to be built.
     """
-    played = with_day(players).groupBy(*TITLE_DAY).agg(*named(y="log1p(greatest(avg(player_count), 0))"))
-    offered = with_day(snapshots).groupBy(*TITLE_DAY).agg(*named(x="max(discount_percent) / 100"))
-    moments = (
+    log_players = F.log1p(F.greatest(F.avg("player_count"), F.lit(0)))
+    played = with_day(players).groupBy(*TITLE_DAY).agg(log_players.alias("log_players"))
+    offered = with_day(snapshots).groupBy(*TITLE_DAY).agg((F.max("discount_percent") / 100).alias("depth"))
+    days, depth_varies = F.count("*"), F.min("depth") < F.max("depth")
+    return (
         played.join(offered, TITLE_DAY)
         .groupBy("steam_appid")
         .agg(
-            *named(
-                days="count(*)",
-                xy="IF(min(x) < max(x), covar_pop(x, y) * count(*), NULL)",
-                xx="IF(min(x) < max(x), var_pop(x) * count(*), NULL)",
-            )
+            days.alias("days"),
+            F.when(depth_varies, F.covar_pop("depth", "log_players") * days).alias("co_moment"),
+            F.when(depth_varies, F.var_pop("depth") * days).alias("moment"),
         )
-    )
-    return (
-        moments.join(mapping, "steam_appid")
+        .join(mapping, "steam_appid")
         .groupBy("genre")
-        .agg(*named(titles="count(*)", observations="sum(days)", slope="try_divide(sum(xy), sum(xx))"))
-        .selectExpr("*", "exp(slope / 2) AS half_price_factor")
+        .agg(
+            F.count("*").alias("titles"),
+            F.sum("days").alias("observations"),
+            F.try_divide(F.sum("co_moment"), F.sum("moment")).alias("slope"),
+        )
+        .withColumn("half_price_factor", F.exp(F.col("slope") / 2))
     )

@@ -3,13 +3,13 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from playmeter.functions.instants import SECOND, micros
-from playmeter.functions.sql import named, one_of
 from playmeter.operators.keys import stacked
 from playmeter.outcome import Outcome
-from playmeter.plans.supervision.indicators import LATENCY
+from playmeter.plans.supervision.indicators import event_latency
 from playmeter.plans.warehouse.daily import with_day
 from playmeter.sources.answers import broadcaster_sightings
 from playmeter.sources.lake import Lake
@@ -30,34 +30,35 @@ def latency_quantiles(players: DataFrame, viewers: DataFrame) -> DataFrame:
     """Per feed and day, the number of events and estimated ``QUANTILES`` of their latency in seconds."""
     feeds = {"players": players, "viewers": viewers}
     latencies = stacked(
-        with_day(events).selectExpr(f"'{feed}' AS feed", "day", f"{LATENCY} / {micros(SECOND)} AS seconds")
+        with_day(events).select(F.lit(feed).alias("feed"), "day", (event_latency() / micros(SECOND)).alias("seconds"))
         for feed, events in feeds.items()
     )
-    estimate = f"approx_percentile(seconds, array{tuple(QUANTILES.values())}, {QUANTILE_ACCURACY})"
-    return (
-        latencies.groupBy("feed", "day")
-        .agg(*named(events="count(*)", estimates=estimate))
-        .selectExpr("feed", "day", "events", *(f"estimates[{i}] AS {name}" for i, name in enumerate(QUANTILES)))
+    estimates = F.percentile_approx("seconds", list(QUANTILES.values()), QUANTILE_ACCURACY)
+    return latencies.groupBy("feed", "day").agg(
+        F.count("*").alias("events"), *(estimates[place].alias(name) for place, name in enumerate(QUANTILES))
     )
 
 
 def daily_title_sketches(players: DataFrame) -> DataFrame:
     """Per day, the number of events and a mergeable sketch of their distinct titles."""
-    sketch = f"hll_sketch_agg(steam_appid, {SKETCH_PRECISION})"
-    return with_day(players).groupBy("day").agg(*named(events="count(*)", titles=sketch))
+    sketch = F.hll_sketch_agg("steam_appid", SKETCH_PRECISION)
+    return with_day(players).groupBy("day").agg(F.count("*").alias("events"), sketch.alias("titles"))
 
 
 def titles_seen(sketches: DataFrame) -> DataFrame:
     """Estimated distinct titles of each day, its trailing week and all days so far, from one row per day."""
 
-    def merged(since: str) -> str:
-        window = f"ORDER BY day RANGE BETWEEN {since} PRECEDING AND CURRENT ROW"
-        return f"hll_sketch_estimate(hll_union_agg(titles) OVER ({window}))"
+    def merged(first_day: int) -> Column:
+        span = Window.orderBy(F.unix_date("day")).rangeBetween(first_day, Window.currentRow)
+        return F.hll_sketch_estimate(F.hll_union_agg("titles").over(span))
 
-    estimates = named(
-        titles_day="hll_sketch_estimate(titles)", titles_week=merged("6"), titles_to_date=merged("UNBOUNDED")
+    return sketches.select(
+        "day",
+        "events",
+        F.hll_sketch_estimate("titles").alias("titles_day"),
+        merged(-6).alias("titles_week"),
+        merged(Window.unboundedPreceding).alias("titles_to_date"),
     )
-    return sketches.select("day", "events", *estimates)
 
 
 def sketch_titles(lake: Lake, days: Sequence[date] | None = None) -> Outcome:
@@ -65,7 +66,7 @@ def sketch_titles(lake: Lake, days: Sequence[date] | None = None) -> Outcome:
     table = lake.table(TITLE_SKETCHES)
     sketches = daily_title_sketches(lake.read(PLAYER_EVENTS, days))
     if days is not None:
-        sketches = sketches.unionByName(table.read().where(f"NOT {one_of('day', days)}"))
+        sketches = sketches.unionByName(table.read().where(~F.col("day").isin(list(days))))
     written = table.replace(sketches)
     return Outcome(titles_seen(written.read()), written.metrics)
 
@@ -73,6 +74,6 @@ def sketch_titles(lake: Lake, days: Sequence[date] | None = None) -> Outcome:
 def broadcasters_per_category(calls: DataFrame) -> DataFrame:
     """Per stream category, how often a channel was seen live and an estimate of how many channels that is."""
     # Hashing first makes an empty id count too; the sketch would skip it.
-    channels = f"hll_sketch_estimate(hll_sketch_agg(xxhash64(user_id), {SKETCH_PRECISION}))"
-    sightings = broadcaster_sightings(calls).groupBy(*named(twitch_game_id="identifier"))
-    return sightings.agg(*named(sightings="count(*)", broadcasters=channels))
+    channels = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("user_id"), SKETCH_PRECISION))
+    sightings = broadcaster_sightings(calls).groupBy(F.col("identifier").alias("twitch_game_id"))
+    return sightings.agg(F.count("*").alias("sightings"), channels.alias("broadcasters"))

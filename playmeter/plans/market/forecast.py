@@ -8,11 +8,11 @@ import logging
 import uuid
 from datetime import date
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from playmeter.functions.sql import literal, named
 from playmeter.outcome import Outcome
 from playmeter.plans.ingestion.readings import MAX_COUNT
 from playmeter.plans.market.audience import calendar_window, days_later
@@ -26,36 +26,27 @@ log = logging.getLogger(__name__)
 FORECASTS = TableSpec(
     "player_forecasts", "steam_appid bigint, day date, actual decimal(12,2), previous decimal(12,2), predicted double"
 )
+OUTLOOK = TableSpec(
+    "player_outlook", "steam_appid bigint, day date, previous decimal(12,2), predicted double", dated_by="day"
+)
 
 LEVEL_DAYS = 28
 RIDGE_PENALTY = 1e-3
 
-_SO_FAR = calendar_window(1 - LEVEL_DAYS, 0)
-
-# What is known on the eve of the predicted day. An unknown departure counts as none.
-FEATURES = {
-    "players_above_level": f"players - avg(players) {_SO_FAR}",
-    "players_change": f"players - {days_later('players', -1)}",
-    "same_weekday_above_level": f"{days_later('players', -6)} - avg(players) {_SO_FAR}",
-    "viewers_above_level": f"viewers - avg(viewers) {_SO_FAR}",
-    "viewers_change": f"viewers - {days_later('viewers', -1)}",
-    **{f"weekday_{number}": f"IF(weekday(day) = {number}, 1, 0)" for number in range(1, 7)},
-}
-
 
 def examples(players: DataFrame, viewers: DataFrame) -> DataFrame:
-    """One row per title and pair of consecutive played days, with features from before the second."""
-    days = title_days(players, viewers).select(
-        "*", *named(players=_log("avg_player_count"), viewers=_log("avg_viewer_count"))
-    )
-    eves = days.select(
-        "steam_appid",
-        "day",
-        *named(actual=days_later("avg_player_count", 1), previous="avg_player_count"),
-        *named(**{name: f"CAST(coalesce({sql}, 0) AS double)" for name, sql in FEATURES.items()}),
-    )
-    return eves.where("actual IS NOT NULL AND previous IS NOT NULL").selectExpr(
-        "* EXCEPT (day)", "day + 1 AS day", f"{_log('actual')} - {_log('previous')} AS change"
+    """One row for the ``day`` after each played title-day, with what was ``known`` on its eve.
+
+    ``actual`` and the ``change`` in log players are null if that day has no readings, or none yet.
+    """
+    return (
+        title_days(players, viewers)
+        .withColumns({"players": _log("avg_player_count"), "viewers": _log("avg_viewer_count")})
+        .withColumns({"actual": days_later("avg_player_count", 1), "known": _known_on_the_eve()})
+        .withColumnRenamed("avg_player_count", "previous")
+        .where("previous IS NOT NULL")
+        .select("steam_appid", F.date_add("day", 1).alias("day"), "actual", "previous", "known")
+        .withColumn("change", _log("actual") - _log("previous"))
     )
 
 
@@ -66,9 +57,10 @@ def train(past: DataFrame) -> LinearRegressionModel:
 
 def predict(model: LinearRegressionModel | None, cases: DataFrame) -> DataFrame:
     """The ``predicted`` players of each example. Without a model, nothing is expected to change."""
-    scored = model.transform(_assembled(cases)) if model else cases.selectExpr("*", "0D AS prediction")
-    predicted = f"least(greatest(expm1({_log('previous')} + prediction), 0), {MAX_COUNT})"
-    return scored.select("steam_appid", "day", "actual", "previous", *named(predicted=predicted))
+    scored = model.transform(_assembled(cases)) if model else cases.withColumn("prediction", F.lit(0.0))
+    players = F.expm1(_log("previous") + F.col("prediction"))
+    predicted = F.least(F.greatest(players, F.lit(0)), F.lit(MAX_COUNT))
+    return scored.select("steam_appid", "day", "actual", "previous", predicted.alias("predicted"))
 
 
 def forecast_players(lake: Lake, first_day: date, model_dir: str | None = None) -> Outcome:
@@ -77,14 +69,10 @@ def forecast_players(lake: Lake, first_day: date, model_dir: str | None = None)
     The counts are the root mean square errors, in log players, of the model and of expecting no
     change. ``model_dir`` must not exist yet; by default it is a new folder under ``models``.
     """
-    cases = materialised(examples(lake.read(PLAYER_EVENTS), lake.table(VIEWER_EVENTS).read()))
-    past, model = cases.where(f"day < {literal(first_day)}"), None
-    if not past.where("change != 0").isEmpty():
-        folder = model_dir or f"{lake.root}/models/player_forecast/{uuid.uuid4().hex}"
-        train(past).save(folder)
-        model = LinearRegressionModel.load(folder)
+    cases = _examples_of(lake).where("actual IS NOT NULL")
+    model = _saved_model(lake, cases.where(F.col("day") < first_day), model_dir)
     written = lake.table(FORECASTS).replace(
-        predict(model, cases.where(f"day >= {literal(first_day)}")),
+        predict(model, cases.where(F.col("day") >= first_day)),
         model_error=_error("predicted"),
         baseline_error=_error("previous"),
     )
@@ -92,13 +80,50 @@ def forecast_players(lake: Lake, first_day: date, model_dir: str | None = None)
     return Outcome(written.read(), written.metrics)
 
 
+def forecast_day(lake: Lake, day: date, model_dir: str | None = None) -> Outcome:
+    """Predict a day that has yet to come for every title played on its eve, learning from all days before."""
+    cases = _examples_of(lake)
+    model = _saved_model(lake, cases.where(F.isnotnull("actual") & (F.col("day") < day)), model_dir)
+    written = lake.table(OUTLOOK).replace(predict(model, cases.where(F.col("day") == day)).drop("actual"), [day])
+    return Outcome(written.read(), written.metrics)
+
+
+def _examples_of(lake: Lake) -> DataFrame:
+    return materialised(examples(lake.read(PLAYER_EVENTS), lake.table(VIEWER_EVENTS).read()))
+
+
+def _saved_model(lake: Lake, past: DataFrame, model_dir: str | None) -> LinearRegressionModel | None:
+    """Train, save and reload a model; ``None`` if the past shows no change to learn from."""
+    if past.where("change != 0").isEmpty():
+        return None
+    folder = model_dir or f"{lake.root}/models/player_forecast/{uuid.uuid4().hex}"
+    train(past).save(folder)
+    return LinearRegressionModel.load(folder)
+
+
+def _known_on_the_eve() -> Column:
+    """The features of the day after a row's own. An unknown departure counts as none."""
+    players, viewers, so_far = F.col("players"), F.col("viewers"), calendar_window(1 - LEVEL_DAYS, 0)
+    level = F.avg(players).over(so_far)
+    departures = [
+        players - level,
+        players - days_later("players", -1),
+        days_later("players", -6) - level,
+        viewers - F.avg(viewers).over(so_far),
+        viewers - days_later("viewers", -1),
+    ]
+    weekdays = [(F.weekday("day") == number).cast("double") for number in range(1, 7)]
+    return F.array(*map(F.zeroifnull, departures), *weekdays)
+
+
 def _assembled(cases: DataFrame) -> DataFrame:
-    return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(cases)
+    return cases.withColumn("features", array_to_vector(F.col("known")))
 
 
-def _log(count: str) -> str:
-    return f"log1p(IF({count} < 0, 0, {count}))"
+def _log(name: str) -> Column:
+    count = F.col(name)
+    return F.log1p(F.when(count < 0, 0).otherwise(count))
 
 
-def _error(guess: str) -> str:
-    return f"sqrt(avg(pow({_log(guess)} - {_log('actual')}, 2)))"
+def _error(guess: str) -> Column:
+    return F.sqrt(F.avg((_log(guess) - _log("actual")) ** 2))

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from playmeter.functions.instants import DAY, day_of
-from playmeter.plans.market import audience, discounts, estimates, forecast, rhythms, scorecard
+from playmeter.plans.market import audience, discounts, estimates, forecast, genres, rhythms, scorecard
 from playmeter.settings import AS_OF
 from playmeter.sources.lake import Lake
 from playmeter.sources.tables import API_CALLS, GAME_MAPPING, PLAYER_EVENTS, PRICE_SNAPSHOTS, VIEWER_EVENTS
@@ -36,6 +36,16 @@ def audience_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.concentration(Lake(spark, data_dir).read(API_CALLS))
 
 
+def audience_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language in which each category is most watched, which tells where its audience lives."""
+    return audience.language_mix(Lake(spark, data_dir).read(API_CALLS))
+
+
+def genre_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each genre's players, audience and share of the market per day, counting shared categories once."""
+    return genres.market_shares(*_both_feeds(spark, data_dir), Lake(spark, data_dir).read(GAME_MAPPING))
+
+
 def promotion_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each title's history of discount periods."""
     return discounts.discount_periods(Lake(spark, data_dir).read(PRICE_SNAPSHOTS))
@@ -80,6 +90,11 @@ def next_day_player_forecast(spark: SparkSession, data_dir: str, as_of: datetime
     return forecast.forecast_players(Lake(spark, data_dir).branch(), day_of(as_of) - 6 * DAY).rows
 
 
+def player_outlook(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Tomorrow's predicted players for every title that was played today."""
+    return forecast.forecast_day(Lake(spark, data_dir).branch(), day_of(as_of) + DAY).rows
+
+
 def daily_rhythm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each title's profile over the day and the cluster of titles that are played at similar hours."""
     return rhythms.cluster_rhythms(Lake(spark, data_dir).branch()).rows

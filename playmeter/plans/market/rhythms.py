@@ -4,10 +4,10 @@ from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
 
 from playmeter.functions.instants import HOUR, slot
-from playmeter.functions.sql import named
 from playmeter.outcome import Outcome
 from playmeter.session import cached, in_parallel
 from playmeter.sources.inline import inline_rows
@@ -27,14 +27,12 @@ RHYTHM_CENTRES = TableSpec("rhythm_centres", f"cluster int, {_SHARE_COLUMNS}")
 
 def rhythm_profiles(players: DataFrame) -> DataFrame:
     """For each title played in all four blocks of the UTC day, the share of each block's mean."""
-    blocks = players.selectExpr("*", f"pmod({slot('collected_at', BLOCK)}, {len(SHARES)}) AS block")
-    means = blocks.groupBy("steam_appid").agg(
-        *named(**{share: f"avg(IF(block = {block}, player_count, NULL))" for block, share in enumerate(SHARES)})
-    )
-    total = " + ".join(SHARES)
-    return means.where(f"{total} > 0").selectExpr(
-        "steam_appid", *(f"{share} / ({total}) AS {share}" for share in SHARES)
+    block = F.pmod(slot("collected_at", BLOCK), len(SHARES))
+    means = players.groupBy("steam_appid").agg(
+        *(F.avg(F.when(block == number, F.col("player_count"))).alias(share) for number, share in enumerate(SHARES))
     )
+    total = sum(map(F.col, SHARES))
+    return means.where(total > 0).withColumns({share: F.col(share) / total for share in SHARES})
 
 
 def fit_centres(profiles: DataFrame, profile_count: int, clusters: int = CLUSTERS) -> list[list[float]]:
@@ -45,9 +43,8 @@ def fit_centres(profiles: DataFrame, profile_count: int, clusters: int = CLUSTER
     """
     if not profile_count:
         return []
-    laid_out = profiles.repartition(
-        profile_count // PROFILES_PER_TASK + 2, "steam_appid"
-    ).sortWithinPartitions("steam_appid")
+    tasks = profile_count // PROFILES_PER_TASK + 2
+    laid_out = profiles.repartition(tasks, "steam_appid").sortWithinPartitions("steam_appid")
     with cached(VectorAssembler(inputCols=list(SHARES), outputCol="features").transform(laid_out)) as points:
         fits = (partial(KMeans(k=clusters, seed=seed).fit, points) for seed in SEEDS)
         models = in_parallel(profiles.sparkSession, *fits)
@@ -58,12 +55,13 @@ def fit_centres(profiles: DataFrame, profile_count: int, clusters: int = CLUSTER
 def assign_clusters(profiles: DataFrame, centres: DataFrame) -> DataFrame:
     """Add the ``cluster`` whose stored centre is nearest. New titles are placed without fitting again."""
 
-    def distance_to(centre: Row) -> str:
-        return " + ".join(f"pow({share} - ({centre[share]!r}D), 2)" for share in SHARES)
+    def candidate(centre: Row) -> Column:
+        distance = sum((F.col(share) - centre[share]) ** 2 for share in SHARES)
+        return F.struct(distance.alias("distance"), F.lit(centre.cluster).alias("cluster"))
 
-    distances = [f"struct({distance_to(centre)}, {centre.cluster} AS cluster)" for centre in centres.collect()]
-    nearest = f"array_min(array({', '.join(distances)})).cluster" if distances else "CAST(NULL AS int)"
-    return profiles.selectExpr("*", f"{nearest} AS cluster")
+    candidates = [candidate(centre) for centre in centres.collect()]
+    nearest = F.array_min(F.array(*candidates))["cluster"] if candidates else F.lit(None).cast("int")
+    return profiles.withColumn("cluster", nearest)
 
 
 def cluster_rhythms(lake: Lake) -> Outcome:

@@ -3,10 +3,10 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playmeter.functions.exact import mean, percent
-from playmeter.functions.instants import DAY, midnight
-from playmeter.functions.sql import literal, named
+from playmeter.functions.instants import DAY, within_days
 from playmeter.operators.keys import last_per_key
 from playmeter.operators.ordering import with_rank
 
@@ -17,40 +17,33 @@ def scorecard(
     mapping: DataFrame, players: DataFrame, viewers: DataFrame, snapshots: DataFrame, last_day: date
 ) -> DataFrame:
     """Each active title's week ending on ``last_day`` against the week before, with its latest price."""
-    end = midnight(last_day + DAY)
-    this_week = f"collected_at >= {literal(end - WEEK)}"
+    collected_at, playing = F.col("collected_at"), F.col("player_count")
+    first_day = last_day + DAY - WEEK
+    this_week = within_days(collected_at, first_day, last_day)
     played = (
-        players.where(f"collected_at >= {literal(end - 2 * WEEK)} AND collected_at < {literal(end)}")
+        players.where(within_days(collected_at, first_day - WEEK, last_day))
         .groupBy("steam_appid")
         .agg(
-            *named(
-                players_this_week=mean(f"IF({this_week}, player_count, NULL)"),
-                players_last_week=mean(f"IF({this_week}, NULL, player_count)"),
-            )
+            mean(F.when(this_week, playing)).alias("players_this_week"),
+            mean(F.when(~this_week, playing)).alias("players_last_week"),
         )
     )
-    watched = (
-        viewers.where(f"{this_week} AND collected_at < {literal(end)}")
-        .groupBy("steam_appid")
-        .agg(*named(viewers_this_week=mean("viewer_count")))
-    )
-    offers = snapshots.select(
-        "steam_appid", "collected_at", "snapshot_id", "price_final", "currency", "discount_percent"
-    )
+    watched = viewers.where(this_week).groupBy("steam_appid").agg(mean("viewer_count").alias("viewers_this_week"))
+    offers = snapshots.drop("price_initial", "ingested_at")
     titles = mapping.where("is_active").select("steam_appid", "unified_name", "genre")
-    growth = percent("players_this_week - players_last_week", "players_last_week", "decimal(18,1)")
+    now, before = F.col("players_this_week"), F.col("players_last_week")
     return (
-        with_rank(titles.join(played, "steam_appid", "left"), ["genre"], "players_this_week")
+        with_rank(titles.join(played, "steam_appid", "left"), ["genre"], "players_this_week", titles.count())
         .join(watched, "steam_appid", "left")
         .join(last_per_key(offers, ["steam_appid"], ["collected_at", "snapshot_id"]), "steam_appid", "left")
-        .selectExpr(
+        .select(
             *titles.columns,
-            "players_this_week",
-            "players_last_week",
-            f"{growth} AS growth_pct",
+            now,
+            before,
+            percent(now - before, before, "decimal(18,1)").alias("growth_pct"),
             "viewers_this_week",
-            "CAST(rank AS int) AS genre_rank",
-            "price_final AS price",
+            F.col("rank").cast("int").alias("genre_rank"),
+            F.col("price_final").alias("price"),
             "currency",
             "discount_percent",
         )

@@ -7,21 +7,17 @@ until the store has confirmed that the id is a game of that name.
 import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from playmeter.functions.sql import first_label, named, one_of
+from playmeter.functions.columns import first_label
 from playmeter.functions.text import normal_form
 from playmeter.operators.keys import first_per_key, last_per_key, stacked
 from playmeter.outcome import JobError, Outcome
+from playmeter.plans.ingestion.readings import with_identifier
 from playmeter.session import in_parallel
 from playmeter.sources.answers import store_listings
 from playmeter.sources.lake import Lake
-from playmeter.sources.panel_files import (
-    CANDIDATES,
-    WATCHLIST,
-    file_entries,
-    read_panel_folder,
-    write_watchlist,
-)
+from playmeter.sources.panel_files import CANDIDATES, WATCHLIST, file_entries, read_panel_folder, write_watchlist
 from playmeter.sources.tables import API_CALLS, PANEL_FILES, TableSpec
 
 # Store labels that describe how a game is made or sold, not what kind of game it is.
@@ -42,56 +38,42 @@ def vet_candidates(files: DataFrame, calls: DataFrame) -> DataFrame:
     from the listing, and the store's name for them if it is not ours.
     """
     entries = file_entries(files, CANDIDATES).where("steam_appid IS NOT NULL AND unified_name IS NOT NULL")
-    candidates = first_per_key(entries, ["steam_appid"], ["file_id", "position"]).selectExpr(
-        "steam_appid", "unified_name", "founding", "barred", "CAST(steam_appid AS string) AS identifier"
-    )
+    candidates = with_identifier(first_per_key(entries, ["steam_appid"], ["file_id", "position"]))
     listings = last_per_key(store_listings(calls), ["identifier"], ["call_id"])
+    our_name, their_name = normal_form("unified_name"), normal_form("listed_name")
+    is_indie = F.array_contains("genres", "Indie").eqNullSafe(True)
     verdict = first_label(
         {
-            "lookup_failed": "found IS NOT TRUE",
-            "not_game": "NOT listed_type <=> 'game'",
-            "name_differs": "NOT (contains(our_name, their_name) OR contains(their_name, our_name))",
-            "excluded": "barred",
-            "not_indie": "NOT (is_indie OR founding)",
+            "lookup_failed": ~F.col("found").eqNullSafe(True),
+            "not_game": ~F.col("listed_type").eqNullSafe("game"),
+            "name_differs": ~(our_name.contains(their_name) | their_name.contains(our_name)),
+            "excluded": F.col("barred"),
+            "not_indie": ~(is_indie | F.col("founding")),
         },
         otherwise="kept",
     )
-    attributes = {
-        "developer": "coalesce(get(developers, 0), 'inconnu')",
-        "genre": f"""coalesce(get(filter(genres, label -> NOT {one_of("label", NOT_A_GENRE)}), 0),
-            IF(is_indie, 'Indie', NULL))""",
-        "steam_name": "IF(our_name != their_name, listed_name, NULL)",
-    }
+    real_genres = F.filter("genres", lambda label: ~label.isin(*NOT_A_GENRE))
+    kept = F.col("verdict") == "kept"
     return (
         candidates.join(listings, "identifier", "left")
+        .withColumn("verdict", verdict)
         .select(
-            "*",
-            *named(
-                our_name=normal_form("unified_name"),
-                their_name=normal_form("listed_name"),
-                is_indie="array_contains(genres, 'Indie') IS TRUE",
-            ),
-        )
-        .selectExpr("*", f"{verdict} AS verdict")
-        .selectExpr(
             "steam_appid",
             "unified_name",
             "verdict",
-            *(f"IF(verdict = 'kept', {sql}, NULL) AS {name}" for name, sql in attributes.items()),
+            F.when(kept, F.coalesce(F.get("developers", 0), F.lit("inconnu"))).alias("developer"),
+            F.when(kept, F.coalesce(F.get(real_genres, 0), F.when(is_indie, "Indie"))).alias("genre"),
+            F.when(kept & (our_name != their_name), F.col("listed_name")).alias("steam_name"),
         )
     )
 
 
 def verify_watchlist(kept: DataFrame, files: DataFrame) -> None:
     """Raise unless the watchlist ``files`` hold every kept id exactly once, and no other."""
-    both = stacked(
-        [
-            kept.selectExpr("steam_appid", "true AS expected"),
-            file_entries(files, WATCHLIST).selectExpr("steam_appid", "false AS expected"),
-        ]
-    )
-    surplus = both.groupBy("steam_appid").agg(*named(surplus="sum(IF(expected, -1, 1))"))
-    lost, repeated = surplus.selectExpr("count_if(surplus < 0)", "count_if(surplus > 0)").first()
+    expected = kept.select("steam_appid", F.lit(-1).alias("copies"))
+    found = file_entries(files, WATCHLIST).select("steam_appid", F.lit(1).alias("copies"))
+    balance = stacked([expected, found]).groupBy("steam_appid").agg(F.sum("copies").alias("surplus"))
+    lost, repeated = balance.agg(F.count_if(F.col("surplus") < 0), F.count_if(F.col("surplus") > 0)).first()
     if lost or repeated:
         raise JobError(f"the written watchlist lost {lost} ids and repeats {repeated}")
 
@@ -103,7 +85,7 @@ def admit_candidates(lake: Lake, watchlist_dir: str | None = None) -> Outcome:
     """
     folder = watchlist_dir or f"{lake.root}/watchlists/{uuid.uuid4().hex}"
     vetted = vet_candidates(lake.read(PANEL_FILES), lake.read(API_CALLS))
-    written = lake.table(PANEL_VERDICTS).replace(vetted, kept="count_if(verdict = 'kept')")
+    written = lake.table(PANEL_VERDICTS).replace(vetted, kept=F.count_if(F.col("verdict") == "kept"))
     verdicts = written.read()
 
     def publish_watchlist() -> None:

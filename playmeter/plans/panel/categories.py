@@ -6,13 +6,14 @@ while a wrong category would credit it with another game's audience.
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from playmeter.functions.sql import literal, named
-from playmeter.functions.text import normal_form
+from playmeter.functions.instants import moment
+from playmeter.functions.text import matchable_form
 from playmeter.operators.keys import first_per_key
 from playmeter.operators.lookup import splittable
-from playmeter.operators.upsert import update
+from playmeter.operators.upsert import new, update
 from playmeter.outcome import Outcome
 from playmeter.sources.answers import category_catalogue
 from playmeter.sources.journal import CATEGORY_RESOLVER, journaled
@@ -24,14 +25,8 @@ CATEGORY_MATCHES = TableSpec(
     "category_matches", "steam_appid bigint, twitch_game_id string, matched_on string, match_kind string"
 )
 
-_ATTEMPTS = f"""stack(4,
-    1, 'unified_name', 'exact', unified_name,
-    2, 'unified_name', 'normalised', {normal_form("unified_name")},
-    3, 'steam_name', 'exact', steam_name,
-    4, 'steam_name', 'normalised', {normal_form("steam_name")}
-) AS (attempt, matched_on, match_kind, label)"""
-
-_SPELLINGS = f"stack(2, 'exact', name, 'normalised', nullif({normal_form('name')}, '')) AS (match_kind, label)"
+# The names that are tried, in this order.
+TITLE_NAMES = ("unified_name", "steam_name")
 
 
 def match_categories(titles: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -41,15 +36,21 @@ def match_categories(titles: DataFrame, catalogue: DataFrame) -> DataFrame:
     still gives each attempt at most one partner.
     """
     spelling = ["match_kind", "label"]
-    ids = catalogue.selectExpr("id", _SPELLINGS).groupBy(*spelling).agg(*named(twitch_game_id="min(id)"))
-    labels = titles.selectExpr("steam_appid", _ATTEMPTS).where("label IS NOT NULL")
-    attempts = labels.join(splittable(ids), spelling, "left")
-    best = first_per_key(attempts.drop("label"), ["steam_appid"], ["twitch_game_id IS NULL", "attempt"])
-    return best.selectExpr(
+    known = catalogue.select("id", F.inline(_spellings("name")))
+    ids = known.groupBy(*spelling).agg(F.min("id").alias("twitch_game_id"))
+    attempts = (
+        titles.select("steam_appid", F.posexplode(F.concat(*map(_spellings, TITLE_NAMES))).alias("attempt", "tried"))
+        .select("steam_appid", "attempt", "tried.*")
+        .where("label IS NOT NULL")
+        .join(splittable(ids), spelling, "left")
+        .drop("label")
+    )
+    hit = F.isnotnull("twitch_game_id")
+    return first_per_key(attempts, ["steam_appid"], [~hit, "attempt"]).select(
         "steam_appid",
         "twitch_game_id",
-        "IF(twitch_game_id IS NULL, NULL, matched_on) AS matched_on",
-        "IF(twitch_game_id IS NULL, NULL, match_kind) AS match_kind",
+        F.when(hit, F.col("matched_on")).alias("matched_on"),
+        F.when(hit, F.col("match_kind")).alias("match_kind"),
     )
 
 
@@ -62,11 +63,22 @@ def resolve_categories(lake: Lake, as_of: datetime, redo: bool = False) -> Outco
         mapping = lake.table(GAME_MAPPING)
         titles = lake.read(GAME_MAPPING).where("is_active" if redo else "is_active AND twitch_game_id IS NULL")
         matched = lake.table(CATEGORY_MATCHES).replace(
-            match_categories(titles, category_catalogue(lake.read(API_CALLS))), resolved="count(twitch_game_id)"
+            match_categories(titles, category_catalogue(lake.read(API_CALLS))), resolved=F.count("twitch_game_id")
         )
         matches = matched.read()
-        assignments = {"twitch_game_id": "new.twitch_game_id", "updated_at": literal(as_of)}
+        assignments = {"twitch_game_id": new("twitch_game_id"), "updated_at": moment(as_of)}
         hits = matches.where("twitch_game_id IS NOT NULL")
         store_merged(mapping, update(mapping.read(), hits, GAME_MAPPING.key, assignments))
         run.records_in, run.records_written = matched.metrics["rows"], matched.metrics["resolved"]
     return Outcome(matches, matched.metrics)
+
+
+def _spellings(name: str) -> Column:
+    """The labels under which a name is looked for: first as written, then in its normal form."""
+    labels = {"exact": F.col(name), "normalised": matchable_form(name)}
+    return F.array(
+        *(
+            F.struct(F.lit(name).alias("matched_on"), F.lit(kind).alias("match_kind"), label.alias("label"))
+            for kind, label in labels.items()
+        )
+    )

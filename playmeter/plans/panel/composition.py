@@ -1,27 +1,25 @@
 """What the panel is made of: its genres, and the titles that are really editions of one game."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from playmeter.functions.sql import named
-from playmeter.functions.text import normal_form
+from playmeter.functions.text import matchable_form
 from playmeter.operators.components import connected_components
 from playmeter.operators.keys import stacked
 from playmeter.operators.lookup import join_salted, splittable
 
-_TRAITS = f"""stack(3,
-    'category', twitch_game_id,
-    'label', nullif({normal_form("unified_name")}, ''),
-    'label', nullif({normal_form("steam_name")}, '')
-) AS (kind, trait)"""
-
 
 def genre_profile(mapping: DataFrame) -> DataFrame:
     """Active titles, distinct developers and resolved categories per genre, and one total row."""
     active = mapping.where("is_active")
-    figures = named(titles="count(*)", developers="count(DISTINCT developer)", resolved_titles="count(twitch_game_id)")
+    figures = [
+        F.count("*").alias("titles"),
+        F.count_distinct("developer").alias("developers"),
+        F.count("twitch_game_id").alias("resolved_titles"),
+    ]
     # A rollup would lose the total row when there is no active title.
-    by_genre = active.groupBy(*named(is_total="false"), "genre").agg(*figures)
-    return stacked([by_genre, active.agg(*named(is_total="true"), *figures)])
+    by_genre = active.groupBy(F.lit(False).alias("is_total"), "genre").agg(*figures)
+    return stacked([by_genre, active.agg(F.lit(True).alias("is_total"), *figures)])
 
 
 def identity_clusters(mapping: DataFrame) -> DataFrame:
@@ -30,16 +28,17 @@ def identity_clusters(mapping: DataFrame) -> DataFrame:
     Titles with a common trait are each linked to the smallest of them, not to one another, which
     connects the same titles with a linear number of links.
     """
-    traits = mapping.selectExpr("steam_appid", _TRAITS).where("trait IS NOT NULL")
-    hubs = traits.groupBy("kind", "trait").agg(*named(b="min(steam_appid)", holders="count(*)"))
-    links = join_salted(traits, hubs.where("holders > 1"), ["kind", "trait"], spread_by="steam_appid")
-    components = connected_components(links.selectExpr("steam_appid AS a", "b")).withColumnRenamed(
-        "node", "steam_appid"
-    )
-    members = mapping.join(components, "steam_appid", "left").selectExpr(
-        "steam_appid", "twitch_game_id", "coalesce(component, steam_appid) AS cluster_id"
+    # The colon cannot occur in a name's normal form, so a category never equals a name.
+    category = F.concat(F.lit("category:"), "twitch_game_id")
+    own_traits = F.array(category, matchable_form("unified_name"), matchable_form("steam_name"))
+    traits = mapping.select("steam_appid", F.explode(own_traits).alias("trait")).where("trait IS NOT NULL")
+    hubs = traits.groupBy("trait").agg(F.min("steam_appid").alias("hub"), F.count("*").alias("holders"))
+    links = join_salted(traits, hubs.where("holders > 1"), ["trait"], spread_by="steam_appid")
+    components = connected_components(links.select("steam_appid", "hub").toDF("a", "b"))
+    members = mapping.join(components.withColumnRenamed("node", "steam_appid"), "steam_appid", "left").select(
+        "steam_appid", "twitch_game_id", F.coalesce("component", "steam_appid").alias("cluster_id")
     )
     clusters = members.groupBy("cluster_id").agg(
-        *named(cluster_size="count(*)", cluster_categories="count(DISTINCT twitch_game_id)")
+        F.count("*").alias("cluster_size"), F.count_distinct("twitch_game_id").alias("cluster_categories")
     )
     return members.join(splittable(clusters), "cluster_id").select("steam_appid", *clusters.columns)

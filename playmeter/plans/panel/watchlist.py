@@ -2,12 +2,13 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from playmeter.functions.sql import first_label, literal
+from playmeter.functions.instants import moment
 from playmeter.operators.checks import Check, as_gate, run_checks, unique
 from playmeter.operators.keys import last_per_key, stacked
-from playmeter.operators.upsert import from_source, upsert
+from playmeter.operators.upsert import from_source, new, old, upsert
 from playmeter.outcome import Outcome
 from playmeter.session import in_parallel
 from playmeter.sources.journal import MAPPING_LOADER, journaled
@@ -19,10 +20,10 @@ from playmeter.sources.tables import GAME_MAPPING, PANEL_FILES, TableSpec
 WATCHLIST_REJECTS = TableSpec("watchlist_rejects", "file_id string, position int, reason string")
 
 WATCHLIST_CHECKS = (
-    Check("files", "readable", ("entries",), "entries IS NULL", label="file_unreadable"),
-    Check("files", "not_empty", ("entries",), "size(entries) = 0", label="list_empty"),
-    Check("entries", "given", ("steam_appid", "unified_name"), "NOT (has_appid AND has_name)", label="field_missing"),
-    Check("entries", "range", ("steam_appid",), "has_appid AND (steam_appid > 0) IS NOT TRUE", label="appid_invalid"),
+    Check("files", "readable", ("entries",), F.isnull, label="file_unreadable"),
+    Check("files", "not_empty", ("entries",), lambda entries: F.size(entries) == 0, label="list_empty"),
+    Check("entries", "given", ("has_appid", "has_name"), lambda appid, name: ~(appid & name), label="field_missing"),
+    Check("entries", "range", ("has_appid",), lambda given: given & ~_has_valid_id(), label="appid_invalid"),
     unique("entries", "steam_appid").called("appid_repeated"),
     unique("entries", "unified_name").called("name_repeated"),
 )
@@ -42,29 +43,26 @@ def watchlist_report(files: DataFrame) -> DataFrame:
 def watched_titles(files: DataFrame) -> DataFrame:
     """The valid entries that are switched on; of those sharing an id, the last one."""
     entries = file_entries(files, WATCHLIST)
-    valid = entries.where("steam_appid > 0 AND unified_name IS NOT NULL AND NOT switched_off")
+    valid = entries.where(_fault().isNull() & ~F.col("switched_off"))
     titles = last_per_key(valid, ["steam_appid"], ["file_id", "position"])
     return titles.select("steam_appid", "unified_name", "developer", "genre", "steam_name")
 
 
 def set_aside(files: DataFrame) -> DataFrame:
     """The unreadable files and invalid entries, each with where it is and why it was not loaded."""
-    reason = first_label({"appid_invalid": "(steam_appid > 0) IS NOT TRUE", "name_missing": "unified_name IS NULL"})
-    entries = file_entries(files, WATCHLIST).selectExpr("file_id", "position", f"{reason} AS reason")
-    unreadable = parsed_files(files, WATCHLIST).where("entries IS NULL")
-    return stacked(
-        [entries.where("reason IS NOT NULL"), unreadable.selectExpr("file_id", "'file_unreadable' AS reason")]
-    )
+    invalid = file_entries(files, WATCHLIST).withColumn("reason", _fault()).where("reason IS NOT NULL")
+    unreadable = parsed_files(files, WATCHLIST).where("entries IS NULL").withColumn("reason", F.lit("file_unreadable"))
+    return stacked([invalid, unreadable]).select(*WATCHLIST_REJECTS.schema.names)
 
 
 def merge_watchlist(mapping: DataFrame, titles: DataFrame, as_of: datetime) -> DataFrame:
     """The mapping after loading the titles. Resolved ids and the active flag survive the load."""
     assignments = {
         **from_source(["unified_name", "developer", "genre"]),
-        "steam_name": "coalesce(new.steam_name, old.steam_name)",
-        "updated_at": literal(as_of),
+        "steam_name": F.coalesce(new("steam_name"), old("steam_name")),
+        "updated_at": moment(as_of),
     }
-    defaults = {"is_active": "true", "updated_at": literal(as_of)}
+    defaults = {"is_active": F.lit(True), "updated_at": moment(as_of)}
     return upsert(mapping, titles, GAME_MAPPING.key, assignments, defaults)
 
 
@@ -85,3 +83,12 @@ def load_watchlist(lake: Lake, as_of: datetime, watchlist_dir: str | None = None
         run.records_written = merged.metrics["inserted"] + merged.metrics["updated"]
         run.records_in = run.records_written + rejects.metrics["rows"]
     return Outcome(merged.read(), {**merged.metrics, "set_aside": rejects.metrics["rows"]})
+
+
+def _has_valid_id() -> Column:
+    return F.zeroifnull("steam_appid") > 0
+
+
+def _fault() -> Column:
+    """Why an entry cannot be loaded; null if it can."""
+    return F.when(~_has_valid_id(), "appid_invalid").when(F.isnull("unified_name"), "name_missing")

@@ -3,18 +3,28 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
-
-from playmeter.functions.sql import literal, named
-from playmeter.operators.checks import STATUS, accepted, grain, has_parent, in_range, not_null, run_checks, unique
+from pyspark.sql import functions as F
+
+from playmeter.operators.checks import (
+    WEIGHT,
+    accepted,
+    grain,
+    has_parent,
+    in_range,
+    not_null,
+    run_checks,
+    unique,
+    with_status,
+)
 from playmeter.operators.keys import stacked
 from playmeter.plans.warehouse.dashboard import DAILY_MEANS, GAME_ATTRIBUTES, popularity_view
 
 _GAME_NAME_NULL = not_null("dim_games", "unified_name").called("game_name_null")
-_PRICE_NOT_POSITIVE = in_range("fact_prices", "price", "> 0").called("price_not_positive")
+_PRICE_NOT_POSITIVE = in_range("fact_prices", "price", above=0).called("price_not_positive")
 _POPULARITY_CHECKS = (
     has_parent("fact_popularity", "game_id", "dim_games").called("popularity_orphan"),
     grain("fact_popularity", "game_id", "day").called("popularity_grain_repeated"),
-    in_range("fact_popularity", "avg_player_count", ">= 0").called("popularity_negative"),
+    in_range("fact_popularity", "avg_player_count", at_least=0).called("popularity_negative"),
 )
 
 # Run after the promotion of a day.
@@ -24,7 +34,7 @@ PROMOTION_CHECKS = (_GAME_NAME_NULL, _PRICE_NOT_POSITIVE, *_POPULARITY_CHECKS)
 INTEGRITY_CHECKS = (
     *PROMOTION_CHECKS,
     unique("dim_games", "steam_appid", null_is_a_value=True).called("appid_repeated"),
-    in_range("dim_games", "metacritic_score", "BETWEEN 0 AND 100").called("score_out_of_range"),
+    in_range("dim_games", "metacritic_score", at_least=0, at_most=100).called("score_out_of_range"),
     has_parent("fact_prices", "game_id", "dim_games").called("price_orphan"),
 )
 
@@ -34,7 +44,7 @@ DATA_CONTRACTS = (
     not_null("dim_games", "unified_name"),
     unique("dim_games", "game_id"),
     unique("dim_games", "steam_appid"),
-    in_range("dim_games", "metacritic_score", "BETWEEN 0 AND 100"),
+    in_range("dim_games", "metacritic_score", at_least=0, at_most=100),
     not_null("dim_stores", "store_id"),
     not_null("dim_stores", "name"),
     unique("dim_stores", "store_id"),
@@ -48,12 +58,12 @@ DATA_CONTRACTS = (
     unique("fact_prices", "price_id"),
     has_parent("fact_prices", "game_id", "dim_games"),
     has_parent("fact_prices", "store_id", "dim_stores"),
-    in_range("fact_prices", "price", "> 0"),
+    in_range("fact_prices", "price", above=0),
     grain("fact_prices", "game_id", "store_id", "collected_at"),
     not_null("fact_popularity", "game_id"),
     not_null("fact_popularity", "day"),
     has_parent("fact_popularity", "game_id", "dim_games"),
-    in_range("fact_popularity", "avg_player_count", ">= 0"),
+    in_range("fact_popularity", "avg_player_count", at_least=0),
     grain("fact_popularity", "game_id", "day"),
     not_null("dashboard", "game_id"),
     not_null("dashboard", "day"),
@@ -70,11 +80,11 @@ def integrity_report(games: DataFrame, popularity: DataFrame, prices: DataFrame)
 
 def promotion_report(games: DataFrame, popularity: DataFrame, prices: DataFrame, day: date) -> DataFrame:
     """The result of the ``PROMOTION_CHECKS``, and of one more: that the promoted day has facts."""
-    day_is_there = popularity.where(f"day = {literal(day)}").agg(
-        *named(check_name="'day_without_facts'", violations="IF(count(*) = 0, 1L, 0L)")
+    day_is_there = popularity.where(F.col("day") == day).agg(
+        F.lit("day_without_facts").alias("check_name"), (F.count("*") == 0).cast("bigint").alias("violations")
     )
     report = stacked([run_checks(star_tables(games, popularity, prices), PROMOTION_CHECKS), day_is_there])
-    return report.selectExpr("check_name", "violations", STATUS)
+    return with_status(report.select("check_name", "violations"))
 
 
 def contract_report(games: DataFrame, stores: DataFrame, popularity: DataFrame, prices: DataFrame) -> DataFrame:
@@ -83,18 +93,19 @@ def contract_report(games: DataFrame, stores: DataFrame, popularity: DataFrame,
     The view is checked with the repeats on both of its sides folded into weights. That counts the
     same violations without pairing every copy of a game with every copy of its facts.
     """
-    folded_games = games.groupBy("game_id", *named(has_name="unified_name IS NOT NULL")).agg(
-        *named(**{name: f"min({name})" for name in GAME_ATTRIBUTES}, game_copies="count(*)")
+    folded_games = games.groupBy("game_id", F.isnull("unified_name")).agg(
+        *(F.min(name).alias(name) for name in GAME_ATTRIBUTES), F.count("*").alias("game_copies")
     )
     folded_facts = popularity.groupBy("game_id", "day").agg(
-        *named(**{name: f"min({name})" for name in DAILY_MEANS}, fact_copies="count(*)")
+        *(F.min(name).alias(name) for name in DAILY_MEANS), F.count("*").alias("fact_copies")
     )
+    view = popularity_view(folded_games, folded_facts, "game_copies", "fact_copies")
     tables = {
         **star_tables(games, popularity, prices),
         "dim_stores": stores,
-        "dashboard": popularity_view(folded_games, folded_facts, "game_copies", "fact_copies"),
+        "dashboard": view.withColumn(WEIGHT, F.col("game_copies") * F.col("fact_copies")),
     }
-    return run_checks(tables, DATA_CONTRACTS, weights={"dashboard": "game_copies * fact_copies"})
+    return run_checks(tables, DATA_CONTRACTS)
 
 
 def star_tables(games: DataFrame, popularity: DataFrame, prices: DataFrame) -> dict[str, DataFrame]:

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from playmeter.functions.instants import DAY, day_of
-from playmeter.plans.quality import gates, gold, reconciliation
+from playmeter.plans.quality import cleanup, gates, gold, reconciliation, volumes
 from playmeter.plans.warehouse.dimensions import read_stores
 from playmeter.settings import AS_OF
 from playmeter.sources.lake import Lake
@@ -45,6 +45,17 @@ def gold_violating_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def gold_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per table, the rows that must be merged or set aside for the warehouse to keep its contracts."""
+    return cleanup.clean_warehouse(Lake(spark, data_dir).branch()).rows
+
+
+def layer_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of rows and the range of days of every shared table."""
+    lake = Lake(spark, data_dir)
+    return volumes.table_volumes({spec: lake.table(spec).read() for spec in volumes.LAYERS})
+
+
 def gold_silver_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse reconciled with the events, day by day."""
     lake = Lake(spark, data_dir)

@@ -1,8 +1,9 @@
 """Finding what to repair: the keys behind failed checks, and where the warehouse departs from the events."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from playmeter.functions.sql import first_label, literal, named
+from playmeter.functions.columns import first_label
 from playmeter.operators.checks import grain, has_parent, offending_values, unique
 from playmeter.operators.keys import stacked
 from playmeter.plans.quality.gold import star_tables
@@ -19,49 +20,41 @@ KEY_PROBLEMS = (
     has_parent("fact_prices", "store_id", "dim_stores").called("store_orphan"),
 )
 
-# A title-day belongs to the first of these classes that applies.
-_DRIFT_CLASSES = {
-    "matching": "all_measured AND lowest = avg_player_count AND highest = avg_player_count",
-    "differing": "all_measured IS NOT NULL AND avg_player_count IS NOT NULL",
-    "not_promoted": "avg_player_count IS NOT NULL",
-    "gold_only": "all_measured IS NOT NULL",
-    "audience_only": "true",
-}
-
 
 def violating_keys(games: DataFrame, stores: DataFrame, popularity: DataFrame, prices: DataFrame) -> DataFrame:
     """One row per repeated or orphaned key, with the number of rows that carry it."""
     tables = {**star_tables(games, popularity, prices), "dim_stores": stores}
-    keys = stacked(
-        offending_values(tables, check).selectExpr(f"{literal(check.name)} AS problem", "*") for check in KEY_PROBLEMS
-    )
+    keys = stacked(offending_values(tables, check).withColumn("problem", F.lit(check.name)) for check in KEY_PROBLEMS)
     return keys.select("problem", "game_id", "steam_appid", "store_id", "day", "collected_at", "row_count")
 
 
 def drift(players: DataFrame, viewers: DataFrame, games: DataFrame, facts: DataFrame) -> DataFrame:
     """Per day, how many title-days the warehouse has right, has wrong, lacks, or has alone."""
-    game_days = facts.groupBy("game_id", "day").agg(
-        *named(
-            lowest="min(avg_player_count)",
-            highest="max(avg_player_count)",
-            all_measured="bool_and(avg_player_count IS NOT NULL)",
-        )
-    )
+    fact, lowest, highest = F.col("avg_player_count"), F.col("lowest"), F.col("highest")
     promoted = (
-        game_days.join(game_titles(games), "game_id")
+        facts.groupBy("game_id", "day")
+        .agg(F.min(fact).alias("lowest"), F.max(fact).alias("highest"), F.bool_and(fact.isNotNull()).alias("measured"))
+        .join(game_titles(games), "game_id")
         .groupBy(*TITLE_DAY)
-        .agg(*named(lowest="min(lowest)", highest="max(highest)", all_measured="bool_and(all_measured)"))
+        .agg(F.min(lowest).alias("lowest"), F.max(highest).alias("highest"), F.bool_and("measured").alias("measured"))
     )
-    difference = "greatest(abs(lowest - avg_player_count), abs(highest - avg_player_count))"
+    truth, has_facts = F.col("recomputed"), F.isnotnull("measured")
+    classes = {
+        "matching": F.col("measured") & (lowest == truth) & (highest == truth),
+        "differing": has_facts & truth.isNotNull(),
+        "not_promoted": truth.isNotNull(),
+        "gold_only": has_facts,
+        "audience_only": F.lit(True),
+    }
+    difference = F.greatest(F.abs(lowest - truth), F.abs(highest - truth))
     return (
         title_days(players, viewers)
+        .withColumnRenamed("avg_player_count", "recomputed")
         .join(promoted, TITLE_DAY, "full")
-        .selectExpr("day", f"{first_label(_DRIFT_CLASSES)} AS drift", f"{difference} AS difference")
+        .withColumn("drift", first_label(classes))
         .groupBy("day")
         .agg(
-            *named(
-                **{name: f"count_if(drift = '{name}')" for name in _DRIFT_CLASSES},
-                max_abs_difference="CAST(max(difference) AS decimal(14,2))",
-            )
+            *(F.count_if(F.col("drift") == name).alias(name) for name in classes),
+            F.max(difference).cast("decimal(14,2)").alias("max_abs_difference"),
         )
     )

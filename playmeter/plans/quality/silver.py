@@ -1,5 +1,7 @@
 """The constraints of the cleaned layer, which a database would refuse to break and Parquet will not."""
 
+from pyspark.sql import functions as F
+
 from playmeter.operators.checks import Check, accepted, grain, has_parent, in_range, not_null, unique
 from playmeter.sources.tables import (
     ALERTS,
@@ -18,17 +20,17 @@ SILVER_CHECKS = (
     not_null("game_mapping", "unified_name"),
     grain("player_events", *READING_KEY),
     has_parent("player_events", "steam_appid", "game_mapping"),
-    in_range("player_events", "player_count", ">= 0"),
+    in_range("player_events", "player_count", at_least=0),
     grain("viewer_events", *READING_KEY),
     has_parent("viewer_events", "steam_appid", "game_mapping"),
-    in_range("viewer_events", "viewer_count", ">= 0"),
-    in_range("viewer_events", "stream_count", ">= 0"),
+    in_range("viewer_events", "viewer_count", at_least=0),
+    in_range("viewer_events", "stream_count", at_least=0),
     grain("price_snapshots", *READING_KEY),
     has_parent("price_snapshots", "steam_appid", "game_mapping"),
-    in_range("price_snapshots", "price_final", ">= 0"),
-    in_range("price_snapshots", "price_initial", ">= 0"),
-    in_range("price_snapshots", "discount_percent", "BETWEEN 0 AND 100"),
+    in_range("price_snapshots", "price_final", at_least=0),
+    in_range("price_snapshots", "price_initial", at_least=0),
+    in_range("price_snapshots", "discount_percent", at_least=0, at_most=100),
     accepted("job_runs", "status", ["started", "success", "failed"]),
     accepted("alerts", "severity", ["critique", "avertissement"]),
-    Check("alerts", "open_once", ("rule",), "resolved_at IS NULL", repeats=True),
+    Check("alerts", "open_once", ("rule",), lambda _: F.isnull("resolved_at"), repeats=True),
 )

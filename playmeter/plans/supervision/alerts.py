@@ -4,11 +4,13 @@ The log gains at most one row per rule and cycle, so its size follows the calend
 amount of data. That is why it may be ordered in one window.
 """
 
+from collections import Counter
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from playmeter.functions.columns import first_label
 from playmeter.functions.exact import quotient
 from playmeter.functions.instants import (
     MINUTE,
@@ -16,39 +18,38 @@ from playmeter.functions.instants import (
     mean_span,
     micros,
     micros_between,
+    moment,
     rounded_minutes,
     whole_minutes,
 )
-from playmeter.functions.sql import first_label, literal, named
-from playmeter.operators.upsert import as_inserted, update
+from playmeter.operators.keys import stacked
+from playmeter.operators.upsert import as_inserted, old, update
 from playmeter.outcome import Outcome
 from playmeter.plans.supervision.gauges import Signals
-from playmeter.plans.supervision.rules import IS_CRITICAL, evaluate
+from playmeter.plans.supervision.rules import evaluate, is_critical, is_open
 from playmeter.sources.inline import settled
 from playmeter.sources.journal import ALERT_ENGINE, journaled
 from playmeter.sources.lake import Lake
 from playmeter.sources.tables import ALERTS
 
-IS_OPEN = "resolved_at IS NULL"
-URGENCY = f"NOT {IS_CRITICAL}, opened_at, alert_id"
+OUTCOMES = ("opened", "still_open", "resolved", "nominal")
 
 
 def with_outcome(evaluation: DataFrame, alerts: DataFrame) -> DataFrame:
-    """Add what each rule's evaluation means for the log: 'opened', 'still_open', 'resolved' or 'nominal'."""
-    open_rules = alerts.where(IS_OPEN).selectExpr("rule", "true AS was_open").distinct()
-    outcome = first_label({"still_open": "fired AND was_open", "opened": "fired", "resolved": "was_open"}, "nominal")
-    return evaluation.join(open_rules, "rule", "left").selectExpr(*evaluation.columns, f"{outcome} AS outcome")
+    """Add which of the ``OUTCOMES`` each rule's evaluation has for the log."""
+    open_rules = alerts.where(is_open()).select("rule", F.lit(True).alias("was_open")).distinct()
+    fired, was_open = F.col("fired"), F.col("was_open")
+    outcome = first_label({"still_open": fired & was_open, "opened": fired, "resolved": was_open}, "nominal")
+    return evaluation.join(open_rules, "rule", "left").withColumn("outcome", outcome).drop("was_open")
 
 
 def apply_outcomes(alerts: DataFrame, outcomes: DataFrame, as_of: datetime) -> DataFrame:
     """The log with every open alert of a cleared rule resolved, and one new alert per opened rule."""
-    cleared = outcomes.where("outcome = 'resolved'")
-    kept = update(alerts, cleared, ["rule"], {"resolved_at": f"coalesce(old.resolved_at, {literal(as_of)})"})
-    last_id = alerts.selectExpr("coalesce(max(alert_id), 0)").scalar()
-    opened = outcomes.where("outcome = 'opened'").withColumn(
-        "alert_id", last_id + F.expr("row_number() OVER (ORDER BY rule)")
-    )
-    return kept.unionByName(as_inserted(alerts, opened, {"opened_at": literal(as_of)})).drop("action")
+    now, cleared = moment(as_of), outcomes.where("outcome = 'resolved'")
+    kept = update(alerts, cleared, ["rule"], {"resolved_at": F.coalesce(old("resolved_at"), now)})
+    next_id = alerts.agg(F.zeroifnull(F.max("alert_id"))).scalar() + F.row_number().over(Window.orderBy("rule"))
+    opened = as_inserted(alerts, outcomes.where("outcome = 'opened'"), {"alert_id": next_id, "opened_at": now})
+    return stacked([kept, opened]).drop("action")
 
 
 def supervise(lake: Lake, as_of: datetime) -> Outcome:
@@ -67,30 +68,30 @@ def apply_rules(signals: Signals) -> Outcome:
         log = lake.table(ALERTS)
         alerts = log.read()
         outcomes = settled(with_outcome(evaluate(signals), alerts))
-        changes = [row.outcome for row in outcomes.collect()]
-        counts = {change: changes.count(change) for change in ("opened", "still_open", "resolved", "nominal")}
-        if counts["opened"] or counts["resolved"]:
+        tally = Counter(row.outcome for row in outcomes.collect())
+        if tally["opened"] or tally["resolved"]:
             log.replace(apply_outcomes(alerts, outcomes, as_of))
-        run.records_in, run.records_written = len(changes), counts["opened"]
-    return Outcome(outcomes.select("rule", "severity", "value", "fired", "outcome"), counts, critical_rules(log.read()))
+        run.records_in, run.records_written = tally.total(), tally["opened"]
+    rows = outcomes.select("rule", "severity", "value", "fired", "outcome")
+    return Outcome(rows, {outcome: tally[outcome] for outcome in OUTCOMES}, critical_rules(log.read()))
 
 
 def critical_rules(alerts: DataFrame) -> list[str]:
     """The rules that have an open critical alert."""
-    return sorted({row.rule for row in alerts.where(f"{IS_OPEN} AND {IS_CRITICAL}").select("rule").collect()})
+    return sorted(row.rule for row in alerts.where(is_open() & is_critical()).select("rule").distinct().collect())
 
 
 def by_urgency(alerts: DataFrame, as_of: datetime) -> DataFrame:
     """The open alerts, critical and then oldest first, and whether any of them calls for escalation."""
-    ordered = f"OVER (ORDER BY {URGENCY})"
-    return alerts.where(IS_OPEN).selectExpr(
+    most_urgent_first = Window.orderBy(~is_critical(), "opened_at", "alert_id")
+    return alerts.where(is_open()).select(
         "alert_id",
-        f"row_number() {ordered} AS position",
+        F.row_number().over(most_urgent_first).alias("position"),
         "rule",
         "severity",
         "opened_at",
-        f"{whole_minutes('opened_at', literal(as_of))} AS age_minutes",
-        f"first({IS_CRITICAL}) {ordered} AS escalate",
+        whole_minutes("opened_at", moment(as_of)).alias("age_minutes"),
+        F.first(is_critical()).over(most_urgent_first).alias("escalate"),
     )
 
 
@@ -104,13 +105,26 @@ def durations_by_rule(alerts: DataFrame, as_of: datetime) -> DataFrame:
     """Per rule, how long its incidents lasted. An open alert has an age, never a duration."""
     duration = micros_between("opened_at", "resolved_at")
     return alerts.groupBy("rule").agg(
-        *named(
-            incidents="count(*)",
-            still_open=f"count_if({IS_OPEN})",
-            mean_duration_min=mean_span(duration, MINUTE, "decimal(14,1)"),
-            max_duration_min=quotient(f"max({duration})", micros(MINUTE), "decimal(14,1)"),
-            oldest_open_age_min=rounded_minutes(f"min(IF({IS_OPEN}, opened_at, NULL))", literal(as_of)),
-            mean_notice_delay_s=mean_span(micros_between("opened_at", "notified_at"), SECOND, "decimal(16,1)"),
-            last_opened_at="max(opened_at)",
-        )
+        F.count("*").alias("incidents"),
+        F.count_if(is_open()).alias("still_open"),
+        mean_span(duration, MINUTE, "decimal(14,1)").alias("mean_duration_min"),
+        quotient(F.max(duration), micros(MINUTE), "decimal(14,1)").alias("max_duration_min"),
+        rounded_minutes(F.min(F.when(is_open(), F.col("opened_at"))), moment(as_of)).alias("oldest_open_age_min"),
+        mean_span(micros_between("opened_at", "notified_at"), SECOND, "decimal(16,1)").alias("mean_notice_delay_s"),
+        F.max("opened_at").alias("last_opened_at"),
+    )
+
+
+def newest_incidents(alerts: DataFrame, runs: DataFrame, length: int) -> DataFrame:
+    """The ``length`` newest alerts and as many failed runs, which is where an inquiry usually starts."""
+    columns = ("entry_id", "subject", "began_at", "ended_at", "detail")
+    failed = runs.where("status = 'failed'")
+    logs = {
+        "alert": alerts.select("alert_id", "rule", "opened_at", "resolved_at", "message"),
+        "failed_run": failed.select("run_id", "component", "started_at", "ended_at", "error_message"),
+    }
+    newest_first = (F.desc("began_at"), F.desc("entry_id"))
+    return stacked(
+        entries.toDF(*columns).orderBy(*newest_first).limit(length).select(F.lit(kind).alias("kind"), *columns)
+        for kind, entries in logs.items()
     )

@@ -2,68 +2,76 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
+from playmeter.functions.columns import by_value
 from playmeter.functions.exact import percent, quotient, wide_sum
-from playmeter.functions.instants import HOUR, SECOND, mean_span, micros, micros_between, utc_day
-from playmeter.functions.sql import literal, named, one_of
+from playmeter.functions.instants import HOUR, SECOND, mean_span, micros, micros_between, moment, utc_day
+from playmeter.operators.keys import stacked
 from playmeter.plans.supervision.indicators import SECONDS_TYPE, is_recent
+from playmeter.sources.inline import inline_rows
 from playmeter.sources.journal import CONSUMER, PLAYER_PRODUCER, PRICE_COLLECTOR, WAREHOUSE_PROMOTION
 
 # The components that must show signs of life, and within how many hours. The daily ones get two
 # hours of slack, or they would look silent every day just before they run.
 EXPECTED_WITHIN_HOURS = {PLAYER_PRODUCER: 24, CONSUMER: 24, PRICE_COLLECTOR: 26, WAREHOUSE_PROMOTION: 26}
 
-_DURATION = micros_between("started_at", "ended_at")
-
 
 def reliability(runs: DataFrame, as_of: datetime) -> DataFrame:
     """Per component, how its recent runs ended and how long they took."""
-    successes = "count_if(status = 'success')"
+    status = F.col("status")
+    total, successes = F.count("*"), F.count_if(status == "success")
     return (
         runs.where(is_recent("started_at", as_of))
         .groupBy("component")
         .agg(
-            *named(
-                runs="count(*)",
-                successes=successes,
-                failures="count_if(status = 'failed')",
-                unfinished="count_if(status = 'started')",
-                success_pct=percent(successes, "count(*)", "decimal(4,1)"),
-                mean_duration_s=mean_span(_DURATION, SECOND, SECONDS_TYPE),
-                last_started_at="max(started_at)",
-            )
+            total.alias("runs"),
+            successes.alias("successes"),
+            F.count_if(status == "failed").alias("failures"),
+            F.count_if(status == "started").alias("unfinished"),
+            percent(successes, total, "decimal(4,1)").alias("success_pct"),
+            mean_span(_duration(), SECOND, SECONDS_TYPE).alias("mean_duration_s"),
+            F.max("started_at").alias("last_started_at"),
         )
     )
 
 
+def expected_runs(runs: DataFrame) -> DataFrame:
+    """The runs of the expected components, each with the instant until which it counts as a sign of life."""
+    window = by_value("component", {name: micros(hours * HOUR) for name, hours in EXPECTED_WITHIN_HOURS.items()})
+    of_expected = runs.where(F.col("component").isin(*EXPECTED_WITHIN_HOURS))
+    return of_expected.withColumn("counts_until", F.timestamp_micros(F.unix_micros("started_at") + window))
+
+
 def signs_of_life(runs: DataFrame, as_of: datetime) -> DataFrame:
     """Per expected component, its runs of any status within its own window, and whether it is ``silent``."""
-    entries = ", ".join(
-        f"""struct({literal(component)} AS component, {hours} AS window_hours,
-            count_if(component = {literal(component)} AND started_at > {literal(as_of - hours * HOUR)})
-                AS runs_in_window,
-            max(IF(component = {literal(component)}, started_at, NULL)) AS last_started_at)"""
-        for component, hours in EXPECTED_WITHIN_HOURS.items()
-    )
-    expected = runs.where(one_of("component", EXPECTED_WITHIN_HOURS))
+    expected = inline_rows(runs.sparkSession, EXPECTED_WITHIN_HOURS.items(), "component string, window_hours int")
+    in_window = F.count_if(F.col("counts_until") > moment(as_of))
     return (
-        expected.agg(*named(entries=f"array({entries})"))
-        .selectExpr("inline(entries)")
-        .selectExpr("component", "window_hours", "runs_in_window", "runs_in_window = 0 AS silent", "last_started_at")
+        stacked([expected, expected_runs(runs)])
+        .groupBy("component")
+        .agg(
+            F.max("window_hours").alias("window_hours"),
+            in_window.alias("runs_in_window"),
+            (in_window == 0).alias("silent"),
+            F.max("started_at").alias("last_started_at"),
+        )
     )
 
 
 def usage(runs: DataFrame) -> DataFrame:
     """Per component, its running time and output over the whole journal, ranked by time used."""
     totals = runs.groupBy("component").agg(
-        *named(
-            runs="count(*)",
-            hours_used=quotient(f"coalesce({wide_sum(_DURATION)}, 0)", micros(HOUR), "decimal(20,4)"),
-            records_written="coalesce(sum(records_written), 0)",
-            first_day=utc_day("min(started_at)"),
-            last_day=utc_day("max(started_at)"),
-        )
+        F.count("*").alias("runs"),
+        quotient(F.zeroifnull(wide_sum(_duration())), micros(HOUR), "decimal(20,4)").alias("hours_used"),
+        F.zeroifnull(F.sum("records_written")).alias("records_written"),
+        utc_day(F.min("started_at")).alias("first_day"),
+        utc_day(F.max("started_at")).alias("last_day"),
     )
     # The window holds one row per component of the platform, however many workers run them.
-    return totals.selectExpr("*", "rank() OVER (ORDER BY hours_used DESC) AS usage_rank")
+    return totals.withColumn("usage_rank", F.rank().over(Window.orderBy(F.desc("hours_used"))))
+
+
+def _duration() -> Column:
+    return micros_between("started_at", "ended_at")

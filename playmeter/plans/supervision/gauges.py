@@ -1,22 +1,23 @@
 """The single figures that alert rules and the status banner are judged on."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from playmeter.functions.sql import literal, named
-from playmeter.operators.keys import stacked
+from playmeter.functions.instants import HOUR, moment
 from playmeter.plans.supervision import indicators
-from playmeter.plans.supervision.components import signs_of_life
+from playmeter.plans.supervision.components import EXPECTED_WITHIN_HOURS, signs_of_life
 from playmeter.settings import RECENT
 from playmeter.sources.journal import all_runs
 from playmeter.sources.lake import Lake
 from playmeter.sources.tables import FACT_POPULARITY, GAME_MAPPING, PLAYER_EVENTS
 
-GAUGE_TYPE = "decimal(18,2)"
+# No gauge looks further back in the journal than this.
+RUNS_NEEDED_FOR = max(RECENT, max(EXPECTED_WITHIN_HOURS.values()) * HOUR)
 
 
 @dataclass
@@ -43,7 +44,8 @@ class Signals:
     @cached_property
     def runs(self) -> DataFrame:
         """``component``, ``started_at`` and the number of ``failures`` among the runs started then."""
-        return all_runs(self.lake).selectExpr("component", "started_at", "IF(status = 'failed', 1, 0) AS failures")
+        runs = all_runs(self.lake).where(F.col("started_at") > moment(self.as_of - RUNS_NEEDED_FOR))
+        return runs.select("component", "started_at", (F.col("status") == "failed").cast("int").alias("failures"))
 
     def data_age(self) -> DataFrame:
         """Minutes since the latest player reading."""
@@ -60,25 +62,17 @@ class Signals:
 
     def promotion_lag(self) -> DataFrame:
         """Calendar days since the latest promoted day."""
-        facts = self.lake.table(FACT_POPULARITY).read_recent(self.as_of)
-        return indicators.promotion_lag(facts, self.as_of).select("lag_days")
+        return self.lake.table(FACT_POPULARITY).read_recent(self.as_of).agg(indicators.promotion_lag(self.as_of))
 
     def failed_runs(self) -> DataFrame:
         """The number of recently started runs that failed."""
         recent = self.runs.where(indicators.is_recent("started_at", self.as_of))
-        return recent.selectExpr("coalesce(sum(failures), 0)")
+        return recent.agg(F.zeroifnull(F.sum("failures")))
 
     def silent_components(self) -> DataFrame:
         """The number of expected components without a run in their window."""
-        return signs_of_life(self.runs, self.as_of).selectExpr("count_if(silent)")
+        return signs_of_life(self.runs, self.as_of).agg(F.count_if("silent"))
 
 
+# Gives one row of one column, which is null if the figure is undefined.
 Gauge = Callable[[Signals], DataFrame]
-
-
-def measure(signals: Signals, gauges: Iterable[tuple[str, Gauge]]) -> DataFrame:
-    """One row per gauge, with its ``name`` and its ``value``, which is null if undefined."""
-    return stacked(
-        gauge(signals).toDF("value").select(*named(name=literal(name), value=f"CAST(value AS {GAUGE_TYPE})"))
-        for name, gauge in gauges
-    )

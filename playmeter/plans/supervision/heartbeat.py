@@ -9,16 +9,15 @@ from collections.abc import Sequence
 from datetime import datetime
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
 
-from playmeter.functions.instants import HOUR, wall_clock, whole_minutes
-from playmeter.functions.sql import literal, named
+from playmeter.functions.instants import HOUR, moment, wall_clock, whole_minutes
 from playmeter.operators.keys import stacked
-from playmeter.outcome import JobError, Outcome
-from playmeter.plans.supervision.alerts import IS_OPEN
+from playmeter.outcome import Outcome
 from playmeter.plans.supervision.gauges import Signals
-from playmeter.plans.supervision.notices import Channel, post
-from playmeter.plans.supervision.rules import IS_CRITICAL, status
+from playmeter.plans.supervision.notices import Channel, Undelivered, post
+from playmeter.plans.supervision.rules import is_critical, is_open, status
 from playmeter.session import in_parallel
 from playmeter.settings import DISPLAY_ZONE
 from playmeter.sources.inline import inline_rows, settled
@@ -33,23 +32,21 @@ OVERDUE_AFTER = 26 * HOUR
 
 def findings(runs: DataFrame, alerts: DataFrame, as_of: datetime, zone: str = DISPLAY_ZONE) -> DataFrame:
     """The engine's last run, the open alerts and the overdue components, each with its age and ``since``."""
-    age = whole_minutes("since", literal(as_of))
-    engine = (
-        runs.where(f"component = {literal(ALERT_ENGINE)}")
-        .agg(*named(section="'supervision'", item=literal(ALERT_ENGINE), since="max(started_at)"))
-        .selectExpr("*", f"since IS NULL OR {age} > {ENGINE_SILENCE_MINUTES} AS alarm")
-    )
-    unresolved = alerts.where(IS_OPEN).select(
-        "alert_id", *named(section="'open_alert'", item="rule", since="opened_at", alarm=IS_CRITICAL)
-    )
-    overdue = (
-        runs.groupBy(*named(item="component"))
-        .agg(*named(section="'overdue'", since="max(started_at)", alarm="true"))
-        .where(f"since < {literal(as_of - OVERDUE_AFTER)}")
-    )
-    return stacked([engine, unresolved, overdue]).select(
-        "section", "item", "alert_id", *named(age_minutes=age, since_local=wall_clock("since", zone)), "alarm", "since"
-    )
+
+    def section(name: str, rows: DataFrame, alarm: Column) -> DataFrame:
+        return rows.withColumns({"section": F.lit(name), "alarm": alarm})
+
+    age, last_start = whole_minutes("since", moment(as_of)), F.max("started_at").alias("since")
+    engine = runs.where(F.col("component") == ALERT_ENGINE).agg(F.lit(ALERT_ENGINE).alias("item"), last_start)
+    unresolved = alerts.where(is_open()).withColumnsRenamed({"rule": "item", "opened_at": "since"})
+    components = runs.groupBy(F.col("component").alias("item")).agg(last_start)
+    sections = [
+        section("supervision", engine, alarm=age.isNull() | (age > ENGINE_SILENCE_MINUTES)),
+        section("open_alert", unresolved, alarm=is_critical()),
+        section("overdue", components.where(F.col("since") < moment(as_of - OVERDUE_AFTER)), alarm=F.lit(True)),
+    ]
+    found = stacked(sections).withColumns({"age_minutes": age, "since_local": wall_clock("since", zone)})
+    return found.select("section", "item", "alert_id", "age_minutes", "since_local", "alarm", "since")
 
 
 def compose_bulletin(found: Sequence[Row], banner: Sequence[Row], as_of: datetime, zone: str = DISPLAY_ZONE) -> str:
@@ -77,7 +74,7 @@ def compose_bulletin(found: Sequence[Row], banner: Sequence[Row], as_of: datetim
 def send_bulletin(lake: Lake, as_of: datetime, zone: str = DISPLAY_ZONE, channel: Channel | None = None) -> Outcome:
     """Post the bulletin to the outbox and to the ``channel``, if any. The rows are its findings."""
     with journaled(lake, HEARTBEAT) as run:
-        earlier_runs = all_runs(lake).where(f"run_id != {run.run_id}")
+        earlier_runs = all_runs(lake).where(F.col("run_id") != run.run_id)
         alerts = lake.table(ALERTS).read()
         found, banner = in_parallel(
             lake.spark,
@@ -89,6 +86,6 @@ def send_bulletin(lake: Lake, as_of: datetime, zone: str = DISPLAY_ZONE, channel
         post(lake, inline_rows(lake.spark, [bulletin], "kind string, subject string, body string"), as_of)
         run.records_in = len(banner)
         if channel and not channel(bulletin):
-            raise JobError("the bulletin was not delivered")
+            raise Undelivered("the bulletin was not delivered")
         run.records_written = 1
     return Outcome(found.drop("since"))

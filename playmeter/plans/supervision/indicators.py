@@ -6,7 +6,8 @@ itself a symptom.
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from playmeter.functions.exact import percent, quotient
 from playmeter.functions.instants import (
@@ -18,107 +19,108 @@ from playmeter.functions.instants import (
     mean_span,
     micros,
     micros_between,
+    moment,
     rounded_minutes,
     utc_day,
     whole_minutes,
 )
-from playmeter.functions.sql import literal, named
 from playmeter.operators.keys import side_by_side, stacked
 from playmeter.operators.ordering import exact_percentile
 from playmeter.settings import RECENT
 
-LATENCY = micros_between("collected_at", "ingested_at")
 LATENCY_PERCENTILE = 95
 SECONDS_TYPE = "decimal(16,2)"
 
 
-def is_recent(instant: str, as_of: datetime) -> str:
+def is_recent(instant: str, as_of: datetime) -> Column:
     """Whether an instant lies strictly within the last 24 hours, or later."""
-    return f"{instant} > {literal(as_of - RECENT)}"
+    return F.col(instant) > moment(as_of - RECENT)
 
 
-def in_seconds(span_micros: str) -> str:
+def event_latency() -> Column:
+    """The microseconds from an event's collection to its write."""
+    return micros_between("collected_at", "ingested_at")
+
+
+def in_seconds(span_micros: Column) -> Column:
     """Microseconds as seconds to two decimals."""
     return quotient(span_micros, micros(SECOND), SECONDS_TYPE)
 
 
 def freshness(readings: DataFrame, as_of: datetime) -> DataFrame:
     """One row: the latest collection, its age, and the number of recent readings."""
+    latest = F.max("collected_at")
     return readings.agg(
-        *named(
-            last_collected_at="max(collected_at)",
-            age_minutes=rounded_minutes("max(collected_at)", literal(as_of)),
-            events_24h=f"count_if({is_recent('collected_at', as_of)})",
-        )
+        latest.alias("last_collected_at"),
+        rounded_minutes(latest, moment(as_of)).alias("age_minutes"),
+        F.count_if(is_recent("collected_at", as_of)).alias("events_24h"),
     )
 
 
 def freshness_by_feed(players: DataFrame, prices: DataFrame, as_of: datetime) -> DataFrame:
     """The ``freshness`` of the player feed and of the price feed."""
     feeds = {"frequentation": players, "tarification": prices}
-    return stacked(freshness(rows, as_of).selectExpr(f"'{feed}' AS feed", "*") for feed, rows in feeds.items())
+    return stacked(freshness(rows, as_of).select(F.lit(feed).alias("feed"), "*") for feed, rows in feeds.items())
 
 
 def completeness(readings: DataFrame, mapping: DataFrame, as_of: datetime) -> DataFrame:
     """One row: the distinct titles collected recently, mapped or not, against the active ones."""
-    expected = mapping.where("is_active").selectExpr("true AS expected")
-    collected = readings.where(is_recent("collected_at", as_of)).select("steam_appid").distinct()
-    return stacked([expected, collected]).agg(
-        *named(
-            expected_titles="count(expected)",
-            collected_titles="count(steam_appid)",
-            missing_titles="count(expected) - count(steam_appid)",
-            completeness_pct=percent("count(steam_appid)", "count(expected)"),
-        )
+    seen = readings.where(is_recent("collected_at", as_of)).select("steam_appid").distinct()
+    expected, collected = F.count_if("is_active"), F.count("steam_appid")
+    return stacked([mapping.select("is_active"), seen]).agg(
+        expected.alias("expected_titles"),
+        collected.alias("collected_titles"),
+        (expected - collected).alias("missing_titles"),
+        percent(collected, expected).alias("completeness_pct"),
     )
 
 
 def latencies_of(events: DataFrame) -> DataFrame:
     """Each event's ``latency`` from collection to write in microseconds, standing for one of ``readings``."""
-    return events.selectExpr("collected_at", f"{LATENCY} AS latency", "1L AS readings")
+    return events.select("collected_at", event_latency().alias("latency"), F.lit(1).alias("readings"))
 
 
 def latency_p95(latencies: DataFrame, as_of: datetime) -> DataFrame:
     """One row: ``p95_s``, the exact 95th percentile of the recent latencies."""
     recent = latencies.where(is_recent("collected_at", as_of))
     p95 = exact_percentile(recent, "latency", LATENCY_PERCENTILE, weight="readings")
-    return p95.select(*named(p95_s=in_seconds("percentile")))
+    return p95.select(in_seconds(F.col("percentile")).alias("p95_s"))
 
 
 def latency(events: DataFrame, as_of: datetime) -> DataFrame:
     """One row: the number of recent events and the mean, maximum and 95th percentile of their latency."""
     latencies = latencies_of(events)
     summary = latencies.where(is_recent("collected_at", as_of)).agg(
-        *named(events="count(*)", mean_s=mean_span("latency", SECOND, SECONDS_TYPE), max_s=in_seconds("max(latency)"))
+        F.count("*").alias("events"),
+        mean_span(F.col("latency"), SECOND, SECONDS_TYPE).alias("mean_s"),
+        in_seconds(F.max("latency")).alias("max_s"),
     )
     return side_by_side(summary, latency_p95(latencies, as_of))
 
 
-def promotion_lag(facts: DataFrame, as_of: datetime) -> DataFrame:
-    """One row: the latest promoted day, and by how many calendar days it trails ``as_of``."""
-    return facts.agg(*named(last_day="max(day)", lag_days=f"datediff({literal(day_of(as_of))}, max(day))"))
+def promotion_lag(as_of: datetime) -> Column:
+    """Aggregate: by how many calendar days the latest promoted ``day`` trails ``as_of``."""
+    return F.datediff(F.lit(day_of(as_of)), F.max("day"))
 
 
 def warehouse_state(facts: DataFrame, games: DataFrame, control_day: date, as_of: datetime) -> DataFrame:
-    """One row: the ``promotion_lag``, the size of the dimension, and the facts of the last and control days."""
-    control_rows = f"coalesce(sum(IF(day = {literal(control_day)}, facts, 0)), 0)"
-    days = facts.groupBy("day").agg(*named(facts="count(*)"))
-    sizes = days.agg(
-        *named(
-            last_day_rows="coalesce(max_by(facts, day), 0)",
-            control_day_rows=control_rows,
-            control_day_present=f"{control_rows} > 0",
-        )
-    )
-    return side_by_side(promotion_lag(facts, as_of), sizes, games.agg(*named(games="count(*)"))).select(
-        "last_day", "last_day_rows", "games", "lag_days", "control_day_rows", "control_day_present"
+    """One row: the latest promoted day and its lag, the size of the dimension, and the control day's facts."""
+    days = facts.groupBy("day").agg(F.count("*").alias("facts"))
+    control_rows = F.zeroifnull(F.sum(F.when(F.col("day") == control_day, F.col("facts"))))
+    return stacked([days, games.select(F.lit(True).alias("game"))]).agg(
+        F.max("day").alias("last_day"),
+        F.zeroifnull(F.max_by("facts", "day")).alias("last_day_rows"),
+        F.count("game").alias("games"),
+        promotion_lag(as_of).alias("lag_days"),
+        control_rows.alias("control_day_rows"),
+        (control_rows > 0).alias("control_day_present"),
     )
 
 
 def hourly_events(events: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """The number of events collected in each UTC hour, within a range that includes both its ends."""
-    in_range = events.where(f"collected_at BETWEEN {literal(start)} AND {literal(end)}")
-    return in_range.groupBy(*named(hour_start=floor_to("collected_at", HOUR))).agg(*named(events="count(*)"))
+    in_range = events.where(F.col("collected_at").between(moment(start), moment(end)))
+    return in_range.groupBy(floor_to("collected_at", HOUR).alias("hour_start")).agg(F.count("*").alias("events"))
 
 
 def collection_gaps(players: DataFrame, mapping: DataFrame, as_of: datetime) -> DataFrame:
@@ -127,16 +129,17 @@ def collection_gaps(players: DataFrame, mapping: DataFrame, as_of: datetime) ->
     Such a gap cannot lie within one UTC day, so only each day's first and last reading matter
     and the window holds one row per day.
     """
+    now = moment(as_of)
     days = (
-        players.where(f"collected_at <= {literal(as_of)}")
-        .groupBy("steam_appid", *named(day=utc_day("collected_at")))
-        .agg(*named(first_seen_at="min(collected_at)", last_seen_at="max(collected_at)"))
-        .selectExpr("*", "lead(first_seen_at) OVER (PARTITION BY steam_appid ORDER BY day) AS next_seen_at")
+        players.where(F.col("collected_at") <= now)
+        .groupBy("steam_appid", utc_day("collected_at").alias("day"))
+        .agg(F.min("collected_at").alias("first_seen_at"), F.max("collected_at").alias("last_seen_at"))
+        .withColumn("next_seen_at", F.lead("first_seen_at").over(Window.partitionBy("steam_appid").orderBy("day")))
     )
-    end = f"coalesce(next_seen_at, {literal(as_of)})"
+    end = F.coalesce("next_seen_at", now)
     return (
         mapping.where("is_active")
         .join(days, "steam_appid", "left")
-        .where(f"last_seen_at IS NULL OR {micros_between('last_seen_at', end)} > {micros(DAY)}")
-        .select("steam_appid", "last_seen_at", "next_seen_at", *named(gap_minutes=whole_minutes("last_seen_at", end)))
+        .where(F.isnull("last_seen_at") | (micros_between("last_seen_at", end) > micros(DAY)))
+        .select("steam_appid", "last_seen_at", "next_seen_at", whole_minutes("last_seen_at", end).alias("gap_minutes"))
     )

@@ -4,65 +4,71 @@ Only critical alerts are announced as they open; warnings wait for the bulletin.
 announced only if the opening was, so that no notice comes out of nowhere.
 """
 
+import logging
 from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
 
+from playmeter.functions.columns import first_label
 from playmeter.functions.exact import floor_div
-from playmeter.functions.instants import MINUTE, micros, micros_between, wall_clock
-from playmeter.functions.sql import first_label, literal, named, one_of
+from playmeter.functions.instants import MINUTE, micros, micros_between, moment, wall_clock
 from playmeter.functions.text import duration_text, html_escaped
+from playmeter.operators.upsert import new, old, update
 from playmeter.outcome import JobError, Outcome
-from playmeter.plans.supervision.alerts import IS_OPEN
-from playmeter.plans.supervision.rules import IS_CRITICAL
+from playmeter.plans.supervision.rules import is_critical, is_open
 from playmeter.settings import DISPLAY_ZONE
-from playmeter.sources.inline import settled
+from playmeter.sources.inline import inline_rows
 from playmeter.sources.journal import NOTIFIER, journaled
 from playmeter.sources.lake import Lake
-from playmeter.sources.sinks import not_yet_stored
+from playmeter.sources.sinks import not_yet_stored, store_merged
 from playmeter.sources.tables import ALERTS, TableSpec
 
+log = logging.getLogger(__name__)
+
 OUTBOX = TableSpec("outbox", "kind string, subject string, body string, posted_at timestamp", ("kind", "subject"))
 
 # Sends one notice (a row with ``kind`` and an HTML ``body``) and says whether it was delivered.
 Channel = Callable[[Row], bool]
 
 _MARKS = {"opening": "notified_at", "closing": "resolution_notified_at"}
-_LASTED = duration_text(floor_div(micros_between("opened_at", "resolved_at"), micros(MINUTE)))
 
 
-def opening_text(zone: str = DISPLAY_ZONE) -> str:
-    """The SQL expression of the notice for an alert's opening."""
-    parts = [html_escaped("rule"), wall_clock("opened_at", zone), html_escaped("message")]
-    return f"format_string('<b>ALERT</b> %s, since %s\\n%s', {', '.join(parts)})"
+class Undelivered(JobError):
+    """The channel did not take everything that it was given. What it did not take stays owed."""
+
+
+def opening_text(zone: str = DISPLAY_ZONE) -> Column:
+    """The notice of an alert's opening."""
+    parts = html_escaped("rule"), wall_clock("opened_at", zone), html_escaped("message")
+    return F.format_string("<b>ALERT</b> %s, since %s\n%s", *parts)
 
 
-def closing_text(zone: str = DISPLAY_ZONE) -> str:
-    """The SQL expression of the notice for an alert's closing."""
-    parts = [html_escaped("rule"), wall_clock("resolved_at", zone), _LASTED]
-    return f"format_string('<b>RESOLVED</b> %s, at %s after %s', {', '.join(parts)})"
+def closing_text(zone: str = DISPLAY_ZONE) -> Column:
+    """The notice of an alert's closing; null while it is open."""
+    parts = html_escaped("rule"), wall_clock("resolved_at", zone), _lasted()
+    return F.when(~is_open(), F.format_string("<b>RESOLVED</b> %s, at %s after %s", *parts))
 
 
 def owed_notices(alerts: DataFrame, zone: str = DISPLAY_ZONE) -> DataFrame:
     """One row per alert that owes a notice, with the notice's parts and its finished ``body``."""
+    still_open, announced = is_open(), F.isnotnull("notified_at")
     kind = first_label(
         {
-            "opening": f"{IS_OPEN} AND notified_at IS NULL AND {IS_CRITICAL}",
-            "closing": f"NOT {IS_OPEN} AND notified_at IS NOT NULL AND resolution_notified_at IS NULL",
+            "opening": still_open & ~announced & is_critical(),
+            "closing": ~still_open & announced & F.isnull("resolution_notified_at"),
         }
     )
-    owing = alerts.select("*", *named(kind=kind, happened_at="coalesce(resolved_at, opened_at)"))
+    owing = alerts.withColumns({"kind": kind, "happened_at": F.coalesce("resolved_at", "opened_at")})
     return owing.where("kind IS NOT NULL").select(
         "alert_id",
         "kind",
         "rule",
-        *named(
-            local_time=wall_clock("happened_at", zone),
-            escaped_message=f"IF({IS_OPEN}, {html_escaped('message')}, NULL)",
-            duration_text=_LASTED,
-            body=f"IF({IS_OPEN}, {opening_text(zone)}, {closing_text(zone)})",
-        ),
+        wall_clock("happened_at", zone).alias("local_time"),
+        F.when(still_open, html_escaped("message")).alias("escaped_message"),
+        _lasted().alias("duration_text"),
+        F.coalesce(closing_text(zone), opening_text(zone)).alias("body"),
         "happened_at",
     )
 
@@ -70,40 +76,45 @@ def owed_notices(alerts: DataFrame, zone: str = DISPLAY_ZONE) -> DataFrame:
 def post(lake: Lake, notices: DataFrame, as_of: datetime) -> None:
     """Put notices with a ``kind``, ``subject`` and ``body`` into the outbox, each at most once."""
     outbox = lake.table(OUTBOX)
-    posted = notices.selectExpr("kind", "CAST(subject AS string)", "body", f"{literal(as_of)} AS posted_at")
+    posted = notices.select("kind", F.col("subject").cast("string"), "body", moment(as_of).alias("posted_at"))
     outbox.append(not_yet_stored(outbox, posted, ["body"]))
 
 
 def notify(lake: Lake, as_of: datetime, zone: str = DISPLAY_ZONE, channel: Channel | None = None) -> Outcome:
     """Post the owed notices to the outbox, send them, and mark the delivered ones in the log.
 
-    Without a ``channel`` the outbox is the delivery. A notice that the channel refuses stays
-    unmarked and comes again next time; the run then fails, after marking the others.
+    Without a ``channel`` the outbox is the delivery. A notice that the channel refuses or fails on
+    stays unmarked and comes again next time; the run then fails, after marking the others.
     """
     with journaled(lake, NOTIFIER) as run:
-        log = lake.table(ALERTS)
-        notices = settled(owed_notices(log.read(), zone))
-        owed = sorted(notices.collect(), key=lambda notice: (notice.happened_at, notice.alert_id))
-        run.records_in = len(owed)
-        if owed:
+        alerts = lake.table(ALERTS)
+        notices = owed_notices(alerts.read(), zone)
+        run.records_in = notices.count()
+        if run.records_in:
             post(lake, notices.withColumnRenamed("alert_id", "subject"), as_of)
-        delivered: list[Row] = []
+            marks = {
+                mark: F.when(new("kind") == kind, moment(as_of)).otherwise(old(mark)) for kind, mark in _MARKS.items()
+            }
+            marked = update(alerts.read(), _deliver(notices, channel), ALERTS.key, marks)
+            run.records_written = store_merged(alerts, marked).metrics["updated"]
+        if undelivered := run.records_in - run.records_written:
+            raise Undelivered(f"{undelivered} of {run.records_in} notices were not delivered")
+    return Outcome(notices.drop("body", "happened_at"), {"delivered": run.records_written})
+
+
+def _lasted() -> Column:
+    return duration_text(floor_div(micros_between("opened_at", "resolved_at"), micros(MINUTE)))
+
+
+def _deliver(notices: DataFrame, channel: Channel | None) -> DataFrame:
+    """Send the notices one by one in the order of events, and return the ids and kinds of those that arrived."""
+    if channel is None:
+        return notices.select("alert_id", "kind")
+    delivered = []
+    for notice in notices.orderBy("happened_at", "alert_id").toLocalIterator():
         try:
-            for notice in owed:
-                if channel is None or channel(notice):
-                    delivered.append(notice)
-        finally:
-            if delivered:
-                log.replace(_marked(log.read(), delivered, as_of))
-                run.records_written = len(delivered)
-        if len(delivered) < len(owed):
-            raise JobError(f"{len(owed) - len(delivered)} of {len(owed)} notices were not delivered")
-    return Outcome(notices.drop("body", "happened_at"), {"delivered": len(delivered)})
-
-
-def _marked(alerts: DataFrame, delivered: list[Row], as_of: datetime) -> DataFrame:
-    columns = {name: name for name in alerts.columns}
-    for kind, mark in _MARKS.items():
-        sent = one_of("alert_id", (notice.alert_id for notice in delivered if notice.kind == kind))
-        columns[mark] = f"IF({sent}, {literal(as_of)}, {mark})"
-    return alerts.select(*named(**columns))
+            if channel(notice):
+                delivered.append((notice.alert_id, notice.kind))
+        except Exception:
+            log.exception("the %s notice of alert %d could not be sent", notice.kind, notice.alert_id)
+    return inline_rows(notices.sparkSession, delivered, "alert_id bigint, kind string")

@@ -87,6 +87,12 @@ def incident_durations(spark: SparkSession, data_dir: str, as_of: datetime = AS_
     return alerts.durations_by_rule(Lake(spark, data_dir).table(ALERTS).read(), as_of)
 
 
+def latest_incidents(spark: SparkSession, data_dir: str, length: int = 10) -> DataFrame:
+    """The newest alerts and the newest failed runs, each with what it said."""
+    lake = Lake(spark, data_dir)
+    return alerts.newest_incidents(lake.table(ALERTS).read(), all_runs(lake), length)
+
+
 def notify_alert_changes(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The opening and closing notices that the notifier sends and marks."""
     return notices.notify(Lake(spark, data_dir).branch(), as_of).rows

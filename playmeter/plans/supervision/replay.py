@@ -5,22 +5,20 @@ counts. The data is read a fixed number of times, however long the history.
 """
 
 from datetime import timedelta
-from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playmeter.functions.columns import ColumnOrName
 from playmeter.functions.exact import floor_div, percent
-from playmeter.functions.instants import DAY, HOUR, SECOND, micros, rounded_minutes, shifted, slot_start, utc_day
-from playmeter.functions.sql import literal, named, one_of, switch
+from playmeter.functions.instants import DAY, micros, rounded_minutes, shifted, slot_start, utc_day
 from playmeter.functions.text import plain_number
 from playmeter.operators.keys import stacked
 from playmeter.operators.ordering import exact_percentile
 from playmeter.operators.schedule import Schedule, count_covered_keys, count_spans, firing_spells, running
 from playmeter.plans.supervision import rules
-from playmeter.plans.supervision.components import EXPECTED_WITHIN_HOURS
-from playmeter.plans.supervision.gauges import GAUGE_TYPE
-from playmeter.plans.supervision.indicators import LATENCY, LATENCY_PERCENTILE, in_seconds
+from playmeter.plans.supervision.components import EXPECTED_WITHIN_HOURS, expected_runs
+from playmeter.plans.supervision.indicators import LATENCY_PERCENTILE, event_latency, in_seconds
 from playmeter.plans.supervision.notices import closing_text, opening_text
 from playmeter.settings import PROMOTION_DELAY, RECENT
 from playmeter.sources.inline import settled
@@ -28,15 +26,12 @@ from playmeter.sources.inline import settled
 
 def freshness_incidents(players: DataFrame, schedule: Schedule) -> DataFrame:
     """The incidents of the freshness rule, seeing at each tick only what had been written by then."""
-    evaluations = _data_age(players, schedule).selectExpr("*", f"{rules.FRESHNESS.fires()} AS fired")
-    return firing_spells(evaluations, schedule).select(
-        *named(
-            opened_at=schedule.instant("opened_tick"),
-            resolved_at=schedule.instant("resolved_tick"),
-            opening_value="opening_value",
-            value_text=plain_number("opening_value"),
-            evaluations="evaluations",
-        )
+    return firing_spells(rules.FRESHNESS.applied_to(_data_age(players, schedule)), schedule).select(
+        schedule.instant("opened_tick").alias("opened_at"),
+        schedule.instant("resolved_tick").alias("resolved_at"),
+        F.col("opening_value").cast("decimal(14,1)"),
+        plain_number(F.col("opening_value")).alias("value_text"),
+        "evaluations",
     )
 
 
@@ -46,19 +41,14 @@ def completeness_over_time(players: DataFrame, mapping: DataFrame, schedule: Sch
     A title's readings of one UTC day are less than 24 hours apart, so together they cover one
     unbroken span, and a single row per title and day is all that is shuffled.
     """
-    spans = players.groupBy("steam_appid", *named(day=utc_day("collected_at"))).agg(
-        *named(
-            from_tick=schedule.tick_from("min(collected_at)"),
-            until_tick=schedule.tick_from(shifted("max(collected_at)", RECENT)),
-        )
+    spans = players.groupBy("steam_appid", utc_day("collected_at")).agg(
+        *_span(F.min("collected_at"), shifted(F.max("collected_at"), RECENT), schedule)
     )
     return _per_active_title(count_covered_keys(spans, "steam_appid", schedule), mapping).select(
-        *named(
-            evaluated_at=schedule.instant(),
-            collected_titles="titles",
-            completeness_pct="value",
-            state=rules.COMPLETENESS_LEVEL.state(),
-        )
+        schedule.instant().alias("evaluated_at"),
+        "collected_titles",
+        F.col("value").alias("completeness_pct"),
+        rules.COMPLETENESS_LEVEL.state(F.col("value")).alias("state"),
     )
 
 
@@ -77,14 +67,7 @@ def replayed_alerts(
     ``promotion_delay`` after its start. Critical alerts are announced in the cycle that opens or
     closes them.
     """
-    readings = players.select(
-        "steam_appid",
-        *named(
-            latency=LATENCY,
-            from_tick=f"greatest({schedule.tick_from('ingested_at')}, {schedule.first})",
-            until_tick=f"least({schedule.tick_from(shifted('collected_at', RECENT))}, {schedule.last + 1})",
-        ),
-    ).where("from_tick < until_tick")
+    readings = _recent_spans(players, schedule)
     gauges = {
         rules.FRESHNESS: _data_age(players, schedule),
         rules.COMPLETENESS: _per_active_title(count_covered_keys(readings, "steam_appid", schedule), mapping),
@@ -92,70 +75,68 @@ def replayed_alerts(
         rules.FAILED_RUNS: _failed_runs(runs, schedule),
         rules.SILENT_COMPONENTS: _silent_components(runs, schedule),
     }
-    evaluations = [
-        values.select("tick", *named(rule=literal(rule.name), value=f"CAST(value AS {GAUGE_TYPE})", fired=rule.fires()))
-        for rule, values in gauges.items()
-    ]
+    evaluations = [rule.applied_to(values.select("tick", "value")) for rule, values in gauges.items()]
     # At most one spell per rule and tick.
     spells = settled(firing_spells(stacked([*evaluations, _latency_firing(readings, schedule)]), schedule, ["rule"]))
-    valued = spells.join(_opening_latencies(readings, spells, schedule), ["rule", "opened_tick"], "left")
-    incidents = valued.select(
+    incidents = spells.join(_opening_latencies(readings, spells, schedule), ["rule", "opened_tick"], "left").select(
         "rule",
         "evaluations",
-        *named(
-            alert_id="CAST(row_number() OVER (ORDER BY opened_tick, rule) AS bigint)",
-            value="coalesce(opening_value, opening_latency)",
-            opened_at=schedule.instant("opened_tick"),
-            resolved_at=schedule.instant("resolved_tick"),
-        ),
+        F.row_number().over(Window.orderBy("opened_tick", "rule")).cast("bigint").alias("alert_id"),
+        F.coalesce("opening_value", "opening_latency").alias("value"),
+        schedule.instant("opened_tick").alias("opened_at"),
+        schedule.instant("resolved_tick").alias("resolved_at"),
     )
-    notices = {
-        "notified_at": "opened_at",
-        "resolution_notified_at": "resolved_at",
-        "opening_notice": opening_text(),
-        "closing_notice": f"IF(resolved_at IS NULL, NULL, {closing_text()})",
-    }
-    return rules.with_rule_details(incidents).selectExpr(
+    announced = rules.is_critical()
+    return rules.with_rule_details(incidents).select(
         *("alert_id", "rule", "severity", "message", "value", "threshold", "opened_at", "resolved_at", "evaluations"),
-        *(f"IF({rules.IS_CRITICAL}, {sql}, NULL) AS {name}" for name, sql in notices.items()),
+        F.when(announced, F.col("opened_at")).alias("notified_at"),
+        F.when(announced, F.col("resolved_at")).alias("resolution_notified_at"),
+        F.when(announced, opening_text()).alias("opening_notice"),
+        F.when(announced, closing_text()).alias("closing_notice"),
     )
 
 
+def _span(start: ColumnOrName, end: ColumnOrName, schedule: Schedule) -> tuple[Column, Column]:
+    """The ticks from ``start``, included, to ``end``, excluded."""
+    return schedule.tick_from(start).alias("from_tick"), schedule.tick_from(end).alias("until_tick")
+
+
+def _recent_spans(players: DataFrame, schedule: Schedule) -> DataFrame:
+    """Each reading's ``latency`` and the ticks of the schedule at which it is both written and recent."""
+    return players.select(
+        "steam_appid",
+        event_latency().alias("latency"),
+        F.greatest(schedule.tick_from("ingested_at"), F.lit(schedule.first)).alias("from_tick"),
+        F.least(schedule.tick_from(shifted("collected_at", RECENT)), F.lit(schedule.last + 1)).alias("until_tick"),
+    ).where("from_tick < until_tick")
+
+
 def _data_age(players: DataFrame, schedule: Schedule) -> DataFrame:
-    written = players.select(*named(tick=schedule.tick_from("ingested_at"), value="collected_at"))
-    return running(written, schedule, "max").select("tick", *named(value=rounded_minutes("value", schedule.instant())))
+    written = players.select(schedule.tick_from("ingested_at"), "collected_at").toDF("tick", "value")
+    return running(written, schedule, F.max).withColumn("value", rounded_minutes("value", schedule.instant()))
 
 
 def _per_active_title(covered: DataFrame, mapping: DataFrame) -> DataFrame:
-    active = mapping.where("is_active").selectExpr("count(*)").scalar()
-    return covered.withColumn("active", active).select("tick", *named(titles="value", value=percent("value", "active")))
+    active = mapping.agg(F.count_if("is_active")).scalar()
+    counted = covered.withColumns({"collected_titles": F.col("value"), "active": active})
+    return counted.withColumn("value", percent(F.col("collected_titles"), F.col("active")))
 
 
 def _promotion_lag(facts: DataFrame, schedule: Schedule, delay: timedelta) -> DataFrame:
-    promoted_at = shifted(slot_start("unix_date(day)", DAY), delay)
-    promoted = facts.select(*named(tick=schedule.tick_from(promoted_at), value="day"))
-    lag = f"datediff({utc_day(schedule.instant())}, value)"
-    return running(promoted, schedule, "max").select("tick", *named(value=lag))
+    promoted_at = shifted(slot_start(F.unix_date("day"), DAY), delay)
+    promoted = facts.select(schedule.tick_from(promoted_at), "day").toDF("tick", "value")
+    return running(promoted, schedule, F.max).withColumn("value", F.datediff(utc_day(schedule.instant()), "value"))
 
 
 def _failed_runs(runs: DataFrame, schedule: Schedule) -> DataFrame:
-    known = named(
-        from_tick=schedule.tick_from("greatest(ended_at, started_at)"),
-        until_tick=schedule.tick_from(shifted("started_at", RECENT)),
-    )
+    known = _span(F.greatest("ended_at", "started_at"), shifted("started_at", RECENT), schedule)
     return count_spans(runs.where("status = 'failed'").select(*known), schedule)
 
 
 def _silent_components(runs: DataFrame, schedule: Schedule) -> DataFrame:
-    forgotten = {name: shifted("started_at", hours * HOUR) for name, hours in EXPECTED_WITHIN_HOURS.items()}
-    alive = runs.where(one_of("component", EXPECTED_WITHIN_HOURS)).select(
-        "component",
-        *named(
-            from_tick=schedule.tick_from("started_at"), until_tick=schedule.tick_from(switch("component", forgotten))
-        ),
-    )
-    silent = f"{len(EXPECTED_WITHIN_HOURS)} - value"
-    return count_covered_keys(alive, "component", schedule).select("tick", *named(value=silent))
+    spans = expected_runs(runs).select("component", *_span("started_at", "counts_until", schedule))
+    alive = count_covered_keys(spans, "component", schedule)
+    return alive.withColumn("value", len(EXPECTED_WITHIN_HOURS) - F.col("value"))
 
 
 def _latency_firing(readings: DataFrame, schedule: Schedule) -> DataFrame:
@@ -166,36 +147,41 @@ def _latency_firing(readings: DataFrame, schedule: Schedule) -> DataFrame:
     slowest below and the fastest above.
     """
     # The smallest latency that is above the threshold once rounded to two decimals.
-    limit = int((rules.LATENCY.threshold + Decimal("0.005")) * micros(SECOND))
+    limit = micros(timedelta(seconds=rules.LATENCY.limit.threshold, milliseconds=5))
+    latency = F.col("latency")
     cohorts = readings.groupBy("from_tick", "until_tick").agg(
-        *named(
-            total="count(*)",
-            below=f"count_if(latency < {limit})",
-            slowest_below=f"max(IF(latency < {limit}, latency, NULL))",
-            fastest_above=f"min(IF(latency < {limit}, NULL, latency))",
-        )
+        F.count("*").alias("total"),
+        F.count_if(latency < limit).alias("below"),
+        F.max(F.when(latency < limit, latency)).alias("slowest_below"),
+        F.min(F.when(latency >= limit, latency)).alias("fastest_above"),
+    )
+    seen = cohorts.withColumn("tick", F.explode(F.sequence("from_tick", F.col("until_tick") - 1)))
+    # How far the percentile lies past the last latency below the limit, in hundredths of a position.
+    past_last_below = LATENCY_PERCENTILE * (F.sum("total") - 1) - 100 * (F.sum("below") - 1)
+    lower, upper = F.max("slowest_below"), F.min("fastest_above")
+    fired = (
+        F.when(past_last_below <= 0, False)
+        .when(past_last_below < 100, 100 * lower + past_last_below * (upper - lower) >= 100 * limit)
+        .otherwise(True)
     )
-    seen = cohorts.selectExpr("*", "explode(sequence(from_tick, until_tick - 1)) AS tick")
-    past_last_below = f"({LATENCY_PERCENTILE} * (sum(total) - 1) - 100 * (sum(below) - 1))"
-    gap = "(min(fastest_above) - max(slowest_below))"
-    fired = f"""CASE WHEN sum(total) IS NULL OR {past_last_below} >= 100 THEN true
-        WHEN {past_last_below} <= 0 THEN false
-        ELSE max(slowest_below) + {past_last_below} * 0.01 * {gap} >= {limit} END"""
     per_tick = stacked([seen, schedule.ticks(readings.sparkSession)]).groupBy("tick")
-    return per_tick.agg(*named(rule=literal(rules.LATENCY.name), fired=fired))
+    return per_tick.agg(F.lit(rules.LATENCY.name).alias("rule"), fired.alias("fired"))
 
 
 def _opening_latencies(readings: DataFrame, spells: DataFrame, schedule: Schedule) -> DataFrame:
     """The exact percentile at the few ticks where a latency alert opens, the only ones that keep it."""
-    block = RECENT // schedule.step
-    openings = spells.where(f"rule = {literal(rules.LATENCY.name)}").select(
-        "rule", "opened_tick", *named(block=floor_div("opened_tick", block))
+
+    def block_of(tick: Column) -> Column:
+        return floor_div(tick, RECENT // schedule.step)
+
+    openings = spells.where(F.col("rule") == rules.LATENCY.name).select(
+        "rule", "opened_tick", block_of(F.col("opened_tick")).alias("block")
     )
-    blocks = f"explode(sequence({floor_div('from_tick', block)}, {floor_div('until_tick - 1', block)}))"
+    blocks = F.sequence(block_of(F.col("from_tick")), block_of(F.col("until_tick") - 1))
     seen = (
-        readings.select("*", *named(block=blocks))
+        readings.withColumn("block", F.explode(blocks))
         .join(F.broadcast(openings), "block")
         .where("opened_tick >= from_tick AND opened_tick < until_tick")
     )
     percentiles = exact_percentile(seen, "latency", LATENCY_PERCENTILE, group=["rule", "opened_tick"])
-    return percentiles.select("rule", "opened_tick", *named(opening_latency=in_seconds("percentile")))
+    return percentiles.select("rule", "opened_tick", in_seconds(F.col("percentile")).alias("opening_latency"))

@@ -1,65 +1,95 @@
 """The alert rules and the levels of the status banner, declared as data."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from operator import eq, gt, lt
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from playmeter.functions.sql import first_label, literal, named, switch
+from playmeter.functions.columns import first_label
 from playmeter.functions.text import plain_number
 from playmeter.operators.keys import stacked
-from playmeter.plans.supervision.gauges import GAUGE_TYPE, Gauge, Signals, measure
+from playmeter.plans.supervision.gauges import Gauge, Signals
+from playmeter.sources.inline import inline_rows
 
 CRITICAL = "critique"
 WARNING = "avertissement"
 NOMINAL = "nominal"
 UNKNOWN = "inconnu"
-IS_CRITICAL = f"severity = '{CRITICAL}'"
+
+VALUE_TYPE = "decimal(18,2)"
+
+
+class Limit(NamedTuple):
+    """A threshold, and the comparison with it that a worrying value satisfies."""
+
+    compare: Callable[[Column, int], Column]
+    threshold: int
+
+    def crossed_by(self, value: Column) -> Column:
+        """Whether the value is a worrying one."""
+        return self.compare(value, self.threshold)
 
 
 @dataclass(frozen=True)
 class Rule:
-    """Fires when its gauge is beyond the threshold, or has no value: silence is never good news."""
+    """Fires when its gauge crosses the limit, or has no value: silence is never good news."""
 
     name: str
     severity: str
     gauge: Gauge
-    comparison: str
-    threshold: int
+    limit: Limit
     message: str
 
-    def fires(self, value: str = "value") -> str:
-        """The SQL condition under which the rule fires."""
-        return f"({value} IS NULL OR {value} {self.comparison} {self.threshold})"
-
-    def describe(self, value: str = "value") -> str:
-        """The SQL expression of the alert's message."""
-        template = literal(self.message.format(threshold=self.threshold, value="{value}"))
-        return f"replace({template}, '{{value}}', {plain_number(value)})"
+    def applied_to(self, values: DataFrame) -> DataFrame:
+        """Add the ``rule``'s name and whether it has ``fired`` to rows with a ``value``."""
+        value = F.col("value")
+        fired = value.isNull() | self.limit.crossed_by(value)
+        return values.withColumns({"rule": F.lit(self.name), "value": value.cast(VALUE_TYPE), "fired": fired})
 
 
 FRESHNESS = Rule(
-    "fraicheur_frequentation", CRITICAL, Signals.data_age, ">", 90,
+    "fraicheur_frequentation",
+    CRITICAL,
+    Signals.data_age,
+    Limit(gt, 90),
     "Minutes since the last player reading: {value} (limit {threshold}).",
 )
 COMPLETENESS = Rule(
-    "completude_collecte", WARNING, Signals.completeness, "<", 100,
+    "completude_collecte",
+    WARNING,
+    Signals.completeness,
+    Limit(lt, 100),
     "Percent of active titles collected in 24 hours: {value} (expected {threshold}).",
 )
 LATENCY = Rule(
-    "latence_p95", WARNING, Signals.latency, ">", 300,
+    "latence_p95",
+    WARNING,
+    Signals.latency,
+    Limit(gt, 300),
     "Seconds from collection to write, 95th percentile: {value} (limit {threshold}).",
 )
 PROMOTION_LAG = Rule(
-    "retard_entrepot_gold", CRITICAL, Signals.promotion_lag, ">", 1,
+    "retard_entrepot_gold",
+    CRITICAL,
+    Signals.promotion_lag,
+    Limit(gt, 1),
     "Days since the last promoted day: {value} (limit {threshold}).",
 )
 FAILED_RUNS = Rule(
-    "echecs_composants", CRITICAL, Signals.failed_runs, ">", 0,
+    "echecs_composants",
+    CRITICAL,
+    Signals.failed_runs,
+    Limit(gt, 0),
     "Failed runs in the last 24 hours: {value}.",
 )
 SILENT_COMPONENTS = Rule(
-    "composant_muet", WARNING, Signals.silent_components, ">", 0,
+    "composant_muet",
+    WARNING,
+    Signals.silent_components,
+    Limit(gt, 0),
     "Expected components without a run in their window: {value}.",
 )
 RULES = (FRESHNESS, COMPLETENESS, LATENCY, PROMOTION_LAG, FAILED_RUNS, SILENT_COMPONENTS)
@@ -72,59 +102,68 @@ class StatusLevel:
     element: str
     unit: str
     gauge: Gauge
-    warning: str
-    critical: str
-
-    def state(self, value: str = "value") -> str:
-        """The SQL expression of the state that a value stands for."""
-        levels = {UNKNOWN: "IS NULL", CRITICAL: self.critical, WARNING: self.warning}
-        return first_label({state: f"{value} {test}" for state, test in levels.items()}, NOMINAL)
+    warning: Limit
+    critical: Limit
+
+    def state(self, value: Column) -> Column:
+        """The state that a value stands for."""
+        return (
+            F.when(value.isNull(), UNKNOWN)
+            .when(self.critical.crossed_by(value), CRITICAL)
+            .when(self.warning.crossed_by(value), WARNING)
+            .otherwise(NOMINAL)
+        )
 
 
-COMPLETENESS_LEVEL = StatusLevel("completude", "pourcent", Signals.completeness, "< 100", "< 80")
+COMPLETENESS_LEVEL = StatusLevel("completude", "pourcent", Signals.completeness, Limit(lt, 100), Limit(lt, 80))
 STATUS_LEVELS = (
-    StatusLevel("fraicheur", "minutes", Signals.data_age, "> 45", "> 90"),
+    StatusLevel("fraicheur", "minutes", Signals.data_age, Limit(gt, 45), Limit(gt, 90)),
     COMPLETENESS_LEVEL,
-    StatusLevel("latence_p95", "secondes", Signals.latency, "> 60", "> 300"),
-    StatusLevel("retard_gold", "jours", Signals.promotion_lag, "= 1", "> 1"),
+    StatusLevel("latence_p95", "secondes", Signals.latency, Limit(gt, 60), Limit(gt, 300)),
+    StatusLevel("retard_gold", "jours", Signals.promotion_lag, Limit(eq, 1), Limit(gt, 1)),
 )
 
 
+def is_open() -> Column:
+    """Whether an alert has yet to be resolved."""
+    return F.isnull("resolved_at")
+
+
+def is_critical() -> Column:
+    """Whether an alert is of the severity that is announced and escalated."""
+    return F.col("severity") == CRITICAL
+
+
 def with_rule_details(values: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """Add ``severity``, ``threshold``, ``message`` and ``fired`` to rows with a ``rule`` and a ``value``."""
-    return values.select(
-        "*",
-        *named(
-            severity=switch("rule", {rule.name: literal(rule.severity) for rule in rules}),
-            threshold=switch("rule", {rule.name: f"{rule.threshold}D" for rule in rules}),
-            message=switch("rule", {rule.name: rule.describe() for rule in rules}),
-            fired=switch("rule", {rule.name: rule.fires() for rule in rules}),
-        ),
-    )
+    """Add ``severity``, ``threshold`` and ``message`` to rows with a ``rule`` and a ``value``."""
+
+    def details(rule: Rule) -> tuple:
+        threshold = rule.limit.threshold
+        return rule.name, rule.severity, threshold, rule.message.replace("{threshold}", str(threshold))
+
+    schema = "rule string, severity string, threshold double, message string"
+    declared = inline_rows(values.sparkSession, map(details, rules), schema)
+    message = F.replace("message", F.lit("{value}"), plain_number(F.col("value")))
+    return values.join(F.broadcast(declared), "rule").withColumn("message", message)
 
 
 def evaluate(signals: Signals, rules: Sequence[Rule] = RULES) -> DataFrame:
     """One row per rule with its current ``value`` and whether it has ``fired``."""
-    values = measure(signals, ((rule.name, rule.gauge) for rule in rules))
-    return with_rule_details(values.withColumnRenamed("name", "rule"), rules)
+    return with_rule_details(stacked(rule.applied_to(rule.gauge(signals).toDF("value")) for rule in rules), rules)
 
 
 def status(signals: Signals, alerts: DataFrame) -> DataFrame:
     """The banner: one row for each of the ``STATUS_LEVELS`` and one for the open alerts."""
-    levels = measure(signals, ((level.element, level.gauge) for level in STATUS_LEVELS)).select(
-        *named(
-            element="name",
-            value="value",
-            unit=switch("name", {level.element: literal(level.unit) for level in STATUS_LEVELS}),
-            state=switch("name", {level.element: level.state() for level in STATUS_LEVELS}),
-        )
-    )
-    unresolved = alerts.where("resolved_at IS NULL").agg(
-        *named(
-            element="'alertes_ouvertes'",
-            value=f"CAST(count(*) AS {GAUGE_TYPE})",
-            unit="'alertes'",
-            state=first_label({CRITICAL: f"bool_or({IS_CRITICAL})", WARNING: "count(*) > 0"}, NOMINAL),
-        )
-    )
-    return stacked([levels, unresolved])
+    value = F.col("value")
+
+    def banner_row(measured: DataFrame, element: str, unit: str, state: Column) -> DataFrame:
+        row = measured.select(F.lit(element), value.cast(VALUE_TYPE), F.lit(unit), state)
+        return row.toDF("element", "value", "unit", "state")
+
+    levels = [
+        banner_row(level.gauge(signals).toDF("value"), level.element, level.unit, level.state(value))
+        for level in STATUS_LEVELS
+    ]
+    unresolved = alerts.where(is_open()).agg(F.count("*").alias("value"), F.bool_or(is_critical()).alias("critical"))
+    worst = first_label({CRITICAL: F.col("critical"), WARNING: value > 0}, NOMINAL)
+    return stacked([*levels, banner_row(unresolved, "alertes_ouvertes", "alertes", worst)])

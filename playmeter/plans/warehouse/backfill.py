@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from playmeter.functions.exact import mean
-from playmeter.functions.instants import DAY, days_from, floor_to, shifted
-from playmeter.functions.sql import literal, named, one_of
+from playmeter.functions.instants import DAY, days_from, floor_to, moment, shifted
 from playmeter.operators.keys import last_per_key
 from playmeter.operators.upsert import from_source, upsert
 from playmeter.outcome import Outcome
@@ -49,8 +49,6 @@ LATE_CORRECTIONS = TableSpec(
     corrected_avg decimal(12,2), corrected_max int, last_ingested_at timestamp, action string""",
 )
 
-_IS_LATE = f"(ingested_at > {shifted(floor_to('collected_at', DAY), PROMOTION_DELAY)})"
-
 
 def backfill_days(lake: Lake, first_day: date, last_day: date) -> Outcome:
     """Promote each day of a range as a journaled run of its own, skipping those already done.
@@ -59,12 +57,11 @@ def backfill_days(lake: Lake, first_day: date, last_day: date) -> Outcome:
     and publishes its own part. An empty day fails without stopping the others. The rows are each
     day's final journal entry.
     """
-    days = days_from(first_day, last_day)
-    done = {entry.day for entry in _final_entries(lake, days).where("status = 'success'").collect()}
-    if pending := [day for day in days if day not in done]:
+    done = {entry.day for entry in _final_entries(lake, first_day, last_day).where("status = 'success'").collect()}
+    if pending := [day for day in days_from(first_day, last_day) if day not in done]:
         events_per_day = _stage_days(lake, pending)
         in_parallel(lake.spark, *(partial(_publish_day, lake, day, events_per_day.get(day, 0)) for day in pending))
-    entries = settled(_final_entries(lake, days))
+    entries = settled(_final_entries(lake, first_day, last_day))
     failed = sorted(str(entry.day) for entry in entries.collect() if entry.status != "success")
     return Outcome(entries, {"skipped": len(done), "run": len(pending)}, failed)
 
@@ -92,29 +89,28 @@ def _publish_day(lake: Lake, day: date, events: int) -> None:
         log.warning("%s", refusal)
 
 
-def _final_entries(lake: Lake, days: Sequence[date]) -> DataFrame:
-    runs = own_runs(lake).where(f"component = {literal(BACKFILL)}").selectExpr("try_cast(subject AS date) AS day", "*")
-    return last_per_key(runs.where(one_of("day", days)), ["day"], ["started_at"]).select(
+def _final_entries(lake: Lake, first_day: date, last_day: date) -> DataFrame:
+    runs = own_runs(lake).where(F.col("component") == BACKFILL).withColumn("day", F.col("subject").try_cast("date"))
+    return last_per_key(runs.where(F.col("day").between(first_day, last_day)), ["day"], ["started_at"]).select(
         "day", "status", "records_in", "records_written", "error_message", "started_at", "ended_at"
     )
 
 
 def late_title_days(players: DataFrame) -> DataFrame:
     """The title-days with readings written after their nightly promotion, with both versions of the figures."""
+    late = F.col("late")
     return (
         with_day(players)
-        .selectExpr("*", f"{_IS_LATE} AS late")
+        .withColumn("late", _is_late())
         .groupBy(*TITLE_DAY)
         .agg(
-            *named(
-                on_time_events="count_if(NOT late)",
-                late_events="count_if(late)",
-                promoted_avg=mean("IF(late, NULL, player_count)"),
-                corrected_avg=mean("player_count"),
-                corrected_max="max(player_count)",
-                last_ingested_at="max(ingested_at)",
-                action="IF(bool_and(late), 'inserted', 'updated')",
-            )
+            F.count_if(~late).alias("on_time_events"),
+            F.count_if(late).alias("late_events"),
+            mean(F.when(~late, F.col("player_count"))).alias("promoted_avg"),
+            mean("player_count").alias("corrected_avg"),
+            F.max("player_count").alias("corrected_max"),
+            F.max("ingested_at").alias("last_ingested_at"),
+            F.when(F.bool_and(late), "inserted").otherwise("updated").alias("action"),
         )
         .where("late_events > 0")
     )
@@ -122,7 +118,7 @@ def late_title_days(players: DataFrame) -> DataFrame:
 
 def promote_on_time(lake: Lake, days: Sequence[date] | None = None) -> Outcome:
     """Write the daily player facts of some days, or of all, as their nightly promotion saw them."""
-    on_time = player_days(lake.read(PLAYER_EVENTS, days).where(f"NOT {_IS_LATE}"))
+    on_time = player_days(lake.read(PLAYER_EVENTS, days).where(~_is_late()))
     written = lake.table(TITLE_PLAYERS).replace(on_time.select(*TITLE_PLAYERS.schema.names), days)
     return Outcome(written.read(), written.metrics)
 
@@ -135,7 +131,7 @@ def correct_late_days(lake: Lake, since: datetime | None = None) -> Outcome:
     """
     players, facts = lake.read(PLAYER_EVENTS), lake.table(TITLE_PLAYERS)
     if since:
-        newly_late = players.where(f"ingested_at >= {literal(since)} AND {_IS_LATE}")
+        newly_late = players.where((F.col("ingested_at") >= moment(since)) & _is_late())
         players = lake.read(PLAYER_EVENTS, days_in(newly_late, PLAYER_EVENTS))
     found = lake.table(LATE_CORRECTIONS).replace(late_title_days(players))
     corrections = found.read()
@@ -145,3 +141,7 @@ def correct_late_days(lake: Lake, since: datetime | None = None) -> Outcome:
         )
         store_merged(facts, upsert(facts.read(days), source, TITLE_DAY, from_source(PLAYER_MEASURES)), days)
     return Outcome(corrections, {"corrected": found.metrics["rows"], "days_rewritten": len(days)})
+
+
+def _is_late() -> Column:
+    return F.col("ingested_at") > shifted(floor_to("collected_at", DAY), PROMOTION_DELAY)

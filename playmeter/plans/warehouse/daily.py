@@ -7,10 +7,10 @@ later steps than any other.
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playmeter.functions.exact import mean, quotient
-from playmeter.functions.instants import days_from, utc_day
-from playmeter.functions.sql import literal, named
+from playmeter.functions.instants import days_from, utc_day, within_days
 from playmeter.operators.keys import stacked
 from playmeter.sources.inline import inline_rows
 
@@ -22,7 +22,7 @@ MEASURES = (*PLAYER_MEASURES, *VIEWER_MEASURES)
 
 def with_day(events: DataFrame) -> DataFrame:
     """Add the UTC ``day`` of collection."""
-    return events.selectExpr("*", f"{utc_day('collected_at')} AS day")
+    return events.withColumn("day", utc_day("collected_at"))
 
 
 def player_days(players: DataFrame) -> DataFrame:
@@ -31,12 +31,10 @@ def player_days(players: DataFrame) -> DataFrame:
         with_day(players)
         .groupBy(*TITLE_DAY)
         .agg(
-            *named(
-                avg_player_count=mean("player_count"),
-                max_player_count="max(player_count)",
-                min_player_count="min(player_count)",
-                observation_count="count(*)",
-            )
+            mean("player_count").alias("avg_player_count"),
+            F.max("player_count").alias("max_player_count"),
+            F.min("player_count").alias("min_player_count"),
+            F.count("*").alias("observation_count"),
         )
     )
 
@@ -47,12 +45,10 @@ def viewer_days(viewers: DataFrame) -> DataFrame:
         with_day(viewers)
         .groupBy(*TITLE_DAY)
         .agg(
-            *named(
-                avg_viewer_count=mean("viewer_count"),
-                max_viewer_count="max(viewer_count)",
-                avg_stream_count=mean("stream_count"),
-                observation_count="count(*)",
-            )
+            mean("viewer_count").alias("avg_viewer_count"),
+            F.max("viewer_count").alias("max_viewer_count"),
+            mean("stream_count").alias("avg_stream_count"),
+            F.count("*").alias("observation_count"),
         )
     )
 
@@ -66,11 +62,11 @@ def of_mapped_titles(days: DataFrame, mapping: DataFrame) -> DataFrame:
 def as_totals(players: DataFrame, viewers: DataFrame) -> DataFrame:
     """Each reading of either feed as a row of totals of its own, ready for ``add_up``."""
     return stacked(
-        with_day(events).selectExpr(
+        with_day(events).select(
             *TITLE_DAY,
-            f"CAST({feed}_count AS bigint) AS {feed}_sum",
-            f"1L AS {feed}_readings",
-            f"{feed}_count AS max_{feed}_count",
+            F.col(f"{feed}_count").cast("bigint").alias(f"{feed}_sum"),
+            F.lit(1).alias(f"{feed}_readings"),
+            F.col(f"{feed}_count").alias(f"max_{feed}_count"),
         )
         for feed, events in (("player", players), ("viewer", viewers))
     )
@@ -78,13 +74,16 @@ def as_totals(players: DataFrame, viewers: DataFrame) -> DataFrame:
 
 def add_up(totals: DataFrame) -> DataFrame:
     """Combine totals per title and day, and derive the exact means. The result can be added up again."""
-    figures = {}
+    figures = []
     for feed in ("player", "viewer"):
-        figures[f"avg_{feed}_count"] = quotient(f"sum({feed}_sum)", f"sum({feed}_readings)")
-        figures[f"max_{feed}_count"] = f"max(max_{feed}_count)"
-        figures[f"{feed}_sum"] = f"sum({feed}_sum)"
-        figures[f"{feed}_readings"] = f"sum({feed}_readings)"
-    return totals.groupBy(*TITLE_DAY).agg(*named(**figures))
+        total, readings = F.sum(f"{feed}_sum"), F.sum(f"{feed}_readings")
+        figures += [
+            quotient(total, readings).alias(f"avg_{feed}_count"),
+            F.max(f"max_{feed}_count").alias(f"max_{feed}_count"),
+            total.alias(f"{feed}_sum"),
+            readings.alias(f"{feed}_readings"),
+        ]
+    return totals.groupBy(*TITLE_DAY).agg(*figures)
 
 
 def title_days(players: DataFrame, viewers: DataFrame) -> DataFrame:
@@ -100,9 +99,10 @@ def played_days(players: DataFrame, viewers: DataFrame) -> DataFrame:
 def promotable_days(players: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """For each day of a range, its player events and titles, and whether it has any to promote."""
     calendar = inline_rows(players.sparkSession, [(day,) for day in days_from(first_day, last_day)], "day date")
-    events = with_day(players).where(f"day BETWEEN {literal(first_day)} AND {literal(last_day)}")
+    events = with_day(players.where(within_days(F.col("collected_at"), first_day, last_day)))
     return (
-        stacked([events.groupBy(*TITLE_DAY).agg(*named(readings="count(*)")), calendar])
+        stacked([events.groupBy(*TITLE_DAY).agg(F.count("*").alias("readings")), calendar])
         .groupBy("day")
-        .agg(*named(events="coalesce(sum(readings), 0)", titles="count(readings)", promotable="count(readings) > 0"))
+        .agg(F.zeroifnull(F.sum("readings")).alias("events"), F.count("readings").alias("titles"))
+        .withColumn("promotable", F.col("events") > 0)
     )

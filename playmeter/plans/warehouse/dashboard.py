@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmeter.functions.sql import named
 from playmeter.operators.keys import first_per_key, stacked
 from playmeter.operators.lookup import splittable
 from playmeter.plans.warehouse.dimensions import current_games
@@ -53,12 +52,10 @@ def short_lists(games: DataFrame, facts: DataFrame) -> DataFrame:
 
 def running_promotions(prices: DataFrame, games: DataFrame) -> DataFrame:
     """Games whose latest price in a store is a promotion, with the last regular price in that currency."""
-    newest_cheapest = "-unix_micros(collected_at), price"
+    newest_cheapest, is_regular = (-F.unix_micros("collected_at"), "price"), ~F.col("promotion_flag")
     per_currency = prices.groupBy("game_id", "store_id", "currency").agg(
-        *named(
-            latest=f"min(struct({newest_cheapest}, NOT promotion_flag AS is_regular, collected_at))",
-            regular_price=f"min(IF(promotion_flag, NULL, struct({newest_cheapest}))).price",
-        )
+        F.min(F.struct(*newest_cheapest, is_regular.alias("is_regular"), "collected_at")).alias("latest"),
+        F.min(F.when(is_regular, F.struct(*newest_cheapest)))["price"].alias("regular_price"),
     )
     return (
         first_per_key(per_currency, ["game_id", "store_id"], ["latest", "currency"])

@@ -2,9 +2,10 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from playmeter.functions.sql import literal, named
+from playmeter.functions.instants import moment
 from playmeter.functions.text import surrogate_id
 from playmeter.operators.keys import first_per_key
 from playmeter.operators.upsert import as_inserted, from_source, upsert
@@ -23,20 +24,24 @@ MAPPED_ATTRIBUTES = ("unified_name", "genre", "developer", "twitch_game_id")
 
 def game_titles(games: DataFrame) -> DataFrame:
     """One row per ``game_id`` with the title that it stands for: its smallest ``steam_appid``."""
-    return games.where("steam_appid IS NOT NULL").groupBy("game_id").agg(*named(steam_appid="min(steam_appid)"))
+    return games.where("steam_appid IS NOT NULL").groupBy("game_id").agg(F.min("steam_appid").alias("steam_appid"))
+
+
+def newest_version_first() -> list[Column]:
+    """The order in which the rows of a repeated game are preferred."""
+    return [-F.unix_micros("gold_loaded_at"), F.col("unified_name"), F.isnull("genre"), F.col("genre")]
 
 
 def current_games(games: DataFrame) -> DataFrame:
     """One row per ``game_id`` with its most recently loaded name and genre."""
-    order = ["-unix_micros(gold_loaded_at)", "unified_name", "genre IS NULL", "genre"]
     described = games.select("game_id", "unified_name", "genre", "gold_loaded_at")
-    return first_per_key(described, ["game_id"], order).drop("gold_loaded_at")
+    return first_per_key(described, ["game_id"], newest_version_first()).drop("gold_loaded_at")
 
 
 def merge_games(games: DataFrame, mapping: DataFrame, as_of: datetime) -> DataFrame:
     """The dimension with the active titles merged in. Ids and curated attributes are kept."""
     titles = mapping.where("is_active").select("steam_appid", *MAPPED_ATTRIBUTES)
-    assignments = {**from_source(MAPPED_ATTRIBUTES), "gold_loaded_at": literal(as_of)}
+    assignments = {**from_source(MAPPED_ATTRIBUTES), "gold_loaded_at": moment(as_of)}
     return upsert(games, titles, ["steam_appid"], assignments, _new_game(as_of))
 
 
@@ -68,9 +73,9 @@ def load_store(lake: Lake) -> Written:
     """Add the store unless one of its name is there; a second would double every price."""
     stores = lake.table(DIM_STORES)
     stored, store = stores.read(), inline_rows(lake.spark, [STORE], DIM_STORES.schema)
-    absent = as_inserted(stored, store.join(stored.select("name"), "name", "left_anti"), {})
-    return store_merged(stores, stored.selectExpr("*", "'untouched' AS action").unionByName(absent))
+    absent = as_inserted(stored, store.join(stored.select("name"), "name", "left_anti"))
+    return store_merged(stores, stored.withColumn("action", F.lit("untouched")).unionByName(absent))
 
 
-def _new_game(as_of: datetime) -> dict[str, str]:
-    return {"game_id": surrogate_id("'game'", "steam_appid"), "gold_loaded_at": literal(as_of)}
+def _new_game(as_of: datetime) -> dict[str, Column]:
+    return {"game_id": surrogate_id("game", "steam_appid"), "gold_loaded_at": moment(as_of)}

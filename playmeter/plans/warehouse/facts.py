@@ -1,8 +1,8 @@
 """Merging daily figures and price snapshots into the two fact tables. The last writer wins."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from playmeter.functions.sql import literal, named
 from playmeter.functions.text import surrogate_id
 from playmeter.operators.keys import first_per_key
 from playmeter.operators.upsert import from_source, upsert
@@ -23,6 +23,11 @@ from playmeter.sources.tables import (
 )
 
 
+def price_id() -> Column:
+    """The id of a new price fact, which follows from its key."""
+    return surrogate_id("price", "game_id", "store_id", F.unix_micros("collected_at"))
+
+
 def merge_popularity(
     facts: DataFrame, days: DataFrame, games: DataFrame, measures: tuple[str, ...] = MEASURES
 ) -> DataFrame:
@@ -38,11 +43,12 @@ def merge_prices(facts: DataFrame, snapshots: DataFrame, games: DataFrame) -> Da
         "collected_at",
         "currency",
         "snapshot_id",
-        *named(store_id=literal(STORE_ID), price="price_final", promotion_flag="discount_percent > 0"),
+        F.lit(STORE_ID).alias("store_id"),
+        F.col("price_final").alias("price"),
+        (F.col("discount_percent") > 0).alias("promotion_flag"),
     )
     source = first_per_key(offers, FACT_PRICES.key, ["snapshot_id"])
-    price_id = surrogate_id("'price'", "game_id", "store_id", "unix_micros(collected_at)")
-    return upsert(facts, source, FACT_PRICES.key, from_source(["price", "promotion_flag"]), {"price_id": price_id})
+    return upsert(facts, source, FACT_PRICES.key, from_source(["price", "promotion_flag"]), {"price_id": price_id()})
 
 
 def load_popularity(lake: Lake) -> Outcome:

@@ -9,8 +9,8 @@ from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from playmeter.functions.sql import named
 from playmeter.operators.checks import failed_checks
 from playmeter.outcome import Outcome
 from playmeter.plans.quality.gold import integrity_report
@@ -82,8 +82,8 @@ def staged_days(lake: Lake) -> DataFrame:
     players, audience = lake.read(STAGED_PLAYERS), lake.table(STAGED_VIEWERS)
     if audience.exists():
         return players.join(audience.read(), TITLE_DAY, "left")
-    types = {name: STAGED_VIEWERS.schema[name].dataType.simpleString() for name in VIEWER_MEASURES}
-    return players.selectExpr("*", *(f"CAST(NULL AS {kind}) AS {name}" for name, kind in types.items()))
+    unmeasured = {name: F.lit(None).cast(STAGED_VIEWERS.schema[name].dataType) for name in VIEWER_MEASURES}
+    return players.withColumns(unmeasured)
 
 
 def merge_staged(lake: Lake, as_of: datetime) -> dict[TableSpec, Written]:
@@ -143,14 +143,15 @@ def promote_players(lake: Lake, keep_audience: bool = False) -> Outcome:
     """
     stage(lake, STAGED_PLAYERS)
     facts = lake.table(FACT_POPULARITY)
-    marked = facts.read().selectExpr("*", "avg_viewer_count IS NOT NULL AS had_audience")
+    marked = facts.read().withColumn("had_audience", F.isnotnull("avg_viewer_count"))
     measures = PLAYER_MEASURES if keep_audience else MEASURES
     written = store_merged(facts, merge_popularity(marked, staged_days(lake), lake.read(DIM_GAMES), measures))
-    tally = named(
-        inserted="count_if(action = 'inserted')",
-        updated="count_if(action = 'updated')",
-        audience_erased="count_if(had_audience AND avg_viewer_count IS NULL)",
-        rows_after="count(*)",
-        rows_with_audience="count(avg_viewer_count)",
+    merged = written.read()
+    tally = merged.groupBy("day").agg(
+        F.count_if(F.col("action") == "inserted").alias("inserted"),
+        F.count_if(F.col("action") == "updated").alias("updated"),
+        F.count_if(F.col("had_audience") & F.isnull("avg_viewer_count")).alias("audience_erased"),
+        F.count("*").alias("rows_after"),
+        F.count("avg_viewer_count").alias("rows_with_audience"),
     )
-    return Outcome(written.read().groupBy("day").agg(*tally), written.metrics)
+    return Outcome(tally, written.metrics)

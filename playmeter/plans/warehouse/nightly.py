@@ -3,9 +3,10 @@
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from playmeter.functions.sql import named
 from playmeter.operators.checks import failed_checks
+from playmeter.operators.keys import stacked
 from playmeter.outcome import JobError, Outcome
 from playmeter.plans.quality.gold import promotion_report
 from playmeter.plans.warehouse.daily import MEASURES, played_days
@@ -55,7 +56,7 @@ def promote_day(lake: Lake, day: date, as_of: datetime) -> Outcome:
     require_player_events(lake, day)
     mapping, dimension = lake.read(GAME_MAPPING), lake.table(DIM_GAMES)
     known = dimension.read()
-    merged = merge_games(known, mapping, as_of).unionByName(games_for_shadowed_titles(known, mapping, as_of))
+    merged = stacked([merge_games(known, mapping, as_of), games_for_shadowed_titles(known, mapping, as_of)])
     games = store_merged(dimension, merged).read()
     mapped_games = game_titles(games).join(mapping, "steam_appid", "left_semi")
     snapshots = lake.table(PRICE_SNAPSHOTS).read([day])
@@ -88,25 +89,17 @@ def promote_day(lake: Lake, day: date, as_of: datetime) -> Outcome:
 def promoted_titles(facts: DataFrame, games: DataFrame, games_before: DataFrame, snapshots: DataFrame) -> DataFrame:
     """One row per title among a day's freshly merged facts, with what became of its prices."""
     figures = facts.where("action != 'untouched'").distinct().join(game_titles(games), "game_id")
-    known = games_before.selectExpr("steam_appid", "true AS known").distinct()
+    known = games_before.select("steam_appid", F.lit(False).alias("new_game")).distinct()
+    paid = F.col("price_final") > 0
     offers = snapshots.groupBy("steam_appid").agg(
-        *named(
-            promoted="count_if(price_final > 0)",
-            lowest_price="min(IF(price_final > 0, price_final, NULL))",
-            refused="count_if(price_final <= 0)",
-        )
+        F.count_if(paid).alias("prices_promoted"),
+        F.min(F.when(paid, F.col("price_final"))).alias("lowest_price"),
+        F.count_if(~paid).alias("prices_refused"),
     )
-    columns = ["steam_appid", "day", *MEASURES]
     return (
-        figures.select(*columns)
+        figures.select("steam_appid", "day", *MEASURES)
         .distinct()
         .join(known, "steam_appid", "left")
         .join(offers, "steam_appid", "left")
-        .selectExpr(
-            *columns,
-            "known IS NULL AS new_game",
-            "coalesce(promoted, 0) AS prices_promoted",
-            "lowest_price",
-            "coalesce(refused, 0) AS prices_refused",
-        )
+        .fillna({"new_game": True, "prices_promoted": 0, "prices_refused": 0})
     )

@@ -4,6 +4,7 @@ import calendar
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playmeter.functions.instants import DAY, day_of
 from playmeter.plans.warehouse import backfill, daily, dashboard, dimensions, facts, history, nightly, ranking, rebuild
@@ -37,9 +38,9 @@ def promotion_entry_gate(spark: SparkSession, data_dir: str, as_of: datetime = A
 
 def merge_dim_games(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The game dimension after merging the active titles, with what the merge did to each row."""
-    return dimensions.load_games(Lake(spark, data_dir).branch(), as_of).rows.selectExpr(
+    return dimensions.load_games(Lake(spark, data_dir).branch(), as_of).rows.select(
         "game_id",
-        "IF(action = 'inserted', NULL, game_id) AS previous_game_id",
+        F.when(F.col("action") != "inserted", F.col("game_id")).alias("previous_game_id"),
         "steam_appid",
         *dimensions.MAPPED_ATTRIBUTES,
         "metacritic_score",
@@ -96,9 +97,9 @@ def archive_to_ranking(spark: SparkSession, data_dir: str, as_of: datetime = AS_
 
 
 def genre_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Games ranked within their genre on the warehouse's latest day."""
+    """Games ranked within their genre on the warehouse's latest day, sorted by genre and rank."""
     lake = Lake(spark, data_dir)
-    return ranking.latest_ranking(lake.read(FACT_POPULARITY), lake.read(DIM_GAMES))
+    return ranking.latest_ranking(lake.read(FACT_POPULARITY), lake.read(DIM_GAMES)).orderBy("genre", "genre_rank")
 
 
 def genre_ranking_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,12 @@
 """Where each game stands within its genre: rank, share of the players and trailing mean."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmeter.functions.exact import mean, percent
-from playmeter.functions.sql import named
+from playmeter.functions.exact import mean, mean_over, percent
 from playmeter.operators.ordering import with_rank
 from playmeter.plans.warehouse.daily import player_days
 from playmeter.plans.warehouse.dimensions import current_games
-from playmeter.sources.files import materialised
 from playmeter.sources.tables import TableSpec
 
 # The trailing mean covers this many rows, not calendar days: a gap does not shorten it.
@@ -21,14 +19,12 @@ GENRE_RANKING = TableSpec(
 )
 
 
-def with_standing(days: DataFrame) -> DataFrame:
+def with_standing(days: DataFrame, game_count: int) -> DataFrame:
     """Add ``genre_rank`` and ``genre_share_pct`` by ``avg_player_count`` within each day and genre."""
-    return with_rank(days, ["day", "genre"], "avg_player_count").select(
+    return with_rank(days, ["day", "genre"], "avg_player_count", largest_group=game_count).select(
         *days.columns,
-        *named(
-            genre_rank="CAST(rank AS int)",
-            genre_share_pct=percent("avg_player_count", "group_total", "decimal(18,1)"),
-        ),
+        F.col("rank").cast("int").alias("genre_rank"),
+        percent(F.col("avg_player_count"), F.col("group_total"), "decimal(18,1)").alias("genre_share_pct"),
     )
 
 
@@ -38,32 +34,34 @@ def latest_ranking(facts: DataFrame, games: DataFrame) -> DataFrame:
     Repeated facts count once, with their greatest value. The trailing mean is taken over each
     game's whole history before the latest day is picked, since its rows may lie far apart.
     """
-    values = facts.groupBy("game_id", "day").agg(*named(avg_player_count="max(avg_player_count)"))
-    last_facts = materialised(
-        values.selectExpr("*", "row_number() OVER (PARTITION BY game_id ORDER BY day DESC) AS rows_back")
-        .where(f"rows_back <= {TRAILING_ROWS}")
+    last_days = facts.groupBy("game_id").agg(F.max("day").alias("day"))
+    latest_day = last_days.join(games.select("game_id").distinct(), "game_id").agg(F.max("day")).scalar()
+    latest = (
+        facts.groupBy("game_id", "day")
+        .agg(F.max("avg_player_count").alias("players"))
+        .withColumn("rows_back", F.row_number().over(Window.partitionBy("game_id").orderBy(F.desc("day"))))
+        .where(F.col("rows_back") <= TRAILING_ROWS)
         .groupBy("game_id")
         .agg(
-            *named(
-                day="max(day)", avg_player_count="max_by(avg_player_count, day)", trailing_mean=mean("avg_player_count")
-            )
+            F.max("day").alias("day"),
+            F.max_by("players", "day").alias("avg_player_count"),
+            mean("players").alias("trailing_mean"),
         )
+        .where(F.col("day") == latest_day)
         .join(current_games(games), "game_id")
     )
-    latest = last_facts.where(F.col("day") == last_facts.selectExpr("max(day)").scalar())
-    return with_standing(latest).select(*GENRE_RANKING.schema.names)
+    return with_standing(latest, games.count()).select(*GENRE_RANKING.schema.names)
 
 
 def ranking_history(players: DataFrame, mapping: DataFrame) -> DataFrame:
     """The standing of every active title on every day it was played, and the places it gained."""
     genres = mapping.where("is_active").select("steam_appid", "genre")
     days = player_days(players).join(genres, "steam_appid").select("steam_appid", "day", "genre", "avg_player_count")
-    by_day = "PARTITION BY steam_appid ORDER BY day"
-    trailing = f"OVER ({by_day} ROWS BETWEEN {TRAILING_ROWS - 1} PRECEDING AND CURRENT ROW)"
-    return with_standing(days).selectExpr(
+    by_day = Window.partitionBy("steam_appid").orderBy("day")
+    return with_standing(days, genres.count()).select(
         *days.columns,
-        f"{mean('avg_player_count', trailing)} AS trailing_mean",
+        mean_over("avg_player_count", by_day.rowsBetween(1 - TRAILING_ROWS, 0)).alias("trailing_mean"),
         "genre_rank",
         "genre_share_pct",
-        f"lag(genre_rank) OVER ({by_day}) - genre_rank AS rank_gain",
+        (F.lag("genre_rank").over(by_day) - F.col("genre_rank")).alias("rank_gain"),
     )

@@ -5,7 +5,7 @@ from datetime import datetime
 from playmeter.operators.checks import failed_checks, grain, has_parent, run_checks, unique
 from playmeter.operators.keys import first_per_key
 from playmeter.outcome import ChecksFailed, JobError, Outcome
-from playmeter.plans.ingestion.readings import MAX_COUNT, as_silver_rows, title_players
+from playmeter.plans.ingestion.readings import as_silver_rows, is_storable, title_players
 from playmeter.plans.warehouse.daily import PLAYER_MEASURES, player_days
 from playmeter.plans.warehouse.dimensions import merge_games
 from playmeter.plans.warehouse.facts import merge_popularity
@@ -35,7 +35,7 @@ def rebuild_layers(lake: Lake, as_of: datetime, target_dir: str | None = None) -
     if target.root == lake.root:
         raise JobError("rebuild into another folder: the archive may not reach as far back as the events")
     titles = lake.read(GAME_MAPPING).where("is_active")
-    readings = title_players(lake.read(API_CALLS), titles).where(f"player_count BETWEEN 0 AND {MAX_COUNT}")
+    readings = title_players(lake.read(API_CALLS), titles).where(is_storable("player_count"))
     firsts = first_per_key(readings.select(*READING_KEY, "call_id", "player_count"), READING_KEY, ["call_id"])
     no_games, no_facts = (inline_rows(spark, [], spec.schema) for spec in (DIM_GAMES, FACT_POPULARITY))
     events, games = in_parallel(
@@ -48,5 +48,5 @@ def rebuild_layers(lake: Lake, as_of: datetime, target_dir: str | None = None) -
     if failures := failed_checks(run_checks({"dim_games": games, "fact_popularity": facts}, REBUILD_CHECKS)):
         raise ChecksFailed(failures)
     ranking = target.table(GENRE_RANKING).replace(latest_ranking(facts, games))
-    by_title = ranking.read().join(games.select("game_id", "steam_appid"), "game_id")
-    return Outcome(by_title.selectExpr("steam_appid", "* EXCEPT (game_id, steam_appid)"), ranking.metrics)
+    by_title = games.select("game_id", "steam_appid").join(ranking.read(), "game_id").drop("game_id")
+    return Outcome(by_title, ranking.metrics)

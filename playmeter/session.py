@@ -1,6 +1,5 @@
 """The Spark session of the command line, and small helpers for working with one."""
 
-import threading
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -11,8 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 MAX_CONCURRENT_ACTIONS = 8
 
-_CHANGING_SETTINGS = threading.Lock()
-
 
 def build_session(app_name: str = "playmeter") -> SparkSession:
     """Get a session. The master, memory and partition counts are left to ``spark-submit``."""
@@ -23,6 +20,8 @@ def build_session(app_name: str = "playmeter") -> SparkSession:
         .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         # Split a hot join key even when that costs the following aggregation its partitioning.
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+        # Recording the Python line behind every column makes building a plan four times slower.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )
@@ -46,16 +45,3 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
-
-
-@contextmanager
-def shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
-    """Use this many shuffle partitions within the block, or leave the setting alone for ``None``."""
-    setting = "spark.sql.shuffle.partitions"
-    with _CHANGING_SETTINGS:
-        usual = spark.conf.get(setting)
-        spark.conf.set(setting, count or usual)
-        try:
-            yield
-        finally:
-            spark.conf.set(setting, usual)

@@ -5,9 +5,10 @@ Every function takes rows shaped like ``api_calls`` and adds columns; none shuff
 null or mistyped field counts as missing.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from playmeter.functions.sql import first_label, literal, named, switch
+from playmeter.functions.columns import by_value, first_label
 from playmeter.functions.strict_json import with_json
 
 PLAYERS = "steam_player_count"
@@ -24,6 +25,7 @@ MAX_REASON_LENGTH = 500
 _PLAYER_BODY = "struct<response: struct<result: bigint, player_count: bigint>>"
 _VIEWER_BODY = "struct<data: array<struct<viewer_count: bigint>>, pagination: struct<cursor: string>>"
 _BROADCASTER_BODY = "struct<data: array<struct<user_id: string>>>"
+_LANGUAGE_BODY = "struct<data: array<struct<language: string, viewer_count: bigint>>>"
 _CATEGORY_BODY = "struct<data: array<struct<id: string, name: string>>>"
 _ANY_LIST_BODY = "struct<data: array<struct<>>>"
 _PRICE_BLOCK = """struct<success: boolean, data: struct<price_overview: struct<
@@ -32,32 +34,28 @@ _LISTING_BLOCK = """struct<success: boolean, data: struct<type: string, name: st
     developers: array<string>, genres: array<struct<description: string>>>>"""
 
 # The archive's wording, per source, for an answer that declines and one that lacks the figure.
-_REFUSED = {
-    PLAYERS: "concat('result=', coalesce(CAST(_players.response.result AS string), 'None'))",
-    PRICES: literal("success=false cote Steam"),
-}
+_REFUSED = {PLAYERS: "result=%s", PRICES: "success=false cote Steam"}
 _NO_DATA = {
-    PLAYERS: literal("player_count absent de la reponse"),
-    VIEWERS: literal("champ data absent de la reponse"),
-    PRICES: literal("aucun price_overview expose"),
+    PLAYERS: "player_count absent de la reponse",
+    VIEWERS: "champ data absent de la reponse",
+    PRICES: "aucun price_overview expose",
 }
 
-
-def _readable(calls: DataFrame, source: str, schema: str, block: str | None = None) -> DataFrame:
-    answered = calls.where(f"source = '{source}' AND call_error IS NULL")
-    return with_json(answered, "payload", schema, "body", block).where("body IS NOT NULL")
+_CALL = ("call_id", "identifier", "collected_at", "received_at")
 
 
-def _select(answers: DataFrame, **values: str) -> DataFrame:
-    return answers.select("call_id", "identifier", "collected_at", "received_at", *named(**values))
+def payload_bytes() -> Column:
+    """The size of a call's payload in UTF-8; zero if it has none."""
+    return F.zeroifnull(F.octet_length("payload")).cast("bigint")
 
 
 def player_answers(calls: DataFrame) -> DataFrame:
     """Readable player-count answers: whether the service ``refused``, else its ``player_count``."""
-    return _select(
-        _readable(calls, PLAYERS, _PLAYER_BODY),
-        refused="NOT body.response.result <=> 1",
-        player_count="IF(body.response.result = 1, body.response.player_count, NULL)",
+    answered = F.col("body.response.result").eqNullSafe(1)
+    return _readable(calls, PLAYERS, _PLAYER_BODY).select(
+        *_CALL,
+        (~answered).alias("refused"),
+        F.when(answered, F.col("body.response.player_count")).alias("player_count"),
     )
 
 
@@ -68,53 +66,63 @@ def player_readings(calls: DataFrame) -> DataFrame:
 
 def viewer_readings(calls: DataFrame) -> DataFrame:
     """Usable lists of live streams, each summed up in place. An empty list is zero viewers."""
-    viewers = "coalesce(stream.viewer_count, 0)"
-    return _select(
-        _readable(calls, VIEWERS, _VIEWER_BODY).where("body.data IS NOT NULL"),
-        viewer_count=f"aggregate(body.data, 0L, (total, stream) -> try_add(total, {viewers}))",
-        stream_count="size(body.data)",
-        top_stream_viewers=f"coalesce(array_max(transform(body.data, stream -> {viewers})), 0)",
-        truncated=f"size(body.data) >= {STREAMS_PER_PAGE} AND (body.pagination.cursor != '') IS TRUE",
+    audiences = F.transform("body.data.viewer_count", F.zeroifnull)
+    streams = F.size("body.data")
+    has_cursor = F.coalesce("body.pagination.cursor", F.lit("")) != ""
+    return _stream_lists(calls, _VIEWER_BODY).select(
+        *_CALL,
+        F.aggregate(audiences, F.lit(0).cast("bigint"), F.try_add).alias("viewer_count"),
+        streams.alias("stream_count"),
+        F.zeroifnull(F.array_max(audiences)).alias("top_stream_viewers"),
+        ((streams >= STREAMS_PER_PAGE) & has_cursor).alias("truncated"),
     )
 
 
 def broadcaster_sightings(calls: DataFrame) -> DataFrame:
     """One row per listed live stream that names its channel, with that ``user_id``."""
-    lists = _readable(calls, VIEWERS, _BROADCASTER_BODY)
-    return _select(lists, user_id="explode(body.data.user_id)").where("user_id IS NOT NULL")
+    streams = _stream_lists(calls, _BROADCASTER_BODY).select(*_CALL, F.inline("body.data"))
+    return streams.where("user_id IS NOT NULL")
+
+
+def stream_languages(calls: DataFrame) -> DataFrame:
+    """Usable lists of live streams, with the ``language`` and ``viewer_count`` of each of their ``streams``."""
+    return _stream_lists(calls, _LANGUAGE_BODY).select(*_CALL, F.col("body.data").alias("streams"))
 
 
 def price_readings(calls: DataFrame) -> DataFrame:
     """Usable price answers, in cents, with defaults for the fields that the store leaves out."""
-    blocks = _readable(calls, PRICES, _PRICE_BLOCK, block="identifier").selectExpr(
-        "*", "body.block.success AS success", "body.block.data.price_overview AS offer"
-    )
-    return _select(
-        blocks.where("success AND offer.final IS NOT NULL"),
-        final_cents="offer.final",
-        initial_cents="coalesce(offer.initial, offer.final)",
-        discount_percent="coalesce(offer.discount_percent, 0)",
-        currency="coalesce(offer.currency, 'EUR')",
+    offer = F.col("body.block.data.price_overview")
+    final = offer["final"]
+    return (
+        _readable(calls, PRICES, _PRICE_BLOCK, keyed_by="identifier")
+        .where(F.col("body.block.success") & final.isNotNull())
+        .select(
+            *_CALL,
+            final.alias("final_cents"),
+            F.coalesce(offer["initial"], final).alias("initial_cents"),
+            F.zeroifnull(offer["discount_percent"]).alias("discount_percent"),
+            F.coalesce(offer["currency"], F.lit("EUR")).alias("currency"),
+        )
     )
 
 
 def store_listings(calls: DataFrame) -> DataFrame:
     """Every store lookup, failed ones too: whether the title was ``found``, and its listing."""
-    lookups = calls.where(f"source = '{LISTINGS}'")
-    return _select(
-        with_json(lookups, "IF(call_error IS NULL, payload, NULL)", _LISTING_BLOCK, "body", "identifier"),
-        found="body.block.success IS TRUE",
-        listed_type="body.block.data.type",
-        listed_name="body.block.data.name",
-        developers="array_compact(body.block.data.developers)",
-        genres="array_compact(body.block.data.genres.description)",
+    lookups = calls.where(F.col("source") == LISTINGS)
+    answer = F.when(F.isnull("call_error"), F.col("payload"))
+    return with_json(lookups, answer, _LISTING_BLOCK, "body", keyed_by="identifier").select(
+        *_CALL,
+        F.col("body.block.success").eqNullSafe(True).alias("found"),
+        F.col("body.block.data.type").alias("listed_type"),
+        F.col("body.block.data.name").alias("listed_name"),
+        F.array_compact("body.block.data.developers").alias("developers"),
+        F.array_compact("body.block.data.genres.description").alias("genres"),
     )
 
 
 def category_catalogue(calls: DataFrame) -> DataFrame:
     """The ``id`` and ``name`` of every stream category that any search has returned."""
-    items = _readable(calls, CATEGORIES, _CATEGORY_BODY).selectExpr("inline(body.data)")
-    return items.where("id IS NOT NULL AND name IS NOT NULL")
+    return _readable(calls, CATEGORIES, _CATEGORY_BODY).select(F.inline("body.data")).dropna()
 
 
 def with_verdict(calls: DataFrame) -> DataFrame:
@@ -123,33 +131,41 @@ def with_verdict(calls: DataFrame) -> DataFrame:
     Each payload is parsed once, with the schema of its own source. Answers of sources that are
     not polled for a figure only have to be readable.
     """
-    bodies = {
-        "_players": (f"source = '{PLAYERS}'", _PLAYER_BODY, None),
-        "_prices": (f"source = '{PRICES}'", _PRICE_BLOCK, "identifier"),
-        "_list": (f"source NOT IN ('{PLAYERS}', '{PRICES}')", _ANY_LIST_BODY, None),
-    }
-    parsed = calls
-    for name, (applies, schema, block) in bodies.items():
-        parsed = with_json(parsed, f"IF({applies}, payload, NULL)", schema, name, block)
-    refused = {
-        PLAYERS: "NOT _players.response.result <=> 1",
-        PRICES: "_prices.block.success IS NOT TRUE",
-    }
-    no_data = {
-        PLAYERS: "_players.response.player_count IS NULL",
-        VIEWERS: "_list.data IS NULL",
-        PRICES: "_prices.block.data.price_overview.final IS NULL",
+    source, payload = F.col("source"), F.col("payload")
+    parsed = with_json(calls, F.when(source == PLAYERS, payload), _PLAYER_BODY, "_players")
+    parsed = with_json(parsed, F.when(source == PRICES, payload), _PRICE_BLOCK, "_prices", keyed_by="identifier")
+    parsed = with_json(parsed, F.when(~source.isin(PLAYERS, PRICES), payload), _ANY_LIST_BODY, "_list")
+    result = F.col("_players.response.result")
+    accepted = {PLAYERS: result.eqNullSafe(1), PRICES: F.col("_prices.block.success").eqNullSafe(True)}
+    lacking = {
+        PLAYERS: F.isnull("_players.response.player_count"),
+        VIEWERS: F.isnull("_list.data"),
+        PRICES: F.isnull("_prices.block.data.price_overview.final"),
     }
     fault = first_label(
         {
-            "unreadable": " AND ".join(f"{name} IS NULL" for name in bodies),
-            "refused": switch("source", refused),
-            "no_data": switch("source", no_data),
+            "unreadable": F.isnull("_players") & F.isnull("_prices") & F.isnull("_list"),
+            "refused": ~by_value("source", accepted),
+            "no_data": by_value("source", lacking),
         }
     )
-    wording = {"refused": switch("source", _REFUSED), "no_data": switch("source", _NO_DATA)}
-    reason = f"coalesce(left(call_error, {MAX_REASON_LENGTH}), {switch('_fault', wording, '_fault')})"
-    return parsed.selectExpr("*", f"{fault} AS _fault").select(
+    wording = {
+        "unreadable": "unreadable",
+        "refused": F.printf(by_value("source", _REFUSED), F.coalesce(result.cast("string"), F.lit("None"))),
+        "no_data": by_value("source", _NO_DATA),
+    }
+    failure = F.substring("call_error", 1, MAX_REASON_LENGTH)
+    return parsed.withColumn("_fault", fault).select(
         *calls.columns,
-        *named(cause="coalesce(substring_index(call_error, ':', 1), _fault)", reject_reason=reason),
+        F.coalesce(F.substring_index("call_error", ":", 1), "_fault").alias("cause"),
+        F.coalesce(failure, by_value("_fault", wording)).alias("reject_reason"),
     )
+
+
+def _readable(calls: DataFrame, source: str, schema: str, keyed_by: str | None = None) -> DataFrame:
+    answered = calls.where((F.col("source") == source) & F.isnull("call_error"))
+    return with_json(answered, "payload", schema, "body", keyed_by).where("body IS NOT NULL")
+
+
+def _stream_lists(calls: DataFrame, schema: str) -> DataFrame:
+    return _readable(calls, VIEWERS, schema).where("body.data IS NOT NULL")

@@ -8,8 +8,8 @@ from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from playmeter.functions.sql import named
 from playmeter.sources.files import Folder
 from playmeter.sources.tables import TOPIC_MESSAGES
 
@@ -35,13 +35,12 @@ class FolderBroker:
     def publish(self, topic: str, messages: DataFrame) -> None:
         """Add messages. As in Kafka, the key picks the partition and offsets grow, with gaps."""
         folder = self._folder(topic)
-        last = self.read(topic).selectExpr("max(kafka_offset)").first()[0] if folder.names() else None
-        placed = messages.select(
-            "*",
-            *named(
-                kafka_partition=f"pmod(hash(message_key), {self.partitions})",
-                kafka_offset=f"{0 if last is None else last + 1} + monotonically_increasing_id()",
-            ),
+        last = self.read(topic).agg(F.max("kafka_offset")).first()[0] if folder.names() else None
+        placed = messages.withColumns(
+            {
+                "kafka_partition": F.pmod(F.hash("message_key"), self.partitions),
+                "kafka_offset": F.monotonically_increasing_id() + (0 if last is None else last + 1),
+            }
         )
         placed.write.mode("append").parquet(folder.path)
 
@@ -92,23 +91,21 @@ class KafkaBroker:
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
     """Encoded messages in the shape of Spark's Kafka sink."""
-    headers = ", ".join(
-        f"named_struct('key', '{name}', 'value', encode(CAST({name} AS string), 'UTF-8'))"
+    headers = [
+        F.struct(F.lit(name).alias("key"), F.encode(F.col(name).cast("string"), "UTF-8").alias("value"))
         for name in messages.columns
         if name not in TOPIC_MESSAGES.schema.names
-    )
-    return messages.select(*named(key="message_key", value="message_value", headers=f"array({headers})"))
+    ]
+    return messages.select("message_key", "message_value", F.array(*headers)).toDF("key", "value", "headers")
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source in the shape of ``topic_messages``."""
     return records.select(
         "topic",
-        *named(
-            kafka_partition="`partition`",
-            kafka_offset="`offset`",
-            message_key="CAST(key AS string)",
-            message_value="CAST(value AS string)",
-            published_at="`timestamp`",
-        ),
+        F.col("partition").alias("kafka_partition"),
+        F.col("offset").alias("kafka_offset"),
+        F.col("key").cast("string").alias("message_key"),
+        F.col("value").cast("string").alias("message_value"),
+        F.col("timestamp").alias("published_at"),
     )

@@ -106,7 +106,7 @@ def fold_journal(lake: Lake, before: date) -> int:
     days = [day for day in _unfolded_days(lake) if day < before]
     if days:
         table = lake.table(JOB_RUNS)
-        counters = {name: F.expr(f"try_cast({name} AS int)") for name in ("records_in", "records_written")}
+        counters = {name: F.col(name).try_cast("int") for name in ("records_in", "records_written")}
         runs = _latest_entries(lake, days).withColumns(counters)
         started_on = days_in(runs, JOB_RUNS)
         merged = upsert(table.read(started_on), runs, JOB_RUNS.key, from_source(JOB_RUNS.schema.names))
@@ -128,4 +128,4 @@ def _latest_entries(lake: Lake, days: list[date]) -> DataFrame:
     if not days:
         return inline_rows(lake.spark, [], _ENTRY)
     entries = lake.spark.read.json([f"{lake.root}/journal/{day}" for day in days], _ENTRY)
-    return first_per_key(entries, ["run_id"], ["ended_at IS NULL"])
+    return first_per_key(entries, ["run_id"], [F.isnull("ended_at")])

@@ -14,11 +14,11 @@ from datetime import date, datetime
 from functools import reduce
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playmeter.functions.instants import DAY, day_of, midnight
-from playmeter.functions.sql import literal, named, one_of
+from playmeter.functions.instants import among_days, day_of, within_days
 from playmeter.outcome import JobError
 from playmeter.sources.files import Folder, scratch_folder
 from playmeter.sources.inline import inline_rows
@@ -142,8 +142,8 @@ class Table:
             raise JobError(f"{self.spec.name} is ahead of the saved position of {batch.stream}")
         return batch.number == last
 
-    def append(self, rows: DataFrame, batch: Batch | None = None, **metrics: str) -> Written:
-        """Add rows. ``metrics`` are SQL aggregates to measure on the way."""
+    def append(self, rows: DataFrame, batch: Batch | None = None, **metrics: Column) -> Written:
+        """Add rows. ``metrics`` are aggregates to measure on the way."""
         return self._write(rows, frozenset(), batch, metrics)
 
     def replace(
@@ -151,7 +151,7 @@ class Table:
         rows: DataFrame,
         days: Iterable[date] | None = None,
         batch: Batch | None = None,
-        **metrics: str,
+        **metrics: Column,
     ) -> Written:
         """Make ``rows`` the content of the given days, or of the whole table, in one step."""
         return self._write(rows, None if days is None else _names(days), batch, metrics)
@@ -171,38 +171,31 @@ class Table:
         spark, schema = self.lake.spark, self.spec.schema
         whole = [path for s in segments if not s.hidden_days for path in s.paths(days)]
         partly_replaced = [
-            _scan(spark, schema, s.paths()).where(
-                f"NOT {one_of(self.spec.day, map(date.fromisoformat, s.hidden_days))}"
-            )
+            _scan(spark, schema, s.paths()).where(~among_days(self.spec.day, map(date.fromisoformat, s.hidden_days)))
             for s in segments
             if s.hidden_days
         ]
         return reduce(DataFrame.union, partly_replaced, _scan(spark, schema, whole))
 
-    def _on_days(self, days: list[date]) -> str:
+    def _on_days(self, days: list[date]) -> Column:
         """The filter for sorted ``days``, with a plain range that reaches the Parquet statistics."""
-        exact = one_of(self.spec.day, days)
+        dated = F.col(self.spec.dated_by)
         if not days or not self.spec.has_instants:
-            return exact
-        first, last = midnight(days[0]), midnight(days[-1]) + (DAY - DAY.resolution)
-        return f"{self.spec.dated_by} BETWEEN {literal(first)} AND {literal(last)} AND {exact}"
+            return dated.isin(days)
+        return within_days(dated, days[0], days[-1]) & among_days(self.spec.day, days)
 
     def _write(
         self,
         rows: DataFrame,
         replaced: Collection[str] | None,
         batch: Batch | None,
-        metrics: dict[str, str],
+        metrics: dict[str, Column],
     ) -> Written:
-        declared = self.spec.schema
-        rows = rows.selectExpr(
-            *(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in declared),
-            *(f"`{name}`" for name in rows.columns if name not in declared.names),
-        )
+        rows, metrics = _as_declared(rows, self.spec.schema), {"rows": F.count("*"), **metrics}
         if batch and self.has_taken(batch):
             _, segment = self.version.batches[batch.stream]
             stored = _scan(self.lake.spark, rows.schema, segment.paths())
-            measured = stored.agg(*named(rows="count(*)", **metrics)).first().asDict()
+            measured = stored.agg(*_aliased(metrics)).first().asDict()
             return Written(self.lake.spark, segment, rows.schema, measured)
         written = self._store(rows, metrics)
         if replaced and (stray := set(written.segment.days) - set(replaced)):
@@ -211,18 +204,18 @@ class Table:
         log.info("%s is at version %d after writing %s", self.spec.name, self.version.number, written.metrics)
         return written
 
-    def _store(self, rows: DataFrame, metrics: dict[str, str]) -> Written:
+    def _store(self, rows: DataFrame, metrics: dict[str, Column]) -> Written:
         path = f"{self.lake.root}/{self.spec.name}/data/{uuid.uuid4().hex}"
         by_day = [DAY_FOLDER] if self.spec.dated_by else []
         laid_out = rows
         if by_day:
-            laid_out = rows.selectExpr("*", f"{self.spec.day} AS {DAY_FOLDER}")
-            metrics = {**metrics, DAY_FOLDER: f"array_join(collect_set({DAY_FOLDER}), ' ')"}
+            laid_out = rows.withColumn(DAY_FOLDER, self.spec.day)
+            metrics = {**metrics, DAY_FOLDER: F.array_join(F.collect_set(DAY_FOLDER), " ")}
         if not self.spec.bulky:
             # Unlike a repartition, a rebalance splits a large day over several tasks.
             laid_out = laid_out.hint("rebalance", *by_day)
         observation = Observation()
-        laid_out = laid_out.observe(observation, *named(rows="count(*)", **metrics))
+        laid_out = laid_out.observe(observation, *_aliased(metrics))
         if by_day and not self.spec.bulky:
             laid_out = laid_out.sortWithinPartitions(*by_day, *self.spec.key)
         laid_out.write.partitionBy(*by_day).parquet(path)
@@ -245,6 +238,20 @@ class Table:
             self.version = version
 
 
+def _as_declared(rows: DataFrame, declared: StructType) -> DataFrame:
+    """The declared columns in their order and types, followed by any audit columns."""
+    given = rows.schema
+    columns = [
+        field.name if given[field.name].dataType == field.dataType else F.col(field.name).cast(field.dataType)
+        for field in declared
+    ]
+    return rows.select(*columns, *(name for name in given.names if name not in declared.names))
+
+
+def _aliased(columns: Mapping[str, Column]) -> list[Column]:
+    return [column.alias(name) for name, column in columns.items()]
+
+
 def _names(days: Iterable[date]) -> frozenset[str]:
     return frozenset(day.isoformat() for day in days)
 

@@ -1,11 +1,13 @@
 """The JSON messages of the two topics: how they are written, and how they are read and vetted."""
 
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from playmeter.functions.instants import parse_iso_instant
-from playmeter.functions.sql import first_label, literal, named, one_of, switch
+from playmeter.functions.columns import any_of, computed_once, first_label
+from playmeter.functions.instants import parse_iso_instant, within_days
 from playmeter.functions.strict_json import is_given, typed, with_json
 from playmeter.sources.tables import PLAYER_EVENTS, VIEWER_EVENTS, TableSpec
 
@@ -31,7 +33,8 @@ _SENT_TYPES = {
     "call_id": "bigint",
     "truncated": "boolean",
 }
-_JSON_OPTIONS = "map('timestampFormat', 'yyyy-MM-dd\\'T\\'HH:mm:ss.SSSSSSxxx', 'timeZone', 'UTC')"
+_UNTYPED_VALUE = ", ".join(f"{name} variant" for name in _FIELD_TYPES)
+_JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx", "timeZone": "UTC"}
 
 
 @dataclass(frozen=True)
@@ -57,9 +60,7 @@ class Topic:
         return [name for name in self.fields if name in _FIELD_TYPES]
 
 
-PLAYER_TOPIC = Topic(
-    "player_count", ("steam_appid", "unified_name", "player_count", "collected_at"), PLAYER_EVENTS
-)
+PLAYER_TOPIC = Topic("player_count", ("steam_appid", "unified_name", "player_count", "collected_at"), PLAYER_EVENTS)
 VIEWER_TOPIC = Topic(
     "viewer_count",
     ("steam_appid", "twitch_game_id", "unified_name", "viewer_count", "stream_count", "collected_at"),
@@ -67,27 +68,28 @@ VIEWER_TOPIC = Topic(
     headers=("call_id", "truncated"),
 )
 TOPICS = (PLAYER_TOPIC, VIEWER_TOPIC)
-ON_KNOWN_TOPIC = one_of("topic", (topic.name for topic in TOPICS))
+
+
+def on_topic(*topics: Topic) -> Column:
+    """Whether a message belongs to one of the topics."""
+    return F.col("topic").isin([topic.name for topic in topics])
 
 
 def encode(readings: DataFrame, topic: Topic) -> DataFrame:
     """One message per reading, keyed by title and dated by the arrival of its answer."""
     return readings.select(
         *topic.headers,
-        *named(
-            topic=literal(topic.name),
-            message_key="CAST(steam_appid AS string)",
-            message_value=f"to_json(struct({', '.join(topic.fields)}), {_JSON_OPTIONS})",
-            published_at="received_at",
-        ),
+        F.lit(topic.name).alias("topic"),
+        F.col("steam_appid").cast("string").alias("message_key"),
+        F.to_json(F.struct(*topic.fields), _JSON_OPTIONS).alias("message_value"),
+        F.col("received_at").alias("published_at"),
     )
 
 
 def read_back(messages: DataFrame, topic: Topic) -> DataFrame:
     """The inverse of ``encode``: headers, topic, key and fields of messages known to be well-formed."""
-    value = f"from_json(message_value, '{_as_sent(topic.fields)}') AS value"
-    parsed = messages.selectExpr(*topic.headers, "topic", "message_key", value)
-    return parsed.selectExpr("* EXCEPT (value)", "value.*")
+    parsed = messages.withColumn("value", F.from_json("message_value", _as_sent(topic.fields)))
+    return parsed.select(*topic.headers, "topic", "message_key", "value.*")
 
 
 def decode(messages: DataFrame, mapping: DataFrame | None = None) -> DataFrame:
@@ -96,34 +98,30 @@ def decode(messages: DataFrame, mapping: DataFrame | None = None) -> DataFrame:
     Fields that the message's topic does not carry are null. With a ``mapping``, a message about
     a title that is not in it is bad too. Works on streams as well as on tables.
     """
-    schema = ", ".join(f"{name}: variant" for name in _FIELD_TYPES)
-    fields = {
-        name: switch("topic", {t.name: typed(f"_value.{name}", kind) for t in TOPICS if name in t.fields})
-        for name, kind in _FIELD_TYPES.items()
-    }
-    complete = {t.name: " AND ".join(is_given(f"_value.{name}") for name in t.required) for t in TOPICS}
-    fields.update(
-        collected_at=parse_iso_instant("CAST(_value.collected_at AS string)"),
-        _readable="_value IS NOT NULL",
-        _complete=switch("topic", complete),
+    fields, absent, mistyped = [], [], []
+    for name, kind in _FIELD_TYPES.items():
+        sent, required = F.col(f"_value.{name}"), on_topic(*(topic for topic in TOPICS if name in topic.fields))
+        fields.append(F.when(required, typed(sent, kind)).alias(name))
+        absent.append(required & ~is_given(sent))
+        mistyped.append(required & F.isnull(name))
+    content = F.struct(*fields, F.isnull("_value").alias("_unreadable"), any_of(absent).alias("_incomplete"))
+    decoded = (
+        with_json(messages, "message_value", _UNTYPED_VALUE, "_value")
+        .withColumn("_content", computed_once(content))
+        .select(*messages.columns, "_content.*")
+        .withColumn("collected_at", computed_once(parse_iso_instant(F.col("collected_at"))))
     )
-    mistyped = {t.name: " OR ".join(f"{name} IS NULL" for name in t.required) for t in TOPICS}
     faults = {
-        "unknown_topic": f"NOT {ON_KNOWN_TOPIC}",
-        "unreadable": "NOT _readable",
-        "missing_field": "NOT _complete",
-        "bad_type": switch("topic", mistyped),
-        "negative_count": " OR ".join(f"{name} < 0" for name, kind in _FIELD_TYPES.items() if kind == "int"),
+        "unknown_topic": ~on_topic(*TOPICS),
+        "unreadable": F.col("_unreadable"),
+        "missing_field": F.col("_incomplete"),
+        "bad_type": any_of(mistyped) | ~within_days(F.col("collected_at"), date.min, date.max),
+        "negative_count": F.least(*(name for name, kind in _FIELD_TYPES.items() if kind == "int")) < 0,
     }
-    # ``inline`` keeps a later filter on ``reason`` from typing every field a second time.
-    as_struct = ", ".join(f"{sql} AS {name}" for name, sql in fields.items())
-    decoded = with_json(messages, "message_value", f"struct<{schema}>", "_value").selectExpr(
-        *messages.columns, f"inline(array(struct({as_struct})))"
-    )
     if mapping is not None:
-        decoded = decoded.join(mapping.selectExpr("steam_appid", "true AS _mapped"), "steam_appid", "left")
-        faults["unknown_title"] = "_mapped IS NULL"
-    return decoded.selectExpr(*messages.columns, *_FIELD_TYPES, f"{first_label(faults)} AS reason")
+        decoded = decoded.join(mapping.select("steam_appid", F.lit(True).alias("_mapped")), "steam_appid", "left")
+        faults["unknown_title"] = F.isnull("_mapped")
+    return decoded.select(*messages.columns, *_FIELD_TYPES, first_label(faults).alias("reason"))
 
 
 def _as_sent(names: tuple[str, ...]) -> str:

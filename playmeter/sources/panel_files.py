@@ -1,8 +1,8 @@
 """The hand-kept JSON files that list titles to track ('watchlist') or to vet ('candidates')."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from playmeter.functions.sql import literal, named
 from playmeter.functions.strict_json import is_given, typed, with_json
 
 WATCHLIST = "watchlist"
@@ -17,42 +17,43 @@ _BODY = """struct<titres: array<struct<
 
 def parsed_files(files: DataFrame, kind: str) -> DataFrame:
     """Each file of a kind with its array of ``entries``, which is null if the file is unreadable."""
-    of_kind = files.where(f"kind = {literal(kind)}")
-    return with_json(of_kind, "body", _BODY, "parsed").selectExpr("file_id", "parsed.titres AS entries")
+    parsed = with_json(files.where(F.col("kind") == kind), "body", _BODY, "parsed")
+    return parsed.select("file_id", F.col("parsed.titres").alias("entries"))
 
 
 def file_entries(files: DataFrame, kind: str) -> DataFrame:
     """One row per entry of the readable files of a kind, valid or not, with its ``position``."""
-    entries = parsed_files(files, kind).selectExpr("file_id", "posexplode(entries) AS (position, entry)")
+    appid, name = F.col("entry.steam_appid"), F.col("entry.unified_name")
+    entries = parsed_files(files, kind).select("file_id", F.posexplode("entries").alias("position", "entry"))
     return entries.select(
         "file_id",
         "position",
-        *named(
-            steam_appid=typed("entry.steam_appid", "bigint"),
-            unified_name=typed("entry.unified_name", "string"),
-            has_appid=is_given("entry.steam_appid"),
-            has_name=is_given("entry.unified_name"),
-            developer="entry.developer",
-            genre="entry.genre",
-            steam_name="entry._nom_steam",
-            switched_off="entry._desactive IS TRUE",
-            founding="entry._initial IS TRUE",
-            barred="entry._hors_panel IS TRUE",
-        ),
+        typed(appid, "bigint").alias("steam_appid"),
+        typed(name, "string").alias("unified_name"),
+        is_given(appid).alias("has_appid"),
+        is_given(name).alias("has_name"),
+        "entry.developer",
+        "entry.genre",
+        F.col("entry._nom_steam").alias("steam_name"),
+        F.coalesce("entry._desactive", F.lit(False)).alias("switched_off"),
+        F.coalesce("entry._initial", F.lit(False)).alias("founding"),
+        F.coalesce("entry._hors_panel", F.lit(False)).alias("barred"),
     )
 
 
 def read_panel_folder(spark: SparkSession, path: str, kind: str) -> DataFrame:
     """The JSON files under ``path`` in the shape of ``panel_files``, their path being their id."""
     bodies = spark.read.text(path, wholetext=True)
-    return bodies.selectExpr("_metadata.file_path AS file_id", f"{literal(kind)} AS kind", "value AS body")
+    return bodies.select("_metadata.file_path", F.lit(kind), "value").toDF("file_id", "kind", "body")
 
 
 def write_watchlist(titles: DataFrame, title_count: int, path: str) -> None:
     """Write titles to a new folder as watchlist files of about ``TITLES_PER_FILE`` entries each."""
-    file_count = title_count // TITLES_PER_FILE + 1
-    entry = "struct(steam_appid, unified_name, developer, genre, steam_name AS _nom_steam)"
-    body = f"""to_json(named_struct(
-        '_commentaire', 'Titles admitted to the panel.', 'titres', sort_array(collect_list({entry}))))"""
-    files = titles.groupBy(*named(file=f"pmod(xxhash64(steam_appid), {file_count})")).agg(*named(body=body))
+    file_number = F.pmod(F.xxhash64("steam_appid"), title_count // TITLES_PER_FILE + 1)
+    entry = F.struct("steam_appid", "unified_name", "developer", "genre", F.col("steam_name").alias("_nom_steam"))
+    body = F.struct(
+        F.lit("Titles admitted to the panel.").alias("_commentaire"),
+        F.sort_array(F.collect_list(entry)).alias("titres"),
+    )
+    files = titles.groupBy(file_number).agg(F.to_json(body).alias("body"))
     files.select("body").write.option("maxRecordsPerFile", 1).text(path)

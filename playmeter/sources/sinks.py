@@ -1,57 +1,70 @@
 """The two ways of loading a table: the first writer wins, or the last one does."""
 
-from collections.abc import Collection, Iterable, Sequence
-from datetime import date
+from collections.abc import Iterable, Sequence
+from datetime import date, datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from playmeter.functions.instants import EPOCH, HOUR, day_of, slot
-from playmeter.functions.sql import named, one_of
+from playmeter.functions.columns import ColumnOrName, any_of
+from playmeter.functions.instants import DAY, EPOCH, MICROSECOND, day_of, moment, slot
 from playmeter.operators.keys import first_per_key
 from playmeter.sources.lake import Table, Written
 from playmeter.sources.tables import TableSpec
 
 
+class Stretch(NamedTuple):
+    """The part of one UTC day that the rows of a ``group`` cover, and how many they are."""
+
+    first: datetime
+    last: datetime
+    rows: int
+    group: tuple
+
+
 def days_in(rows: DataFrame, spec: TableSpec) -> list[date]:
     """The days of ``spec``'s table that the rows belong to: at most one value per calendar day."""
-    return sorted(row[0] for row in rows.selectExpr(spec.day).distinct().collect())
+    return sorted(row[0] for row in rows.select(spec.day).distinct().collect())
 
 
-def rows_per_hour(rows: DataFrame, spec: TableSpec) -> dict[int, int]:
-    """How many of the rows are dated in each hour, the hours being numbered from the epoch."""
-    return dict(rows.groupBy(*named(hour=slot(spec.dated_by, HOUR))).count().collect())
+def stretches_in(rows: DataFrame, instant: ColumnOrName, *group: ColumnOrName) -> list[Stretch]:
+    """One stretch per calendar day and value of ``group``, which must have few values."""
+    time = F.unix_micros(instant)
+    summary = rows.groupBy(slot(instant, DAY), *group).agg(F.min(time), F.max(time), F.count("*"))
+    return [
+        Stretch(EPOCH + first * MICROSECOND, EPOCH + last * MICROSECOND, count, tuple(labels))
+        for _, *labels, first, last, count in summary.collect()
+    ]
 
 
-def read_hours(table: Table, hours: Collection[int]) -> DataFrame:
-    """The rows dated in the given hours. Only the days that hold those hours are opened."""
-    days = {day_of(EPOCH + hour * HOUR) for hour in hours}
-    return table.read(days).where(one_of(slot(table.spec.dated_by, HOUR), sorted(hours)))
+def read_stretches(table: Table, stretches: Sequence[Stretch]) -> DataFrame:
+    """The rows dated within the stretches. Only their days are opened, and row groups outside them are skipped."""
+    dated = F.col(table.spec.dated_by)
+    rows = table.read({day_of(stretch.first) for stretch in stretches})
+    return rows.where(any_of(dated.between(moment(stretch.first), moment(stretch.last)) for stretch in stretches))
 
 
 def not_yet_stored(
-    table: Table, rows: DataFrame, order: Sequence[str], hours: Collection[int] | None = None
+    table: Table, rows: DataFrame, order: Sequence[str], stretches: Sequence[Stretch] | None = None
 ) -> DataFrame:
     """For each key that the table lacks, the first of ``rows`` in ``order``.
 
     Appending the result is idempotent, however late or often a row comes. The rows are compared
-    only with the stored keys of their own hours; pass those ``hours`` if they are already known.
+    only with the stored keys of their own stretches of time; pass those if they are already known.
     """
     spec = table.spec
     firsts = first_per_key(rows, spec.key, order)
     if not table.exists():
         return firsts
     if spec.dated_by:
-        stored = read_hours(table, rows_per_hour(rows, spec) if hours is None else hours)
+        stored = read_stretches(table, stretches_in(rows, spec.dated_by) if stretches is None else stretches)
     else:
         stored = table.read()
-    return firsts.join(stored.select(*spec.key), list(spec.key), "left_anti")
+    return firsts.join(stored.select(*spec.key).distinct(), list(spec.key), "left_anti")
 
 
 def store_merged(table: Table, merged: DataFrame, days: Iterable[date] | None = None) -> Written:
     """Store the result of an ``upsert`` for some days or all, counting its inserts and updates."""
-    return table.replace(
-        merged,
-        days,
-        inserted="count_if(action = 'inserted')",
-        updated="count_if(action = 'updated')",
-    )
+    counts = {action: F.count_if(F.col("action") == action) for action in ("inserted", "updated")}
+    return table.replace(merged, days, **counts)

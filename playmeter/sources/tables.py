@@ -6,6 +6,8 @@ A table that only one job writes is declared beside that job.
 from dataclasses import dataclass
 from functools import cached_property
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from playmeter.functions.instants import utc_day
@@ -38,9 +40,9 @@ class TableSpec:
         return not isinstance(self.schema[self.dated_by].dataType, DateType)
 
     @property
-    def day(self) -> str:
-        """The SQL expression of the day that a row belongs to."""
-        return utc_day(self.dated_by) if self.has_instants else self.dated_by
+    def day(self) -> Column:
+        """The day that a row belongs to."""
+        return utc_day(self.dated_by) if self.has_instants else F.col(self.dated_by)
 
 
 # Raw input
@@ -121,9 +123,7 @@ DIM_GAMES = TableSpec(
     key=("game_id",),
 )
 
-DIM_STORES = TableSpec(
-    "dim_stores", "store_id string, name string, source_type string", key=("name",)
-)
+DIM_STORES = TableSpec("dim_stores", "store_id string, name string, source_type string", key=("name",))
 
 POPULARITY_COLUMNS = """avg_player_count decimal(12,2), max_player_count int,
     avg_viewer_count decimal(12,2), max_viewer_count int"""

@@ -3,11 +3,12 @@
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playmeter.functions.instants import HOUR, floor_to
-from playmeter.functions.sql import named
 from playmeter.operators.keys import stacked
-from playmeter.plans.ingestion.archive import PAYLOAD_BYTES, archive_calls
+from playmeter.plans.ingestion.archive import archive_calls
+from playmeter.sources.answers import payload_bytes
 from playmeter.sources.lake import Batch, Lake
 from playmeter.sources.tables import TableSpec
 from playmeter.streaming.runner import RunningStream, merging_into
@@ -26,21 +27,18 @@ def keep_archive(lake: Lake, calls: DataFrame, every: timedelta | None = None) -
     stored the first time, so the counts still match it.
     """
     count = merging_into(lake, HOURLY_CALLS, _add_up)
-    hour = floor_to("collected_at", HOUR)
 
     def store(rows: DataFrame, batch: Batch) -> None:
         added = archive_calls(lake, rows, datetime.now(UTC), batch).read()
-        archived = named(
-            hour_start=hour, archived="1", failed="IF(call_error IS NULL, 0, 1)", payload_bytes=PAYLOAD_BYTES
-        )
-        count(
-            stacked([rows.select("source", *named(hour_start=hour, received="1")), added.select("source", *archived)]),
-            batch,
+        archived = added.withColumns(
+            {"archived": F.lit(1), "failed": F.isnotnull("call_error").cast("int"), "payload_bytes": payload_bytes()}
         )
+        counted = stacked([rows.withColumn("received", F.lit(1)), archived])
+        count(counted.withColumn("hour_start", floor_to("collected_at", HOUR)), batch)
 
     RunningStream(lake, HOURLY_CALLS.name, calls, store, every).wait()
 
 
 def _add_up(counts: DataFrame) -> DataFrame:
     counters = [name for name in HOURLY_CALLS.schema.names if name not in HOURLY_CALLS.key]
-    return counts.groupBy(*HOURLY_CALLS.key).agg(*named(**{name: f"coalesce(sum({name}), 0)" for name in counters}))
+    return counts.groupBy(*HOURLY_CALLS.key).agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counters))

@@ -2,12 +2,12 @@
 
 The broker delivers at least once and the position is saved only after the write. What makes the
 result exact is the write itself: a reading is added only if its title and instant are not yet
-stored. That check reads the stored hours concerned, so it holds however late a message is.
+stored. That check reads the stored stretches of time concerned, however late a message is.
 """
 
 import logging
 import threading
-from collections import Counter, deque
+from collections import Counter, defaultdict, deque
 from dataclasses import dataclass, field
 from datetime import UTC, datetime, timedelta
 from functools import partial
@@ -15,15 +15,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmeter.functions.instants import HOUR, slot
-from playmeter.functions.sql import literal, named
 from playmeter.outcome import JobError
 from playmeter.plans.ingestion.readings import as_silver_rows
 from playmeter.session import cached, in_parallel
 from playmeter.sources.journal import Run
 from playmeter.sources.lake import Batch, Lake
-from playmeter.sources.messages import ARRIVAL_ORDER, ON_KNOWN_TOPIC, TOPICS, Topic, decode
-from playmeter.sources.sinks import not_yet_stored
+from playmeter.sources.messages import ARRIVAL_ORDER, TOPICS, Topic, decode, on_topic
+from playmeter.sources.sinks import Stretch, not_yet_stored, stretches_in
 from playmeter.sources.tables import GAME_MAPPING, TOPIC_MESSAGES, TableSpec
 from playmeter.streaming.runner import RunningStream
 
@@ -88,34 +86,32 @@ class Consumer:
         """Route one batch to the event tables and the quarantine. Doing so twice adds nothing."""
         mapping = self.lake.read(GAME_MAPPING) if self.mapped_only else None
         # Only the quarantine needs a message's text, so that of good ones is not kept in memory.
-        lean = decode(messages, mapping).withColumn("message_value", F.expr("IF(reason IS NULL, NULL, message_value)"))
-        with cached(lean) as decoded:
+        text_if_bad = F.when(F.isnotnull("reason"), F.col("message_value"))
+        with cached(decode(messages, mapping).withColumn("message_value", text_if_bad)) as decoded:
             stock = _take_stock(decoded)
             if self.strict and stock.reasons:
                 raise BadMessages(", ".join(f"{count} {reason}" for reason, count in sorted(stock.reasons.items())))
             writes = {
-                topic.name: partial(self._insert, decoded, topic, stock.collected_hours[topic.name])
+                topic.name: partial(self._insert, decoded, topic, stock.collected[topic.name])
                 for topic in TOPICS
-                if topic.name in stock.collected_hours
+                if topic.name in stock.collected
             }
             if stock.reasons:
-                writes[QUARANTINE.name] = partial(self._quarantine, decoded, stock.rejected_hours)
+                writes[QUARANTINE.name] = partial(self._quarantine, decoded, stock.rejects_published)
             inserted = dict(zip(writes, in_parallel(self.lake.spark, *writes.values()), strict=True))
         for topic, received in sorted(stock.received.items()):
             self._report(BatchReport(batch, topic, received, stock.rejected[topic], inserted.get(topic, 0)))
 
-    def _insert(self, decoded: DataFrame, topic: Topic, hours: set[int]) -> int:
+    def _insert(self, decoded: DataFrame, topic: Topic, stretches: list[Stretch]) -> int:
         table = self.lake.table(topic.events)
-        good = decoded.where(f"topic = {literal(topic.name)} AND reason IS NULL").select(
-            *topic.required, *ARRIVAL_ORDER
-        )
-        fresh = not_yet_stored(table, good, ARRIVAL_ORDER, hours)
+        good = decoded.where(on_topic(topic) & F.isnull("reason")).select(*topic.required, *ARRIVAL_ORDER)
+        fresh = not_yet_stored(table, good, ARRIVAL_ORDER, stretches)
         return table.append(as_silver_rows(fresh, topic.events, self.as_of or datetime.now(UTC))).metrics["rows"]
 
-    def _quarantine(self, decoded: DataFrame, hours: set[int]) -> int:
+    def _quarantine(self, decoded: DataFrame, stretches: list[Stretch]) -> int:
         table = self.lake.table(QUARANTINE)
         bad = decoded.where("reason IS NOT NULL").select(*QUARANTINE.schema.names)
-        return table.append(not_yet_stored(table, bad, ["reason"], hours)).metrics["rows"]
+        return table.append(not_yet_stored(table, bad, ["reason"], stretches)).metrics["rows"]
 
     def _report(self, report: BatchReport) -> None:
         log.info("%s, absorbed=%d", report, report.absorbed)
@@ -129,29 +125,27 @@ class Consumer:
 
 @dataclass
 class _Stock:
-    """What a batch holds: counts per topic and reason, and the hours that it touches."""
+    """What a batch holds: counts per topic and reason, and the stretches of time that it touches."""
 
     received: Counter = field(default_factory=Counter)
     rejected: Counter = field(default_factory=Counter)
     reasons: Counter = field(default_factory=Counter)
-    collected_hours: dict[str, set[int]] = field(default_factory=dict)
-    rejected_hours: set[int] = field(default_factory=set)
+    collected: dict[str, list[Stretch]] = field(default_factory=lambda: defaultdict(list))
+    rejects_published: list[Stretch] = field(default_factory=list)
 
 
 def _take_stock(decoded: DataFrame) -> _Stock:
-    """Count a batch by topic, reason and hour. Stray topics count as one, which bounds the result."""
-    groups = named(
-        topic=f"IF({ON_KNOWN_TOPIC}, topic, '{OTHER_TOPICS}')",
-        reason="reason",
-        hour=slot("IF(reason IS NULL, collected_at, published_at)", HOUR),
-    )
+    """Count a batch by topic, reason and day. Stray topics count as one, which bounds the result."""
+    known_topic = F.when(on_topic(*TOPICS), F.col("topic")).otherwise(OTHER_TOPICS)
+    stored_under = F.when(F.isnull("reason"), F.col("collected_at")).otherwise(F.col("published_at"))
     stock = _Stock()
-    for topic, reason, hour, count in decoded.groupBy(*groups).count().collect():
-        stock.received[topic] += count
+    for stretch in stretches_in(decoded, stored_under, known_topic, "reason"):
+        topic, reason = stretch.group
+        stock.received[topic] += stretch.rows
         if reason:
-            stock.rejected[topic] += count
-            stock.reasons[reason] += count
-            stock.rejected_hours.add(hour)
+            stock.rejected[topic] += stretch.rows
+            stock.reasons[reason] += stretch.rows
+            stock.rejects_published.append(stretch)
         else:
-            stock.collected_hours.setdefault(topic, set()).add(hour)
+            stock.collected[topic].append(stretch)
     return stock

@@ -8,11 +8,11 @@ import logging
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playmeter.functions.instants import HOUR
-from playmeter.functions.sql import literal
 from playmeter.sources.lake import Batch, Lake
-from playmeter.sources.messages import PLAYER_TOPIC, decode
+from playmeter.sources.messages import PLAYER_TOPIC, decode, on_topic
 from playmeter.sources.tables import READING_KEY, TableSpec
 from playmeter.streaming.runner import RunningStream
 
@@ -32,10 +32,10 @@ def distinct_readings(messages: DataFrame) -> DataFrame:
     and get timely readings dropped. Repeats are removed first among the rows of each input task,
     so that a flood of copies of one reading does not fall on a single task.
     """
-    players = decode(messages.where(f"topic = {literal(PLAYER_TOPIC.name)}"))
+    players = decode(messages.where(on_topic(PLAYER_TOPIC)))
     return (
         players.where("reason IS NULL AND collected_at <= published_at")
-        .selectExpr(*DISTINCT_READINGS.schema.names, "spark_partition_id() AS input_task")
+        .select(*DISTINCT_READINGS.schema.names, F.spark_partition_id().alias("input_task"))
         .withWatermark("collected_at", f"{MEMORY.total_seconds()} seconds")
         .dropDuplicates([*READING_KEY, "input_task"])
         .drop("input_task")

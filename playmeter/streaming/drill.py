@@ -5,12 +5,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from playmeter.functions.sql import literal
 from playmeter.session import in_parallel
 from playmeter.sources.inline import inline_rows
 from playmeter.sources.journal import CONSUMER, journaled
 from playmeter.sources.lake import Lake
-from playmeter.sources.messages import TOPICS, Topic
+from playmeter.sources.messages import TOPICS, Topic, on_topic
 from playmeter.streaming.consumer import Consumer
 from playmeter.streaming.runner import forget_position
 
@@ -34,7 +33,7 @@ def _drain_topics(lake: Lake, messages: DataFrame, as_of: datetime, pass_number:
     """One journaled run of the consumer, with a saved position for each topic."""
 
     def drain(topic: Topic) -> tuple:
-        consumer.drain(messages.where(f"topic = {literal(topic.name)}"), position=topic.name)
+        consumer.drain(messages.where(on_topic(topic)), position=topic.name)
         stored = lake.table(topic.events).read().count()
         return pass_number, topic.name, consumer.received[topic.name], consumer.inserted[topic.name], stored
 

@@ -1,11 +1,13 @@
 """Folders of Parquet files as streams, and stored history played through them."""
 
+import math
 from collections.abc import Callable, Sequence
 from functools import partial
-from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
+from playmeter.functions.exact import truncated_div
 from playmeter.session import in_parallel
 from playmeter.sources.files import Folder, scratch_folder
 from playmeter.sources.lake import Lake
@@ -20,41 +22,50 @@ ARRIVAL = {
     JOB_RUNS: "unix_micros(coalesce(ended_at, started_at))",
 }
 
-INSTALMENTS = 2
+# A backlog is worked off in batches of about this size, so that a failure repeats only one of them.
+BYTES_PER_BATCH = 64 << 30
+ROWS_PER_INSTALMENT = 2_000_000_000
+MIN_INSTALMENTS = 2
 
 
-def follow(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
-    """The files that appear in or below a folder, as a stream with the declared columns of ``spec``."""
-    return spark.readStream.schema(spec.schema).parquet(folder, recursiveFileLookup=True)
+def follow(spark: SparkSession, folder: str, spec: TableSpec, batch_bytes: int | None = BYTES_PER_BATCH) -> DataFrame:
+    """The files that appear in or below a folder, oldest first, as a stream with the columns of ``spec``."""
+    limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+    return spark.readStream.schema(spec.schema).options(**limit).parquet(folder, recursiveFileLookup=True)
 
 
-def replay(
-    lake: Lake, specs: Sequence[TableSpec], drain: Callable[..., object], instalments: int = INSTALMENTS
-) -> list:
-    """Play whole tables through a streaming job in their order of arrival.
+def replay(lake: Lake, specs: Sequence[TableSpec], drain: Callable, instalments: int | None = None) -> list:
+    """Play whole tables through a streaming job in their order of arrival, to start it off from history.
 
-    The rows land in scratch folders in ``instalments`` of equal stretches of arrival. After each,
-    ``drain`` is called with one stream per table, so the job also stops and resumes in between.
-    Returns what those calls returned.
+    The rows land in scratch folders in ``instalments`` of equal stretches of arrival, by default
+    as many as their number calls for. After each, ``drain`` is called with one stream per table, so
+    the job also stops and resumes in between. Returns what those calls returned.
     """
     spark = lake.spark
-    waiting = in_parallel(spark, *(partial(_cut, lake.read(spec), ARRIVAL[spec], instalments) for spec in specs))
+    tables = [lake.read(spec).withColumn("arrival", F.expr(ARRIVAL[spec])) for spec in specs]
+    extents = in_parallel(spark, *(partial(_extent, rows) for rows in tables))
+    count = instalments or max(MIN_INSTALMENTS, math.ceil(sum(each.rows for each in extents) / ROWS_PER_INSTALMENT))
+    waiting = in_parallel(spark, *(partial(_cut, *table, count) for table in zip(tables, extents, strict=True)))
     inboxes = [Folder(spark, scratch_folder(spark)) for _ in specs]
-    streams = [follow(spark, inbox.path, spec) for inbox, spec in zip(inboxes, specs, strict=True)]
+    # The files of an instalment are in no order among themselves, so each must be a single batch.
+    streams = [follow(spark, inbox.path, spec, batch_bytes=None) for inbox, spec in zip(inboxes, specs, strict=True)]
     results = []
-    for number in range(instalments):
+    for name in (f"instalment={number}" for number in range(count)):
         for parts, inbox in zip(waiting, inboxes, strict=True):
-            parts.move(str(number), inbox)
+            if name in parts.names():
+                parts.move(name, inbox)
         results.append(drain(*streams))
     return results
 
 
-def _cut(rows: DataFrame, arrival: str, instalments: int) -> Folder:
-    """Write the rows to the numbered subfolders of a new scratch folder, one per stretch of arrival."""
-    spark = rows.sparkSession
-    folder = scratch_folder(spark)
-    first, last = rows.selectExpr(f"coalesce(min({arrival}), 0)", f"coalesce(max({arrival}), 0)").first()
-    edges = [first + (last + 1 - first) * part // instalments for part in range(instalments + 1)]
-    parts = (rows.where(f"{arrival} BETWEEN {start} AND {end - 1}") for start, end in pairwise(edges))
-    in_parallel(spark, *(partial(part.write.parquet, f"{folder}/{number}") for number, part in enumerate(parts)))
-    return Folder(spark, folder)
+def _extent(rows: DataFrame) -> Row:
+    extent = rows.agg(F.count("*").alias("rows"), F.min("arrival").alias("first"), F.max("arrival").alias("last"))
+    return extent.fillna(0).first()
+
+
+def _cut(rows: DataFrame, extent: Row, instalments: int) -> Folder:
+    """Write the rows to a new scratch folder with one subfolder per stretch of arrival."""
+    folder = f"{scratch_folder(rows.sparkSession)}/instalments"
+    instalment = truncated_div(F.col("arrival") - extent.first, (extent.last - extent.first) // instalments + 1)
+    rows.withColumn("instalment", instalment).drop("arrival").write.partitionBy("instalment").parquet(folder)
+    return Folder(rows.sparkSession, folder)

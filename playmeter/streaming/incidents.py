@@ -2,10 +2,10 @@
 
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from playmeter.functions.instants import HOUR, micros, micros_between, shifted, slot
-from playmeter.functions.sql import literal, named
+from playmeter.functions.instants import HOUR, micros, micros_between, moment, shifted, slot
 from playmeter.sources.lake import Batch, Lake
 from playmeter.sources.tables import TableSpec
 from playmeter.streaming.runner import RunningStream
@@ -25,34 +25,30 @@ def failure_stretches(runs: DataFrame) -> DataFrame:
     """Failed runs summed up per component and slot of ``QUIET_PERIOD``. No incident ends inside a slot."""
     return (
         runs.where("status = 'failed'")
-        .groupBy("component", *named(slot=slot("started_at", QUIET_PERIOD)))
+        .groupBy("component", slot("started_at", QUIET_PERIOD).alias("slot"))
         .agg(
-            *named(
-                first_at="min(started_at)",
-                last_at="max(started_at)",
-                runs="count(*)",
-                error="min_by(error_message, struct(started_at, run_id))",
-            )
+            F.min("started_at").alias("first_at"),
+            F.max("started_at").alias("last_at"),
+            F.count("*").alias("runs"),
+            F.min_by("error_message", F.struct("started_at", "run_id")).alias("error"),
         )
     )
 
 
 def chain_incidents(stretches: DataFrame, as_of: datetime) -> DataFrame:
     """Join up the stretches that are at most ``QUIET_PERIOD`` apart. A window holds one row per slot."""
-    in_order = "OVER (PARTITION BY component ORDER BY slot)"
-    continues = f"{micros_between(f'lag(last_at) {in_order}', 'first_at')} <= {micros(QUIET_PERIOD)}"
-    quiet_at = shifted("max(last_at)", QUIET_PERIOD)
+    in_order = Window.partitionBy("component").orderBy("slot")
+    pause = micros_between(F.lag("last_at").over(in_order), "first_at")
+    quiet_at = shifted(F.max("last_at"), QUIET_PERIOD)
     return (
-        stretches.selectExpr("*", f"IF({continues}, NULL, first_at) AS opening")
-        .selectExpr("*", f"max(opening) {in_order} AS opened_at")
+        stretches.withColumn("opening", F.when(pause <= micros(QUIET_PERIOD), None).otherwise(F.col("first_at")))
+        .withColumn("opened_at", F.max("opening").over(in_order))
         .groupBy("component", "opened_at")
         .agg(
-            *named(
-                last_failure_at="max(last_at)",
-                failures="sum(runs)",
-                first_error="min_by(error, slot)",
-                resolved_at=f"IF({quiet_at} <= {literal(as_of)}, {quiet_at}, NULL)",
-            )
+            F.max("last_at").alias("last_failure_at"),
+            F.sum("runs").alias("failures"),
+            F.min_by("error", "slot").alias("first_error"),
+            F.when(quiet_at <= moment(as_of), quiet_at).alias("resolved_at"),
         )
     )
 
@@ -69,4 +65,4 @@ def keep_failure_incidents(
     def store(stretches: DataFrame, _: Batch) -> None:
         lake.table(FAILURE_INCIDENTS).replace(chain_incidents(stretches, as_of or datetime.now(UTC)))
 
-    RunningStream(lake, FAILURE_INCIDENTS.name, failure_stretches(runs), store, every, small_aggregate=True).wait()
+    RunningStream(lake, FAILURE_INCIDENTS.name, failure_stretches(runs), store, every, mode="complete").wait()

@@ -5,12 +5,12 @@ No reading is ever too late for them, and none depends on the order or batching
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from playmeter.functions.instants import HOUR, QUARTER_HOUR, SECOND, floor_to, micros
-from playmeter.functions.sql import named
 from playmeter.operators.keys import stacked
-from playmeter.plans.supervision.indicators import LATENCY, in_seconds
+from playmeter.plans.supervision.indicators import event_latency, in_seconds
 from playmeter.plans.warehouse.daily import PLAYER_MEASURES, TITLE_DAY, VIEWER_MEASURES, add_up, as_totals
 from playmeter.sources.lake import Batch, Lake
 from playmeter.sources.tables import POPULARITY_COLUMNS, TableSpec
@@ -48,18 +48,17 @@ def keep_hourly_events(lake: Lake, players: DataFrame, every: timedelta | None =
 
     State and table hold one row per hour, so the table is simply replaced after each batch.
     """
-    hours = players.groupBy(*named(hour_start=floor_to("collected_at", HOUR))).agg(
-        *named(
-            events="count(*)",
-            late_events=f"count_if({LATENCY} > {micros(LATE_AFTER)})",
-            max_latency_s=in_seconds(f"max({LATENCY})"),
-        )
+    latency = event_latency()
+    hours = players.groupBy(floor_to("collected_at", HOUR).alias("hour_start")).agg(
+        F.count("*").alias("events"),
+        F.count_if(latency > micros(LATE_AFTER)).alias("late_events"),
+        in_seconds(F.max(latency)).alias("max_latency_s"),
     )
 
     def store(rows: DataFrame, _: Batch) -> None:
         lake.table(HOURLY_EVENTS).replace(rows)
 
-    RunningStream(lake, HOURLY_EVENTS.name, hours, store, every, small_aggregate=True).wait()
+    RunningStream(lake, HOURLY_EVENTS.name, hours, store, every, mode="complete").wait()
 
 
 def keep_daily_popularity(lake: Lake, players: DataFrame, viewers: DataFrame, every: timedelta | None = None) -> None:
@@ -84,7 +83,10 @@ def keep_latest_readings(lake: Lake, players: DataFrame, every: timedelta | None
     summaries = players.select(
         "steam_appid",
         "player_count",
-        *named(last_collected_at="collected_at", peak_count="player_count", peak_at="collected_at", readings="1L"),
+        F.col("collected_at").alias("last_collected_at"),
+        F.col("player_count").alias("peak_count"),
+        F.col("collected_at").alias("peak_at"),
+        F.lit(1).alias("readings"),
     )
     merge = merging_into(lake, LATEST_READINGS, _combine_readings)
     RunningStream(lake, LATEST_READINGS.name, summaries, merge, every).wait()
@@ -105,7 +107,8 @@ def keep_feed_pairs(lake: Lake, players: DataFrame, viewers: DataFrame, every: t
         events.select(
             "steam_appid",
             f"{feed}_count",
-            *named(slot_start=floor_to("collected_at", QUARTER_HOUR), **{f"{feed}_at": "collected_at"}),
+            floor_to("collected_at", QUARTER_HOUR).alias("slot_start"),
+            F.col("collected_at").alias(f"{feed}_at"),
         )
         for feed, events in (("player", players), ("viewer", viewers))
     )
@@ -126,36 +129,32 @@ def _combine_readings(summaries: DataFrame) -> DataFrame:
     readings = summaries.selectExpr(
         "steam_appid", "stack(2, last_collected_at, player_count, previous_at, previous_count) AS (seen_at, players)"
     )
+    newest_first = Window.partitionBy("steam_appid").orderBy(F.desc("seen_at"), F.desc("players"))
+    is_previous = F.col("place") == 2
     newest = (
         readings.where("seen_at IS NOT NULL")
-        .selectExpr("*", "row_number() OVER (PARTITION BY steam_appid ORDER BY seen_at DESC, players DESC) AS place")
+        .withColumn("place", F.row_number().over(newest_first))
         .where("place <= 2")
         .groupBy("steam_appid")
         .agg(
-            *named(
-                last_collected_at="max(seen_at)",
-                player_count="max(IF(place = 1, players, NULL))",
-                previous_at="max(IF(place = 2, seen_at, NULL))",
-                previous_count="max(IF(place = 2, players, NULL))",
-            )
+            F.max("seen_at").alias("last_collected_at"),
+            F.min_by("players", "place").alias("player_count"),
+            F.max(F.when(is_previous, F.col("seen_at"))).alias("previous_at"),
+            F.max(F.when(is_previous, F.col("players"))).alias("previous_count"),
         )
     )
     totals = summaries.groupBy("steam_appid").agg(
-        *named(
-            peak_count="max(peak_count)",
-            peak_at="max_by(peak_at, struct(peak_count, -unix_micros(peak_at)))",
-            readings="sum(readings)",
-        )
+        F.max("peak_count").alias("peak_count"),
+        F.max_by("peak_at", F.struct("peak_count", -F.unix_micros("peak_at"))).alias("peak_at"),
+        F.sum("readings").alias("readings"),
     )
     return newest.join(totals, "steam_appid")
 
 
 def _combine_halves(halves: DataFrame) -> DataFrame:
     return halves.groupBy(*FEED_PAIRS.key).agg(
-        *named(
-            player_count="max_by(player_count, player_at)",
-            player_at="max(player_at)",
-            viewer_count="max_by(viewer_count, viewer_at)",
-            viewer_at="max(viewer_at)",
-        )
+        F.max_by("player_count", "player_at").alias("player_count"),
+        F.max("player_at").alias("player_at"),
+        F.max_by("viewer_count", "viewer_at").alias("viewer_count"),
+        F.max("viewer_at").alias("viewer_at"),
     )

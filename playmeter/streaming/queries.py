@@ -4,9 +4,9 @@ from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playmeter.functions.instants import HOUR
-from playmeter.functions.sql import literal
 from playmeter.operators.keys import stacked
 from playmeter.settings import AS_OF
 from playmeter.sources.files import scratch_folder
@@ -35,7 +35,7 @@ def consume_topics_to_silver(spark: SparkSession, data_dir: str, as_of: datetime
     with journaled(lake, CONSUMER) as run:
         replay(lake, [TOPIC_MESSAGES], partial(Consumer(lake, run, as_of).drain, position="topics"))
     events = stacked(
-        rows.selectExpr("*", f"{literal(topic.name)} AS topic", f"{inserted} AS inserted")
+        rows.withColumns({"topic": F.lit(topic.name), "inserted": F.lit(inserted)})
         for topic, old in before.items()
         for rows, inserted in ((old.read(), False), (lake.table(topic.events).added_since(old), True))
     )

@@ -9,14 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from playmeter.operators.keys import stacked
-from playmeter.session import shuffle_partitions
 from playmeter.sources.files import Folder
 from playmeter.sources.lake import Batch, Lake
 from playmeter.sources.sinks import days_in
 from playmeter.sources.tables import TableSpec
 
 PROGRESS_POLL_SECONDS = 10
-SMALL_STATE_PARTITIONS = 2
 
 BatchHandler = Callable[[DataFrame, Batch], object]
 
@@ -26,9 +24,7 @@ class RunningStream:
 
     With ``every`` it keeps running at that interval; without, it drains what is there and stops.
     After a crash the last batch comes again under the same ``Batch``, which tables recognise.
-
-    A ``small_aggregate`` is a stream whose result has few rows whatever its input. The handler gets
-    that whole result each time, and its state is kept in few partitions instead of one per task.
+    ``mode`` is Spark's output mode.
     """
 
     def __init__(
@@ -38,7 +34,7 @@ class RunningStream:
         stream: DataFrame,
         handler: BatchHandler,
         every: timedelta | None = None,
-        small_aggregate: bool = False,
+        mode: str = "append",
     ):
         self._error: Exception | None = None
         name = f"{position}/{_generation(lake, position)}"
@@ -51,10 +47,13 @@ class RunningStream:
                 raise
 
         trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
-        writer = stream.writeStream.outputMode("complete" if small_aggregate else "append").trigger(**trigger)
-        writer = writer.foreachBatch(handle).option("checkpointLocation", f"{lake.root}/positions/{name}")
-        with shuffle_partitions(stream.sparkSession, SMALL_STATE_PARTITIONS if small_aggregate else None):
-            self.query: StreamingQuery = writer.start()
+        self.query: StreamingQuery = (
+            stream.writeStream.outputMode(mode)
+            .trigger(**trigger)
+            .option("checkpointLocation", f"{lake.root}/positions/{name}")
+            .foreachBatch(handle)
+            .start()
+        )
 
     def wait(self, seconds: int | None = None) -> bool:
         """Block until the stream ends or the time is up; say whether it ended, or raise why it failed."""

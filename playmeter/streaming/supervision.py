@@ -12,14 +12,14 @@ from datetime import UTC, datetime, timedelta
 from functools import cached_property
 from time import sleep
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from playmeter.functions.exact import floor_div
-from playmeter.functions.instants import MINUTE, next_slot, slot_start
-from playmeter.functions.sql import literal, named
+from playmeter.functions.instants import MINUTE, moment, next_slot, slot_start
 from playmeter.plans.supervision.alerts import apply_rules
-from playmeter.plans.supervision.gauges import Signals
-from playmeter.plans.supervision.indicators import LATENCY
+from playmeter.plans.supervision.gauges import RUNS_NEEDED_FOR, Signals
+from playmeter.plans.supervision.indicators import event_latency, is_recent
 from playmeter.plans.supervision.notices import Channel, notify
 from playmeter.session import in_parallel
 from playmeter.settings import RECENT
@@ -51,7 +51,7 @@ class LiveSignals(Signals):
 
     @cached_property
     def runs(self) -> DataFrame:
-        return self.lake.table(RUN_COUNTS).read_recent(self.as_of - 2 * RECENT)
+        return self.lake.table(RUN_COUNTS).read_recent(self.as_of - RUNS_NEEDED_FOR)
 
 
 def start_summaries(
@@ -59,15 +59,15 @@ def start_summaries(
 ) -> list[RunningStream]:
     """Start the two streams that keep what the rules need for cycles from ``since`` on."""
     note_last_seen = merging_into(
-        lake, LAST_SEEN, lambda rows: rows.groupBy("steam_appid").agg(*named(collected_at="max(collected_at)"))
+        lake, LAST_SEEN, lambda rows: rows.groupBy("steam_appid").agg(F.max("collected_at").alias("collected_at"))
     )
-    latency = f"{floor_div(f'{LATENCY} + {LATENCY_STEP_MICROS // 2}', LATENCY_STEP_MICROS)} * {LATENCY_STEP_MICROS}"
+    latency = floor_div(event_latency() + LATENCY_STEP_MICROS // 2, LATENCY_STEP_MICROS) * LATENCY_STEP_MICROS
 
     def store_events(rows: DataFrame, batch: Batch) -> None:
         counts = (
-            rows.where(f"collected_at > {literal(since - RECENT)}")
-            .groupBy(*named(collected_at=_minute_end("collected_at"), latency=latency))
-            .agg(*named(readings="count(*)"))
+            rows.where(is_recent("collected_at", since))
+            .groupBy(_minute_end("collected_at").alias("collected_at"), latency.alias("latency"))
+            .agg(F.count("*").alias("readings"))
         )
         in_parallel(
             lake.spark,
@@ -77,9 +77,9 @@ def start_summaries(
 
     def store_runs(rows: DataFrame, batch: Batch) -> None:
         counts = (
-            rows.where(f"started_at > {literal(since - 2 * RECENT)}")
-            .groupBy("component", *named(started_at=_minute_end("started_at")))
-            .agg(*named(failures="count_if(status = 'failed')"))
+            rows.where(F.col("started_at") > moment(since - RUNS_NEEDED_FOR))
+            .groupBy("component", _minute_end("started_at").alias("started_at"))
+            .agg(F.count_if(F.col("status") == "failed").alias("failures"))
         )
         lake.table(RUN_COUNTS).append(counts, batch)
 
@@ -101,15 +101,13 @@ def live_cycle(lake: Lake, now: datetime, channel: Channel | None = None) -> Dat
     """
     as_of = _full_minute(now)
     evaluation = apply_rules(LiveSignals(lake, as_of)).rows
-    notices = notify(lake, as_of, channel=channel).rows.groupBy("rule").agg(
-        *named(openings="count_if(kind = 'opening')", closings="count_if(kind = 'closing')")
-    )
-    return evaluation.join(notices, "rule", "left").selectExpr(
-        f"{literal(as_of)} AS evaluated_at",
-        *evaluation.columns,
-        "coalesce(openings, 0) AS openings_announced",
-        "coalesce(closings, 0) AS closings_announced",
+    announced = (
+        notify(lake, as_of, channel=channel)
+        .rows.groupBy("rule")
+        .agg(*(F.count_if(F.col("kind") == kind).alias(f"{kind}s_announced") for kind in ("opening", "closing")))
     )
+    report = evaluation.join(announced, "rule", "left").fillna(0, announced.columns)
+    return report.select(moment(as_of).alias("evaluated_at"), "*")
 
 
 def watch(
@@ -153,6 +151,6 @@ def _full_minute(instant: datetime) -> datetime:
     return instant.replace(second=0, microsecond=0)
 
 
-def _minute_end(instant: str) -> str:
+def _minute_end(instant: str) -> Column:
     """The first full minute at or after an instant. It is after a full minute exactly if the instant is."""
     return slot_start(next_slot(instant, MINUTE), MINUTE)

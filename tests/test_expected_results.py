@@ -1,5 +1,7 @@
 """Every query that SQL can state must return exactly what its statement returns in DuckDB."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -21,8 +23,21 @@ def folder(request, spark, data_root, tmp_path_factory) -> Path:
     return built
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, folder) -> Iterator[dict[str, Future]]:
+    """The selected queries, run a few at a time: on small tables each is mostly planning, on one core."""
+    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
+
+    def compute(name: str):
+        return QUERIES[name](spark, str(folder)).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(compute, name) for name in STATED if name in selected}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(spark, folder, name):
+def test_query_matches_its_statement(folder, results, name):
     expected = duck(folder).sql(expected_sql(QUERIES[name])).to_arrow_table()
     assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, str(folder)).toArrow(), expected)
+    assert_same_rows(results[name].result(), expected)

@@ -2,55 +2,72 @@ from datetime import UTC, date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql.functions import lit
 
+from playmeter.functions.columns import any_of, by_value, first_label
 from playmeter.functions.exact import ceil_div, floor_div, percent, quotient
-from playmeter.functions.instants import parse_iso_instant, utc_day, wall_clock, whole_minutes
-from playmeter.functions.sql import literal, one_of
+from playmeter.functions.instants import (
+    among_days,
+    moment,
+    parse_iso_instant,
+    utc_day,
+    wall_clock,
+    whole_minutes,
+    within_days,
+)
 from playmeter.functions.strict_json import with_json
-from playmeter.functions.text import duration_text, html_escaped, normal_form, plain_number
+from playmeter.functions.text import duration_text, html_escaped, matchable_form, normal_form, plain_number
 from playmeter.sources.inline import inline_rows
 from tests.support import at, records, values
 
+DAY = date(2025, 3, 30)
+
 
 @pytest.mark.parametrize(
     ("expression", "expected"),
     [
-        (quotient("1", "8"), Decimal("0.13")),
-        (quotient("-1", "8"), Decimal("-0.13")),
-        (quotient("8007", "200"), Decimal("40.04")),
-        (quotient("1", "0"), None),
-        (percent("31", "32"), Decimal("96.9")),
-        (floor_div("-1", 10), -1),
-        (ceil_div("20", 10), 2),
-        (ceil_div("21", 10), 3),
-        (utc_day(literal(at("30 00:00"))), date(2025, 3, 30)),
-        (utc_day(literal(datetime(1969, 12, 31, 23, tzinfo=UTC))), date(1969, 12, 31)),
-        (whole_minutes(literal(at("30 00:00")), literal(at("30 00:01:59"))), 1),
-        (wall_clock(literal(at("30 00:59")), "Europe/Paris"), "30/03 01:59"),
-        (wall_clock(literal(at("30 01:00")), "Europe/Paris"), "30/03 03:00"),
-        (parse_iso_instant("'2025-03-30T02:00:00.5+02:00'"), at("30 00:00:00.5")),
-        (parse_iso_instant("'2025-03-30T02:00Z'"), at("30 02:00")),
-        (parse_iso_instant("'2025-03-30T02:00:00'"), None),
-        (parse_iso_instant("'2025-03-32T02:00:00Z'"), None),
-        (normal_form("'Élan: The 2nd Cut™'"), "lanthe2ndcut"),
-        (html_escaped("'<a> &lt; \"b\"'"), '&lt;a&gt; &amp;lt; "b"'),
-        (plain_number("100.00"), "100"),
-        (plain_number("104.80"), "104.8"),
-        (plain_number("NULL"), "inconnue"),
-        (duration_text("119L"), "119 min"),
-        (duration_text("365L"), "6 h 05"),
-        (literal("it's a \\ b"), "it's a \\ b"),
-        (one_of("1", []), False),
+        (lambda: quotient(lit(1), 8), Decimal("0.13")),
+        (lambda: quotient(lit(-1), 8), Decimal("-0.13")),
+        (lambda: quotient(lit(8007), 200), Decimal("40.04")),
+        (lambda: quotient(lit(1), 0), None),
+        (lambda: percent(lit(31), lit(32)), Decimal("96.9")),
+        (lambda: floor_div(lit(-1), 10), -1),
+        (lambda: ceil_div(lit(20), 10), 2),
+        (lambda: ceil_div(lit(21), 10), 3),
+        (lambda: utc_day(moment(at("30 00:00"))), DAY),
+        (lambda: utc_day(moment(datetime(1969, 12, 31, 23, tzinfo=UTC))), date(1969, 12, 31)),
+        (lambda: within_days(moment(at("30 23:59:59.999999")), DAY, DAY), True),
+        (lambda: within_days(moment(at("31 00:00")), DAY, DAY), False),
+        (lambda: among_days(lit(DAY), []), False),
+        (lambda: whole_minutes(moment(at("30 00:00")), moment(at("30 00:01:59"))), 1),
+        (lambda: wall_clock(moment(at("30 00:59")), "Europe/Paris"), "30/03 01:59"),
+        (lambda: wall_clock(moment(at("30 01:00")), "Europe/Paris"), "30/03 03:00"),
+        (lambda: parse_iso_instant(lit("2025-03-30T02:00:00.5+02:00")), at("30 00:00:00.5")),
+        (lambda: parse_iso_instant(lit("2025-03-30T02:00Z")), at("30 02:00")),
+        (lambda: parse_iso_instant(lit("2025-03-30T02:00:00")), None),
+        (lambda: parse_iso_instant(lit("2025-03-32T02:00:00Z")), None),
+        (lambda: normal_form(lit("Élan: The 2nd Cut™")), "lanthe2ndcut"),
+        (lambda: matchable_form(lit("★")), None),
+        (lambda: html_escaped(lit('<a> &lt; "b"')), '&lt;a&gt; &amp;lt; "b"'),
+        (lambda: plain_number(lit(Decimal("100.00"))), "100"),
+        (lambda: plain_number(lit(Decimal("104.80"))), "104.8"),
+        (lambda: plain_number(lit(None)), "inconnue"),
+        (lambda: duration_text(lit(119)), "119 min"),
+        (lambda: duration_text(lit(365)), "6 h 05"),
+        (lambda: any_of([]), False),
+        (lambda: any_of(lit(number == 6) for number in range(7)), True),
+        (lambda: first_label({"no": lit(False), "first": lit(True), "second": lit(True)}), "first"),
+        (lambda: by_value("text", {"other": 1, "it's a \\ b": 2}), 2),
     ],
-    ids=lambda value: str(value)[:24],
+    ids=lambda value: "gives" if callable(value) else str(value)[:24],
 )
 def test_scalar_helpers(spark, expression, expected):
-    assert values(spark.range(1), expression) == [expected]
+    assert values(inline_rows(spark, [("it's a \\ b",)], "text string").select(expression())) == [expected]
 
 
 def test_an_instant_without_a_zone_is_refused():
     with pytest.raises(ValueError, match="no time zone"):
-        literal(datetime(2025, 3, 1))
+        moment(datetime(2025, 3, 1))
 
 
 def test_json_is_read_without_coercion_or_collateral_loss(spark):

@@ -116,10 +116,26 @@ def test_compaction_rewrites_only_scattered_days_and_removes_nothing(spark, lake
     assert not any(folder in path for folder in unused for path in lake.read(PLAYER_EVENTS).inputFiles())
 
 
-def test_scratch_space_lies_in_the_shared_folder(spark):
-    shared = spark.conf.get("spark.checkpoint.dir")
-    assert scratch_folder(spark).startswith(f"{shared}/")
-    assert scratch_folder(spark) != scratch_folder(spark)
+@pytest.fixture
+def own_session(spark):
+    """A session whose ``spark.checkpoint.dir`` a test may change without affecting the others."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    return session
+
+
+def test_scratch_space_lies_in_the_shared_folder(own_session, tmp_path):
+    own_session.conf.set("spark.checkpoint.dir", str(tmp_path))
+    assert scratch_folder(own_session).startswith(f"{tmp_path}/")
+    assert scratch_folder(own_session) != scratch_folder(own_session)
+
+
+def test_a_cluster_never_falls_back_on_a_folder_of_one_machine(own_session, monkeypatch):
+    own_session.conf.unset("spark.checkpoint.dir")
+    monkeypatch.setattr(own_session.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(own_session.sparkContext, "master", "yarn")
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(own_session)
 
 
 def test_a_database_table_is_read_in_ranges_of_its_date(spark, lake_of, monkeypatch):

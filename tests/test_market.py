@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from playmeter.functions.instants import DAY
 from playmeter.plans.market import queries
 from playmeter.plans.market.estimates import TITLE_SKETCHES, daily_title_sketches, sketch_titles, titles_seen
-from playmeter.plans.market.forecast import forecast_players
+from playmeter.plans.market.forecast import forecast_day, forecast_players
 from playmeter.plans.market.rhythms import RHYTHM_CENTRES, SHARES, assign_clusters, cluster_rhythms, rhythm_profiles
 from playmeter.sources.lake import Lake
 from playmeter.sources.tables import PLAYER_EVENTS, VIEWER_EVENTS
@@ -120,6 +120,16 @@ def test_changing_a_day_changes_no_prediction_up_to_that_day(sample_lake):
     assert predictions("day(day) = 28", after) != pytest.approx(predictions("day(day) = 28", before))
 
 
+def test_a_day_yet_to_come_is_predicted_as_its_backtest_would(spark, sample_lake):
+    last_day = date(2025, 3, 31)
+    backtest = dict(values(forecast_players(sample_lake, last_day).rows, "steam_appid", "predicted"))
+    for spec in (PLAYER_EVENTS, VIEWER_EVENTS):
+        sample_lake.table(spec).replace(frame(spark, spec, []), [last_day])
+    outlook = dict(values(forecast_day(sample_lake, last_day).rows, "steam_appid", "predicted"))
+    assert set(outlook) == set(values(sample_lake.read(PLAYER_EVENTS, [last_day - DAY]), "steam_appid"))
+    assert backtest and {appid: outlook[appid] for appid in backtest} == pytest.approx(backtest, rel=1e-9)
+
+
 def test_without_a_past_the_forecast_expects_no_change(lake_of):
     lake = lake_of(player_events=[player(1, "25 00:00", 8), player(1, "26 00:00", -3), player(1, "27 00:00", 5)])
     assert values(forecast_players(lake, FIRST_PREDICTED).rows, "predicted") == pytest.approx([0, 8])

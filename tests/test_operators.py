@@ -6,6 +6,7 @@ from decimal import Decimal
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from playmeter.functions.instants import HOUR, MINUTE
 from playmeter.operators import lookup
@@ -15,7 +16,7 @@ from playmeter.operators.keys import first_per_key, last_per_key
 from playmeter.operators.ordering import BAND_WIDTH, exact_percentile, with_rank
 from playmeter.operators.schedule import Schedule, count_covered_keys, firing_spells
 from playmeter.operators.timeline import join_as_of, with_neighbour
-from playmeter.operators.upsert import upsert
+from playmeter.operators.upsert import new, upsert
 from playmeter.sources.inline import inline_rows
 from tests.support import at, interpolated, values
 
@@ -31,7 +32,7 @@ def test_upsert_updates_every_copy_and_never_matches_a_null_key(spark):
         spark, [(1, "a", 1), (1, "b", 2), (2, "c", 3), (None, "d", 4)], "key int, text string, kept int"
     )
     source = inline_rows(spark, [(1, None), (3, "new")], "key int, text string")
-    assert values(upsert(target, source, ["key"], {"text": "new.text"}, {"kept": "key * 10"})) == [
+    assert values(upsert(target, source, ["key"], {"text": new("text")}, {"kept": F.col("key") * 10})) == [
         (None, "d", 4, "untouched"),
         (1, None, 1, "updated"),
         (1, None, 2, "updated"),
@@ -40,7 +41,8 @@ def test_upsert_updates_every_copy_and_never_matches_a_null_key(spark):
     ]
 
 
-def test_rank_equals_the_plain_window(spark):
+@pytest.mark.parametrize("largest_group", [601, None])
+def test_rank_equals_the_plain_window(spark, largest_group):
     draw = random.Random(1)
     hundredths = [None, 0, 0, -1, BAND_WIDTH - 1, BAND_WIDTH, -BAND_WIDTH, 10**12 - 1, 1 - 10**12]
     hundredths += [draw.randrange(-5 * BAND_WIDTH, 5 * BAND_WIDTH) for _ in range(40)]
@@ -48,7 +50,8 @@ def test_rank_equals_the_plain_window(spark):
     drawn = [(row, draw.choice(["hot", "hot", "cold", None]), draw.choice(scores)) for row in range(600)]
     rows = inline_rows(spark, [*drawn, (-1, "no values", None)], "id int, genre string, score decimal(12,2)")
     plain = ("rank() OVER (PARTITION BY genre ORDER BY score DESC NULLS LAST)", "sum(score) OVER (PARTITION BY genre)")
-    assert values(with_rank(rows, ["genre"], "score"), "id", "rank", "group_total") == values(rows, "id", *plain)
+    ranked = with_rank(rows, ["genre"], "score", largest_group)
+    assert values(ranked, "id", "rank", "group_total") == values(rows, "id", *plain)
 
 
 @pytest.mark.parametrize("percent", [0, 50, 95, 100])
@@ -85,7 +88,7 @@ def test_neighbour_equals_the_plain_window(spark, following):
     rows = inline_rows(spark, drawn, "id int, key int, seen timestamp, value int")
     order = "seen DESC, id DESC" if following else "seen, id"
     plain = f"last(value, true) OVER (PARTITION BY key ORDER BY {order} ROWS BETWEEN 999 PRECEDING AND 1 PRECEDING)"
-    found = with_neighbour(rows, "key", "seen", "id", "value", "neighbour", following)
+    found = with_neighbour(rows, "key", "seen", "id", F.col("value"), "neighbour", following)
     assert values(found, "id", "neighbour") == values(rows, "id", plain)
 
 
@@ -168,7 +171,7 @@ def test_nulls_break_only_the_checks_that_are_about_them(spark):
         unique("rows", "id"),
         unique("rows", "id", null_is_a_value=True).called("with nulls"),
         grain("rows", "id", "kind"),
-        in_range("rows", "id", "> 0"),
+        in_range("rows", "id", above=0),
         accepted("rows", "kind", ["x", "y"]),
         has_parent("rows", "id", "parents"),
     ]

@@ -1,6 +1,10 @@
+import pytest
+
 from playmeter.plans.quality import queries
+from playmeter.plans.quality.cleanup import FAULTY_POPULARITY, FAULTY_PRICES, clean_warehouse
 from playmeter.plans.quality.gates import check_contracts, check_integrity, check_silver
-from tests.support import alert, fact, game, player, price_fact, title
+from playmeter.sources.tables import DIM_GAMES, FACT_POPULARITY, FACT_PRICES
+from tests.support import Stopped, alert, at, fact, game, player, price_fact, title, values
 
 SOUND = {
     "dim_games": [game("alpha", 1), game("beta", 2)],
@@ -51,3 +55,38 @@ def test_the_cleaned_layer_is_held_to_its_constraints(lake_of):
         "player_events.parent(steam_appid)",
         "player_events.range(player_count)",
     ]
+
+
+def test_a_cleanup_merges_copies_sets_faults_aside_once_and_restores_the_contracts(lake_of, stop_before_publishing):
+    lake = lake_of(
+        dim_games=[
+            game("alpha", 1),
+            game("alpha", 1, unified_name="Renamed", metacritic_score=101, gold_loaded_at=at("02 00:00")),
+            game("copy", 1),
+            game("boxed", None, metacritic_score=70),
+        ],
+        fact_popularity=[
+            fact("alpha", 8, 5),
+            fact("copy", 8, 6),
+            fact("copy", 9, None),
+            fact("alpha", 7, -1),
+            fact("unknown", 8, 1),
+        ],
+        fact_prices=[
+            price_fact("alpha", "08 02:30", "9.00"),
+            price_fact("copy", "08 02:30", "8.00", price_id="twice"),
+            price_fact("boxed", "08 02:30", "7.00", price_id="twice"),
+            price_fact("boxed", "09 02:30", "0.00"),
+            price_fact("boxed", "09 02:30", "1.00", store_id="elsewhere"),
+        ],
+    )
+    stop_before_publishing("fact_prices")
+    with pytest.raises(Stopped):
+        clean_warehouse(lake)
+    assert clean_warehouse(lake).failures == []
+    games = values(lake.read(DIM_GAMES), "game_id", "unified_name", "metacritic_score")
+    assert games == [("alpha", "Renamed", None), ("boxed", "Boxed", 70)]
+    assert values(lake.read(FACT_POPULARITY), "game_id", "avg_player_count") == [("alpha", None), ("alpha", 6)]
+    assert values(lake.read(FACT_PRICES), "game_id", "price") == [("alpha", 8), ("boxed", 7)]
+    assert values(lake.read(FAULTY_POPULARITY), "reason") == ["negative_players", "unknown_game"]
+    assert values(lake.read(FAULTY_PRICES), "reason") == ["price_not_positive", "unknown_store"]
