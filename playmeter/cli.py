@@ -1,4 +1,4 @@
-"""The command line: one command per job, and ``query`` for everything in the catalogue.
+"""The command line: one command per job, ``query`` for the named reports, and ``sql`` for any other.
 
 A command's options are the parameters of its function, so the two cannot drift apart. The exit
 status is 1 if the job refuses to run or any of its checks fails, which a scheduler can act on.
@@ -19,6 +19,7 @@ from playmeter.session import build_session
 from playmeter.sources.brokers import KafkaBroker
 from playmeter.sources.lake import Lake
 from playmeter.sources.tables import TableSpec
+from playmeter.views import run_sql
 
 
 def instant(text: str) -> datetime:
@@ -81,6 +82,7 @@ OPTIONS = {
     "force": {"action": "store_true", "help": "promote even if the control day has no player events"},
     "redo": {"action": "store_true", "help": "also look up the titles that already have a category"},
     "keep_audience": {"action": "store_true", "help": "leave the stored audience figures as they are"},
+    "statement": {"metavar": "SQL", "help": "a statement in Spark SQL"},
     "jdbc_url": {"metavar": "URL", "help": "the database to read"},
     "jdbc_source": {"metavar": "TABLE", "help": "the table or aliased subquery to read there"},
 }
@@ -95,6 +97,10 @@ def build_parser() -> argparse.ArgumentParser:
         elsewhere = command.add_mutually_exclusive_group()
         elsewhere.add_argument("--into", metavar="DIR", help="write to this branch and leave the lake as it is")
         elsewhere.add_argument("--dry-run", action="store_true", help="write to scratch space only")
+        if name == "consume":
+            help_text = "where in Kafka to start if no position has been saved (default: earliest)"
+            command.add_argument("--starting-offsets", choices=["earliest", "latest"], help=help_text)
+    _add_command(commands, "sql", run_sql, _run_query)
     query = commands.add_parser("query", help="Compute a named report without changing the lake.")
     names = query.add_subparsers(required=True, metavar="NAME")
     for name, function in QUERIES.items():
@@ -146,7 +152,7 @@ def _run_job(spark: SparkSession, given: argparse.Namespace, options: dict) -> O
     if given.dry_run and (outside := sorted({"broker", "target_dir", "model_dir"} & options.keys())):
         raise JobError(f"a dry run cannot keep writes away from {', '.join(outside)}")
     if "broker" in options:
-        options["broker"] = KafkaBroker(spark, options["broker"])
+        options["broker"] = KafkaBroker(spark, options["broker"], vars(given).get("starting_offsets") or "earliest")
     return given.function(lake, **options)
 
 

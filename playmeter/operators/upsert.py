@@ -31,16 +31,7 @@ def update(target: DataFrame, source: DataFrame, key: Sequence[str], assignments
     The added column ``action`` is 'updated' or 'untouched'. The source must hold each key once;
     the target may repeat keys, and a null key matches nothing.
     """
-    matched = new(key[0]).isNotNull()
-    columns = [
-        F.when(matched, assignments[name]).otherwise(old(name)).alias(name) if name in assignments else old(name)
-        for name in target.columns
-    ]
-    return (
-        target.alias("old")
-        .join(splittable(source).alias("new"), all_of(old(name) == new(name) for name in key), "left")
-        .select(*columns, F.when(matched, "updated").otherwise("untouched").alias("action"))
-    )
+    return _updated(target, splittable(source), key, assignments)
 
 
 def as_inserted(target: DataFrame, source: DataFrame, defaults: Mapping[str, Column] | None = None) -> DataFrame:
@@ -61,7 +52,20 @@ def upsert(
     A left join and an anti-join are used instead of one full outer join because Spark can
     broadcast them and split their skewed partitions, and can do neither for a full outer join.
     """
-    # Both joins see the same filtered source, which lets them share the shuffles behind it.
-    source = source.where(all_of(map(F.isnotnull, key)))
+    # Both joins see the same filtered source, which lets them share its shuffle and all that lies behind it.
+    source = splittable(source).where(all_of(map(F.isnotnull, key)))
     absent = source.join(target.select(*key).distinct(), list(key), "left_anti")
-    return stacked([update(target, source, key, assignments), as_inserted(target, absent, defaults)])
+    return stacked([_updated(target, source, key, assignments), as_inserted(target, absent, defaults)])
+
+
+def _updated(target: DataFrame, source: DataFrame, key: Sequence[str], assignments: Mapping[str, Column]) -> DataFrame:
+    matched = new(key[0]).isNotNull()
+    columns = [
+        F.when(matched, assignments[name]).otherwise(old(name)).alias(name) if name in assignments else old(name)
+        for name in target.columns
+    ]
+    return (
+        target.alias("old")
+        .join(source.alias("new"), all_of(old(name) == new(name) for name in key), "left")
+        .select(*columns, F.when(matched, "updated").otherwise("untouched").alias("action"))
+    )

@@ -18,12 +18,14 @@ from playmeter.sources.tables import API_CALLS, RAW_ARCHIVE, TableSpec
 RETENTION = {VIEWERS: 24 * HOUR, PRICES: 120 * HOUR}
 
 
-def incoming_calls(lake: Lake, sources: Sequence[str], since: datetime | None = None) -> DataFrame:
+def incoming_calls(
+    lake: Lake, sources: Sequence[str], since: datetime | None = None, table: TableSpec = API_CALLS
+) -> DataFrame:
     """The calls of some sources: all of them, or those collected from ``since`` on."""
     of_sources = F.col("source").isin(*sources)
     if since is None:
-        return lake.read(API_CALLS).where(of_sources)
-    return lake.read_recent(API_CALLS, since).where(of_sources & (F.col("collected_at") >= moment(since)))
+        return lake.read(table).where(of_sources)
+    return lake.read_recent(table, since).where(of_sources & (F.col("collected_at") >= moment(since)))
 
 
 def archive_calls(lake: Lake, calls: DataFrame, as_of: datetime, batch: Batch | None = None) -> Written:

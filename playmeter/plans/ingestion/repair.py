@@ -76,21 +76,22 @@ def compare(derivation: Derivation, calls: DataFrame, mapping: DataFrame, stored
     )
 
 
-def repair_silver(lake: Lake, as_of: datetime, since: datetime | None = None) -> Outcome:
+def repair_silver(lake: Lake, as_of: datetime, since: datetime | None = None, table: TableSpec = API_CALLS) -> Outcome:
     """Add the missing readings and correct the differing ones. The rows are the comparison.
 
-    Stored rows that no raw answer accounts for are left alone, since answers may have expired.
+    The answers come from ``table``: the calls as they landed, or the raw archive. Stored rows that
+    no answer accounts for are left alone, since answers may have expired.
     """
-    comparisons = in_parallel(lake.spark, *(partial(_repair, lake, each, as_of, since) for each in DERIVATIONS))
+    calls = {each: incoming_calls(lake, [each.source], since, table) for each in DERIVATIONS}
+    comparisons = in_parallel(lake.spark, *(partial(_repair, lake, each, calls[each], as_of) for each in DERIVATIONS))
     rows = stacked(written.read() for written in comparisons)
     counts = {name: sum(written.metrics[name] for written in comparisons) for name in ("rows", "missing", "differs")}
     return Outcome(rows.select("source", *READING_KEY, "recomputed", "stored", "outcome"), counts)
 
 
-def _repair(lake: Lake, derivation: Derivation, as_of: datetime, since: datetime | None) -> Written:
+def _repair(lake: Lake, derivation: Derivation, calls: DataFrame, as_of: datetime) -> Written:
     """Store one table's comparison, then rewrite only the days on which something is wrong."""
     table = lake.table(derivation.table)
-    calls = incoming_calls(lake, [derivation.source], since)
     compared = lake.table(TableSpec(f"{derivation.table.name}_comparison", _COMPARISON)).replace(
         compare(derivation, calls, lake.read(GAME_MAPPING), table.read(days_in(calls, API_CALLS))),
         missing=F.count_if(F.col("outcome") == "missing"),

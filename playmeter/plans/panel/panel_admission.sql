@@ -28,7 +28,9 @@ vetted AS (
     FROM candidates LEFT JOIN listings ON identifier = steam_appid::VARCHAR
 )
 SELECT steam_appid, unified_name, verdict,
-    CASE WHEN verdict = 'kept' THEN coalesce(block ->> '$.data.developers[0]', 'inconnu') END AS developer,
+    CASE WHEN verdict = 'kept' THEN coalesce(
+        [d ->> '$' FOR d IN json_extract(block, '$.data.developers[*]') IF json_type(d) = 'VARCHAR'][1],
+        'inconnu') END AS developer,
     CASE WHEN verdict = 'kept' THEN coalesce(
         [g FOR g IN genres IF g NOT IN ('Indie', 'Early Access', 'Free To Play', 'Casual')][1],
         [g FOR g IN genres IF g = 'Indie'][1]) END AS genre,

@@ -7,7 +7,7 @@ FROM (VALUES
     ('file_unreadable', (SELECT count(*) FROM lists WHERE kind = 'watchlist' AND items IS NULL)),
     ('list_empty', (SELECT count(*) FROM lists WHERE kind = 'watchlist' AND len(items) = 0)),
     ('field_missing', (SELECT count(*) FROM watched
-        WHERE (entry ->> 'steam_appid') IS NULL OR unified_name IS NULL)),
+        WHERE (entry ->> 'steam_appid') IS NULL OR (entry ->> 'unified_name') IS NULL)),
     ('appid_invalid', (SELECT count(*) FROM watched
         WHERE (entry ->> 'steam_appid') IS NOT NULL AND coalesce(steam_appid, 0) <= 0)),
     ('appid_repeated', (SELECT count(steam_appid) FROM

@@ -12,7 +12,9 @@ facts(table_name, sound, grain) AS (
         [identity, epoch_us(collected_at)::VARCHAR]
     FROM fact_prices LEFT JOIN ids USING (game_id)
 )
-SELECT table_name, count(*) AS rows_before, count(*) FILTER (NOT sound) AS set_aside,
+SELECT table_name, count(sound) AS rows_before, count(*) FILTER (NOT sound) AS set_aside,
     count(*) FILTER (sound) - count(DISTINCT grain) FILTER (sound) AS merged,
     count(DISTINCT grain) FILTER (sound) AS rows_after
-FROM facts GROUP BY table_name
+FROM (VALUES ('dim_games'), ('fact_popularity'), ('fact_prices')) AS cleaned(table_name)
+LEFT JOIN facts USING (table_name)
+GROUP BY table_name

@@ -1,16 +1,18 @@
-SELECT layer, table_name, count(*) AS table_rows, min(day) AS first_day, max(day) AS last_day
-FROM (
-    SELECT 'raw' AS layer, 'panel_files' AS table_name, NULL::DATE AS day FROM panel_files
-    UNION ALL SELECT 'raw', 'api_calls', timezone('UTC', collected_at)::DATE FROM api_calls
-    UNION ALL SELECT 'raw', 'topic_messages', timezone('UTC', published_at)::DATE FROM topic_messages
-    UNION ALL SELECT 'silver', 'game_mapping', NULL FROM game_mapping
-    UNION ALL SELECT 'silver', 'player_events', timezone('UTC', collected_at)::DATE FROM player_events
-    UNION ALL SELECT 'silver', 'viewer_events', timezone('UTC', collected_at)::DATE FROM viewer_events
-    UNION ALL SELECT 'silver', 'price_snapshots', timezone('UTC', collected_at)::DATE FROM price_snapshots
-    UNION ALL SELECT 'gold', 'dim_games', NULL FROM dim_games
-    UNION ALL SELECT 'gold', 'fact_popularity', day FROM fact_popularity
-    UNION ALL SELECT 'gold', 'fact_prices', timezone('UTC', collected_at)::DATE FROM fact_prices
-    UNION ALL SELECT 'operations', 'job_runs', timezone('UTC', started_at)::DATE FROM job_runs
-    UNION ALL SELECT 'operations', 'alerts', NULL FROM alerts
+WITH extents(layer, table_name, table_rows, first_at, last_at) AS (
+    SELECT 'raw', 'panel_files', count(*), NULL, NULL FROM panel_files
+    UNION ALL SELECT 'raw', 'api_calls', count(*), min(collected_at), max(collected_at) FROM api_calls
+    UNION ALL SELECT 'raw', 'topic_messages', count(*), min(published_at), max(published_at) FROM topic_messages
+    UNION ALL SELECT 'silver', 'game_mapping', count(*), NULL, NULL FROM game_mapping
+    UNION ALL SELECT 'silver', 'player_events', count(*), min(collected_at), max(collected_at) FROM player_events
+    UNION ALL SELECT 'silver', 'viewer_events', count(*), min(collected_at), max(collected_at) FROM viewer_events
+    UNION ALL SELECT 'silver', 'price_snapshots', count(*), min(collected_at), max(collected_at) FROM price_snapshots
+    UNION ALL SELECT 'gold', 'dim_games', count(*), NULL, NULL FROM dim_games
+    UNION ALL SELECT 'gold', 'fact_popularity', count(*),
+        timezone('UTC', min(day)::TIMESTAMP), timezone('UTC', max(day)::TIMESTAMP) FROM fact_popularity
+    UNION ALL SELECT 'gold', 'fact_prices', count(*), min(collected_at), max(collected_at) FROM fact_prices
+    UNION ALL SELECT 'operations', 'job_runs', count(*), min(started_at), max(started_at) FROM job_runs
+    UNION ALL SELECT 'operations', 'alerts', count(*), NULL, NULL FROM alerts
 )
-GROUP BY ALL
+SELECT layer, table_name, table_rows,
+    timezone('UTC', first_at)::DATE AS first_day, timezone('UTC', last_at)::DATE AS last_day
+FROM extents

@@ -8,11 +8,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmeter.functions.instants import HOUR, moment
+from playmeter.functions.instants import HOUR
 from playmeter.plans.supervision import indicators
 from playmeter.plans.supervision.components import EXPECTED_WITHIN_HOURS, signs_of_life
 from playmeter.settings import RECENT
-from playmeter.sources.journal import all_runs
+from playmeter.sources.journal import recent_entries
 from playmeter.sources.lake import Lake
 from playmeter.sources.tables import FACT_POPULARITY, GAME_MAPPING, PLAYER_EVENTS
 
@@ -44,7 +44,7 @@ class Signals:
     @cached_property
     def runs(self) -> DataFrame:
         """``component``, ``started_at`` and the number of ``failures`` among the runs started then."""
-        runs = all_runs(self.lake).where(F.col("started_at") > moment(self.as_of - RUNS_NEEDED_FOR))
+        runs = recent_entries(self.lake, self.as_of - RUNS_NEEDED_FOR)
         return runs.select("component", "started_at", (F.col("status") == "failed").cast("int").alias("failures"))
 
     def data_age(self) -> DataFrame:

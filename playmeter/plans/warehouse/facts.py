@@ -1,8 +1,11 @@
 """Merging daily figures and price snapshots into the two fact tables. The last writer wins."""
 
+from datetime import date, datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmeter.functions.instants import moment
 from playmeter.functions.text import surrogate_id
 from playmeter.operators.keys import first_per_key
 from playmeter.operators.upsert import from_source, upsert
@@ -10,8 +13,8 @@ from playmeter.outcome import Outcome
 from playmeter.plans.warehouse.daily import MEASURES, played_days
 from playmeter.plans.warehouse.dimensions import STORE_ID, game_titles, load_store
 from playmeter.session import in_parallel
-from playmeter.sources.lake import Lake
-from playmeter.sources.sinks import store_merged
+from playmeter.sources.lake import Lake, Table
+from playmeter.sources.sinks import days_in, store_merged
 from playmeter.sources.tables import (
     DIM_GAMES,
     FACT_POPULARITY,
@@ -51,18 +54,34 @@ def merge_prices(facts: DataFrame, snapshots: DataFrame, games: DataFrame) -> Da
     return upsert(facts, source, FACT_PRICES.key, from_source(["price", "promotion_flag"]), {"price_id": price_id()})
 
 
-def load_popularity(lake: Lake) -> Outcome:
-    """Merge the whole history of the mapped titles' daily figures into the popularity facts."""
-    days = played_days(lake.read(PLAYER_EVENTS), lake.table(VIEWER_EVENTS).read())
-    mapped = days.join(lake.read(GAME_MAPPING).select("steam_appid"), "steam_appid")
-    facts = lake.table(FACT_POPULARITY)
-    written = store_merged(facts, merge_popularity(facts.read(), mapped, lake.read(DIM_GAMES)))
+def load_popularity(lake: Lake, since: datetime | None = None) -> Outcome:
+    """Merge the mapped titles' daily figures into the popularity facts.
+
+    That is all history, or with ``since`` only the days for which a reading has been written from then on.
+    """
+    players, viewers, facts = lake.required(PLAYER_EVENTS), lake.table(VIEWER_EVENTS), lake.table(FACT_POPULARITY)
+    days = _days_written(since, players, viewers)
+    figures = played_days(players.read(days), viewers.read(days))
+    mapped = figures.join(lake.read(GAME_MAPPING).select("steam_appid"), "steam_appid")
+    written = store_merged(facts, merge_popularity(facts.read(days), mapped, lake.read(DIM_GAMES)), days)
     return Outcome(written.read(), written.metrics)
 
 
-def load_prices(lake: Lake) -> Outcome:
-    """Make sure that the store exists, and merge all snapshots into the price facts."""
-    facts = lake.table(FACT_PRICES)
-    merged = merge_prices(facts.read(), lake.read(PRICE_SNAPSHOTS), lake.read(DIM_GAMES))
-    _, written = in_parallel(lake.spark, lambda: load_store(lake), lambda: store_merged(facts, merged))
+def load_prices(lake: Lake, since: datetime | None = None) -> Outcome:
+    """Make sure that the store exists, and merge the snapshots into the price facts.
+
+    That is all history, or with ``since`` only the days for which a snapshot has been written from then on.
+    """
+    snapshots, facts = lake.required(PRICE_SNAPSHOTS), lake.table(FACT_PRICES)
+    days = _days_written(since, snapshots)
+    merged = merge_prices(facts.read(days), snapshots.read(days), lake.read(DIM_GAMES))
+    _, written = in_parallel(lake.spark, lambda: load_store(lake), lambda: store_merged(facts, merged, days))
     return Outcome(written.read(), written.metrics)
+
+
+def _days_written(since: datetime | None, *tables: Table) -> set[date] | None:
+    """The days of collection of the rows written from ``since`` on, however late; ``None`` stands for all days."""
+    if since is None:
+        return None
+    is_new = F.col("ingested_at") >= moment(since)
+    return {day for table in tables for day in days_in(table.read().where(is_new), table.spec)}

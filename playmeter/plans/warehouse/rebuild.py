@@ -14,7 +14,15 @@ from playmeter.session import in_parallel
 from playmeter.sources.files import scratch_folder
 from playmeter.sources.inline import inline_rows
 from playmeter.sources.lake import Lake
-from playmeter.sources.tables import API_CALLS, DIM_GAMES, FACT_POPULARITY, GAME_MAPPING, PLAYER_EVENTS, READING_KEY
+from playmeter.sources.tables import (
+    API_CALLS,
+    DIM_GAMES,
+    FACT_POPULARITY,
+    GAME_MAPPING,
+    PLAYER_EVENTS,
+    READING_KEY,
+    TableSpec,
+)
 
 REBUILD_CHECKS = (
     unique("dim_games", "game_id"),
@@ -24,18 +32,19 @@ REBUILD_CHECKS = (
 )
 
 
-def rebuild_layers(lake: Lake, as_of: datetime, target_dir: str | None = None) -> Outcome:
+def rebuild_layers(lake: Lake, as_of: datetime, target_dir: str | None = None, table: TableSpec = API_CALLS) -> Outcome:
     """Build player events, the game dimension, daily facts and the ranking in a lake of their own.
 
-    Each table is computed from empty and replaced whole, so a rerun after a stop gives the same
-    tables. The ranking is made only once grain and parents have been checked.
+    The answers come from ``table``: the calls as they landed, or the raw archive. Each table is
+    computed from empty and replaced whole, so a rerun after a stop gives the same tables. The
+    ranking is made only once grain and parents have been checked.
     """
     spark = lake.spark
     target = Lake(spark, target_dir or scratch_folder(spark))
     if target.root == lake.root:
         raise JobError("rebuild into another folder: the archive may not reach as far back as the events")
     titles = lake.read(GAME_MAPPING).where("is_active")
-    readings = title_players(lake.read(API_CALLS), titles).where(is_storable("player_count"))
+    readings = title_players(lake.read(table), titles).where(is_storable("player_count"))
     firsts = first_per_key(readings.select(*READING_KEY, "call_id", "player_count"), READING_KEY, ["call_id"])
     no_games, no_facts = (inline_rows(spark, [], spec.schema) for spec in (DIM_GAMES, FACT_POPULARITY))
     events, games = in_parallel(

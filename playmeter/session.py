@@ -1,6 +1,6 @@
 """The Spark session of the command line, and small helpers for working with one."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
@@ -10,21 +10,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 MAX_CONCURRENT_ACTIONS = 8
 
-
-def build_session(app_name: str = "playmeter") -> SparkSession:
-    """Get a session. The master, memory and partition counts are left to ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        # The legacy INT96 encoding has no statistics, so time filters could not skip row groups.
-        .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-        # Split a hot join key even when that costs the following aggregation its partitioning.
-        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-        # Recording the Python line behind every column makes building a plan four times slower.
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.ui.enabled", "false")
-        .getOrCreate()
-    )
+# These help speed. No result depends on them, so the jobs also run in a session made elsewhere.
+SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # The legacy INT96 encoding has no statistics, so time filters could not skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Split a hot join key even when that costs the following aggregation its partitioning.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Listing a few weeks of day folders directly is quicker than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+    # Streams and cycles repeat the same few hundred pieces of generated code; the default keeps a hundred.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line behind every column makes building a plan four times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
+
+def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
+    """Get a session with the ``SETTINGS``. The master, memory and partition counts are left to ``spark-submit``."""
+    return SparkSession.builder.appName("playmeter").config(map={**SETTINGS, **(overrides or {})}).getOrCreate()
 
 
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -9,7 +9,7 @@ parts AS (
     SELECT *,
         body -> '$.response.result' AS raw_result,
         body -> '$.response.player_count' AS raw_count,
-        json_extract(body, '$."' || identifier || '"') AS block,
+        json_extract(body, '$."' || nullif(identifier, '') || '"') AS block,
         block -> '$.data.price_overview' AS offer,
         CASE WHEN json_type(body, '$.data') = 'ARRAY' THEN json_extract(body, '$.data[*]') END AS items
     FROM bodies

@@ -15,7 +15,8 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmeter.operators.keys import first_per_key
+from playmeter.functions.instants import moment
+from playmeter.operators.keys import first_per_key, stacked
 from playmeter.operators.upsert import from_source, upsert
 from playmeter.sources.files import Folder
 from playmeter.sources.inline import inline_rows
@@ -84,20 +85,24 @@ def journaled(lake: Lake, component: str, subject: str | None = None) -> Iterato
 
 def own_runs(lake: Lake) -> DataFrame:
     """The latest entry of every run journaled in this lake."""
-    return _latest_entries(lake, _entry_days(lake))
+    return _latest(_entries(lake, _entry_days(lake)))
 
 
 def all_runs(lake: Lake) -> DataFrame:
-    """Every known run: the ``job_runs`` table, and the newer entries of this lake and its parents."""
+    """Every known run once: the ``job_runs`` table, and the newer entries of this lake and its parents."""
     runs = lake.table(JOB_RUNS).read()
-    while lake:
-        if days := _unfolded_days(lake):
-            newer = _latest_entries(lake, days).drop("subject")
-            runs = runs.join(newer.select("run_id"), "run_id", "left_anti").unionByName(newer)
-        lake = lake.parent
+    if unfolded := _unfolded_entries(lake):
+        newer = _latest(stacked(unfolded)).drop("subject")
+        return runs.join(newer.select("run_id"), "run_id", "left_anti").unionByName(newer)
     return runs
 
 
+def recent_entries(lake: Lake, since: datetime) -> DataFrame:
+    """The runs started after an instant, without a shuffle: one that has ended may also show as 'started'."""
+    entries = stacked([lake.table(JOB_RUNS).read_recent(since), *_unfolded_entries(lake)])
+    return entries.where(F.col("started_at") > moment(since))
+
+
 def fold_journal(lake: Lake, before: date) -> int:
     """Merge the entries written before a day into ``job_runs``, so that readers need not open them again.
 
@@ -107,7 +112,7 @@ def fold_journal(lake: Lake, before: date) -> int:
     if days:
         table = lake.table(JOB_RUNS)
         counters = {name: F.col(name).try_cast("int") for name in ("records_in", "records_written")}
-        runs = _latest_entries(lake, days).withColumns(counters)
+        runs = _latest(_entries(lake, days)).withColumns(counters)
         started_on = days_in(runs, JOB_RUNS)
         merged = upsert(table.read(started_on), runs, JOB_RUNS.key, from_source(JOB_RUNS.schema.names))
         table.replace(merged, started_on, Batch(_FOLDED, days[-1].toordinal()))
@@ -124,8 +129,17 @@ def _unfolded_days(lake: Lake) -> list[date]:
     return [day for day in days if day.toordinal() > folded]
 
 
-def _latest_entries(lake: Lake, days: list[date]) -> DataFrame:
+def _unfolded_entries(lake: Lake) -> list[DataFrame]:
+    inherited = _unfolded_entries(lake.parent) if lake.parent else []
+    days = _unfolded_days(lake)
+    return [_entries(lake, days), *inherited] if days else inherited
+
+
+def _entries(lake: Lake, days: list[date]) -> DataFrame:
     if not days:
         return inline_rows(lake.spark, [], _ENTRY)
-    entries = lake.spark.read.json([f"{lake.root}/journal/{day}" for day in days], _ENTRY)
+    return lake.spark.read.json([f"{lake.root}/journal/{day}" for day in days], _ENTRY)
+
+
+def _latest(entries: DataFrame) -> DataFrame:
     return first_per_key(entries, ["run_id"], [F.isnull("ended_at")])

@@ -75,20 +75,21 @@ class Lake:
         """The table at its newest version."""
         return Table(self, spec)
 
-    def read(self, spec: TableSpec, days: Iterable[date] | None = None) -> DataFrame:
-        """The rows of an input table, or of some of its days. A missing table is an error."""
-        return self._input(spec).read(days)
-
-    def read_recent(self, spec: TableSpec, since: datetime) -> DataFrame:
-        """At least an input table's rows from ``since`` on and its newest day; maybe older ones."""
-        return self._input(spec).read_recent(since)
-
-    def _input(self, spec: TableSpec) -> "Table":
+    def required(self, spec: TableSpec) -> "Table":
+        """Like ``table``, for an input: one that does not exist is an error rather than empty."""
         table = self.table(spec)
         if not table.exists():
             raise MissingTable(f"{spec.name} is not in {self.root}")
         return table
 
+    def read(self, spec: TableSpec, days: Iterable[date] | None = None) -> DataFrame:
+        """The rows of a ``required`` table, or of some of its days."""
+        return self.required(spec).read(days)
+
+    def read_recent(self, spec: TableSpec, since: datetime) -> DataFrame:
+        """At least a ``required`` table's rows from ``since`` on and its newest day; maybe older ones."""
+        return self.required(spec).read_recent(since)
+
 
 class Table:
     """One table as of the moment it was opened, plus the writes made through this object."""
@@ -205,12 +206,9 @@ class Table:
         return written
 
     def _store(self, rows: DataFrame, metrics: dict[str, Column]) -> Written:
-        path = f"{self.lake.root}/{self.spec.name}/data/{uuid.uuid4().hex}"
+        folder = Folder(self.lake.spark, f"{self.lake.root}/{self.spec.name}/data/{uuid.uuid4().hex}")
         by_day = [DAY_FOLDER] if self.spec.dated_by else []
-        laid_out = rows
-        if by_day:
-            laid_out = rows.withColumn(DAY_FOLDER, self.spec.day)
-            metrics = {**metrics, DAY_FOLDER: F.array_join(F.collect_set(DAY_FOLDER), " ")}
+        laid_out = rows.withColumn(DAY_FOLDER, self.spec.day) if by_day else rows
         if not self.spec.bulky:
             # Unlike a repartition, a rebalance splits a large day over several tasks.
             laid_out = laid_out.hint("rebalance", *by_day)
@@ -218,10 +216,9 @@ class Table:
         laid_out = laid_out.observe(observation, *_aliased(metrics))
         if by_day and not self.spec.bulky:
             laid_out = laid_out.sortWithinPartitions(*by_day, *self.spec.key)
-        laid_out.write.partitionBy(*by_day).parquet(path)
-        measured = dict(observation.get)
-        days = sorted(measured.pop(DAY_FOLDER).split()) if by_day else None
-        return Written(self.lake.spark, Segment(path, days), rows.schema, measured)
+        laid_out.write.partitionBy(*by_day).parquet(folder.path)
+        days = [name.removeprefix(f"{DAY_FOLDER}=") for name in folder.names()] if by_day else None
+        return Written(self.lake.spark, Segment(folder.path, days), rows.schema, observation.get)
 
     def _publish(self, added: Segment, replaced: Collection[str] | None, batch: Batch | None) -> None:
         with _PUBLISHING:

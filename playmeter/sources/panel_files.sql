@@ -9,6 +9,6 @@ entries AS (
     SELECT *,
         CASE WHEN json_type(entry, '$.steam_appid') LIKE '%BIGINT'
             THEN try_cast(entry ->> 'steam_appid' AS BIGINT) END AS steam_appid,
-        entry ->> 'unified_name' AS unified_name
+        CASE WHEN json_type(entry, '$.unified_name') = 'VARCHAR' THEN entry ->> 'unified_name' END AS unified_name
     FROM (SELECT file_id, kind, unnest(items) AS entry, generate_subscripts(items, 1) AS place FROM lists)
 )

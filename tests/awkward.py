@@ -142,6 +142,10 @@ def _viewer_calls() -> list[dict]:
         viewer_call("77", "30 21:05", [2**31 - 1, 1]),
         viewer_call("88", "30 21:04", [0]),
         call("twitch_viewers", "77", "31 16:00", {"data": [3, None, {"viewer_count": 4}]}),
+        *(
+            call("twitch_viewers", "99", when, {"data": [{"language": spoken, "viewer_count": 2}]})
+            for when, spoken in [("31 01:00", "fr"), ("31 01:00", "fr"), ("31 02:00", "de"), ("31 03:00", 7)]
+        ),
         call("twitch_viewers", "77", "31 17:00", {"data": {"viewer_count": 4}}),
         call("twitch_viewers", "77", "31 18:00", {"data": None}),
     ]

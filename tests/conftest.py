@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from playmeter.sources.lake import Lake, Table
-from tests.support import Stopped, write_tables
+from tests.awkward import awkward_tables
+from tests.support import SPECS, Stopped, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -35,6 +36,22 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def folders(spark: SparkSession, data_root: Path, tmp_path_factory: pytest.TempPathFactory) -> dict[str, Path]:
+    """Three whole sets of tables: a realistic sample, one made of edge cases, and one without rows."""
+    found = {"sample": data_root / "sf0.01"}
+    for name, tables in (("awkward", awkward_tables()), ("empty", {table: [] for table in SPECS})):
+        found[name] = tmp_path_factory.mktemp(name)
+        write_tables(found[name], tables)
+    return found
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def folder(request: pytest.FixtureRequest, folders: dict[str, Path]) -> Path:
+    """Each of the sets of tables that have rows."""
+    return folders[request.param]
+
+
 @pytest.fixture
 def lake_of(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable[..., Lake]:
     """Builds a lake of its own from lists of rows, given by table name."""

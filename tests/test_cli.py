@@ -5,15 +5,15 @@ import pytest
 from playmeter.catalogue import JOBS, QUERIES
 from playmeter.cli import OPTIONS, main
 from playmeter.sources.tables import GAME_MAPPING
-from tests.support import call, panel_file, player_call, price_call, values, viewer_call
+from playmeter.views import run_sql
+from tests.support import call, panel_file, player, player_call, price_call, title, values, viewer_call
 
 WATCHLIST = [panel_file("watchlist", [{"steam_appid": appid, "unified_name": f"Title {appid}"} for appid in (1, 2)])]
 
 
 def test_every_parameter_of_every_command_has_an_option():
-    parameters = {
-        name for function in (*JOBS.values(), *QUERIES.values()) for name in inspect.signature(function).parameters
-    }
+    commands = (*JOBS.values(), *QUERIES.values(), run_sql)
+    parameters = {name for function in commands for name in inspect.signature(function).parameters}
     assert parameters - {"lake", "spark", "data_dir", "channel"} == set(OPTIONS)
 
 
@@ -67,6 +67,16 @@ def test_a_failure_is_named_and_sets_the_exit_status(spark, data_root, capsys, c
     assert complaint in capsys.readouterr().err
 
 
+def test_sql_reaches_tables_and_reports_by_name(spark, lake_of, tmp_path):
+    lake = lake_of(game_mapping=[title(1, genre="Puzzle")], player_events=[player(1, "31 21:00", 3)])
+    statement = """SELECT genre, max_player_count,
+            (SELECT value FROM platform_status WHERE element = 'fraicheur') AS age
+        FROM daily_player_stats JOIN game_mapping USING (steam_appid)"""
+    options = ["--lake", lake.root, "--as-of", "2025-03-31T21:05", "--show", "0", "--output", f"{tmp_path}/rows"]
+    assert main(["sql", "--statement", statement, *options], spark.newSession()) == 0
+    assert values(spark.read.parquet(f"{tmp_path}/rows")) == [("Puzzle", 3, 5)]
+
+
 def test_a_dry_run_or_a_branch_leaves_the_lake_alone(spark, lake_of, tmp_path):
     lake = lake_of(panel_files=WATCHLIST)
     for elsewhere in (["--dry-run"], ["--into", str(tmp_path)]):

@@ -2,34 +2,28 @@
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
-from pathlib import Path
 
 import pytest
 
 from playmeter.catalogue import QUERIES
 from playmeter.expected import expected_sql
-from tests.awkward import awkward_tables
-from tests.support import assert_same_rows, duck, write_tables
+from tests.support import assert_same_rows, duck
 
 STATED = [name for name, query in QUERIES.items() if expected_sql(query)]
 
 
-@pytest.fixture(scope="module", params=["sample", "awkward"])
-def folder(request, spark, data_root, tmp_path_factory) -> Path:
-    if request.param == "sample":
-        return data_root / "sf0.01"
-    built = tmp_path_factory.mktemp("awkward")
-    write_tables(built, awkward_tables())
-    return built
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def tables(request) -> str:
+    return request.param
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, folder) -> Iterator[dict[str, Future]]:
+def results(request, spark, folders, tables) -> Iterator[dict[str, Future]]:
     """The selected queries, run a few at a time: on small tables each is mostly planning, on one core."""
     selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
 
     def compute(name: str):
-        return QUERIES[name](spark, str(folder)).toArrow()
+        return QUERIES[name](spark, str(folders[tables])).toArrow()
 
     with ThreadPoolExecutor(4) as pool:
         yield {name: pool.submit(compute, name) for name in STATED if name in selected}
@@ -37,7 +31,14 @@ def results(request, spark, folder) -> Iterator[dict[str, Future]]:
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(folder, results, name):
-    expected = duck(folder).sql(expected_sql(QUERIES[name])).to_arrow_table()
-    assert expected.num_rows > 0
+def test_query_matches_its_statement(folders, tables, results, name):
+    expected = duck(folders[tables]).sql(expected_sql(QUERIES[name])).to_arrow_table()
+    assert expected.num_rows > 0 or tables == "empty"
     assert_same_rows(results[name].result(), expected)
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - set(STATED)))
+def test_a_query_without_a_statement_runs_on_empty_tables(spark, folders, name):
+    rows = QUERIES[name](spark, str(folders["empty"])).collect()
+    # These three report on time passing, whether or not anything was collected.
+    assert bool(rows) == (name in ("alert_log_replay", "backfill_gold_days", "stream_supervision"))

@@ -28,7 +28,20 @@ from playmeter.sources.tables import (
     TOPIC_MESSAGES,
     VIEWER_EVENTS,
 )
-from tests.support import Stopped, at, player, player_call, price_call, snapshot, title, values, viewer, viewer_call
+from tests.support import (
+    Stopped,
+    at,
+    frame,
+    message,
+    player,
+    player_call,
+    price_call,
+    snapshot,
+    title,
+    values,
+    viewer,
+    viewer_call,
+)
 
 
 @pytest.fixture
@@ -169,3 +182,17 @@ def test_a_repair_adds_and_corrects_and_then_finds_only_matches(lake_of):
     assert values(lake.read(VIEWER_EVENTS), "viewer_count", "stream_count") == [(3, 2)]
     assert values(lake.read(PRICE_SNAPSHOTS), "price_final", "discount_percent") == [(Decimal(5), 50)]
     assert repair_silver(lake, AS_OF).counts == {"rows": 4, "missing": 0, "differs": 0}
+
+
+def test_the_archive_alone_is_enough_for_a_repair(spark, polled):
+    archive_polls(polled, AS_OF)
+    polled.table(API_CALLS).replace(frame(spark, API_CALLS, []))
+    assert repair_silver(polled, AS_OF, table=RAW_ARCHIVE).counts == {"rows": 4, "missing": 4, "differs": 0}
+    assert values(polled.read(VIEWER_EVENTS), "viewer_count") == [0, 7]
+
+
+def test_an_instant_outside_the_calendar_is_a_bad_message(spark):
+    instants = ["0001-01-01T00:00:00Z", "0001-01-01T00:00:00+01:00", "9999-12-31T23:59:59-01:00"]
+    sent = [{"steam_appid": 1, "player_count": count, "collected_at": text} for count, text in enumerate(instants)]
+    messages = frame(spark, TOPIC_MESSAGES, [message("player_count", "31 00:00", value) for value in sent])
+    assert values(decode(messages), "player_count", "reason") == [(0, None), (1, "bad_type"), (2, "bad_type")]

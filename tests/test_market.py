@@ -14,7 +14,7 @@ from playmeter.plans.market.estimates import TITLE_SKETCHES, daily_title_sketche
 from playmeter.plans.market.forecast import forecast_day, forecast_players
 from playmeter.plans.market.rhythms import RHYTHM_CENTRES, SHARES, assign_clusters, cluster_rhythms, rhythm_profiles
 from playmeter.sources.lake import Lake
-from playmeter.sources.tables import PLAYER_EVENTS, VIEWER_EVENTS
+from playmeter.sources.tables import PLAYER_EVENTS, READING_KEY, VIEWER_EVENTS
 from tests.support import call, duck, frame, player, records, values
 
 FIRST_PREDICTED = date(2025, 3, 25)
@@ -24,12 +24,12 @@ def near(estimate: int, truth: int) -> bool:
     return abs(estimate - truth) <= max(2, 0.05 * truth)
 
 
-def test_latency_quantiles_lie_within_half_a_percent_of_their_rank(spark, data_root):
-    folder, latencies = str(data_root / "sf0.01"), defaultdict(list)
+def test_latency_quantiles_lie_within_half_a_percent_of_their_rank(spark, folder):
+    latencies = defaultdict(list)
     for feed, spec in (("players", PLAYER_EVENTS), ("viewers", VIEWER_EVENTS)):
-        for collected, ingested in values(Lake(spark, folder).read(spec), "collected_at", "ingested_at"):
+        for collected, ingested in values(Lake(spark, str(folder)).read(spec), "collected_at", "ingested_at"):
             latencies[feed, collected.date()].append((ingested - collected).total_seconds())
-    rows = records(queries.approx_latency_percentiles(spark, folder))
+    rows = records(queries.approx_latency_percentiles(spark, str(folder)))
     assert len(rows) == len(latencies)
     for row in rows:
         exact = sorted(latencies[row["feed"], row["day"]])
@@ -39,8 +39,7 @@ def test_latency_quantiles_lie_within_half_a_percent_of_their_rank(spark, data_r
             assert exact[max(low, 1) - 1] <= row[column] <= exact[high - 1]
 
 
-def test_titles_seen_are_near_the_exact_counts(spark, data_root):
-    folder = data_root / "sf0.01"
+def test_titles_seen_are_near_the_exact_counts(spark, folder):
     seen = duck(folder).sql("SELECT timezone('UTC', collected_at)::DATE, steam_appid FROM player_events").fetchall()
     rows = records(queries.approx_titles_seen(spark, str(folder)))
     assert sum(row["events"] for row in rows) == len(seen)
@@ -68,8 +67,7 @@ def test_sketching_one_more_day_keeps_the_stored_ones(spark, lake_of):
     assert lake.read(TITLE_SKETCHES).count() == 2
 
 
-def test_broadcasters_are_near_the_exact_counts(spark, data_root):
-    folder = data_root / "sf0.01"
+def test_broadcasters_are_near_the_exact_counts(spark, folder):
     exact = duck(folder).sql(
         """SELECT identifier, count(channel), count(DISTINCT channel)
         FROM (SELECT identifier, unnest(try_cast(payload AS JSON) ->> '$.data[*].user_id') AS channel
@@ -130,6 +128,17 @@ def test_a_day_yet_to_come_is_predicted_as_its_backtest_would(spark, sample_lake
     assert backtest and {appid: outlook[appid] for appid in backtest} == pytest.approx(backtest, rel=1e-9)
 
 
+def test_predictions_for_odd_readings_are_finite_and_cover_every_title_played_on_the_eve(spark, folders):
+    folder = str(folders["awkward"])
+    played = {(appid, seen.date()) for appid, seen in values(Lake(spark, folder).read(PLAYER_EVENTS), *READING_KEY)}
+    morrows = {(appid, day + DAY) for appid, day in played if day + DAY >= FIRST_PREDICTED}
+    backtest = values(queries.next_day_player_forecast(spark, folder), "steam_appid", "day", "predicted")
+    outlook = values(queries.player_outlook(spark, folder), "steam_appid", "day", "predicted")
+    assert [row[:2] for row in backtest] == sorted(morrows & played)
+    assert [row[:2] for row in outlook] == sorted(morrow for morrow in morrows if morrow[1] == date(2025, 4, 1))
+    assert all(0 <= row[2] < math.inf for row in backtest + outlook)
+
+
 def test_without_a_past_the_forecast_expects_no_change(lake_of):
     lake = lake_of(player_events=[player(1, "25 00:00", 8), player(1, "26 00:00", -3), player(1, "27 00:00", 5)])
     assert values(forecast_players(lake, FIRST_PREDICTED).rows, "predicted") == pytest.approx([0, 8])

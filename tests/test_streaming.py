@@ -200,8 +200,8 @@ def test_bounded_dedup_forgets_old_keys_and_reports_what_it_drops(spark, lake_of
     assert spark.read.format("statestore").load(f"{lake.root}/positions/distinct_readings/0").count() == 2
 
 
-def test_bounded_dedup_keeps_every_timely_reading_of_the_sample_once(spark, data_root):
-    folder = str(data_root / "sf0.01")
+def test_bounded_dedup_keeps_every_timely_reading_once(spark, folder):
+    folder = str(folder)
     sent = decode(Lake(spark, folder).read(TOPIC_MESSAGES)).where("topic = 'player_count' AND reason IS NULL")
     counting = values(
         sent.where("collected_at <= published_at"), "steam_appid", "collected_at", "player_count", "published_at"

@@ -23,7 +23,15 @@ from playmeter.plans.warehouse.rebuild import rebuild_layers
 from playmeter.settings import AS_OF
 from playmeter.sources.journal import own_runs
 from playmeter.sources.lake import Lake
-from playmeter.sources.tables import DIM_GAMES, DIM_STORES, FACT_POPULARITY, FACT_PRICES, PLAYER_EVENTS
+from playmeter.sources.tables import (
+    DIM_GAMES,
+    DIM_STORES,
+    FACT_POPULARITY,
+    FACT_PRICES,
+    PLAYER_EVENTS,
+    PRICE_SNAPSHOTS,
+    VIEWER_EVENTS,
+)
 from tests.support import (
     Stopped,
     assert_same_rows,
@@ -145,6 +153,17 @@ def test_a_second_merge_inserts_and_changes_nothing(sample_lake, load):
     assert star(sample_lake) == first
 
 
+def test_an_incremental_merge_takes_only_the_days_that_have_new_rows(spark, lake):
+    late = {"ingested_at": at("31 12:00")}
+    lake.table(VIEWER_EVENTS).append(frame(spark, VIEWER_EVENTS, [viewer(1, "29 12:00", 3, **late)]))
+    lake.table(PRICE_SNAPSHOTS).append(frame(spark, PRICE_SNAPSHOTS, [snapshot(1, "20 02:30", "6.00", **late)]))
+    load_popularity(lake, since=at("31 00:00"))
+    load_prices(lake, since=at("31 00:00"))
+    assert values(lake.read(FACT_POPULARITY), "avg_player_count", "avg_viewer_count") == [(7, 3), (99, None)]
+    assert values(lake.read(FACT_PRICES), "price") == [6, 9]
+    assert load_popularity(lake, since=AS_OF).counts["rows"] == 0 and lake.read(FACT_POPULARITY).count() == 2
+
+
 @pytest.mark.parametrize(("keep_audience", "audience"), [(False, None), (True, 9)])
 def test_absent_audience_is_null_or_left_alone_but_never_zero(lake, keep_audience, audience):
     promote_players(lake, keep_audience)
@@ -159,8 +178,7 @@ def test_an_unreadable_staged_audience_is_not_taken_for_an_absent_one(lake):
         promote_players(lake)
 
 
-def test_backfill_journals_each_day_of_the_month(spark, data_root):
-    folder = data_root / "sf0.001"
+def test_backfill_journals_each_day_of_the_month(spark, folder):
     entries = queries.backfill_gold_days(spark, str(folder))
     expected = duck(folder).sql(
         """SELECT day, if(count(event_id) > 0, 'success', 'failed') AS status, count(event_id) AS records_in,
