@@ -81,6 +81,7 @@ OPTIONS = {
     "strict": {"action": "store_true", "help": "stop at a bad message instead of quarantining it"},
     "force": {"action": "store_true", "help": "promote even if the control day has no player events"},
     "redo": {"action": "store_true", "help": "also look up the titles that already have a category"},
+    "whole": {"action": "store_true", "help": "rewrite the whole table"},
     "keep_audience": {"action": "store_true", "help": "leave the stored audience figures as they are"},
     "statement": {"metavar": "SQL", "help": "a statement in Spark SQL"},
     "jdbc_url": {"metavar": "URL", "help": "the database to read"},

@@ -18,16 +18,20 @@ def import_table(lake: Lake, table: TableSpec, jdbc_url: str, jdbc_source: str |
     return Outcome(written.read(), written.metrics)
 
 
-def compact_table(lake: Lake, table: TableSpec) -> Outcome:
-    """Rewrite what many small appends have scattered: the days held by several writes, or a whole undated table."""
+def compact_table(lake: Lake, table: TableSpec, whole: bool = False) -> Outcome:
+    """Rewrite what many small appends have scattered: the days held by several writes, or an undated table.
+
+    With ``whole`` everything is rewritten, which also gives an imported table its folders by day.
+    """
     stored = lake.table(table)
     segments = stored.version.segments
     writes_per_day = Counter(day for segment in segments for day in segment.days or ())
     scattered = [date.fromisoformat(day) for day, writes in writes_per_day.items() if writes > 1]
     rewritten = 0
-    if scattered or (not table.dated_by and len(segments) > 1):
-        days = scattered or None
-        rewritten = stored.replace(stored.read(days), days).metrics["rows"]
+    if whole or (not table.dated_by and len(segments) > 1):
+        rewritten = stored.replace(stored.read()).metrics["rows"]
+    elif scattered:
+        rewritten = stored.replace(stored.read(scattered), scattered).metrics["rows"]
     return Outcome(stored.read(), {"rows_rewritten": rewritten})
 
 

@@ -116,6 +116,12 @@ def test_compaction_rewrites_only_scattered_days_and_removes_nothing(spark, lake
     assert not any(folder in path for folder in unused for path in lake.read(PLAYER_EVENTS).inputFiles())
 
 
+def test_compacting_a_whole_imported_table_lays_it_out_by_day(lake):
+    assert compact_table(lake, PLAYER_EVENTS, whole=True).counts == {"rows_rewritten": 3}
+    [path] = lake.read(PLAYER_EVENTS, [SECOND_DAY]).inputFiles()
+    assert "utc_day=2025-03-02" in path and counts(lake) == [1, 2, 3]
+
+
 @pytest.fixture
 def own_session(spark):
     """A session whose ``spark.checkpoint.dir`` a test may change without affecting the others."""
