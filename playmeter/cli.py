@@ -75,7 +75,8 @@ OPTIONS = {
     "messages_inbox": _folder("where files shaped like topic_messages arrive"),
     "players_inbox": _folder("where files shaped like player_events arrive"),
     "viewers_inbox": _folder("where files shaped like viewer_events arrive"),
-    "runs_inbox": _folder("where files shaped like job_runs arrive"),
+    "runs_inbox": _folder("where files shaped like job_runs arrive (default: follow the journal)"),
+    "forward_dir": _folder("also put new readings into the inboxes DIR/player_events and DIR/viewer_events"),
     "broker": {"metavar": "HOST:PORT,...", "help": "Kafka servers (default: topic folders in the lake)"},
     "rewind": {"metavar": "TOPIC", "help": "read this topic again from its start"},
     "strict": {"action": "store_true", "help": "stop at a bad message instead of quarantining it"},
@@ -88,6 +89,9 @@ OPTIONS = {
     "jdbc_source": {"metavar": "TABLE", "help": "the table or aliased subquery to read there"},
 }
 
+# The options that make a job write outside the lake.
+_WRITTEN_ELSEWHERE = {"broker", "forward_dir", "model_dir", "target_dir"}
+
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
@@ -150,7 +154,7 @@ def _run_job(spark: SparkSession, given: argparse.Namespace, options: dict) -> O
     lake = Lake(spark, given.lake)
     if given.into or given.dry_run:
         lake = lake.branch(given.into)
-    if given.dry_run and (outside := sorted({"broker", "target_dir", "model_dir"} & options.keys())):
+    if given.dry_run and (outside := sorted(_WRITTEN_ELSEWHERE & options.keys())):
         raise JobError(f"a dry run cannot keep writes away from {', '.join(outside)}")
     if "broker" in options:
         options["broker"] = KafkaBroker(spark, options["broker"], vars(given).get("starting_offsets") or "earliest")

@@ -55,7 +55,13 @@ def check_ingestion(lake: Lake, as_of: datetime) -> Outcome:
     return as_gate(exit_gate(players, viewers, all_runs(lake), as_of), failed="NOT passed")
 
 
-def run_ingestion(lake: Lake, as_of: datetime, since: datetime | None = None, broker: Broker | None = None) -> Outcome:
+def run_ingestion(
+    lake: Lake,
+    as_of: datetime,
+    since: datetime | None = None,
+    broker: Broker | None = None,
+    forward_dir: str | None = None,
+) -> Outcome:
     """Archive and publish both feeds, drain both topics into the event tables, and check the result.
 
     A failure of the optional audience feed is journaled and does not hold back the players.
@@ -76,7 +82,7 @@ def run_ingestion(lake: Lake, as_of: datetime, since: datetime | None = None, br
 
     produced = in_parallel(lake.spark, *(partial(produce, feed) for feed in FEEDS))
     with journaled(lake, CONSUMER) as run:
-        consumer = Consumer(lake, run, as_of)
+        consumer = Consumer(lake, run, as_of, forward_dir=forward_dir)
         in_parallel(lake.spark, *(partial(drain, feed) for feed in FEEDS))
     landed = stacked(
         _landed(lake, feed, {**counts, "inserted": consumer.inserted[feed.topic.name]}, as_of)

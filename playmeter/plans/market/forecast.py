@@ -70,7 +70,7 @@ def forecast_players(lake: Lake, first_day: date, model_dir: str | None = None)
     change. ``model_dir`` must not exist yet; by default it is a new folder under ``models``.
     """
     cases = _examples_of(lake).where("actual IS NOT NULL")
-    model = _saved_model(lake, cases.where(F.col("day") < first_day), model_dir)
+    model = _saved_model(lake, cases, first_day, model_dir)
     written = lake.table(FORECASTS).replace(
         predict(model, cases.where(F.col("day") >= first_day)),
         model_error=_error("predicted"),
@@ -83,7 +83,7 @@ def forecast_players(lake: Lake, first_day: date, model_dir: str | None = None)
 def forecast_day(lake: Lake, day: date, model_dir: str | None = None) -> Outcome:
     """Predict a day that has yet to come for every title played on its eve, learning from all days before."""
     cases = _examples_of(lake)
-    model = _saved_model(lake, cases.where(F.isnotnull("actual") & (F.col("day") < day)), model_dir)
+    model = _saved_model(lake, cases, day, model_dir)
     written = lake.table(OUTLOOK).replace(predict(model, cases.where(F.col("day") == day)).drop("actual"), [day])
     return Outcome(written.read(), written.metrics)
 
@@ -92,8 +92,9 @@ def _examples_of(lake: Lake) -> DataFrame:
     return materialised(examples(lake.read(PLAYER_EVENTS), lake.table(VIEWER_EVENTS).read()))
 
 
-def _saved_model(lake: Lake, past: DataFrame, model_dir: str | None) -> LinearRegressionModel | None:
+def _saved_model(lake: Lake, cases: DataFrame, before: date, model_dir: str | None) -> LinearRegressionModel | None:
     """Train, save and reload a model; ``None`` if the past shows no change to learn from."""
+    past = cases.where(F.isnotnull("actual") & (F.col("day") < before))
     if past.where("change != 0").isEmpty():
         return None
     folder = model_dir or f"{lake.root}/models/player_forecast/{uuid.uuid4().hex}"

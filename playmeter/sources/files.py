@@ -43,9 +43,9 @@ class Folder:
         if temporary:
             self._system.deleteOnExit(self._location)
 
-    def move(self, name: str, destination: "Folder") -> None:
+    def move(self, name: str, destination: "Folder", new_name: str | None = None) -> None:
         """Move an entry into another folder of the same file system."""
-        if not self._system.rename(self._child(name), destination._child(name)):
+        if not self._system.rename(self._child(name), destination._child(new_name or name)):
             raise OSError(f"could not move {self.path}/{name} into {destination.path}")
 
     def read_text(self, name: str) -> str:

@@ -103,6 +103,13 @@ def recent_entries(lake: Lake, since: datetime) -> DataFrame:
     return entries.where(F.col("started_at") > moment(since))
 
 
+def follow_journal(lake: Lake) -> DataFrame:
+    """This lake's entries as a stream. A run comes once as 'started' and once more when it has ended."""
+    folder = Folder(lake.spark, f"{lake.root}/journal")
+    folder.make()
+    return lake.spark.readStream.json(folder.path, _ENTRY, recursiveFileLookup=True)
+
+
 def fold_journal(lake: Lake, before: date) -> int:
     """Merge the entries written before a day into ``job_runs``, so that readers need not open them again.
 

@@ -15,20 +15,23 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmeter.functions.instants import MINUTE
 from playmeter.outcome import JobError
 from playmeter.plans.ingestion.readings import as_silver_rows
 from playmeter.session import cached, in_parallel
-from playmeter.sources.journal import Run
+from playmeter.sources.journal import Run, journaled
 from playmeter.sources.lake import Batch, Lake
 from playmeter.sources.messages import ARRIVAL_ORDER, TOPICS, Topic, decode, on_topic
 from playmeter.sources.sinks import Stretch, not_yet_stored, stretches_in
 from playmeter.sources.tables import GAME_MAPPING, TOPIC_MESSAGES, TableSpec
+from playmeter.streaming.inbox import deliver
 from playmeter.streaming.runner import RunningStream
 
 log = logging.getLogger(__name__)
 
 OTHER_TOPICS = "other"
 REPORTS_KEPT = 10_000
+SIGN_OF_LIFE_EVERY = 5 * MINUTE
 
 QUARANTINE = TableSpec(
     "quarantined_messages", f"{TOPIC_MESSAGES.columns}, reason string", TOPIC_MESSAGES.key, dated_by="published_at"
@@ -61,7 +64,9 @@ class Consumer:
 
     Bad messages go to quarantine, or with ``strict`` stop the stream. Messages about titles outside
     the mapping are bad unless ``mapped_only`` is off. Rows are stamped with ``as_of`` if it is
-    given, else with the time of their batch. ``received`` and ``inserted`` are totals per topic.
+    given, else with the time of their batch. With a ``forward_dir``, each new reading is also put, once,
+    into the subfolder named after its table, for other streams to follow. ``received`` and ``inserted``
+    are totals per topic.
     """
 
     lake: Lake
@@ -69,9 +74,11 @@ class Consumer:
     as_of: datetime | None = None
     strict: bool = False
     mapped_only: bool = True
+    forward_dir: str | None = None
     reports: deque[BatchReport] = field(default_factory=lambda: deque(maxlen=REPORTS_KEPT))
     received: Counter[str] = field(default_factory=Counter)
     inserted: Counter[str] = field(default_factory=Counter)
+    _last_journaled: datetime = field(default_factory=lambda: datetime.now(UTC), repr=False)
     _reporting: threading.Lock = field(default_factory=threading.Lock, repr=False)
 
     def start(self, messages: DataFrame, position: str, every: timedelta | None = None) -> RunningStream:
@@ -92,7 +99,7 @@ class Consumer:
             if self.strict and stock.reasons:
                 raise BadMessages(", ".join(f"{count} {reason}" for reason, count in sorted(stock.reasons.items())))
             writes = {
-                topic.name: partial(self._insert, decoded, topic, stock.collected[topic.name])
+                topic.name: partial(self._insert, decoded, topic, stock.collected[topic.name], batch)
                 for topic in TOPICS
                 if topic.name in stock.collected
             }
@@ -101,18 +108,31 @@ class Consumer:
             inserted = dict(zip(writes, in_parallel(self.lake.spark, *writes.values()), strict=True))
         for topic, received in sorted(stock.received.items()):
             self._report(BatchReport(batch, topic, received, stock.rejected[topic], inserted.get(topic, 0)))
+        self._show_life()
 
-    def _insert(self, decoded: DataFrame, topic: Topic, stretches: list[Stretch]) -> int:
+    def _insert(self, decoded: DataFrame, topic: Topic, stretches: list[Stretch], batch: Batch) -> int:
         table = self.lake.table(topic.events)
         good = decoded.where(on_topic(topic) & F.isnull("reason")).select(*topic.required, *ARRIVAL_ORDER)
         fresh = not_yet_stored(table, good, ARRIVAL_ORDER, stretches)
-        return table.append(as_silver_rows(fresh, topic.events, self.as_of or datetime.now(UTC))).metrics["rows"]
+        events = as_silver_rows(fresh, topic.events, self.as_of or datetime.now(UTC))
+        if self.forward_dir:
+            # This comes first: once the rows are stored, a repeat of the batch no longer finds them new.
+            delivery = f"{batch.stream.replace('/', '-')}-{batch.number}"
+            deliver(events, f"{self.forward_dir}/{topic.events.name}", delivery)
+        return table.append(events).metrics["rows"]
 
     def _quarantine(self, decoded: DataFrame, stretches: list[Stretch]) -> int:
         table = self.lake.table(QUARANTINE)
         bad = decoded.where("reason IS NOT NULL").select(*QUARANTINE.schema.names)
         return table.append(not_yet_stored(table, bad, ["reason"], stretches)).metrics["rows"]
 
+    def _show_life(self) -> None:
+        """Journal an empty run now and then. Supervision counts starts, so one endless run would look silent."""
+        now = datetime.now(UTC)
+        if now - self._last_journaled >= SIGN_OF_LIFE_EVERY:
+            with journaled(self.lake, self.run_entry.component, subject="sign of life"):
+                self._last_journaled = now
+
     def _report(self, report: BatchReport) -> None:
         log.info("%s, absorbed=%d", report, report.absorbed)
         with self._reporting:

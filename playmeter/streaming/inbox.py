@@ -1,6 +1,7 @@
 """Folders of Parquet files as streams, and stored history played through them."""
 
 import math
+import uuid
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -30,10 +31,22 @@ MIN_INSTALMENTS = 2
 
 def follow(spark: SparkSession, folder: str, spec: TableSpec, batch_bytes: int | None = BYTES_PER_BATCH) -> DataFrame:
     """The files that appear in or below a folder, oldest first, as a stream with the columns of ``spec``."""
+    Folder(spark, folder).make()
     limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
     return spark.readStream.schema(spec.schema).options(**limit).parquet(folder, recursiveFileLookup=True)
 
 
+def deliver(rows: DataFrame, folder: str, name: str) -> None:
+    """Let rows appear in a followed folder, all at once, unless a delivery of that name is already there."""
+    spark = rows.sparkSession
+    if not Folder(spark, f"{folder}/{name}").exists():
+        # Readers skip folders whose name begins with an underscore.
+        drafts = Folder(spark, f"{folder}/_drafts")
+        draft = uuid.uuid4().hex
+        rows.write.parquet(f"{drafts.path}/{draft}")
+        drafts.move(draft, Folder(spark, folder), name)
+
+
 def replay(lake: Lake, specs: Sequence[TableSpec], drain: Callable, instalments: int | None = None) -> list:
     """Play whole tables through a streaming job in their order of arrival, to start it off from history.
 

@@ -1,17 +1,20 @@
 """The streaming jobs wired to their live inputs.
 
-Each follows a broker or an *inbox*, a folder in which Parquet files of a table's shape appear. It
+Each follows a broker, the journal or an *inbox*, a folder in which Parquet files of a table's shape
+appear. The consumer fills the inboxes of the two feeds if it is given a ``forward_dir``. A job
 drains what is there and returns, or with ``every`` keeps running at that interval.
 """
 
 from datetime import timedelta
 
+from pyspark.sql import DataFrame
+
 from playmeter.outcome import Outcome
 from playmeter.plans.ingestion.collectors import folder_broker
 from playmeter.plans.supervision.alerts import critical_rules
 from playmeter.sources.brokers import Broker
 from playmeter.sources.inline import inline_rows
-from playmeter.sources.journal import CONSUMER, journaled
+from playmeter.sources.journal import CONSUMER, follow_journal, journaled
 from playmeter.sources.lake import Lake
 from playmeter.sources.messages import TOPICS
 from playmeter.sources.tables import (
@@ -35,6 +38,7 @@ def consume_topics(
     messages_inbox: str | None = None,
     strict: bool = False,
     rewind: str | None = None,
+    forward_dir: str | None = None,
     every: timedelta | None = None,
 ) -> Outcome:
     """Store the messages of both topics in the event tables, effectively once. The rows report on each batch.
@@ -49,7 +53,7 @@ def consume_topics(
     if rewind:
         forget_position(lake, rewind)
     with journaled(lake, CONSUMER) as run:
-        consumer = Consumer(lake, run, strict=strict)
+        consumer = Consumer(lake, run, strict=strict, forward_dir=forward_dir)
         wait_for_all([consumer.start(messages, position, every) for position, messages in streams.items()])
     reports = [(r.batch.number, r.topic, r.received, r.rejected, r.inserted, r.absorbed) for r in consumer.reports]
     schema = "batch bigint, topic string, received bigint, rejected bigint, inserted bigint, absorbed bigint"
@@ -98,16 +102,20 @@ def follow_feed_pairs(lake: Lake, players_inbox: str, viewers_inbox: str, every:
     return Outcome(live_tables.feed_pairs(lake))
 
 
-def follow_failures(lake: Lake, runs_inbox: str, every: timedelta | None = None) -> Outcome:
+def follow_failures(lake: Lake, runs_inbox: str | None = None, every: timedelta | None = None) -> Outcome:
     """Keep one incident per spell of failures of a component."""
-    incidents.keep_failure_incidents(lake, follow(lake.spark, runs_inbox, JOB_RUNS), every)
+    incidents.keep_failure_incidents(lake, _runs(lake, runs_inbox), every)
     return Outcome(lake.table(incidents.FAILURE_INCIDENTS).read())
 
 
-def supervise_live(lake: Lake, players_inbox: str, runs_inbox: str, every: timedelta | None = None) -> Outcome:
+def supervise_live(
+    lake: Lake, players_inbox: str, runs_inbox: str | None = None, every: timedelta | None = None
+) -> Outcome:
     """Open, close and announce alerts from the live events and runs, also when they fall silent."""
-    supervision.watch(
-        lake, follow(lake.spark, players_inbox, PLAYER_EVENTS), follow(lake.spark, runs_inbox, JOB_RUNS), every
-    )
+    supervision.watch(lake, follow(lake.spark, players_inbox, PLAYER_EVENTS), _runs(lake, runs_inbox), every)
     alerts = lake.table(ALERTS).read()
     return Outcome(alerts.where("resolved_at IS NULL"), failures=critical_rules(alerts))
+
+
+def _runs(lake: Lake, runs_inbox: str | None) -> DataFrame:
+    return follow(lake.spark, runs_inbox, JOB_RUNS) if runs_inbox else follow_journal(lake)

@@ -7,6 +7,7 @@ The summaries are kept per minute, and rules are evaluated on full minutes, so a
 those of the batch cycle. The one exception is that latencies are kept to a hundredth of a second.
 """
 
+import logging
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime, timedelta
 from functools import cached_property
@@ -20,13 +21,15 @@ from playmeter.functions.instants import MINUTE, moment, next_slot, slot_start
 from playmeter.plans.supervision.alerts import apply_rules
 from playmeter.plans.supervision.gauges import RUNS_NEEDED_FOR, Signals
 from playmeter.plans.supervision.indicators import event_latency, is_recent
-from playmeter.plans.supervision.notices import Channel, notify
+from playmeter.plans.supervision.notices import Channel, Undelivered, notify
 from playmeter.session import in_parallel
 from playmeter.settings import RECENT
 from playmeter.sources.lake import Batch, Lake
 from playmeter.sources.tables import TableSpec
 from playmeter.streaming.runner import RunningStream, merging_into, wait_for_all
 
+log = logging.getLogger(__name__)
+
 LATENCY_STEP_MICROS = 10_000
 
 LAST_SEEN = TableSpec("watched_titles", "steam_appid bigint, collected_at timestamp", key=("steam_appid",))
@@ -122,16 +125,23 @@ def watch(
 
     ``clock`` yields the instants of the cycles, waiting as needed. It defaults to real time.
     """
+
+    def cycle(now: datetime) -> None:
+        try:
+            live_cycle(lake, now, channel)
+        except Undelivered as refusal:
+            log.warning("%s; they will be tried again in the next cycle", refusal)
+
     instants = iter(clock or _real_time(every))
     start = _full_minute(next(instants))
     catch_up(lake, players, runs, start)
-    live_cycle(lake, start, channel)
+    cycle(start)
     if not every:
         return
     streams = start_summaries(lake, players, runs, start, every)
     try:
         for now in instants:
-            live_cycle(lake, now, channel)
+            cycle(now)
             for stream in streams:
                 if not stream.query.isActive:
                     stream.wait()

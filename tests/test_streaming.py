@@ -11,7 +11,7 @@ from playmeter.plans.supervision.components import EXPECTED_WITHIN_HOURS
 from playmeter.plans.supervision.notices import OUTBOX
 from playmeter.plans.supervision.queries import supervision_cycle
 from playmeter.settings import AS_OF
-from playmeter.sources.journal import own_runs
+from playmeter.sources.journal import journaled, own_runs
 from playmeter.sources.lake import Lake, Table
 from playmeter.sources.messages import decode
 from playmeter.sources.tables import (
@@ -23,9 +23,10 @@ from playmeter.sources.tables import (
     TOPIC_MESSAGES,
     VIEWER_EVENTS,
 )
-from playmeter.streaming import archive, incidents, jobs, live_tables, queries, supervision
+from playmeter.streaming import archive, consumer, incidents, jobs, live_tables, queries, supervision
 from playmeter.streaming.consumer import QUARANTINE, BadMessages
 from playmeter.streaming.inbox import follow, replay
+from playmeter.streaming.runner import RunningStream
 from tests.support import (
     Stopped,
     assert_same_rows,
@@ -146,6 +147,52 @@ def test_a_strict_consumer_stops_at_a_bad_message_without_advancing(lake_of, tmp
     assert jobs.consume_topics(lake, messages_inbox=str(tmp_path)).counts == {"received": 2, "inserted": 1}
 
 
+@pytest.mark.parametrize("after_storing", [False, True])
+def test_the_consumer_forwards_each_new_reading_once_wherever_it_stops(
+    lake_of, tmp_path, crash_after_next_write, stop_before_publishing, after_storing
+):
+    lake, inbox, feeds = lake_of(game_mapping=[title(1)]), tmp_path / "messages", tmp_path / "feeds"
+    consume = partial(jobs.consume_topics, lake, messages_inbox=str(inbox), forward_dir=str(feeds))
+    drop_file(inbox, TOPIC_MESSAGES, [player_message(1, "31 10:00", 1)])
+    if after_storing:
+        crash_after_next_write()
+    else:
+        stop_before_publishing("player_events")
+    with pytest.raises(Stopped):
+        consume()
+    drop_file(inbox, TOPIC_MESSAGES, [player_message(1, "31 10:00", 7), player_message(1, "31 11:00", 2)])
+    consume()
+    consume(rewind="inbox")
+    days = jobs.follow_daily_popularity(lake, f"{feeds}/player_events", f"{feeds}/viewer_events").rows
+    assert values(days, "player_readings", "max_player_count") == [(2, 2)]
+
+
+def test_a_consumer_that_runs_on_leaves_signs_of_life(lake_of, tmp_path, monkeypatch):
+    monkeypatch.setattr(consumer, "SIGN_OF_LIFE_EVERY", timedelta(0))
+    lake = lake_of(game_mapping=[title(1)])
+    drop_file(tmp_path, TOPIC_MESSAGES, [player_message(1, "31 10:00", 1)])
+    jobs.consume_topics(lake, messages_inbox=str(tmp_path))
+    assert values(own_runs(lake), "subject", "records_written") == [(None, 1), ("sign of life", 0)]
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, lake_of, tmp_path):
+    lake, sizes = lake_of(), []
+    for day in ("01", "02", "03"):
+        drop_file(tmp_path, PLAYER_EVENTS, [player(1, f"{day} 12:00", 1)])
+    stream = follow(spark, str(tmp_path), PLAYER_EVENTS, batch_bytes=1)
+    RunningStream(lake, "sizes", stream, lambda rows, _: sizes.append(rows.count())).wait()
+    assert sizes == [1, 1, 1]
+
+
+def test_failures_are_followed_in_the_journal_by_default(lake_of):
+    lake = lake_of()
+    assert jobs.follow_failures(lake).rows.isEmpty()
+    with pytest.raises(Stopped), journaled(lake, "loader"):
+        raise Stopped("midway")
+    found = jobs.follow_failures(lake).rows
+    assert values(found, "failures", "first_error", "resolved_at") == [(1, "Stopped: midway", None)]
+
+
 def test_a_late_reading_can_become_the_previous_one_or_the_peak_but_not_the_latest(lake_of, tmp_path):
     lake = lake_of()
     drop_file(tmp_path, PLAYER_EVENTS, [player(1, "31 12:00", 0), player(1, "20 12:00", 9)])
@@ -245,3 +292,14 @@ def test_a_running_watch_opens_an_alert_in_silence_and_closes_it_when_data_retur
     assert log == [("fraicheur_frequentation", at("31 12:00"), at("31 12:15"))]
     assert values(lake.read(OUTBOX), "kind") == ["closing", "opening"]
     assert spark.streams.active == []
+
+
+def test_a_broken_channel_does_not_stop_the_watch(spark, lake_of, tmp_path):
+    def broken(_notice) -> bool:
+        raise ConnectionError
+
+    lake = lake_of()
+    streams = follow(spark, f"{tmp_path}/players", PLAYER_EVENTS), follow(spark, f"{tmp_path}/runs", JOB_RUNS)
+    supervision.watch(lake, *streams, channel=broken, clock=[AS_OF])
+    assert values(lake.read(ALERTS), "notified_at") == [None] * 5
+    assert values(own_runs(lake), "component", "status") == [("moteur_alertes", "success"), ("notificateur", "failed")]
