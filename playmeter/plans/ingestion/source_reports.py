@@ -10,6 +10,7 @@ from playmeter.functions.instants import moment, utc_day
 from playmeter.operators.lookup import join_salted
 from playmeter.settings import RECENT
 from playmeter.sources.answers import POLLED_SOURCES, payload_bytes, player_answers, with_verdict
+from playmeter.sources.files import materialised
 from playmeter.sources.tables import RAW_ARCHIVE
 
 MIN_REFUSALS = 3
@@ -46,10 +47,10 @@ def persistent_refusals(calls: DataFrame, min_refusals: int = MIN_REFUSALS) -> D
     """The identifiers whose player-count answers end in a streak of refusals.
 
     The final streak is whatever follows the last good answer, so two aggregations find it
-    without ordering any identifier's answers.
+    without ordering any identifier's answers. Those are stored first, so that each is parsed once.
     """
     polls = player_answers(calls).groupBy("identifier", "collected_at")
-    answers = polls.agg(F.min_by("refused", "call_id").alias("refused"))
+    answers = materialised(polls.agg(F.min_by("refused", "call_id").alias("refused")))
     answered_at = F.when(~F.col("refused"), F.col("collected_at"))
     last_good = answers.groupBy("identifier").agg(F.max(answered_at).alias("last_good_at"))
     return (

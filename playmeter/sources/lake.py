@@ -23,7 +23,7 @@ from playmeter.outcome import JobError
 from playmeter.sources.files import Folder, scratch_folder
 from playmeter.sources.inline import inline_rows
 from playmeter.sources.tables import TableSpec
-from playmeter.sources.versions import DAY_FOLDER, Segment, Version
+from playmeter.sources.versions import DAY_FOLDER, IMPORT_SUFFIX, Segment, Version
 
 log = logging.getLogger(__name__)
 
@@ -160,7 +160,7 @@ class Table:
     def _newest_version(self) -> Version:
         if newest := self._versions.last_name("[0-9]*.json"):
             return Version.from_json(self._versions.read_text(newest), self.lake.root)
-        imported = f"{self.lake.root}/{self.spec.name}.parquet"
+        imported = f"{self.lake.root}/{self.spec.name}{IMPORT_SUFFIX}"
         if Folder(self.lake.spark, imported).exists():
             return Version(segments=[Segment(imported)])
         if self.lake.parent:
@@ -169,14 +169,19 @@ class Table:
         return Version()
 
     def _read(self, segments: list[Segment], days: Collection[str] | None = None) -> DataFrame:
-        spark, schema = self.lake.spark, self.spec.schema
-        whole = [path for s in segments if not s.hidden_days for path in s.paths(days)]
-        partly_replaced = [
-            _scan(spark, schema, s.paths()).where(~among_days(self.spec.day, map(date.fromisoformat, s.hidden_days)))
-            for s in segments
-            if s.hidden_days
-        ]
-        return reduce(DataFrame.union, partly_replaced, _scan(spark, schema, whole))
+        parts = [self._read_imported(segment) for segment in segments if segment.is_imported]
+        written = [path for segment in segments if not segment.is_imported for path in segment.paths(days)]
+        if written or not parts:
+            parts.append(_scan(self.lake.spark, self.spec.schema, written))
+        return reduce(DataFrame.union, parts)
+
+    def _read_imported(self, segment: Segment) -> DataFrame:
+        schema = self.spec.schema
+        # Columns by which the import is partitioned would otherwise come last.
+        rows = _scan(self.lake.spark, schema, segment.paths()).to(schema)
+        if segment.hidden_days:
+            return rows.where(~among_days(self.spec.day, map(date.fromisoformat, segment.hidden_days)))
+        return rows
 
     def _on_days(self, days: list[date]) -> Column:
         """The filter for sorted ``days``, with a plain range that reaches the Parquet statistics."""

@@ -10,6 +10,7 @@ from collections.abc import Collection
 from dataclasses import asdict, dataclass, field, replace
 
 DAY_FOLDER = "utc_day"
+IMPORT_SUFFIX = ".parquet"
 
 
 @dataclass(frozen=True)
@@ -24,6 +25,11 @@ class Segment:
     days: list[str] | None = None
     hidden_days: list[str] = field(default_factory=list)
 
+    @property
+    def is_imported(self) -> bool:
+        """Whether the files were written by someone else, and so may be laid out in any way."""
+        return self.path.endswith(IMPORT_SUFFIX)
+
     def paths(self, days: Collection[str] | None = None) -> list[str]:
         """The paths that may hold rows of the given days, or of any day."""
         if self.days is None:

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from playmeter.session import build_session
 from playmeter.sources.lake import Lake, Table
 from tests.awkward import awkward_tables
 from tests.support import SPECS, Stopped, write_tables
@@ -15,17 +16,17 @@ from tests.support import SPECS, Stopped, write_tables
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        # Far from UTC and not a whole number of hours, to expose any reliance on the session's zone.
-        .config("spark.sql.session.timeZone", "America/St_Johns")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.ui.retainedExecutions", "10")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.driver.memory", "4g")
-        .getOrCreate()
+    session = build_session(
+        {
+            "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
+            "spark.sql.shuffle.partitions": "8",
+            # Far from UTC and not a whole number of hours, to expose any reliance on the session's zone.
+            "spark.sql.session.timeZone": "America/St_Johns",
+            "spark.ui.showConsoleProgress": "false",
+            "spark.sql.ui.retainedExecutions": "10",
+            "spark.sql.ui.explainMode": "simple",
+        }
     )
     session.sparkContext.setLogLevel("OFF")
     yield session

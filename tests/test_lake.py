@@ -45,6 +45,16 @@ def test_replacing_a_day_leaves_the_others_whether_imported_or_written(spark, la
     assert counts(lake) == [1, 3, 40]
 
 
+def test_an_import_may_be_partitioned_in_a_way_of_its_own(spark, tmp_path):
+    imported = readings(spark, ("01 00:00", 1), ("02 00:00", 2))
+    imported.write.partitionBy("steam_appid").parquet(f"{tmp_path}/player_events.parquet")
+    table = Lake(spark, str(tmp_path)).table(PLAYER_EVENTS)
+    table.append(readings(spark, ("03 00:00", 3)))
+    assert values(table.read(), "steam_appid", "player_count") == [(1, 1), (1, 2), (1, 3)]
+    table.replace(readings(spark), [SECOND_DAY])
+    assert values(table.read(), "steam_appid", "player_count") == [(1, 1), (1, 3)]
+
+
 def test_a_reader_keeps_its_version_and_an_emptied_table_still_exists(spark, lake):
     before = lake.read(PLAYER_EVENTS)
     lake.table(PLAYER_EVENTS).replace(readings(spark))
