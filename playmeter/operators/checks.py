@@ -46,7 +46,7 @@ class Check:
 
     @property
     def is_row_level(self) -> bool:
-        """Whether a row can be judged by itself."""
+        """Whether each row passes or fails by itself."""
         return not (self.repeats or self.parent)
 
     def concerned(self) -> Column:

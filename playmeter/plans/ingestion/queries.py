@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmeter.plans.ingestion import archive, collectors, cycle, deliveries, repair, source_reports
 from playmeter.settings import AS_OF, RECENT
+from playmeter.sources.journal import all_runs
 from playmeter.sources.lake import Lake
 from playmeter.sources.messages import read_back
 from playmeter.sources.tables import API_CALLS, GAME_MAPPING, PLAYER_EVENTS, TOPIC_MESSAGES, VIEWER_EVENTS
@@ -62,7 +63,8 @@ def ingestion_cycle(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
 
 def ingestion_exit_gate(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Whether the last ingestion wrote fresh rows and left its traces in the journal."""
-    return cycle.check_ingestion(Lake(spark, data_dir), as_of).rows
+    lake = Lake(spark, data_dir)
+    return cycle.exit_gate(lake.table(PLAYER_EVENTS).read(), lake.table(VIEWER_EVENTS).read(), all_runs(lake), as_of)
 
 
 def rebuild_silver_from_archive(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

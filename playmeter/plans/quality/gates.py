@@ -1,5 +1,7 @@
 """The checks as jobs of their own, which fail naming every rule that is broken."""
 
+from pyspark.sql import DataFrame
+
 from playmeter.operators.checks import as_gate, run_checks
 from playmeter.outcome import Outcome
 from playmeter.plans.quality.gold import contract_report, integrity_report
@@ -9,17 +11,31 @@ from playmeter.sources.lake import Lake
 from playmeter.sources.tables import DIM_GAMES, FACT_POPULARITY, FACT_PRICES
 
 
+def integrity_of(lake: Lake) -> DataFrame:
+    """The integrity report of a lake's warehouse."""
+    return integrity_report(lake.read(DIM_GAMES), lake.read(FACT_POPULARITY), lake.read(FACT_PRICES))
+
+
+def contracts_of(lake: Lake) -> DataFrame:
+    """The report on the data contracts of a lake's warehouse."""
+    return contract_report(lake.read(DIM_GAMES), read_stores(lake), lake.read(FACT_POPULARITY), lake.read(FACT_PRICES))
+
+
+def constraints_of(lake: Lake) -> DataFrame:
+    """The report on a lake's cleaned layer. A table that has not been written yet breaks nothing."""
+    return run_checks({spec.name: lake.table(spec).read() for spec in SILVER_TABLES}, SILVER_CHECKS)
+
+
 def check_integrity(lake: Lake) -> Outcome:
     """Run the integrity checks of the warehouse."""
-    return as_gate(integrity_report(lake.read(DIM_GAMES), lake.read(FACT_POPULARITY), lake.read(FACT_PRICES)))
+    return as_gate(integrity_of(lake))
 
 
 def check_contracts(lake: Lake) -> Outcome:
     """Evaluate the data contracts of the star schema and its dashboard view."""
-    popularity, prices = lake.read(FACT_POPULARITY), lake.read(FACT_PRICES)
-    return as_gate(contract_report(lake.read(DIM_GAMES), read_stores(lake), popularity, prices))
+    return as_gate(contracts_of(lake))
 
 
 def check_silver(lake: Lake) -> Outcome:
     """Check the constraints of the cleaned layer, the run table and the alert log."""
-    return as_gate(run_checks({spec.name: lake.table(spec).read() for spec in SILVER_TABLES}, SILVER_CHECKS))
+    return as_gate(constraints_of(lake))

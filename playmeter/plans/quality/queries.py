@@ -16,7 +16,7 @@ _RULE_COLUMNS = ("table_name", "rule", "column_name", "violations", "status")
 
 def gold_integrity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse's row counts and its eight integrity checks."""
-    return gates.check_integrity(Lake(spark, data_dir)).rows
+    return gates.integrity_of(Lake(spark, data_dir))
 
 
 def promotion_quality_checks(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -29,12 +29,12 @@ def promotion_quality_checks(spark: SparkSession, data_dir: str, as_of: datetime
 
 def gold_data_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of each declared contract on the star schema and its dashboard view."""
-    return gates.check_contracts(Lake(spark, data_dir)).rows.select(*_RULE_COLUMNS)
+    return gates.contracts_of(Lake(spark, data_dir)).select(*_RULE_COLUMNS)
 
 
 def silver_constraint_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of each key, parent, range and value constraint of the cleaned layer and its logs."""
-    return gates.check_silver(Lake(spark, data_dir)).rows.select(*_RULE_COLUMNS)
+    return gates.constraints_of(Lake(spark, data_dir)).select(*_RULE_COLUMNS)
 
 
 def gold_violating_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The single figures that alert rules and the status banner are judged on."""
+"""The single figures that alert rules and the status banner rest on."""
 
 from collections.abc import Callable
 from dataclasses import dataclass

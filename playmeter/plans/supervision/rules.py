@@ -14,6 +14,7 @@ from playmeter.operators.keys import stacked
 from playmeter.plans.supervision.gauges import Gauge, Signals
 from playmeter.sources.inline import inline_rows
 
+# Severities and states, as the alert log and the dashboard spell them.
 CRITICAL = "critique"
 WARNING = "avertissement"
 NOMINAL = "nominal"
@@ -50,6 +51,7 @@ class Rule:
         return values.withColumns({"rule": F.lit(self.name), "value": value.cast(VALUE_TYPE), "fired": fired})
 
 
+# The six rules, under the names that the alert log uses.
 FRESHNESS = Rule(
     "fraicheur_frequentation",
     CRITICAL,
@@ -115,6 +117,7 @@ class StatusLevel:
         )
 
 
+# The banner's rows, with the labels and units that the dashboard shows.
 COMPLETENESS_LEVEL = StatusLevel("completude", "pourcent", Signals.completeness, Limit(lt, 100), Limit(lt, 80))
 STATUS_LEVELS = (
     StatusLevel("fraicheur", "minutes", Signals.data_age, Limit(gt, 45), Limit(gt, 90)),

@@ -1,10 +1,12 @@
 """What analysts and dashboards read from the star schema."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from playmeter.functions.columns import ColumnOrName
 from playmeter.operators.keys import first_per_key, stacked
-from playmeter.operators.lookup import splittable
 from playmeter.plans.warehouse.dimensions import current_games
 
 VIEW_NAME = "popularity_dashboard"
@@ -33,20 +35,22 @@ def publish_popularity_view(games: DataFrame, facts: DataFrame, name: str = VIEW
 def short_lists(games: DataFrame, facts: DataFrame) -> DataFrame:
     """The leading rows of the popularity view for each of the ``SHORT_LISTS``.
 
-    Only the leading facts can give leading rows, so the dimension is joined to those few.
+    Only a game's own leading facts and names can reach a list. Every task drops the others before
+    the shuffle, so a game moves a few rows per task however often it is repeated.
     """
-    known = facts.join(splittable(games.select("game_id").distinct()), "game_id", "left_semi")
     names = games.select("game_id", "unified_name")
     lists = []
     for list_name, (length, descending) in SHORT_LISTS.items():
-        order = [*map(F.desc_nulls_last, descending), "game_id"]
-        leaders = known.orderBy(*order).limit(length).join(names, "game_id")
-        position = F.row_number().over(Window.orderBy(*order, "unified_name"))
-        lists.append(
-            leaders.orderBy(*order, "unified_name")
+        by_figures = [F.desc_nulls_last(name) for name in descending]
+        order = [*by_figures, "game_id", "unified_name"]
+        leaders = (
+            _leading_per_game(facts, by_figures, length)
+            .join(_leading_per_game(names, ["unified_name"], length), "game_id")
+            .orderBy(*order)
             .limit(length)
-            .withColumns({"list_name": F.lit(list_name), "position": position})
         )
+        position = F.row_number().over(Window.orderBy(*order))
+        lists.append(leaders.withColumns({"list_name": F.lit(list_name), "position": position}))
     return stacked(lists).select("list_name", "position", "game_id", "unified_name", "day", "avg_player_count")
 
 
@@ -65,3 +69,8 @@ def running_promotions(prices: DataFrame, games: DataFrame) -> DataFrame:
             "game_id", "store_id", "unified_name", "latest.price", "currency", "latest.collected_at", "regular_price"
         )
     )
+
+
+def _leading_per_game(rows: DataFrame, order: Sequence[ColumnOrName], length: int) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy("game_id").orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= length).drop("place")

@@ -1,4 +1,5 @@
 import inspect
+from pathlib import Path
 
 import pytest
 
@@ -17,6 +18,13 @@ def test_every_parameter_of_every_command_has_an_option():
     assert parameters - {"lake", "spark", "data_dir", "channel"} == set(OPTIONS)
 
 
+def test_every_command_is_documented_by_its_own_summary():
+    documented = (Path(__file__).parents[1] / "docs" / "commands.md").read_text(encoding="utf-8")
+    for name, function in {**JOBS, **QUERIES}.items():
+        summary = inspect.getdoc(function).splitlines()[0].replace("``", "`")
+        assert f"| `{name}` | {summary} |" in documented
+
+
 def test_a_day_of_operation_from_an_empty_lake(spark, lake_of, tmp_path):
     calls = [
         call("category_search", "Title 1", "30 00:00", {"data": [{"id": "77", "name": "Title 1"}]}),
