@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from playmeter.outcome import Outcome
 from playmeter.plans.ingestion.archive import archive_calls, incoming_calls
 from playmeter.plans.ingestion.readings import as_silver_rows, title_offers, title_players, title_viewers
-from playmeter.session import in_parallel
+from playmeter.session import cached, in_parallel
 from playmeter.sources.answers import PLAYERS, PRICES, VIEWERS
 from playmeter.sources.brokers import Broker, FolderBroker
 from playmeter.sources.inline import inline_rows
 from playmeter.sources.journal import PLAYER_PRODUCER, PRICE_COLLECTOR, VIEWER_PRODUCER, journaled
-from playmeter.sources.lake import Lake, Written
+from playmeter.sources.lake import Lake
 from playmeter.sources.messages import PLAYER_TOPIC, VIEWER_TOPIC, Topic, encode
 from playmeter.sources.sinks import not_yet_stored, stretches_in
 from playmeter.sources.tables import GAME_MAPPING, PRICE_SNAPSHOTS, TableSpec
@@ -97,19 +97,16 @@ def collect_prices(lake: Lake, as_of: datetime, since: datetime | None = None) -
         _, polled = in_parallel(
             lake.spark, lambda: archive_calls(lake, calls, as_of), lambda: stretches_in(calls, "collected_at")
         )
-        offers = title_offers(calls, lake.read(GAME_MAPPING))
         snapshots, quarantine = lake.table(PRICE_SNAPSHOTS), lake.table(REJECTED_OFFERS)
         before = snapshots.read()
-
-        def store_valid() -> Written:
+        with cached(title_offers(calls, lake.read(GAME_MAPPING))) as offers:
             fresh = not_yet_stored(snapshots, offers.where("reason IS NULL"), ["call_id"], polled)
-            return snapshots.append(as_silver_rows(fresh, PRICE_SNAPSHOTS, as_of))
-
-        def store_rejected() -> Written:
             rejects = offers.where("reason IS NOT NULL").select(*REJECTED_OFFERS.schema.names)
-            return quarantine.append(not_yet_stored(quarantine, rejects, ["reason"]))
-
-        added, rejected = in_parallel(lake.spark, store_valid, store_rejected)
+            added, rejected = in_parallel(
+                lake.spark,
+                lambda: snapshots.append(as_silver_rows(fresh, PRICE_SNAPSHOTS, as_of)),
+                lambda: quarantine.append(not_yet_stored(quarantine, rejects, ["reason"])),
+            )
         run.records_in, run.records_written = sum(stretch.rows for stretch in polled), added.metrics["rows"]
     rows = before.withColumn("inserted", F.lit(False)).unionByName(added.read().withColumn("inserted", F.lit(True)))
     return Outcome(rows, {"inserted": added.metrics["rows"], "quarantined": rejected.metrics["rows"]})

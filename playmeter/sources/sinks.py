@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from playmeter.functions.columns import ColumnOrName, any_of
 from playmeter.functions.instants import DAY, EPOCH, MICROSECOND, day_of, moment, slot
+from playmeter.operators import lookup
 from playmeter.operators.keys import first_per_key
 from playmeter.sources.lake import Table, Written
 from playmeter.sources.tables import TableSpec
@@ -53,15 +54,19 @@ def not_yet_stored(
     Appending the result is idempotent, however late or often a row comes. The rows are compared
     only with the stored keys of their own stretches of time; pass those if they are already known.
     """
-    spec = table.spec
-    firsts = first_per_key(rows, spec.key, order)
+    key, dated_by = list(table.spec.key), table.spec.dated_by
+    firsts = first_per_key(rows, key, order)
     if not table.exists():
         return firsts
-    if spec.dated_by:
-        stored = read_stretches(table, stretches_in(rows, spec.dated_by) if stretches is None else stretches)
+    if dated_by:
+        stretches = stretches_in(rows, dated_by) if stretches is None else stretches
+        stored = read_stretches(table, stretches)
+        # A few rows can span a whole day. Picking their keys out of the scan spares that day a shuffle.
+        if sum(stretch.rows for stretch in stretches) <= lookup.MAX_BROADCAST_ROWS:
+            stored = stored.join(F.broadcast(rows.select(*key)), key, "left_semi")
     else:
         stored = table.read()
-    return firsts.join(stored.select(*spec.key).distinct(), list(spec.key), "left_anti")
+    return firsts.join(stored.select(*key).distinct(), key, "left_anti")
 
 
 def store_merged(table: Table, merged: DataFrame, days: Iterable[date] | None = None) -> Written:

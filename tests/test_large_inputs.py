@@ -10,10 +10,17 @@ from playmeter.streaming import inbox
 from playmeter.streaming.runner import RunningStream
 from tests.support import assert_same_rows, duck, player, values
 
-
-@pytest.mark.parametrize(
-    "name", ["genre_ranking", "genre_ranking_history", "title_scorecard", "promotion_effect", "consumer_backlog"]
+SIZE_DEPENDENT = (
+    "genre_ranking",
+    "genre_ranking_history",
+    "title_scorecard",
+    "promotion_effect",
+    "consumer_backlog",
+    "collect_price_snapshots",
 )
+
+
+@pytest.mark.parametrize("name", SIZE_DEPENDENT)
 def test_banded_ranks_and_unbroadcast_lookups_change_no_result(spark, folder, monkeypatch, name):
     monkeypatch.setattr(ordering, "BAND_WIDTH", 4)
     monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", 0)
