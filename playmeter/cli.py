@@ -69,6 +69,7 @@ OPTIONS = {
     "table": {"type": table, "metavar": "NAME", "help": "the table to work on"},
     "retention": {"type": retention, "metavar": "SOURCE=HOURS,...", "help": "how long to keep each source's answers"},
     "watchlist_dir": _folder("a folder of watchlist JSON files"),
+    "new_watchlist_dir": _folder("a new folder for the watchlist files"),
     "target_dir": _folder("the lake to rebuild into (default: scratch space)"),
     "model_dir": _folder("a new folder for the model"),
     "calls_inbox": _folder("where files shaped like api_calls arrive"),
@@ -90,7 +91,7 @@ OPTIONS = {
 }
 
 # The options that make a job write outside the lake.
-_WRITTEN_ELSEWHERE = {"broker", "forward_dir", "model_dir", "target_dir"}
+_WRITTEN_ELSEWHERE = {"broker", "forward_dir", "model_dir", "new_watchlist_dir", "target_dir"}
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -78,12 +78,12 @@ def verify_watchlist(kept: DataFrame, files: DataFrame) -> None:
         raise JobError(f"the written watchlist lost {lost} ids and repeats {repeated}")
 
 
-def admit_candidates(lake: Lake, watchlist_dir: str | None = None) -> Outcome:
+def admit_candidates(lake: Lake, new_watchlist_dir: str | None = None) -> Outcome:
     """Vet the candidates, store the rejects, and write and verify the watchlist.
 
-    ``watchlist_dir`` must not exist yet. By default it is a new folder under ``watchlists``.
+    ``new_watchlist_dir`` must not exist yet. By default it is a new folder under ``watchlists``.
     """
-    folder = watchlist_dir or f"{lake.root}/watchlists/{uuid.uuid4().hex}"
+    folder = new_watchlist_dir or f"{lake.root}/watchlists/{uuid.uuid4().hex}"
     vetted = vet_candidates(lake.read(PANEL_FILES), lake.read(API_CALLS))
     written = lake.table(PANEL_VERDICTS).replace(vetted, kept=F.count_if(F.col("verdict") == "kept"))
     verdicts = written.read()

@@ -13,6 +13,7 @@ from playmeter.plans.warehouse.daily import MEASURES, played_days
 from playmeter.plans.warehouse.dimensions import game_titles, games_for_shadowed_titles, load_store, merge_games
 from playmeter.plans.warehouse.facts import merge_popularity, merge_prices
 from playmeter.session import in_parallel
+from playmeter.sources.journal import WAREHOUSE_PROMOTION, journaled
 from playmeter.sources.lake import Lake, Written
 from playmeter.sources.sinks import store_merged
 from playmeter.sources.tables import (
@@ -53,36 +54,29 @@ def promote_day(lake: Lake, day: date, as_of: datetime) -> Outcome:
     Only that day is read from the cleaned layer and rewritten in the facts. The rows describe
     each promoted title as the warehouse holds it afterwards.
     """
-    require_player_events(lake, day)
-    mapping, dimension = lake.read(GAME_MAPPING), lake.table(DIM_GAMES)
-    known = dimension.read()
-    merged = stacked([merge_games(known, mapping, as_of), games_for_shadowed_titles(known, mapping, as_of)])
-    games = store_merged(dimension, merged).read()
-    mapped_games = game_titles(games).join(mapping, "steam_appid", "left_semi")
-    snapshots = lake.table(PRICE_SNAPSHOTS).read([day])
-    popularity, prices = lake.table(FACT_POPULARITY), lake.table(FACT_PRICES)
-
-    def promote_popularity() -> Written:
-        days = played_days(lake.read(PLAYER_EVENTS, [day]), lake.table(VIEWER_EVENTS).read([day]))
-        return store_merged(popularity, merge_popularity(popularity.read([day]), days, mapped_games), [day])
-
-    def promote_prices() -> Written:
-        paid = snapshots.where("price_final > 0")
-        return store_merged(prices, merge_prices(prices.read([day]), paid, mapped_games), [day])
-
-    promoted, priced, refused, _ = in_parallel(
-        lake.spark,
-        promote_popularity,
-        promote_prices,
-        lambda: lake.table(REFUSED_PRICES).replace(snapshots.where("price_final <= 0"), [day]),
-        lambda: load_store(lake),
-    )
-    counts = {
-        "popularity_facts": promoted.metrics["inserted"] + promoted.metrics["updated"],
-        "price_facts": priced.metrics["inserted"] + priced.metrics["updated"],
-        "prices_refused": refused.metrics["rows"],
-    }
-    failures = failed_checks(promotion_report(games, popularity.read(), prices.read(), day))
+    with journaled(lake, WAREHOUSE_PROMOTION, subject=day.isoformat()) as run:
+        require_player_events(lake, day)
+        mapping, dimension = lake.read(GAME_MAPPING), lake.table(DIM_GAMES)
+        known = dimension.read()
+        merged = stacked([merge_games(known, mapping, as_of), games_for_shadowed_titles(known, mapping, as_of)])
+        games = store_merged(dimension, merged).read()
+        mapped_games = game_titles(games).join(mapping, "steam_appid", "left_semi")
+        snapshots = lake.table(PRICE_SNAPSHOTS).read([day])
+        promoted, priced, refused, _ = in_parallel(
+            lake.spark,
+            lambda: _promote_popularity(lake, day, mapped_games),
+            lambda: _promote_prices(lake, day, snapshots.where("price_final > 0"), mapped_games),
+            lambda: lake.table(REFUSED_PRICES).replace(snapshots.where("price_final <= 0"), [day]),
+            lambda: load_store(lake),
+        )
+        counts = {
+            "popularity_facts": promoted.metrics["inserted"] + promoted.metrics["updated"],
+            "price_facts": priced.metrics["inserted"] + priced.metrics["updated"],
+            "prices_refused": refused.metrics["rows"],
+        }
+        run.records_in = sum(counts.values())
+        run.records_written = run.records_in - counts["prices_refused"]
+        failures = failed_checks(promotion_report(games, lake.read(FACT_POPULARITY), lake.read(FACT_PRICES), day))
     return Outcome(promoted_titles(promoted.read(), games, known, snapshots), counts, failures)
 
 
@@ -103,3 +97,14 @@ def promoted_titles(facts: DataFrame, games: DataFrame, games_before: DataFrame,
         .join(offers, "steam_appid", "left")
         .fillna({"new_game": True, "prices_promoted": 0, "prices_refused": 0})
     )
+
+
+def _promote_popularity(lake: Lake, day: date, games: DataFrame) -> Written:
+    facts = lake.table(FACT_POPULARITY)
+    figures = played_days(lake.read(PLAYER_EVENTS, [day]), lake.table(VIEWER_EVENTS).read([day]))
+    return store_merged(facts, merge_popularity(facts.read([day]), figures, games), [day])
+
+
+def _promote_prices(lake: Lake, day: date, snapshots: DataFrame, games: DataFrame) -> Written:
+    facts = lake.table(FACT_PRICES)
+    return store_merged(facts, merge_prices(facts.read([day]), snapshots, games), [day])

@@ -9,7 +9,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from playmeter.outcome import Outcome
+from playmeter.outcome import JobError, Outcome
 from playmeter.plans.ingestion.collectors import folder_broker
 from playmeter.plans.supervision.alerts import critical_rules
 from playmeter.sources.brokers import Broker
@@ -51,6 +51,8 @@ def consume_topics(
     else:
         streams = {topic.name: (broker or folder_broker(lake)).subscribe(topic.name) for topic in TOPICS}
     if rewind:
+        if rewind not in streams:
+            raise JobError(f"cannot rewind {rewind}; choose from {', '.join(streams)}")
         forget_position(lake, rewind)
     with journaled(lake, CONSUMER) as run:
         consumer = Consumer(lake, run, strict=strict, forward_dir=forward_dir)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmeter.catalogue import TABLES
 from playmeter.plans.ingestion import queries as ingestion
+from playmeter.plans.ingestion.archive import rejected_answers, usable_answers
 from playmeter.plans.supervision import queries as supervision
 from playmeter.plans.warehouse import queries as warehouse
 from playmeter.sources.journal import all_runs
@@ -36,6 +37,9 @@ def register_views(spark: SparkSession, data_dir: str, as_of: datetime) -> None:
         if (table := lake.table(spec)).exists():
             table.read().createOrReplaceTempView(name)
     all_runs(lake).createOrReplaceTempView(JOB_RUNS.name)
+    with suppress(MissingTable):
+        usable_answers(lake).createOrReplaceTempView("usable_answers")
+        rejected_answers(lake).createOrReplaceTempView("rejected_answers")
     for reports, options in ((_TIMELESS_REPORTS, {}), (_CURRENT_REPORTS, {"as_of": as_of})):
         for report in reports:
             with suppress(MissingTable):

@@ -68,6 +68,8 @@ def test_a_day_of_operation_from_an_empty_lake(spark, lake_of, tmp_path):
         ("check-integrity", "ChecksFailed: appid_repeated, popularity_grain_repeated"),
         ("escalate", "ChecksFailed: fraicheur_frequentation, retard_entrepot_gold"),
         ("promote-day --day 2025-03-16", "EmptyDay: no player events were collected on 2025-03-16"),
+        ("consume --rewind viewers", "cannot rewind viewers; choose from player_count, viewer_count"),
+        ("admit-candidates --new-watchlist-dir elsewhere", "a dry run cannot keep writes away from new_watchlist_dir"),
     ],
 )
 def test_a_failure_is_named_and_sets_the_exit_status(spark, data_root, capsys, command, complaint):

@@ -96,6 +96,8 @@ def test_promoting_a_day_touches_only_that_day(lake):
     assert values(lake.read(FACT_PRICES), "price", "currency", "promotion_flag") == [(5, "GBP", True)]
     assert values(lake.read(REFUSED_PRICES), "steam_appid") == [2]
     assert values(lake.read(DIM_GAMES).where("steam_appid = 1"), "game_id", "metacritic_score") == [("alpha", 80)]
+    journal = values(own_runs(lake), "component", "subject", "records_in", "records_written")
+    assert journal == [("snowpark_promotion", "2025-03-30", 4, 3)]
 
 
 def test_a_promotion_rerun_after_a_stop_equals_an_unbroken_one(lake, stop_before_publishing):
