@@ -64,6 +64,7 @@ JOBS: dict[str, Callable[..., Outcome]] = {
     "forecast-players": forecast.forecast_players,
     "forecast-day": forecast.forecast_day,
     "cluster-rhythms": rhythms.cluster_rhythms,
+    "forward-history": streams.forward_history,
     "follow-calls": streams.follow_calls,
     "follow-distinct-readings": streams.follow_distinct_readings,
     "follow-hourly-events": streams.follow_hourly_events,

@@ -77,7 +77,7 @@ OPTIONS = {
     "players_inbox": _folder("where files shaped like player_events arrive"),
     "viewers_inbox": _folder("where files shaped like viewer_events arrive"),
     "runs_inbox": _folder("where files shaped like job_runs arrive (default: follow the journal)"),
-    "forward_dir": _folder("also put new readings into the inboxes DIR/player_events and DIR/viewer_events"),
+    "forward_dir": _folder("put readings into the inboxes DIR/player_events and DIR/viewer_events"),
     "broker": {"metavar": "HOST:PORT,...", "help": "Kafka servers (default: topic folders in the lake)"},
     "rewind": {"metavar": "TOPIC", "help": "read this topic again from its start"},
     "strict": {"action": "store_true", "help": "stop at a bad message instead of quarantining it"},

@@ -14,7 +14,8 @@ means AS (
     FROM weeks GROUP BY steam_appid
 ),
 offers AS (
-    FROM price_snapshots QUALIFY row_number() OVER (PARTITION BY steam_appid ORDER BY collected_at DESC) = 1
+    FROM price_snapshots
+    QUALIFY row_number() OVER (PARTITION BY steam_appid ORDER BY collected_at DESC, snapshot_id DESC) = 1
 )
 SELECT steam_appid, unified_name, genre, (playing / 100)::DECIMAL(12, 2) AS players_this_week,
     (played / 100)::DECIMAL(12, 2) AS players_last_week,

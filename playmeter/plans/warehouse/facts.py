@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playmeter.functions.instants import moment
 from playmeter.functions.text import surrogate_id
-from playmeter.operators.keys import first_per_key
+from playmeter.operators.keys import last_per_key
 from playmeter.operators.upsert import from_source, upsert
 from playmeter.outcome import Outcome
 from playmeter.plans.warehouse.daily import MEASURES, played_days
@@ -50,7 +50,7 @@ def merge_prices(facts: DataFrame, snapshots: DataFrame, games: DataFrame) -> Da
         F.col("price_final").alias("price"),
         (F.col("discount_percent") > 0).alias("promotion_flag"),
     )
-    source = first_per_key(offers, FACT_PRICES.key, ["snapshot_id"])
+    source = last_per_key(offers, FACT_PRICES.key, ["snapshot_id"])
     return upsert(facts, source, FACT_PRICES.key, from_source(["price", "promotion_flag"]), {"price_id": price_id()})
 
 

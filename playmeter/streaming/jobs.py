@@ -25,10 +25,11 @@ from playmeter.sources.tables import (
     PLAYER_EVENTS,
     TOPIC_MESSAGES,
     VIEWER_EVENTS,
+    TableSpec,
 )
 from playmeter.streaming import archive, dedup, incidents, live_tables, supervision
 from playmeter.streaming.consumer import Consumer
-from playmeter.streaming.inbox import follow
+from playmeter.streaming.inbox import deliver, follow
 from playmeter.streaming.runner import forget_position, wait_for_all
 
 
@@ -64,6 +65,16 @@ def consume_topics(
     )
 
 
+def forward_history(lake: Lake, table: TableSpec, forward_dir: str) -> Outcome:
+    """Put what a table already holds into its inbox, once, so that the streams following it start out complete.
+
+    Run this while the consumer is stopped and before it first forwards, or readings would arrive twice.
+    """
+    rows = lake.read(table)
+    deliver(rows, f"{forward_dir}/{table.name}", "history")
+    return Outcome(rows)
+
+
 def follow_calls(lake: Lake, calls_inbox: str, every: timedelta | None = None) -> Outcome:
     """Archive raw answers as they arrive, and keep hourly counts per source."""
     archive.keep_archive(lake, follow(lake.spark, calls_inbox, API_CALLS), every)

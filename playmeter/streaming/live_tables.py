@@ -152,9 +152,11 @@ def _combine_readings(summaries: DataFrame) -> DataFrame:
 
 
 def _combine_halves(halves: DataFrame) -> DataFrame:
-    return halves.groupBy(*FEED_PAIRS.key).agg(
-        F.max_by("player_count", "player_at").alias("player_count"),
-        F.max("player_at").alias("player_at"),
-        F.max_by("viewer_count", "viewer_at").alias("viewer_count"),
-        F.max("viewer_at").alias("viewer_at"),
-    )
+    """Each feed's latest reading per slot; of two at the same instant, the higher."""
+    latest = []
+    for feed in ("player", "viewer"):
+        count, seen_at = f"{feed}_count", f"{feed}_at"
+        # One integer orders by instant and then by count. A struct would make Spark sort the rows.
+        order = F.pmod(F.unix_micros(seen_at), micros(QUARTER_HOUR)) * 2**32 + F.col(count)
+        latest += [F.max_by(count, order).alias(count), F.max(seen_at).alias(seen_at)]
+    return halves.groupBy(*FEED_PAIRS.key).agg(*latest)

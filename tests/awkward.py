@@ -232,6 +232,7 @@ def _players() -> list[dict]:
         player(2, "31 10:00", 41, timedelta(seconds=-2), kafka_partition=None, kafka_offset=10**9),
         player(2, "31 10:14:59.999999", 41),
         player(2, "31 20:55", 41, timedelta(0)),
+        player(2, "31 20:55", 40, timedelta(0)),
         player(3, "24 00:00", 2, promotion),
         player(3, "24 00:00:00.000001", 3, promotion),
         player(3, "25 00:00:00.000001", 3, timedelta(days=6)),
@@ -245,7 +246,7 @@ def _viewers() -> list[dict]:
     return [
         *(viewer(1, f"{day:02d} 12:00:05", 90 if day == 19 else day % 5) for day in range(4, 28) if day != 17),
         *(viewer(2, f"{day:02d} 00:00", 10 if day == 12 else 0) for day in range(5, 20)),
-        viewer(1, "31 10:00", 10),
+        *(viewer(1, "31 10:00", count) for count in (10, 12, 11)),
         viewer(2, "31 10:00", 0),
         viewer(2, "31 10:15", 3),
         viewer(7, "30 10:00", 3),
@@ -263,6 +264,7 @@ def _snapshots() -> list[dict]:
         snapshot(1, "30 02:30", "7.50", 25),
         snapshot(1, "30 14:30", "0.00", 100),
         snapshot(2, "06 00:00", "3.00"),
+        snapshot(2, "06 00:00", "2.70", 10),
         snapshot(3, "30 02:30", "4.00"),
         snapshot(999, "30 21:05", "1.00"),
     ]

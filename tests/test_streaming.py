@@ -167,6 +167,16 @@ def test_the_consumer_forwards_each_new_reading_once_wherever_it_stops(
     assert values(days, "player_readings", "max_player_count") == [(2, 2)]
 
 
+def test_a_stream_started_from_forwarded_history_sees_every_reading_once(lake_of, tmp_path):
+    lake, feeds = lake_of(game_mapping=[title(1)], player_events=[player(1, "31 10:00", 9)]), f"{tmp_path}/feeds"
+    drop_file(tmp_path / "sent", TOPIC_MESSAGES, [player_message(1, "31 10:00", 9), player_message(1, "31 11:00", 2)])
+    jobs.forward_history(lake, PLAYER_EVENTS, feeds)
+    jobs.consume_topics(lake, messages_inbox=f"{tmp_path}/sent", forward_dir=feeds)
+    jobs.forward_history(lake, PLAYER_EVENTS, feeds)
+    latest = jobs.follow_latest_readings(lake, f"{feeds}/player_events").rows
+    assert values(latest, "player_count", "peak_count", "readings") == [(2, 9, 2)]
+
+
 def test_a_consumer_that_runs_on_leaves_signs_of_life(lake_of, tmp_path, monkeypatch):
     monkeypatch.setattr(consumer, "SIGN_OF_LIFE_EVERY", timedelta(0))
     lake = lake_of(game_mapping=[title(1)])
