@@ -5,11 +5,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from playmeter.functions.exact import floor_div, truncated_div
+from playmeter.functions.exact import floor_div
 from playmeter.functions.instants import MINUTE, micros, slot
+from playmeter.operators.keys import stacked
 from playmeter.operators.lookup import broadcast_if_small
 
-# An as-of join compares each event with about this many versions of its key.
+# An as-of join compares an event with at most this many versions of its key, and the one before them.
 VERSIONS_PER_CELL = 8
 
 
@@ -54,29 +55,49 @@ def join_as_of(
 ) -> DataFrame:
     """Give each event the columns of its key's latest version at or before it, if fresh enough.
 
-    Events without such a version keep nulls. Each version becomes the interval during which it
-    is in force, and each key's time is cut into cells that hold a few intervals: cells of
-    ``max_age`` as a rule, shorter ones for a key that changes all the time. Events then meet
-    intervals by an equi-join on key and cell, so they are never sorted by time and never paired
-    with a key's whole history.
+    Events without such a version keep nulls. A key that changes only a few times per ``max_age`` is
+    matched by an equi-join, so its events are never sorted by time. The events of a busier key would
+    meet too many versions that way, and are instead merged with them in slices of time.
     """
-    time, lifetime = F.unix_micros(instant), micros(max_age) + 1
-    fitting_width = truncated_div((F.max(time) - F.min(time) + lifetime) * VERSIONS_PER_CELL, F.count("*")) + 1
-    widths = versions.groupBy(key).agg(fitting_width.alias("_width"))
-    busy_keys = broadcast_if_small(widths.where(F.col("_width") < lifetime))
+    cells = versions.groupBy(key, slot(instant, max_age)).count()
+    busy_keys = broadcast_if_small(cells.where(F.col("count") > VERSIONS_PER_CELL).select(key).distinct())
+    return stacked(
+        match(events.join(busy_keys, key, how), versions.join(busy_keys, key, how), key, instant, tie_break, max_age)
+        for match, how in ((_by_intervals, "left_anti"), (_by_merging, "left_semi"))
+    ).select(*events.columns, "_version.*")
 
-    def cell_of(since_epoch: Column) -> Column:
-        return floor_div(since_epoch, F.coalesce("_width", F.lit(lifetime)))
 
-    start, end = F.col("_from"), F.col("_until")
-    carried = [name for name in versions.columns if name not in (key, instant)]
+def _by_intervals(
+    events: DataFrame, versions: DataFrame, key: str, instant: str, tie_break: str, max_age: timedelta
+) -> DataFrame:
+    """Turn each version into the interval in which it is in force, and join on the cells that this touches."""
+    time, width = F.unix_micros(instant), micros(max_age)
+    replaced_at = F.lead(time).over(Window.partitionBy(key).orderBy(instant, tie_break))
+    first, last = F.col("_first"), F.col("_last")
     intervals = (
-        with_neighbour(versions, key, instant, tie_break, time, "_next", following=True)
-        .withColumns({"_from": time, "_until": F.least("_next", time + lifetime)})
-        .where(end > start)
-        .join(busy_keys, key, "left")
-        .withColumn("_cell", F.explode(F.sequence(cell_of(start), cell_of(end - 1))))
-        .select(F.col(key).alias("_key"), "_cell", start, end, *carried)
+        versions.withColumns({"_first": time, "_last": F.least(replaced_at - 1, time + width)})
+        .where(last >= first)
+        .withColumn("_cell", F.explode(F.sequence(floor_div(first, width), floor_div(last, width))))
+        .select(F.col(key).alias("_key"), "_cell", first, last, _content(versions, key, instant))
+    )
+    in_cell = (F.col(key) == F.col("_key")) & (floor_div(time, width) == F.col("_cell"))
+    return events.join(intervals, in_cell & time.between(first, last), "left").select(*events.columns, "_version")
+
+
+def _by_merging(
+    events: DataFrame, versions: DataFrame, key: str, instant: str, tie_break: str, max_age: timedelta
+) -> DataFrame:
+    """Put events and versions on one timeline, versions first at equal instants, and carry each forward."""
+    time = F.unix_micros(instant)
+    offer = F.struct((time + micros(max_age)).alias("last"), _content(versions, key, instant))
+    offers = versions.select(key, instant, F.col(tie_break).alias("_tie"), offer.alias("_offer"))
+    timeline = stacked([events, offers]).withColumn("_order", F.struct(F.isnull("_offer"), "_tie"))
+    return (
+        with_neighbour(timeline, key, instant, "_order", F.col("_offer"), "_latest")
+        .where("_offer IS NULL")
+        .select(*events.columns, F.when(time <= F.col("_latest.last"), F.col("_latest._version")).alias("_version"))
     )
-    in_force = (F.col(key) == F.col("_key")) & (cell_of(time) == F.col("_cell")) & (time >= start) & (time < end)
-    return events.join(busy_keys, key, "left").join(intervals, in_force, "left").select(*events.columns, *carried)
+
+
+def _content(versions: DataFrame, key: str, instant: str) -> Column:
+    return F.struct(*(name for name in versions.columns if name not in (key, instant))).alias("_version")

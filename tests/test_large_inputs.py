@@ -4,7 +4,7 @@ import pytest
 
 from playmeter.catalogue import QUERIES
 from playmeter.expected import expected_sql
-from playmeter.operators import lookup, ordering
+from playmeter.operators import lookup, ordering, timeline
 from playmeter.sources.tables import PLAYER_EVENTS
 from playmeter.streaming import inbox
 from playmeter.streaming.runner import RunningStream
@@ -21,9 +21,10 @@ SIZE_DEPENDENT = (
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_banded_ranks_and_unbroadcast_lookups_change_no_result(spark, folder, monkeypatch, name):
+def test_crossing_the_size_limits_changes_no_result(spark, folder, monkeypatch, name):
     monkeypatch.setattr(ordering, "BAND_WIDTH", 4)
     monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(timeline, "VERSIONS_PER_CELL", 2)
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     expected = duck(folder).sql(expected_sql(QUERIES[name])).to_arrow_table()
