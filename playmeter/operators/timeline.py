@@ -6,23 +6,19 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from playmeter.functions.exact import floor_div
-from playmeter.functions.instants import MINUTE, micros, slot
+from playmeter.functions.instants import SECOND, micros, slot
 from playmeter.operators.keys import stacked
 from playmeter.operators.lookup import broadcast_if_small
 
+# A slice has five million distinct instants and a year six million slices, which balances the two windows.
+SLICE = 5 * SECOND
+
 # An as-of join compares an event with at most this many versions of its key, and the one before them.
 VERSIONS_PER_CELL = 8
 
 
 def with_neighbour(
-    rows: DataFrame,
-    key: str,
-    instant: str,
-    tie_break: str,
-    value: Column,
-    name: str,
-    following: bool = False,
-    slice_width: timedelta = MINUTE,
+    rows: DataFrame, key: str, instant: str, tie_break: str, value: Column, name: str, following: bool = False
 ) -> DataFrame:
     """Add ``name``: the nearest non-null ``value`` among the key's earlier (or later) rows.
 
@@ -37,7 +33,7 @@ def with_neighbour(
 
     across_slices = Window.partitionBy(key).orderBy(direction("_slice"))
     within_slice = Window.partitionBy(key, "_slice").orderBy(direction(instant), direction(tie_break))
-    sliced = rows.withColumns({"_slice": slot(instant, slice_width), "_value": value})
+    sliced = rows.withColumns({"_slice": slot(instant, SLICE), "_value": value})
     handed_over = (
         sliced.groupBy(key, "_slice")
         .agg(at_edge("_value", F.when(F.isnotnull("_value"), F.struct(instant, tie_break))).alias("_edge"))
