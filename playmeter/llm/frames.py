@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from playmeter.sources.files import materialised
 
 MAX_BROADCAST_ROWS = 100_000
-MAX_HOT_KEYS = 20_000
-ROWS_PER_SALT = 200
-MAX_SALTS = 4096
+MAX_HOT_KEYS = 100_000
+MIN_ROWS_PER_SALT = 200
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -56,18 +55,27 @@ def broadcast_if_few(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
 
 
+def drawn(rows: DataFrame, count: int, total: int) -> DataFrame:
+    """Up to ``count`` of the ``total`` rows: those whose ``draw``, a 64-bit hash, is smallest.
+
+    A filter first leaves about twice that many. A limit alone would send ``count`` rows of every partition to one task.
+    """
+    share = min(1.0, (2 * count + 100) / max(total, 1))
+    return rows.where(F.col("draw") <= (share - 0.5) * 2.0**64).orderBy("draw").limit(count)
+
+
 def join_spread(rows: DataFrame, groups: DataFrame, key: str, size: str, spread_by: Sequence[str]) -> DataFrame:
     """Inner join of rows to their group, with the rows of a large group salted over many tasks.
 
-    ``groups`` is stored and has one row per ``key``, with its number of rows in ``size``. Only the
-    ``MAX_HOT_KEYS`` largest are salted, which bounds the broadcast; any other holds less than one
-    part in ``MAX_HOT_KEYS`` of the rows.
+    ``groups`` is stored and has one row per ``key``, with its number of rows in ``size``. A group is large
+    if it holds more than one part in ``MAX_HOT_KEYS`` of all rows, so no more keys than that are broadcast.
     """
-    large = groups.where(F.col(size) > ROWS_PER_SALT)
-    if large.isEmpty():
+    total, largest = groups.agg(F.zeroifnull(F.sum(size)), F.zeroifnull(F.max(size))).first()
+    rows_per_salt = max(MIN_ROWS_PER_SALT, total // MAX_HOT_KEYS)
+    if largest <= rows_per_salt:
         return rows.join(groups, key)
-    salts = F.least(F.ceil(F.col(size) / ROWS_PER_SALT), F.lit(MAX_SALTS))
-    hot = F.broadcast(stored(large.orderBy(F.desc(size)).limit(MAX_HOT_KEYS).select(key, salts.alias("_salts"))))
+    salts = F.ceil(F.col(size) / rows_per_salt).alias("_salts")
+    hot = F.broadcast(groups.where(F.col(size) > rows_per_salt).select(key, salts))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         return side.join(hot, key, "left").select(*side.columns, salt.alias("_salt"))

@@ -15,7 +15,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playmeter.llm.frames import let, literal_rows, row_key, stored
+from playmeter.llm.frames import drawn, let, literal_rows, row_key, stored
 from playmeter.llm.licence_templates import LOOKALIKES, NOTICES
 
 UNKNOWN = "unknown"
@@ -164,10 +164,8 @@ def _best_similarity(pairs: Column) -> Column:
 def _background(docs: DataFrame, count: int) -> DataFrame:
     """Up to ``count`` paragraphs as ``prose``, with a ``slot`` from 0. Any that may speak of licences is left out."""
     texts = docs.select(F.xxhash64(row_key(docs)).alias("draw"), "text")
-    drawn = texts.select("draw").orderBy("draw").limit(count)
-    chosen = texts.join(F.broadcast(drawn), "draw", "left_semi")
     paragraph = let(_paragraphs(F.col("text")), lambda own: own[F.pmod("draw", F.size(own)).cast("int")])
-    paragraphs = stored(chosen.select("draw", paragraph.alias("text")).distinct())
+    paragraphs = drawn(texts.select("draw", paragraph.alias("text")), count, docs.count())
     plain = paragraphs.where(~F.col("text").rlike("(?i)licen[cs]|right|recht|droit|derecho|permi|domain|©"))
     slot = F.row_number().over(Window.orderBy("draw")) - 1
     return stored(plain.select(slot.alias("slot"), _words(F.col("text")).alias("prose")))

@@ -1,22 +1,25 @@
 """A quality classifier learned by co-training (Blum and Mitchell, 1998).
 
 One classifier sees only the text of a document, the other only the metadata of its page. In each
-round both score all unlabelled documents, and each hands its most confident verdicts to the other as
-labels. Both are calibrated on labelled rows that they were not fitted on, so a view that knows nothing
+round both score all unlabelled documents, and each hands verdicts that it is confident of to the other
+as labels. Both are calibrated on labelled rows that they were not fitted on, so a view that knows nothing
 is never confident and teaches nothing. Those rows also decide how the two are weighed in the end.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmeter.llm import words as W
-from playmeter.llm.frames import row_key, stored
+from playmeter.llm.frames import drawn, row_key, stored
 from playmeter.llm.quality_views import Logistic, Ramps, metadata_features, one_hot, sigmoid, text_features
+from playmeter.operators.keys import stacked
 
 VIEWS = ("content", "metadata")
 MIN_SCORE = 0.5
@@ -105,7 +108,8 @@ def co_train(docs: DataFrame, labels: DataFrame, settings: CoTraining = CoTraini
         metadata_features(docs, settings.metadata).alias("metadata"),
     )
     pool = stored(features.join(verdicts, "doc_id", "left").drop("doc_id"))
-    labelled = pool.where("label IS NOT NULL").orderBy("draw").limit(settings.max_labelled).toArrow()
+    known = pool.where("label IS NOT NULL")
+    labelled = drawn(known, settings.max_labelled, known.count()).toArrow()
     if not len(labelled):
         blank = View(lambda rows: rows[:, :0], Logistic(np.zeros(1)), Logistic(np.zeros(2)))
         return QualityModel(settings.metadata, dict.fromkeys(VIEWS, blank), Logistic(np.zeros(3)))
@@ -115,7 +119,7 @@ def co_train(docs: DataFrame, labels: DataFrame, settings: CoTraining = CoTraini
     model = _fitted(settings, dict.fromkeys(VIEWS, training), held_out, ())
     for number in range(1, settings.rounds + 1):
         scored = pool.where("label IS NULL").withColumn("scores", model.scores(F.col("content"), F.col("metadata")))
-        lessons = {view: _confident(scored, view, number * settings.exchanged, good_share, settings) for view in VIEWS}
+        lessons = _lessons(scored, number * settings.exchanged, good_share, settings.confidence)
         examples = {
             pupil: pa.concat_tables([training, lessons[teacher].cast(training.schema)])
             for pupil, teacher in zip(VIEWS, reversed(VIEWS), strict=True)
@@ -124,16 +128,24 @@ def co_train(docs: DataFrame, labels: DataFrame, settings: CoTraining = CoTraini
     return model
 
 
-def _confident(scored: DataFrame, view: str, count: int, good_share: float, settings: CoTraining) -> pa.Table:
-    """The documents that a view is surest of, labelled by it. They are chosen afresh, so earlier errors can lapse."""
-    good = F.col(f"scores.{view}_score")
+def _lessons(scored: DataFrame, count: int, good_share: float, confidence: float) -> dict[str, pa.Table]:
+    """Per view, up to ``count`` documents that it is sure of, labelled by it. They are drawn afresh, so errors lapse."""
+    shares = {1.0: good_share, 0.0: 1 - good_share}
 
-    def surest(label: float, chance: Column, share: float) -> DataFrame:
+    def is_sure(view: str, label: float) -> Column:
         # Where a class is more common than the confidence asks, the base rate alone must not pass for knowledge.
-        sure = scored.where(chance >= max(settings.confidence, (1 + share) / 2))
-        return sure.orderBy(chance.desc(), "draw").limit(round(count * share)).withColumn("label", F.lit(label))
-
-    return surest(1.0, good, good_share).union(surest(0.0, 1 - good, 1 - good_share)).drop("scores").toArrow()
+        return 1 - F.abs(label - F.col(f"scores.{view}_score")) >= max(confidence, (1 + shares[label]) / 2)
+
+    cases = list(product(VIEWS, shares))
+    totals = scored.agg(*(F.count_if(is_sure(*case)) for case in cases)).first()
+    chosen = (
+        drawn(scored.where(is_sure(view, label)), round(count * shares[label]), total)
+        .withColumns({"label": F.lit(label), "teacher": F.lit(view)})
+        .drop("scores")
+        for (view, label), total in zip(cases, totals, strict=True)
+    )
+    lessons = stacked(chosen).toArrow()
+    return {view: lessons.filter(pc.field("teacher") == view).drop_columns("teacher") for view in VIEWS}
 
 
 def _fitted(settings: CoTraining, examples: dict[str, pa.Table], held_out: pa.Table, taught: tuple) -> QualityModel:
