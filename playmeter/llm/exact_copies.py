@@ -1,10 +1,10 @@
 """Exact deduplication by a tree merge of sorted digest runs, in DataFrame operations only.
 
-Each input partition becomes a run of its distinct digests. Runs then meet along a binomial tree: in
-a round, the partitions whose numbers differ only in the next digit (to base ``fan_in``) exchange their
-runs and merge them in digest order, keeping the foremost id and the count of each text. The merged
-run stays spread over those partitions, each holding one range of digests, so neither the root nor a
-text with very many copies loads a single task. Texts take no part in the merge.
+Neighbouring input partitions form a run of their distinct digests. Runs then meet along a binomial
+tree: in a round, the holders whose numbers differ only in the next digit (to base ``fan_in``) exchange
+their runs and merge them in digest order, keeping the foremost id and the count of each text. The merged
+run stays spread over those holders, each with one range of digests, so neither the root nor a text with
+very many copies loads a single task. Texts take no part in the merge.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from playmeter.llm.frames import broadcast_if_few, join_spread, kept_once, row_key, stored
 
-FAN_IN = 16
+FAN_IN = 4
+ROWS_PER_RUN = 4_000_000
 
 
 def exact_copies(
@@ -81,14 +82,18 @@ def _verdicts(docs: DataFrame, keep_largest: bool, fan_in: int, compare_texts: b
         texts.select(
             "row",
             _digest(F.col("text")).alias("digest"),
-            F.spark_partition_id().alias("holder"),
+            F.spark_partition_id().alias("partition"),
             F.monotonically_increasing_id().alias("serial"),
         )
     )
     order = F.bitwise_not("row.id") if keep_largest else F.col("row.id")
     foremost = F.struct("row.anonymous", order.alias("order"), "serial", "row.id")
-    entries = rows.select("holder", "digest", foremost.alias("foremost"), F.lit(1).alias("group_size"))
-    groups = stored(merge_runs(entries, (rows.agg(F.max("holder")).first()[0] or 0) + 1, fan_in))
+    count, partitions = rows.agg(F.count("*"), F.zeroifnull(F.max("partition")) + 1).first()
+    # Digests are far smaller than texts, so a run takes those of many partitions once all cores are busy.
+    runs = min(partitions, max(docs.sparkSession.sparkContext.defaultParallelism, count // ROWS_PER_RUN))
+    holder = (F.col("partition") / partitions * runs).cast("int").alias("holder")
+    entries = rows.select(holder, "digest", foremost.alias("foremost"), F.lit(1).alias("group_size"))
+    groups = stored(merge_runs(entries, runs, fan_in))
     verdicts = join_spread(rows, groups, "digest", "group_size", ["serial"])
     verdicts = verdicts.withColumn("kept", F.col("serial") == F.col("foremost.serial"))
     if compare_texts:
