@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from playmeter.llm import words as W
 from playmeter.llm.frames import broadcast_if_few, join_spread, row_key, stored, type_of, without_rows
 from playmeter.llm.tiling import greedy_tiles
+from playmeter.operators.lookup import join_lookup
 
 BITMAP_BLOCKS = 1 << 20
 STOCK_PHRASE_USES = 32
@@ -140,7 +141,7 @@ def _candidates(excerpts: DataFrame, items: DataFrame, overlap: Overlap) -> Data
         .select("seed", "start", "item", "length", F.when(needs_all, 0).otherwise(F.col("granted")).alias("granted"))
     )
     shared = excerpts.select("row", F.explode(F.array_distinct("seeds")).alias("seed"))
-    pairs = shared.join(broadcast_if_few(index), "seed").groupBy("row", "item", "length", "granted")
+    pairs = join_lookup(shared, index, ["seed"], spread_by="row").groupBy("row", "item", "length", "granted")
     reached = pairs.agg(reach(F.collect_set("start")).alias("reached"))
     return reached.where(enough(F.col("reached") + F.col("granted"))).select("row", "item")
 
