@@ -11,7 +11,8 @@ The documents of a bucket are never listed in pairs:
    already connects most of a group of copies.
 3. The followers of a leader that are still in different components are compared block against block
    inside tasks, which report only links that join components. Those of the largest component are not
-   compared with one another, since that could join nothing. No candidate link is lost.
+   compared with one another, since that could join nothing. Where they fill several blocks, those with
+   too many shingles of their own to be linked with any other are counted out first. No candidate link is lost.
 """
 
 import math
@@ -171,14 +172,10 @@ def _links_among_followers(
     block of strays and one block that is not before it.
     """
     members = stored(_labelled(followers, components, "row").join(sets.select("row", "n_shingles"), "row"))
-    parts = members.groupBy("leader", "component").agg(F.sum("n_shingles").alias("load"), F.count("*").alias("size"))
-    circles = parts.groupBy("leader").agg(
-        F.sum("size").alias("size"),
-        F.max(F.struct("load", "component"))["component"].alias("largest"),
-        F.ceil((F.sum("load") - F.max("load")) / similarity.block_shingles).alias("stray_blocks"),
-        F.ceil(F.max("load") / similarity.block_shingles).alias("other_blocks"),
-    )
-    divided = join_spread(members, stored(circles.where("stray_blocks > 0")), "leader", "size", ["row"])
+    divided = _in_divided_circles(members, similarity)
+    if not (crowded := divided.where("stray_blocks + other_blocks > 2")).isEmpty():
+        hopeless = stored(_beyond_reach(crowded, sets, similarity))
+        divided = _in_divided_circles(members.join(hopeless, ["leader", "row"], "left_anti"), similarity)
 
     stray, strays, others = F.col("component") != F.col("largest"), F.col("stray_blocks"), F.col("other_blocks")
     block = F.when(stray, F.pmod(F.xxhash64("row"), strays)).otherwise(strays + F.pmod(F.xxhash64("row"), others))
@@ -202,6 +199,34 @@ def _links_among_followers(
     )
 
 
+def _in_divided_circles(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The followers of the leaders whose followers are not all in one component, with figures on those."""
+    parts = members.groupBy("leader", "component").agg(
+        F.sum("n_shingles").alias("load"), F.min("n_shingles").alias("smallest"), F.count("*").alias("size")
+    )
+    circles = parts.groupBy("leader").agg(
+        F.sum("size").alias("size"),
+        F.min("smallest").alias("smallest"),
+        F.max(F.struct("load", "component"))["component"].alias("largest"),
+        F.ceil((F.sum("load") - F.max("load")) / similarity.block_shingles).alias("stray_blocks"),
+        F.ceil(F.max("load") / similarity.block_shingles).alias("other_blocks"),
+    )
+    return stored(join_spread(members, stored(circles.where("stray_blocks > 0")), "leader", "size", ["row"]))
+
+
+def _beyond_reach(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that would be linked with no other even if it had all of their shingles that anyone else has."""
+    shingles = sets.join(members, "row", "left_semi").select("row.*", F.explode("shingles").alias("shingle"))
+    owner = F.struct(*(F.any_value(name).alias(name) for name in shingles.columns[:-1])).alias("row")
+    unshared = shingles.groupBy("shingle").agg(owner, F.count("*").alias("owners")).where("owners = 1")
+    best = F.col("n_shingles") - F.col("unshared")
+    return (
+        members.join(unshared.groupBy("row").agg(F.count("*").alias("unshared")), "row")
+        .where(~similarity.links(best, F.col("n_shingles"), F.greatest(best, "smallest")))
+        .select("leader", "row")
+    )
+
+
 def _joining_links(tile: pa.Table, similarity: Similarity) -> pa.Table:
     """Compare each probing set with all sets of the tile. Return a spanning forest of the links between components."""
     shingles, offsets = W.flat(tile["shingles"].combine_chunks())
