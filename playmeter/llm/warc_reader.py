@@ -1,36 +1,29 @@
-"""Reading uncompressed WARC files in parallel splits, with record boundaries verified by their chain.
+"""Reading WARC files in parallel splits, with record boundaries verified by their chain.
 
-A payload may contain anything, even whole records, so finding the magic ``WARC/1.`` proves nothing.
-But each header gives the offset of the next record, and the true records are exactly those that this
+A payload may contain anything, even whole records, so finding the magic of a record proves nothing.
+But each record tells where the next one starts, and the true records are exactly those that this
 chain reaches from the start of the file.
 
-1. A task per split emits every candidate with its successor, and follows the links within the split.
-2. Pointer jumping doubles the reach of each link per round, and so finds, in a logarithmic number of
-   rounds, where the chain from offset 0 enters each split.
+1. A task per split finds every candidate with its successor, and jumps these pointers until they leave the split.
+2. Pointer jumping goes on across splits, as joins that double the reach of each link per round. That
+   finds, in a logarithmic number of rounds, where the chain from offset 0 enters each split.
 3. A task per split reads its records from that entry on. No payload is shuffled.
-
-Tasks read byte ranges through Arrow's file systems: local, HDFS, S3, GCS and Azure.
 """
 
-import re
 from collections.abc import Iterator
-from dataclasses import dataclass
-from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmeter.llm.frames import stored
+from playmeter.llm.warc_records import BLANK_LINE, Split, open_split
 
-SPLIT_BYTES = 16 << 20
-BATCH_BYTES = 4 << 20
+SPLIT_BYTES = 4 << 20
+MAX_TASKS = 50_000
 
-_MAGIC = re.compile(rb"WARC/1\.[01]\r\n")
-_MAGIC_BYTES = 10
-_FIELDS = re.compile(rb"(?:(?:[-\w.]++:|[ \t])[^\r\n]*+\r\n)*+")
-_BLANK_LINE = b"\r\n\r\n"
+_PLACE = ["path", "length", "offset"]
 _RECORDS = pa.schema(
     {
         "path": pa.string(),
@@ -45,6 +38,8 @@ _RECORDS = pa.schema(
 def read_warc(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES, strict: bool = True) -> DataFrame:
     """The records of a WARC file, or of all files in a folder. An empty file has none.
 
+    A file whose name ends in ``.gz`` must hold one gzip member per record, as the standard recommends.
+
     Returns ``path``, ``offset``, ``headers`` (names in lower case), ``http_head`` (null unless the block
     is an HTTP message) and ``payload`` (the rest of the block). If the chain of a file breaks before its
     end, the job fails and names the place; unless ``strict``, the records before the break are returned.
@@ -52,7 +47,8 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES, st
     files = spark.read.format("binaryFile").load(path).select("path", "length").where("length > 0")
     starts = F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(split_bytes).cast("long"))
     splits = stored(files.withColumn("offset", F.explode(starts)))
-    tasks, longest = splits.agg(F.greatest(F.count("*"), F.lit(1)), F.coalesce(F.max("offset"), F.lit(0))).first()
+    count, longest = splits.agg(F.count("*"), F.zeroifnull(F.max("offset"))).first()
+    tasks = min(max(count, 1), MAX_TASKS)
 
     links = splits.repartition(tasks).mapInArrow(
         lambda batches: _candidate_links(batches, split_bytes), "path string, length long, offset long, target long"
@@ -70,97 +66,51 @@ def reachable(links: DataFrame, starts: DataFrame, steps: int) -> DataFrame:
     A place has at most one link, to a later ``target``. After round ``k``, the links span ``2 ** k`` steps,
     and all places nearer than that have been reached.
     """
-    place = ["path", "length", "offset"]
-    reached = starts.select(place)
-    for rounds_left in reversed(range(steps.bit_length())):
-        reached = stored(reached.union(reached.join(links, place).select("path", "length", "target")))
-        if rounds_left:
-            onward = links.toDF("path", "length", "target", "beyond")
-            links = stored(links.join(onward, ["path", "length", "target"]).select(*place, "beyond").toDF(*links.columns))
+    reached, target = starts.select(_PLACE), ["path", "length", "target"]
+    for number in range(steps.bit_length()):
+        if number == 0:
+            links = links.join(reached.union(links.select(target)).distinct(), _PLACE, "left_semi")
+        else:
+            links = links.join(links.toDF(*target, "beyond"), target).select(*_PLACE, F.col("beyond").alias("target"))
+        links = stored(links)
+        reached = stored(reached.union(reached.join(links, _PLACE).select(target)))
     return reached
 
 
-@dataclass(frozen=True)
-class _Record:
-    headers: dict[str, str]
-    block_start: int
-    block_end: int
-
-    @property
-    def successor(self) -> int:
-        return self.block_end + len(_BLANK_LINE)
-
-
-class _Split:
-    """The bytes from an offset to the end of its split in memory, and the rest of the file on demand."""
-
-    def __init__(self, file: pa.NativeFile, length: int, offset: int, split_bytes: int):
-        self._file, self._length, self.start = file, length, offset
-        self.end = min(length, (offset // split_bytes + 1) * split_bytes)
-        self._data = file.read_at(self.end + _MAGIC_BYTES - 1 - offset, offset)
-
-    def read(self, start: int, end: int) -> bytes:
-        if end <= self.start + len(self._data):
-            return self._data[start - self.start : end - self.start]
-        return self._file.read_at(min(end, self._length) - start, start) if start < self._length else b""
-
-    def magic_offsets(self) -> list[int]:
-        return [self.start + match.start() for match in _MAGIC.finditer(self._data)]
-
-    def record_at(self, offset: int) -> _Record | None:
-        """The record that starts here, if its header is well formed and its block ends where that says."""
-        size = 1024
-        while True:
-            head = self.read(offset, offset + size)
-            if not _MAGIC.match(head):
-                return None
-            end = _FIELDS.match(head, _MAGIC_BYTES).end()
-            if b"\n" in head[end:] or len(head) < size:
-                break
-            size *= 4
-        lines = re.sub(r"\r\n[ \t]+", " ", head[_MAGIC_BYTES:end].decode(errors="replace")).split("\r\n")[:-1]
-        headers = {name.lower(): value.strip(" \t") for name, _, value in (line.partition(":") for line in lines)}
-        if head[end : end + 2] != b"\r\n" or not re.fullmatch("[0-9]{1,18}", headers.get("content-length", "")):
-            return None
-        record = _Record(headers, offset + end + 2, offset + end + 2 + int(headers["content-length"]))
-        return record if self.read(record.block_end, record.successor) == _BLANK_LINE else None
-
-
-def _splits(batches: Iterator[pa.RecordBatch], split_bytes: int) -> Iterator[tuple[str, int, _Split]]:
+def _splits(batches: Iterator[pa.RecordBatch], split_bytes: int) -> Iterator[Split]:
     for batch in batches:
-        for path, length, offset in zip(*batch.select(["path", "length", "offset"]).to_pydict().values(), strict=True):
-            system, inner = FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe=":/@"))
-            with system.open_input_file(inner) as file:
-                yield path, length, _Split(file, length, offset, split_bytes)
+        for place in batch.to_pylist():
+            end = min(place["length"], (place["offset"] // split_bytes + 1) * split_bytes)
+            with open_split(place["path"], place["length"], place["offset"], end) as split:
+                yield split
 
 
 def _candidate_links(batches: Iterator[pa.RecordBatch], split_bytes: int) -> Iterator[pa.RecordBatch]:
     """For each candidate whose chain goes on in a later split, the offset at which it first does."""
-    for path, length, split in _splits(batches, split_bytes):
-        targets = {}
-        for offset in reversed(split.magic_offsets()):
-            if record := split.record_at(offset):
-                target = record.successor if record.successor >= split.end else targets.get(record.successor, length)
-                if target < length:
-                    targets[offset] = target
-        if targets:
-            file = {"path": [path] * len(targets), "length": [length] * len(targets)}
-            yield pa.record_batch(file | {"offset": list(targets), "target": list(targets.values())})
+    for split in _splits(batches, split_bytes):
+        found = [(offset, record.successor) for offset in split.magic_offsets() if (record := split.record_at(offset))]
+        offsets, targets = np.array(found, np.int64).reshape(-1, 2).T
+        while (inside := np.isin(targets, offsets)).any():
+            targets[inside] = targets[np.searchsorted(offsets, targets[inside])]
+        leaving = (targets >= split.end) & (targets < split.length)
+        if count := np.count_nonzero(leaving):
+            file = {"path": [split.path] * count, "length": [split.length] * count}
+            yield pa.record_batch(file | {"offset": offsets[leaving], "target": targets[leaving]})
 
 
 def _read_records(batches: Iterator[pa.RecordBatch], split_bytes: int, strict: bool) -> Iterator[pa.RecordBatch]:
-    for path, _, split in _splits(batches, split_bytes):
-        rows, offset = [], split.start
+    for split in _splits(batches, split_bytes):
+        rows, held, offset = [], 0, split.start
         while offset < split.end and (record := split.record_at(offset)):
-            http_head, payload = None, split.read(record.block_start, record.block_end)
+            http_head, payload = None, record.block()
             if record.headers.get("content-type", "").lower().startswith("application/http"):
-                head, _, payload = payload.partition(_BLANK_LINE)
+                head, _, payload = payload.partition(BLANK_LINE)
                 http_head = head.decode("latin-1")
-            rows.append(dict(zip(_RECORDS.names, (path, offset, record.headers, http_head, payload), strict=True)))
-            offset = record.successor
-            if offset - rows[0]["offset"] >= BATCH_BYTES:
+            rows.append(dict(zip(_RECORDS.names, (split.path, offset, record.headers, http_head, payload), strict=True)))
+            held, offset = held + len(payload), record.successor
+            if held >= split_bytes:
                 yield pa.RecordBatch.from_pylist(rows, _RECORDS)
-                rows = []
+                rows, held = [], 0
         if strict and offset < split.end:
-            raise ValueError(f"{path} is damaged: no whole record starts at byte {offset}")
+            raise ValueError(f"{split.path} is damaged: no whole record starts at byte {offset}")
         yield pa.RecordBatch.from_pylist(rows, _RECORDS)

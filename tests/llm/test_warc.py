@@ -1,5 +1,6 @@
 """WARC archives in a round trip. The nested and damaged records are made up for the test."""
 
+import gzip
 from datetime import UTC, datetime
 from hashlib import sha256
 
@@ -43,6 +44,15 @@ def test_records_inside_payloads_are_not_taken_for_records(spark, tmp_path, spli
     assert found[-1].headers["note"] == "n" * 1500 + " more"
 
 
+def test_gzip_members_inside_payloads_are_not_taken_for_records(spark, tmp_path):
+    blocks = [gzip.compress(record(b"inner")) * 9, b"", b"text " * 9_000]
+    # Without compression, the members inside the first block appear in the file as they are.
+    members = [gzip.compress(record(block), compresslevel=level) for level, block in enumerate(blocks)]
+    (tmp_path / "crawl.warc.gz").write_bytes(b"".join(members))
+    found = sorted(read_warc(spark, str(tmp_path), split_bytes=400).collect(), key=lambda row: row.offset)
+    assert [bytes(row.payload) for row in found] == blocks
+
+
 def test_pages_come_back_and_repeated_payloads_are_stored_once(spark, tmp_path):
     large, small, nested = "é" * 50, "x" * 99, record(b"inner").decode() * 40
     responses = [(3, "http://a.test/", large), (4, None, small), (5, "u", small), (6, "", None), (6, "", "")]
