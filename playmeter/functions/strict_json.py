@@ -4,7 +4,8 @@
 cannot tell a broken document from a mistyped field. Here the text is parsed once into a variant
 and each declared field is kept only if its JSON type is the declared one. So:
 
-* the document is null exactly when the text is not a JSON object (with distinct keys);
+* the document is null exactly when the text is not a JSON object;
+* of a repeated key, the last value counts;
 * a field that is absent, null or of another type is null, and never affects its neighbours;
 * a field declared as ``variant`` is passed on as it is, for ``is_given`` and ``typed``.
 """
@@ -31,23 +32,38 @@ def typed(variant: Column, spark_type: str) -> Column:
     return F.when(F.schema_of_variant(variant) == _JSON_TYPES[spark_type], value.try_cast(spark_type))
 
 
+def clamped_integer(variant: Column) -> Column:
+    """A ``variant`` field as a bigint. An integer that is too large gives the nearest bigint, so it is not missing."""
+    kind, number = F.schema_of_variant(variant), variant.try_cast("double")
+    # The parser makes a decimal of an integer beyond 64 bits, and a double of one beyond 38 digits.
+    limit = F.when(kind.rlike(r"^DECIMAL\(\d+,0\)$"), 2.0**63).when(kind == "DOUBLE", 1e38)
+    return F.coalesce(typed(variant, "bigint"), F.when(number >= limit, 2**63 - 1).when(number <= -limit, -(2**63)))
+
+
 def with_json(rows: DataFrame, text: ColumnOrName, schema: str, name: str, keyed_by: str | None = None) -> DataFrame:
     """Add the column ``name``: the JSON object in ``text``, read as the DDL struct ``schema``.
 
     For objects whose keys are ids, ``keyed_by`` names the column that holds the id wanted. ``schema``
     then describes the value under it, which becomes the document's only field, ``block``.
+
+    Spark accepts repeated keys only by a setting of the session, which is switched on here and stays on.
     """
-    declared, document = DataType.fromDDL(schema), F.get("_values", 0)
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    declared, document = DataType.fromDDL(schema), F.col("_document")
     if keyed_by:
         shape = MapType(StringType(), _untyped(declared))
         fields = F.struct(_conformed(document[F.col(keyed_by)], declared).alias("block"))
     else:
         shape, fields = _untyped(declared), _conformed(document, declared)
-    # The parser stops after the first value. Inside brackets it must account for what follows.
-    values = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).try_cast(ArrayType(shape))
-    is_object = (F.size("_values") == 1) & document.isNotNull()
-    return rows.withColumn("_values", values).select(
-        *rows.columns, computed_once(F.when(is_object, fields)).alias(name)
+    # The parser ignores what follows the first value. So the text is put into an array before its own hash,
+    # which it cannot contain: only if that comes out as the second item was the text one whole value.
+    seal = F.xxhash64(text)
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+    whole = F.try_variant_get("_sealed", "$[1]", "string") == seal.cast("string")
+    return (
+        rows.withColumn("_sealed", sealed)
+        .withColumn("_document", F.when(whole, F.try_variant_get("_sealed", "$[0]", shape.simpleString())))
+        .select(*rows.columns, computed_once(F.when(document.isNotNull(), fields)).alias(name))
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmeter.functions.columns import by_value, first_label
-from playmeter.functions.strict_json import with_json
+from playmeter.functions.strict_json import clamped_integer, with_json
 
 PLAYERS = "steam_player_count"
 VIEWERS = "twitch_viewers"
@@ -29,7 +29,7 @@ _LANGUAGE_BODY = "struct<data: array<struct<language: string, viewer_count: bigi
 _CATEGORY_BODY = "struct<data: array<struct<id: string, name: string>>>"
 _ANY_LIST_BODY = "struct<data: array<struct<>>>"
 _PRICE_BLOCK = """struct<success: boolean, data: struct<price_overview: struct<
-    currency: string, initial: bigint, final: bigint, discount_percent: bigint>>>"""
+    currency: string, initial: variant, final: variant, discount_percent: variant>>>"""
 _LISTING_BLOCK = """struct<success: boolean, data: struct<type: string, name: string,
     developers: array<string>, genres: array<struct<description: string>>>>"""
 
@@ -90,17 +90,20 @@ def stream_languages(calls: DataFrame) -> DataFrame:
 
 
 def price_readings(calls: DataFrame) -> DataFrame:
-    """Usable price answers, in cents, with defaults for the fields that the store leaves out."""
+    """Usable price answers, in cents, with defaults for the fields that the store leaves out.
+
+    A figure beyond 64 bits is given as the nearest one within them, and so never gets a default.
+    """
     offer = F.col("body.block.data.price_overview")
-    final = offer["final"]
+    final, initial, discount = (clamped_integer(offer[name]) for name in ("final", "initial", "discount_percent"))
     return (
         _readable(calls, PRICES, _PRICE_BLOCK, keyed_by="identifier")
         .where(F.col("body.block.success") & final.isNotNull())
         .select(
             *_CALL,
             final.alias("final_cents"),
-            F.coalesce(offer["initial"], final).alias("initial_cents"),
-            F.zeroifnull(offer["discount_percent"]).alias("discount_percent"),
+            F.coalesce(initial, final).alias("initial_cents"),
+            F.zeroifnull(discount).alias("discount_percent"),
             F.coalesce(offer["currency"], F.lit("EUR")).alias("currency"),
         )
     )
@@ -140,7 +143,7 @@ def with_verdict(calls: DataFrame) -> DataFrame:
     lacking = {
         PLAYERS: F.isnull("_players.response.player_count"),
         VIEWERS: F.isnull("_list.data"),
-        PRICES: F.isnull("_prices.block.data.price_overview.final"),
+        PRICES: F.isnull(clamped_integer(F.col("_prices.block.data.price_overview.final"))),
     }
     fault = first_label(
         {
