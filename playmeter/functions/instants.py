@@ -4,8 +4,11 @@ Everything is computed from microseconds since the epoch, so no result depends o
 time zone.
 """
 
+import logging
 from collections.abc import Iterable
-from datetime import UTC, date, datetime, time, timedelta
+from datetime import UTC, date, datetime, time, timedelta, tzinfo
+from functools import cache
+from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +16,8 @@ from pyspark.sql import functions as F
 from playmeter.functions.columns import ColumnOrName
 from playmeter.functions.exact import ceil_div, floor_div, quotient, truncated_div, wide_sum
 
+log = logging.getLogger(__name__)
+
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 MICROSECOND = timedelta(microseconds=1)
 SECOND = timedelta(seconds=1)
@@ -112,10 +117,20 @@ def mean_span(span_micros: Column, unit: timedelta, result: str) -> Column:
     return quotient(wide_sum(span_micros), spans * micros(unit), result)
 
 
+@cache
+def display_zone(name: str) -> tzinfo:
+    """The named time zone, or UTC if there is none: a wrong setting must not keep a notice from going out."""
+    try:
+        return ZoneInfo(name)
+    except (ZoneInfoNotFoundError, ValueError, OSError):
+        log.warning("%r is no time zone, so times are shown in UTC", name)
+        return UTC
+
+
 def wall_clock(instant: ColumnOrName, zone: str, pattern: str = "dd/MM HH:mm") -> Column:
     """The instant as a clock in ``zone`` shows it."""
     in_utc = F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr("TIMESTAMP_NTZ '1970-01-01'"))
-    return F.date_format(F.convert_timezone(F.lit("UTC"), F.lit(zone), in_utc), pattern)
+    return F.date_format(F.convert_timezone(F.lit("UTC"), F.lit(str(display_zone(zone))), in_utc), pattern)
 
 
 def parse_iso_instant(text: Column) -> Column:

@@ -7,12 +7,11 @@ when all is well, so that its absence is noticed, and it reports when the engine
 import html
 from collections.abc import Sequence
 from datetime import datetime
-from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from playmeter.functions.instants import HOUR, moment, wall_clock, whole_minutes
+from playmeter.functions.instants import HOUR, display_zone, moment, wall_clock, whole_minutes
 from playmeter.operators.keys import stacked
 from playmeter.outcome import Outcome
 from playmeter.plans.supervision.gauges import Signals
@@ -61,7 +60,7 @@ def compose_bulletin(found: Sequence[Row], banner: Sequence[Row], as_of: datetim
     warning = " <b>It is silent: the alerts below may be out of date.</b>" if engine.alarm else ""
     return "\n".join(
         [
-            f"<b>Platform bulletin of {as_of.astimezone(ZoneInfo(zone)):%d/%m %H:%M}</b>",
+            f"<b>Platform bulletin of {as_of.astimezone(display_zone(zone)):%d/%m %H:%M}</b>",
             f"Last run of the alert engine: {engine.since_local or 'never'}.{warning}",
             "",
             *(f"{row.element}: {'?' if row.value is None else row.value} {row.unit} ({row.state})" for row in banner),

@@ -18,6 +18,7 @@ from playmeter.functions.text import duration_text, html_escaped
 from playmeter.operators.upsert import new, old, update
 from playmeter.outcome import JobError, Outcome
 from playmeter.plans.supervision.rules import is_critical, is_open
+from playmeter.redaction import describe
 from playmeter.settings import DISPLAY_ZONE
 from playmeter.sources.inline import inline_rows
 from playmeter.sources.journal import NOTIFIER, journaled
@@ -115,6 +116,6 @@ def _deliver(notices: DataFrame, channel: Channel | None) -> DataFrame:
         try:
             if channel(notice):
                 delivered.append((notice.alert_id, notice.kind))
-        except Exception:
-            log.exception("the %s notice of alert %d could not be sent", notice.kind, notice.alert_id)
+        except Exception as error:
+            log.error("the %s notice of alert %d could not be sent: %s", notice.kind, notice.alert_id, describe(error))
     return inline_rows(notices.sparkSession, delivered, "alert_id bigint, kind string")

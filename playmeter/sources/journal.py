@@ -7,7 +7,7 @@ cluster is what failed. A run that was killed keeps only its 'started' entry.
 import json
 import logging
 import secrets
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, date, datetime
@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from playmeter.functions.instants import moment
 from playmeter.operators.keys import first_per_key, stacked
 from playmeter.operators.upsert import from_source, upsert
+from playmeter.outcome import ChecksFailed
+from playmeter.redaction import describe
 from playmeter.sources.files import Folder
 from playmeter.sources.inline import inline_rows
 from playmeter.sources.lake import Batch, Lake
@@ -41,8 +43,7 @@ CATEGORY_RESOLVER = "seed_twitch_ids"
 MAX_ERROR_LENGTH = 2000
 
 _FOLDED = "journal"
-_ENTRY = """run_id bigint, component string, status string, started_at timestamp, ended_at timestamp,
-    records_in bigint, records_written bigint, error_message string, subject string"""
+_ENTRY = f"{JOB_RUNS.columns}, subject string"
 
 
 @dataclass
@@ -59,6 +60,15 @@ class Run:
     ended_at: datetime | None = None
     error_message: str | None = None
 
+    def fail(self, error: BaseException) -> None:
+        """Have the run journaled as failed with this error, without stopping its work."""
+        self.error_message = describe(error)[:MAX_ERROR_LENGTH]
+
+    def record_checks(self, failures: Sequence[str]) -> None:
+        """Have the run journaled as failed if any check is named."""
+        if failures:
+            self.fail(ChecksFailed(failures))
+
 
 @contextmanager
 def journaled(lake: Lake, component: str, subject: str | None = None) -> Iterator[Run]:
@@ -72,12 +82,11 @@ def journaled(lake: Lake, component: str, subject: str | None = None) -> Iterato
     record()
     try:
         yield run
-        run.status = "success"
     except BaseException as error:
-        run.status = "failed"
-        run.error_message = f"{type(error).__name__}: {error}"[:MAX_ERROR_LENGTH]
+        run.fail(error)
         raise
     finally:
+        run.status = "failed" if run.error_message else "success"
         run.ended_at = max(run.started_at, datetime.now(UTC))
         record()
         log.info("%s: %s, %d in, %d written", component, run.status, run.records_in, run.records_written)
@@ -113,13 +122,12 @@ def follow_journal(lake: Lake) -> DataFrame:
 def fold_journal(lake: Lake, before: date) -> int:
     """Merge the entries written before a day into ``job_runs``, so that readers need not open them again.
 
-    Returns the number of days folded. Counters beyond that table's 32 bits become null.
+    Returns the number of days folded.
     """
     days = [day for day in _unfolded_days(lake) if day < before]
     if days:
         table = lake.table(JOB_RUNS)
-        counters = {name: F.col(name).try_cast("int") for name in ("records_in", "records_written")}
-        runs = _latest(_entries(lake, days)).withColumns(counters)
+        runs = _latest(_entries(lake, days))
         started_on = days_in(runs, JOB_RUNS)
         merged = upsert(table.read(started_on), runs, JOB_RUNS.key, from_source(JOB_RUNS.schema.names))
         table.replace(merged, started_on, Batch(_FOLDED, days[-1].toordinal()))

@@ -123,7 +123,7 @@ DIM_GAMES = TableSpec(
     key=("game_id",),
 )
 
-DIM_STORES = TableSpec("dim_stores", "store_id string, name string, source_type string", key=("name",))
+DIM_STORES = TableSpec("dim_stores", "store_id string, name string, source_type string, base_url string", key=("name",))
 
 POPULARITY_COLUMNS = """avg_player_count decimal(12,2), max_player_count int,
     avg_viewer_count decimal(12,2), max_viewer_count int"""
@@ -148,7 +148,7 @@ FACT_PRICES = TableSpec(
 JOB_RUNS = TableSpec(
     "job_runs",
     """run_id bigint, component string, status string, started_at timestamp, ended_at timestamp,
-    records_in int, records_written int, error_message string""",
+    records_in bigint, records_written bigint, error_message string""",
     key=("run_id",),
     dated_by="started_at",
 )

@@ -42,6 +42,7 @@ DAY = date(2025, 3, 30)
         (lambda: whole_minutes(moment(at("30 00:00")), moment(at("30 00:01:59"))), 1),
         (lambda: wall_clock(moment(at("30 00:59")), "Europe/Paris"), "30/03 01:59"),
         (lambda: wall_clock(moment(at("30 01:00")), "Europe/Paris"), "30/03 03:00"),
+        (lambda: wall_clock(moment(at("30 01:00")), "Nowhere/Atall"), "30/03 01:00"),
         (lambda: parse_iso_instant(lit("2025-03-30T02:00:00.5+02:00")), at("30 00:00:00.5")),
         (lambda: parse_iso_instant(lit("2025-03-30T02:00Z")), at("30 02:00")),
         (lambda: parse_iso_instant(lit("2025-03-30T02:00:00")), None),
@@ -80,6 +81,8 @@ def test_json_is_read_without_coercion_or_collateral_loss(spark):
         '{"n": 2147483648}': nothing,
         '{"items": [7, {"v": "x"}, {"v": 3}], "n": 2}': {**nothing, "n": 2, "items": [{"v": None}] * 2 + [{"v": 3}]},
         " {}\r\n": nothing,
+        '{"x": 1, "x": {"y": 1, "y": 2}, "n": 3, "n": 4}': {**nothing, "n": 4},
+        **dict.fromkeys(['{"n": 1}]', '{"n": 1}]<html>', "{},0]", "{},", "7", '"text"']),
         **dict.fromkeys([None, "", "null", "[{}]", '{"n": 1', "{} tail", "{},{}", "{'n': 1}"]),
     }
     texts = inline_rows(spark, [(text,) for text in expected], "text string")

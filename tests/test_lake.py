@@ -11,10 +11,11 @@ from pyspark.sql import DataFrameReader
 from playmeter.functions.instants import DAY
 from playmeter.outcome import JobError
 from playmeter.plans.maintenance import compact_table, import_table, list_unused
+from playmeter.redaction import declare_secret
 from playmeter.sources.files import scratch_folder
 from playmeter.sources.journal import all_runs, fold_journal, journaled, own_runs
 from playmeter.sources.lake import Batch, ConcurrentChange, Lake, MissingTable
-from playmeter.sources.tables import PLAYER_EVENTS
+from playmeter.sources.tables import JOB_RUNS, PLAYER_EVENTS
 from tests.support import Stopped, at, frame, player, records, run, values
 
 SECOND_DAY = date(2025, 3, 2)
@@ -198,3 +199,23 @@ def test_folding_the_journal_changes_no_run(lake_of):
     assert fold_journal(lake, tomorrow) == 0
     assert len(before) == 2 and values(all_runs(lake)) == values(all_runs(lake.branch())) == before
     assert not any("/journal/" in path for path in all_runs(lake).inputFiles())
+
+
+def test_counters_beyond_32_bits_survive_folding_into_a_table_of_narrow_ones(sample_lake):
+    with journaled(sample_lake, "large") as run:
+        run.records_written = 3_000_000_000
+    fold_journal(sample_lake, date.max)
+    assert values(sample_lake.read(JOB_RUNS).where("component = 'large'"), "records_written") == [3_000_000_000]
+
+
+def test_credentials_in_an_error_do_not_reach_the_journal(lake_of):
+    # All credentials are made up for the test.
+    lake = lake_of()
+    declare_secret("open-sesame")
+    text = "open-sesame at https://chat.test/bot12:AB-c/send, db://me:pw@host?password=x&a=1, Bearer e.y"
+    with pytest.raises(Stopped), journaled(lake, "loader"):
+        raise Stopped(text)
+    assert values(all_runs(lake), "error_message") == [
+        "Stopped: [hidden] at https://chat.test/bot[hidden]/send, db://me:[hidden]@host?password=[hidden]&a=1, "
+        "Bearer [hidden]"
+    ]
