@@ -25,19 +25,46 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Narrow rows computed ahead of a join: broadcast if they are few, else read from shared storage.
 
     Spark learns the size of an aggregate only after it has begun to shuffle the other side. Finding
-    out first spares a large table that shuffle.
+    out first spares a large table that shuffle. Either way the join is by hash, so that side is not sorted.
     """
-    head = lookup.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows > MAX_BROADCAST_ROWS:
-        return materialised(lookup)
-    return F.broadcast(lookup.sparkSession.createDataFrame(head, lookup.schema))
+    few = _broadcast(lookup)
+    return materialised(lookup).hint("shuffle_hash") if few is None else few
 
 
-def join_salted(rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread_by: str) -> DataFrame:
-    """An inner join in which a key's rows are spread, by a column that varies, over up to ``SALTS`` tasks.
+def join_salted(rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
+    """An inner or left join in which a key's rows are spread, by a column that varies, over up to ``SALTS`` tasks.
 
     A lookup row is copied only to the salts that occur for its key, so rare keys cost nothing extra.
     """
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), SALTS))
     copies = salted.select(*key, "_salt").distinct().join(lookup, list(key))
-    return salted.join(copies, [*key, "_salt"]).drop("_salt")
+    return salted.join(copies, [*key, "_salt"], how).drop("_salt")
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread_by: str) -> DataFrame:
+    """An inner join without a hot task: the lookup is broadcast if it is counted to be small, and else it is salted."""
+    few = _broadcast(lookup)
+    return join_salted(materialised(rows), lookup, key, spread_by) if few is None else rows.join(few, list(key))
+
+
+def with_membership(rows: DataFrame, members: DataFrame, key: str, spread_by: str, name: str) -> DataFrame:
+    """Add the flag ``name``: whether a row's key is among those of ``members``, which has each once.
+
+    The rows may be wide, so they stay where they are if either the members or the keys that are none
+    are few. Only otherwise are they shuffled, with a salt that also spreads those without a key.
+    """
+    marked = F.lit(True).alias(name)
+    if (few := _broadcast(members.select(key, marked))) is not None:
+        return rows.join(few, key, "left").withColumn(name, F.isnotnull(name))
+    rows = materialised(rows)
+    strangers = materialised(rows.select(key).distinct().join(members, key, "left_anti").select(key, marked))
+    few = _broadcast(strangers)
+    joined = join_salted(rows, strangers, [key], spread_by, "left") if few is None else rows.join(few, key, "left")
+    return joined.withColumn(name, F.isnull(name) & F.isnotnull(key))
+
+
+def _broadcast(lookup: DataFrame) -> DataFrame | None:
+    head = lookup.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    if head.num_rows > MAX_BROADCAST_ROWS:
+        return None
+    return F.broadcast(lookup.sparkSession.createDataFrame(head, lookup.schema))

@@ -1,6 +1,6 @@
-"""Exact ranks and percentiles without sorting a large group in one task.
+"""Exact ranks, percentiles and nearest values without sorting a large group in one task.
 
-Both operators count the rows per value and cut the range of values into *bands* of fixed width.
+The operators reduce the rows per value and cut the range of values into *bands* of fixed width.
 A row's position is the number of rows in earlier bands plus its position within its own band. So
 a window only ever holds the distinct values of one band (at most the band's width) or one row per
 band (at most the range over the width), however many rows the group has.
@@ -8,10 +8,11 @@ band (at most the range over the width), however many rows the group has.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmeter.functions.exact import floor_div, truncated_div
+from playmeter.operators.keys import stacked
 from playmeter.sources.files import materialised
 
 BAND_WIDTH = 1 << 18
@@ -34,6 +35,47 @@ def with_rank(rows: DataFrame, group: Sequence[str], value: str, largest_group:
     return rows.withColumns({"rank": rank.cast("bigint"), "group_total": F.sum(value).over(per_group)})
 
 
+def rows_at_maximum(rows: DataFrame, column: str, at_most: int) -> DataFrame:
+    """The rows in which a column is greatest, computing ``rows`` only once. They are known to be ``at_most`` so many."""
+    if at_most > BAND_WIDTH:
+        rows = materialised(rows)
+        return rows.where(F.col(column) == rows.agg(F.max(column)).scalar())
+    greatest = F.max(column).over(Window.partitionBy())
+    return rows.withColumn("_greatest", greatest).where(F.col(column) == F.col("_greatest")).drop("_greatest")
+
+
+def nearest_values(
+    asked: DataFrame, candidates: DataFrame, group: Sequence[str], value: str, tie_break: str, count: int
+) -> DataFrame:
+    """For each group and ``value`` in ``asked``, the array of the ``count`` candidates ``nearest`` to it, nearest first.
+
+    ``value`` is a ``decimal(12,2)`` column without nulls. Of equally near candidates, that with the smaller
+    ``tie_break`` comes first. A value is compared only with the few next to it in its band and with those
+    at the edges of the bands around, never with all of its group.
+    """
+
+    def closest(items: Column, to: Column) -> Column:
+        keyed = F.transform(items, lambda item: F.struct(F.abs(item[value] - to), item[tie_break], item.alias("item")))
+        return F.slice(F.array_distinct(F.sort_array(keyed)["item"]), 1, count)
+
+    place = F.row_number().over(Window.partitionBy(*group, value).orderBy(tie_break))
+    described = F.struct(*(name for name in candidates.columns if name not in group)).alias("_item")
+    firsts = candidates.select(*group, value, described, place.alias("_place")).where(F.col("_place") <= count)
+    points = (
+        stacked([firsts, asked.select(*group, value).distinct().withColumn("_asked", F.lit(True))])
+        .groupBy(*group, value)
+        .agg(F.collect_list("_item").alias("_own"), F.bool_or("_asked").alias("_asked"))
+        .withColumn("_band", floor_div((F.col(value) * 100).cast("bigint"), BAND_WIDTH))
+    )
+    band = [*group, "_band"]
+    in_band = closest(F.col("_near"), F.col(value)).alias("_own")
+    inside = materialised(_with_nearby(points, band, value, count).select(*band, value, "_asked", in_band))
+    edges = inside.groupBy(*band).agg(F.concat(F.min_by("_own", value), F.max_by("_own", value)).alias("_own"))
+    around = _with_nearby(edges, group, "_band", count).select(*band, F.col("_near").alias("_beyond"))
+    nearest = closest(F.concat("_own", "_beyond"), F.col(value))
+    return inside.where("_asked").join(around, band).select(*group, value, nearest.alias("nearest"))
+
+
 def exact_percentile(
     rows: DataFrame, value: str, percent: int, group: Sequence[str] = (), weight: str | None = None
 ) -> DataFrame:
@@ -77,6 +119,20 @@ def exact_percentile(
     return nearby.groupBy(*group).agg((lower + F.max("_fraction") * (upper - lower)).alias("percentile"))
 
 
+def _with_nearby(points: DataFrame, group: Sequence[str], order: str, reach: int) -> DataFrame:
+    """Add ``_near``: the ``_own`` items of at least the ``reach`` rows on either side that have any."""
+    has_items = F.size("_own") > 0
+    holders = Window.partitionBy(*group, has_items).orderBy(order).rowsBetween(-reach, reach)
+    in_order = Window.partitionBy(*group).orderBy(order)
+    below = F.last("_around", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        points.repartition(*group)
+        .withColumn("_around", F.when(has_items, F.flatten(F.collect_list("_own").over(holders))))
+        .withColumn("_near", F.coalesce(below, F.first("_around", ignorenulls=True).over(whole), "_own"))
+    )
+
+
 def _ranked_in_bands(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     # A struct compares its null fields as equal, which makes the joins below null-safe.
     scored = rows.withColumns(

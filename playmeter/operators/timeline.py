@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from playmeter.functions.exact import floor_div
-from playmeter.functions.instants import SECOND, micros, slot
+from playmeter.functions.instants import DAY, SECOND, micros, slot
 from playmeter.operators.keys import stacked
 from playmeter.operators.lookup import broadcast_if_small
 
-# A slice has five million distinct instants and a year six million slices, which balances the two windows.
-SLICE = 5 * SECOND
+# A key with more rows than this is not sorted in one window.
+ROWS_PER_WINDOW = 1_000_000
 
 # An as-of join compares an event with at most this many versions of its key, and the one before them.
 VERSIONS_PER_CELL = 8
@@ -22,30 +22,50 @@ def with_neighbour(
 ) -> DataFrame:
     """Add ``name``: the nearest non-null ``value`` among the key's earlier (or later) rows.
 
-    The history is cut into slices of time. A row looks first within its slice and otherwise
-    takes what the slices before (or after) hand over, so one window holds a single slice of a
-    key and the other a single row per slice.
+    Most keys take one window each. The few that are counted to be too long for that are cut into slices of time.
+    """
+    counted = rows.groupBy(key).count()
+    long_keys = broadcast_if_small(counted.where(F.col("count") > ROWS_PER_WINDOW).select(key))
+    direction = F.desc if following else F.asc
+    neighbour = _nearest(value, Window.partitionBy(key).orderBy(direction(instant), direction(tie_break)))
+    if long_keys.isEmpty():
+        return rows.withColumn(name, neighbour)
+    sliced = _with_neighbour_by_slices(rows.join(long_keys, key), key, instant, tie_break, value, name, following)
+    short = rows.join(long_keys, key, "left_anti").withColumn(name, neighbour)
+    return stacked([short, sliced]).select(*rows.columns, name)
+
+
+def _with_neighbour_by_slices(
+    rows: DataFrame, key: str, instant: str, tie_break: str, value: Column, name: str, following: bool = False
+) -> DataFrame:
+    """A row looks within its second, then takes what the other seconds of its day hand over, then the other days.
+
+    So a window holds one second of a key, or a row per second of one day, or a row per day.
     """
     direction, at_edge = (F.desc, F.min_by) if following else (F.asc, F.max_by)
 
-    def nearest(column: str, window: WindowSpec) -> Column:
-        return F.last(column, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))
+    def edge(order: Column) -> Column:
+        return at_edge("_value", F.when(F.isnotnull("_value"), order)).alias("_value")
 
-    across_slices = Window.partitionBy(key).orderBy(direction("_slice"))
-    within_slice = Window.partitionBy(key, "_slice").orderBy(direction(instant), direction(tie_break))
-    sliced = rows.withColumns({"_slice": slot(instant, SLICE), "_value": value})
-    handed_over = (
-        sliced.groupBy(key, "_slice")
-        .agg(at_edge("_value", F.when(F.isnotnull("_value"), F.struct(instant, tie_break))).alias("_edge"))
-        .select(key, "_slice", nearest("_edge", across_slices).alias("_handed_over"))
-    )
+    def nearest(within: list[str], *order: str) -> Column:
+        return _nearest(F.col("_value"), Window.partitionBy(*within).orderBy(*map(direction, order)))
+
+    day, second = [key, "_day"], [key, "_day", "_second"]
+    sliced = rows.withColumns({"_day": slot(instant, DAY), "_second": slot(instant, SECOND), "_value": value})
+    seconds = sliced.groupBy(*second).agg(edge(F.struct(instant, tie_break)))
+    days = seconds.groupBy(*day).agg(edge(F.col("_second"))).select(*day, nearest([key], "_day").alias("_far"))
+    handed_over = seconds.select(*second, nearest(day, "_second").alias("_near")).join(days, day)
     return (
-        sliced.withColumn("_near", nearest("_value", within_slice))
-        .join(handed_over, [key, "_slice"])
-        .select(*rows.columns, F.coalesce("_near", "_handed_over").alias(name))
+        sliced.withColumn("_nearest", nearest(second, instant, tie_break))
+        .join(handed_over, second)
+        .select(*rows.columns, F.coalesce("_nearest", "_near", "_far").alias(name))
     )
 
 
+def _nearest(value: Column, window: WindowSpec) -> Column:
+    return F.last(value, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+
 def join_as_of(
     events: DataFrame, versions: DataFrame, key: str, instant: str, tie_break: str, max_age: timedelta
 ) -> DataFrame:
@@ -89,7 +109,7 @@ def _by_merging(
     offers = versions.select(key, instant, F.col(tie_break).alias("_tie"), offer.alias("_offer"))
     timeline = stacked([events, offers]).withColumn("_order", F.struct(F.isnull("_offer"), "_tie"))
     return (
-        with_neighbour(timeline, key, instant, "_order", F.col("_offer"), "_latest")
+        _with_neighbour_by_slices(timeline, key, instant, "_order", F.col("_offer"), "_latest")
         .where("_offer IS NULL")
         .select(*events.columns, F.when(time <= F.col("_latest.last"), F.col("_latest._version")).alias("_version"))
     )

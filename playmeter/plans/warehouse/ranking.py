@@ -1,13 +1,10 @@
 """Where each game stands within its genre: rank, share of the players and trailing mean."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmeter.functions.exact import mean, mean_over, percent
-from playmeter.operators.keys import stacked
-from playmeter.operators.ordering import with_rank
+from playmeter.operators.ordering import rows_at_maximum, with_rank
 from playmeter.plans.warehouse.daily import player_days
 from playmeter.plans.warehouse.dimensions import current_games
 from playmeter.sources.tables import TableSpec
@@ -37,8 +34,8 @@ def latest_ranking(facts: DataFrame, games: DataFrame) -> DataFrame:
     Repeated facts count once, with their greatest value. The trailing mean is taken over each
     game's whole history before the latest day is picked, since its rows may lie far apart.
     """
-    latest_day, game_count = _latest_day(facts, games)
-    latest = (
+    game_count = games.count()
+    per_game = (
         facts.groupBy("game_id", "day")
         .agg(F.max("avg_player_count").alias("players"))
         .withColumn("rows_back", F.row_number().over(Window.partitionBy("game_id").orderBy(F.desc("day"))))
@@ -49,9 +46,9 @@ def latest_ranking(facts: DataFrame, games: DataFrame) -> DataFrame:
             F.max_by("players", "day").alias("avg_player_count"),
             mean("players").alias("trailing_mean"),
         )
-        .where(F.col("day") == latest_day)
         .join(current_games(games), "game_id")
     )
+    latest = rows_at_maximum(per_game, "day", at_most=game_count)
     return with_standing(latest, game_count).select(*GENRE_RANKING.schema.names)
 
 
@@ -67,10 +64,3 @@ def ranking_history(players: DataFrame, mapping: DataFrame) -> DataFrame:
         "genre_share_pct",
         (F.lag("genre_rank").over(by_day) - F.col("genre_rank")).alias("rank_gain"),
     )
-
-
-def _latest_day(facts: DataFrame, games: DataFrame) -> tuple[date | None, int]:
-    """The latest day on which a known game has a fact, and the number of known games."""
-    both = stacked([facts.select("game_id", "day"), games.select("game_id", F.lit(True).alias("known"))])
-    per_game = both.groupBy("game_id").agg(F.max("day").alias("day"), F.bool_or("known").alias("known"))
-    return tuple(per_game.where("known").agg(F.max("day"), F.count("*")).first())

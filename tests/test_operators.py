@@ -13,7 +13,7 @@ from playmeter.operators import lookup
 from playmeter.operators.checks import accepted, grain, has_parent, in_range, not_null, run_checks, unique
 from playmeter.operators.components import connected_components
 from playmeter.operators.keys import first_per_key, last_per_key
-from playmeter.operators.ordering import BAND_WIDTH, exact_percentile, with_rank
+from playmeter.operators.ordering import BAND_WIDTH, exact_percentile, nearest_values, with_rank
 from playmeter.operators.schedule import Schedule, count_covered_keys, firing_spells
 from playmeter.operators.timeline import join_as_of, with_neighbour
 from playmeter.operators.upsert import new, upsert
@@ -74,15 +74,30 @@ def test_percentile_equals_sorting(spark, percent):
     assert values(exact_percentile(rows, "n", percent, ["size"], weight="w")) == expected
 
 
+@pytest.mark.parametrize("band_width", [300, 1 << 18])
+def test_nearest_values_equal_sorting_the_whole_group(spark, monkeypatch, band_width):
+    monkeypatch.setattr("playmeter.operators.ordering.BAND_WIDTH", band_width)
+    draw, schema = random.Random(7), "id int, team int, value decimal(12,2)"
+    candidates = [(n, draw.choice([0] * 40 + [1] * 6 + [2]), Decimal(draw.randrange(-20, 20))) for n in range(160)]
+    asked = [(0, team, Decimal(half) / 2) for team in range(4) for half in range(-70, 70)]
+    frames = inline_rows(spark, asked, schema), inline_rows(spark, candidates, schema)
+    assert values(nearest_values(*frames, ["team"], "value", "id", 3), "team", "value", "nearest.id") == [
+        (team, value, [n for _, n in sorted((abs(v - value), n) for n, t, v in candidates if t == team)[:3]])
+        for _, team, value in asked
+    ]
+
+
 def test_percentile_of_nothing_is_one_null(spark):
     assert values(exact_percentile(spark.range(0), "id", 95)) == [None]
 
 
 @pytest.mark.parametrize("following", [False, True])
-def test_neighbour_equals_the_plain_window(spark, following):
+@pytest.mark.parametrize("rows_per_window", [100, 1000])
+def test_neighbour_equals_the_plain_window(spark, monkeypatch, following, rows_per_window):
+    monkeypatch.setattr("playmeter.operators.timeline.ROWS_PER_WINDOW", rows_per_window)
     draw = random.Random(2)
     drawn = [
-        (row, draw.randrange(3), at("01 00:00") + draw.randrange(60) * 20 * MINUTE, draw.choice([row, None, None]))
+        (row, draw.randrange(3), at("01 00:00") + draw.randrange(60) * 500 * MINUTE, draw.choice([row, None, None]))
         for row in range(300)
     ]
     rows = inline_rows(spark, drawn, "id int, key int, seen timestamp, value int")
