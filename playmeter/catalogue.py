@@ -17,7 +17,7 @@ from playmeter.plans.quality import cleanup, gates
 from playmeter.plans.quality import queries as quality_queries
 from playmeter.plans.supervision import alerts, heartbeat, notices
 from playmeter.plans.supervision import queries as supervision_queries
-from playmeter.plans.warehouse import backfill, dimensions, facts, history, nightly, rebuild
+from playmeter.plans.warehouse import backfill, catch_up, dimensions, facts, history, nightly, rebuild
 from playmeter.plans.warehouse import queries as warehouse_queries
 from playmeter.sources import tables
 from playmeter.sources.tables import TableSpec
@@ -49,9 +49,10 @@ JOBS: dict[str, Callable[..., Outcome]] = {
     "merge-games": dimensions.load_games,
     "merge-popularity": facts.load_popularity,
     "merge-prices": facts.load_prices,
-    "backfill-days": backfill.backfill_days,
+    "catch-up": catch_up.catch_up,
+    "backfill-days": backfill.backfill_warehouse,
     "promote-on-time": backfill.promote_on_time,
-    "correct-late-days": backfill.correct_late_days,
+    "correct-late-days": backfill.correct_warehouse,
     "rebuild-layers": rebuild.rebuild_layers,
     "check-integrity": gates.check_integrity,
     "check-contracts": gates.check_contracts,

@@ -78,10 +78,11 @@ def integrity_report(games: DataFrame, popularity: DataFrame, prices: DataFrame)
     return report.select("check_name", "table_rows", "violations", "status")
 
 
-def promotion_report(games: DataFrame, popularity: DataFrame, prices: DataFrame, day: date) -> DataFrame:
-    """The result of the ``PROMOTION_CHECKS``, and of one more: that the promoted day has facts."""
-    day_is_there = popularity.where(F.col("day") == day).agg(
-        F.lit("day_without_facts").alias("check_name"), (F.count("*") == 0).cast("bigint").alias("violations")
+def promotion_report(games: DataFrame, popularity: DataFrame, prices: DataFrame, *days: date) -> DataFrame:
+    """The result of the ``PROMOTION_CHECKS``, and of one more: that each promoted day has facts."""
+    with_facts = popularity.where(F.col("day").isin(list(days))).select("day").distinct()
+    day_is_there = with_facts.agg(
+        F.lit("day_without_facts").alias("check_name"), (len(days) - F.count("*")).alias("violations")
     )
     report = stacked([run_checks(star_tables(games, popularity, prices), PROMOTION_CHECKS), day_is_there])
     return with_status(report.select("check_name", "violations"))

@@ -13,7 +13,9 @@ from playmeter.functions.instants import DAY, days_from, floor_to, moment, shift
 from playmeter.operators.keys import last_per_key
 from playmeter.operators.upsert import from_source, upsert
 from playmeter.outcome import Outcome
-from playmeter.plans.warehouse.daily import PLAYER_MEASURES, TITLE_DAY, played_days, player_days, with_day
+from playmeter.plans.warehouse.daily import MEASURES, PLAYER_MEASURES, TITLE_DAY, played_days, player_days, with_day
+from playmeter.plans.warehouse.dimensions import promote_games
+from playmeter.plans.warehouse.facts import merge_popularity
 from playmeter.plans.warehouse.nightly import EmptyDay
 from playmeter.session import in_parallel
 from playmeter.settings import PROMOTION_DELAY
@@ -21,7 +23,14 @@ from playmeter.sources.inline import settled
 from playmeter.sources.journal import journaled, own_runs
 from playmeter.sources.lake import Lake
 from playmeter.sources.sinks import days_in, store_merged
-from playmeter.sources.tables import GAME_MAPPING, PLAYER_EVENTS, POPULARITY_COLUMNS, VIEWER_EVENTS, TableSpec
+from playmeter.sources.tables import (
+    FACT_POPULARITY,
+    GAME_MAPPING,
+    PLAYER_EVENTS,
+    POPULARITY_COLUMNS,
+    VIEWER_EVENTS,
+    TableSpec,
+)
 
 log = logging.getLogger(__name__)
 
@@ -136,12 +145,35 @@ def correct_late_days(lake: Lake, since: datetime | None = None) -> Outcome:
     found = lake.table(LATE_CORRECTIONS).replace(late_title_days(players))
     corrections = found.read()
     if days := days_in(corrections, TITLE_PLAYERS):
-        source = corrections.withColumnsRenamed(
-            {"corrected_avg": "avg_player_count", "corrected_max": "max_player_count"}
-        )
+        source = _as_figures(corrections)
         store_merged(facts, upsert(facts.read(days), source, TITLE_DAY, from_source(PLAYER_MEASURES)), days)
     return Outcome(corrections, {"corrected": found.metrics["rows"], "days_rewritten": len(days)})
 
 
+def backfill_warehouse(lake: Lake, first_day: date, last_day: date, as_of: datetime) -> Outcome:
+    """Backfill a range as journaled daily runs that resume after a stop, and merge it into the popularity facts."""
+    outcome = backfill_days(lake, first_day, last_day)
+    _merge_into_facts(lake, lake.table(TITLE_POPULARITY).read(days_from(first_day, last_day)), MEASURES, as_of)
+    return outcome
+
+
+def correct_warehouse(lake: Lake, as_of: datetime, since: datetime | None = None) -> Outcome:
+    """Find the title-days that have late readings, and correct their players in the popularity facts."""
+    outcome = correct_late_days(lake, since)
+    _merge_into_facts(lake, _as_figures(outcome.rows), PLAYER_MEASURES, as_of)
+    return outcome
+
+
+def _merge_into_facts(lake: Lake, figures: DataFrame, measures: tuple[str, ...], as_of: datetime) -> None:
+    if days := days_in(figures, FACT_POPULARITY):
+        games, facts = promote_games(lake, as_of), lake.table(FACT_POPULARITY)
+        mapped = figures.join(lake.read(GAME_MAPPING), "steam_appid", "left_semi")
+        store_merged(facts, merge_popularity(facts.read(days), mapped, games, measures), days)
+
+
+def _as_figures(corrections: DataFrame) -> DataFrame:
+    return corrections.withColumnsRenamed({"corrected_avg": "avg_player_count", "corrected_max": "max_player_count"})
+
+
 def _is_late() -> Column:
     return F.col("ingested_at") > shifted(floor_to("collected_at", DAY), PROMOTION_DELAY)

@@ -1,5 +1,6 @@
 """The game and store dimensions. The warehouse enforces no keys, so readers must expect repeats."""
 
+import itertools
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from playmeter.functions.instants import moment
 from playmeter.functions.text import surrogate_id
-from playmeter.operators.keys import first_per_key
+from playmeter.operators.keys import first_per_key, stacked
 from playmeter.operators.upsert import as_inserted, from_source, upsert
 from playmeter.outcome import Outcome
 from playmeter.sources.inline import inline_rows
@@ -15,9 +16,10 @@ from playmeter.sources.lake import Lake, Written
 from playmeter.sources.sinks import store_merged
 from playmeter.sources.tables import DIM_GAMES, DIM_STORES, GAME_MAPPING
 
-# The one store whose prices are collected: its id, name and kind of source.
-STORE_ID = "store-1"
-STORE = (STORE_ID, "Steam", "api")
+# The one store whose prices are collected: the id that it gets by default, its name, kind of source and address.
+DEFAULT_STORE_ID = "store-1"
+STORE_NAME = "Steam"
+STORE_DETAILS = (STORE_NAME, "api", "https://store.steampowered.com")
 
 MAPPED_ATTRIBUTES = ("unified_name", "genre", "developer", "twitch_game_id")
 
@@ -63,18 +65,40 @@ def load_games(lake: Lake, as_of: datetime) -> Outcome:
     return Outcome(written.read(), written.metrics)
 
 
+def promote_games(lake: Lake, as_of: datetime) -> DataFrame:
+    """Merge the active titles into the stored dimension, see that each title in it has an id, and return its rows."""
+    mapping, dimension = lake.read(GAME_MAPPING), lake.table(DIM_GAMES)
+    known = dimension.read()
+    merged = stacked([merge_games(known, mapping, as_of), games_for_shadowed_titles(known, mapping, as_of)])
+    return store_merged(dimension, merged).read()
+
+
 def read_stores(lake: Lake) -> DataFrame:
     """The store dimension: as stored, or the one known store if it has not been written yet."""
     stores = lake.table(DIM_STORES)
-    return stores.read() if stores.exists() else inline_rows(lake.spark, [STORE], DIM_STORES.schema)
+    return stores.read() if stores.exists() else _store(lake, DEFAULT_STORE_ID)
 
 
-def load_store(lake: Lake) -> Written:
-    """Add the store unless one of its name is there; a second would double every price."""
+def find_store_id(lake: Lake) -> str:
+    """The id that the store's name has in the dimension, or else the one that it will be given."""
     stores = lake.table(DIM_STORES)
-    stored, store = stores.read(), inline_rows(lake.spark, [STORE], DIM_STORES.schema)
-    absent = as_inserted(stored, store.join(stored.select("name"), "name", "left_anti"))
-    return store_merged(stores, stored.withColumn("action", F.lit("untouched")).unionByName(absent))
+    stored = stores.read().collect() if stores.exists() else []
+    taken = {store.store_id for store in stored}
+    free = next(name for number in itertools.count(1) if (name := f"store-{number}") not in taken)
+    return min((store.store_id for store in stored if store.name == STORE_NAME), default=free)
+
+
+def load_store(lake: Lake, store_id: str) -> Written:
+    """Add the store under the id from ``find_store_id``, unless its name is there; a second would double every price."""
+    stores = lake.table(DIM_STORES)
+    stored, absent = stores.read(), _store(lake, store_id)
+    if stores.exists():
+        absent = absent.join(stored.select("name"), "name", "left_anti")
+    return store_merged(stores, stacked([stored.withColumn("action", F.lit("untouched")), as_inserted(stored, absent)]))
+
+
+def _store(lake: Lake, store_id: str) -> DataFrame:
+    return inline_rows(lake.spark, [(store_id, *STORE_DETAILS)], DIM_STORES.schema)
 
 
 def _new_game(as_of: datetime) -> dict[str, Column]:

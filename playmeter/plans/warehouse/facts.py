@@ -11,7 +11,7 @@ from playmeter.operators.keys import last_per_key
 from playmeter.operators.upsert import from_source, upsert
 from playmeter.outcome import Outcome
 from playmeter.plans.warehouse.daily import MEASURES, played_days
-from playmeter.plans.warehouse.dimensions import STORE_ID, game_titles, load_store
+from playmeter.plans.warehouse.dimensions import find_store_id, game_titles, load_store
 from playmeter.session import in_parallel
 from playmeter.sources.lake import Lake, Table
 from playmeter.sources.sinks import days_in, store_merged
@@ -39,14 +39,14 @@ def merge_popularity(
     return upsert(facts, source, FACT_POPULARITY.key, from_source(measures))
 
 
-def merge_prices(facts: DataFrame, snapshots: DataFrame, games: DataFrame) -> DataFrame:
-    """The facts with the snapshots merged in. A match takes price and flag but keeps its currency."""
+def merge_prices(facts: DataFrame, snapshots: DataFrame, games: DataFrame, store_id: str) -> DataFrame:
+    """The facts with a store's snapshots merged in. A match takes price and flag but keeps its currency."""
     offers = snapshots.join(game_titles(games), "steam_appid").select(
         "game_id",
         "collected_at",
         "currency",
         "snapshot_id",
-        F.lit(STORE_ID).alias("store_id"),
+        F.lit(store_id).alias("store_id"),
         F.col("price_final").alias("price"),
         (F.col("discount_percent") > 0).alias("promotion_flag"),
     )
@@ -74,8 +74,9 @@ def load_prices(lake: Lake, since: datetime | None = None) -> Outcome:
     """
     snapshots, facts = lake.required(PRICE_SNAPSHOTS), lake.table(FACT_PRICES)
     days = _days_written(since, snapshots)
-    merged = merge_prices(facts.read(days), snapshots.read(days), lake.read(DIM_GAMES))
-    _, written = in_parallel(lake.spark, lambda: load_store(lake), lambda: store_merged(facts, merged, days))
+    store_id = find_store_id(lake)
+    merged = merge_prices(facts.read(days), snapshots.read(days), lake.read(DIM_GAMES), store_id)
+    _, written = in_parallel(lake.spark, lambda: load_store(lake, store_id), lambda: store_merged(facts, merged, days))
     return Outcome(written.read(), written.metrics)
 
 

@@ -23,7 +23,7 @@ from playmeter.plans.warehouse.daily import (
     player_days,
     viewer_days,
 )
-from playmeter.plans.warehouse.dimensions import load_store, merge_games
+from playmeter.plans.warehouse.dimensions import find_store_id, load_store, merge_games
 from playmeter.plans.warehouse.facts import merge_popularity, merge_prices
 from playmeter.plans.warehouse.nightly import require_player_events
 from playmeter.plans.warehouse.ranking import GENRE_RANKING, latest_ranking
@@ -89,17 +89,17 @@ def staged_days(lake: Lake) -> DataFrame:
 def merge_staged(lake: Lake, as_of: datetime) -> dict[TableSpec, Written]:
     """Merge the staged tables into the star schema, the dimensions before the facts that point to them."""
     dimension, popularity, prices = map(lake.table, (DIM_GAMES, FACT_POPULARITY, FACT_PRICES))
-    merges = {}
+    merges, store_id = {}, find_store_id(lake)
     merges[DIM_GAMES], merges[DIM_STORES] = in_parallel(
         lake.spark,
         lambda: store_merged(dimension, merge_games(dimension.read(), lake.read(STAGED_MAPPING), as_of)),
-        lambda: load_store(lake),
+        lambda: load_store(lake, store_id),
     )
     games = dimension.read()
     merges[FACT_POPULARITY], merges[FACT_PRICES] = in_parallel(
         lake.spark,
         lambda: store_merged(popularity, merge_popularity(popularity.read(), staged_days(lake), games)),
-        lambda: store_merged(prices, merge_prices(prices.read(), lake.read(STAGED_PRICES), games)),
+        lambda: store_merged(prices, merge_prices(prices.read(), lake.read(STAGED_PRICES), games, store_id)),
     )
     return merges
 
@@ -120,6 +120,7 @@ def promote_history(lake: Lake, control_day: date, as_of: datetime, force: bool
     """Promote all history as one journaled run, refusing a control day without player events.
 
     With ``force`` the rest of the history is promoted all the same, and the read-back reports the day.
+    Failed checks make it a failed run, but do not withhold the rows.
     """
     with journaled(lake, WAREHOUSE_PROMOTION) as run:
         if not force:
@@ -131,6 +132,7 @@ def promote_history(lake: Lake, control_day: date, as_of: datetime, force: bool
         ]
         run.records_written = sum(inserted + updated for _, inserted, updated, _ in tallies)
         failures = verify_and_rank(lake, control_day)
+        run.record_checks(failures)
     rows = inline_rows(lake.spark, tallies, "table_name string, inserted bigint, updated bigint, rows_after bigint")
     return Outcome(rows, {"staged": run.records_in, "merged": run.records_written}, failures)
 

@@ -1,19 +1,20 @@
 """The nightly promotion of one day from the cleaned layer into the star schema."""
 
+from collections.abc import Sequence
 from datetime import date, datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmeter.operators.checks import failed_checks
-from playmeter.operators.keys import stacked
 from playmeter.outcome import JobError, Outcome
 from playmeter.plans.quality.gold import promotion_report
 from playmeter.plans.warehouse.daily import MEASURES, played_days
-from playmeter.plans.warehouse.dimensions import game_titles, games_for_shadowed_titles, load_store, merge_games
+from playmeter.plans.warehouse.dimensions import find_store_id, game_titles, load_store, promote_games
 from playmeter.plans.warehouse.facts import merge_popularity, merge_prices
 from playmeter.session import in_parallel
-from playmeter.sources.journal import WAREHOUSE_PROMOTION, journaled
+from playmeter.sources.journal import WAREHOUSE_PROMOTION, Run, journaled
 from playmeter.sources.lake import Lake, Written
 from playmeter.sources.sinks import store_merged
 from playmeter.sources.tables import (
@@ -48,6 +49,16 @@ def require_player_events(lake: Lake, day: date) -> None:
         raise EmptyDay(day)
 
 
+class Promotion(NamedTuple):
+    """What promoting some days left: the dimension, those days' facts with their ``action``, and the run's figures."""
+
+    games: DataFrame
+    popularity: DataFrame
+    prices: DataFrame
+    counts: dict[str, int]
+    failures: list[str]
+
+
 def promote_day(lake: Lake, day: date, as_of: datetime) -> Outcome:
     """Gate the day, upsert the dimension and then the day's facts, and run the quality checks.
 
@@ -56,28 +67,33 @@ def promote_day(lake: Lake, day: date, as_of: datetime) -> Outcome:
     """
     with journaled(lake, WAREHOUSE_PROMOTION, subject=day.isoformat()) as run:
         require_player_events(lake, day)
-        mapping, dimension = lake.read(GAME_MAPPING), lake.table(DIM_GAMES)
-        known = dimension.read()
-        merged = stacked([merge_games(known, mapping, as_of), games_for_shadowed_titles(known, mapping, as_of)])
-        games = store_merged(dimension, merged).read()
-        mapped_games = game_titles(games).join(mapping, "steam_appid", "left_semi")
-        snapshots = lake.table(PRICE_SNAPSHOTS).read([day])
-        promoted, priced, refused, _ = in_parallel(
-            lake.spark,
-            lambda: _promote_popularity(lake, day, mapped_games),
-            lambda: _promote_prices(lake, day, snapshots.where("price_final > 0"), mapped_games),
-            lambda: lake.table(REFUSED_PRICES).replace(snapshots.where("price_final <= 0"), [day]),
-            lambda: load_store(lake),
-        )
-        counts = {
-            "popularity_facts": promoted.metrics["inserted"] + promoted.metrics["updated"],
-            "price_facts": priced.metrics["inserted"] + priced.metrics["updated"],
-            "prices_refused": refused.metrics["rows"],
-        }
-        run.records_in = sum(counts.values())
-        run.records_written = run.records_in - counts["prices_refused"]
-        failures = failed_checks(promotion_report(games, lake.read(FACT_POPULARITY), lake.read(FACT_PRICES), day))
-    return Outcome(promoted_titles(promoted.read(), games, known, snapshots), counts, failures)
+        known, snapshots = lake.table(DIM_GAMES).read(), lake.table(PRICE_SNAPSHOTS).read([day])
+        done = promote_days(lake, [day], as_of, run)
+    return Outcome(promoted_titles(done.popularity, done.games, known, snapshots), done.counts, done.failures)
+
+
+def promote_days(lake: Lake, days: Sequence[date], as_of: datetime, run: Run) -> Promotion:
+    """Upsert both dimensions, then the facts of all the days in one pass. Failed checks make the ``run`` a failed one."""
+    store_id = find_store_id(lake)
+    games, _ = in_parallel(lake.spark, lambda: promote_games(lake, as_of), lambda: load_store(lake, store_id))
+    mapped_games = game_titles(games).join(lake.read(GAME_MAPPING), "steam_appid", "left_semi")
+    snapshots = lake.table(PRICE_SNAPSHOTS).read(days)
+    promoted, priced, refused = in_parallel(
+        lake.spark,
+        lambda: _promote_popularity(lake, days, mapped_games),
+        lambda: _promote_prices(lake, days, snapshots.where("price_final > 0"), mapped_games, store_id),
+        lambda: lake.table(REFUSED_PRICES).replace(snapshots.where("price_final <= 0"), days),
+    )
+    counts = {
+        "popularity_facts": promoted.metrics["inserted"] + promoted.metrics["updated"],
+        "price_facts": priced.metrics["inserted"] + priced.metrics["updated"],
+        "prices_refused": refused.metrics["rows"],
+    }
+    run.records_in = sum(counts.values())
+    run.records_written = run.records_in - counts["prices_refused"]
+    failures = failed_checks(promotion_report(games, lake.read(FACT_POPULARITY), lake.read(FACT_PRICES), *days))
+    run.record_checks(failures)
+    return Promotion(games, promoted.read(), priced.read(), counts, failures)
 
 
 def promoted_titles(facts: DataFrame, games: DataFrame, games_before: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -99,12 +115,14 @@ def promoted_titles(facts: DataFrame, games: DataFrame, games_before: DataFrame,
     )
 
 
-def _promote_popularity(lake: Lake, day: date, games: DataFrame) -> Written:
-    facts = lake.table(FACT_POPULARITY)
-    figures = played_days(lake.read(PLAYER_EVENTS, [day]), lake.table(VIEWER_EVENTS).read([day]))
-    return store_merged(facts, merge_popularity(facts.read([day]), figures, games), [day])
+def _promote_popularity(lake: Lake, days: Sequence[date], games: DataFrame) -> Written:
+    """Merge the days' figures. The stored rows whose measures this changes are marked as ``corrected``."""
+    facts, measures = lake.table(FACT_POPULARITY), F.struct(*MEASURES)
+    figures = played_days(lake.read(PLAYER_EVENTS, days), lake.table(VIEWER_EVENTS).read(days))
+    merged = merge_popularity(facts.read(days).withColumn("before", measures), figures, games)
+    return store_merged(facts, merged.withColumn("corrected", F.col("before") != measures).drop("before"), days)
 
 
-def _promote_prices(lake: Lake, day: date, snapshots: DataFrame, games: DataFrame) -> Written:
+def _promote_prices(lake: Lake, days: Sequence[date], snapshots: DataFrame, games: DataFrame, store_id: str) -> Written:
     facts = lake.table(FACT_PRICES)
-    return store_merged(facts, merge_prices(facts.read([day]), snapshots, games), [day])
+    return store_merged(facts, merge_prices(facts.read(days), snapshots, games, store_id), days)

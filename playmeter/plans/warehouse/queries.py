@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from playmeter.functions.instants import DAY, day_of
 from playmeter.plans.warehouse import backfill, daily, dashboard, dimensions, facts, history, nightly, ranking, rebuild
+from playmeter.plans.warehouse.catch_up import catch_up
 from playmeter.settings import AS_OF
 from playmeter.sources.inline import inline_rows
 from playmeter.sources.lake import Lake
@@ -84,6 +85,11 @@ def backfill_gold_days(spark: SparkSession, data_dir: str, as_of: datetime = AS_
     return backfill.backfill_days(Lake(spark, data_dir).branch(), *_month_of(as_of)).rows
 
 
+def warehouse_catch_up(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Per day, what catching the warehouse up on the current month inserts and corrects."""
+    return catch_up(Lake(spark, data_dir).branch(), *_month_of(as_of), as_of).rows
+
+
 def late_event_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The title-days that were corrected because readings arrived after their promotion."""
     lake = Lake(spark, data_dir).branch()

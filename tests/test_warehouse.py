@@ -5,6 +5,8 @@ from urllib.parse import urlparse
 
 import pytest
 
+from playmeter.catalogue import JOBS
+from playmeter.plans.supervision.queries import gold_lag
 from playmeter.plans.warehouse import queries
 from playmeter.plans.warehouse.backfill import (
     TITLE_PLAYERS,
@@ -13,6 +15,7 @@ from playmeter.plans.warehouse.backfill import (
     correct_late_days,
     promote_on_time,
 )
+from playmeter.plans.warehouse.catch_up import catch_up
 from playmeter.plans.warehouse.daily import player_days
 from playmeter.plans.warehouse.dimensions import load_games
 from playmeter.plans.warehouse.facts import load_popularity, load_prices
@@ -133,6 +136,9 @@ def test_a_promotion_names_every_failed_check_and_still_gives_its_rows(sample_la
         "price_not_positive",
     ]
     assert not outcome.rows.isEmpty()
+    assert values(own_runs(sample_lake), "status", "error_message") == [
+        ("failed", f"ChecksFailed: {', '.join(outcome.failures)}")
+    ]
 
 
 def test_promoting_history_twice_inserts_nothing_and_writes_the_ranking(lake):
@@ -144,7 +150,59 @@ def test_promoting_history_twice_inserts_nothing_and_writes_the_ranking(lake):
         (1, "Title 1", Decimal("4.25")),
         (2, "Title 2", 0),
     ]
-    assert values(own_runs(lake), "component", "status") == [("snowpark_promotion", "success")] * 2
+    journal = values(own_runs(lake), "component", "status", "error_message")
+    assert journal == [("snowpark_promotion", "failed", "ChecksFailed: price_not_positive")] * 2
+
+
+@pytest.mark.parametrize("promote", [promote_day, promote_history, lambda lake, *_: load_prices(lake)])
+def test_prices_take_the_id_under_which_the_store_is_stored(spark, lake, promote):
+    lake.table(DIM_STORES).replace(frame(spark, DIM_STORES, [{"store_id": "other", "name": "Steam"}]))
+    lake.table(FACT_PRICES).replace(frame(spark, FACT_PRICES, [price_fact("alpha", "30 02:30", "9", store_id="other")]))
+    promote(lake, DAY, AS_OF)
+    assert values(lake.read(FACT_PRICES).where("price > 0"), "store_id", "price") == [("other", 5)]
+    assert values(lake.read(DIM_STORES), "store_id") == ["other"]
+
+
+def test_catching_up_resumes_after_a_stop_and_journals_empty_days(lake, stop_before_publishing):
+    first_day, unbroken = date(2025, 3, 28), lake.branch()
+    outcome = catch_up(unbroken, first_day, DAY, AS_OF)
+    assert [row[1:] for row in values(outcome.rows)] == [
+        (False, 0, 0, 0, 0, None, None),
+        (True, 0, 1, 0, 1, 7, None),
+        (True, 1, 1, 0, 2, Decimal("1.5"), 4),
+    ]
+    assert outcome.counts == {"dim_games": 2, "dim_stores": 1, "fact_popularity": 3, "fact_prices": 1}
+    assert outcome.failures == values(own_runs(unbroken).where("status = 'failed'"), "subject") == ["2025-03-28"]
+    assert values(unbroken.read(DIM_STORES), "left(base_url, 8)") == ["https://"]
+    stop_before_publishing("fact_popularity")
+    with pytest.raises(Stopped):
+        catch_up(lake, first_day, DAY, AS_OF)
+    catch_up(lake, first_day, DAY, AS_OF)
+    again = catch_up(lake, first_day, DAY, AS_OF).rows
+    assert values(again, "sum(facts_inserted + facts_corrected + prices_inserted)") == [0]
+    assert star(lake) == star(unbroken)
+
+
+def test_backfill_and_late_corrections_reach_the_ranking_and_the_lag(spark, lake_of):
+    lake = lake_of(
+        game_mapping=[title(1)],
+        dim_games=[game("alpha", 1)],
+        fact_popularity=[fact("alpha", 20, 1)],
+        player_events=[player(1, "25 12:00", 10)],
+    )
+
+    def seen() -> list:
+        ranking, lag = queries.genre_ranking(spark, lake.root), gold_lag(spark, lake.root)
+        return values(ranking, "avg_player_count") + values(lag, "lag_days")
+
+    assert seen() == [1, 11]
+    JOBS["backfill-days"](lake, date(2025, 3, 25), date(2025, 3, 25), AS_OF)
+    assert seen() == [10, 6]
+    late = [player(1, when, 20, timedelta(days=3)) for when in ("25 13:00", "26 13:00")]
+    lake.table(PLAYER_EVENTS).append(frame(spark, PLAYER_EVENTS, late))
+    JOBS["correct-late-days"](lake, AS_OF)
+    assert seen() == [20, 5]
+    assert values(lake.read(FACT_POPULARITY), "avg_player_count") == [1, 15, 20]
 
 
 @pytest.mark.parametrize("load", [lambda lake: load_games(lake, AS_OF), load_popularity, load_prices])
