@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from playmeter.functions.columns import any_of
 from playmeter.functions.instants import HOUR, moment, utc_day
+from playmeter.operators.lookup import broadcast_if_small
 from playmeter.outcome import Outcome
 from playmeter.sources.answers import POLLED_SOURCES, PRICES, VIEWERS, payload_bytes, with_verdict
 from playmeter.sources.lake import Batch, Lake, Written
@@ -31,10 +32,16 @@ def incoming_calls(
 def archive_calls(lake: Lake, calls: DataFrame, as_of: datetime, batch: Batch | None = None) -> Written:
     """Append the calls that the archive lacks, with their verdict. A retry never replaces a call.
 
-    Only new calls are parsed, so a replay costs no more than finding that it is one.
+    They are chosen by key and ``call_id`` alone. Payloads are then read once and never sorted, and only
+    the new ones are parsed. They are shuffled only if the new calls are too many to broadcast their ids.
     """
     archive = lake.table(RAW_ARCHIVE)
-    fresh = with_verdict(not_yet_stored(archive, calls, order=["call_id"])).drop("cause")
+    attempts = calls.groupBy(*RAW_ARCHIVE.key, "call_id").agg(F.count("*").alias("deliveries"))
+    chosen = broadcast_if_small(not_yet_stored(archive, attempts, ["call_id"]).select(*API_CALLS.key, "deliveries"))
+    new = calls.join(chosen, list(API_CALLS.key), "left_semi")
+    if not chosen.where("deliveries > 1").isEmpty():
+        new = new.distinct()
+    fresh = with_verdict(new).drop("cause")
     return archive.append(
         fresh.withColumns({"usable": F.isnull("reject_reason"), "archived_at": moment(as_of)}),
         batch,

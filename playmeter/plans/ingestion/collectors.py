@@ -17,6 +17,7 @@ from playmeter.plans.ingestion.readings import as_silver_rows, title_offers, tit
 from playmeter.session import cached, in_parallel
 from playmeter.sources.answers import PLAYERS, PRICES, VIEWERS
 from playmeter.sources.brokers import Broker, FolderBroker
+from playmeter.sources.files import Folder
 from playmeter.sources.inline import inline_rows
 from playmeter.sources.journal import PLAYER_PRODUCER, PRICE_COLLECTOR, VIEWER_PRODUCER, journaled
 from playmeter.sources.lake import Lake
@@ -58,16 +59,25 @@ def publish_feed(
 ) -> Outcome:
     """Archive a feed's answers and publish one message per usable answer and active title.
 
-    Retried calls are published too: the consumer is the one place where repeats are absorbed.
+    Retried calls are published too: the consumer is the one place where repeats are absorbed. The producer
+    goes on after the last ``call_id`` that it handled, which it saves once the messages are out. With ``since``
+    it takes all calls collected from then on instead, and leaves that position as it is.
     """
+    position = Folder(lake.spark, f"{lake.root}/positions/{feed.component}")
     with journaled(lake, feed.component) as run:
-        calls = incoming_calls(lake, [feed.source], since)
-        _, run.records_in = in_parallel(lake.spark, lambda: archive_calls(lake, calls, as_of), calls.count)
+        calls, saved = incoming_calls(lake, [feed.source], since), position.last_name("[0-9]*")
+        if saved and since is None:
+            calls = calls.where(F.col("call_id") > int(position.read_text(saved)))
+        _, (run.records_in, last_call) = in_parallel(
+            lake.spark, lambda: archive_calls(lake, calls, as_of), calls.agg(F.count("*"), F.max("call_id")).first
+        )
         readings = feed.readings(calls, lake.read(GAME_MAPPING).where("is_active"))
         sent = Observation()
         messages = encode(readings, feed.topic).observe(sent, F.count("*").alias("messages"))
         (broker or folder_broker(lake)).publish(feed.topic.name, messages)
         run.records_written = sent.get["messages"]
+        if run.records_in and since is None:
+            position.publish_text(f"{int(saved or 0) + 1:012d}", str(last_call))
     counts = {"calls": run.records_in, "published": run.records_written}
     row = (feed.topic.name, *counts.values())
     return Outcome(inline_rows(lake.spark, [row], "topic string, calls bigint, published bigint"), counts)

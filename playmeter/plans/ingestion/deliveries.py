@@ -73,10 +73,10 @@ def delivery_accounts(messages: DataFrame, mapping: DataFrame, players: DataFram
         return F.sum(F.when(condition, F.col("messages")).otherwise(0))
 
     reading = ["topic", *READING_KEY]
-    decoded = decode(distinct_messages(messages.where(on_topic(*TOPICS))), mapping)
-    vetted = materialised(
-        decoded.select(*reading, "deliveries", F.isnull("reason").alias("good"), utc_day("published_at").alias("day"))
-    )
+    decoded = decode(messages.where(on_topic(*TOPICS)), mapping)
+    verdict = F.isnull("reason").alias("good"), utc_day("published_at").alias("day")
+    # Copies are found after decoding, so that no text is shuffled.
+    vetted = materialised(distinct_messages(decoded.select(*TOPIC_MESSAGES.key, *READING_KEY, *verdict)))
     earliest = vetted.where("good").agg(F.min("collected_at")).scalar()
     stored = _with_topic(players, viewers).where(F.col("collected_at") >= earliest).select(*reading).distinct()
     good = F.col("good")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from playmeter.functions.columns import first_label
 from playmeter.functions.exact import quotient
 from playmeter.functions.instants import moment
+from playmeter.operators.lookup import join_lookup
 from playmeter.sources.answers import player_readings, price_readings, viewer_readings
 from playmeter.sources.tables import TableSpec
 
@@ -27,13 +28,15 @@ def with_identifier(titles: DataFrame) -> DataFrame:
 
 def title_players(calls: DataFrame, titles: DataFrame) -> DataFrame:
     """Each usable player answer with the title whose id it asked for."""
-    return player_readings(calls).join(with_identifier(titles.select("steam_appid", "unified_name")), "identifier")
+    asked_for = with_identifier(titles.select("steam_appid", "unified_name"))
+    return join_lookup(player_readings(calls), asked_for, ["identifier"], spread_by="call_id")
 
 
 def title_viewers(calls: DataFrame, titles: DataFrame) -> DataFrame:
     """Each usable stream list, once for every title in its category."""
     lists = viewer_readings(calls).withColumnRenamed("identifier", "twitch_game_id")
-    return lists.join(titles.select("steam_appid", "unified_name", "twitch_game_id"), "twitch_game_id")
+    editions = titles.select("steam_appid", "unified_name", "twitch_game_id")
+    return join_lookup(lists, editions, ["twitch_game_id"], spread_by="call_id")
 
 
 def title_offers(calls: DataFrame, titles: DataFrame) -> DataFrame:
@@ -53,7 +56,8 @@ def title_offers(calls: DataFrame, titles: DataFrame) -> DataFrame:
             "discount_out_of_range": ~F.col("discount_percent").between(0, 100),
         }
     )
-    offers = price_readings(calls).join(with_identifier(titles.select("steam_appid")), "identifier")
+    asked_for = with_identifier(titles.select("steam_appid"))
+    offers = join_lookup(price_readings(calls), asked_for, ["identifier"], spread_by="call_id")
     return offers.withColumns({"price_final": in_units(final), "price_initial": in_units(initial), "reason": reason})
 
 

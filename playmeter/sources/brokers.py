@@ -4,10 +4,11 @@ Both brokers take the output of ``messages.encode`` and deliver streams shaped l
 ``topic_messages``.
 """
 
+import uuid
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from playmeter.sources.files import Folder
@@ -33,25 +34,32 @@ class FolderBroker:
     partitions: int = 8
 
     def publish(self, topic: str, messages: DataFrame) -> None:
-        """Add messages. As in Kafka, the key picks the partition and offsets grow, with gaps."""
-        folder = self._folder(topic)
-        last = self.read(topic).agg(F.max("kafka_offset")).first()[0] if folder.names() else None
+        """Add messages, all at once. The key picks the partition, and offsets grow, with gaps.
+
+        Each publication is a subfolder named after the first offset beyond it, so no old message is read.
+        """
+        folder, draft, written = self._folder(topic), uuid.uuid4().hex, Observation()
+        first = int(folder.last_name("[0-9]*") or 0)
         placed = messages.withColumns(
             {
                 "kafka_partition": F.pmod(F.hash("message_key"), self.partitions),
-                "kafka_offset": F.monotonically_increasing_id() + (0 if last is None else last + 1),
+                "kafka_offset": F.monotonically_increasing_id() + first,
             }
         )
-        placed.write.mode("append").parquet(folder.path)
+        drafts = self._folder("_drafts")
+        placed.observe(written, F.max("kafka_offset").alias("last")).write.parquet(f"{drafts.path}/{draft}")
+        if (last := written.get["last"]) is not None:
+            drafts.move(draft, folder, f"{last + 1:020d}")
 
     def subscribe(self, topic: str) -> DataFrame:
         """A topic's messages as a stream."""
-        return self.spark.readStream.schema(TOPIC_MESSAGES.schema).parquet(self._folder(topic).path)
+        reader = self.spark.readStream.schema(TOPIC_MESSAGES.schema)
+        return reader.parquet(self._folder(topic).path, recursiveFileLookup=True)
 
     def read(self, topic: str, headers: str = "") -> DataFrame:
         """A topic's messages so far, with the header columns that ``headers`` declares."""
         schema = ", ".join(filter(None, [TOPIC_MESSAGES.columns, headers]))
-        return self.spark.read.schema(schema).parquet(self._folder(topic).path)
+        return self.spark.read.schema(schema).parquet(self._folder(topic).path, recursiveFileLookup=True)
 
     def _folder(self, topic: str) -> Folder:
         folder = Folder(self.spark, f"{self.root}/{topic}")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from playmeter.functions.columns import any_of, computed_once, first_label
 from playmeter.functions.instants import parse_iso_instant, within_days
 from playmeter.functions.strict_json import is_given, typed, with_json
+from playmeter.operators.lookup import with_membership
 from playmeter.sources.tables import PLAYER_EVENTS, VIEWER_EVENTS, TableSpec
 
 # The order in which messages count as earlier or later.
@@ -96,7 +97,7 @@ def decode(messages: DataFrame, mapping: DataFrame | None = None) -> DataFrame:
     """Add each message's typed fields and the ``reason`` why it is bad, null if it is good.
 
     Fields that the message's topic does not carry are null. With a ``mapping``, a message about
-    a title that is not in it is bad too. Works on streams as well as on tables.
+    a title that is not in it is bad too. Without one, this also works on streams.
     """
     fields, absent, mistyped = [], [], []
     for name, kind in _FIELD_TYPES.items():
@@ -119,8 +120,8 @@ def decode(messages: DataFrame, mapping: DataFrame | None = None) -> DataFrame:
         "negative_count": F.least(*(name for name, kind in _FIELD_TYPES.items() if kind == "int")) < 0,
     }
     if mapping is not None:
-        decoded = decoded.join(mapping.select("steam_appid", F.lit(True).alias("_mapped")), "steam_appid", "left")
-        faults["unknown_title"] = F.isnull("_mapped")
+        decoded = with_membership(decoded, mapping, "steam_appid", spread_by="kafka_offset", name="_mapped")
+        faults["unknown_title"] = ~F.col("_mapped")
     return decoded.select(*messages.columns, *_FIELD_TYPES, first_label(faults).alias("reason"))
 
 

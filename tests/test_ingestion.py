@@ -3,6 +3,7 @@ from decimal import Decimal
 
 import pytest
 
+from playmeter.plans.ingestion import queries
 from playmeter.plans.ingestion.archive import apply_retention, archive_polls, rejected_answers, usable_answers
 from playmeter.plans.ingestion.collectors import (
     REJECTED_OFFERS,
@@ -31,6 +32,7 @@ from playmeter.sources.tables import (
 from tests.support import (
     Stopped,
     at,
+    call,
     frame,
     message,
     player,
@@ -96,10 +98,49 @@ def test_messages_hold_exactly_their_fields(polled):
 
 def test_publishing_again_never_reuses_an_offset(polled):
     for _ in range(2):
-        collect_players(polled, AS_OF)
+        collect_players(polled, AS_OF, since=at("31 00:00"))
     assert len(set(values(folder_broker(polled).read("player_count"), "kafka_offset"))) == 4
 
 
+def test_a_later_cycle_neither_reads_nor_republishes_the_topic(spark, polled, monkeypatch):
+    monkeypatch.delattr(FolderBroker, "read")
+    assert collect_players(polled, AS_OF).counts == {"calls": 3, "published": 2}
+    assert collect_players(polled, AS_OF).counts == {"calls": 0, "published": 0}
+    polled.table(API_CALLS).append(frame(spark, API_CALLS, [player_call(1, "20 12:00", 8)]))
+    assert collect_players(polled, AS_OF).counts == {"calls": 1, "published": 1}
+
+
+def test_a_call_that_was_delivered_twice_is_archived_once(lake_of):
+    first = player_call(1, "31 21:00", 5)
+    lake = lake_of(api_calls=[first, first, player_call(1, "31 21:00", 6)])
+    assert values(archive_polls(lake, AS_OF).rows, "call_id") == [first["call_id"]]
+
+
+def test_what_follows_an_object_spoils_it_but_a_repeated_key_does_not(spark, lake_of):
+    # Made-up bodies, half of them deliberately corrupted.
+    answer = '{"note": 1, "note": 2, "response": {"player_count": 5, "result": 1}}'
+    sent = '{"note": 1, "note": 2, "steam_appid": 1, "player_count": 5, "collected_at": "2025-03-31T10:00:00Z"}'
+    lake = lake_of(
+        game_mapping=[title(1)],
+        api_calls=[call("steam_player_count", n, "31 10:00", body) for n, body in enumerate([answer, f"{answer}]<p>"])],
+        topic_messages=[message("player_count", "31 10:00", value) for value in (sent, f"{sent}] junk")],
+    )
+    archived = queries.archive_api_calls(spark, lake.root)
+    assert values(archived, "identifier", "reject_reason") == [("0", None), ("1", "unreadable")]
+    assert values(queries.message_quarantine(spark, lake.root), "reason", "right(message_value, 4)") == [
+        ("unreadable", "junk")
+    ]
+
+
+def test_a_figure_beyond_64_bits_is_rejected_and_not_given_a_default(lake_of):
+    offers = [{"initial": 10**20}, {"discount_percent": 10**20}, {"initial": -(10**45)}, {"final": 2**63}, {"initial": "x"}]
+    calls = [price_call(1, f"31 0{hour}:00", **{"final": 100, **offer}) for hour, offer in enumerate(offers)]
+    lake = lake_of(api_calls=calls, game_mapping=[title(1)])
+    assert values(collect_prices(lake, AS_OF).rows, "collected_at", "price_initial") == [(at("31 04:00"), 1)]
+    reasons = [reason for _, reason in values(lake.read(REJECTED_OFFERS), "call_id", "reason")]
+    assert reasons == ["price_too_large", "discount_out_of_range", "negative_price", "price_too_large"]
+
+
 def test_the_audience_collector_succeeds_without_resolved_titles(lake_of):
     lake = lake_of(api_calls=[viewer_call("77", "31 21:00", [1])], game_mapping=[title(1)])
     assert collect_viewers(lake, AS_OF).counts == {"calls": 1, "published": 0}
