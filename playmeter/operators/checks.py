@@ -1,10 +1,11 @@
 """Data checks declared as values and evaluated together.
 
-All row-level checks of a table share one scan. Uniqueness and parent checks count rows per value
-before they shuffle, so a value repeated a billion times costs no more than any other.
+Each table is scanned once, and all checks share one aggregation. Uniqueness and parent checks count
+rows per value before they shuffle, so a value repeated a billion times costs no more than any other.
 """
 
 import logging
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from operator import gt, le, lt
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from playmeter.functions.columns import all_of, any_of
 from playmeter.operators.keys import stacked
 from playmeter.outcome import Outcome
-from playmeter.sources.inline import inline_rows, settled
+from playmeter.sources.inline import settled
 
 log = logging.getLogger(__name__)
 
@@ -99,19 +100,28 @@ def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> Data
     """One row per check with its ``violations``, its ``status`` and the size of its table."""
     if len({check.name for check in checks}) < len(checks):
         raise ValueError("two checks have the same name")
-    declared = inline_rows(
-        tables[checks[0].table].sparkSession,
-        [(check.name, check.table, check.rule, ",".join(check.columns)) for check in checks],
-        "check_name string, table_name string, rule string, column_name string",
+    involved = dict.fromkeys(table for check in checks for table in (check.table, check.parent) if table)
+    evidence = stacked(_evidence(table, tables[table], checks) for table in involved)
+    values = evidence.groupBy(*(name for name in evidence.columns if name not in ("_rows", "_parent")))
+    # A repeated value counts once, an orphaned one with all its rows.
+    repeats = F.col("_check").isin([number for number, check in enumerate(checks) if check.repeats])
+    found = F.when(repeats, (F.sum("_rows") > 1).cast("bigint")).when(~F.bool_or("_parent"), F.sum("_rows"))
+    totals = values.agg(found.alias("found")).groupBy("_check").agg(F.sum("found").alias("found"))
+    by_number = totals.agg(F.map_from_entries(F.collect_list(F.struct("_check", "found"))).alias("found"))
+
+    def total(number: int) -> Column:
+        return F.zeroifnull(F.col("found")[number])
+
+    report = (
+        F.struct(
+            *map(F.lit, (check.name, check.table, check.rule, ",".join(check.columns))),
+            total(_size_number(check.table, checks)),
+            total(number),
+        )
+        for number, check in enumerate(checks)
     )
-    in_rows = [
-        _row_findings(tables[table], [check for check in checks if check.table == table])
-        for table in dict.fromkeys(check.table for check in checks)
-    ]
-    in_values = [_value_findings(tables, check) for check in checks if not check.is_row_level]
-    described = (F.max(name).alias(name) for name in ("table_name", "rule", "column_name", "table_rows"))
-    findings = stacked([declared, *in_rows, *in_values])
-    return with_status(findings.groupBy("check_name").agg(*described, F.sum("violations").alias("violations")))
+    names = ("check_name", "table_name", "rule", "column_name", "table_rows", "violations")
+    return with_status(by_number.select(F.inline(F.array(*report))).toDF(*names))
 
 
 def with_status(report: DataFrame) -> DataFrame:
@@ -146,18 +156,29 @@ def _weight(rows: DataFrame) -> Column:
     return F.col(WEIGHT) if WEIGHT in rows.columns else F.lit(1)
 
 
-def _row_findings(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """For each check of a table, the size of that table and the violations that single rows show."""
-    weight = _weight(rows)
-    entries = []
-    for check in checks:
-        found = F.zeroifnull(F.sum(F.when(check.concerned(), weight))) if check.is_row_level else F.lit(0)
-        entries += [F.lit(check.name), found]
-    totals = rows.agg(F.zeroifnull(F.sum(weight)).alias("table_rows"), F.create_map(*entries).alias("found"))
-    return totals.select("table_rows", F.explode("found").alias("check_name", "violations"))
-
-
-def _value_findings(tables: Mapping[str, DataFrame], check: Check) -> DataFrame:
-    """One row per offending value. A repeated value counts once, an orphaned one with all its rows."""
-    violations = F.lit(1) if check.repeats else F.col("row_count")
-    return offending_values(tables, check).select(F.lit(check.name), violations).toDF("check_name", "violations")
+def _size_number(table: str, checks: Sequence[Check]) -> int:
+    """The number under which all rows of a table are counted. It is negative, unlike those of the checks."""
+    return -1 - [name for check in checks for name in (check.table, check.parent)].index(table)
+
+
+def _evidence(table: str, rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """Each row once for every check that it concerns, as subject or as parent, with the values which that compares."""
+    own = {number: check for number, check in enumerate(checks) if check.table == table}
+    as_parent = {number: check for number, check in enumerate(checks) if check.parent == table}
+    if own.keys() & as_parent.keys():
+        raise ValueError(f"to be its own parent, {table} must also be given under a second name")
+    compared = defaultdict(list)
+    for number, check in (own | as_parent).items():
+        for column in () if check.is_row_level else check.columns:
+            compared[column].append(number)
+    which, always = F.col("_check"), [_size_number(table, checks), *as_parent]
+    return (
+        rows.withColumn("_check", F.explode(F.lit([*always, *own])))
+        .where(any_of([which.isin(always), *((which == number) & check.concerned() for number, check in own.items())]))
+        .select(
+            which,
+            _weight(rows).alias("_rows"),
+            which.isin(list(as_parent)).alias("_parent"),
+            *(F.when(which.isin(numbers), F.col(column)).alias(column) for column, numbers in compared.items()),
+        )
+    )

@@ -1,7 +1,7 @@
 """Bringing a warehouse that has failed its contracts back into line.
 
-Copies are merged into the row that the rankings and price reports already prefer. Facts that cannot
-be right are moved to tables of their own, with the reason, for someone to look at.
+Copies are merged into the row that the rankings and price reports already prefer. Facts and scores that
+cannot be right are moved to tables of their own, with the reason, for someone to look at.
 """
 
 from collections.abc import Callable
@@ -21,13 +21,15 @@ from playmeter.plans.warehouse.facts import price_id
 from playmeter.session import in_parallel
 from playmeter.sources.files import materialised
 from playmeter.sources.inline import inline_rows
-from playmeter.sources.lake import Batch, Lake
+from playmeter.sources.lake import Batch, Lake, Table
 from playmeter.sources.tables import DIM_GAMES, FACT_POPULARITY, FACT_PRICES, TableSpec
 
+FAULTY_GAMES = TableSpec("faulty_games", f"{DIM_GAMES.columns}, reason string")
 FAULTY_POPULARITY = TableSpec("faulty_popularity", f"{FACT_POPULARITY.columns}, reason string")
 FAULTY_PRICES = TableSpec("faulty_prices", f"{FACT_PRICES.columns}, reason string")
 
-_TALLY = "table_name string, rows_before bigint, set_aside bigint, merged bigint, rows_after bigint"
+_TALLY = """table_name string, rows_before bigint, set_aside bigint, merged bigint, rows_after bigint,
+    values_cleared bigint"""
 
 
 def with_survivor(games: DataFrame) -> DataFrame:
@@ -80,17 +82,26 @@ def clean_warehouse(lake: Lake) -> Outcome:
     store_ids = [store.store_id for store in read_stores(lake).collect()]
     popularity_faults = {"negative_players": F.col("avg_player_count") < 0}
     price_faults = {"unknown_store": ~F.col("store_id").isin(store_ids), "price_not_positive": F.col("price") <= 0}
-    game_rows, *tallies = in_parallel(
+    game_rows, cleared, *tallies = in_parallel(
         lake.spark,
         dimension.read().count,
+        partial(_record_impossible_scores, dimension),
         partial(_clean_facts, lake, games, FACT_POPULARITY, FAULTY_POPULARITY, popularity_faults, distinct_popularity),
         partial(_clean_facts, lake, games, FACT_PRICES, FAULTY_PRICES, price_faults, distinct_prices),
     )
     kept = dimension.replace(games.where("game_id = survivor").drop("survivor")).metrics["rows"]
-    rows = inline_rows(lake.spark, [(DIM_GAMES.name, game_rows, 0, game_rows - kept, kept), *tallies], _TALLY)
+    rows = inline_rows(lake.spark, [(DIM_GAMES.name, game_rows, 0, game_rows - kept, kept, cleared), *tallies], _TALLY)
     return Outcome(rows, failures=check_contracts(lake).failures)
 
 
+def _record_impossible_scores(dimension: Table) -> int:
+    """Copy the rows whose score is about to be cleared, once for this version of the dimension, and count them."""
+    faulty = dimension.read().where("metacritic_score NOT BETWEEN 0 AND 100")
+    explained = faulty.withColumn("reason", F.lit("score_out_of_range"))
+    origin = Batch(DIM_GAMES.name, dimension.version.number)
+    return dimension.lake.table(FAULTY_GAMES).append(explained, origin).metrics["rows"]
+
+
 def _clean_facts(
     lake: Lake,
     games: DataFrame,
@@ -106,4 +117,4 @@ def _clean_facts(
     origin = Batch(spec.name, table.version.number)
     set_aside = lake.table(faulty).append(facts.where("reason IS NOT NULL"), origin).metrics["rows"]
     after = table.replace(distinct(facts.where("reason IS NULL").drop("reason"))).metrics["rows"]
-    return spec.name, before, set_aside, before - set_aside - after, after
+    return spec.name, before, set_aside, before - set_aside - after, after, 0

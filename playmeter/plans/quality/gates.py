@@ -37,5 +37,5 @@ def check_contracts(lake: Lake) -> Outcome:
 
 
 def check_silver(lake: Lake) -> Outcome:
-    """Check the constraints of the cleaned layer, the run table and the alert log."""
+    """Check the constraints of the archive, the cleaned layer, the tiers of games, the runs and the alert log."""
     return as_gate(constraints_of(lake))

@@ -14,7 +14,9 @@ facts(table_name, sound, grain) AS (
 )
 SELECT table_name, count(sound) AS rows_before, count(*) FILTER (NOT sound) AS set_aside,
     count(*) FILTER (sound) - count(DISTINCT grain) FILTER (sound) AS merged,
-    count(DISTINCT grain) FILTER (sound) AS rows_after
+    count(DISTINCT grain) FILTER (sound) AS rows_after,
+    if(table_name = 'dim_games', (SELECT count(*) FROM dim_games WHERE metacritic_score NOT BETWEEN 0 AND 100), 0)
+        AS values_cleared
 FROM (VALUES ('dim_games'), ('fact_popularity'), ('fact_prices')) AS cleaned(table_name)
 LEFT JOIN facts USING (table_name)
 GROUP BY table_name

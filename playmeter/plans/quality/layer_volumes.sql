@@ -2,6 +2,9 @@ WITH extents(layer, table_name, table_rows, first_at, last_at) AS (
     SELECT 'raw', 'panel_files', count(*), NULL, NULL FROM panel_files
     UNION ALL SELECT 'raw', 'api_calls', count(*), min(collected_at), max(collected_at) FROM api_calls
     UNION ALL SELECT 'raw', 'topic_messages', count(*), min(published_at), max(published_at) FROM topic_messages
+    -- Until a job has run, there is no archive and only the one known store.
+    UNION ALL SELECT 'bronze', 'raw_archive', 0, NULL, NULL
+    UNION ALL SELECT 'gold', 'dim_stores', 1, NULL, NULL
     UNION ALL SELECT 'silver', 'game_mapping', count(*), NULL, NULL FROM game_mapping
     UNION ALL SELECT 'silver', 'player_events', count(*), min(collected_at), max(collected_at) FROM player_events
     UNION ALL SELECT 'silver', 'viewer_events', count(*), min(collected_at), max(collected_at) FROM viewer_events

@@ -52,8 +52,7 @@ def gold_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows and the range of days of every shared table."""
-    lake = Lake(spark, data_dir)
-    return volumes.table_volumes({spec: lake.table(spec).read() for spec in volumes.LAYERS})
+    return volumes.table_volumes(Lake(spark, data_dir))
 
 
 def gold_silver_drift(spark: SparkSession, data_dir: str) -> DataFrame:

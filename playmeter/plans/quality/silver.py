@@ -1,21 +1,24 @@
-"""The constraints of the cleaned layer, which a database would refuse to break and Parquet will not."""
+"""The constraints of the cleaned layer and the tables around it, which Parquet does not enforce."""
 
 from pyspark.sql import functions as F
 
 from playmeter.operators.checks import Check, accepted, grain, has_parent, in_range, not_null, unique
 from playmeter.sources.tables import (
     ALERTS,
+    DIM_GAMES,
     GAME_MAPPING,
     JOB_RUNS,
     PLAYER_EVENTS,
     PRICE_SNAPSHOTS,
+    RAW_ARCHIVE,
     READING_KEY,
     VIEWER_EVENTS,
 )
 
-SILVER_TABLES = (GAME_MAPPING, PLAYER_EVENTS, VIEWER_EVENTS, PRICE_SNAPSHOTS, JOB_RUNS, ALERTS)
+SILVER_TABLES = (RAW_ARCHIVE, GAME_MAPPING, PLAYER_EVENTS, VIEWER_EVENTS, PRICE_SNAPSHOTS, DIM_GAMES, JOB_RUNS, ALERTS)
 
 SILVER_CHECKS = (
+    Check("raw_archive", "explained", ("reject_reason",), lambda reason: ~F.col("usable") & reason.isNull()),
     unique("game_mapping", "steam_appid"),
     not_null("game_mapping", "unified_name"),
     grain("player_events", *READING_KEY),
@@ -30,6 +33,7 @@ SILVER_CHECKS = (
     in_range("price_snapshots", "price_final", at_least=0),
     in_range("price_snapshots", "price_initial", at_least=0),
     in_range("price_snapshots", "discount_percent", at_least=0, at_most=100),
+    accepted("dim_games", "critical_tier", ["Acclaimed", "Favorable", "Mixed"]),
     accepted("job_runs", "status", ["started", "success", "failed"]),
     accepted("alerts", "severity", ["critique", "avertissement"]),
     Check("alerts", "open_once", ("rule",), lambda _: F.isnull("resolved_at"), repeats=True),

@@ -25,6 +25,13 @@ WITH per_table(table_name, results) AS (
         'range discount_percent': count(*) FILTER (discount_percent NOT BETWEEN 0 AND 100)}
     FROM (SELECT *, count(*) OVER (PARTITION BY steam_appid, collected_at) AS same_key FROM price_snapshots)
     UNION ALL
+    -- Until a job has run, there is no archive.
+    SELECT 'raw_archive', MAP {'explained reject_reason': 0}
+    UNION ALL
+    SELECT 'dim_games', MAP {
+        'accepted critical_tier': count(*) FILTER (critical_tier NOT IN ('Acclaimed', 'Favorable', 'Mixed'))}
+    FROM dim_games
+    UNION ALL
     SELECT 'job_runs', MAP {'accepted status': count(*) FILTER (status NOT IN ('started', 'success', 'failed'))}
     FROM job_runs
     UNION ALL

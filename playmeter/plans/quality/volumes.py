@@ -1,23 +1,26 @@
 """How much each layer holds. A table that is empty or has stopped growing shows here first."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmeter.operators.keys import stacked
+from playmeter.plans.warehouse.dimensions import read_stores
 from playmeter.sources import tables
+from playmeter.sources.journal import all_runs
+from playmeter.sources.lake import Lake
 from playmeter.sources.tables import TableSpec
 
 LAYERS = {
     tables.PANEL_FILES: "raw",
     tables.API_CALLS: "raw",
     tables.TOPIC_MESSAGES: "raw",
+    tables.RAW_ARCHIVE: "bronze",
     tables.GAME_MAPPING: "silver",
     tables.PLAYER_EVENTS: "silver",
     tables.VIEWER_EVENTS: "silver",
     tables.PRICE_SNAPSHOTS: "silver",
     tables.DIM_GAMES: "gold",
+    tables.DIM_STORES: "gold",
     tables.FACT_POPULARITY: "gold",
     tables.FACT_PRICES: "gold",
     tables.JOB_RUNS: "operations",
@@ -25,8 +28,13 @@ LAYERS = {
 }
 
 
-def table_volumes(contents: Mapping[TableSpec, DataFrame]) -> DataFrame:
-    """Per table, its number of rows and, if they are dated, their first and last UTC day."""
+def table_volumes(lake: Lake) -> DataFrame:
+    """Per table, its number of rows and, if they are dated, their first and last UTC day.
+
+    A table that is missing has no rows. The runs include those that are still in the journal.
+    """
+    contents = {spec: lake.table(spec).read() for spec in LAYERS}
+    contents |= {tables.DIM_STORES: read_stores(lake), tables.JOB_RUNS: all_runs(lake)}
 
     def volume(spec: TableSpec, rows: DataFrame) -> DataFrame:
         day = spec.day if spec.dated_by else F.lit(None).cast("date")

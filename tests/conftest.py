@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from playmeter.session import build_session
 from playmeter.sources.lake import Lake, Table
 from tests.awkward import awkward_tables
-from tests.support import SPECS, Stopped, write_tables
+from tests.support import Stopped, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -39,6 +39,8 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -46,7 +48,8 @@ def data_root() -> Path:
 def folders(spark: SparkSession, data_root: Path, tmp_path_factory: pytest.TempPathFactory) -> dict[str, Path]:
     """Three whole sets of tables: a realistic sample, one made of edge cases, and one without rows."""
     found = {"sample": data_root / "sf0.01"}
-    for name, tables in (("awkward", awkward_tables()), ("empty", {table: [] for table in SPECS})):
+    awkward = awkward_tables()
+    for name, tables in (("awkward", awkward), ("empty", {table: [] for table in awkward})):
         found[name] = tmp_path_factory.mktemp(name)
         write_tables(found[name], tables)
     return found

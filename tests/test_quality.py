@@ -1,10 +1,11 @@
 import pytest
 
 from playmeter.plans.quality import queries
-from playmeter.plans.quality.cleanup import FAULTY_POPULARITY, FAULTY_PRICES, clean_warehouse
+from playmeter.plans.quality.cleanup import FAULTY_GAMES, FAULTY_POPULARITY, FAULTY_PRICES, clean_warehouse
 from playmeter.plans.quality.gates import check_contracts, check_integrity, check_silver
+from playmeter.sources.journal import journaled
 from playmeter.sources.tables import DIM_GAMES, FACT_POPULARITY, FACT_PRICES
-from tests.support import Stopped, alert, at, fact, game, player, price_fact, title, values
+from tests.support import Stopped, alert, at, fact, game, player, player_call, price_fact, run, title, values
 
 SOUND = {
     "dim_games": [game("alpha", 1), game("beta", 2)],
@@ -48,12 +49,16 @@ def test_the_cleaned_layer_is_held_to_its_constraints(lake_of):
         game_mapping=[title(1)],
         player_events=[player(1, "01 00:00", 0), player(1, "01 00:00", -1), player(2, "01 00:00", 1)],
         alerts=[alert("latence_p95", "01 00:00"), alert("latence_p95", "02 00:00")],
+        dim_games=[game("alpha", 1, critical_tier="Superb"), game("beta", 2, critical_tier="Mixed")],
+        raw_archive=[{**player_call(1, "01 00:00", 1), "usable": usable} for usable in (True, False)],
     )
     assert check_silver(lake).failures == [
         "alerts.open_once(rule)",
+        "dim_games.accepted(critical_tier)",
         "player_events.grain(steam_appid,collected_at)",
         "player_events.parent(steam_appid)",
         "player_events.range(player_count)",
+        "raw_archive.explained(reject_reason)",
     ]
 
 
@@ -90,3 +95,20 @@ def test_a_cleanup_merges_copies_sets_faults_aside_once_and_restores_the_contrac
     assert values(lake.read(FACT_PRICES), "game_id", "price") == [("alpha", 8), ("boxed", 7)]
     assert values(lake.read(FAULTY_POPULARITY), "reason") == ["negative_players", "unknown_game"]
     assert values(lake.read(FAULTY_PRICES), "reason") == ["price_not_positive", "unknown_store"]
+    assert values(lake.read(FAULTY_GAMES), "game_id", "metacritic_score") == [("alpha", 101)]
+
+
+def test_volumes_cover_the_archive_the_stores_and_the_runs_in_the_journal(spark, lake_of):
+    lake = lake_of(
+        raw_archive=[player_call(1, "02 00:00", 1), player_call(1, "05 23:59", 1)],
+        dim_stores=[{"store_id": name, "name": name} for name in ("one", "two", "three")],
+        job_runs=[run("loader", "01 00:00")],
+    )
+    with journaled(lake, "loader"):
+        pass
+    filled = queries.layer_volumes(spark, lake.root).where("table_rows > 0")
+    assert values(filled, "table_name", "table_rows", "day(first_day)") == [
+        ("dim_stores", 3, None),
+        ("job_runs", 2, 1),
+        ("raw_archive", 2, 2),
+    ]
