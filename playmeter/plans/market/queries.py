@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from playmeter.functions.instants import DAY, day_of
-from playmeter.plans.market import audience, discounts, estimates, forecast, genres, rhythms, scorecard
+from playmeter.plans.market import audience, discounts, estimates, forecast, genres, rhythms, rivals, scorecard
 from playmeter.settings import AS_OF
 from playmeter.sources.lake import Lake
 from playmeter.sources.tables import API_CALLS, GAME_MAPPING, PLAYER_EVENTS, PRICE_SNAPSHOTS, VIEWER_EVENTS
@@ -57,6 +57,12 @@ def promotion_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return discounts.discount_effect(lake.read(PLAYER_EVENTS), lake.read(PRICE_SNAPSHOTS))
 
 
+def rival_promotion_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The players of a title's closest full-price rivals in the weeks before and after it launches a promotion."""
+    lake = Lake(spark, data_dir)
+    return rivals.rival_impact(lake.read(PRICE_SNAPSHOTS), lake.read(PLAYER_EVENTS), lake.read(GAME_MAPPING))
+
+
 def discount_response_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly the players of each genre respond to the depth of a discount."""
     lake = Lake(spark, data_dir)

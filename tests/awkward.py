@@ -31,14 +31,17 @@ WIDE_ID = 2**40
 
 
 def awkward_tables() -> dict[str, list[dict]]:
+    rivals = (901, 902, 903)
+    around_launch = [player(appid, when, appid - 901) for appid in rivals for when in ("09 12:00", "10 12:00")]
+    launch = [snapshot(902, "01 02:30", "9.00"), snapshot(902, "10 02:30", "9.00"), snapshot(902, "10 09:00", "0", 100)]
     return {
         "panel_files": _panel_files(),
         "api_calls": [*_player_calls(), *_viewer_calls(), *_price_calls(), *_lookups()],
         "topic_messages": _messages(),
-        "game_mapping": _mapping(),
-        "player_events": _players(),
+        "game_mapping": [*_mapping(), *(title(appid, genre="Duel") for appid in rivals)],
+        "player_events": [*_players(), *around_launch],
         "viewer_events": _viewers(),
-        "price_snapshots": _snapshots(),
+        "price_snapshots": [*_snapshots(), *launch],
         "job_runs": _runs(),
         "alerts": _alerts(),
         "dim_games": _games(),
