@@ -82,6 +82,7 @@ OPTIONS = {
     "rewind": {"metavar": "TOPIC", "help": "read this topic again from its start"},
     "strict": {"action": "store_true", "help": "stop at a bad message instead of quarantining it"},
     "force": {"action": "store_true", "help": "promote even if the control day has no player events"},
+    "backlog": {"action": "store_true", "help": "first evaluate each quarter of an hour since the alert log ends"},
     "redo": {"action": "store_true", "help": "also look up the titles that already have a category"},
     "whole": {"action": "store_true", "help": "rewrite the whole table"},
     "keep_audience": {"action": "store_true", "help": "leave the stored audience figures as they are"},

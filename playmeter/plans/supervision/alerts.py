@@ -52,6 +52,13 @@ def apply_outcomes(alerts: DataFrame, outcomes: DataFrame, as_of: datetime) -> D
     return stacked([kept, opened]).drop("action")
 
 
+def as_it_stood(alerts: DataFrame, instant: datetime) -> DataFrame:
+    """The log just before an instant: without the alerts opened, and the closings and notices made, from then on."""
+    events = ("resolved_at", "notified_at", "resolution_notified_at")
+    past = {name: F.when(F.col(name) < moment(instant), F.col(name)) for name in events}
+    return alerts.where(F.col("opened_at") < moment(instant)).withColumns(past)
+
+
 def supervise(lake: Lake, as_of: datetime) -> Outcome:
     """Evaluate all rules and bring the stored log up to date. Open critical alerts are the failures."""
     return apply_rules(Signals(lake, as_of))

@@ -47,14 +47,19 @@ class Signals:
         runs = recent_entries(self.lake, self.as_of - RUNS_NEEDED_FOR)
         return runs.select("component", "started_at", (F.col("status") == "failed").cast("int").alias("failures"))
 
+    @cached_property
+    def last_seen(self) -> DataFrame:
+        """Each title's latest ``collected_at``. Gauges that are evaluated together share its scan and shuffle."""
+        return self.readings.groupBy("steam_appid").agg(F.max("collected_at").alias("collected_at"))
+
     def data_age(self) -> DataFrame:
         """Minutes since the latest player reading."""
-        return indicators.freshness(self.readings, self.as_of).select("age_minutes")
+        return indicators.freshness(self.last_seen, self.as_of).select("age_minutes")
 
     def completeness(self) -> DataFrame:
         """Titles collected recently per hundred active ones."""
         mapping = self.lake.table(GAME_MAPPING).read()
-        return indicators.completeness(self.readings, mapping, self.as_of).select("completeness_pct")
+        return indicators.completeness(self.last_seen, mapping, self.as_of).select("completeness_pct")
 
     def latency(self) -> DataFrame:
         """The 95th percentile of recent latencies, in seconds."""

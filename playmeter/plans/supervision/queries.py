@@ -121,9 +121,14 @@ def completeness_history(
 
 
 def alert_log_replay(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, since: datetime = HISTORY_START
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, since: datetime | None = None
 ) -> DataFrame:
-    """The whole alert log and its notices, rebuilt by replaying all rules every quarter of an hour."""
+    """The whole alert log and its notices, rebuilt by replaying all rules every quarter of an hour.
+
+    Without ``since``, the replay starts with the first reading, run or promoted day.
+    """
     lake = Lake(spark, data_dir)
-    inputs = lake.read(PLAYER_EVENTS), lake.read(GAME_MAPPING), lake.read(FACT_POPULARITY), all_runs(lake)
-    return replay.replayed_alerts(*inputs, Schedule(since, as_of, QUARTER_HOUR))
+    inputs = lake.read(PLAYER_EVENTS), all_runs(lake), lake.read(GAME_MAPPING), lake.read(FACT_POPULARITY)
+    history = replay.History.of_tables(*inputs)
+    start = since or history.start() or as_of - QUARTER_HOUR
+    return replay.as_alerts(replay.incidents(history, Schedule(start, as_of, QUARTER_HOUR)))

@@ -4,14 +4,15 @@ Instead of evaluating each tick in turn, every row is turned into the span of ti
 counts. The data is read a fixed number of times, however long the history.
 """
 
-from datetime import timedelta
+from datetime import datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmeter.functions.columns import ColumnOrName
 from playmeter.functions.exact import floor_div, percent
-from playmeter.functions.instants import DAY, micros, rounded_minutes, shifted, slot_start, utc_day
+from playmeter.functions.instants import DAY, EPOCH, MICROSECOND, micros, rounded_minutes, shifted, slot_start, utc_day
 from playmeter.functions.text import plain_number
 from playmeter.operators.keys import stacked
 from playmeter.operators.ordering import exact_percentile
@@ -24,6 +25,39 @@ from playmeter.settings import PROMOTION_DELAY, RECENT
 from playmeter.sources.inline import settled
 
 
+class History(NamedTuple):
+    """What the rules are replayed on: single events and runs, or summaries of them.
+
+    ``sightings`` has ``steam_appid``, ``collected_at`` and ``ingested_at``. ``latencies`` has the two instants, a
+    ``latency`` and the number of ``readings`` with it. ``runs`` has ``component``, ``started_at``, a number of
+    ``failures``, and when start and outcome became known: ``start_known_at`` and ``end_known_at``.
+    """
+
+    sightings: DataFrame
+    latencies: DataFrame
+    runs: DataFrame
+    mapping: DataFrame
+    facts: DataFrame
+
+    @classmethod
+    def of_tables(cls, players: DataFrame, runs: DataFrame, mapping: DataFrame, facts: DataFrame) -> "History":
+        """A reading is known once written, a run once started, and a failure once its run has ended."""
+        latencies = players.withColumns({"latency": event_latency(), "readings": F.lit(1)})
+        known = {"start_known_at": F.col("started_at"), "end_known_at": F.greatest("ended_at", "started_at")}
+        outcomes = runs.withColumns({**known, "failures": (F.col("status") == "failed").cast("int")})
+        return cls(players, latencies, outcomes, mapping, facts)
+
+    def start(self) -> datetime | None:
+        """When the first reading, run or promoted day became known; ``None`` if there is none."""
+        firsts = (
+            self.sightings.agg(F.min("ingested_at")),
+            self.runs.agg(F.min("start_known_at")),
+            self.facts.agg(F.min(_promoted_at())),
+        )
+        first = stacked(each.toDF("known_at") for each in firsts).agg(F.unix_micros(F.min("known_at"))).first()[0]
+        return None if first is None else EPOCH + first * MICROSECOND
+
+
 def freshness_incidents(players: DataFrame, schedule: Schedule) -> DataFrame:
     """The incidents of the freshness rule, seeing at each tick only what had been written by then."""
     return firing_spells(rules.FRESHNESS.applied_to(_data_age(players, schedule)), schedule).select(
@@ -52,42 +86,40 @@ def completeness_over_time(players: DataFrame, mapping: DataFrame, schedule: Sch
     )
 
 
-def replayed_alerts(
-    players: DataFrame,
-    mapping: DataFrame,
-    facts: DataFrame,
-    runs: DataFrame,
-    schedule: Schedule,
-    promotion_delay: timedelta = PROMOTION_DELAY,
-) -> DataFrame:
-    """The alert log, with its notices, that a supervision cycle at every tick would have left.
-
-    A tick sees the readings written by then and the runs started by then; a failure is known once
-    its run has ended. Facts carry no time of writing, so a day counts as promoted
-    ``promotion_delay`` after its start. Critical alerts are announced in the cycle that opens or
-    closes them.
+def incidents(history: History, schedule: Schedule) -> DataFrame:
+    """Every unbroken run of ticks at which a ``rule`` fires, with its opening ``value`` and its two instants.
+
+    Facts carry no time of writing, so a day counts as promoted ``PROMOTION_DELAY`` after its start.
     """
-    readings = _recent_spans(players, schedule)
+    readings = _recent_spans(history.latencies, schedule, "latency", "readings")
+    titles = count_covered_keys(_recent_spans(history.sightings, schedule, "steam_appid"), "steam_appid", schedule)
     gauges = {
-        rules.FRESHNESS: _data_age(players, schedule),
-        rules.COMPLETENESS: _per_active_title(count_covered_keys(readings, "steam_appid", schedule), mapping),
-        rules.PROMOTION_LAG: _promotion_lag(facts, schedule, promotion_delay),
-        rules.FAILED_RUNS: _failed_runs(runs, schedule),
-        rules.SILENT_COMPONENTS: _silent_components(runs, schedule),
+        rules.FRESHNESS: _data_age(history.sightings, schedule),
+        rules.COMPLETENESS: _per_active_title(titles, history.mapping),
+        rules.PROMOTION_LAG: _promotion_lag(history.facts, schedule),
+        rules.FAILED_RUNS: _failed_runs(history.runs, schedule),
+        rules.SILENT_COMPONENTS: _silent_components(history.runs, schedule),
     }
     evaluations = [rule.applied_to(values.select("tick", "value")) for rule, values in gauges.items()]
     # At most one spell per rule and tick.
     spells = settled(firing_spells(stacked([*evaluations, _latency_firing(readings, schedule)]), schedule, ["rule"]))
-    incidents = spells.join(_opening_latencies(readings, spells, schedule), ["rule", "opened_tick"], "left").select(
+    return spells.join(_opening_latencies(readings, spells, schedule), ["rule", "opened_tick"], "left").select(
         "rule",
         "evaluations",
-        F.row_number().over(Window.orderBy("opened_tick", "rule")).cast("bigint").alias("alert_id"),
         F.coalesce("opening_value", "opening_latency").alias("value"),
         schedule.instant("opened_tick").alias("opened_at"),
         schedule.instant("resolved_tick").alias("resolved_at"),
     )
+
+
+def as_alerts(found: DataFrame, last_id: int = 0) -> DataFrame:
+    """Incidents as rows of the alert log, numbered on from ``last_id``, with their notices.
+
+    Critical alerts are announced in the cycle that opens or closes them.
+    """
+    alert_id = F.row_number().over(Window.orderBy("opened_at", "rule")).cast("bigint") + last_id
     announced = rules.is_critical()
-    return rules.with_rule_details(incidents).select(
+    return rules.with_rule_details(found.withColumn("alert_id", alert_id)).select(
         *("alert_id", "rule", "severity", "message", "value", "threshold", "opened_at", "resolved_at", "evaluations"),
         F.when(announced, F.col("opened_at")).alias("notified_at"),
         F.when(announced, F.col("resolved_at")).alias("resolution_notified_at"),
@@ -101,11 +133,10 @@ def _span(start: ColumnOrName, end: ColumnOrName, schedule: Schedule) -> tuple[C
     return schedule.tick_from(start).alias("from_tick"), schedule.tick_from(end).alias("until_tick")
 
 
-def _recent_spans(players: DataFrame, schedule: Schedule) -> DataFrame:
-    """Each reading's ``latency`` and the ticks of the schedule at which it is both written and recent."""
-    return players.select(
-        "steam_appid",
-        event_latency().alias("latency"),
+def _recent_spans(readings: DataFrame, schedule: Schedule, *kept: str) -> DataFrame:
+    """The ticks of the schedule at which each reading is both written and recent."""
+    return readings.select(
+        *kept,
         F.greatest(schedule.tick_from("ingested_at"), F.lit(schedule.first)).alias("from_tick"),
         F.least(schedule.tick_from(shifted("collected_at", RECENT)), F.lit(schedule.last + 1)).alias("until_tick"),
     ).where("from_tick < until_tick")
@@ -122,19 +153,22 @@ def _per_active_title(covered: DataFrame, mapping: DataFrame) -> DataFrame:
     return counted.withColumn("value", percent(F.col("collected_titles"), F.col("active")))
 
 
-def _promotion_lag(facts: DataFrame, schedule: Schedule, delay: timedelta) -> DataFrame:
-    promoted_at = shifted(slot_start(F.unix_date("day"), DAY), delay)
-    promoted = facts.select(schedule.tick_from(promoted_at), "day").toDF("tick", "value")
+def _promoted_at() -> Column:
+    return shifted(slot_start(F.unix_date("day"), DAY), PROMOTION_DELAY)
+
+
+def _promotion_lag(facts: DataFrame, schedule: Schedule) -> DataFrame:
+    promoted = facts.select(schedule.tick_from(_promoted_at()), "day").toDF("tick", "value")
     return running(promoted, schedule, F.max).withColumn("value", F.datediff(utc_day(schedule.instant()), "value"))
 
 
 def _failed_runs(runs: DataFrame, schedule: Schedule) -> DataFrame:
-    known = _span(F.greatest("ended_at", "started_at"), shifted("started_at", RECENT), schedule)
-    return count_spans(runs.where("status = 'failed'").select(*known), schedule)
+    known = _span("end_known_at", shifted("started_at", RECENT), schedule)
+    return count_spans(runs.where("failures > 0").select(*known, "failures"), schedule, weight="failures")
 
 
 def _silent_components(runs: DataFrame, schedule: Schedule) -> DataFrame:
-    spans = expected_runs(runs).select("component", *_span("started_at", "counts_until", schedule))
+    spans = expected_runs(runs).select("component", *_span("start_known_at", "counts_until", schedule))
     alive = count_covered_keys(spans, "component", schedule)
     return alive.withColumn("value", len(EXPECTED_WITHIN_HOURS) - F.col("value"))
 
@@ -150,8 +184,8 @@ def _latency_firing(readings: DataFrame, schedule: Schedule) -> DataFrame:
     limit = micros(timedelta(seconds=rules.LATENCY.limit.threshold, milliseconds=5))
     latency = F.col("latency")
     cohorts = readings.groupBy("from_tick", "until_tick").agg(
-        F.count("*").alias("total"),
-        F.count_if(latency < limit).alias("below"),
+        F.sum("readings").alias("total"),
+        F.sum(F.when(latency < limit, F.col("readings")).otherwise(0)).alias("below"),
         F.max(F.when(latency < limit, latency)).alias("slowest_below"),
         F.min(F.when(latency >= limit, latency)).alias("fastest_above"),
     )

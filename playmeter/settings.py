@@ -9,7 +9,7 @@ from datetime import UTC, datetime, timedelta
 # The instant that the ``queries`` modules describe unless they are given another.
 AS_OF = datetime(2025, 3, 31, 21, 5, tzinfo=UTC)
 
-# When collection began. Replays of the alert rules start here.
+# Where the histories of freshness and completeness start unless they are given another instant.
 HISTORY_START = datetime(2025, 3, 4, tzinfo=UTC)
 
 # How far back the health indicators look.

@@ -7,7 +7,7 @@ stored. That check reads the stored stretches of time concerned, however late a
 
 import logging
 import threading
-from collections import Counter, defaultdict, deque
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 from datetime import UTC, datetime, timedelta
 from functools import partial
@@ -19,6 +19,7 @@ from playmeter.functions.instants import MINUTE
 from playmeter.outcome import JobError
 from playmeter.plans.ingestion.readings import as_silver_rows
 from playmeter.session import cached, in_parallel
+from playmeter.sources.inline import inline_rows
 from playmeter.sources.journal import Run, journaled
 from playmeter.sources.lake import Batch, Lake
 from playmeter.sources.messages import ARRIVAL_ORDER, TOPICS, Topic, decode, on_topic
@@ -30,12 +31,17 @@ from playmeter.streaming.runner import RunningStream
 log = logging.getLogger(__name__)
 
 OTHER_TOPICS = "other"
-REPORTS_KEPT = 10_000
+REPORTS_PER_WRITE = 100
 SIGN_OF_LIFE_EVERY = 5 * MINUTE
 
 QUARANTINE = TableSpec(
     "quarantined_messages", f"{TOPIC_MESSAGES.columns}, reason string", TOPIC_MESSAGES.key, dated_by="published_at"
 )
+BATCH_REPORTS = TableSpec(
+    "batch_reports",
+    "run_id bigint, batch bigint, topic string, received bigint, rejected bigint, inserted bigint, absorbed bigint",
+    key=("run_id", "batch", "topic"),
+)
 
 
 class BadMessages(JobError):
@@ -66,7 +72,7 @@ class Consumer:
     the mapping are bad unless ``mapped_only`` is off. Rows are stamped with ``as_of`` if it is
     given, else with the time of their batch. With a ``forward_dir``, each new reading is also put, once,
     into the subfolder named after its table, for other streams to follow. ``received`` and ``inserted``
-    are totals per topic.
+    are totals per topic; the report on each batch goes to the table ``batch_reports``.
     """
 
     lake: Lake
@@ -75,11 +81,11 @@ class Consumer:
     strict: bool = False
     mapped_only: bool = True
     forward_dir: str | None = None
-    reports: deque[BatchReport] = field(default_factory=lambda: deque(maxlen=REPORTS_KEPT))
     received: Counter[str] = field(default_factory=Counter)
     inserted: Counter[str] = field(default_factory=Counter)
     _last_journaled: datetime = field(default_factory=lambda: datetime.now(UTC), repr=False)
-    _reporting: threading.Lock = field(default_factory=threading.Lock, repr=False)
+    _unsaved: list[BatchReport] = field(default_factory=list, repr=False)
+    _reporting: threading.RLock = field(default_factory=threading.RLock, repr=False)
 
     def start(self, messages: DataFrame, position: str, every: timedelta | None = None) -> RunningStream:
         """Start consuming from the saved ``position``: until the stream is drained, or for ever with ``every``."""
@@ -110,6 +116,17 @@ class Consumer:
             self._report(BatchReport(batch, topic, received, stock.rejected[topic], inserted.get(topic, 0)))
         self._show_life()
 
+    def save_reports(self) -> None:
+        """Write the reports that are still held in memory. A long run does so by itself now and then."""
+        with self._reporting:
+            rows = [
+                (self.run_entry.run_id, r.batch.number, r.topic, r.received, r.rejected, r.inserted, r.absorbed)
+                for r in self._unsaved
+            ]
+            if rows:
+                self.lake.table(BATCH_REPORTS).append(inline_rows(self.lake.spark, rows, BATCH_REPORTS.schema))
+                self._unsaved.clear()
+
     def _insert(self, decoded: DataFrame, topic: Topic, stretches: list[Stretch], batch: Batch) -> int:
         table = self.lake.table(topic.events)
         good = decoded.where(on_topic(topic) & F.isnull("reason")).select(*topic.required, *ARRIVAL_ORDER)
@@ -136,11 +153,13 @@ class Consumer:
     def _report(self, report: BatchReport) -> None:
         log.info("%s, absorbed=%d", report, report.absorbed)
         with self._reporting:
-            self.reports.append(report)
+            self._unsaved.append(report)
             self.received[report.topic] += report.received
             self.inserted[report.topic] += report.inserted
             self.run_entry.records_in += report.received
             self.run_entry.records_written += report.inserted
+            if len(self._unsaved) >= REPORTS_PER_WRITE:
+                self.save_reports()
 
 
 @dataclass

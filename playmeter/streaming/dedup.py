@@ -1,7 +1,8 @@
 """Dropping repeated player messages with bounded memory.
 
 Unlike the consumer, this never reads the stored table: it remembers the keys of one ``MEMORY`` of
-collection time. The price is that a reading older than that may be dropped.
+collection time. The price is that a message published that long after its reading is dropped. Its own
+two instants decide this, so the same keys are kept however the messages are cut into batches.
 """
 
 import logging
@@ -10,7 +11,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmeter.functions.instants import HOUR
+from playmeter.functions.instants import HOUR, micros, micros_between
 from playmeter.sources.lake import Batch, Lake
 from playmeter.sources.messages import PLAYER_TOPIC, decode, on_topic
 from playmeter.sources.tables import READING_KEY, TableSpec
@@ -33,8 +34,11 @@ def distinct_readings(messages: DataFrame) -> DataFrame:
     so that a flood of copies of one reading does not fall on a single task.
     """
     players = decode(messages.where(on_topic(PLAYER_TOPIC)))
+    too_late = micros_between("collected_at", "published_at") >= micros(MEMORY)
     return (
         players.where("reason IS NULL AND collected_at <= published_at")
+        .observe("lateness", F.count_if(too_late).alias("too_late"))
+        .where(~too_late)
         .select(*DISTINCT_READINGS.schema.names, F.spark_partition_id().alias("input_task"))
         .withWatermark("collected_at", f"{MEMORY.total_seconds()} seconds")
         .dropDuplicates([*READING_KEY, "input_task"])
@@ -57,7 +61,9 @@ def keep_distinct_readings(lake: Lake, messages: DataFrame, every: timedelta | N
     stream = RunningStream(lake, DISTINCT_READINGS.name, distinct_readings(messages), store, every)
     too_late = 0
     for progress in stream.progress():
+        # The watermark drops nothing more, unless messages were delivered out of the order of their publication.
         dropped = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
+        dropped += sum(observed.too_late for observed in progress.observedMetrics.values())
         log.info("batch %d dropped %d messages as too late", progress.batchId, dropped)
         too_late += dropped
     return too_late

@@ -1,32 +1,32 @@
 """Folders of Parquet files as streams, and stored history played through them."""
 
-import math
 import uuid
 from collections.abc import Callable, Sequence
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from playmeter.functions.exact import truncated_div
+from playmeter.functions.instants import EPOCH, MICROSECOND, micros
+from playmeter.operators.keys import stacked
 from playmeter.session import in_parallel
 from playmeter.sources.files import Folder, scratch_folder
 from playmeter.sources.lake import Lake
 from playmeter.sources.tables import API_CALLS, JOB_RUNS, PLAYER_EVENTS, TOPIC_MESSAGES, VIEWER_EVENTS, TableSpec
 
-# The integer by which the rows of each table arrived.
-ARRIVAL = {
-    API_CALLS: "call_id",
-    TOPIC_MESSAGES: "unix_micros(published_at)",
-    PLAYER_EVENTS: "unix_micros(ingested_at)",
-    VIEWER_EVENTS: "unix_micros(ingested_at)",
-    JOB_RUNS: "unix_micros(coalesce(ended_at, started_at))",
+# When the rows of each table arrived. Calls are ordered by their ids instead, which no clock can disturb.
+ARRIVED_AT = {
+    API_CALLS: "received_at",
+    TOPIC_MESSAGES: "published_at",
+    PLAYER_EVENTS: "ingested_at",
+    VIEWER_EVENTS: "ingested_at",
+    JOB_RUNS: "greatest(ended_at, started_at)",
 }
 
 # A backlog is worked off in batches of about this size, so that a failure repeats only one of them.
 BYTES_PER_BATCH = 64 << 30
-ROWS_PER_INSTALMENT = 2_000_000_000
-MIN_INSTALMENTS = 2
 
 
 def follow(spark: SparkSession, folder: str, spec: TableSpec, batch_bytes: int | None = BYTES_PER_BATCH) -> DataFrame:
@@ -47,23 +47,29 @@ def deliver(rows: DataFrame, folder: str, name: str) -> None:
         drafts.move(draft, Folder(spark, folder), name)
 
 
-def replay(lake: Lake, specs: Sequence[TableSpec], drain: Callable, instalments: int | None = None) -> list:
+def replay(
+    lake: Lake, specs: Sequence[TableSpec], drain: Callable, instalments: int = 2, span: timedelta | None = None
+) -> list:
     """Play whole tables through a streaming job in their order of arrival, to start it off from history.
 
-    The rows land in scratch folders in ``instalments`` of equal stretches of arrival, by default
-    as many as their number calls for. After each, ``drain`` is called with one stream per table, so
-    the job also stops and resumes in between. Returns what those calls returned.
+    The rows land in scratch folders in ``instalments`` of equal stretches of arrival, the same for all
+    tables. After each that has rows, ``drain`` is called with one stream per table, so the job also
+    stops and resumes in between. Returns what those calls returned.
+
+    The files of an instalment are in no order among themselves. For a job to which order matters, give
+    the ``span`` of time that a batch may cover: each instalment is then one batch and no longer than that.
     """
     spark = lake.spark
-    tables = [lake.read(spec).withColumn("arrival", F.expr(ARRIVAL[spec])) for spec in specs]
-    extents = in_parallel(spark, *(partial(_extent, rows) for rows in tables))
-    count = instalments or max(MIN_INSTALMENTS, math.ceil(sum(each.rows for each in extents) / ROWS_PER_INSTALMENT))
-    waiting = in_parallel(spark, *(partial(_cut, *table, count) for table in zip(tables, extents, strict=True)))
+    tables = [_with_arrival(lake.read(spec), spec) for spec in specs]
+    extent = _extent(stacked(rows.select("arrival", "arrived_micros") for rows in tables))
+    count = max(instalments, extent.duration // micros(span) + 1) if span else instalments
+    waiting = in_parallel(spark, *(partial(_cut, rows.drop("arrived_micros"), extent, count) for rows in tables))
     inboxes = [Folder(spark, scratch_folder(spark)) for _ in specs]
-    # The files of an instalment are in no order among themselves, so each must be a single batch.
-    streams = [follow(spark, inbox.path, spec, batch_bytes=None) for inbox, spec in zip(inboxes, specs, strict=True)]
+    batch_bytes = None if span else BYTES_PER_BATCH
+    streams = [follow(spark, inbox.path, spec, batch_bytes) for inbox, spec in zip(inboxes, specs, strict=True)]
     results = []
-    for name in (f"instalment={number}" for number in range(count)):
+    filled = {int(name.removeprefix("instalment=")) for parts in waiting for name in parts.names()}
+    for name in (f"instalment={number}" for number in sorted(filled or {0})):
         for parts, inbox in zip(waiting, inboxes, strict=True):
             if name in parts.names():
                 parts.move(name, inbox)
@@ -71,9 +77,21 @@ def replay(lake: Lake, specs: Sequence[TableSpec], drain: Callable, instalments:
     return results
 
 
+def first_arrival(lake: Lake, specs: Sequence[TableSpec]) -> datetime | None:
+    """When the first row of any of the tables arrived; ``None`` if they are empty."""
+    arrivals = stacked(_with_arrival(lake.read(spec), spec).select("arrived_micros") for spec in specs)
+    first = arrivals.agg(F.min("arrived_micros")).first()[0]
+    return None if first is None else EPOCH + first * MICROSECOND
+
+
+def _with_arrival(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    instant = F.unix_micros(F.expr(ARRIVED_AT[spec]))
+    return rows.withColumns({"arrival": F.col("call_id") if spec == API_CALLS else instant, "arrived_micros": instant})
+
+
 def _extent(rows: DataFrame) -> Row:
-    extent = rows.agg(F.count("*").alias("rows"), F.min("arrival").alias("first"), F.max("arrival").alias("last"))
-    return extent.fillna(0).first()
+    extent = rows.agg(F.min("arrival"), F.max("arrival"), F.max("arrived_micros") - F.min("arrived_micros"))
+    return extent.toDF("first", "last", "duration").fillna(0).first()
 
 
 def _cut(rows: DataFrame, extent: Row, instalments: int) -> Folder:

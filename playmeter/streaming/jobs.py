@@ -8,12 +8,12 @@ drains what is there and returns, or with ``every`` keeps running at that interv
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playmeter.outcome import JobError, Outcome
 from playmeter.plans.ingestion.collectors import folder_broker
 from playmeter.plans.supervision.alerts import critical_rules
 from playmeter.sources.brokers import Broker
-from playmeter.sources.inline import inline_rows
 from playmeter.sources.journal import CONSUMER, follow_journal, journaled
 from playmeter.sources.lake import Lake
 from playmeter.sources.messages import TOPICS
@@ -28,7 +28,7 @@ from playmeter.sources.tables import (
     TableSpec,
 )
 from playmeter.streaming import archive, dedup, incidents, live_tables, supervision
-from playmeter.streaming.consumer import Consumer
+from playmeter.streaming.consumer import BATCH_REPORTS, Consumer
 from playmeter.streaming.inbox import deliver, follow
 from playmeter.streaming.runner import forget_position, wait_for_all
 
@@ -57,12 +57,12 @@ def consume_topics(
         forget_position(lake, rewind)
     with journaled(lake, CONSUMER) as run:
         consumer = Consumer(lake, run, strict=strict, forward_dir=forward_dir)
-        wait_for_all([consumer.start(messages, position, every) for position, messages in streams.items()])
-    reports = [(r.batch.number, r.topic, r.received, r.rejected, r.inserted, r.absorbed) for r in consumer.reports]
-    schema = "batch bigint, topic string, received bigint, rejected bigint, inserted bigint, absorbed bigint"
-    return Outcome(
-        inline_rows(lake.spark, reports, schema), {"received": run.records_in, "inserted": run.records_written}
-    )
+        try:
+            wait_for_all([consumer.start(messages, position, every) for position, messages in streams.items()])
+        finally:
+            consumer.save_reports()
+    reports = lake.table(BATCH_REPORTS).read().where(F.col("run_id") == run.run_id).drop("run_id")
+    return Outcome(reports, {"received": run.records_in, "inserted": run.records_written})
 
 
 def forward_history(lake: Lake, table: TableSpec, forward_dir: str) -> Outcome:
@@ -122,10 +122,11 @@ def follow_failures(lake: Lake, runs_inbox: str | None = None, every: timedelta
 
 
 def supervise_live(
-    lake: Lake, players_inbox: str, runs_inbox: str | None = None, every: timedelta | None = None
+    lake: Lake, players_inbox: str, runs_inbox: str | None = None, every: timedelta | None = None, backlog: bool = False
 ) -> Outcome:
     """Open, close and announce alerts from the live events and runs, also when they fall silent."""
-    supervision.watch(lake, follow(lake.spark, players_inbox, PLAYER_EVENTS), _runs(lake, runs_inbox), every)
+    streams = follow(lake.spark, players_inbox, PLAYER_EVENTS), _runs(lake, runs_inbox)
+    supervision.watch(lake, *streams, every, backlog=backlog)
     alerts = lake.table(ALERTS).read()
     return Outcome(alerts.where("resolved_at IS NULL"), failures=critical_rules(alerts))
 

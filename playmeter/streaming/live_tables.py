@@ -1,6 +1,7 @@
 """Tables that follow the event streams: hourly counts, daily popularity, latest readings and pairs.
 
-No reading is ever too late for them, and none depends on the order or batching of the readings.
+No reading is ever too late for them, and none depends on the order or batching of the readings. The
+tables that grow with the titles take only partial rows per batch, which their readers here combine.
 """
 
 from datetime import timedelta
@@ -14,7 +15,7 @@ from playmeter.plans.supervision.indicators import event_latency, in_seconds
 from playmeter.plans.warehouse.daily import PLAYER_MEASURES, TITLE_DAY, VIEWER_MEASURES, add_up, as_totals
 from playmeter.sources.lake import Batch, Lake
 from playmeter.sources.tables import POPULARITY_COLUMNS, TableSpec
-from playmeter.streaming.runner import RunningStream, merging_into
+from playmeter.streaming.runner import RunningStream, appending_to
 
 LATE_AFTER = 300 * SECOND
 
@@ -63,8 +64,8 @@ def keep_hourly_events(lake: Lake, players: DataFrame, every: timedelta | None =
 
 def keep_daily_popularity(lake: Lake, players: DataFrame, viewers: DataFrame, every: timedelta | None = None) -> None:
     """Keep ``live_popularity`` from both feeds. Sums are stored beside the means, which so stay exact."""
-    merge = merging_into(lake, LIVE_POPULARITY, add_up)
-    RunningStream(lake, LIVE_POPULARITY.name, as_totals(players, viewers), merge, every).wait()
+    store = appending_to(lake, LIVE_POPULARITY, add_up)
+    RunningStream(lake, LIVE_POPULARITY.name, as_totals(players, viewers), store, every).wait()
 
 
 def daily_popularity(lake: Lake, mapping: DataFrame) -> DataFrame:
@@ -73,7 +74,7 @@ def daily_popularity(lake: Lake, mapping: DataFrame) -> DataFrame:
     The table itself also holds audience that is waiting for its players, and inactive titles, whose
     figures are then whole if they are switched on again.
     """
-    played = lake.table(LIVE_POPULARITY).read().where("player_readings > 0")
+    played = add_up(lake.table(LIVE_POPULARITY).read()).where("player_readings > 0")
     facts = played.join(mapping.where("is_active"), "steam_appid", "left_semi")
     return facts.select(*TITLE_DAY, *PLAYER_MEASURES, "player_readings", *VIEWER_MEASURES)
 
@@ -87,14 +88,17 @@ def keep_latest_readings(lake: Lake, players: DataFrame, every: timedelta | None
         F.col("player_count").alias("peak_count"),
         F.col("collected_at").alias("peak_at"),
         F.lit(1).alias("readings"),
+        F.lit(None).cast("timestamp").alias("previous_at"),
+        F.lit(None).cast("int").alias("previous_count"),
     )
-    merge = merging_into(lake, LATEST_READINGS, _combine_readings)
-    RunningStream(lake, LATEST_READINGS.name, summaries, merge, every).wait()
+    store = appending_to(lake, LATEST_READINGS, _combine_readings)
+    RunningStream(lake, LATEST_READINGS.name, summaries, store, every).wait()
 
 
 def latest_readings(lake: Lake) -> DataFrame:
     """The current values of each title."""
-    return lake.table(LATEST_READINGS).read().drop("previous_at")
+    current = _combine_readings(lake.table(LATEST_READINGS).read())
+    return current.select(*LATEST_READINGS.schema.names).drop("previous_at")
 
 
 def keep_feed_pairs(lake: Lake, players: DataFrame, viewers: DataFrame, every: timedelta | None = None) -> None:
@@ -112,12 +116,13 @@ def keep_feed_pairs(lake: Lake, players: DataFrame, viewers: DataFrame, every: t
         )
         for feed, events in (("player", players), ("viewer", viewers))
     )
-    RunningStream(lake, FEED_PAIRS.name, halves, merging_into(lake, FEED_PAIRS, _combine_halves), every).wait()
+    RunningStream(lake, FEED_PAIRS.name, halves, appending_to(lake, FEED_PAIRS, _combine_halves), every).wait()
 
 
 def feed_pairs(lake: Lake) -> DataFrame:
     """The slots that have a player reading, with their audience if there is one."""
-    return lake.table(FEED_PAIRS).read().where("player_at IS NOT NULL")
+    slots = _combine_halves(lake.table(FEED_PAIRS).read())
+    return slots.select(*FEED_PAIRS.schema.names).where("player_at IS NOT NULL")
 
 
 def _combine_readings(summaries: DataFrame) -> DataFrame:

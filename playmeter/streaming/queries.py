@@ -6,14 +6,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmeter.functions.instants import HOUR
+from playmeter.functions.instants import DAY, HOUR
 from playmeter.operators.keys import stacked
+from playmeter.plans.supervision.alerts import as_it_stood
 from playmeter.settings import AS_OF
 from playmeter.sources.files import scratch_folder
 from playmeter.sources.journal import CONSUMER, journaled
 from playmeter.sources.lake import Lake
 from playmeter.sources.messages import TOPICS, VIEWER_TOPIC
 from playmeter.sources.tables import (
+    ALERTS,
     API_CALLS,
     GAME_MAPPING,
     JOB_RUNS,
@@ -25,7 +27,7 @@ from playmeter.sources.tables import (
 from playmeter.streaming import archive, dedup, incidents, live_tables, supervision
 from playmeter.streaming.consumer import Consumer
 from playmeter.streaming.drill import recovery_drill
-from playmeter.streaming.inbox import replay
+from playmeter.streaming.inbox import first_arrival, replay
 
 
 def consume_topics_to_silver(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -33,7 +35,7 @@ def consume_topics_to_silver(spark: SparkSession, data_dir: str, as_of: datetime
     lake = Lake(spark, data_dir).branch()
     before = {topic: lake.table(topic.events) for topic in TOPICS}
     with journaled(lake, CONSUMER) as run:
-        replay(lake, [TOPIC_MESSAGES], partial(Consumer(lake, run, as_of).drain, position="topics"))
+        replay(lake, [TOPIC_MESSAGES], partial(Consumer(lake, run, as_of).drain, position="topics"), span=2 * DAY)
     events = stacked(
         rows.withColumns({"topic": F.lit(topic.name), "inserted": F.lit(inserted)})
         for topic, old in before.items()
@@ -53,14 +55,14 @@ def stream_replay_one_topic(spark: SparkSession, data_dir: str, as_of: datetime
 def stream_dedup_bounded_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The player readings that remain when repeats are dropped with one day of memory."""
     lake = Lake(spark, scratch_folder(spark))
-    replay(Lake(spark, data_dir), [TOPIC_MESSAGES], partial(dedup.keep_distinct_readings, lake))
+    replay(Lake(spark, data_dir), [TOPIC_MESSAGES], partial(dedup.keep_distinct_readings, lake), span=dedup.MEMORY)
     return lake.table(dedup.DISTINCT_READINGS).read()
 
 
 def stream_archive_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls received, archived and failed per source and hour, after streaming all into an empty archive."""
     lake = Lake(spark, scratch_folder(spark))
-    replay(Lake(spark, data_dir), [API_CALLS], partial(archive.keep_archive, lake))
+    replay(Lake(spark, data_dir), [API_CALLS], partial(archive.keep_archive, lake), span=2 * DAY)
     return lake.table(archive.HOURLY_CALLS).read()
 
 
@@ -102,7 +104,13 @@ def stream_failure_incidents(spark: SparkSession, data_dir: str, as_of: datetime
 def stream_supervision(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, span: timedelta = 2 * HOUR
 ) -> DataFrame:
-    """Two cycles of live supervision: one after all events and runs, one after ``span`` of silence."""
-    lake = Lake(spark, data_dir).branch()
-    replay(lake, [PLAYER_EVENTS, JOB_RUNS], partial(supervision.catch_up, lake, since=as_of))
-    return stacked([supervision.live_cycle(lake, now) for now in (as_of, as_of + span)])
+    """The alert log that watching all events and runs arrive leaves, followed by ``span`` of silence.
+
+    The watch takes over the stored log as it stood at the first arrival, and evaluates every quarter of an hour.
+    """
+    lake, watched, end = Lake(spark, data_dir).branch(), [PLAYER_EVENTS, JOB_RUNS], as_of + span
+    start, log = first_arrival(lake, watched) or as_of, lake.table(ALERTS)
+    log.replace(as_it_stood(log.read(), start))
+    replay(lake, watched, partial(supervision.follow_arrivals, lake, since=start, until=end))
+    supervision.evaluate_backlog(lake, end, start)
+    return lake.read(ALERTS)

@@ -1,7 +1,8 @@
-"""Running a stream from a saved position, and merging its batches into a table exactly once."""
+"""Running a stream from a saved position, and adding its batches to a table exactly once."""
 
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
@@ -11,11 +12,13 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 from playmeter.operators.keys import stacked
 from playmeter.sources.files import Folder
 from playmeter.sources.lake import Batch, Lake
-from playmeter.sources.sinks import days_in
 from playmeter.sources.tables import TableSpec
 
 PROGRESS_POLL_SECONDS = 10
 
+# The partial rows of a day, or of an undated table, are folded once so many writes hold them.
+WRITES_BEFORE_FOLDING = 200
+
 BatchHandler = Callable[[DataFrame, Batch], object]
 
 
@@ -92,17 +95,34 @@ def forget_position(lake: Lake, position: str) -> None:
 def merging_into(lake: Lake, spec: TableSpec, combine: Callable[[DataFrame], DataFrame]) -> BatchHandler:
     """A handler that replaces the stored rows by ``combine`` of them and the batch's rows.
 
-    Batch rows must be shaped like stored ones. Of a table that is split by day, only the days in
-    the batch are read and rewritten.
+    Batch rows must be shaped like stored ones. This is for tables that the calendar bounds, since it
+    rewrites them whole; any other takes ``appending_to``.
     """
 
     def merge(rows: DataFrame, batch: Batch) -> None:
         table = lake.table(spec)
-        days = days_in(rows, spec) if spec.dated_by and table.exists() else None
-        table.replace(combine(stacked([rows, table.read(days)])), days, batch)
+        table.replace(combine(stacked([rows, table.read()])), batch=batch)
 
     return merge
 
 
+def appending_to(lake: Lake, spec: TableSpec, combine: Callable[[DataFrame], DataFrame]) -> BatchHandler:
+    """A handler that appends ``combine`` of the batch alone: one partial row for each key that it touches.
+
+    Readers apply ``combine`` to the table, so it must give the same whether or not some of its input was
+    combined before. That also allows partial rows to be folded now and then, which keeps reading cheap.
+    """
+
+    def append(rows: DataFrame, batch: Batch) -> None:
+        table = lake.table(spec)
+        table.append(combine(rows), batch)
+        writes = Counter(day for segment in table.version.segments for day in segment.days or [None])
+        if scattered := [day for day, count in writes.items() if count >= WRITES_BEFORE_FOLDING]:
+            days = list(map(date.fromisoformat, scattered)) if spec.dated_by else None
+            table.replace(combine(table.read(days)), days)
+
+    return append
+
+
 def _generation(lake: Lake, position: str) -> int:
     return max(map(int, Folder(lake.spark, f"{lake.root}/positions/{position}").names()), default=0)

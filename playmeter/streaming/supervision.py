@@ -3,8 +3,9 @@
 The clock is deliberately not driven by the streams. The most important alerts are about data that
 does not come, and a stream without data starts no batch.
 
-The summaries are kept per minute, and rules are evaluated on full minutes, so all values are
-those of the batch cycle. The one exception is that latencies are kept to a hundredth of a second.
+The summaries are kept per minute of arrival and of collection, with latencies to the microsecond, and
+rules are evaluated on full minutes, so all values are exactly those of the batch cycle. A batch only
+appends to them. Cycles that were missed, or lie in a replayed past, are evaluated together in one pass.
 """
 
 import logging
@@ -16,37 +17,53 @@ from time import sleep
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmeter.functions.exact import floor_div
-from playmeter.functions.instants import MINUTE, moment, next_slot, slot_start
+from playmeter.functions.instants import EPOCH, MICROSECOND, MINUTE, QUARTER_HOUR, moment, next_slot, slot, slot_start
+from playmeter.operators.keys import stacked
+from playmeter.operators.schedule import Schedule
 from playmeter.plans.supervision.alerts import apply_rules
 from playmeter.plans.supervision.gauges import RUNS_NEEDED_FOR, Signals
-from playmeter.plans.supervision.indicators import event_latency, is_recent
-from playmeter.plans.supervision.notices import Channel, Undelivered, notify
+from playmeter.plans.supervision.indicators import event_latency
+from playmeter.plans.supervision.notices import Channel, Undelivered, closing_text, notify, opening_text, post
+from playmeter.plans.supervision.replay import History, as_alerts, incidents
+from playmeter.plans.supervision.rules import is_open
 from playmeter.session import in_parallel
 from playmeter.settings import RECENT
+from playmeter.sources.inline import settled
 from playmeter.sources.lake import Batch, Lake
-from playmeter.sources.tables import TableSpec
-from playmeter.streaming.runner import RunningStream, merging_into, wait_for_all
+from playmeter.sources.tables import ALERTS, FACT_POPULARITY, GAME_MAPPING, TableSpec
+from playmeter.streaming.runner import BatchHandler, RunningStream, appending_to, wait_for_all
 
 log = logging.getLogger(__name__)
 
-LATENCY_STEP_MICROS = 10_000
-
-LAST_SEEN = TableSpec("watched_titles", "steam_appid bigint, collected_at timestamp", key=("steam_appid",))
+SIGHTINGS = TableSpec(
+    "watched_titles",
+    "steam_appid bigint, ingested_at timestamp, collected_at timestamp",
+    key=("steam_appid", "ingested_at"),
+    dated_by="collected_at",
+)
 LATENCY_COUNTS = TableSpec(
-    "watched_latencies", "collected_at timestamp, latency bigint, readings bigint", ("collected_at",), "collected_at"
+    "watched_latencies",
+    "collected_at timestamp, ingested_at timestamp, latency bigint, readings bigint",
+    key=("collected_at", "ingested_at", "latency"),
+    dated_by="collected_at",
 )
 RUN_COUNTS = TableSpec(
-    "watched_runs", "component string, started_at timestamp, failures bigint", ("started_at",), "started_at"
+    "watched_runs",
+    "started_at timestamp, arrived_at timestamp, component string, failures bigint",
+    key=("started_at", "arrived_at", "component"),
+    dated_by="started_at",
 )
 
+# The name under which the alert log remembers the last quarter of an hour that was evaluated in a pass.
+_EVALUATED = "quarter_hours"
+
 
 class LiveSignals(Signals):
     """The gauges' inputs, taken from the summaries that the streams keep."""
 
     @cached_property
     def readings(self) -> DataFrame:
-        return self.lake.table(LAST_SEEN).read()
+        return self.lake.table(SIGHTINGS).read_recent(self.as_of - RECENT)
 
     @cached_property
     def latencies(self) -> DataFrame:
@@ -58,43 +75,72 @@ class LiveSignals(Signals):
 
 
 def start_summaries(
-    lake: Lake, players: DataFrame, runs: DataFrame, since: datetime, every: timedelta | None = None
+    lake: Lake, players: DataFrame, runs: DataFrame, every: timedelta | None = None
 ) -> list[RunningStream]:
-    """Start the two streams that keep what the rules need for cycles from ``since`` on."""
-    note_last_seen = merging_into(
-        lake, LAST_SEEN, lambda rows: rows.groupBy("steam_appid").agg(F.max("collected_at").alias("collected_at"))
-    )
-    latency = floor_div(event_latency() + LATENCY_STEP_MICROS // 2, LATENCY_STEP_MICROS) * LATENCY_STEP_MICROS
+    """Start the two streams that keep what the rules need."""
+
+    def keeping(spec: TableSpec, figure: Column) -> BatchHandler:
+        return appending_to(lake, spec, lambda rows: rows.groupBy(*spec.key).agg(figure.alias(spec.schema.names[-1])))
+
+    note_titles, note_latencies = keeping(SIGHTINGS, F.max("collected_at")), keeping(LATENCY_COUNTS, F.sum("readings"))
 
     def store_events(rows: DataFrame, batch: Batch) -> None:
-        counts = (
-            rows.where(is_recent("collected_at", since))
-            .groupBy(_minute_end("collected_at").alias("collected_at"), latency.alias("latency"))
-            .agg(F.count("*").alias("readings"))
-        )
-        in_parallel(
-            lake.spark,
-            lambda: note_last_seen(rows.select(*LAST_SEEN.schema.names), batch),
-            lambda: lake.table(LATENCY_COUNTS).append(counts, batch),
-        )
-
-    def store_runs(rows: DataFrame, batch: Batch) -> None:
-        counts = (
-            rows.where(F.col("started_at") > moment(since - RUNS_NEEDED_FOR))
-            .groupBy("component", _minute_end("started_at").alias("started_at"))
-            .agg(F.count_if(F.col("status") == "failed").alias("failures"))
-        )
-        lake.table(RUN_COUNTS).append(counts, batch)
+        by_minute = rows.withColumn("collected_at", _minute_end("collected_at"))
+        in_parallel(lake.spark, lambda: note_titles(rows, batch), lambda: note_latencies(by_minute, batch))
 
+    events = players.withColumns(
+        {"latency": event_latency(), "readings": F.lit(1), "ingested_at": _minute_end("ingested_at")}
+    )
+    outcomes = runs.select(
+        "component",
+        _minute_end("started_at").alias("started_at"),
+        _minute_end(F.greatest("ended_at", "started_at")).alias("arrived_at"),
+        (F.col("status") == "failed").cast("int").alias("failures"),
+    )
     return [
-        RunningStream(lake, LAST_SEEN.name, players, store_events, every),
-        RunningStream(lake, RUN_COUNTS.name, runs, store_runs, every),
+        RunningStream(lake, SIGHTINGS.name, events, store_events, every),
+        RunningStream(lake, RUN_COUNTS.name, outcomes, keeping(RUN_COUNTS, F.sum("failures")), every),
     ]
 
 
-def catch_up(lake: Lake, players: DataFrame, runs: DataFrame, since: datetime) -> None:
+def catch_up(lake: Lake, players: DataFrame, runs: DataFrame) -> None:
     """Bring the summaries up to date with everything that has arrived."""
-    wait_for_all(start_summaries(lake, players, runs, since))
+    wait_for_all(start_summaries(lake, players, runs))
+
+
+def follow_arrivals(lake: Lake, players: DataFrame, runs: DataFrame, since: datetime, until: datetime) -> None:
+    """Catch up, and evaluate the quarters of an hour that the arrivals have passed, within the given range.
+
+    Both streams must have been delivered up to the same instant.
+    """
+    catch_up(lake, players, runs)
+    sightings, outcomes = lake.table(SIGHTINGS).read(), lake.table(RUN_COUNTS).read()
+    arrivals = sightings.select("ingested_at").union(outcomes.select("arrived_at"))
+    if newest := arrivals.agg(F.unix_micros(F.max("ingested_at"))).first()[0]:
+        evaluate_backlog(lake, min(until, EPOCH + newest * MICROSECOND - MINUTE), since)
+
+
+def evaluate_backlog(lake: Lake, until: datetime, since: datetime | None = None) -> None:
+    """Open, close and announce the alerts of all quarters of an hour up to ``until`` that the log does not cover.
+
+    Each sees only what had arrived by then. An empty log is filled from ``since``, or else from the start
+    of the history. The notices go to the outbox alone, since they are no news any more.
+    """
+    table = lake.table(ALERTS)
+    alerts = table.read()
+    last_id, last_change = alerts.agg(
+        F.zeroifnull(F.max("alert_id")), slot(F.max(F.greatest("opened_at", "resolved_at")), QUARTER_HOUR)
+    ).first()
+    covered = max(table.last_batch(_EVALUATED), last_change or -1)
+    resume = EPOCH + (covered + 1) * QUARTER_HOUR
+    history = _history(lake, resume)
+    start = max(resume, since or (resume if covered >= 0 else history.start() or until))
+    schedule = Schedule(start, until, QUARTER_HOUR)
+    if schedule.first <= schedule.last:
+        updated = settled(_continued(alerts, settled(incidents(history, schedule)), schedule, last_id))
+        # Posted first: the outbox takes a notice only once, should a stop come between the two writes.
+        post(lake, _notices_since(updated, start), until)
+        table.replace(updated, batch=Batch(_EVALUATED, schedule.last))
 
 
 def live_cycle(lake: Lake, now: datetime, channel: Channel | None = None) -> DataFrame:
@@ -120,10 +166,12 @@ def watch(
     every: timedelta | None = None,
     channel: Channel | None = None,
     clock: Iterable[datetime] | None = None,
+    backlog: bool = False,
 ) -> None:
     """Catch up and run a cycle; with ``every``, keep following the streams and cycle at that interval.
 
-    ``clock`` yields the instants of the cycles, waiting as needed. It defaults to real time.
+    ``clock`` yields the instants of the cycles, waiting as needed. It defaults to real time. With
+    ``backlog``, the cycles that were missed before the first one are made up for.
     """
 
     def cycle(now: datetime) -> None:
@@ -134,11 +182,13 @@ def watch(
 
     instants = iter(clock or _real_time(every))
     start = _full_minute(next(instants))
-    catch_up(lake, players, runs, start)
+    catch_up(lake, players, runs)
+    if backlog:
+        evaluate_backlog(lake, start - MINUTE)
     cycle(start)
     if not every:
         return
-    streams = start_summaries(lake, players, runs, start, every)
+    streams = start_summaries(lake, players, runs, every)
     try:
         for now in instants:
             cycle(now)
@@ -150,6 +200,38 @@ def watch(
             stream.query.stop()
 
 
+def _history(lake: Lake, start: datetime) -> History:
+    """The summaries as far as cycles from ``start`` on need them. The latest sighting may be of any age."""
+    signals = LiveSignals(lake, start)
+    runs = signals.runs.withColumns(dict.fromkeys(["start_known_at", "end_known_at"], F.col("arrived_at")))
+    sightings, mapping, facts = (lake.table(spec).read() for spec in (SIGHTINGS, GAME_MAPPING, FACT_POPULARITY))
+    return History(sightings, signals.latencies, runs, mapping, facts)
+
+
+def _continued(alerts: DataFrame, found: DataFrame, schedule: Schedule, last_id: int) -> DataFrame:
+    """The log after the schedule. An incident at its first tick is not new if its rule has an open alert."""
+    first_tick = moment(EPOCH + schedule.first * schedule.step)
+    open_rules = alerts.where(is_open()).select("rule", first_tick.alias("opened_at"))
+    going_on = found.where(F.col("opened_at") == first_tick).select("rule", F.struct("resolved_at").alias("going_on"))
+    end = F.when(is_open(), F.when(F.isnull("going_on"), first_tick).otherwise(F.col("going_on.resolved_at")))
+    earlier = alerts.join(going_on, "rule", "left").withColumns(
+        {
+            "resolved_at": F.coalesce("resolved_at", end),
+            "resolution_notified_at": F.coalesce("resolution_notified_at", F.when(F.isnotnull("notified_at"), end)),
+        }
+    )
+    opened = as_alerts(found.join(open_rules, ["rule", "opened_at"], "left_anti"), last_id)
+    return stacked(rows.select(*ALERTS.schema.names) for rows in (earlier, opened))
+
+
+def _notices_since(alerts: DataFrame, start: datetime) -> DataFrame:
+    kinds = {"opening": ("notified_at", opening_text()), "closing": ("resolution_notified_at", closing_text())}
+    return stacked(
+        alerts.where(F.col(mark) >= moment(start)).select(F.lit(kind), "alert_id", text).toDF("kind", "subject", "body")
+        for kind, (mark, text) in kinds.items()
+    )
+
+
 def _real_time(every: timedelta | None) -> Iterator[datetime]:
     yield datetime.now(UTC)
     while every:
@@ -161,6 +243,6 @@ def _full_minute(instant: datetime) -> datetime:
     return instant.replace(second=0, microsecond=0)
 
 
-def _minute_end(instant: str) -> Column:
+def _minute_end(instant: Column | str) -> Column:
     """The first full minute at or after an instant. It is after a full minute exactly if the instant is."""
     return slot_start(next_slot(instant, MINUTE), MINUTE)

@@ -6,11 +6,13 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
-from playmeter.functions.instants import DAY, HOUR, MINUTE, QUARTER_HOUR, micros, midnight
+from playmeter.functions.instants import DAY, EPOCH, HOUR, MINUTE, QUARTER_HOUR, micros, midnight
 from playmeter.plans.supervision import queries
-from playmeter.settings import AS_OF, HISTORY_START
+from playmeter.settings import AS_OF
 from playmeter.sources.lake import Lake
 from playmeter.sources.tables import FACT_POPULARITY, GAME_MAPPING, JOB_RUNS, PLAYER_EVENTS
+from playmeter.streaming.inbox import first_arrival
+from playmeter.streaming.queries import stream_supervision
 from tests.support import at, fact, interpolated, player, records, run, title, values
 
 LIMITS = {
@@ -47,13 +49,14 @@ def gauges_at(now: datetime, events: list[dict], active: int, days: set, runs: l
     }
 
 
-def tick_by_tick(lake: Lake, start: datetime, end: datetime) -> list[tuple]:
+def tick_by_tick(lake: Lake, start: datetime, end: datetime, runs_arrive_ended: bool = False) -> list[tuple]:
     events, runs = records(lake.read(PLAYER_EVENTS)), records(lake.read(JOB_RUNS))
     active, days = lake.read(GAME_MAPPING).where("is_active").count(), set(values(lake.read(FACT_POPULARITY), "day"))
     log, still_open = [], {}
     for step in range((end - start) // QUARTER_HOUR + 1):
         now = start + step * QUARTER_HOUR
-        for rule, value in gauges_at(now, events, active, days, runs).items():
+        known = [entry for entry in runs if not runs_arrive_ended or (entry["ended_at"] or now) <= now]
+        for rule, value in gauges_at(now, events, active, days, known).items():
             if value is None or LIMITS[rule](value):
                 still_open.setdefault(rule, (rule, now, value))
             elif rule in still_open:
@@ -64,9 +67,10 @@ def tick_by_tick(lake: Lake, start: datetime, end: datetime) -> list[tuple]:
 def test_the_sample_history(spark, data_root):
     folder = str(data_root / "sf0.001")
     replayed = queries.alert_log_replay(spark, folder).cache()
-    assert values(replayed, "rule", "opened_at", "value", "resolved_at") == tick_by_tick(
-        Lake(spark, folder), HISTORY_START, AS_OF
-    )
+    lake = Lake(spark, folder)
+    first_promotion = midnight(values(lake.read(FACT_POPULARITY), "min(day)")[0]) + timedelta(hours=26, minutes=30)
+    assert first_promotion.month == 2
+    assert values(replayed, "rule", "opened_at", "value", "resolved_at") == tick_by_tick(lake, first_promotion, AS_OF)
     for alert in records(replayed):
         critical = alert["severity"] == "critique"
         assert alert["notified_at"] == (alert["opened_at"] if critical else None)
@@ -74,6 +78,24 @@ def test_the_sample_history(spark, data_root):
     replayed.unpersist()
 
 
+def test_the_streamed_watch_leaves_the_log_of_a_cycle_at_every_tick(spark, data_root):
+    folder = str(data_root / "sf0.001")
+    watched = stream_supervision(spark, folder)
+    log = values(watched, "rule", "opened_at", "cast(value AS decimal(18,2))", "resolved_at")
+    lake = Lake(spark, folder)
+    start = EPOCH + -((EPOCH - first_arrival(lake, [PLAYER_EVENTS, JOB_RUNS])) // QUARTER_HOUR) * QUARTER_HOUR
+    # An alert that was open at the start goes on, in place of the one that would have opened then.
+    taken_over = {rule: resolved for rule, opened, _, resolved in log if opened < start < (resolved or AS_OF)}
+    expected = tick_by_tick(lake, start, AS_OF + 2 * HOUR, runs_arrive_ended=True)
+    continued = [alert for alert in expected if alert[1] == start and alert[0] in taken_over]
+    assert taken_over == {rule: resolved for rule, _, _, resolved in continued}
+    assert [alert for alert in log if alert[1] >= start] == [alert for alert in expected if alert not in continued]
+    stale = [alert for alert in records(watched) if alert["rule"] == "fraicheur_frequentation"]
+    [outage] = [alert for alert in stale if alert["opened_at"] < at("16 12:00") < (alert["resolved_at"] or AS_OF)]
+    assert (outage["notified_at"], outage["resolution_notified_at"]) == (outage["opened_at"], outage["resolved_at"])
+    assert [alert["resolved_at"] for alert in stale if alert["opened_at"] > AS_OF] == [None]
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_random_histories_around_the_limits(spark, lake_of, seed):
     draw, start = random.Random(seed), at("10 00:00")

@@ -4,6 +4,7 @@ import pytest
 
 from playmeter.catalogue import QUERIES
 from playmeter.expected import expected_sql
+from playmeter.functions.instants import DAY
 from playmeter.operators import lookup, ordering, timeline
 from playmeter.sources.tables import PLAYER_EVENTS
 from playmeter.streaming import inbox
@@ -17,6 +18,11 @@ SIZE_DEPENDENT = (
     "promotion_effect",
     "consumer_backlog",
     "collect_price_snapshots",
+    "collect_viewer_counts",
+    "archive_api_calls",
+    "message_quarantine",
+    "promotion_periods",
+    "rival_promotion_impact",
 )
 
 
@@ -25,18 +31,18 @@ def test_crossing_the_size_limits_changes_no_result(spark, folder, monkeypatch,
     monkeypatch.setattr(ordering, "BAND_WIDTH", 4)
     monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", 0)
     monkeypatch.setattr(timeline, "VERSIONS_PER_CELL", 2)
+    monkeypatch.setattr(timeline, "ROWS_PER_WINDOW", 3)
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     expected = duck(folder).sql(expected_sql(QUERIES[name])).to_arrow_table()
     assert_same_rows(QUERIES[name](session, str(folder)).toArrow(), expected)
 
 
-def test_a_longer_history_is_replayed_in_more_instalments_and_in_order(lake_of, monkeypatch):
-    monkeypatch.setattr(inbox, "ROWS_PER_INSTALMENT", 1)
+def test_a_longer_history_is_replayed_in_more_instalments_and_in_order(lake_of):
     lake, batches = lake_of(player_events=[player(1, f"0{day} 00:00", day) for day in (9, 1, 6, 2)]), []
 
     def drain(stream) -> None:
         RunningStream(lake, "days", stream, lambda rows, _: batches.append(values(rows, "player_count"))).wait()
 
-    assert len(inbox.replay(lake, [PLAYER_EVENTS], drain)) == 4
+    assert len(inbox.replay(lake, [PLAYER_EVENTS], drain, span=2 * DAY)) == 3
     assert batches == [[1, 2], [6], [9]]

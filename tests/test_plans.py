@@ -1,17 +1,22 @@
 """Properties of the physical plans that decide whether a job still works when the tables are huge."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmeter.catalogue import QUERIES
+from playmeter.operators import lookup
 from playmeter.operators.upsert import from_source, upsert
+from playmeter.plans.ingestion.archive import archive_calls
+from playmeter.settings import AS_OF
+from playmeter.sources.lake import Lake, Table
 from playmeter.sources.messages import decode
 from playmeter.sources.sinks import not_yet_stored
-from playmeter.sources.tables import PLAYER_EVENTS, TOPIC_MESSAGES
-from tests.support import frame, player
+from playmeter.sources.tables import API_CALLS, GAME_MAPPING, PLAYER_EVENTS, TOPIC_MESSAGES
+from tests.support import frame, player, player_message, title
 
 
 @pytest.fixture
@@ -85,3 +90,47 @@ def test_an_upsert_splits_a_key_that_holds_a_third_of_the_target_and_computes_it
     assert len(merged.collect()) == 60_000 + len(range(3, 100, 3))
     plan = plan_of(merged)
     assert "skew=true" in plan and "ReusedExchange" in plan
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "scans", "shuffles"),
+    [
+        ("genre_ranking", "fact_popularity", 1, 4),
+        ("gold_data_contracts", "fact_popularity", 2, 6),
+        ("gold_integrity_checks", "fact_popularity", 1, 3),
+        ("platform_status", "player_events", 3, 11),
+        ("promotion_periods", "price_snapshots", 1, 1),
+    ],
+)
+def test_a_report_passes_over_its_large_table_no_more_often_than_it_must(
+    spark, folders, plan_of, name, table, scans, shuffles
+):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    rows = QUERIES[name](session, str(folders["sample"]))
+    rows.collect()
+    plan = plan_of(rows)
+    assert len(re.findall(f"FileScan .*/{table}.parquet", plan)) == scans
+    assert len(re.findall(r"\bExchange ", plan)) <= shuffles
+
+
+def test_the_messages_of_a_hot_title_and_unreadable_ones_are_spread_over_tasks(spark, monkeypatch):
+    unaided = spark.newSession()
+    unaided.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    unaided.conf.set("spark.sql.adaptive.enabled", "false")
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", 0)
+    sent = [player_message(1 if number % 2 else "unreadable", "31 10:00", number) for number in range(6_000)]
+    decoded = decode(frame(unaided, TOPIC_MESSAGES, sent), frame(unaided, GAME_MAPPING, [title(1)]))
+    loads = Counter((row.reason, row.task) for row in decoded.withColumn("task", F.spark_partition_id()).collect())
+    assert loads.total() == 6_000 and max(loads.values()) < 1_000
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 100_000])
+def test_archiving_sorts_no_payload(cramped, folders, plan_of, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", broadcast_rows)
+    lake = Lake(cramped, str(folders["awkward"])).branch()
+    archive_calls(lake, lake.read(API_CALLS).limit(5), AS_OF)
+    monkeypatch.setattr(Table, "append", lambda _, rows, *batch, **metrics: plan_of(rows))
+    plan = archive_calls(lake, lake.read(API_CALLS), AS_OF)
+    assert "HashJoin" in plan and "Sort" not in plan
+    assert ("hashpartitioning" in plan) == (broadcast_rows == 0)

@@ -23,12 +23,13 @@ from playmeter.sources.tables import (
     TOPIC_MESSAGES,
     VIEWER_EVENTS,
 )
-from playmeter.streaming import archive, consumer, incidents, jobs, live_tables, queries, supervision
+from playmeter.streaming import archive, consumer, dedup, incidents, jobs, live_tables, queries, runner, supervision
 from playmeter.streaming.consumer import QUARANTINE, BadMessages
 from playmeter.streaming.inbox import follow, replay
 from playmeter.streaming.runner import RunningStream
 from tests.support import (
     Stopped,
+    alert,
     assert_same_rows,
     at,
     drop_file,
@@ -103,7 +104,10 @@ def crash_after_next_write(monkeypatch):
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_a_crash_in_every_batch_loses_and_doubles_nothing(sample_lake, data_root, crash_after_next_write, name):
+def test_a_crash_in_every_batch_loses_and_doubles_nothing(
+    sample_lake, data_root, crash_after_next_write, monkeypatch, name
+):
+    monkeypatch.setattr(runner, "WRITES_BEFORE_FOLDING", 2)
     inputs, keep, result, query = STREAMS[name]
 
     def crash_and_resume(*streams) -> None:
@@ -266,20 +270,74 @@ def test_bounded_dedup_keeps_every_timely_reading_once(spark, folder):
     kept = values(queries.stream_dedup_bounded_state(spark, folder))
     keys = {row[:2] for row in kept}
     assert len(keys) == len(kept) and set(kept) <= {row[:3] for row in counting}
-    assert keys >= {(appid, collected) for appid, collected, _, published in counting if published - collected < DAY}
-
-
-def test_live_supervision_agrees_with_the_batch_cycle_and_notices_silence(spark, data_root):
-    folder = str(data_root / "sf0.01")
-    live = {
-        (row["evaluated_at"] == AS_OF, row["rule"]): row for row in records(queries.stream_supervision(spark, folder))
-    }
-    for batch in records(supervision_cycle(spark, folder)):
-        row = live[True, batch["rule"]]
-        assert row["outcome"] == batch["outcome"]
-        assert abs(row["value"] - batch["value"]) * 100 <= (batch["rule"] == "latence_p95")
-    after_silence = live[False, "fraicheur_frequentation"]
-    assert (after_silence["outcome"], after_silence["openings_announced"]) == ("opened", 1)
+    assert keys == {(appid, collected) for appid, collected, _, published in counting if published - collected < DAY}
+
+
+def test_bounded_dedup_keeps_the_same_keys_for_any_number_of_batches(lake_of):
+    sent = [player_message(1, f"0{day} 00:00", day) for day in (1, 3, 5)]
+    sent += [player_message(2, "01 00:00", 9, "05 00:00"), player_message(3, "04 00:00", 9, "05 00:00")]
+    for instalments in (1, 4):
+        lake = lake_of(topic_messages=sent)
+        dropped = replay(lake, [TOPIC_MESSAGES], partial(dedup.keep_distinct_readings, lake), instalments)
+        assert (values(lake.read(dedup.DISTINCT_READINGS), "player_count"), sum(dropped)) == ([1, 3, 5], 2)
+
+
+def test_no_report_on_a_batch_is_dropped(lake_of, tmp_path, monkeypatch):
+    monkeypatch.setattr(consumer, "REPORTS_PER_WRITE", 2)
+    monkeypatch.setattr(jobs, "follow", partial(follow, batch_bytes=1))
+    lake = lake_of(game_mapping=[title(1)])
+    for hour in range(3):
+        drop_file(tmp_path, TOPIC_MESSAGES, [player_message(1, f"31 1{hour}:00", 1)])
+    reports = jobs.consume_topics(lake, messages_inbox=str(tmp_path)).rows
+    assert values(reports, "batch", "inserted") == [(0, 1), (1, 1), (2, 1)]
+
+
+@pytest.mark.parametrize(
+    ("keep", "inputs", "tables"),
+    [
+        (live_tables.keep_daily_popularity, [PLAYER_EVENTS, VIEWER_EVENTS], [live_tables.LIVE_POPULARITY]),
+        (live_tables.keep_feed_pairs, [PLAYER_EVENTS, VIEWER_EVENTS], [live_tables.FEED_PAIRS]),
+        (live_tables.keep_latest_readings, [PLAYER_EVENTS], [live_tables.LATEST_READINGS]),
+        (supervision.catch_up, [PLAYER_EVENTS, JOB_RUNS], [supervision.SIGHTINGS, supervision.LATENCY_COUNTS]),
+    ],
+)
+def test_one_event_in_a_large_day_writes_one_row(spark, lake_of, tmp_path, keep, inputs, tables):
+    lake, inbox = lake_of(), tmp_path / PLAYER_EVENTS.name
+    streams = [follow(spark, f"{tmp_path}/{spec.name}", spec) for spec in inputs]
+    drop_file(inbox, PLAYER_EVENTS, [player(appid, "31 10:00", 1, timedelta(seconds=appid)) for appid in range(500)])
+    keep(lake, *streams)
+    before = [lake.table(spec) for spec in tables]
+    drop_file(inbox, PLAYER_EVENTS, [player(7, "31 10:05", 2)])
+    keep(lake, *streams)
+    assert {lake.table(old.spec).added_since(old).count() for old in before} == {1}
+
+
+def test_live_supervision_equals_the_batch_cycle(spark, data_root, lake_of):
+    on_the_edge = [player(1, "31 20:00", 1, timedelta(seconds=delay)) for delay in (299.99, 300.005)]
+    for lake in (Lake(spark, str(data_root / "sf0.01")), lake_of(player_events=on_the_edge, job_runs=[])):
+        watched = lake.branch()
+        replay(watched, [PLAYER_EVENTS, JOB_RUNS], partial(supervision.catch_up, watched))
+        batch = supervision_cycle(spark, lake.root)
+        assert values(supervision.live_cycle(watched, AS_OF), *batch.columns) == values(batch)
+    assert values(batch.where("rule = 'latence_p95'"), "value", "fired") == [(300, False)]
+
+
+def test_a_watch_can_make_up_for_the_cycles_that_it_missed(lake_of, tmp_path, stop_before_publishing):
+    stale = alert("fraicheur_frequentation", "31 09:00", notified_at=at("31 09:00"))
+    lake = lake_of(game_mapping=[title(1)], fact_popularity=[fact("alpha", 30, 1)], alerts=[stale])
+    drop_file(tmp_path / "players", PLAYER_EVENTS, [player(1, f"31 {hour}:00", 1) for hour in ("07", "10", "13")])
+    drop_file(tmp_path / "runs", JOB_RUNS, [run(component, "31 07:00") for component in EXPECTED_WITHIN_HOURS])
+    streams = follow(lake.spark, f"{tmp_path}/players", PLAYER_EVENTS), follow(lake.spark, f"{tmp_path}/runs", JOB_RUNS)
+    watch = partial(supervision.watch, lake, *streams, clock=[at("31 14:00")], backlog=True)
+    stop_before_publishing("alerts")
+    with pytest.raises(Stopped):
+        watch()
+    watch()
+    assert values(lake.read(ALERTS), "opened_at", "resolution_notified_at") == [
+        (at("31 09:00"), at("31 10:15")),
+        (at("31 11:45"), at("31 13:15")),
+    ]
+    assert values(lake.read(OUTBOX), "kind") == ["closing", "closing", "opening"]
 
 
 def test_a_running_watch_opens_an_alert_in_silence_and_closes_it_when_data_returns(spark, lake_of, tmp_path):
