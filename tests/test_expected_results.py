@@ -1,15 +1,31 @@
-"""Every query that SQL can state must return exactly what its statement returns in DuckDB."""
+"""Every query must have its published columns and key, and return what its statement, if any, returns in DuckDB."""
 
+import re
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
+import pyarrow as pa
 import pytest
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from playmeter.catalogue import QUERIES
 from playmeter.expected import expected_sql
 from tests.support import assert_same_rows, duck
 
 STATED = [name for name, query in QUERIES.items() if expected_sql(query)]
+PUBLISHED = (Path(__file__).parents[1] / "docs" / "results.md").read_text(encoding="utf-8")
+SHAPES = {name: shape for name, *shape in re.findall(r"^\| `(\w+)` \| (.+) \| (.+) \|$", PUBLISHED, re.MULTILINE)}
+
+
+def assert_published_shape(name: str, rows: pa.Table, stored_rows_repeat: bool = False) -> None:
+    if name in SHAPES:
+        key, columns = SHAPES[name]
+        assert from_arrow_schema(rows.schema).simpleString() == StructType.fromDDL(columns).simpleString()
+        if stored_rows_repeat and "inserted boolean" in columns:
+            rows = rows.filter(rows["inserted"])
+        assert key == "none" or rows.group_by(key.split(", ")).aggregate([]).num_rows == rows.num_rows
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
@@ -35,10 +51,12 @@ def test_query_matches_its_statement(folders, tables, results, name):
     expected = duck(folders[tables]).sql(expected_sql(QUERIES[name])).to_arrow_table()
     assert expected.num_rows > 0 or tables == "empty"
     assert_same_rows(results[name].result(), expected)
+    assert_published_shape(name, results[name].result(), stored_rows_repeat=tables == "awkward")
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - set(STATED)))
 def test_a_query_without_a_statement_runs_on_empty_tables(spark, folders, name):
-    rows = QUERIES[name](spark, str(folders["empty"])).collect()
+    rows = QUERIES[name](spark, str(folders["empty"])).toArrow()
+    assert_published_shape(name, rows)
     # These three report on time passing, whether or not anything was collected.
     assert bool(rows) == (name in ("alert_log_replay", "backfill_gold_days", "stream_supervision"))
