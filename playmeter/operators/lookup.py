@@ -31,7 +31,9 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return materialised(lookup).hint("shuffle_hash") if few is None else few
 
 
-def join_salted(rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
     """An inner or left join in which a key's rows are spread, by a column that varies, over up to ``SALTS`` tasks.
 
     A lookup row is copied only to the salts that occur for its key, so rare keys cost nothing extra.

@@ -36,7 +36,7 @@ def with_rank(rows: DataFrame, group: Sequence[str], value: str, largest_group:
 
 
 def rows_at_maximum(rows: DataFrame, column: str, at_most: int) -> DataFrame:
-    """The rows in which a column is greatest, computing ``rows`` only once. They are known to be ``at_most`` so many."""
+    """The rows in which a column is greatest, computing ``rows`` only once. There are ``at_most`` so many."""
     if at_most > BAND_WIDTH:
         rows = materialised(rows)
         return rows.where(F.col(column) == rows.agg(F.max(column)).scalar())
@@ -47,7 +47,7 @@ def rows_at_maximum(rows: DataFrame, column: str, at_most: int) -> DataFrame:
 def nearest_values(
     asked: DataFrame, candidates: DataFrame, group: Sequence[str], value: str, tie_break: str, count: int
 ) -> DataFrame:
-    """For each group and ``value`` in ``asked``, the array of the ``count`` candidates ``nearest`` to it, nearest first.
+    """For each group and ``value`` in ``asked``, the ``count`` candidates ``nearest`` to it, as an ordered array.
 
     ``value`` is a ``decimal(12,2)`` column without nulls. Of equally near candidates, that with the smaller
     ``tie_break`` comes first. A value is compared only with the few next to it in its band and with those

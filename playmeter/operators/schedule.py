@@ -64,7 +64,7 @@ def running(changes: DataFrame, schedule: Schedule, combine: Callable[[str], Col
 
 
 def count_spans(spans: DataFrame, schedule: Schedule, weight: str | None = None) -> DataFrame:
-    """For every tick, as ``value``, the number of spans with ``from_tick <= tick < until_tick``, or their ``weight``."""
+    """For every tick, as ``value``, the number or ``weight`` of spans with ``from_tick <= tick < until_tick``."""
     step = F.col(weight) if weight else F.lit(1)
     changes = spans.where("from_tick < until_tick").select(
         F.stack(F.lit(2), "from_tick", step, "until_tick", -step).alias("tick", "value")

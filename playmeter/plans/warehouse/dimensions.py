@@ -89,7 +89,7 @@ def find_store_id(lake: Lake) -> str:
 
 
 def load_store(lake: Lake, store_id: str) -> Written:
-    """Add the store under the id from ``find_store_id``, unless its name is there; a second would double every price."""
+    """Add the store under the given id unless its name is there; a second would double every price."""
     stores = lake.table(DIM_STORES)
     stored, absent = stores.read(), _store(lake, store_id)
     if stores.exists():

@@ -73,7 +73,7 @@ def promote_day(lake: Lake, day: date, as_of: datetime) -> Outcome:
 
 
 def promote_days(lake: Lake, days: Sequence[date], as_of: datetime, run: Run) -> Promotion:
-    """Upsert both dimensions, then the facts of all the days in one pass. Failed checks make the ``run`` a failed one."""
+    """Upsert both dimensions, then the facts of all the days in one pass. Failed checks fail the ``run``."""
     store_id = find_store_id(lake)
     games, _ = in_parallel(lake.spark, lambda: promote_games(lake, as_of), lambda: load_store(lake, store_id))
     mapped_games = game_titles(games).join(lake.read(GAME_MAPPING), "steam_appid", "left_semi")

@@ -74,7 +74,7 @@ def daily_popularity(lake: Lake, mapping: DataFrame) -> DataFrame:
     The table itself also holds audience that is waiting for its players, and inactive titles, whose
     figures are then whole if they are switched on again.
     """
-    played = add_up(lake.table(LIVE_POPULARITY).read()).where("player_readings > 0")
+    played = current_rows(lake, LIVE_POPULARITY).where("player_readings > 0")
     facts = played.join(mapping.where("is_active"), "steam_appid", "left_semi")
     return facts.select(*TITLE_DAY, *PLAYER_MEASURES, "player_readings", *VIEWER_MEASURES)
 
@@ -97,8 +97,7 @@ def keep_latest_readings(lake: Lake, players: DataFrame, every: timedelta | None
 
 def latest_readings(lake: Lake) -> DataFrame:
     """The current values of each title."""
-    current = _combine_readings(lake.table(LATEST_READINGS).read())
-    return current.select(*LATEST_READINGS.schema.names).drop("previous_at")
+    return current_rows(lake, LATEST_READINGS).drop("previous_at")
 
 
 def keep_feed_pairs(lake: Lake, players: DataFrame, viewers: DataFrame, every: timedelta | None = None) -> None:
@@ -121,8 +120,12 @@ def keep_feed_pairs(lake: Lake, players: DataFrame, viewers: DataFrame, every: t
 
 def feed_pairs(lake: Lake) -> DataFrame:
     """The slots that have a player reading, with their audience if there is one."""
-    slots = _combine_halves(lake.table(FEED_PAIRS).read())
-    return slots.select(*FEED_PAIRS.schema.names).where("player_at IS NOT NULL")
+    return current_rows(lake, FEED_PAIRS).where("player_at IS NOT NULL")
+
+
+def current_rows(lake: Lake, spec: TableSpec) -> DataFrame:
+    """One row per key of a table that holds partial rows."""
+    return COMBINED_BY[spec](lake.table(spec).read()).select(*spec.schema.names)
 
 
 def _combine_readings(summaries: DataFrame) -> DataFrame:
@@ -165,3 +168,6 @@ def _combine_halves(halves: DataFrame) -> DataFrame:
         order = F.pmod(F.unix_micros(seen_at), micros(QUARTER_HOUR)) * 2**32 + F.col(count)
         latest += [F.max_by(count, order).alias(count), F.max(seen_at).alias(seen_at)]
     return halves.groupBy(*FEED_PAIRS.key).agg(*latest)
+
+
+COMBINED_BY = {LIVE_POPULARITY: add_up, LATEST_READINGS: _combine_readings, FEED_PAIRS: _combine_halves}

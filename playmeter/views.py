@@ -13,6 +13,7 @@ from playmeter.plans.warehouse import queries as warehouse
 from playmeter.sources.journal import all_runs
 from playmeter.sources.lake import Lake, MissingTable
 from playmeter.sources.tables import JOB_RUNS
+from playmeter.streaming.live_tables import COMBINED_BY, current_rows
 
 # Reports that compute nothing until they are read, so that a filter on one reaches its scans.
 _TIMELESS_REPORTS = (warehouse.daily_player_stats, warehouse.daily_viewer_stats, warehouse.popularity_dashboard_view)
@@ -35,7 +36,7 @@ def register_views(spark: SparkSession, data_dir: str, as_of: datetime) -> None:
     lake = Lake(spark, data_dir)
     for name, spec in TABLES.items():
         if (table := lake.table(spec)).exists():
-            table.read().createOrReplaceTempView(name)
+            (current_rows(lake, spec) if spec in COMBINED_BY else table.read()).createOrReplaceTempView(name)
     all_runs(lake).createOrReplaceTempView(JOB_RUNS.name)
     with suppress(MissingTable):
         usable_answers(lake).createOrReplaceTempView("usable_answers")

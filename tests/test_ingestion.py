@@ -133,7 +133,8 @@ def test_what_follows_an_object_spoils_it_but_a_repeated_key_does_not(spark, lak
 
 
 def test_a_figure_beyond_64_bits_is_rejected_and_not_given_a_default(lake_of):
-    offers = [{"initial": 10**20}, {"discount_percent": 10**20}, {"initial": -(10**45)}, {"final": 2**63}, {"initial": "x"}]
+    offers = [{"initial": 10**20}, {"discount_percent": 10**20}, {"initial": -(10**45)}, {"final": 2**63}]
+    offers.append({"initial": "a word"})
     calls = [price_call(1, f"31 0{hour}:00", **{"final": 100, **offer}) for hour, offer in enumerate(offers)]
     lake = lake_of(api_calls=calls, game_mapping=[title(1)])
     assert values(collect_prices(lake, AS_OF).rows, "collected_at", "price_initial") == [(at("31 04:00"), 1)]

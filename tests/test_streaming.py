@@ -38,7 +38,6 @@ from tests.support import (
     message,
     player,
     player_message,
-    records,
     run,
     title,
     values,

@@ -58,7 +58,11 @@ def test_rivals_are_the_nearest_of_the_genre_that_stay_at_full_price(spark, lake
         game_mapping=[title(appid, genre="Racing" if appid == 5 else "Puzzle") for appid in before],
         player_events=[player(appid, "03 00:00", count) for appid, count in before.items()]
         + [player(appid, "17 00:00" if appid == 6 else "16 23:59", appid) for appid in before],
-        price_snapshots=[snapshot(1, "01 02:30", "9"), snapshot(1, "10 02:30", "5", 40), snapshot(4, "16 02:30", "5", 40)],
+        price_snapshots=[
+            snapshot(1, "01 02:30", "9"),
+            snapshot(1, "10 02:30", "5", 40),
+            snapshot(4, "16 02:30", "5", 40),
+        ],
     )
     assert values(queries.rival_promotion_impact(spark, lake.root).drop("launch_day")) == [
         (1, 1, 2, 100, 1, 110, 2),
