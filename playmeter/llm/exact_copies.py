@@ -19,7 +19,7 @@ ROWS_PER_RUN = 4_000_000
 def exact_copies(
     docs: DataFrame, keep_largest: bool = False, fan_in: int = FAN_IN, compare_texts: bool = True
 ) -> DataFrame:
-    """Group identical texts and name the row that stays: that with the smallest id, or the largest.
+    """Group identical texts and name the row that stays: that with the smallest id, or the largest integer id.
 
     A null text equals an empty one. A row without id stays only if no copy has one. Repeated rows all
     count in ``group_size``, and exactly one row of each group is ``kept``.

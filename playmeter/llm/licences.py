@@ -128,12 +128,13 @@ def _paragraphs(text: Column) -> Column:
 def _marked_paragraphs(text: Column) -> Column:
     marks = sorted({mark for notices in NOTICES.values() for mark, _ in notices})
     pattern = rf"(?i)(?<![a-z0-9])(?:{'|'.join(marks)})(?![a-z0-9])"
-    numbered = F.transform(_paragraphs(text), lambda own, number: F.struct(number.alias("paragraph"), own.alias("text")))
+    numbered = F.transform(_paragraphs(text), lambda own, at: F.struct(at.alias("paragraph"), own.alias("text")))
     return F.filter(numbered, lambda paragraph: paragraph["text"].rlike(pattern))
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.replace(F.lower(text), F.lit("licence"), F.lit("license")), F.lit(r"[\p{L}\p{N}]+"), 0)
+    one_spelling = F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
+    return F.regexp_extract_all(one_spelling, F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
 def _grams_of(words: Column, size: int) -> Column:

@@ -129,7 +129,7 @@ def co_train(docs: DataFrame, labels: DataFrame, settings: CoTraining = CoTraini
 
 
 def _lessons(scored: DataFrame, count: int, good_share: float, confidence: float) -> dict[str, pa.Table]:
-    """Per view, up to ``count`` documents that it is sure of, labelled by it. They are drawn afresh, so errors lapse."""
+    """Per view, up to ``count`` documents that it is sure of, labelled by it. Drawn afresh, errors can lapse."""
     shares = {1.0: good_share, 0.0: 1 - good_share}
 
     def is_sure(view: str, label: float) -> Column:

@@ -106,7 +106,8 @@ def _read_records(batches: Iterator[pa.RecordBatch], split_bytes: int, strict: b
             if record.headers.get("content-type", "").lower().startswith("application/http"):
                 head, _, payload = payload.partition(BLANK_LINE)
                 http_head = head.decode("latin-1")
-            rows.append(dict(zip(_RECORDS.names, (split.path, offset, record.headers, http_head, payload), strict=True)))
+            values = split.path, offset, record.headers, http_head, payload
+            rows.append(dict(zip(_RECORDS.names, values, strict=True)))
             held, offset = held + len(payload), record.successor
             if held >= split_bytes:
                 yield pa.RecordBatch.from_pylist(rows, _RECORDS)

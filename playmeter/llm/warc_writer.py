@@ -10,10 +10,13 @@ from playmeter.llm.frames import broadcast_if_few, join_spread, row_key, stored
 MIN_REVISIT_BYTES = 100
 RECORD_ID_PATTERN = r"^<urn:page:(-?[0-9]+):"
 
+_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %s\r\n\r\n"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
-def write_warc(pages: DataFrame, folder: str, captured_at: datetime, min_revisit_bytes: int = MIN_REVISIT_BYTES) -> None:
+def write_warc(
+    pages: DataFrame, folder: str, captured_at: datetime, min_revisit_bytes: int = MIN_REVISIT_BYTES
+) -> None:
     """Write one record per row of ``page_id``, ``url`` and ``html`` into a new folder, an uncompressed file per task.
 
     The payload is the html in UTF-8, and empty for null. Of equal payloads of at least ``min_revisit_bytes``,
@@ -34,9 +37,7 @@ def write_warc(pages: DataFrame, folder: str, captured_at: datetime, min_revisit
 def _record(captured_at: datetime) -> Column:
     """A record without the two line ends that close it."""
     revisit = F.col("original").isNotNull()
-    http_head = F.format_string(
-        "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %s\r\n\r\n", F.octet_length("html")
-    )
+    http_head = F.format_string(_HTTP_HEAD, F.octet_length("html"))
     payload = F.when(revisit, "").otherwise(F.col("html"))
     fields = {
         "WARC-Type": F.when(revisit, "revisit").otherwise("response"),

@@ -33,7 +33,11 @@ def benchmark(spark, rows):
 
 
 @settings(max_examples=200, deadline=None, database=None)
-@given(st.lists(st.integers(-1, 1), max_size=25), st.lists(st.sampled_from([-1, 0, 1, 1, None]), max_size=40), st.integers(1, 4))
+@given(
+    st.lists(st.integers(-1, 1), max_size=25),
+    st.lists(st.sampled_from([-1, 0, 1, 1, None]), max_size=40),
+    st.integers(1, 4),
+)
 def test_tiles_equal_those_of_marking_the_longest_match_again_and_again(pattern, text, min_length):
     assert greedy_tiles(pattern, text, min_length) == naive_tiles(pattern, text, min_length)
 

@@ -3,7 +3,6 @@
 import random
 from itertools import combinations
 
-import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -65,7 +64,8 @@ def test_components_equal_those_of_all_pairs(spark, similarity):
 
 
 def test_the_filter_leaves_one_whole_row_of_each_group(spark):
-    docs = documents(spark, [(2, prose(1, 200)), (1, edited(prose(1, 200), 1, 1)), (3, "x"), (3, "x"), (4, ""), (5, "")])
+    text = prose(1, 200)
+    docs = documents(spark, [(2, text), (1, edited(text, 1, 1)), (3, "x"), (3, "x"), (4, ""), (5, "")])
     kept = drop_near_copies(docs)
     assert kept.columns == docs.columns
     assert sorted(row.doc_id for row in kept.collect()) == [1, 3, 4, 5]

@@ -28,14 +28,20 @@ FRAGMENTS = (
 )
 
 
+def plain_spans(text: str) -> list[tuple]:
+    return [
+        (kind, *match.span())
+        for kind, (pattern, confirm) in PLAIN.items()
+        for match in re.finditer(pattern, text)
+        if confirm(match[0])
+    ]
+
+
 def test_certain_kinds_equal_the_plain_expressions(spark):
     draw = random.Random(1)
     rows = [(n, "".join(draw.choices(FRAGMENTS, k=n % 40))) for n in range(1500)]
     rows += [(2000, "a@b.c_d@e.f"), (2001, "999.1.2.3.4"), (2002, "4111111111111111 7"), *odd_rows()]
-    expected = [
-        (doc_id, *((kind, *m.span()) for kind, (p, ok) in PLAIN.items() for m in re.finditer(p, text or "") if ok(m[0])))
-        for doc_id, text in rows
-    ]
+    expected = [(doc_id, *plain_spans(text or "")) for doc_id, text in rows]
     found = find_personal_data(documents(spark, rows)).collect()
     assert {span[0] for row in expected for span in row[1:]} == set(PLAIN)
     assert bag((row.doc_id, *(span[:3] for span in row.spans if span.kind in PLAIN)) for row in found) == bag(expected)

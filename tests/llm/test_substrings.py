@@ -12,7 +12,8 @@ from playmeter.llm.substrings import remove_repeated_substrings
 from playmeter.llm.words import offsets_of
 from tests.llm.corpus import bag, documents, odd_rows, prose, words_of
 
-PASSAGES = st.lists(st.tuples(st.lists(st.integers(1, 3), min_size=1, max_size=14), st.booleans()), min_size=1, max_size=6)
+SYMBOLS = st.lists(st.integers(1, 3), min_size=1, max_size=14)
+PASSAGES = st.lists(st.tuples(SYMBOLS, st.booleans()), min_size=1, max_size=6)
 
 
 def brute_force(rows: list[tuple], window: int) -> list[tuple]:

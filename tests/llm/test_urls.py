@@ -84,7 +84,8 @@ def test_the_longest_listed_rule_decides_before_any_mined_one(spark, mined):
 
 def test_many_blocked_urls_with_one_long_path_do_not_explode(spark):
     path = "/".join(f"part{number}" for number in range(60))
-    rows = [(f"http://trap.test/{path}/{n}", True) for n in range(30)] + [(f"http://{n}.test/", False) for n in range(30)]
+    rows = [(f"http://trap.test/{path}/{n}", True) for n in range(30)]
+    rows += [(f"http://{n}.test/", False) for n in range(30)]
     rules = mine_block_rules(labelled(spark, rows))
     verdicts = judged(spark, [(1, f"http://trap.test/{path}"), (2, "http://fine.test/")], rules)
     assert bag(verdicts, "page_id", "verdict") == bag([(1, "block"), (2, "allow")])

@@ -35,7 +35,8 @@ def test_records_inside_payloads_are_not_taken_for_records(spark, tmp_path, spli
         record(b"far", claimed=10**15) + record(record(record(b"deep"))),
         b"last",
     ]
-    records = [record(block) for block in blocks] + [record(b"long head", fields=b"Note: " + b"n" * 1500 + b"\r\n more\r\n")]
+    records = [record(block) for block in blocks]
+    records.append(record(b"long head", fields=b"Note: " + b"n" * 1500 + b"\r\n more\r\n"))
     (tmp_path / "a b%20.warc").write_bytes(b"".join(records))
     (tmp_path / "empty.warc").touch()
     found = sorted(read_warc(spark, str(tmp_path), split_bytes).collect(), key=lambda row: row.offset)
