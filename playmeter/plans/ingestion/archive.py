@@ -72,15 +72,14 @@ def apply_retention(
 ) -> Outcome:
     """Drop the calls older than their source's retention, and report what each day kept and freed.
 
-    Only the days that hold expired calls are rewritten.
+    Each source has its own folder per day, and only those that hold expired calls are rewritten.
     """
     expired = any_of(
         (F.col("source") == source) & (F.col("collected_at") < moment(as_of - kept))
         for source, kept in retention.items()
     )
-    archive, calls = lake.table(table), lake.read(table)
-    if days := days_in(calls.where(expired), table):
-        archive.replace(archive.read(days).where(~expired), days)
+    calls = lake.read(table)
+    days = lake.table(table).remove(expired)
     report = calls.groupBy("source", utc_day("collected_at").alias("day")).agg(
         F.count_if(~expired).alias("kept_rows"),
         F.count_if(expired).alias("expired_rows"),

@@ -10,6 +10,7 @@ from playmeter.sources.journal import fold_journal
 from playmeter.sources.lake import Lake
 from playmeter.sources.relational import read_relational
 from playmeter.sources.tables import JOB_RUNS, TableSpec
+from playmeter.sources.versions import day_in
 
 
 def import_table(lake: Lake, table: TableSpec, jdbc_url: str, jdbc_source: str | None = None) -> Outcome:
@@ -26,7 +27,7 @@ def compact_table(lake: Lake, table: TableSpec, whole: bool = False) -> Outcome:
     stored = lake.table(table)
     segments = stored.version.segments
     writes_per_day = Counter(day for segment in segments for day in segment.days or ())
-    scattered = [date.fromisoformat(day) for day, writes in writes_per_day.items() if writes > 1]
+    scattered = {date.fromisoformat(day_in(day)) for day, writes in writes_per_day.items() if writes > 1}
     rewritten = 0
     if whole or (not table.dated_by and len(segments) > 1):
         rewritten = stored.replace(stored.read()).metrics["rows"]

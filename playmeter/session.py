@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a hot join key even when that costs the following aggregation its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Bulky rows go straight into their few folders, instead of being sorted by folder first.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Listing a few weeks of day folders directly is quicker than starting a job to do it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Streams and cycles repeat the same few hundred pieces of generated code; the default keeps a hundred.

@@ -23,7 +23,7 @@ from playmeter.outcome import JobError
 from playmeter.sources.files import Folder, scratch_folder
 from playmeter.sources.inline import inline_rows
 from playmeter.sources.tables import TableSpec
-from playmeter.sources.versions import DAY_FOLDER, IMPORT_SUFFIX, Segment, Version
+from playmeter.sources.versions import DAY_FOLDER, IMPORT_SUFFIX, Segment, Version, day_in, is_among
 
 log = logging.getLogger(__name__)
 
@@ -112,7 +112,7 @@ class Table:
 
     def read_recent(self, since: datetime) -> DataFrame:
         """At least the rows from ``since`` on and the newest day; older day folders are skipped."""
-        stored = {day for segment in self.version.segments for day in segment.days or ()}
+        stored = {day_in(day) for segment in self.version.segments for day in segment.days or ()}
         first = min(day_of(since).isoformat(), max(stored, default=""))
         return self._read(self.version.segments, {day for day in stored if day >= first})
 
@@ -157,6 +157,13 @@ class Table:
         """Make ``rows`` the content of the given days, or of the whole table, in one step."""
         return self._write(rows, None if days is None else _names(days), batch, metrics)
 
+    def remove(self, unwanted: Column) -> set[str]:
+        """Drop rows from a dated table by rewriting only the folders that hold any. Returns the days of those."""
+        folder = self.spec.folder.cast("string")
+        if names := {name for (name,) in self.read().where(unwanted).select(folder).distinct().collect()}:
+            self._write(self._read(self.version.segments, names).where(folder.isin(names) & ~unwanted), names, None, {})
+        return set(map(day_in, names))
+
     def _newest_version(self) -> Version:
         if newest := self._versions.last_name("[0-9]*.json"):
             return Version.from_json(self._versions.read_text(newest), self.lake.root)
@@ -179,8 +186,10 @@ class Table:
         schema = self.spec.schema
         # Columns by which the import is partitioned would otherwise come last.
         rows = _scan(self.lake.spark, schema, segment.paths()).to(schema)
-        if segment.hidden_days:
-            return rows.where(~among_days(self.spec.day, map(date.fromisoformat, segment.hidden_days)))
+        if parts := [name for name in segment.hidden_days if name != day_in(name)]:
+            rows = rows.where(~self.spec.folder.isin(parts))
+        if days := [date.fromisoformat(name) for name in segment.hidden_days if name not in parts]:
+            rows = rows.where(~among_days(self.spec.day, days))
         return rows
 
     def _on_days(self, days: list[date]) -> Column:
@@ -204,7 +213,7 @@ class Table:
             measured = stored.agg(*_aliased(metrics)).first().asDict()
             return Written(self.lake.spark, segment, rows.schema, measured)
         written = self._store(rows, metrics)
-        if replaced and (stray := set(written.segment.days) - set(replaced)):
+        if replaced and (stray := [day for day in written.segment.days if not is_among(day, replaced)]):
             raise ValueError(f"rows of {sorted(stray)} were given to replace other days of {self.spec.name}")
         self._publish(written.segment, replaced, batch)
         log.info("%s is at version %d after writing %s", self.spec.name, self.version.number, written.metrics)
@@ -213,7 +222,7 @@ class Table:
     def _store(self, rows: DataFrame, metrics: dict[str, Column]) -> Written:
         folder = Folder(self.lake.spark, f"{self.lake.root}/{self.spec.name}/data/{uuid.uuid4().hex}")
         by_day = [DAY_FOLDER] if self.spec.dated_by else []
-        laid_out = rows.withColumn(DAY_FOLDER, self.spec.day) if by_day else rows
+        laid_out = rows.withColumns({name: self.spec.folder for name in by_day})
         if not self.spec.bulky:
             # Unlike a repartition, a rebalance splits a large day over several tasks.
             laid_out = laid_out.hint("rebalance", *by_day)

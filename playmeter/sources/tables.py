@@ -20,6 +20,7 @@ class TableSpec:
     ``key`` is the intended grain, which the writers and checks keep since Parquet does not. Its most
     varied column comes first, because that makes sorting on it cheap.
     ``dated_by`` names the date or instant column whose UTC day splits the table into folders.
+    ``split_by`` names a column with a handful of values, each of which gets its own folder per day.
     ``bulky`` rows are written where they are, instead of being shuffled and sorted into larger files.
     """
 
@@ -28,6 +29,7 @@ class TableSpec:
     key: tuple[str, ...] = ()
     dated_by: str | None = None
     bulky: bool = False
+    split_by: str | None = None
 
     @cached_property
     def schema(self) -> StructType:
@@ -44,6 +46,11 @@ class TableSpec:
         """The day that a row belongs to."""
         return utc_day(self.dated_by) if self.has_instants else F.col(self.dated_by)
 
+    @property
+    def folder(self) -> Column:
+        """The name of the folder that a row belongs to: its day, then a dot and its ``split_by`` value, if any."""
+        return F.concat_ws(".", self.day, F.regexp_replace(self.split_by, r"\W", "_")) if self.split_by else self.day
+
 
 # Raw input
 
@@ -56,6 +63,7 @@ API_CALLS = TableSpec(
     key=("source", "call_id"),
     dated_by="collected_at",
     bulky=True,
+    split_by="source",
 )
 
 TOPIC_MESSAGES = TableSpec(
@@ -74,6 +82,7 @@ RAW_ARCHIVE = TableSpec(
     key=("identifier", "collected_at", "source"),
     dated_by="collected_at",
     bulky=True,
+    split_by="source",
 )
 
 # Silver

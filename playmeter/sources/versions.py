@@ -13,6 +13,16 @@ DAY_FOLDER = "utc_day"
 IMPORT_SUFFIX = ".parquet"
 
 
+def day_in(folder: str) -> str:
+    """The day in a folder's name, which may go on with a dot and a part of that day."""
+    return folder.partition(".")[0]
+
+
+def is_among(folder: str, names: Collection[str]) -> bool:
+    """Whether a folder is named, by itself or by its whole day."""
+    return folder in names or day_in(folder) in names
+
+
 @dataclass(frozen=True)
 class Segment:
     """The output of one write, or an imported Parquet table.
@@ -34,14 +44,14 @@ class Segment:
         """The paths that may hold rows of the given days, or of any day."""
         if self.days is None:
             return [self.path]
-        wanted = (day for day in self.days if days is None or day in days)
+        wanted = (day for day in self.days if days is None or is_among(day, days))
         return [f"{self.path}/{DAY_FOLDER}={day}" for day in wanted]
 
     def without(self, days: Collection[str]) -> "Segment":
         """The segment after the given days have been replaced."""
         if self.days is None:
             return replace(self, hidden_days=sorted({*self.hidden_days, *days}))
-        return replace(self, days=[day for day in self.days if day not in days])
+        return replace(self, days=[day for day in self.days if not is_among(day, days)])
 
 
 @dataclass(frozen=True)

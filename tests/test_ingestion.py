@@ -84,6 +84,17 @@ def test_retention_drops_only_expired_calls_and_only_once(polled):
     assert values(apply_retention(polled, AS_OF).rows, "sum(expired_rows)") == [0]
 
 
+@pytest.mark.parametrize("spec", [RAW_ARCHIVE, API_CALLS])
+def test_expiring_one_source_copies_no_other(lake_of, spec):
+    calls = [player_call(1, "30 12:00", 1), viewer_call("77", "30 12:00", []), viewer_call("77", "30 23:00", [])]
+    lake = lake_of(api_calls=calls)
+    archive_polls(lake, AS_OF)
+    before = lake.table(spec)
+    apply_retention(lake, AS_OF, table=spec)
+    assert values(lake.table(spec).added_since(before), "call_id") == [calls[2]["call_id"]]
+    assert values(lake.read(spec, [at("30 00:00").date()]), "call_id") == [calls[0]["call_id"], calls[2]["call_id"]]
+
+
 def test_messages_hold_exactly_their_fields(polled):
     assert collect_players(polled, AS_OF).counts == {"calls": 3, "published": 2}
     collect_viewers(polled, AS_OF, since=at("31 00:00"))
