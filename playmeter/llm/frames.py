@@ -11,7 +11,11 @@ MAX_BROADCAST_ROWS = 100_000
 MAX_HOT_KEYS = 100_000
 MIN_ROWS_PER_SALT = 200
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# While a table is stored: release its shuffle files as soon as it is written, and hand tasks small Arrow batches.
+_FRUGAL = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def row_key(rows: DataFrame, id_column: str = "doc_id", content: str = "text") -> Column:
@@ -42,12 +46,16 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def stored(rows: DataFrame) -> DataFrame:
     """The rows, written to the shared folder. The shuffle files that led to them are released at once."""
     conf = rows.sparkSession.conf
-    before = conf.get(_RELEASE_SHUFFLES)
-    conf.set(_RELEASE_SHUFFLES, "true")
+    before = {name: conf.get(name) for name in _FRUGAL}
     try:
+        for name, value in _FRUGAL.items():
+            conf.set(name, value)
         return materialised(rows)
     finally:
-        conf.set(_RELEASE_SHUFFLES, before)
+        # A value that was already in force may be that of another thread, which will put back the right one.
+        for name, value in before.items():
+            if value != _FRUGAL[name]:
+                conf.set(name, value)
 
 
 def broadcast_if_few(rows: DataFrame) -> DataFrame:

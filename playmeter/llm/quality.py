@@ -77,11 +77,13 @@ class QualityModel:
         return docs.where(self._scores_of(docs)["score"] >= min_score)
 
     def scores(self, content: Column, metadata: Column) -> Column:
-        """The three probabilities, from the features of the two views."""
+        """The three probabilities, from a text or its features, and the features of its metadata."""
 
+        # One function does both steps: two in a row would each keep a Python process per core.
         @F.arrow_udf("struct<content_score: double, metadata_score: double, score: double>")
         def predict(content: pa.Array, metadata: pa.Array) -> pa.Array:
-            features = {"content": _matrix(content), "metadata": _matrix(metadata)}
+            described = content if pa.types.is_list(content.type) else _describe(content)
+            features = {"content": _matrix(described), "metadata": _matrix(metadata)}
             opinions = _opinions(self.views, features)
             has_words = features["content"][:, 0] > 0
             chances = [*sigmoid(opinions).T, sigmoid(self.combination.log_odds(opinions)) * has_words]
@@ -90,7 +92,7 @@ class QualityModel:
         return predict(content, metadata)
 
     def _scores_of(self, docs: DataFrame) -> Column:
-        return self.scores(_content_features(docs["text"]), metadata_features(docs, self.metadata))
+        return self.scores(docs["text"], metadata_features(docs, self.metadata))
 
 
 def co_train(docs: DataFrame, labels: DataFrame, settings: CoTraining = CoTraining()) -> QualityModel:
@@ -104,7 +106,7 @@ def co_train(docs: DataFrame, labels: DataFrame, settings: CoTraining = CoTraini
     features = docs.select(
         "doc_id",
         F.xxhash64(row_key(docs)).alias("draw"),
-        _content_features(docs["text"]).alias("content"),
+        F.arrow_udf(_describe, "array<float>")(docs["text"]).alias("content"),
         metadata_features(docs, settings.metadata).alias("metadata"),
     )
     pool = stored(features.join(verdicts, "doc_id", "left").drop("doc_id"))
@@ -167,11 +169,7 @@ def _matrix(rows: pa.ListArray) -> np.ndarray:
     return rows.flatten().to_numpy().astype(np.float64).reshape(len(rows), len(rows[0]))
 
 
-def _content_features(text: Column) -> Column:
-    @F.arrow_udf("array<float>")
-    def describe(texts: pa.Array) -> pa.Array:
-        parts = W.slices([pa.record_batch({"text": texts})])
-        features = np.concatenate([text_features(part["text"]) for part in parts]).astype(np.float32)
-        return W.lists(features.ravel(), np.arange(len(texts) + 1) * features.shape[1])
-
-    return describe(text)
+def _describe(texts: pa.Array) -> pa.Array:
+    parts = W.slices([pa.record_batch({"text": texts})])
+    features = np.concatenate([text_features(part["text"]) for part in parts]).astype(np.float32)
+    return W.lists(features.ravel(), np.arange(len(texts) + 1) * features.shape[1])

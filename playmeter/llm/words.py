@@ -27,6 +27,8 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[
         block = np.cumsum(sizes.fill_null(0).to_numpy()) // SLICE_BYTES
         for start, end in pairwise([*np.flatnonzero(changes(block)), len(block)]):
             yield batch.slice(start, end - start)
+    # Spark reuses the process, which would otherwise hold on to the most memory that any task ever took.
+    pa.default_memory_pool().release_unused()
 
 
 def changes(*columns: np.ndarray) -> np.ndarray:
