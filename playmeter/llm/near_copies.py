@@ -23,13 +23,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmeter.llm import words as W
-from playmeter.llm.frames import broadcast_if_few, join_spread, kept_once, row_key, stored, type_of
+from playmeter.llm.frames import MAX_HOT_KEYS, broadcast_if_few, join_spread, kept_once, row_key, stored, type_of
 from playmeter.operators.components import connected_components
 
+SAMPLE_ONE_IN = 64
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -117,10 +119,10 @@ def _verdicts(docs: DataFrame, similarity: Similarity) -> DataFrame:
             lambda batches: _sign(batches, similarity), f"{row}, n_shingles long, digest binary, buckets array<long>"
         )
     )
-    alike = stored(_with_leaders(signed.where("n_shingles > 0").select("row", "digest"), "digest"))
+    alike = _with_leaders(signed.where("n_shingles > 0").select("row", "digest"), "digest")
     distinct = signed.join(broadcast_if_few(alike.select("row")), "row", "left_anti")
     banded = distinct.select("row", F.explode("buckets").alias("bucket"))
-    followers = stored(_with_leaders(banded, "bucket").distinct())
+    followers = _with_leaders(banded, "bucket")
 
     involved = stored(followers.select(F.explode(F.array("row", "leader")).alias("row")).distinct())
     sets = stored(
@@ -139,12 +141,19 @@ def _verdicts(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _with_leaders(members: DataFrame, group: str) -> DataFrame:
-    """Each ``row`` with the smallest row of its group as ``leader``, the leaders themselves left out."""
-    sizes = stored(members.groupBy(group).agg(F.count("*").alias("size")).where("size > 1"))
-    together = stored(join_spread(members, sizes, group, "size", ["row"]))
-    leaders = together.groupBy(group, "size").agg(F.min("row").alias("leader"))
-    led = join_spread(together.drop("size"), leaders, group, "size", ["row"])
-    return led.where("row != leader").select("row", "leader")
+    """Each ``row`` with the smallest row of its group as ``leader``, the leaders themselves left out.
+
+    Members are shuffled once, into a window per group. The groups that a sample shows to be large, of which
+    there are at most ``MAX_HOT_KEYS``, get their leader by aggregation instead and are never gathered.
+    """
+    sample = members.where(F.xxhash64("row") % SAMPLE_ONE_IN == 0)
+    counts = stored(sample.groupBy(group).count().where("count > 2"))
+    large = counts.where(F.col("count") > counts.agg(F.sum("count")).scalar() / MAX_HOT_KEYS).select(group)
+    known = stored(members.join(F.broadcast(large), group).groupBy(group).agg(F.min("row").alias("leader")))
+    together = Window.partitionBy(group, F.when(F.isnotnull("leader"), F.hash("row")))
+    leader = F.coalesce("leader", F.min("row").over(together)).alias("leader")
+    led = members.join(F.broadcast(known), group, "left").select("row", leader)
+    return stored(led.where("row != leader").distinct())
 
 
 def _labelled(rows: DataFrame, components: DataFrame, node: str) -> DataFrame:
