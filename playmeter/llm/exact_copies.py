@@ -105,7 +105,7 @@ def _verdicts(docs: DataFrame, keep_largest: bool, fan_in: int, compare_texts: b
 def _require_identical(texts: DataFrame, copies: DataFrame) -> None:
     keys = copies.groupBy("row", F.col("foremost.serial").alias("group"), "group_size")
     members = stored(texts.join(broadcast_if_few(stored(keys.agg(F.bool_or("kept").alias("kept")))), "row"))
-    originals = members.where("kept").select("group", "group_size", F.col("text").alias("original")).distinct()
+    originals = stored(members.where("kept").select("group", "group_size", F.col("text").alias("original")).distinct())
     pairs = join_spread(members.where("NOT kept").drop("group_size"), originals, "group", "group_size", ["row"])
     if clash := pairs.where("text != original").agg(F.min("row")).first()[0]:
         raise ValueError(f"document {clash.id} shares its digests with a different text")
