@@ -2,9 +2,14 @@
 
 Each stage takes the documents that the one before it kept. ``sf_dir`` is the folder with the tables
 ``documents``, ``labels`` and ``benchmark``. All stages but the last return whole rows of their input,
-and every stage turns an empty table into an empty one.
+further columns of any name included. Null ids and metadata are values like any other, texts are taken
+whole, a repeated row is an exact copy, and every stage turns an empty table into an empty one.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from playmeter.llm.decontamination import drop_contaminated
@@ -14,6 +19,7 @@ from playmeter.llm.near_copies import Similarity, drop_near_copies
 from playmeter.llm.pieces import encode
 from playmeter.llm.quality import co_train
 from playmeter.llm.queries import read_table
+from playmeter.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -22,22 +28,22 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row per text, that with the largest id."""
+    """Keep one row per text, that with the largest id. A null text equals an empty one."""
     return drop_exact_copies(docs, keep_largest=True)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group that is linked by having 80% of their five-word shingles in common."""
+    """Keep the smallest id of each group linked by 80% of their five-word shingles. Texts without words all stay."""
     return drop_near_copies(docs, Similarity(shingle_words=5, percent=80))
 
 
 def remove_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item, in any order of its parts."""
+    """Drop the documents that hold a benchmark item, in any order of its parts. Texts without words hold none."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode each document as SentencePiece ids, and check that they decode to its text."""
+    """Encode each document as SentencePiece ids, and check that they decode to its text. A null text has none."""
     return encode(docs)
 
 
@@ -56,3 +62,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the token ids")
+    given = parser.parse_args()
+    run(build_session(), given.tables).write.parquet(given.output)
+
+
+if __name__ == "__main__":
+    main()

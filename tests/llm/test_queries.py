@@ -12,7 +12,7 @@ import corpus_pipeline
 from playmeter.expected import expected_sql
 from playmeter.llm import queries
 from playmeter.llm.pieces import decode
-from tests.llm.corpus import bag, odd_rows
+from tests.llm.corpus import CLASHING, bag, odd_rows
 from tests.llm.test_substrings import brute_force as without_repeats
 
 TABLES = ("documents", "labels", "benchmark", "pages")
@@ -22,7 +22,10 @@ def copy_tables(source: Path, target: Path, rows: int | None = None, **added: li
     for name in TABLES:
         table = pq.read_table(source / f"{name}.parquet")
         more = pa.Table.from_pylist(added.get(name, []), table.schema)
-        pq.write_table(pa.concat_tables([table.slice(0, rows), more]), target / f"{name}.parquet")
+        table = pa.concat_tables([table.slice(0, rows), more])
+        for column in CLASHING:
+            table = table.append_column(column, pa.repeat(column, len(table)))
+        pq.write_table(table, target / f"{name}.parquet")
     return str(target)
 
 
