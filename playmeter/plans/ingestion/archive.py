@@ -41,6 +41,9 @@ def archive_calls(lake: Lake, calls: DataFrame, as_of: datetime, batch: Batch |
     new = calls.join(chosen, list(API_CALLS.key), "left_semi")
     if not chosen.where("deliveries > 1").isEmpty():
         new = new.distinct()
+    elif calls.rdd.getNumPartitions() == 1:
+        # A single split is cheap to deal out, and would otherwise be parsed on one core.
+        new = new.repartition(lake.spark.sparkContext.defaultParallelism, RAW_ARCHIVE.folder)
     fresh = with_verdict(new).drop("cause")
     return archive.append(
         fresh.withColumns({"usable": F.isnull("reject_reason"), "archived_at": moment(as_of)}),

@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Bulky rows go straight into their few folders, instead of being sorted by folder first.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # A small write still makes a file for every day, which goes quicker on all cores than in one merged task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Listing a few weeks of day folders directly is quicker than starting a job to do it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Streams and cycles repeat the same few hundred pieces of generated code; the default keeps a hundred.

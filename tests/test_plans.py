@@ -131,6 +131,7 @@ def test_archiving_sorts_no_payload(cramped, folders, plan_of, monkeypatch, broa
     lake = Lake(cramped, str(folders["awkward"])).branch()
     archive_calls(lake, lake.read(API_CALLS).limit(5), AS_OF)
     monkeypatch.setattr(Table, "append", lambda _, rows, *batch, **metrics: plan_of(rows))
-    plan = archive_calls(lake, lake.read(API_CALLS), AS_OF)
+    even, odd = (lake.read(API_CALLS).where(F.col("call_id") % 2 == rest) for rest in (0, 1))
+    plan = archive_calls(lake, even.union(odd), AS_OF)
     assert "HashJoin" in plan and "Sort" not in plan
     assert ("hashpartitioning" in plan) == (broadcast_rows == 0)
