@@ -12,18 +12,17 @@ from playmeter.llm.words import changes, offsets_of
 
 
 class BitVector:
-    """Packed bits with a running count per 64 of them."""
+    """Bits in blocks of 32, each stored in one integer with the count of the ones before it."""
 
     def __init__(self, bits: np.ndarray):
-        padded = np.concatenate([bits, np.zeros(64 - len(bits) % 64, bool)])
-        self._blocks = np.packbits(padded, bitorder="little").view("<u8")
-        self._before = offsets_of(np.bitwise_count(self._blocks))
+        padded = np.concatenate([bits, np.zeros(32 - len(bits) % 32, bool)])
+        blocks = np.packbits(padded, bitorder="little").view("<u4")
+        self._blocks = offsets_of(np.bitwise_count(blocks))[:-1] << 32 | blocks
 
     def rank(self, positions: np.ndarray) -> np.ndarray:
         """How many ones lie before each position."""
-        block = positions >> 6
-        below = (np.uint64(1) << (positions & 63).astype(np.uint64)) - np.uint64(1)
-        return self._before[block] + np.bitwise_count(self._blocks[block] & below)
+        block = self._blocks.take(positions >> 5)
+        return (block >> 32) + np.bitwise_count(block & (1 << (positions & 31)) - 1)
 
 
 class WaveletTree:
@@ -32,15 +31,18 @@ class WaveletTree:
     def __init__(self, symbols: np.ndarray):
         self._levels = []
         for level in range(int(symbols.max(initial=0)).bit_length()):
-            ones = (symbols >> level) & 1 == 1
-            self._levels.append((BitVector(ones), len(ones) - int(ones.sum())))
-            symbols = np.concatenate([symbols[~ones], symbols[ones]])
+            ones = symbols & (1 << level) != 0
+            self._levels.append((BitVector(ones), len(ones) - np.count_nonzero(ones)))
+            symbols = np.concatenate([symbols.compress(~ones), symbols.compress(ones)])
 
     def sorted_rank(self, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """The number of smaller symbols anywhere plus that of equal ones before the position."""
-        for level, (bits, zeros) in enumerate(self._levels):
+        symbols = symbols.astype(np.int64)
+        for level, (bits, all_zeros) in enumerate(self._levels):
             ones = bits.rank(positions)
-            positions = np.where((symbols >> level) & 1, zeros + ones, positions - ones)
+            zeros = positions - ones
+            # Arithmetic, because a choice between two arrays is slow on unpredictable bits.
+            positions = zeros + (symbols >> level & 1) * (all_zeros + ones - zeros)
         return positions
 
 
@@ -54,8 +56,7 @@ class FMIndex:
         self._transform = WaveletTree(text[suffixes - 1])
         self._repeated = BitVector(np.repeat(repeated, np.diff(offsets) + 1)[suffixes])
         self._shared = np.concatenate([[-1], shared, [-1]]).astype(np.min_scalar_type(-1 - shared.max(initial=0)))
-        self._interval_start = _previous_smaller(self._shared)
-        self._interval_end = self._rows - _previous_smaller(self._shared[::-1])[::-1]
+        self._interval_start, self._interval_end = _enclosing_intervals(self._shared)
 
     def matching_statistics(self, symbols: np.ndarray, offsets: np.ndarray, occurrences: int) -> np.ndarray:
         """For each position of the passages, the length of the longest match from there that occurs so often.
@@ -101,11 +102,16 @@ def _sorted_suffixes(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return suffixes, shared
 
 
-def _previous_smaller(values: np.ndarray) -> np.ndarray:
-    """For each entry, where the nearest smaller one before it is. The two outer ones are the smallest and get 0."""
-    nearest = np.arange(-1, len(values) - 1, dtype=np.int32)
-    nearest[[0, -1]] = 0
-    searching = np.arange(1, len(values) - 1)
-    while len(searching := searching[values[nearest[searching]] >= values[searching]]):
-        nearest[searching] = nearest[nearest[searching]]
-    return nearest
+def _enclosing_intervals(shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each border between rows, the first and the exclusive last row of all that share as much as its two."""
+    starts, ends = np.zeros(len(shared), np.int32), np.full(len(shared), len(shared) - 1, np.int32)
+    borders = np.flatnonzero(shared > 0)
+    while len(borders):
+        depths = shared.take(borders)
+        shallowest = depths == depths.min()
+        cuts = np.append(np.flatnonzero(np.diff(borders, prepend=-2) > 1), len(borders))
+        settled = np.flatnonzero(shallowest)
+        run = np.searchsorted(cuts, settled, side="right")
+        starts[borders[settled]], ends[borders[settled]] = borders[cuts[run - 1]] - 1, borders[cuts[run] - 1] + 1
+        borders = borders.compress(~shallowest)
+    return starts, ends

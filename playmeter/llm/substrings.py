@@ -6,8 +6,8 @@ by content, such that equal windows always meet in the same one:
 1. A window's *anchor* is its word n-gram with the smallest hash. Neighbouring windows with one anchor
    form a *passage*. Only anchors and positions are shuffled to count them.
 2. A passage whose anchor occurs nowhere else cannot hold a repeat. The others are cut from their
-   documents and routed by anchor. Those of a very common anchor are cut into single windows and routed
-   by their whole text instead. Equal passages travel once, so no shard outgrows its size.
+   documents, and each distinct one is routed by its anchor. Those of a very common anchor are cut further,
+   into distinct single windows that are routed by their whole text, so no shard outgrows its size.
 3. Each shard builds an FM-index, streams its passages through it, and reports the intervals whose
    matching statistics reach the window length. These go back to every place where the passage stands.
 
@@ -24,11 +24,15 @@ from pyspark.sql import functions as F
 
 from playmeter.llm import words as W
 from playmeter.llm.fm_index import FMIndex
-from playmeter.llm.frames import join_spread, row_key, stored, type_of
+from playmeter.llm.frames import join_spread, let, row_key, stored, type_of
 
 WINDOW_WORDS = 35
 SHARD_WORDS = 250_000
 MAX_WINDOWS_PER_PASSAGE = 64
+# An anchor is crowded if its passages could fill more than this part of a shard.
+MAX_SHARE_OF_SHARD = 1 / 8
+
+_SPANS = "array<struct<start: long, end: long>>"
 
 
 def remove_repeated_substrings(
@@ -47,75 +51,97 @@ def remove_repeated_substrings(
         raise ValueError("window and shard_words must be positive")
     texts = docs.select(row_key(docs), "text")
     passages = stored(_suspect_passages(texts, window, shard_words))
-    repeats = stored(_repeats_by_passage(passages, window, shard_words))
+    repeats = _repeats_by_passage(passages, window, shard_words)
     places = join_spread(passages.select("digest", "row", "first"), repeats, "digest", "copies", ["row", "first"])
     spans = places.select("row", "first", F.inline("spans"))
-    span = F.struct((F.col("first") + F.col("start")).alias("start"), (F.col("first") + F.col("end")).alias("end"))
-    per_document = stored(spans.groupBy("row").agg(F.collect_set(span).alias("spans")))
+    # Both ends in one integer, which Spark collects several times faster than a struct.
+    packed = F.shiftleft(F.col("first") + F.col("start"), 32) + F.col("first") + F.col("end")
+    per_document = stored(spans.groupBy("row").agg(F.collect_set(packed).alias("spans")))
     marked = texts.join(per_document.hint("shuffle_hash"), "row", "left")
     return marked.select(F.col("row.id").alias("doc_id"), "text", "spans").mapInArrow(
         _remove_spans,
-        f"doc_id {type_of(docs, 'doc_id')}, n_words long, n_removed long, kept_text string, "
-        "removed array<struct<start: long, end: long>>",
+        f"doc_id {type_of(docs, 'doc_id')}, n_words long, n_removed long, kept_text string, removed {_SPANS}",
     )
 
 
 def _suspect_passages(texts: DataFrame, window: int, shard_words: int) -> DataFrame:
-    """The passages that may hold a repeat, with their place, their ``digest`` and the ``route`` to their shard."""
+    """The passages that may hold a repeat: place, ``text``, ``digest``, ``anchor``, and whether that is ``crowded``."""
     row = f"row {type_of(texts, 'row')}"
-    anchored = stored(
-        texts.mapInArrow(partial(_anchor_windows, window), f"{row}, anchor long, first long, windows long, sites long")
-    )
-    shared = stored(anchored.groupBy("anchor").agg(F.sum("sites").alias("uses")).where("uses > 1"))
-    suspects = join_spread(anchored.drop("sites"), shared, "anchor", "uses", ["row", "first"])
-    crowded = (F.col("uses") * window > shard_words).alias("crowded")
-    cuts = suspects.groupBy("row").agg(F.collect_set(F.struct("anchor", "first", "windows", crowded)).alias("cuts"))
-    passages = (
-        texts.join(stored(cuts).hint("shuffle_hash"), "row")
-        .withColumn("cuts", F.array_sort("cuts", lambda a, b: F.signum(a["first"] - b["first"]).cast("int")))
-        .mapInArrow(partial(_cut_passages, window), f"{row}, anchor long, first long, size long, text string")
+    outline = f"{row}, anchor array<long>, first array<long>, windows array<long>, recurring array<long>"
+    outlines = stored(texts.mapInArrow(partial(_anchor_windows, window), outline))
+    uses = outlines.select(F.explode(F.concat("anchor", "recurring")).alias("anchor"))
+    shared = stored(uses.groupBy("anchor").agg(F.count("*").alias("uses")).where("uses > 1"))
+    anchored = outlines.select("row", F.inline(F.arrays_zip("anchor", "first", "windows")))
+    suspects = join_spread(anchored, shared, "anchor", "uses", ["row", "first"])
+    crowded = (F.col("uses") * window > MAX_SHARE_OF_SHARD * shard_words).alias("crowded")
+    cuts = suspects.groupBy("row").agg(F.collect_set(F.struct("first", "windows", "anchor", crowded)).alias("cuts"))
+    passages = texts.join(stored(cuts.withColumn("cuts", F.sort_array("cuts"))).hint("shuffle_hash"), "row").mapInArrow(
+        partial(_cut_passages, window), f"{row}, first long, size long, anchor long, crowded boolean, text string"
     )
-    route = F.coalesce("anchor", F.xxhash64("text"))
-    return passages.select("row", "first", "size", "text", route.alias("route"), _digest().alias("digest"))
+    return passages.withColumn("digest", _digest())
 
 
 def _digest() -> Column:
-    return F.unhex(F.substring(F.sha2("text", 256), 1, 32))
+    return F.substring(F.unhex(F.sha2("text", 256)), 1, 16)
 
 
 def _repeats_by_passage(passages: DataFrame, window: int, shard_words: int) -> DataFrame:
     """For each distinct passage with repeats: its ``digest``, its number of ``copies`` and the ``spans`` in it."""
+    whole = passages.where("NOT crowded").selectExpr("anchor AS route", "text", "size", "1 AS copies")
+    crowded = passages.where("crowded")
+    if crowded.isEmpty():
+        return _search_shards(whole, window, shard_words)
+
+    def windows_of(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(words) - window + 1)
+        return F.transform(starts, lambda start: F.array_join(F.slice(words, start, window), " "))
+
+    parents = crowded.groupBy(F.col("digest").alias("parent"), "text").agg(F.count("*").alias("copies"))
+    cut = F.posexplode(let(F.split("text", " "), windows_of)).alias("start", "text")
+    singles = stored(parents.select("parent", "copies", cut))
+    routed = singles.select(F.xxhash64("text"), "text", F.lit(window), "copies")
+    found = _search_shards(whole.union(routed), window, shard_words)
+
+    # A passage of one window is its own single window, so it is among those found either way.
+    hits = found.select("digest", F.col("copies").alias("uses"))
+    repeated = join_spread(singles.withColumn("digest", _digest()).drop("text"), hits, "digest", "uses", ["parent"])
+    span = F.struct("start", (F.col("start") + window).alias("end"))
+    reassembled = repeated.where("parent != digest").groupBy("parent", "copies").agg(F.collect_list(span).cast(_SPANS))
+    return found.union(stored(reassembled.toDF(*found.columns)))
+
+
+def _search_shards(passages: DataFrame, window: int, shard_words: int) -> DataFrame:
     shards = (passages.agg(F.sum("size")).first()[0] or 0) // shard_words + 1
-    distinct = passages.groupBy("route", "text").agg(F.count("*").alias("copies"))
+    distinct = passages.groupBy("route", "text").agg(F.sum("copies").alias("copies"))
     sharded = distinct.select(F.pmod(F.xxhash64("route"), F.lit(shards)).alias("shard"), "text", "copies")
     found = sharded.groupBy("shard").applyInArrow(
-        lambda shard: _search_shard(shard, window),
-        "text string, copies long, spans array<struct<start: long, end: long>>",
+        lambda shard: _search_shard(shard, window), f"text string, copies long, spans {_SPANS}"
     )
-    return found.select(_digest().alias("digest"), "copies", "spans")
+    return stored(found.select(_digest().alias("digest"), "copies", "spans"))
 
 
 def _anchor_windows(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per passage. ``sites`` counts the places of the anchor in it: periodic text has several."""
+    """The passages of each text. An anchor that stands twice in one passage, as in periodic text, is ``recurring``."""
     anchor_words = window // 3 + 1
     for batch in W.slices(batches):
         words, offsets = W.split_words(batch["text"])
         grams = W.gram_hashes(W.hash_words(words), anchor_words)
         starts, window_offsets = W.gram_starts(offsets, window)
         site = _leftmost_minimum(grams, window - anchor_words + 1)[starts]
-        owner, anchor = W.owners(window_offsets), grams[site]
+        owner, anchor = W.owners(window_offsets), grams[site].view(np.int64)
         number = np.arange(len(starts))
         into_run = number - np.maximum.accumulate(number * W.changes(owner, anchor))
         heads = np.flatnonzero(into_run % MAX_WINDOWS_PER_PASSAGE == 0)
         windows = np.diff(heads, append=len(starts))
-        moves = np.cumsum(W.changes(site))
+        recurring = heads[site[heads] != site[heads + windows - 1]]
+        head_offsets = np.searchsorted(heads, window_offsets)
         yield pa.record_batch(
             {
-                "row": batch["row"].take(owner[heads]),
-                "anchor": anchor[heads].view(np.int64),
-                "first": starts[heads] - offsets[owner[heads]],
-                "windows": windows,
-                "sites": moves[heads + windows - 1] - moves[heads] + 1,
+                "row": batch["row"],
+                "anchor": W.lists(anchor[heads], head_offsets),
+                "first": W.lists(starts[heads] - offsets[owner[heads]], head_offsets),
+                "windows": W.lists(windows, head_offsets),
+                "recurring": W.lists(anchor[recurring], np.searchsorted(recurring, window_offsets)),
             }
         )
 
@@ -133,25 +159,22 @@ def _leftmost_minimum(hashes: np.ndarray, width: int) -> np.ndarray:
 
 
 def _cut_passages(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The text of each passage. A crowded one is cut into its windows, which lose their anchor."""
     for batch in W.slices(batches):
         words, offsets = W.split_words(batch["text"])
         cuts, cut_offsets = W.flat(batch["cuts"])
-        anchor, first, windows, crowded = (field.to_numpy(False) for field in cuts.flatten())
-        firsts, part_offsets = W.ranges(first, np.where(crowded, windows, 1))
-        cut = W.owners(part_offsets)
-        owner, sizes = W.owners(cut_offsets)[cut], np.where(crowded, window, windows + window - 1)[cut]
-        for part in np.array_split(np.arange(len(cut)), sizes.sum() * 8 // W.SLICE_BYTES + 1):
-            positions, passage_offsets = W.ranges(offsets[owner[part]] + firsts[part], sizes[part])
-            yield pa.record_batch(
-                {
-                    "row": batch["row"].take(owner[part]),
-                    "anchor": pa.array(anchor[cut[part]], mask=crowded[cut[part]]),
-                    "first": firsts[part],
-                    "size": sizes[part],
-                    "text": W.join_words(words.take(positions), passage_offsets),
-                }
-            )
+        first, windows, anchor, crowded = cuts.flatten()
+        owner, sizes = W.owners(cut_offsets), windows.to_numpy() + window - 1
+        positions, passage_offsets = W.ranges(offsets[owner] + first.to_numpy(), sizes)
+        yield pa.record_batch(
+            {
+                "row": batch["row"].take(owner),
+                "first": first,
+                "size": sizes,
+                "anchor": anchor,
+                "crowded": crowded,
+                "text": W.join_words(words.take(positions), passage_offsets),
+            }
+        )
 
 
 def _search_shard(shard: pa.Table, window: int) -> pa.Table:
@@ -176,7 +199,7 @@ def _remove_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in W.slices(batches):
         words, offsets = W.split_words(batch["text"])
         spans, span_offsets = W.flat(batch["spans"])
-        starts, ends = (field.to_numpy() + offsets[W.owners(span_offsets)] for field in spans.flatten())
+        starts, ends = np.divmod(spans.to_numpy(), 1 << 32) + offsets[W.owners(span_offsets)]
         removed = W.covered(starts, ends, len(words))
         kept_offsets = W.offsets_of(~removed)[offsets]
         yield pa.record_batch(
