@@ -1,7 +1,7 @@
 """Encoding texts as SentencePiece ids and decoding them again, without a shuffle.
 
 The ``sentencepiece`` library reads the model and normalises texts. A task cuts its texts into marked
-words, segments each distinct one once (see ``viterbi``), and assembles the documents with Arrow.
+words, sorts and segments the distinct ones (see ``viterbi``), and assembles the documents with Arrow.
 """
 
 import os
@@ -12,16 +12,18 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import sentencepiece
 from pyspark.sql import DataFrame
+from sentencepiece import SentencePieceProcessor
 
 from playmeter.llm import words as W
 from playmeter.llm.frames import type_of
 from playmeter.llm.viterbi import MARK, Segmenter, Vocabulary
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
-MAX_REMEMBERED_BYTES = 64 << 20
-BYTES_PER_REMEMBERED_WORD = 150
+
+# The words of about so much text go into one trie. More would share more work and take more memory.
+TEXT_BYTES_PER_TRIE = 16 << 20
+WORDS_PER_STEP = 20_000
 
 
 def encode(docs: DataFrame, model_path: str | None = None) -> DataFrame:
@@ -35,23 +37,22 @@ def encode(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     ``model_path`` is read where the application runs. By default it is ``DEFAULT_MODEL`` in the folder
     that the environment variable ``TOKENIZER_DIR`` names.
     """
-    model = _model_bytes(model_path)
+    model = _load_model(model_path)
+    vocabulary, decoder = Vocabulary.of(model), _Decoder(model)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-        encoder = decoder = None
-        for batch in W.slices(batches):
-            encoder, decoder = encoder or _Encoder(processor), decoder or _Decoder(processor)
-            texts = batch["text"].fill_null("")
-            ids = encoder.encode(texts)
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"],
-                    "token_ids": ids,
-                    "n_tokens": ids.value_lengths().cast(pa.int64()),
-                    "round_trip": pc.equal(decoder.decode(ids), texts),
-                }
-            )
+        segmenter = Segmenter(vocabulary)
+        for parts in _gathered(W.slices(batches)):
+            texts = [part["text"].fill_null("") for part in parts]
+            for part, text, ids in zip(parts, texts, _encoded(texts, model, segmenter), strict=True):
+                yield pa.record_batch(
+                    {
+                        "doc_id": part["doc_id"],
+                        "token_ids": ids,
+                        "n_tokens": ids.value_lengths().cast(pa.int64()),
+                        "round_trip": pc.equal(decoder.decode(ids), text),
+                    }
+                )
 
     schema = f"doc_id {type_of(docs, 'doc_id')}, token_ids array<int>, n_tokens long, round_trip boolean"
     return docs.select("doc_id", "text").mapInArrow(encoded, schema)
@@ -63,10 +64,9 @@ def decode(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
     A null or empty list gives an empty text. Control ids give nothing, null ids and those outside the
     vocabulary stand for the unknown piece, and bytes that are no UTF-8 become U+FFFD.
     """
-    model = _model_bytes(model_path)
+    decoder = _Decoder(_load_model(model_path))
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder = _Decoder(sentencepiece.SentencePieceProcessor(model_proto=model))
         for batch in W.slices(batches, "token_ids"):
             yield pa.record_batch({"doc_id": batch["doc_id"], "text": decoder.decode(batch["token_ids"])})
 
@@ -74,35 +74,41 @@ def decode(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
     return encoded.select("doc_id", "token_ids").mapInArrow(decoded, schema)
 
 
-def _model_bytes(model_path: str | None) -> bytes:
-    return Path(model_path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)).read_bytes()
+def _load_model(model_path: str | None) -> SentencePieceProcessor:
+    return SentencePieceProcessor(model_file=str(model_path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)))
 
 
-class _Encoder:
-    """Remembers the ids of the words that its task has met, within a bounded amount of memory."""
+def _gathered(parts: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    held, size = [], 0
+    for part in parts:
+        held.append(part)
+        size += part.nbytes
+        if size >= TEXT_BYTES_PER_TRIE:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
 
-    def __init__(self, processor: sentencepiece.SentencePieceProcessor):
-        self._normalise = processor.normalize
-        self._segmenter = Segmenter(Vocabulary.of(processor))
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        words, offsets = _marked_words([self._normalise(text).encode() for text in texts.to_pylist()])
-        coded = words.dictionary_encode()
-        ids, id_offsets = W.flat(self._ids_of(coded.dictionary.to_numpy(False)).take(coded.indices))
-        return W.lists(ids, id_offsets[offsets])
+def _encoded(parts: list[pa.Array], model: SentencePieceProcessor, segmenter: Segmenter) -> Iterator[pa.ListArray]:
+    """The ids of the texts, part by part, from one trie of the words of all parts."""
+    marked = (_marked_words([model.normalize(text).encode() for text in texts.to_pylist()]) for texts in parts)
+    coded = [(words.dictionary_encode(), offsets) for words, offsets in marked]
+    listed = pa.concat_arrays([words.dictionary for words, _ in coded])
+    ranks = pc.rank(listed, tiebreaker="dense").to_numpy().astype(np.int32) - 1
+    order = np.empty(ranks.max(initial=-1) + 1, np.int32)
+    order[ranks] = np.arange(len(ranks), dtype=np.int32)
+    steps = (listed.take(order[start : start + WORDS_PER_STEP]) for start in range(0, len(order), WORDS_PER_STEP))
 
-    def _ids_of(self, distinct: np.ndarray) -> pa.ListArray:
-        if self._known_bytes > MAX_REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        known = self._known
-        for word, ids in self._segmenter.segment(word for word in distinct if word not in known):
-            known[word] = array("i", ids).tobytes()
-            self._known_bytes += BYTES_PER_REMEMBERED_WORD + len(word) + 4 * len(ids)
-        packed = [known[word] for word in distinct]
-        sizes = np.fromiter(map(len, packed), np.int64) // 4
-        return W.lists(np.frombuffer(b"".join(packed), np.int32), W.offsets_of(sizes))
+    ids, ends = array("i"), array("i", [0])
+    for word_ids in segmenter.segment(word for step in steps for word in step.to_numpy(False)):
+        ids.fromlist(word_ids)
+        ends.append(len(ids))
+    by_rank = W.lists(np.asarray(ids), np.asarray(ends))
+    for words, offsets in coded:
+        own, ranks = np.split(ranks, [len(words.dictionary)])
+        part_ids, id_offsets = W.flat(by_rank.take(own[words.indices.to_numpy()]))
+        yield W.lists(part_ids, id_offsets[offsets])
 
 
 def _marked_words(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
@@ -121,7 +127,7 @@ def _marked_words(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
 
 
 class _Decoder:
-    def __init__(self, processor: sentencepiece.SentencePieceProcessor):
+    def __init__(self, processor: SentencePieceProcessor):
         def surface(number: int) -> bytes:
             piece = processor.id_to_piece(number)
             if processor.is_byte(number):
@@ -138,4 +144,5 @@ class _Decoder:
         ids = ids.fill_null(-1).to_numpy()
         ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._unknown_id)
         joined = pc.binary_join(W.lists(self._surfaces.take(ids), offsets), b"").to_pylist()
-        return pa.array([text.removeprefix(self._added_prefix).decode(errors="replace") for text in joined], pa.string())
+        texts = [text.removeprefix(self._added_prefix).decode(errors="replace") for text in joined]
+        return pa.array(texts, pa.string())

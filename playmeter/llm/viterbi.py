@@ -10,14 +10,19 @@ their characters gives exactly those two back. Just one path satisfies that ever
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from os.path import commonprefix
 
 import sentencepiece
 
 MARK = "▁"
-MAX_REMEMBERED_PAIRS = 500_000
+MAX_REMEMBERED = 400_000
+
+# Stands for the piece before the start of a word, and for an unknown character.
+_NONE = -1
+
+# The last piece on the way to a prefix, as its length and id, and the score of that way.
+Step = tuple[int, int, float]
 
 
 @dataclass(frozen=True)
@@ -48,58 +53,78 @@ def _has_lattice(model: sentencepiece.SentencePieceProcessor) -> bool:
         return False
 
 
+class _Memo(dict):
+    """The values of a function by argument, computed on demand and forgotten when they become too many."""
+
+    def __init__(self, compute: Callable):
+        super().__init__()
+        self._compute = compute
+
+    def __missing__(self, key):
+        if len(self) >= MAX_REMEMBERED:
+            self.clear()
+        value = self[key] = self._compute(key)
+        return value
+
+
 class Segmenter:
     """Segments marked words. ``states`` counts the trie nodes that it has computed."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self._vocabulary = vocabulary
-        self._pieces = vocabulary.pieces
-        self._endings = {piece[start:] for piece in self._pieces for start in range(len(piece))}
-        self._stable_pairs: dict[tuple[str, str], bool] = {}
+        self._vocabulary, self._pieces = vocabulary, vocabulary.pieces
+        self._spelling = {number: piece for piece, (number, _) in self._pieces.items()} | {_NONE: ""}
+        self._beginnings = {piece[:end] for piece in self._pieces for end in range(len(piece) + 1)}
+        self._unknown_score = min(score for _, score in self._pieces.values()) - 10
+        self._ending_with, self._after = _Memo(self._pieces_ending), _Memo(self._advanced)
+        self._stable = _Memo(self._is_stable)
         self.states = 0
 
-    def segment(self, words: Iterable[str]) -> Iterator[tuple[str, list[int]]]:
-        """Each word with its ids, in sorted order."""
-        # Per prefix length, the best score and the last piece on the way to it; "" for an unknown character.
-        scores, lasts, previous = [0.0], [""], ""
-        advance = self._merged_step if self._vocabulary.by_merges else self._likeliest_step
-        unknown_score = min((score for _, score in self._pieces.values()), default=0) - 10
-        for word in sorted(words):
-            shared = len(commonprefix([previous, word]))
-            del scores[shared + 1 :], lasts[shared + 1 :]
-            for end in range(shared + 1, len(word) + 1):
-                score, last = advance(word, end, scores, lasts)
-                if word[end - 1] not in self._pieces and scores[-1] + unknown_score > score or not last:
-                    score, last = scores[-1] + unknown_score, ""
-                scores.append(score)
-                lasts.append(last)
+    def segment(self, words: Iterable[str]) -> Iterator[list[int]]:
+        """The ids of each word. Words that come in sorted order share the work on their common prefixes."""
+        choose = self._merged_step if self._vocabulary.by_merges else self._likeliest_step
+        tails, steps, previous = [""], [(0, _NONE, 0.0)], ""
+        for word in words:
+            shared = 0
+            for old, new in zip(previous, word):
+                if old != new:
+                    break
+                shared += 1
+            del tails[shared + 1 :], steps[shared + 1 :]
+            for character in word[shared:]:
+                tail, candidates = self._after[tails[-1] + character]
+                tails.append(tail)
+                steps.append(choose(candidates, steps))
             self.states += len(word) - shared
             previous = word
-            yield word, self._traced_back(word, lasts)
-
-    def _likeliest_step(self, word: str, end: int, scores: list[float], lasts: list[str]) -> tuple[float, str]:
-        best, last = -math.inf, ""
-        for start in range(end - 1, -1, -1):
-            piece = word[start:end]
-            if piece not in self._endings:
-                break
-            if piece in self._pieces and (score := scores[start] + self._pieces[piece][1]) >= best:
-                best, last = score, piece
-        return best, last
-
-    def _merged_step(self, word: str, end: int, scores: list[float], lasts: list[str]) -> tuple[float, str]:
-        for start in range(end - 1, -1, -1):
-            piece = word[start:end]
-            if piece not in self._endings:
-                break
-            if piece in self._pieces:
-                stable = self._stable_pairs.get((lasts[start], piece))
-                if stable or stable is None and self._is_stable(lasts[start], piece):
-                    return 0.0, piece
-        return -math.inf, ""
-
-    def _is_stable(self, left: str, right: str) -> bool:
+            yield self._traced_back(word, steps)
+
+    def _advanced(self, text: str) -> tuple[str, list[Step]]:
+        """The *tail* of a text, its longest end that begins some piece, and the pieces with which it ends."""
+        while text not in self._beginnings:
+            text = text[1:]
+        return self._ending_with[text]
+
+    def _pieces_ending(self, tail: str) -> tuple[str, list[Step]]:
+        ends = (tail[start:] for start in range(len(tail)))
+        return tail, [(len(end), *self._pieces[end]) for end in ends if end in self._pieces]
+
+    def _likeliest_step(self, candidates: list[Step], steps: list[Step]) -> Step:
+        best = 0, _NONE, -math.inf
+        is_known = candidates and candidates[-1][0] == 1
+        for length, number, score in candidates if is_known else [*candidates, (1, _NONE, self._unknown_score)]:
+            if (total := steps[-length][2] + score) > best[2]:
+                best = length, number, total
+        return best
+
+    def _merged_step(self, candidates: list[Step], steps: list[Step]) -> Step:
+        for step in candidates:
+            if self._stable[steps[-step[0]][1], step[1]]:
+                return step
+        return 1, _NONE, 0.0
+
+    def _is_stable(self, pair: tuple[int, int]) -> bool:
         """Whether merging by priority, leftmost first, turns the characters of two pieces into those two."""
+        left, right = (self._spelling[number] for number in pair)
         parts = list(left + right)
         while merges := [
             (-self._pieces[merged][1], at)
@@ -108,20 +133,18 @@ class Segmenter:
         ]:
             _, at = min(merges)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        if len(self._stable_pairs) >= MAX_REMEMBERED_PAIRS:
-            self._stable_pairs.clear()
-        stable = self._stable_pairs[left, right] = parts == ([left, right] if left else [right])
-        return stable
+        return parts == ([left, right] if left else [right])
 
-    def _traced_back(self, word: str, lasts: list[str]) -> list[int]:
-        byte_ids, unknown_id = self._vocabulary.byte_ids, self._vocabulary.unknown_id
+    def _traced_back(self, word: str, steps: list[Step]) -> list[int]:
         ids, end = [], len(word)
         while end:
-            if lasts[end]:
-                ids.append(self._pieces[lasts[end]][0])
-            elif byte_ids:
-                ids += [byte_ids[byte] for byte in reversed(word[end - 1].encode())]
-            elif ids[-1:] != [unknown_id]:
-                ids.append(unknown_id)
-            end -= len(lasts[end]) or 1
-        return ids[::-1]
+            length, number, _ = steps[end]
+            end -= length
+            if number != _NONE:
+                ids.append(number)
+            elif byte_ids := self._vocabulary.byte_ids:
+                ids += [byte_ids[byte] for byte in reversed(word[end].encode())]
+            elif ids[-1:] != [self._vocabulary.unknown_id]:
+                ids.append(self._vocabulary.unknown_id)
+        ids.reverse()
+        return ids

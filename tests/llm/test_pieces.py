@@ -37,19 +37,19 @@ def best_score(word: str) -> float:
 @given(st.sets(st.text("abc", max_size=9), max_size=12))
 def test_a_unigram_model_gets_its_likeliest_pieces_with_one_state_per_prefix(words):
     segmenter, pieces = unigram_segmenter(), list(UNIGRAMS)
-    for word, ids in segmenter.segment(words):
+    for word, ids in zip(sorted(words), list(segmenter.segment(sorted(words))), strict=True):
         assert "".join(pieces[number] for number in ids) == word
         assert sum(UNIGRAMS[pieces[number]] for number in ids) == best_score(word)
     assert segmenter.states == len({word[: end + 1] for word in words for end in range(len(word))})
 
 
 def test_without_byte_fallback_a_run_of_unknown_characters_is_one_unknown_piece():
-    assert dict(unigram_segmenter().segment(["abxyc"])) == {"abxyc": [3, -1, 2]}
+    assert list(unigram_segmenter().segment(["abxyc"])) == [[3, -1, 2]]
 
 
 def test_ids_equal_the_librarys_and_decode_to_the_text(spark, library, data_root):
     draw = random.Random(1)
-    parts = [" ", "  ", " " * 17, "\n", "\r", "\t", "a", "aa", "in", "the", "=", "--", ");", "1", "é", "語", "𝔘", "😀", "<s>"]
+    parts = [" ", "  ", " " * 17, "\n", "\r", "\t", *"a aa in the = -- ); 1 é 語 𝔘 😀 <s>".split()]
     sample = pq.read_table(data_root / "sf0.001" / "documents.parquet")["text"].to_pylist()
     texts = [*sample, *("".join(draw.choices(parts, k=n % 30)) for n in range(600)), "ab" * 50_000, "<0x41>"]
     rows = [*enumerate(texts), *odd_rows()]
@@ -61,6 +61,10 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, library, data_root
     assert "Exchange" not in plan_of(encoded)
 
 
+def test_a_batch_without_any_word_has_no_ids(spark):
+    assert [tuple(row) for row in encode(documents(spark, [(1, None)])).collect()] == [(1, [], 0, True)]
+
+
 def test_the_mark_itself_is_reported_as_lost(spark, library):
     [row] = encode(documents(spark, [(1, "a▁b")])).collect()
     assert (row.token_ids, row.round_trip) == (library.encode("a▁b"), False)
