@@ -18,6 +18,7 @@ The documents of a bucket are never listed in pairs:
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,7 @@ from pyspark.sql import functions as F
 from playmeter.llm import words as W
 from playmeter.llm.frames import MAX_HOT_KEYS, broadcast_if_few, join_spread, kept_once, row_key, stored, type_of
 from playmeter.operators.components import connected_components
+from playmeter.operators.keys import stacked
 
 SAMPLE_ONE_IN = 64
 
@@ -113,26 +115,15 @@ def min_max_signatures(sets: list[np.ndarray], permutations: int) -> np.ndarray:
 
 def _verdicts(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = docs.select(row_key(docs), "text")
-    row = f"row {type_of(texts, 'row')}"
-    signed = stored(
-        texts.mapInArrow(
-            lambda batches: _sign(batches, similarity), f"{row}, n_shingles long, digest binary, buckets array<long>"
-        )
-    )
+    schema = f"row {type_of(texts, 'row')}, n_shingles long, digest binary, buckets array<long>"
+    signed = stored(texts.mapInArrow(partial(_sign, similarity), schema))
     alike = _with_leaders(signed.where("n_shingles > 0").select("row", "digest"), "digest")
     distinct = signed.join(broadcast_if_few(alike.select("row")), "row", "left_anti")
     banded = distinct.select("row", F.explode("buckets").alias("bucket"))
-    followers = _with_leaders(banded, "bucket")
+    sets = _candidate_sets(texts, _with_leaders(banded, "bucket"), similarity)
 
-    involved = stored(followers.select(F.explode(F.array("row", "leader")).alias("row")).distinct())
-    sets = stored(
-        texts.join(broadcast_if_few(involved), "row", "left_semi")
-        .distinct()
-        .mapInArrow(lambda batches: _shingle(batches, similarity), f"{row}, n_shingles long, shingles array<long>")
-    )
-    links = _links_to_leaders(followers, sets, similarity)
-    first = connected_components(links)
-    further = stored(_links_among_followers(followers, sets, first, similarity))
+    first = connected_components(_links_to_leaders(sets, similarity))
+    further = stored(_links_among_followers(sets, first, similarity))
     components = first if further.isEmpty() else connected_components(further.union(first))
 
     copies = _labelled(alike, components, "leader").select(F.col("row").alias("node"), "component")
@@ -162,25 +153,34 @@ def _labelled(rows: DataFrame, components: DataFrame, node: str) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", node))
 
 
-def _links_to_leaders(followers: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    counts = followers.groupBy("leader").agg(F.count("*").alias("followers"))
-    leaders = counts.join(sets.toDF("leader", "leader_size", "leader_shingles"), "leader")
-    pairs = join_spread(followers.join(sets, "row"), stored(leaders), "leader", "followers", ["row"])
+def _candidate_sets(texts: DataFrame, followers: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each document that shares a bucket, with its ``shingles``, its ``leaders`` and its number of ``followers``."""
+    led = followers.select(F.col("leader").alias("row"))
+    figures = F.collect_list("leader").alias("leaders"), F.count_if(F.isnull("leader")).alias("followers")
+    roles = stored(stacked([followers, led]).groupBy("row").agg(*figures))
+    schema = f"{roles.schema.toDDL()}, n_shingles long, shingles array<long>"
+    sets = stored(texts.join(broadcast_if_few(roles), "row").mapInArrow(partial(_shingle, similarity), schema))
+    return sets if sets.count() == roles.count() else stored(sets.dropDuplicates(["row"]))
+
+
+def _links_to_leaders(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    leaders = sets.where("followers > 0").drop("leaders").toDF("leader", "followers", "leader_size", "leader_shingles")
+    followers = sets.select("row", "n_shingles", "shingles", F.explode("leaders").alias("leader"))
+    pairs = join_spread(followers, leaders, "leader", "followers", ["row"])
     shared = F.size(F.array_intersect("shingles", "leader_shingles")).cast("long")
     measured = stored(pairs.select("row", "leader", "n_shingles", "leader_size", shared.alias("shared")))
     linked = measured.where(similarity.links(F.col("shared"), F.col("n_shingles"), F.col("leader_size")))
     return linked.select(F.col("row").alias("a"), F.col("leader").alias("b"))
 
 
-def _links_among_followers(
-    followers: DataFrame, sets: DataFrame, components: DataFrame, similarity: Similarity
-) -> DataFrame:
+def _links_among_followers(sets: DataFrame, components: DataFrame, similarity: Similarity) -> DataFrame:
     """Links between the components of the followers of one leader.
 
     Followers outside the largest component are *strays* and fill the first blocks. A task takes one
     block of strays and one block that is not before it.
     """
-    members = stored(_labelled(followers, components, "row").join(sets.select("row", "n_shingles"), "row"))
+    followers = sets.select("row", "n_shingles", F.explode("leaders").alias("leader"))
+    members = stored(_labelled(followers, components, "row"))
     divided = _in_divided_circles(members, similarity)
     if not (crowded := divided.where("stray_blocks + other_blocks > 2")).isEmpty():
         hopeless = stored(_beyond_reach(crowded, sets, similarity))
@@ -191,7 +191,7 @@ def _links_among_followers(
     met = F.when(stray, strays + others).otherwise(strays)
     placed = divided.select("leader", "row", "component", block.alias("block"), met.alias("met"))
     tiles = (
-        placed.join(sets, "row")
+        sets.join(broadcast_if_few(placed), "row")
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("met") - 1)))
         .select(
             "leader",
@@ -225,7 +225,8 @@ def _in_divided_circles(members: DataFrame, similarity: Similarity) -> DataFrame
 
 def _beyond_reach(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The members that would be linked with no other even if it had all of their shingles that anyone else has."""
-    shingles = sets.join(members, "row", "left_semi").select("row.*", F.explode("shingles").alias("shingle"))
+    own_sets = sets.join(broadcast_if_few(members), "row", "left_semi")
+    shingles = own_sets.select("row.*", F.explode("shingles").alias("shingle"))
     owner = F.struct(*(F.any_value(name).alias(name) for name in shingles.columns[:-1])).alias("row")
     unshared = shingles.groupBy("shingle").agg(owner, F.count("*").alias("owners")).where("owners = 1")
     best = F.col("n_shingles") - F.col("unshared")
@@ -262,7 +263,7 @@ def _joining_links(tile: pa.Table, similarity: Similarity) -> pa.Table:
     return pa.table({"a": tile["component"].take(ends[:, 0]), "b": tile["component"].take(ends[:, 1])})
 
 
-def _sign(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
+def _sign(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in W.slices(batches):
         sets = shingle_sets(batch["text"], similarity.shingle_words)
         sizes = np.array([len(shingles) for shingles in sets])
@@ -282,9 +283,9 @@ def _sign(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator
         )
 
 
-def _shingle(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
+def _shingle(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in W.slices(batches):
         sets = shingle_sets(batch["text"], similarity.shingle_words)
         sizes = np.array([len(shingles) for shingles in sets])
         shingles = W.lists(np.concatenate(sets).view(np.int64), W.offsets_of(sizes))
-        yield pa.record_batch({"row": batch["row"], "n_shingles": sizes, "shingles": shingles})
+        yield batch.drop_columns("text").append_column("n_shingles", sizes).append_column("shingles", shingles)
