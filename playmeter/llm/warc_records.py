@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 
 BLANK_LINE = b"\r\n\r\n"
+GZIP_WINDOW = zlib.MAX_WBITS | 16
 INFLATE_STEP_BYTES = 16 << 10
 
 _VERSION = re.compile(rb"WARC/1\.[01]\r\n")
@@ -49,14 +50,17 @@ class Split:
         """The record that starts here, if its header is well formed and its block ends where that says."""
         if not self._gzipped:
             return _parsed(self._read, offset)
-        inflater, parts = zlib.decompressobj(zlib.MAX_WBITS | 16), []
+        inflater, inflated = zlib.decompressobj(GZIP_WINDOW), bytearray()
         while not inflater.eof and (packed := self._read(offset, offset + INFLATE_STEP_BYTES)):
             offset += len(packed)
             try:
-                parts.append(inflater.decompress(packed))
+                inflated += inflater.decompress(packed)
             except zlib.error:
                 return None
-        member = b"".join(parts)
+            # A gzipped download inside a payload may unpack to any size, and its first bytes give it away.
+            if len(inflated) >= _VERSION_BYTES and not _VERSION.match(inflated):
+                return None
+        member = bytes(inflated)
         record = _parsed(lambda start, end: member[start:end], 0)
         whole = inflater.eof and record and record.successor == len(member)
         return record._replace(successor=offset - len(inflater.unused_data)) if whole else None
@@ -67,10 +71,15 @@ class Split:
         return self._file.read_at(min(end, self.length) - start, start) if start < self.length else b""
 
 
+def locate(path: str) -> tuple[FileSystem, str]:
+    """Arrow's file system, and the name within it, for a path with a scheme as Spark writes it."""
+    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe=":/@"))
+
+
 @contextmanager
 def open_split(path: str, length: int, start: int, end: int) -> Iterator[Split]:
     """A range of the file that Spark knows under ``path``."""
-    system, inner = FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe=":/@"))
+    system, inner = locate(path)
     with system.open_input_file(inner) as file:
         yield Split(file, path, length, start, end)
 

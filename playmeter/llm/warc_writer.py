@@ -1,37 +1,111 @@
-"""Writing web pages as WARC 1.1 archives (ISO 28500), with repeated payloads as revisit records."""
+"""Writing web pages as WARC 1.1 archives (ISO 28500), with repeated payloads as revisit records.
 
+Records are composed in SQL. Tasks gzip them one by one, so that a reader can start at any record, and
+write them to hidden drafts. Spark commits the list of those drafts, and only the listed ones get their
+final names. A task that is lost or runs twice therefore adds no record.
+"""
+
+import uuid
+import zlib
+from collections.abc import Iterator
+from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmeter.llm.frames import broadcast_if_few, join_spread, row_key, stored
+from playmeter.llm.warc_records import BLANK_LINE, GZIP_WINDOW, locate
+from playmeter.sources.files import Folder
 
 MIN_REVISIT_BYTES = 100
 RECORD_ID_PATTERN = r"^<urn:page:(-?[0-9]+):"
 
+_DRAFT = "_%s.open"
 _HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %s\r\n\r\n"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
+@dataclass(frozen=True)
+class Packing:
+    """How records are laid out in files.
+
+    With a ``gzip_level`` the files are ``.warc.gz``, and with ``None`` plain ``.warc``. A task starts
+    another file once one has ``file_bytes``. A record is never divided, however long it is.
+    """
+
+    gzip_level: int | None = 3
+    file_bytes: int = 1_000_000_000
+
+    @property
+    def suffix(self) -> str:
+        """The ending of the files' names."""
+        return ".warc" if self.gzip_level is None else ".warc.gz"
+
+    def packed(self, record: bytes) -> bytes:
+        """A whole record as it stands in a file."""
+        return record if self.gzip_level is None else zlib.compress(record, self.gzip_level, GZIP_WINDOW)
+
+
 def write_warc(
-    pages: DataFrame, folder: str, captured_at: datetime, min_revisit_bytes: int = MIN_REVISIT_BYTES
-) -> None:
-    """Write one record per row of ``page_id``, ``url`` and ``html`` into a new folder, an uncompressed file per task.
+    pages: DataFrame,
+    folder: str,
+    captured_at: datetime,
+    min_revisit_bytes: int = MIN_REVISIT_BYTES,
+    packing: Packing = Packing(),
+) -> DataFrame:
+    """Write one record per row of ``page_id``, ``url`` and ``html`` into a folder that must not exist yet.
 
     The payload is the html in UTF-8, and empty for null. Of equal payloads of at least ``min_revisit_bytes``,
     that with the smallest id (null ids last) is a response and the others are revisits, which name it and
     hold only the HTTP head. Repeated rows give repeated records. A null URL is written as ``about:blank``,
-    and control characters or spaces in one as ``%20``. Spark commits the files, so a lost task leaves none.
+    and control characters or spaces in one as ``%20``. An empty table gives an empty folder.
+
+    Returns the files written, with their ``name`` and their numbers of ``records`` and ``bytes``.
     """
+    target = Folder(pages.sparkSession, folder)
+    if target.exists():
+        raise FileExistsError(folder)
+    records = _with_originals(pages, min_revisit_bytes).select(_record(captured_at).cast("binary").alias("record"))
+    target.make()
+    path = target.qualified()
+    drafts = stored(records.mapInArrow(partial(_write_drafts, path, packing), "name string, records long, bytes long"))
+    return stored(drafts.mapInArrow(partial(_publish, path), drafts.schema))
+
+
+def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
+    """The pages with their ``digest`` and, for a revisit, the row of its ``original``."""
     html = F.coalesce("html", F.lit(""))
     rows = pages.select(row_key(pages, "page_id", "html"), "url", html.alias("html"), F.sha2(html, 256).alias("digest"))
     large = stored(rows.where(F.octet_length("html") >= min_revisit_bytes).select("row", "digest"))
     groups = large.groupBy("digest").agg(F.min("row").alias("original"), F.count("*").alias("size"))
     members = join_spread(large, stored(groups.where("size > 1")), "digest", "size", ["row"])
     revisits = stored(members.where("row != original").select("row", "original").distinct())
-    records = rows.join(broadcast_if_few(revisits), "row", "left").select(_record(captured_at))
-    records.write.text(folder, lineSep="\r\n\r\n", compression="none")
+    return rows.join(broadcast_if_few(revisits), "row", "left")
+
+
+def _write_drafts(folder: str, packing: Packing, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, inner = locate(folder)
+    records = (packing.packed(record + BLANK_LINE) for batch in batches for record in batch["record"].to_pylist())
+    for first in records:
+        name, count = f"{uuid.uuid4().hex}{packing.suffix}", 1
+        with system.open_output_stream(f"{inner}/{_DRAFT % name}", compression=None, buffer_size=1 << 20) as file:
+            size = file.write(first)
+            while size < packing.file_bytes and (record := next(records, None)):
+                size, count = size + file.write(record), count + 1
+        yield pa.record_batch({"name": [name], "records": [count], "bytes": [size]})
+
+
+def _publish(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give drafts their final names, except those to which an earlier attempt already has."""
+    system, inner = locate(folder)
+    for batch in batches:
+        for name in batch["name"].to_pylist():
+            if not system.get_file_info(f"{inner}/{name}").is_file:
+                system.move(f"{inner}/{_DRAFT % name}", f"{inner}/{name}")
+        yield batch
 
 
 def _record(captured_at: datetime) -> Column:

@@ -1,14 +1,18 @@
 """WARC archives in a round trip. The nested and damaged records are made up for the test."""
 
 import gzip
+import tracemalloc
 from datetime import UTC, datetime
 from hashlib import sha256
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 
+from playmeter.llm import warc_writer
 from playmeter.llm.warc_reader import read_warc
-from playmeter.llm.warc_writer import write_warc
+from playmeter.llm.warc_records import open_split
+from playmeter.llm.warc_writer import Packing, write_warc
 from playmeter.sources.inline import inline_rows
 from tests.llm.corpus import bag, with_clashes
 
@@ -54,12 +58,25 @@ def test_gzip_members_inside_payloads_are_not_taken_for_records(spark, tmp_path)
     assert [bytes(row.payload) for row in found] == blocks
 
 
-def test_pages_come_back_and_repeated_payloads_are_stored_once(spark, tmp_path):
+def test_a_gzipped_download_is_not_unpacked_to_learn_that_it_is_no_record(tmp_path):
+    path, download = tmp_path / "crawl.warc.gz", gzip.compress(bytes(100 << 20), compresslevel=1)
+    path.write_bytes(download)
+    tracemalloc.start()
+    try:
+        with open_split(f"file:{path}", len(download), 0, len(download)) as split:
+            assert split.record_at(0) is None
+        assert tracemalloc.get_traced_memory()[1] < 20 << 20
+    finally:
+        tracemalloc.stop()
+
+
+@pytest.mark.parametrize("packing", [Packing(), Packing(gzip_level=None)], ids=["gzipped", "plain"])
+def test_pages_come_back_and_repeated_payloads_are_stored_once(spark, tmp_path, packing):
     large, small, nested = "é" * 50, "x" * 99, record(b"inner").decode() * 40
     responses = [(3, "http://a.test/", large), (4, None, small), (5, "u", small), (6, "", None), (6, "", "")]
     responses += [(7, "u\r\nContent-Length: 1", nested), (None, "u", "語" * 300_000), (3, "http://a.test/", large)]
     revisits = [(9, "http://b.test/", large), (None, "u", large), (8, "u", nested)]
-    write_warc(pages(spark, responses + revisits), str(tmp_path / "out"), NOON)
+    write_warc(pages(spark, responses + revisits), str(tmp_path / "out"), NOON, packing=packing)
     found = read_warc(spark, str(tmp_path / "out"), split_bytes=200_000).collect()
 
     stored = [row for row in found if row.headers["warc-type"] == "response"]
@@ -76,6 +93,26 @@ def test_pages_come_back_and_repeated_payloads_are_stored_once(spark, tmp_path):
         assert row.headers["warc-date"] == "2025-03-01T12:00:00Z"
 
 
+def test_full_files_are_closed_and_any_gzip_reader_opens_them(spark, tmp_path):
+    folder, rows = tmp_path / "a b%20", [(number, "u", f"page {number}") for number in range(40)]
+    files = write_warc(pages(spark, rows).coalesce(1), str(folder), NOON, packing=Packing(file_bytes=2_000)).collect()
+    assert {path.name: path.stat().st_size for path in folder.iterdir()} == {file.name: file.bytes for file in files}
+    assert len(files) > 3 and sum(file.records for file in files) == len(rows)
+    for file in files:
+        assert file.name.endswith(".warc.gz") and file.bytes < 2_500
+        assert gzip.decompress((folder / file.name).read_bytes()).count(b"WARC/1.1\r\n") == file.records
+    with pytest.raises(FileExistsError):
+        write_warc(pages(spark, rows), str(folder), NOON)
+
+
+def test_tasks_that_run_twice_add_no_record(spark, tmp_path):
+    folder, batch = f"file:{tmp_path}", pa.record_batch({"record": [record(b"once")[:-4]]})
+    lost, committed = (list(warc_writer._write_drafts(folder, Packing(), [batch])) for _ in range(2))
+    for _ in range(2):
+        assert list(warc_writer._publish(folder, committed)) == committed != lost
+    assert [bytes(row.payload) for row in read_warc(spark, folder).collect()] == [b"once"]
+
+
 def test_a_broken_chain_is_reported_or_read_up_to_the_break(spark, tmp_path):
     (tmp_path / "cut.warc").write_bytes(record(b"whole") + record(b"cut off")[:-6])
     assert [bytes(row.payload) for row in read_warc(spark, str(tmp_path), strict=False).collect()] == [b"whole"]
