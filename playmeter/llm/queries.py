@@ -1,14 +1,13 @@
-"""Each corpus operator applied to its whole table, as a function of a session and a folder of Parquet tables."""
+"""Corpus operators applied to their whole tables, as functions of a session and a folder of Parquet tables."""
 
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmeter.llm import pieces, urls
+from playmeter.llm import pieces
 from playmeter.llm.decontamination import contamination
 from playmeter.llm.exact_copies import exact_copies
-from playmeter.llm.frames import literal_rows
 from playmeter.llm.licences import scan_licences, train_licence_model
 from playmeter.llm.near_copies import Similarity, near_copies
 from playmeter.llm.personal_data import RECOGNIZERS, find_personal_data
@@ -18,14 +17,6 @@ from playmeter.llm.warc_reader import read_warc
 from playmeter.llm.warc_writer import RECORD_ID_PATTERN, write_warc
 from playmeter.sources.files import scratch_folder
 
-# The hand-kept URL rules: host, path and verdict.
-LISTED_RULES = (
-    ("net", "/", urls.BLOCK),
-    ("example.net", "/en/", urls.ALLOW),
-    ("example.com", "/de/", urls.BLOCK),
-    ("org", "/fr/", urls.ALLOW),
-)
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the tables ``documents``, ``labels``, ``benchmark`` and ``pages``."""
@@ -49,20 +40,6 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return co_train(docs, read_table(spark, sf_dir, "labels")).score(docs)
 
 
-def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Allow or block the URL of every page.
-
-    Rules are mined from the pages whose id has a label, where bad or toxic means blocked, and from those
-    with a spam word in their host.
-    """
-    pages = read_table(spark, sf_dir, "pages").select("page_id", "url")
-    labels = read_table(spark, sf_dir, "labels")
-    reviews = labels.select(F.col("doc_id").alias("page_id"), F.expr("quality = 0 OR toxic = 1").alias("bad"))
-    blocked = urls.has_spam_word(F.col("url")) | F.col("bad")
-    mined = urls.mine_block_rules(pages.join(reviews, "page_id", "left").select("url", blocked.alias("blocked")))
-    return urls.judge_urls(pages, literal_rows(spark, LISTED_RULES, "host", "path", "verdict"), mined)
-
-
 def repeated_substrings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of every document without the runs of 35 words that occur twice, as a digest."""
     cleaned = remove_repeated_substrings(read_table(spark, sf_dir, "documents"), window=35)

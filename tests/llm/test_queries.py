@@ -49,16 +49,6 @@ def test_the_result_is_that_of_its_sql(spark, tables, query):
     assert bag(query(spark, tables)) == bag(in_duckdb(tables, expected_sql(query)))
 
 
-def test_url_verdicts_follow_the_listed_rules_and_else_block_the_spam_hosts(spark, data_root):
-    folder = str(data_root / "sf0.1")
-    listed = in_duckdb(folder, Path(queries.__file__).with_name("listed_url_rules.sql").read_text())
-    spam = ("casino-win", "free-bets", "cheap-pills")
-    assert bag(queries.url_verdicts(spark, folder), "page_id", "host", "path", "rule", "verdict") == bag(
-        (page_id, host, path, rule, verdict or ("block" if any(name in host for name in spam) else "allow"))
-        for page_id, host, path, rule, verdict in listed
-    )
-
-
 def test_repeated_substrings_are_summed_up_by_a_digest(spark, tables):
     expected = without_repeats(in_duckdb(tables, "SELECT doc_id, text FROM documents"), 35)
     assert bag(queries.repeated_substrings(spark, tables), "doc_id", "n_words", "n_removed", "kept_sha256") == bag(

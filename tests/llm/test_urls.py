@@ -7,11 +7,17 @@ from itertools import combinations
 
 import pytest
 
-from playmeter.llm.queries import LISTED_RULES
 from playmeter.llm.urls import Mining, judge_urls, mine_block_rules
 from playmeter.sources.inline import inline_rows
 from tests.llm.corpus import bag, plan_of, with_clashes
 
+LISTED_RULES = (
+    ("net", "/", "block"),
+    ("example.net", "/en/", "allow"),
+    ("example.com", "/de/", "block"),
+    ("org", "/fr/", "allow"),
+)
+
 
 def labelled(spark, rows):
     return with_clashes(inline_rows(spark, rows, "url string, blocked boolean"))
