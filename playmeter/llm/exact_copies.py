@@ -10,7 +10,7 @@ very many copies loads a single task. Texts take no part in the merge.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmeter.llm.frames import broadcast_if_few, join_spread, kept_once, row_key, stored
+from playmeter.llm.frames import join_sparse, join_spread, kept_once, row_key, stored
 
 FAN_IN = 4
 ROWS_PER_RUN = 4_000_000
@@ -104,7 +104,7 @@ def _verdicts(docs: DataFrame, keep_largest: bool, fan_in: int, compare_texts: b
 
 def _require_identical(texts: DataFrame, copies: DataFrame) -> None:
     keys = copies.groupBy("row", F.col("foremost.serial").alias("group"), "group_size")
-    members = stored(texts.join(broadcast_if_few(stored(keys.agg(F.bool_or("kept").alias("kept")))), "row"))
+    members = stored(join_sparse(texts, stored(keys.agg(F.bool_or("kept").alias("kept")))))
     originals = stored(members.where("kept").select("group", "group_size", F.col("text").alias("original")).distinct())
     pairs = join_spread(members.where("NOT kept").drop("group_size"), originals, "group", "group_size", ["row"])
     if clash := pairs.where("text != original").agg(F.min("row")).first()[0]:

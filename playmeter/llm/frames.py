@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from playmeter.sources.files import materialised
 
 MAX_BROADCAST_ROWS = 100_000
+MAX_FINGERPRINTS = 32_000_000
+FINGERPRINT_BLOCKS = 1 << 16
 MAX_HOT_KEYS = 100_000
 MIN_ROWS_PER_SALT = 200
 
@@ -94,10 +96,32 @@ def join_spread(rows: DataFrame, groups: DataFrame, key: str, size: str, spread_
     return spread.join(copies, [key, "_salt"]).drop("_salt")
 
 
+def join_sparse(rows: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:
+    """An inner, left or anti join on ``row`` of wide rows to narrow, stored ``findings`` on only some of them.
+
+    Few findings are broadcast. Of up to ``MAX_FINGERPRINTS``, two bytes each are, and only the rows that fit
+    one are shuffled into the join: those with a finding, and at most one in a hundred of the others.
+    Beyond that all rows are shuffled. The result is the same in all three ways.
+    """
+    count = findings.count()
+    if count <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(findings), "row", how)
+    if count > MAX_FINGERPRINTS:
+        return rows.join(findings, "row", how)
+    hashed = F.xxhash64("row")
+    block, mark = F.pmod(hashed, F.lit(FINGERPRINT_BLOCKS)), F.shiftright(hashed, 48).cast("short")
+    marks = stored(findings.groupBy(block.alias("_block")).agg(F.collect_set(mark).alias("_marks")))
+    probed = rows.withColumn("_block", block).join(F.broadcast(marks), "_block", "left")
+    fits = F.coalesce(F.array_contains("_marks", mark), F.lit(False))
+    joined = probed.where(fits).select(rows.columns).join(findings, "row", how)
+    if how == "inner":
+        return joined
+    return joined.unionByName(probed.where(~fits).select(rows.columns), allowMissingColumns=True)
+
+
 def without_rows(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents whose key is not in the stored column ``unwanted.row``."""
-    keys = broadcast_if_few(unwanted.select("row"))
-    return docs.join(keys, row_key(docs) == keys["row"], "left_anti")
+    return join_sparse(_keyed(docs), unwanted.select("row"), "left_anti").select("whole.*")
 
 
 def kept_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -111,8 +135,11 @@ def kept_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     repeated = exceptions.where("kept").select("row")
     if repeated.isEmpty():
         return single
-    keys = broadcast_if_few(repeated)
-    copies = docs.join(keys, row_key(docs) == keys["row"], "left_semi")
-    whole = copies.select(row_key(copies), F.struct("*").alias("whole"))
-    first = whole.groupBy("row").agg(F.min_by("whole", F.to_json("whole")).alias("whole"))
+    copies = join_sparse(_keyed(docs), repeated)
+    first = copies.groupBy("row").agg(F.min_by("whole", F.to_json("whole")).alias("whole"))
     return single.union(first.select("whole.*"))
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Each document's ``row`` key beside the ``whole`` document, where none of its columns can clash."""
+    return docs.select(row_key(docs), F.struct("*").alias("whole"))

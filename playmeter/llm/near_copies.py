@@ -28,7 +28,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmeter.llm import words as W
-from playmeter.llm.frames import MAX_HOT_KEYS, broadcast_if_few, join_spread, kept_once, row_key, stored, type_of
+from playmeter.llm.frames import (
+    MAX_HOT_KEYS,
+    broadcast_if_few,
+    join_sparse,
+    join_spread,
+    kept_once,
+    row_key,
+    stored,
+    type_of,
+)
 from playmeter.operators.components import connected_components
 from playmeter.operators.keys import stacked
 
@@ -159,7 +168,7 @@ def _candidate_sets(texts: DataFrame, followers: DataFrame, similarity: Similari
     figures = F.collect_list("leader").alias("leaders"), F.count_if(F.isnull("leader")).alias("followers")
     roles = stored(stacked([followers, led]).groupBy("row").agg(*figures))
     schema = f"{roles.schema.toDDL()}, n_shingles long, shingles array<long>"
-    sets = stored(texts.join(broadcast_if_few(roles), "row").mapInArrow(partial(_shingle, similarity), schema))
+    sets = stored(join_sparse(texts, roles).mapInArrow(partial(_shingle, similarity), schema))
     return sets if sets.count() == roles.count() else stored(sets.dropDuplicates(["row"]))
 
 

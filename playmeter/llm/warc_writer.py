@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmeter.llm.frames import broadcast_if_few, join_spread, row_key, stored
+from playmeter.llm.frames import join_sparse, join_spread, row_key, stored
 from playmeter.llm.warc_records import BLANK_LINE, GZIP_WINDOW, locate
 from playmeter.sources.files import Folder
 
@@ -83,7 +83,7 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     groups = large.groupBy("digest").agg(F.min("row").alias("original"), F.count("*").alias("size"))
     members = join_spread(large, stored(groups.where("size > 1")), "digest", "size", ["row"])
     revisits = stored(members.where("row != original").select("row", "original").distinct())
-    return rows.join(broadcast_if_few(revisits), "row", "left")
+    return join_sparse(rows, revisits, "left")
 
 
 def _write_drafts(folder: str, packing: Packing, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,10 +1,13 @@
 """The joins and keys that the corpus operators share."""
 
+from collections import Counter
+
+import pytest
 from pyspark.sql import functions as F
 
 from playmeter.llm import frames
-from playmeter.llm.frames import join_spread, row_key, stored, without_rows
-from tests.llm.corpus import bag, documents, odd_rows
+from playmeter.llm.frames import join_sparse, join_spread, row_key, stored, without_rows
+from tests.llm.corpus import bag, documents, odd_rows, with_clashes
 
 
 def test_a_hot_group_is_spread_over_tasks_and_loses_no_row(spark):
@@ -31,3 +34,40 @@ def test_storing_leaves_the_settings_of_the_session_alone(spark):
     before = spark.conf.get(setting)
     assert stored(spark.range(3)).count() == 3
     assert spark.conf.get(setting) == before
+
+
+@pytest.fixture(params=[(10**6, 10**6), (0, 10**6), (0, 0)], ids=["broadcast", "fingerprints", "shuffle"])
+def any_size(request, monkeypatch) -> None:
+    """Each of the ways of a sparse join. With a single block, many rows fit a fingerprint that is not theirs."""
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", request.param[0])
+    monkeypatch.setattr(frames, "MAX_FINGERPRINTS", request.param[1])
+    monkeypatch.setattr(frames, "FINGERPRINT_BLOCKS", 1)
+
+
+def numbered_texts(spark, count: int):
+    """Texts of which some have no id, some share one, some are null and some come twice."""
+    numbers = spark.range(count).selectExpr(f"id % {count - 100} AS number")
+    return numbers.selectExpr("nullif(number % 5000, 7) AS doc_id", "string(nullif(number, 9)) AS text")
+
+
+def test_a_sparse_join_gives_the_rows_of_a_plain_one(spark, any_size):
+    docs = numbered_texts(spark, 6_000)
+    rows = docs.select(row_key(docs), "text")
+    findings = stored(rows.where("coalesce(int(text), 0) % 3 = 0").select("row", F.length("text").alias("finding")))
+    for how in ("inner", "left", "left_anti"):
+        sparse, plain = join_sparse(rows, findings, how), rows.join(findings, "row", how)
+        assert sparse.columns == plain.columns and Counter(sparse.collect()) == Counter(plain.collect())
+    wide = with_clashes(docs).withColumns({"whole": F.lit(1), "_block": F.lit(2), "_marks": F.lit(3)})
+    kept, whole = without_rows(wide, findings), F.to_json(F.struct("*")).alias("json")
+    assert kept.schema.simpleString() == wide.schema.simpleString()
+    assert bag(kept.select(whole)) == bag(wide.where("int(text) % 3 != 0").select(whole))
+
+
+def test_rows_that_fit_no_fingerprint_stay_in_their_tasks(spark, monkeypatch):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 0)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    docs = session.range(9_000, numPartitions=3).selectExpr("id AS doc_id", "string(id) AS text")
+    kept = without_rows(docs, stored(docs.where("doc_id % 10 = 0").select(row_key(docs))))
+    moves = kept.groupBy(F.expr("doc_id DIV 3000"), F.spark_partition_id()).count().orderBy(F.desc("count")).collect()
+    assert sum(move["count"] for move in moves) == 8_100 and sum(move["count"] for move in moves[:3]) > 8_020
