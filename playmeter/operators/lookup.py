@@ -2,13 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmeter.sources.files import materialised
 
 MAX_BROADCAST_ROWS = 100_000
 SALTS = 1024
+ROWS_PER_SALT = 1_000_000
+MAX_HOT_KEYS = 100_000
+MAX_UNSPLIT_BYTES = 32 << 20
 
 
 def splittable(lookup: DataFrame) -> DataFrame:
@@ -49,6 +52,30 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread_b
     return join_salted(materialised(rows), lookup, key, spread_by) if few is None else rows.join(few, list(key))
 
 
+def split_hot_keys(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides and the key of an inner or left join in which no key of ``rows`` overloads a task.
+
+    A key gets a salt for each ``ROWS_PER_SALT`` of its rows, and the other side's rows are copied to all of
+    them. The salt follows from a row and its input split, so it also parts exact copies, and is the same
+    when a task runs again. Only the ``MAX_HOT_KEYS`` largest keys are broadcast; the rest join unsalted.
+    Rows that are estimated to fit one task anyway are not counted. Nothing is computed until the join is.
+    """
+    if _estimated_bytes(rows) <= MAX_UNSPLIT_BYTES:
+        return rows, other, list(key)
+    sizes = rows.groupBy(*key).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts")).where("_salts > 1")
+    # As a struct, a null key finds its salts too: a left join would send all such rows to one task.
+    by_size = sizes.select(F.struct(*key).alias("_key"), "_salts").orderBy(F.desc("_salts"), "_key")
+    hot, salts = F.broadcast(by_size.limit(MAX_HOT_KEYS)), F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        counted = side.withColumn("_key", F.struct(*key)).join(hot, "_key", "left")
+        return counted.select(*side.columns, salt.alias("_salt"))
+
+    spread = salted(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), salts))
+    copies = salted(other, F.explode(F.sequence(F.lit(0).cast("long"), salts - 1)))
+    return spread, copies, [*key, "_salt"]
+
+
 def with_membership(rows: DataFrame, members: DataFrame, key: str, spread_by: str, name: str) -> DataFrame:
     """Add the flag ``name``: whether a row's key is among those of ``members``, which has each once.
 
@@ -65,6 +92,11 @@ def with_membership(rows: DataFrame, members: DataFrame, key: str, spread_by: st
     return joined.withColumn(name, F.isnull(name) & F.isnotnull(key))
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The size by which Spark itself decides on broadcasts. It comes from the files' sizes and starts no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def _broadcast(lookup: DataFrame) -> DataFrame | None:
     head = lookup.limit(MAX_BROADCAST_ROWS + 1).toArrow()
     if head.num_rows > MAX_BROADCAST_ROWS:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playmeter.functions.columns import all_of
 from playmeter.operators.keys import stacked
-from playmeter.operators.lookup import splittable
+from playmeter.operators.lookup import split_hot_keys, splittable
 
 
 def old(name: str) -> Column:
@@ -29,7 +29,7 @@ def update(target: DataFrame, source: DataFrame, key: Sequence[str], assignments
     """The target with ``assignments`` applied to the rows whose key is in the source.
 
     The added column ``action`` is 'updated' or 'untouched'. The source must hold each key once;
-    the target may repeat keys, and a null key matches nothing.
+    the target may repeat keys, which are salted if they are hot, and a null key matches nothing.
     """
     return _updated(target, splittable(source), key, assignments)
 
@@ -64,8 +64,9 @@ def _updated(target: DataFrame, source: DataFrame, key: Sequence[str], assignmen
         F.when(matched, assignments[name]).otherwise(old(name)).alias(name) if name in assignments else old(name)
         for name in target.columns
     ]
+    spread, copies, salted_key = split_hot_keys(target, source, key)
     return (
-        target.alias("old")
-        .join(source.alias("new"), all_of(old(name) == new(name) for name in key), "left")
+        spread.alias("old")
+        .join(copies.alias("new"), all_of(old(name) == new(name) for name in salted_key), "left")
         .select(*columns, F.when(matched, "updated").otherwise("untouched").alias("action"))
     )

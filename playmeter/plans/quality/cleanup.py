@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from playmeter.functions.columns import first_label
 from playmeter.operators.keys import first_per_key, last_per_key
-from playmeter.operators.lookup import splittable
+from playmeter.operators.lookup import split_hot_keys, splittable
 from playmeter.outcome import Outcome
 from playmeter.plans.quality.gates import check_contracts
 from playmeter.plans.warehouse.daily import MEASURES
@@ -52,10 +52,11 @@ def with_survivor(games: DataFrame) -> DataFrame:
 def vetted(facts: DataFrame, games: DataFrame, **faults: Column) -> DataFrame:
     """The facts under their games' surviving ids, with the ``reason``, if any, why one cannot stay."""
     reason = first_label({"unknown_game": F.isnull("survivor"), **faults})
+    spread, copies, key = split_hot_keys(facts, games.select("game_id", "survivor"), ["game_id"])
     return (
-        facts.join(games.select("game_id", "survivor"), "game_id", "left")
+        spread.join(copies, key, "left")
         .withColumns({"reason": reason, "game_id": F.coalesce("survivor", "game_id")})
-        .drop("survivor")
+        .select(*facts.columns, "reason")
     )
 
 

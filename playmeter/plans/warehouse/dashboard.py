@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playmeter.functions.columns import ColumnOrName
 from playmeter.operators.keys import first_per_key, stacked
+from playmeter.operators.lookup import split_hot_keys
 from playmeter.plans.warehouse.dimensions import current_games
 
 VIEW_NAME = "popularity_dashboard"
@@ -26,10 +27,15 @@ def popularity_view(games: DataFrame, facts: DataFrame, *carried: str) -> DataFr
 
 
 def publish_popularity_view(games: DataFrame, facts: DataFrame, name: str = VIEW_NAME) -> DataFrame:
-    """Register ``popularity_view`` for SQL readers of the session, and return it."""
+    """Register ``popularity_view`` for SQL readers of the session, and return all its rows.
+
+    The registered view is a plain join, so that a reader's filter reaches the files. The rows returned
+    are for reading whole, so there the facts of a hot game are counted and salted.
+    """
     view = popularity_view(games, facts)
     view.createOrReplaceTempView(name)
-    return view
+    spread, copies, key = split_hot_keys(facts.select("game_id", "day", *DAILY_MEANS), games, ["game_id"])
+    return spread.join(copies, key).select(view.columns)
 
 
 def short_lists(games: DataFrame, facts: DataFrame) -> DataFrame:

@@ -10,13 +10,14 @@ from playmeter.plans.ingestion import queries as ingestion
 from playmeter.plans.ingestion.archive import rejected_answers, usable_answers
 from playmeter.plans.supervision import queries as supervision
 from playmeter.plans.warehouse import queries as warehouse
+from playmeter.plans.warehouse.dashboard import VIEW_NAME, publish_popularity_view
 from playmeter.sources.journal import all_runs
 from playmeter.sources.lake import Lake, MissingTable
-from playmeter.sources.tables import JOB_RUNS
+from playmeter.sources.tables import DIM_GAMES, FACT_POPULARITY, JOB_RUNS
 from playmeter.streaming.live_tables import COMBINED_BY, current_rows
 
 # Reports that compute nothing until they are read, so that a filter on one reaches its scans.
-_TIMELESS_REPORTS = (warehouse.daily_player_stats, warehouse.daily_viewer_stats, warehouse.popularity_dashboard_view)
+_TIMELESS_REPORTS = (warehouse.daily_player_stats, warehouse.daily_viewer_stats)
 _CURRENT_REPORTS = (
     ingestion.source_health,
     supervision.feed_freshness,
@@ -41,6 +42,9 @@ def register_views(spark: SparkSession, data_dir: str, as_of: datetime) -> None:
     with suppress(MissingTable):
         usable_answers(lake).createOrReplaceTempView("usable_answers")
         rejected_answers(lake).createOrReplaceTempView("rejected_answers")
+    with suppress(MissingTable):
+        for name in (VIEW_NAME, warehouse.popularity_dashboard_view.__name__):
+            publish_popularity_view(lake.read(DIM_GAMES), lake.read(FACT_POPULARITY), name)
     for reports, options in ((_TIMELESS_REPORTS, {}), (_CURRENT_REPORTS, {"as_of": as_of})):
         for report in reports:
             with suppress(MissingTable):

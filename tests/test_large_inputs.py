@@ -23,6 +23,10 @@ SIZE_DEPENDENT = (
     "message_quarantine",
     "promotion_periods",
     "rival_promotion_impact",
+    "merge_dim_games",
+    "merge_popularity_facts",
+    "merge_price_facts",
+    "popularity_dashboard_view",
 )
 
 
@@ -30,6 +34,9 @@ SIZE_DEPENDENT = (
 def test_crossing_the_size_limits_changes_no_result(spark, folder, monkeypatch, name):
     monkeypatch.setattr(ordering, "BAND_WIDTH", 4)
     monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(lookup, "MAX_UNSPLIT_BYTES", 0)
+    monkeypatch.setattr(lookup, "ROWS_PER_SALT", 1)
+    monkeypatch.setattr(lookup, "MAX_HOT_KEYS", 3)
     monkeypatch.setattr(timeline, "VERSIONS_PER_CELL", 2)
     monkeypatch.setattr(timeline, "ROWS_PER_WINDOW", 3)
     session = spark.newSession()

@@ -11,6 +11,8 @@ from playmeter.catalogue import QUERIES
 from playmeter.operators import lookup
 from playmeter.operators.upsert import from_source, upsert
 from playmeter.plans.ingestion.archive import archive_calls
+from playmeter.plans.quality.cleanup import vetted
+from playmeter.plans.warehouse.dashboard import DAILY_MEANS, GAME_ATTRIBUTES, publish_popularity_view
 from playmeter.settings import AS_OF
 from playmeter.sources.lake import Lake, Table
 from playmeter.sources.messages import decode
@@ -125,6 +127,38 @@ def test_the_messages_of_a_hot_title_and_unreadable_ones_are_spread_over_tasks(s
     assert loads.total() == 6_000 and max(loads.values()) < 1_000
 
 
+@pytest.mark.parametrize(
+    ("join", "hot"),
+    [
+        (lambda facts, games: upsert(facts, games, ["game_id"], {}), "0"),
+        (lambda facts, games: publish_popularity_view(games, facts), "0"),
+        (vetted, "0"),
+        (vetted, "NULL"),
+    ],
+    ids=["upsert", "dashboard", "cleanup", "cleanup of null keys"],
+)
+def test_copies_of_one_fact_are_spread_without_adaptive_execution(spark, monkeypatch, join, hot):
+    unaided = spark.newSession()
+    unaided.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    unaided.conf.set("spark.sql.adaptive.enabled", "false")
+    unaided.conf.set("spark.sql.shuffle.partitions", "32")
+    monkeypatch.setattr(lookup, "MAX_UNSPLIT_BYTES", 0)
+    monkeypatch.setattr(lookup, "ROWS_PER_SALT", 100)
+    figures = (f"1 AS {name}" for name in ("day", *DAILY_MEANS))
+    facts = unaided.range(9_000, numPartitions=30).selectExpr(f"IF(id % 3 = 0, {hot}, id % 100) AS game_id", *figures)
+    games = unaided.range(100).selectExpr(*(f"id AS {name}" for name in ("game_id", "survivor", *GAME_ATTRIBUTES)))
+    loads = Counter(row.task for row in join(facts, games).withColumn("task", F.spark_partition_id()).collect())
+    assert loads.total() == 9_000 and max(loads.values()) < 1_200
+
+
+def test_a_filter_on_the_dashboard_view_reaches_the_files_of_large_facts(cramped, folders, plan_of, monkeypatch):
+    monkeypatch.setattr(lookup, "MAX_UNSPLIT_BYTES", 0)
+    QUERIES["popularity_dashboard_view"](cramped, str(folders["sample"]))
+    one_day = cramped.sql("SELECT * FROM popularity_dashboard WHERE day = DATE '2025-03-30'")
+    [scan] = re.findall("FileScan .*/fact_popularity.parquet.*", plan_of(one_day))
+    assert "EqualTo(day,2025-03-30)" in scan and "max_player_count" not in scan
+
+
 @pytest.mark.parametrize("broadcast_rows", [0, 100_000])
 def test_archiving_sorts_no_payload(cramped, folders, plan_of, monkeypatch, broadcast_rows):
     monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", broadcast_rows)
