@@ -2,13 +2,13 @@
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The
 number of edges never grows and long chains shrink geometrically. Each step is a pre-aggregated
-minimum and an equi-join, so a node with a great many neighbours is never gathered in one task.
+minimum and a salted equi-join, so a node with a great many neighbours is never gathered in one task.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmeter.operators.lookup import splittable
+from playmeter.operators.lookup import split_hot_keys, splittable
 from playmeter.sources.files import materialised
 
 
@@ -20,24 +20,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ordered = edges.where("a != b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
     links = materialised(ordered.distinct())
     while not _only_stars(links):
-        links = materialised(_small_star(_large_star(links)))
+        links = materialised(_small_star(materialised(_large_star(links))))
     return links.toDF("node", "component")
 
 
-def _lowest_neighbours(links: DataFrame) -> DataFrame:
-    return splittable(links.groupBy("high").agg(F.min("low").alias("lowest")))
+def with_lowest_neighbour(links: DataFrame, end: str) -> DataFrame:
+    """Add to each link the ``lowest`` node that its ``end``, 'high' or 'low', links down to; null if there is none."""
+    lowest = links.groupBy("high").agg(F.min("low")).toDF(end, "lowest")
+    spread, copies, key = split_hot_keys(links, splittable(lowest), [end])
+    return spread.join(copies, key, "left").select("high", "low", "lowest")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's higher neighbours to the lowest node around it."""
-    lowest = _lowest_neighbours(links).withColumnRenamed("high", "low")
-    return links.join(lowest, "low", "left").select("high", F.coalesce("lowest", "low").alias("low"))
+    return with_lowest_neighbour(links, "low").select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its lower neighbours to the lowest of them."""
     other_end = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return links.join(_lowest_neighbours(links), "high").select(other_end, "lowest").toDF("high", "low").distinct()
+    return with_lowest_neighbour(links, "high").select(other_end, "lowest").toDF("high", "low").distinct()
 
 
 def _only_stars(links: DataFrame) -> bool:

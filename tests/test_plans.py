@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from playmeter.catalogue import QUERIES
 from playmeter.operators import lookup
+from playmeter.operators.components import with_lowest_neighbour
 from playmeter.operators.upsert import from_source, upsert
 from playmeter.plans.ingestion.archive import archive_calls
 from playmeter.plans.quality.cleanup import vetted
@@ -151,6 +152,21 @@ def test_copies_of_one_fact_are_spread_without_adaptive_execution(spark, monkeyp
     assert loads.total() == 9_000 and max(loads.values()) < 1_200
 
 
+@pytest.mark.parametrize(
+    ("end", "other", "lowest"), [("low", "id + 1 AS high", None), ("high", "-id - 1 AS low", -9_000)]
+)
+def test_the_links_of_a_hub_are_spread_without_adaptive_execution(spark, monkeypatch, end, other, lowest):
+    unaided = spark.newSession()
+    unaided.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    unaided.conf.set("spark.sql.adaptive.enabled", "false")
+    monkeypatch.setattr(lookup, "MAX_UNSPLIT_BYTES", 0)
+    monkeypatch.setattr(lookup, "ROWS_PER_SALT", 100)
+    star = unaided.range(9_000).selectExpr(f"id DIV 9000 AS {end}", other)
+    links = with_lowest_neighbour(star, end).withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(link.lowest for link in links) == {lowest: 9_000}
+    assert max(Counter(link.task for link in links).values()) < 3_000
+
+
 def test_a_filter_on_the_dashboard_view_reaches_the_files_of_large_facts(cramped, folders, plan_of, monkeypatch):
     monkeypatch.setattr(lookup, "MAX_UNSPLIT_BYTES", 0)
     QUERIES["popularity_dashboard_view"](cramped, str(folders["sample"]))
