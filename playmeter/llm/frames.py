@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmeter.operators.lookup import split_hot_keys
 from playmeter.sources.files import materialised
 
 MAX_BROADCAST_ROWS = 100_000
@@ -96,6 +97,17 @@ def join_spread(rows: DataFrame, groups: DataFrame, key: str, size: str, spread_
     return spread.join(copies, [key, "_salt"]).drop("_salt")
 
 
+def join_skewed(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An inner or left join to a narrow, stored ``lookup``, by a key whose groups nobody has counted yet.
+
+    A lookup that is counted to be small is broadcast. Else the keys that very many rows share are salted.
+    """
+    if lookup.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), key, how)
+    spread, copies, salted_key = split_hot_keys(rows, lookup, [key])
+    return spread.join(copies, salted_key, how).drop("_salt")
+
+
 def join_sparse(rows: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:
     """An inner, left or anti join on ``row`` of wide rows to narrow, stored ``findings`` on only some of them.
 

@@ -31,6 +31,7 @@ from playmeter.llm import words as W
 from playmeter.llm.frames import (
     MAX_HOT_KEYS,
     broadcast_if_few,
+    join_skewed,
     join_sparse,
     join_spread,
     kept_once,
@@ -158,7 +159,7 @@ def _with_leaders(members: DataFrame, group: str) -> DataFrame:
 
 def _labelled(rows: DataFrame, components: DataFrame, node: str) -> DataFrame:
     """Add the ``component`` of a column of nodes; a node that is not listed is its own."""
-    joined = rows.join(broadcast_if_few(components).withColumnRenamed("node", node), node, "left")
+    joined = join_skewed(rows, components.withColumnRenamed("node", node), node, "left")
     return joined.withColumn("component", F.coalesce("component", node))
 
 

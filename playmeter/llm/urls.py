@@ -3,6 +3,8 @@
 Spark's FP-growth finds the combinations of URL tokens that go with the label *block*. Those with
 enough support and confidence are filed in an inverted index under their rarest token, so a URL meets
 only the few rules that one of its tokens points to. All of it is DataFrame code.
+
+Lists may run to millions of rules. They are then joined with a salt on tokens and domains as common as ``com``.
 """
 
 from dataclasses import dataclass
@@ -11,7 +13,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmeter.llm.frames import broadcast_if_few, row_key, stored
+from playmeter.llm.frames import join_skewed, row_key, stored
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -78,15 +80,16 @@ def mine_block_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFram
 
     occurrences = examples.select("url", "blocked", F.explode("own").alias("key"))
     counted = occurrences.groupBy("key").agg(F.count("*").alias("uses"), F.count_if("blocked").alias("hits"))
-    frequent = broadcast_if_few(stored(counted.where(F.col("hits") >= needed)))
+    frequent = stored(counted.where(F.col("hits") >= needed))
     telling = F.struct((F.col("hits") / F.col("uses")).alias("share"), "key")
     basket = F.slice(F.sort_array(F.collect_list(telling), asc=False)["key"], 1, mining.basket_size)
-    baskets = stored(occurrences.where("blocked").join(frequent, "key").groupBy("url").agg(basket.alias("items")))
+    evidence = join_skewed(occurrences.where("blocked"), frequent, "key")
+    baskets = stored(evidence.groupBy("url").agg(basket.alias("items")))
     # Half a basket less, so that rounding cannot lose an itemset with exactly the count needed.
     itemsets = FPGrowth(minSupport=min(1.0, (needed - 0.5) / max(blocked, 1))).fit(baskets).freqItemsets
 
     proposed = itemsets.where(F.size("items") <= mining.max_tokens).select(F.sort_array("items").alias("tokens"))
-    keyed = proposed.withColumn("key", F.explode("tokens")).join(frequent, "key")
+    keyed = join_skewed(proposed.withColumn("key", F.explode("tokens")), frequent, "key")
     filed = stored(keyed.groupBy("tokens").agg(F.min(F.struct("uses", "key"))["key"].alias("key")))
     hits = F.count_if("blocked")
     sound = stored(
@@ -140,7 +143,7 @@ def _part(url: Column, number: int) -> Column:
 
 def _fitting(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Each row with each rule whose ``tokens`` are all among the row's ``own``, found through the rule's ``key``."""
-    looked_up = rows.withColumn("key", F.explode("own")).join(broadcast_if_few(rules), "key")
+    looked_up = join_skewed(rows.withColumn("key", F.explode("own")), rules, "key")
     return looked_up.where(F.forall("tokens", lambda token: F.array_contains("own", token)))
 
 
@@ -150,7 +153,7 @@ def _longest_listed(urls: DataFrame, listed: DataFrame) -> DataFrame:
     depth = rules.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
     domains = F.transform(F.sequence(F.lit(1), F.lit(depth)), lambda labels: _last_labels(F.col("host"), labels))
     candidates = urls.select("row", "path", F.explode(F.array_distinct(domains)).alias("domain"))
-    fitting = candidates.join(broadcast_if_few(rules), "domain").where(F.col("path").startswith(F.col("prefix")))
+    fitting = join_skewed(candidates, rules, "domain").where(F.col("path").startswith(F.col("prefix")))
     rule = F.concat("domain", "prefix")
     rank = F.struct(F.length(rule).alias("length"), F.length("domain").alias("depth"), "verdict", rule.alias("rule"))
     return fitting.groupBy("row").agg(F.max(rank).alias("listed"))

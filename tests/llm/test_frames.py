@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmeter.llm import frames
-from playmeter.llm.frames import join_sparse, join_spread, row_key, stored, without_rows
+from playmeter.llm.frames import join_skewed, join_sparse, join_spread, row_key, stored, without_rows
 from tests.llm.corpus import bag, documents, odd_rows, with_clashes
 
 
@@ -21,6 +21,18 @@ def test_a_hot_group_is_spread_over_tasks_and_loses_no_row(spark):
     assert max(load[2] for load in loads) < 3_000
 
 
+@pytest.mark.parametrize(("how", "hot"), [("inner", "0"), ("left", "0"), ("left", "-1"), ("left", "NULL")])
+def test_a_hot_key_is_spread_when_its_lookup_is_too_large_to_broadcast(spark, beyond_broadcast, how, hot):
+    unaided = spark.newSession()
+    unaided.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    unaided.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = unaided.range(9_000).selectExpr("id", f"IF(id % 3 = 0, {hot}, id) AS key")
+    known = unaided.range(4_000).selectExpr("id AS key", "-id AS value")
+    joined = join_skewed(rows, known, "key", how).withColumn("task", F.spark_partition_id()).collect()
+    assert bag(row[:-1] for row in joined) == bag(rows.join(known, "key", how))
+    assert max(Counter(row.task for row in joined if row.id % 3 == 0).values()) < 1_000
+
+
 def test_rows_are_told_apart_without_ids_also_when_too_many_to_broadcast(spark, monkeypatch):
     monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 0)
     docs = documents(spark, odd_rows())

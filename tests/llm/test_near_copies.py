@@ -65,6 +65,12 @@ def test_components_equal_those_of_all_pairs(spark, similarity):
     assert bag(near_copies(documents(spark, corpus()), similarity)) == bag(expected)
 
 
+def test_a_third_of_the_rows_may_copy_one_member_of_a_component_when_nothing_is_broadcast(spark, beyond_broadcast):
+    rows = [(n, edited(prose(n % 40, 200), n, 1)) for n in range(120)]
+    rows += [(1000 + n, rows[47][1]) for n in range(60)]
+    assert bag(near_copies(documents(spark, rows))) == bag(brute_force(rows, 5, 80))
+
+
 def test_the_filter_leaves_one_whole_row_of_each_group(spark):
     text = prose(1, 200)
     docs = documents(spark, [(2, text), (1, edited(text, 1, 1)), (3, "x"), (3, "x"), (4, ""), (5, "")])

@@ -66,6 +66,15 @@ def test_unseen_urls_are_judged_by_the_mined_rules(spark, mined):
     assert not re.search("Python|Arrow|NestedLoop|Cartesian", plan_of(verdicts))
 
 
+def test_rules_too_many_to_broadcast_give_the_same_verdicts(spark, mined, beyond_broadcast):
+    rows = [*examples(1, 600).items(), ("http://tied.test", False)]
+    rules = mine_block_rules(labelled(spark, rows), Mining(min_count=10))
+    assert sorted(rules.collect()) == sorted(mined.collect())
+    unseen = examples(2, 300)
+    verdicts = judged(spark, enumerate(unseen), rules, [("test", "/see/", "allow")]).orderBy("page_id").collect()
+    assert [row.verdict == "block" for row in verdicts] == [bad and "/see/" not in url for url, bad in unseen.items()]
+
+
 def test_the_longest_listed_rule_decides_before_any_mined_one(spark, mined):
     deep = "a." * 20_000 + "net"
     cases = [
