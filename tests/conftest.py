@@ -46,8 +46,8 @@ def data_root() -> Path:
 
 @pytest.fixture(scope="session")
 def folders(spark: SparkSession, data_root: Path, tmp_path_factory: pytest.TempPathFactory) -> dict[str, Path]:
-    """Three whole sets of tables: a realistic sample, one made of edge cases, and one without rows."""
-    found = {"sample": data_root / "sf0.01"}
+    """Whole sets of tables: a realistic sample, one with nulls and repeats, one of edge cases, and one without rows."""
+    found = {"sample": data_root / "sf0.01", "dirty": data_root / "odd"}
     awkward = awkward_tables()
     for name, tables in (("awkward", awkward), ("empty", {table: [] for table in awkward})):
         found[name] = tmp_path_factory.mktemp(name)

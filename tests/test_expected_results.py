@@ -28,8 +28,10 @@ def assert_published_shape(name: str, rows: pa.Table, stored_rows_repeat: bool =
         assert key == "none" or rows.group_by(key.split(", ")).aggregate([]).num_rows == rows.num_rows
 
 
-@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
-def tables(request) -> str:
+@pytest.fixture(scope="module", params=["sample", "dirty", "awkward", "empty"])
+def tables(request, folders) -> str:
+    if request.param == "dirty" and not folders["dirty"].exists():
+        pytest.skip("the sample with nulls and repeated rows is not among the test data")
     return request.param
 
 
@@ -51,7 +53,7 @@ def test_query_matches_its_statement(folders, tables, results, name):
     expected = duck(folders[tables]).sql(expected_sql(QUERIES[name])).to_arrow_table()
     assert expected.num_rows > 0 or tables == "empty"
     assert_same_rows(results[name].result(), expected)
-    assert_published_shape(name, results[name].result(), stored_rows_repeat=tables == "awkward")
+    assert_published_shape(name, results[name].result(), stored_rows_repeat=tables in ("dirty", "awkward"))
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - set(STATED)))
