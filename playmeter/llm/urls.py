@@ -1,12 +1,13 @@
 """Judging URLs by a list of host and path rules, and the rest by association rules mined from labels.
 
-Spark's FP-growth finds the combinations of URL tokens that go with the label *block*. Those with
-enough support and confidence are filed in an inverted index under their rarest token, so a URL meets
-only the few rules that one of its tokens points to. All of it is DataFrame code.
+Spark's FP-growth finds the combinations of URL tokens that go with the label *block*; in long URLs they
+are counted level by level. Those with enough support and confidence are filed in an inverted index under
+their rarest token, so a URL meets only the few rules that one of its tokens points to. All of it is DataFrame code.
 
 Lists may run to millions of rules. They are then joined with a salt on tokens and domains as common as ``com``.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.fpm import FPGrowth
@@ -29,9 +30,9 @@ class Mining:
     """Which association rules are kept.
 
     A rule must fit blocked URLs that make up ``min_support`` of the labelled ones, and ``min_count`` at
-    least. Of the labelled URLs that it fits, ``min_confidence`` must be blocked. FP-growth lists all
-    subsets of a frequent basket, so it gets only the ``basket_size`` tokens of a URL that go most often
-    with blocking. Support and confidence are then counted, and URLs matched, on all their tokens.
+    least. Of the labelled URLs that it fits, ``min_confidence`` must be blocked. It has up to ``max_tokens``
+    tokens. FP-growth lists all subsets of a frequent basket, so URLs with more than ``basket_size`` frequent
+    tokens are counted level by level instead. That size bears on the cost only, never on the rules.
     """
 
     min_support: float = 0.002
@@ -75,32 +76,35 @@ def mine_block_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFram
     votes = labelled.dropna(subset=["url", "blocked"]).groupBy("url")
     verdicts = votes.agg((F.avg(F.col("blocked").cast("int")) > 0.5).alias("blocked"))
     examples = stored(verdicts.withColumn("own", tokens_of(F.col("url"))))
-    total, blocked = examples.agg(F.count("*"), F.count_if("blocked")).first()
+    total = examples.count()
     needed = max(mining.min_count, mining.min_support * total)
+    tallies = F.count("*").alias("uses"), F.count_if("blocked").alias("hits")
+    confidence = F.col("hits") / F.col("uses")
+    is_rule = confidence >= mining.min_confidence
 
     occurrences = examples.select("url", "blocked", F.explode("own").alias("key"))
-    counted = occurrences.groupBy("key").agg(F.count("*").alias("uses"), F.count_if("blocked").alias("hits"))
-    frequent = stored(counted.where(F.col("hits") >= needed))
-    telling = F.struct((F.col("hits") / F.col("uses")).alias("share"), "key")
-    basket = F.slice(F.sort_array(F.collect_list(telling), asc=False)["key"], 1, mining.basket_size)
-    evidence = join_skewed(occurrences.where("blocked"), frequent, "key")
-    baskets = stored(evidence.groupBy("url").agg(basket.alias("items")))
-    # Half a basket less, so that rounding cannot lose an itemset with exactly the count needed.
-    itemsets = FPGrowth(minSupport=min(1.0, (needed - 0.5) / max(blocked, 1))).fit(baskets).freqItemsets
-
-    proposed = itemsets.where(F.size("items") <= mining.max_tokens).select(F.sort_array("items").alias("tokens"))
-    keyed = join_skewed(proposed.withColumn("key", F.explode("tokens")), frequent, "key")
-    filed = stored(keyed.groupBy("tokens").agg(F.min(F.struct("uses", "key"))["key"].alias("key")))
-    hits = F.count_if("blocked")
-    sound = stored(
-        _fitting(examples, filed)
-        .groupBy("tokens", "key")
-        .agg(hits.alias("hits"), (hits / F.count("*")).alias("confidence"))
-        .where((F.col("hits") >= needed) & (F.col("confidence") >= mining.min_confidence))
-    )
-    wider = _fitting(sound.select(F.col("tokens").alias("own")), sound).where("own != tokens")
-    minimal = sound.join(wider.select(F.col("own").alias("tokens")), "tokens", "left_anti")
-    return stored(minimal.select("tokens", (F.col("hits") / max(total, 1)).alias("support"), "confidence", "key"))
+    frequent = stored(occurrences.groupBy("key").agg(*tallies).where(F.col("hits") >= needed))
+    # A token that is a rule alone is part of no other rule.
+    evidence = join_skewed(occurrences, frequent.where(~is_rule).select("key"), "key")
+    baskets = stored(evidence.groupBy("url", "blocked").agg(F.sort_array(F.collect_list("key")).alias("own")))
+    weighted = stored(baskets.groupBy("own").agg(*tallies))
+
+    # Whatever is frequent has half the count needed in the short baskets, or else in the long ones.
+    half, is_short = math.ceil(needed / 2), F.size("own") <= mining.basket_size
+    in_short = _itemsets(baskets.where(F.col("blocked") & is_short), half, mining.max_tokens)
+    long = weighted.where((F.col("hits") > 0) & ~is_short)
+
+    level = frequent.select(F.array("key").alias("tokens"), "key", F.col("uses").alias("key_uses"), "uses", "hits")
+    rules = level.where(is_rule)
+    for size in range(2, mining.max_tokens + 1):
+        stems = level.where(~is_rule)
+        if stems.isEmpty():
+            break
+        proposed = in_short.where(F.size("tokens") == size).union(_extended(long, stems, half)).distinct()
+        level = stored(_recounted(proposed, stems, weighted).where(F.col("hits") >= needed))
+        rules = rules.unionByName(level.where(is_rule))
+    support = F.col("hits") / max(total, 1)
+    return stored(rules.select("tokens", support.alias("support"), confidence.alias("confidence"), "key"))
 
 
 def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame) -> DataFrame:
@@ -141,6 +145,52 @@ def _part(url: Column, number: int) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _PARTS, number)
 
 
+def _itemsets(baskets: DataFrame, count: int, max_tokens: int) -> DataFrame:
+    """The sorted combinations of up to ``max_tokens`` that FP-growth finds in ``count`` baskets at least."""
+    # Half a basket less, so that rounding cannot lose an itemset with exactly the count needed.
+    growth = FPGrowth(itemsCol="own", minSupport=min(1.0, (count - 0.5) / max(baskets.count(), 1)))
+    itemsets = growth.fit(baskets).freqItemsets
+    return stored(itemsets.where(F.size("items") <= max_tokens).select(F.sort_array("items").alias("tokens")))
+
+
+def _extended(baskets: DataFrame, stems: DataFrame, count: int) -> DataFrame:
+    """The ``stems`` with one more token that sorts after theirs, where the baskets give that ``count`` hits."""
+    later = F.filter("own", lambda token: token > F.element_at("tokens", -1))
+    held = _fitting(_spread(baskets), stems.select("tokens", "key"))
+    grown = held.select("tokens", "hits", F.explode(later).alias("added"))
+    counted = grown.groupBy(F.array_append("tokens", F.col("added")).alias("tokens")).agg(F.sum("hits").alias("hits"))
+    return counted.where(F.col("hits") >= count).select("tokens")
+
+
+def _recounted(proposed: DataFrame, stems: DataFrame, baskets: DataFrame) -> DataFrame:
+    """The ``proposed`` combinations that may be or lead to a minimal rule, with their counts in all baskets.
+
+    Leaving out any one token must give one of the ``stems``, and one that fits more URLs: a token that narrows
+    nothing can be left out of every longer rule too. So tokens that always occur together get no further than pairs.
+    """
+    parts = F.transform("tokens", lambda token: F.array_remove("tokens", token))
+    lookup = stems.withColumnRenamed("tokens", "stem")
+    filed = stored(
+        join_skewed(proposed.withColumn("stem", F.explode(parts)), lookup, "stem")
+        .groupBy("tokens")
+        .agg(
+            F.count("*").alias("stems"),
+            F.min("uses").alias("stem_uses"),
+            F.min(F.struct("key_uses", "key")).alias("rarest"),
+        )
+        .where(F.col("stems") == F.size("tokens"))
+        .select("tokens", "rarest.*", "stem_uses")
+    )
+    fitting = _fitting(_spread(baskets), filed)
+    counted = fitting.groupBy(filed.columns).agg(F.sum("uses").alias("uses"), F.sum("hits").alias("hits"))
+    return counted.where("uses < stem_uses").drop("stem_uses")
+
+
+def _spread(baskets: DataFrame) -> DataFrame:
+    """Baskets take few bytes for the work that they cause, so splits by size would leave it to few tasks."""
+    return baskets.repartition(baskets.sparkSession.sparkContext.defaultParallelism)
+
+
 def _fitting(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Each row with each rule whose ``tokens`` are all among the row's ``own``, found through the rule's ``key``."""
     looked_up = join_skewed(rows.withColumn("key", F.explode("own")), rules, "key")

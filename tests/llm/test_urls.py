@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 from itertools import combinations
+from urllib.parse import urlsplit
 
 import pytest
 
@@ -38,6 +39,25 @@ def examples(seed: int, count: int) -> dict[str, bool]:
     return found
 
 
+def exhaustive_rules(urls: dict[str, bool], mining: Mining) -> list[tuple]:
+    fits, hits = Counter(), Counter()
+    for url, bad in urls.items():
+        parts = zip(("host", "path", "query"), urlsplit(url)[1:4], strict=True)
+        tokens = {f"{tag}:{word}" for tag, part in parts for word in re.findall("[a-z0-9]+", part)}
+        subsets = [frozenset(subset) for size in range(mining.max_tokens) for subset in combinations(tokens, size + 1)]
+        fits.update(subsets)
+        hits.update(subsets * bad)
+    needed = max(mining.min_count, mining.min_support * len(urls))
+    sound = {rule for rule in hits if hits[rule] >= needed and hits[rule] / fits[rule] >= mining.min_confidence}
+    minimal = (rule for rule in sound if not any(other < rule for other in sound))
+    return sorted((sorted(rule), hits[rule] / len(urls), hits[rule] / fits[rule]) for rule in minimal)
+
+
+def mined_rules(spark, urls: dict[str, bool], mining: Mining) -> list[tuple]:
+    rules = mine_block_rules(labelled(spark, urls.items()), mining)
+    return sorted((rule.tokens, rule.support, rule.confidence) for rule in rules.collect())
+
+
 @pytest.fixture(scope="module")
 def mined(spark):
     odd = [(None, True), ("http://unjudged.test", None), ("http://tied.test", True), ("http://tied.test", False)]
@@ -59,6 +79,43 @@ def test_rules_are_the_minimal_frequent_and_confident_combinations(mined):
     }
 
 
+def test_a_shared_tracking_query_does_not_hide_tokens_that_only_tell_together(spark):
+    query = "?utm_source=feed&utm_medium=mail&utm_campaign=spring&ref=x"
+    sites = [("free-spins", query, 100), ("news", query, 100), ("free-town", "", 300), ("spins-town", "", 300)]
+    urls = {
+        f"http://{host}.test/{site}x{number}{ending}": host == "free-spins"
+        for site, (host, ending, count) in enumerate(sites)
+        for number in range(count)
+    }
+    rules = mined_rules(spark, urls, Mining())
+    assert (["host:free", "host:spins"], 100 / 800, 1.0) in rules
+    assert rules == exhaustive_rules(urls, Mining())
+
+
+@pytest.mark.parametrize("mining", [Mining(), Mining(max_tokens=4)], ids=["triples", "quadruples"])
+def test_urls_of_any_length_give_the_rules_of_exhaustive_mining(spark, mining):
+    draw, urls = random.Random(3), {}
+    for number in range(400):
+        words = draw.sample("abcdefghijklmnop", draw.randint(2, 13))
+        bad = any(set(rule) <= set(words) for rule in ("ab", "cde", "fghi")) or draw.random() < 0.05
+        urls[f"http://site.test/{'/'.join(words)}/{number}"] = bad
+    expected = exhaustive_rules(urls, mining)
+    assert max(len(tokens) for tokens, *_ in expected) == mining.max_tokens
+    assert mined_rules(spark, urls, mining) == expected
+
+
+def test_short_and_long_urls_add_up_to_the_support_of_a_rule(spark):
+    path = "/".join(f"part{number}" for number in range(10))
+    urls = {f"http://news.test/{path}/x{number}": False for number in range(5)}
+    for long in range(6):
+        for number in range(5):
+            urls[f"http://a{long}-b{long}.test/{path if number < long else ''}/{long}x{number}"] = True
+        urls |= {f"http://{half}{long}.test/{half}{long}x{number}": False for half in "ab" for number in range(5)}
+    rules = mined_rules(spark, urls, Mining())
+    assert all(([f"host:a{long}", f"host:b{long}"], 5 / len(urls), 1.0) in rules for long in range(6))
+    assert rules == exhaustive_rules(urls, Mining())
+
+
 def test_unseen_urls_are_judged_by_the_mined_rules(spark, mined):
     unseen = examples(2, 300)
     verdicts = judged(spark, enumerate(unseen), mined)
